@@ -1,5 +1,6 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with SQL, brute force and distributions."""
 
+import math
 from pathlib import Path
 
 import duckdb
@@ -36,7 +37,7 @@ def _kind(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows, in any row order and up to rounding errors."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
@@ -45,7 +46,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
-            same = np.isclose(ours.fill_null(0).to_numpy(), theirs.fill_null(0).to_numpy(), rtol=1e-9, atol=1e-9)
+            same = np.isclose(ours.fill_null(0).to_numpy(), theirs.fill_null(0).to_numpy(), rtol=1e-9, atol=tolerance)
         else:
             same = pc.equal(ours, theirs).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy()))[:3]
@@ -56,3 +57,29 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     collected = (rows.select(*names) if names else rows).collect()
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+
+
+def normal_cdf(values: np.ndarray) -> np.ndarray:
+    grid = np.linspace(-9, 9, 20_001)
+    return np.interp(values, grid, [math.erfc(-point / math.sqrt(2)) / 2 for point in grid])
+
+
+def ks_distance(quantiles: np.ndarray) -> float:
+    """How far some quantiles are from being uniform."""
+    ordered, steps = np.sort(quantiles), np.arange(len(quantiles) + 1) / len(quantiles)
+    return max((ordered - steps[:-1]).max(), (steps[1:] - ordered).max())
+
+
+def is_plausible_count(count: float, expected: float) -> bool:
+    """Whether a random count is within about five standard deviations of its expectation."""
+    return abs(count - expected) <= 5 * math.sqrt(expected) + 5
+
+
+def pairwise_distances(points: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as adaptive execution finally ran it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()

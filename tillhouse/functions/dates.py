@@ -15,8 +15,8 @@ WEEKDAY_WIDTH = len("Wednesday")
 def purchase_date(text: ColumnOrName) -> Column:
     """The day that the whole text names in one of the three purchase date spellings."""
     text = as_column(text)
-    digits = F.replace(text, F.lit("-"))
-    iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    hyphenated = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    iso = F.when(text.contains("-"), text).otherwise(hyphenated)
     return F.when(text.rlike(PURCHASE_DATE_PATTERN), iso.try_cast("date"))
 
 

@@ -1,5 +1,7 @@
 """How alike two texts are, by Levenshtein distance."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,41 @@ def partial_similarity(left: Column, right: Column) -> Column:
         width = F.length(short)
         starts = F.sequence(F.lit(1), F.length(long) - width + 1)
         edits = F.array_min(F.transform(starts, lambda at: F.levenshtein(short, long.substr(at, width))))
-        return F.when(width > 0, F.floor(((width - edits) * 200 + width) / (width * 2))).otherwise(0)
+        percent = F.floor(((width - edits) * 200 + width) / (width * 2))
+        return F.when(width == 0, 0).when(long.contains(short), 100).otherwise(percent)
 
     score = F.when(F.length(left) <= F.length(right), fit(left, right)).otherwise(fit(right, left))
     return score.cast("int")
+
+
+def _edits_per_200(at_least: int) -> int:
+    """A partial similarity rounds to ``at_least`` if no more than this many of 200 characters are edited."""
+    if not 0 < at_least <= 100:
+        raise ValueError("The score to reach must be from 1 to 100.")
+    return 201 - 2 * at_least
+
+
+def telltale_pieces(text: Column, at_least: int) -> Column:
+    """Pieces of a non-empty text, one of which occurs in every longer text that it fits ``at_least`` that well.
+
+    If *e* edits are allowed and the text is cut into *e* + 1 pieces, one piece remains untouched.
+    """
+    length = F.length(text).cast("bigint")
+    count = F.floor(length * _edits_per_200(at_least) / 200) + 1
+
+    def piece(number: Column) -> Column:
+        start, end = F.floor(length * number / count), F.floor(length * (number + 1) / count)
+        return text.substr((start + 1).cast("int"), (end - start).cast("int"))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), piece))
+
+
+def possible_pieces(text: Column, at_least: int) -> Column:
+    """Every stretch of a non-empty text that could be a telltale piece of another."""
+    length = F.length(text)
+    widths = F.sequence(F.lit(1), F.least(length, F.lit(math.ceil(200 / _edits_per_200(at_least)))))
+
+    def stretches(width: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), length - width + 1), lambda start: text.substr(start, width))
+
+    return F.array_distinct(F.flatten(F.transform(widths, stretches)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.execution import collect_if_small, materialize, parallelism, spread
+from tillhouse.execution import collect_if_small, computed_once, materialize, parallelism
 
 CATALOGUE_PAGE_SIZE = 2_000
 
@@ -63,18 +63,18 @@ class Catalogue:
         tile = ["_page_no", "_slice_no"]
         return sliced.repartition(n_slices, *tile).join(pages.hint("merge"), tile).drop(*tile)
 
-    def best(self, rows: DataFrame, rank: Callable[[Column], Column], costly: bool = False) -> DataFrame:
+    def best(
+        self, rows: DataFrame, rank: Callable[[Column], Column], shortlist: Callable[[Column], Column] | None = None
+    ) -> DataFrame:
         """The distinct ``rows`` with column ``best``: the lowest ``rank(entry)``, null without entries.
 
         ``rank`` returns a struct of sort keys followed by whatever the caller wants to know of the winner.
-        Pass ``costly`` if even a few thousand rows are worth spreading over all cores.
+        ``shortlist`` may first narrow a page to the entries that can win at all.
         """
-        if costly and self._constant is not None:
-            rows = spread(rows)
-        winner = F.array_min(F.transform("page", rank)).alias("best")
-        winners = self.with_pages(rows).select(*rows.columns, winner)
+        page = shortlist(F.col("page")) if shortlist else F.col("page")
+        winners = self.with_pages(rows).select(*rows.columns, F.array_min(F.transform(page, rank)).alias("best"))
         if self._constant is not None:
-            return winners
+            return computed_once(winners, "best", F.col("best"))
         return winners.groupBy(*rows.columns).agg(F.min("best").alias("best"))
 
 

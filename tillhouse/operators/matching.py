@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import computed_once, materialize, spread
-from tillhouse.functions.similarity import edit_similarity, partial_similarity
+from tillhouse.functions.similarity import edit_similarity, partial_similarity, possible_pieces, telltale_pieces
 from tillhouse.functions.text import fold_label
 from tillhouse.operators.joins import Catalogue
 
@@ -24,43 +24,24 @@ def most_similar(labels: DataFrame, targets: DataFrame, name: str, ties: Sequenc
         return F.struct(shortfall.alias("shortfall"), *(target[tie] for tie in ties), target.alias("target"))
 
     distinct = labels.select("label").dropna().distinct().withColumn("folded", fold_label("label"))
-    winners = catalogue.best(distinct, rank).selectExpr("label", "inline(array(best))").dropna(subset=["shortfall"])
-    return winners.selectExpr("label", "0 - shortfall AS score", "target.*").drop("_folded")
+    winners = catalogue.best(distinct, rank).where("best IS NOT NULL")
+    return winners.selectExpr("label", "0 - best.shortfall AS score", "best.target.*").drop("_folded")
 
 
-def similar_pairs(labels: DataFrame, targets: DataFrame, above: int) -> DataFrame:
-    """All distinct ``label`` and ``target`` texts whose partial similarity ``score`` is higher than ``above``.
+def similar_pairs(labels: DataFrame, targets: DataFrame, at_least: int) -> DataFrame:
+    """All distinct ``label`` and ``target`` texts whose partial similarity ``score`` reaches ``at_least``.
 
-    Pairs are found by an equi-join, and none is missed. If the shorter text may differ by at most *e* edits
-    and is cut into *e* + 1 pieces, one piece must occur unchanged in the longer text. So only texts that
-    share such a piece are scored.
+    Pairs are found by an equi-join on the telltale pieces of the shorter text, which misses none.
     """
-    if not 0 <= above < 100:
-        raise ValueError("The score to exceed must be from 0 to 99.")
     sides = labels.selectExpr("true AS is_label", "label AS text").union(targets.selectExpr("false", "target"))
-    texts = materialize(sides.dropna().distinct().withColumn("folded", fold_label("text")).where("folded != ''"))
-
-    # A score rounds to more than ``above`` if at most this many of every 200 characters are edited.
-    edits_per_200 = 199 - 2 * above
-    folded, length = F.col("folded"), F.length("folded")
-    n_pieces = F.floor(length.cast("bigint") * edits_per_200 / 200) + 1
-    width = F.floor(length / n_pieces).cast("int")
-    pieces = _stretches(folded, width, F.sequence(F.lit(1), (width * n_pieces).cast("int"), width))
-    widths = F.sequence(F.lit(1), F.least(length, F.lit(200 // edits_per_200)))
-    grams = F.transform(widths, lambda size: _stretches(folded, size, F.sequence(F.lit(1), length - size + 1)))
-
-    short = texts.select("is_label", F.struct("text", "folded").alias("short"), F.explode(pieces).alias("piece"))
+    texts = materialize(sides.dropna().distinct()).withColumn("folded", fold_label("text")).where("folded != ''")
+    folded, text = F.col("folded"), F.struct("text", "folded")
+    short = texts.select("is_label", text.alias("short"), F.explode(telltale_pieces(folded, at_least)).alias("piece"))
     long = texts.select(
-        (~F.col("is_label")).alias("is_label"),
-        F.struct("text", "folded").alias("long"),
-        F.explode(F.flatten(grams)).alias("piece"),
+        (~F.col("is_label")).alias("is_label"), text.alias("long"), F.explode(possible_pieces(folded, at_least)).alias("piece")
     )
     sharing = short.join(long, ["is_label", "piece"]).where("length(short.folded) <= length(long.folded)")
     candidates = sharing.selectExpr("if(is_label, short, long) AS label", "if(is_label, long, short) AS target")
     score = partial_similarity(F.col("label.folded"), F.col("target.folded"))
     scored = computed_once(spread(candidates.distinct()), "score", score)
-    return scored.where(F.col("score") > above).selectExpr("label.text AS label", "target.text AS target", "score")
-
-
-def _stretches(text: Column, width: Column, starts: Column) -> Column:
-    return F.array_distinct(F.transform(starts, lambda start: text.substr(start, width)))
+    return scored.where(F.col("score") >= at_least).selectExpr("label.text AS label", "target.text AS target", "score")

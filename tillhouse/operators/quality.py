@@ -26,6 +26,11 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has, with their ``n_rows``. Nulls pass."""
+    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+
+
 def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that children refer to and no parent has, with ``n_rows`` children each. Nulls pass."""
     referred = children.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))

@@ -1,11 +1,15 @@
-"""Moving between one column per attribute and one row per attribute."""
+"""Changing the shape of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.execution import spread
 from tillhouse.functions import quoted
 
+_REPEATS_PER_BLOCK = 10_000
+
 
 def melt(rows: DataFrame, keep: Sequence[str], attributes: Sequence[str], as_type: str = "string") -> DataFrame:
     """One row per non-null cell of the ``attributes`` columns: ``keep``, ``attribute`` and ``value``."""
@@ -17,3 +21,10 @@ def melt(rows: DataFrame, keep: Sequence[str], attributes: Sequence[str], as_typ
 def columns_like(rows: DataFrame, piece: str, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and those whose name contains ``piece``."""
     return rows.select(*(quoted(name) for name in rows.columns if name in keep or piece in name))
+
+
+def repeat_rows(rows: DataFrame, times: int, name: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 1. The copies are made in blocks that are dealt out to all cores."""
+    blocks = rows.withColumn("_first", F.expr(f"explode(sequence(1, {max(times, 1)}, {_REPEATS_PER_BLOCK}))"))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {_REPEATS_PER_BLOCK - 1}, {times})))")
+    return spread(blocks.where(F.col("_first") <= times)).withColumn(name, numbers).drop("_first")

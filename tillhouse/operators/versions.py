@@ -1,32 +1,30 @@
 """Choosing among the versions of a row, and merging new rows into stored ones.
 
-Versions are reduced inside each input partition before the shuffle, so a key that is delivered a billion
-times costs one shuffled row per partition.
+Versions are reduced inside each input partition before the shuffle (Spark plans a partial group limit for
+``row_number() = 1``), so a key that is delivered a billion times costs one shuffled row per partition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import quoted
 from tillhouse.operators.joins import null_safe_join
 
 
-def _taken_by(function: str, names: Sequence[str], order: str) -> list[Column]:
-    return [F.expr(f"{function}({quoted(name)}, {quoted(order)}) AS {quoted(name)}") for name in names]
+def _first(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("_version", position).where("_version = 1").drop("_version")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
     """One row per key: the one with the lowest ``order``, nulls in its other columns included."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*_taken_by("min_by", others, order))
+    return _first(rows, keys, F.asc(order))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
     """One row per key: the one with the highest ``order``, nulls in its other columns included."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*_taken_by("max_by", others, order))
+    return _first(rows, keys, F.desc(order))
 
 
 def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
@@ -38,12 +36,13 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
     versions = batch.withColumn("created_at", F.col(order)).withColumnRenamed(order, "updated_at")
     if stored is not None:
         versions = versions.unionByName(stored)
-    values = [name for name in batch.columns if name not in (*keys, order)]
-    return versions.groupBy(*keys).agg(
-        *_taken_by("max_by", values, "updated_at"),
+    values = F.struct(*(name for name in batch.columns if name not in (*keys, order)))
+    merged = versions.groupBy(*keys).agg(
+        F.max_by(values, "updated_at").alias("newest"),
         F.min("created_at").alias("created_at"),
         F.max("updated_at").alias("updated_at"),
     )
+    return merged.select(*keys, "newest.*", "created_at", "updated_at")
 
 
 def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:

@@ -9,7 +9,8 @@ from tillhouse.operators.matching import similar_pairs
 from tillhouse.plans.runs.views import current_products
 from tillhouse.sources.tables import read_table
 
-MIN_CANDIDATE_SCORE = 80
+# A category path resembles a label if it scores above this.
+RESEMBLANCE_SCORE = 80
 
 
 def mains_and_leaves(paths: DataFrame) -> DataFrame:
@@ -31,6 +32,6 @@ def category_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     """For every category that customers ask for, the products whose category path resembles it."""
     labels = read_table(spark, data_dir, "run_transactions").selectExpr("category AS label")
     products = current_products(read_table(spark, data_dir, "run_products")).select("product_id", "category")
-    alike = similar_pairs(labels, products.selectExpr("category AS target"), above=MIN_CANDIDATE_SCORE)
+    alike = similar_pairs(labels, products.selectExpr("category AS target"), at_least=RESEMBLANCE_SCORE + 1)
     served = lookup_join(products, alike.withColumnRenamed("target", "category"), ["category"])
     return served.select("label", "product_id", "category", "score")

@@ -17,6 +17,7 @@ from tillhouse.plans.catalog.code_match import match_codes
 from tillhouse.plans.catalog.keywords import categorize
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.source_files import read_source, unpack_sources
+from tillhouse.sources.tables import read_table
 
 # Invoices name no customer. These attributes together stand in for one.
 INVOICE_CUSTOMER = ["branch", "city", "customer_type", "gender", "payment_method"]
@@ -116,3 +117,16 @@ def prepare_commerce_invoices(spark: SparkSession, data_dir: str, output_dir: st
 def prepare_catalog_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the archived listings: top category, discount, price and mean rating."""
     return prepare_listings_file(spark, unpack_sources(spark, data_dir, "catalog_listings"), output_dir)
+
+
+def listing_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broadest category of the listings: how many there are, what they cost, and how they are rated."""
+    return prepared_listings(read_table(spark, data_dir, "catalog_listings")).groupBy("top_category").agg(
+        F.expr("count(*) AS n_listings"),
+        F.expr("count(DISTINCT sku) AS n_products"),
+        F.expr("min(nullif(final_price, 0)) AS min_price"),
+        F.expr("avg(nullif(final_price, 0)) AS avg_price"),
+        F.expr("max(nullif(final_price, 0)) AS max_price"),
+        F.expr("count_if(discount > 0) / count(*) AS discounted_share"),
+        F.expr("avg(nullif(avg_rating, 0)) AS avg_rating"),
+    )

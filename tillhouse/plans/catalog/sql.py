@@ -153,6 +153,14 @@ SELECT sku, if(is_list, regexp_extract(categories, '{_QUOTED}')[2:-2], NULL) AS
 FROM counted
 """
 
+LISTING_CATEGORY_SUMMARY = f"""
+SELECT top_category, count(*) AS n_listings, count(DISTINCT sku) AS n_products,
+    min(final_price) FILTER (final_price != 0) AS min_price, avg(final_price) FILTER (final_price != 0) AS avg_price,
+    max(final_price) FILTER (final_price != 0) AS max_price, avg((discount > 0)::INT) AS discounted_share,
+    avg(avg_rating) FILTER (avg_rating != 0) AS avg_rating
+FROM ({PREPARE_CATALOG_LISTINGS}) GROUP BY top_category
+"""
+
 TAXONOMY_FLATTEN = """
 WITH RECURSIVE numbered AS (
     SELECT *, row_number() OVER (PARTITION BY parent_node_id ORDER BY sibling_order, node_id) AS position

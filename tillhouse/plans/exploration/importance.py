@@ -7,6 +7,7 @@ from tillhouse.functions.chance import DEFAULT_SEED
 from tillhouse.functions.money import to_usd
 from tillhouse.operators.encoding import blank_baselines
 from tillhouse.operators.importance import feature_importance
+from tillhouse.plans.shoppers.invoices import INVOICE_ATTRIBUTES
 from tillhouse.plans.shoppers.purchases import SHOPPER_ATTRIBUTES
 from tillhouse.sources.store import publish_table
 from tillhouse.sources.tables import read_table
@@ -24,3 +25,10 @@ def purchase_feature_importance(spark: SparkSession, data_dir: str, output_dir:
     purchases = blank_baselines(read_table(spark, data_dir, "shopper_purchases"), SHOPPER_ATTRIBUTES)
     in_dollars = purchases.withColumn("purchase", to_usd("purchase"))
     return _report(feature_importance(in_dollars, SHOPPER_ATTRIBUTES, "purchase", DEFAULT_SEED), output_dir)
+
+
+def invoice_total_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much each invoice attribute value explains of the invoice total; the top ten are published."""
+    invoices = blank_baselines(read_table(spark, data_dir, "commerce_invoices"), INVOICE_ATTRIBUTES)
+    once = invoices.select("invoice_id", *INVOICE_ATTRIBUTES, "total").distinct()
+    return _report(feature_importance(once, INVOICE_ATTRIBUTES, "total", DEFAULT_SEED), output_dir)

@@ -1,10 +1,13 @@
-"""What the geometric explorations return, stated in DuckDB SQL over the input tables by comparing all pairs."""
+"""What the neighbour search returns, stated in DuckDB SQL over the input tables by comparing all pairs."""
 
-KNN_DISTANCES = """
+KNN_DISTANCE = """
 WITH points AS (
-    SELECT DISTINCT invoice_id, unit_price, total, rating FROM commerce_invoices WHERE unit_price + total + rating IS NOT NULL
+    SELECT DISTINCT invoice_id, unit_price AS x, total AS y, rating AS z FROM commerce_invoices WHERE x + y + z IS NOT NULL
+),
+distances AS (
+    SELECT p.invoice_id, min(sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2)), 5)[5] AS knn_distance
+    FROM points p, points q GROUP BY p.invoice_id
 )
-SELECT p.invoice_id,
-    min(sqrt(pow(p.unit_price - q.unit_price, 2) + pow(p.total - q.total, 2) + pow(p.rating - q.rating, 2)), 5)[5] AS knn_distance
-FROM points p, points q GROUP BY p.invoice_id HAVING knn_distance IS NOT NULL
+SELECT *, row_number() OVER (ORDER BY knn_distance, invoice_id) AS curve_position
+FROM distances WHERE knn_distance IS NOT NULL
 """

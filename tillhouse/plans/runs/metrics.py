@@ -26,6 +26,11 @@ def entity_totals(runs: Runs) -> DataFrame:
     return ids.distinct().selectExpr(*(f"count_if(file = '{file}') AS total_{file}" for file in ENTITY_FILES))
 
 
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each type and how many products there are."""
+    return entity_totals(read_runs(spark, data_dir, *ENTITY_FILES))
+
+
 def daily_metrics(runs: Runs, average_over: str = "all") -> DataFrame:
     """One row per calendar day: sales in total, to date and by customer type, average purchases, entity counts.
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import union_all
+from tillhouse.execution import computed_once, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.functions.money import line_total
 from tillhouse.operators.joins import lookup_join
@@ -21,25 +21,14 @@ CUSTOMER_KEY = ["cust_type", "unique_id"]
 
 
 def purchases(transactions: DataFrame) -> DataFrame:
-    """Each transaction once, as first delivered, with its ``day`` and its ``amount`` (null if unknown).
-
-    ``cust_type`` is null unless it names one of the two customer types.
-    """
-    # With the texts reduced to a date and a flag, most consumers shuffle fixed-width rows only.
-    narrowed = transactions.withColumns(
-        {
-            "day": purchase_date("date_purchased"),
-            "amount": line_total(),
-            "cust_type": F.expr("CASE cust_type WHEN 'Cust1' THEN true WHEN 'Cust2' THEN false END"),
-        }
-    )
-    named = F.expr("CASE WHEN cust_type THEN 'Cust1' WHEN NOT cust_type THEN 'Cust2' END")
-    return earliest(narrowed, ["transaction_id"]).withColumn("cust_type", named)
+    """Each transaction once, as first delivered, with its ``day`` and its ``amount`` (null if unknown)."""
+    first = earliest(transactions, ["transaction_id"])
+    return first.withColumns({"day": purchase_date("date_purchased"), "amount": line_total()})
 
 
 def dated_purchases(transactions: DataFrame) -> DataFrame:
     """The purchases whose first delivery names a real day."""
-    return purchases(transactions).where("day IS NOT NULL")
+    return computed_once(purchases(transactions), "day", F.col("day")).where("day IS NOT NULL")
 
 
 def customer_listings(runs: Runs) -> DataFrame:

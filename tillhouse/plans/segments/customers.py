@@ -56,16 +56,9 @@ def segment_order_value_density(spark: SparkSession, data_dir: str) -> DataFrame
     return density_curves(materialize(known), ["cust_type", "segment_id"])
 
 
-def with_overall_silhouette(silhouettes: DataFrame) -> DataFrame:
-    """Per-cluster silhouettes as ``mean_silhouette``, next to the mean over all points."""
-    overall = F.expr("sum(n_points * silhouette) OVER () / sum(n_points) OVER ()")
-    return silhouettes.withColumn("overall_silhouette", overall).withColumnRenamed("silhouette", "mean_silhouette")
-
-
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the store customers' segments are separated in standardized age and visit probability."""
     customers = latest(read_table(spark, data_dir, "run_cust1"), ["unique_id"])
     points = materialize(customers.select("segment_id", *STORE_CUSTOMER_MEASURES).dropna())
     scaled = standardize(points, {name: name for name in STORE_CUSTOMER_MEASURES})
-    silhouettes = mean_silhouettes(scaled, "segment_id", STORE_CUSTOMER_MEASURES)
-    return with_overall_silhouette(silhouettes).withColumnRenamed("n_points", "n_customers")
+    return mean_silhouettes(scaled, "segment_id", STORE_CUSTOMER_MEASURES).withColumnRenamed("n_points", "n_customers")

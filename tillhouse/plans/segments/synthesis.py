@@ -7,12 +7,13 @@ from tillhouse.execution import materialize, union_all
 from tillhouse.functions.chance import DEFAULT_SEED, normal, uniform
 from tillhouse.operators.densities import Densities, scott_bandwidth
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.reshaping import repeat_rows
 from tillhouse.operators.sampling import draw_weighted, sample_at_most
 from tillhouse.operators.segmentation import SegmentDistributions, compare_shares
 from tillhouse.operators.versions import latest
 from tillhouse.plans.runs.views import CUSTOMER_KEY, customer_segments, purchases
 from tillhouse.plans.segments.customers import CUSTOMER_ATTRIBUTES, STORE_CUSTOMER_MEASURES
-from tillhouse.sources.tables import read_runs, read_table
+from tillhouse.sources.tables import CUSTOMER_TYPES, read_runs, read_table
 
 SAMPLE_ROWS = 10_000
 PRODUCTS_PER_CATEGORY = 1_000
@@ -45,7 +46,7 @@ def customer_budget_density(spark: SparkSession, data_dir: str, seed: int = DEFA
     The draw picks the purchase with the lowest lottery number, so no history is ever gathered in one place.
     """
     bought = purchases(read_table(spark, data_dir, "run_transactions")).dropna(subset=[*CUSTOMER_KEY, "category", "amount"])
-    customers = bought.groupBy(*CUSTOMER_KEY).agg(
+    customers = bought.where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())).groupBy(*CUSTOMER_KEY).agg(
         F.count("*").alias("n_purchases"),
         F.avg("amount").alias("mean_value"),
         scott_bandwidth(F.count("*"), F.stddev_samp("amount")).alias("bandwidth"),
@@ -62,8 +63,7 @@ def draw_assortment(densities: Densities, category: str, per_category: int, seed
 
     ``densities`` are keyed by the ``category`` column and the ``attribute`` ``price`` or ``quantity``.
     """
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(per_category)))
-    requests = densities.specs.select(category, "attribute", numbers.alias("product_no"))
+    requests = repeat_rows(densities.specs.select(category, "attribute"), per_category, "product_no")
     drawn = densities.sample(requests, requests.columns, seed)
     return drawn.groupBy(category, "product_no").agg(
         *(

@@ -122,3 +122,8 @@ def build_shopper_features(purchases: DataFrame, output_dir: str | None = None,
 def shopper_indicator_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = "") -> DataFrame:
     """Publish the shopper-level features, and return them with one row per shopper and feature."""
     return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_sums"]
+
+
+def shopper_indicator_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = "") -> DataFrame:
+    """Publish the shopper-level features, and return them with one row per shopper and a column per feature."""
+    return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_matrix"]

@@ -9,7 +9,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, local_frame, union_all
@@ -111,7 +111,7 @@ def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame,
     stocked = products.selectExpr("product_id", "created_at AS product_since")
     resolved = lookup_join(lookup_join(rows, customers, CUSTOMER_KEY, "left"), stocked, ["product_id"], "left")
 
-    def missing(since: str):
+    def missing(since: str) -> Column:
         return F.col(since).isNull() | (F.col(since) > F.col("run_at")) if in_run_order else F.col(since).isNull()
 
     typed = resolved.withColumns({"raw_date": F.col("date_purchased"), "date_purchased": purchase_date("date_purchased")})
@@ -122,7 +122,7 @@ def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame,
     )
     return typed.select(
         "transaction_id",
-        "customer_id",
+        F.when(~missing("customer_since"), F.col("customer_id")).alias("customer_id"),
         *CUSTOMER_KEY,
         "product_id",
         "unit_price",

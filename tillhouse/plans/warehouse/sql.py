@@ -1,6 +1,6 @@
 """What the warehouse jobs return, stated in DuckDB SQL over the input tables."""
 
-from tillhouse.plans.runs.sql import CUSTOMERS, DELIVERED, DELIVERED_IDS, LISTINGS, PURCHASES
+from tillhouse.plans.runs.sql import CUSTOMERS, DELIVERED, DELIVERED_IDS, LISTINGS, PRODUCTS, PURCHASES
 
 UPSERT_CUSTOMERS = f"""
 SELECT lower(cust_type) AS source_system, unique_id, segment_id, gender, age, city_category,
@@ -105,3 +105,29 @@ models AS (
 )
 SELECT *, if(failing_rows = 0, 'pass', 'fail') AS status FROM models
 """
+
+
+def _customer_extension(file: str, attributes: str) -> str:
+    return f"""
+SELECT customer_id, c.segment_id, {attributes}, signup_date, updated_at AS last_purchase_date
+FROM ({UPSERT_CUSTOMERS}) c JOIN ({DIM_CUSTOMERS}) USING (source_system, unique_id) WHERE source_system = '{file}'
+"""
+
+
+DIM_CUST1_EXT = _customer_extension(
+    "cust1", "age, gender, city_category, stay_in_current_city_years, marital_status, visit_prob"
+)
+
+DIM_CUST2_EXT = _customer_extension("cust2", "branch, city, customer_type, gender, payment_method")
+
+DIM_PRODUCTS = f"""
+SELECT product_id, category, unit_price, stock, lead_days, ordering_cost, holding_cost_per_unit, eoq,
+    (SELECT min(run_at) FROM run_products WHERE product_id = p.product_id) AS created_at, run_at AS updated_at
+FROM {PRODUCTS} p
+"""
+
+STG_TRANSACTIONS = f"""
+SELECT transaction_id, customer_id, product_id, unit_price, quantity, day AS date_purchased, category,
+    run_at AS created_at, amount AS total_amount
+FROM {PURCHASES} JOIN {_BUYERS} USING (cust_type, unique_id)
+"""

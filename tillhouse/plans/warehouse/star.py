@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,21 +139,21 @@ def build_star(warehouse: Warehouse, marts: TableStore, as_of: str | None) -> Da
     return stored
 
 
+def _customer_tables(runs: Runs) -> dict[str, DataFrame]:
+    merged = [partial(materialize, upsert(None, runs[file], ["unique_id"])) for file in CUSTOMER_TYPES]
+    cust1, cust2 = concurrently(runs["cust1"].sparkSession, merged)
+    return {"cust1": cust1, "cust2": cust2, "customers_lookup": extend_lookup(None, cust1, cust2)}
+
+
 def warehouse_view(runs: Runs) -> dict[str, DataFrame]:
     """The five warehouse tables straight from the runs, without the loader's rejections.
 
     Only transactions of customers that no run lists are missing, as they have no surrogate id.
     """
-    spark = runs["transactions"].sparkSession
-    customers = [upsert(None, runs[file], ["unique_id"]) for file in CUSTOMER_TYPES]
-    cust1, cust2 = concurrently(spark, [lambda rows=rows: materialize(rows) for rows in customers])
-    lookup = extend_lookup(None, cust1, cust2)
-    ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
+    tables = _customer_tables(runs)
+    ids = with_customer_key(tables["customers_lookup"]).select(*CUSTOMER_KEY, "customer_id")
     bought = purchases(runs["transactions"]).withColumns({"date_purchased": F.col("day"), "created_at": F.col("run_at")})
-    return {
-        "cust1": cust1,
-        "cust2": cust2,
-        "customers_lookup": lookup,
+    return tables | {
         "products": upsert(None, runs["products"], ["product_id"]),
         "transactions": lookup_join(bought, ids, CUSTOMER_KEY),
     }
@@ -182,3 +183,23 @@ def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Publish the calendar from 2023 up to the day of the newest run."""
     today = read_table(spark, data_dir, "run_transactions").agg(F.max("run_at")).scalar()
     return publish_table(calendar_dimension(spark, today), output_dir, "dim_date")
+
+
+def dim_cust1_ext(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store customers' attributes under their surrogate ids."""
+    return customer_extension(_customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust1")
+
+
+def dim_cust2_ext(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online customers' attributes under their surrogate ids."""
+    return customer_extension(_customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust2")
+
+
+def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product as last listed, with when it was first and last listed."""
+    return stage_products(upsert(None, read_table(spark, data_dir, "run_products"), ["product_id"]))
+
+
+def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as the marts see them: by surrogate customer, with a typed date and a total amount."""
+    return stage_transactions(warehouse_view(read_runs(spark, data_dir))["transactions"])

@@ -12,9 +12,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # Short jobs spend much of their time clearing large memory pages and compiling generated code.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,3 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def build_local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for development and for tables of up to some ten million rows."""
+    return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **(settings or {})})

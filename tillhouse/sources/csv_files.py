@@ -87,7 +87,8 @@ def _scan(
 ) -> DataFrame:
     reader = spark.read.schema(schema).options(
         header=True,
-        enforceSchema=False,
+        # Every file's header is checked against the schema, except that Spark can't check an unnamed column.
+        enforceSchema="" in schema.names,
         sep=sep,
         escape='"',
         lineSep=line_end,
