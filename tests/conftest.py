@@ -10,7 +10,10 @@ from tillhouse.session import build_local_session
 @pytest.fixture(scope="session")
 def spark():
     # Tiny inputs never repay the optimizing JIT compiler.
-    settings = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session

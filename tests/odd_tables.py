@@ -88,7 +88,10 @@ PRODUCT_NAMES = [
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]]) -> str:
     """Write all input tables: those given from tuples or from dictionaries of some columns, the others empty."""
     for name, schema in SCHEMAS.items():
-        rows = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        rows = [
+            row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+            for row in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
@@ -118,7 +121,9 @@ def _run_files(chance: random.Random) -> dict[str, list[tuple]]:
         buyer, product = _mostly(chance, range(22)), _mostly(chance, [1, 1, 1, *range(16)])
         quantity = _mostly(chance, range(1, 40), [None, 0, -2])
         kind = _mostly(chance, ["Cust1", "Cust2"], [None, "cust1", "Cust2 "])
-        return buyer, product, _amount(chance), quantity, _mostly(chance, DATES, BAD_DATES), _mostly(chance, LABELS, AWKWARD_TEXTS), kind
+        return buyer, product, _amount(chance), quantity, _mostly(chance, DATES, BAD_DATES), _mostly(
+            chance, LABELS, AWKWARD_TEXTS
+        ), kind
 
     def store_customer() -> tuple:
         texts = [_mostly(chance, values, [*AWKWARD_TEXTS, "y" * 21]) for values in ("FM", "ABC", "012", "01")]
@@ -128,11 +133,18 @@ def _run_files(chance: random.Random) -> dict[str, list[tuple]]:
         return segment(), *(_mostly(chance, ["North", "north"], [*AWKWARD_TEXTS, "y" * 51]) for _ in range(5))
 
     def product() -> tuple:
-        lead, eoq = _mostly(chance, range(1, 9), [None, 0, -3, 400]), _mostly(chance, [60.0, 7.9, 250.5], [None, 0.0, 0.4, -8.0])
+        lead, eoq = _mostly(chance, range(1, 9), [None, 0, -3, 400]), _mostly(
+            chance, [60.0, 7.9, 250.5], [None, 0.0, 0.4, -8.0]
+        )
         stock = _mostly(chance, [0, 3, 30, 200], [None, -4])
         return chance.choice(PATHS), _amount(chance), lead, _amount(chance), eoq, stock, _amount(chance)
 
-    files = {"transactions": (transaction, 400, 130), "cust1": (store_customer, 20, 11), "cust2": (online_customer, 20, 9), "products": (product, 14, 8)}
+    files = {
+        "transactions": (transaction, 400, 130),
+        "cust1": (store_customer, 20, 11),
+        "cust2": (online_customer, 20, 9),
+        "products": (product, 14, 8),
+    }
     tables = {}
     for file, (make, n_ids, per_run) in files.items():
         runs = RUNS[:-1] if file == "cust2" else RUNS
@@ -143,23 +155,44 @@ def _run_files(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _data_sets(chance: random.Random) -> dict[str, list[tuple]]:
     def shopper(row_id: int) -> tuple:
-        gender, age = _mostly(chance, "FM", [None, "m", "M ", "M.`"]), _mostly(chance, ["0-17", "18-25", "55+"], [None, "n/a", "1-2-3"])
+        gender, age = _mostly(chance, "FM", [None, "m", "M ", "M.`"]), _mostly(
+            chance, ["0-17", "18-25", "55+"], [None, "n/a", "1-2-3"]
+        )
         place = _mostly(chance, "ABC", AWKWARD_TEXTS), _mostly(chance, ["1", "4+"])
         amount = _mostly(chance, [float(chance.randrange(100, 9000))], [None, 0.0, -9000.0, 5e6])
-        return row_id, _mostly(chance, range(40)), "P1", gender, age, _mostly(chance, [2, 9, 10]), *place, _mostly(chance, [0, 1]), _mostly(chance, [1, 2, 3, 11]), amount
+        return row_id, _mostly(chance, range(40)), "P1", gender, age, _mostly(
+            chance, [2, 9, 10]
+        ), *place, _mostly(chance, [0, 1]), _mostly(chance, [1, 2, 3, 11]), amount
 
     def invoice(number: int) -> tuple:
         customer = [_mostly(chance, ["North", "north", "Süd"], AWKWARD_TEXTS) for _ in range(5)]
         quantity = _mostly(chance, ["1", "3", "3.0", "-2"], [None, "two", "1e3", ".5", "3\n", " 3"])
-        moment = _mostly(chance, [f"2024-03-{chance.randint(1, 12):02} 10:00:00"], [None, "2024-02-30 1", "2024-03-05", "soon", " x", ""])
+        moment = _mostly(
+            chance,
+            [f"2024-03-{chance.randint(1, 12):02} 10:00:00"],
+            [None, "2024-02-30 1", "2024-03-05", "soon", " x", ""],
+        )
         line = _mostly(chance, LABELS, AWKWARD_TEXTS)
-        return f"I{number}", *customer[:4], line, _amount(chance), quantity, _amount(chance), customer[4], _mostly(chance, [4.0, 7.5, 9.0]), moment, "Noon", _mostly(chance, ["Monday"])
+        return f"I{number}", *customer[:4], line, _amount(chance), quantity, _amount(chance), customer[4], _mostly(
+            chance, [4.0, 7.5, 9.0]
+        ), moment, "Noon", _mostly(chance, ["Monday"])
 
     def listing() -> tuple:
         categories = _mostly(
             chance,
             ['["Kites","All"]', "['Puzles', 'All']", '["Kid\'s crème"]', "[' spares ']", '["Garden"]'],
-            [None, "[]", '[""]', '["Kites"', '["Kites", "Al', "Kites", '{"a": "b"}', "['Kite 3']", "['Kite 7']", '["a"] b'],
+            [
+                None,
+                "[]",
+                '[""]',
+                '["Kites"',
+                '["Kites", "Al',
+                "Kites",
+                '{"a": "b"}',
+                "['Kite 3']",
+                "['Kite 7']",
+                '["a"] b',
+            ],
         )
         votes = _mostly(
             chance,
@@ -167,11 +200,15 @@ def _data_sets(chance: random.Random) -> dict[str, list[tuple]]:
             [None, "{}", '{"five_stars":0}', '{"five_stars":3,"one', '{"five_stars":3', "[1]", "__import__('os')"],
         )
         discount = _mostly(chance, ["$1.50", "€2"], [None, "0", "15", "$", "$1.", "$-1", "$1 off"])
-        return chance.randrange(60), categories, chance.choice(AWKWARD_TEXTS), discount, _amount(chance), votes, chance.choice(AWKWARD_TEXTS)
+        return chance.randrange(60), categories, chance.choice(
+            AWKWARD_TEXTS
+        ), discount, _amount(chance), votes, chance.choice(AWKWARD_TEXTS)
 
     def sale(sales_id: int) -> tuple:
         product = _mostly(chance, range(len(PRODUCT_NAMES) + 2))
-        return sales_id, product, _mostly(chance, [dt.date(2024, 1, 5)]), _amount(chance), _mostly(chance, range(1, 30), [None, 0, -2, 90])
+        return sales_id, product, _mostly(chance, [dt.date(2024, 1, 5)]), _amount(chance), _mostly(
+            chance, range(1, 30), [None, 0, -2, 90]
+        )
 
     invoices = [invoice(number) for number in range(150)]
     return {
@@ -195,11 +232,19 @@ def _checkpoint_lines(chance: random.Random) -> list[tuple]:
         history = _mostly(chance, [{"kites": entries[:2], 'é "x".y': entries, "": []}], [None, {}, {"kites": None}])
         customer = {"segment_id": _mostly(chance, [1, 2]), "budget": _amount(chance), "purchase_history": history}
         if kind == "Cust1":
-            fields |= customer | {"product_category": preferences(), "purchase_data": _mostly(chance, [[[1.5, 2], [3]]])}
+            fields |= customer | {
+                "product_category": preferences(),
+                "purchase_data": _mostly(chance, [[[1.5, 2], [3]]]),
+            }
         elif kind == "Cust2":
-            fields |= customer | {name: preferences() for name in ("product_line", "quantity", "date")} | {"unit_price_data": [[1.0]]}
+            fields |= customer | {name: preferences() for name in ("product_line", "quantity", "date")} | {
+                "unit_price_data": [[1.0]]
+            }
         else:
-            fields |= {"stock": _mostly(chance, [0, 9]), "pending_restock_orders": _mostly(chance, [[], [["2024-03-07T00:00:00", 50]]])}
+            fields |= {
+                "stock": _mostly(chance, [0, 9]),
+                "pending_restock_orders": _mostly(chance, [[], [["2024-03-07T00:00:00", 50]]]),
+            }
         line = json.dumps(fields)
         return _mostly(chance, [line], [line[:-1], line[:25], line + " x", line + line, f"[{line}]", "", "null"])
 

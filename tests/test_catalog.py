@@ -27,7 +27,9 @@ def test_names_are_categorized_by_the_cascade_of_rules(spark, odd_dir):
         "*": ("Low Confidence", 30),
         None: ("Invalid", 0),
     }
-    found = {row.product_name: (row.sub_category, row.confidence) for row in categorized_products(spark, odd_dir).collect()}
+    found = {
+        row.product_name: (row.sub_category, row.confidence) for row in categorized_products(spark, odd_dir).collect()
+    }
     assert {name: found[name] for name in expected} == expected
 
 
@@ -60,7 +62,10 @@ def test_harmonized_rows_and_the_tables_built_on_them(spark, data_dir, tmp_path)
 
 
 def test_singletons_take_their_main_categorys_figures(spark):
-    schema = "category_path string, avg_unit_price double, std_price double, avg_quantity double, std_quantity double, quantity_count bigint"
+    schema = (
+        "category_path string, avg_unit_price double, std_price double, avg_quantity double, std_quantity double,"
+        " quantity_count bigint"
+    )
     statistics = local_frame(
         spark,
         [
@@ -76,7 +81,9 @@ def test_singletons_take_their_main_categorys_figures(spark):
         ("Toys > Tops", 30.0, 5.0, 4.0, 2.0, 1, True),
     ]
     alike = price_table.impute_singletons(statistics, like_for_like=True)
-    assert tuples(alike.where(F.col("category_path") == "Toys > Tops")) == [("Toys > Tops", 30.0, 1.0, 20.0, 2.0, 1, True)]
+    assert tuples(alike.where(F.col("category_path") == "Toys > Tops")) == [
+        ("Toys > Tops", 30.0, 1.0, 20.0, 2.0, 1, True)
+    ]
 
 
 @pytest.mark.parametrize(

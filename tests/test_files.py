@@ -51,7 +51,10 @@ def test_csv_never_replaces_an_existing_path(spark, tmp_path):
 
 def test_columns_are_discovered_by_pieces_of_their_names():
     hints = {"price": ["price", "unit"], "amount": ["quantity"]}
-    assert discover_columns(["SalesId", "UnitCost", "Price", "Quantity"], hints) == {"price": "UnitCost", "amount": "Quantity"}
+    assert discover_columns(["SalesId", "UnitCost", "Price", "Quantity"], hints) == {
+        "price": "UnitCost",
+        "amount": "Quantity",
+    }
     assert discover_columns(["SalesId", "Price"], hints) is None
 
 

@@ -30,8 +30,13 @@ def test_three_spellings_name_the_same_day_and_all_else_is_null(check):
 
 
 def test_leading_date_must_be_a_real_day_but_pieces_need_not(check):
-    check(dates.leading_date, {"2025-01-02 10:00:00": DAY, "2025-01-02": DAY, "2025-02-30 1": None, "x2025-01-02": None})
-    check(lambda value: F.array(*dates.date_pieces(value).values()), {"2025-02-30 1": ["30", "02", "2025"], "soon": [None] * 3})
+    check(
+        dates.leading_date, {"2025-01-02 10:00:00": DAY, "2025-01-02": DAY, "2025-02-30 1": None, "x2025-01-02": None}
+    )
+    check(
+        lambda value: F.array(*dates.date_pieces(value).values()),
+        {"2025-02-30 1": ["30", "02", "2025"], "soon": [None] * 3},
+    )
 
 
 def test_dates_are_written_as_keys_labels_and_padded_weekdays(check):
@@ -59,7 +64,9 @@ def test_a_discount_needs_a_currency_sign(check):
 
 def test_list_literals_are_read_but_never_executed(check):
     unreadable = ["[]", '["Toys", "Pu', "Toys", "__import__('os')", None]
-    check(text.first_of_list, {"['Toys', 'Kites']": "Toys", '["Kid\'s, new"]': "Kid's, new"} | dict.fromkeys(unreadable))
+    check(
+        text.first_of_list, {"['Toys', 'Kites']": "Toys", '["Kid\'s, new"]': "Kid's, new"} | dict.fromkeys(unreadable)
+    )
 
 
 def test_mean_rating_weighs_stars_by_votes(check):
@@ -85,7 +92,12 @@ def test_similarities_count_characters_not_bytes(check):
 
 
 def test_hashed_random_numbers_follow_their_distributions(spark):
-    draws = [chance.uniform(1, "id"), chance.uniform(2, "id"), chance.normal(1, "id"), chance.uniform_integer(1, 9, 1, "id")]
+    draws = [
+        chance.uniform(1, "id"),
+        chance.uniform(2, "id"),
+        chance.normal(1, "id"),
+        chance.uniform_integer(1, 9, 1, "id"),
+    ]
     first, second, normal, digits = spark.range(20_000).select(*draws).toPandas().to_numpy().T
     assert ks_distance(first) < 0.015
     assert ks_distance(normal_cdf(normal)) < 0.015

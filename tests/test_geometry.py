@@ -17,7 +17,9 @@ from tillhouse.sources.store import TableStore
 
 
 def _frame(spark, points: np.ndarray):
-    return local_frame(spark, [(key, *point) for key, point in enumerate(points.tolist())], "id bigint, x double, y double")
+    return local_frame(
+        spark, [(key, *point) for key, point in enumerate(points.tolist())], "id bigint, x double, y double"
+    )
 
 
 def _all_pairs_dbscan(ids: np.ndarray, points: np.ndarray, radius: float, min_points: int) -> list[tuple]:
@@ -58,7 +60,9 @@ def _exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> pd.Series:
 
 
 def test_sales_are_clustered_summarized_and_rated(spark, data_dir, tmp_path):
-    sales = pd.read_parquet(f"{data_dir}/store_transactions.parquet").dropna(subset=["unit_price", "quantity"]).sort_values("sales_id")
+    sales = pd.read_parquet(f"{data_dir}/store_transactions.parquet").dropna(
+        subset=["unit_price", "quantity"]
+    ).sort_values("sales_id")
     points = (sales[["unit_price", "quantity"]] / sales[["unit_price", "quantity"]].std(ddof=0)).to_numpy()
     expected = _all_pairs_dbscan(sales.sales_id.to_numpy(), points, 0.3, 5)
     assert tuples(geometry.density_clusters(spark, data_dir, str(tmp_path))) == expected
@@ -81,7 +85,9 @@ def test_components_of_long_chains(spark, local_edges):
 def test_neighbour_distances_are_exact_across_region_borders(spark, cloud):
     points = np.vstack([_point_clouds()[cloud], np.round(_point_clouds()["patchy"]), [[1e6, -1e6]]])
     found = kth_neighbour_distance(_frame(spark, points), ["x", "y"], 5, "distance", points_per_region=60)
-    assert [distance for _, distance in tuples(found, "id", "distance")] == pytest.approx(np.sort(pairwise_distances(points))[:, 4])
+    assert [distance for _, distance in tuples(found, "id", "distance")] == pytest.approx(
+        np.sort(pairwise_distances(points))[:, 4]
+    )
 
 
 def test_too_few_points_have_no_neighbour_distance(spark):
@@ -92,10 +98,14 @@ def test_too_few_points_have_no_neighbour_distance(spark):
 def test_silhouettes_keep_their_tolerance_despite_outliers_and_degenerate_clusters(spark, cells_per_task):
     random = np.random.default_rng(2)
     labels = np.array([0] * 300 + [1] * 300 + [2] * 3 + [3] * 3 + [4])
-    points = np.vstack([random.normal(0, 1, (299, 2)), [[400, 0]], random.normal(1, 1, (300, 2)), np.full((6, 2), 70.1), [[9, 9]]])
+    points = np.vstack(
+        [random.normal(0, 1, (299, 2)), [[400, 0]], random.normal(1, 1, (300, 2)), np.full((6, 2), 70.1), [[9, 9]]]
+    )
     rows = local_frame(spark, zip(labels.tolist(), *points.T.tolist(), strict=True), "label int, x double, y double")
     found = mean_silhouettes(rows, "label", ["x", "y"], tolerance=0.002, cells_per_task=cells_per_task)
-    assert dict(tuples(found, "label", "mean_silhouette")) == pytest.approx(_exact_silhouettes(points, labels).to_dict(), abs=0.002)
+    assert dict(tuples(found, "label", "mean_silhouette")) == pytest.approx(
+        _exact_silhouettes(points, labels).to_dict(), abs=0.002
+    )
 
 
 def test_segment_silhouettes_are_close_to_the_exact_ones(spark, data_dir):
@@ -103,7 +113,9 @@ def test_segment_silhouettes_are_close_to_the_exact_ones(spark, data_dir):
 
 
 def test_projection_equals_a_singular_value_decomposition(spark, data_dir):
-    invoices = pd.read_parquet(f"{data_dir}/commerce_invoices.parquet").drop_duplicates("invoice_id").sort_values("invoice_id")
+    invoices = pd.read_parquet(
+        f"{data_dir}/commerce_invoices.parquet"
+    ).drop_duplicates("invoice_id").sort_values("invoice_id")
     plain = invoices[invoices.quantity.fillna("").str.fullmatch(r"-?\d+(\.\d+)?")]
     points = plain.set_index("invoice_id")[["unit_price", "quantity", "total", "rating"]].dropna().astype(float)
     scaled = (points - points.mean()) / points.std(ddof=0)

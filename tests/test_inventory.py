@@ -23,7 +23,9 @@ def test_economic_order_quantity_with_assumed_costs(spark):
 
 def test_reordering_starts_strictly_below_half_the_order_quantity(spark, tmp_path):
     listed = {"eoq": 456.0, "lead_days": 0, "run_id": "r", "run_at": dt.datetime(2024, 1, 1, 23)}
-    folder = write_tables(tmp_path, {"run_products": [listed | {"product_id": stock, "stock": stock} for stock in (227, 228)]})
+    folder = write_tables(
+        tmp_path, {"run_products": [listed | {"product_id": stock, "stock": stock} for stock in (227, 228)]}
+    )
     assert tuples(restock_signals(spark, folder)) == [(227, 227, 456.0, 456, DAYS[0], DAYS[1])]
 
 
@@ -40,7 +42,14 @@ def test_an_order_arrives_after_the_sales_of_its_due_day(spark):
 
 
 def test_choice_by_price_then_by_stock(spark):
-    products = [(1, "A > Kites", 5.0, 1), (2, "A > Kites", 3.0, 1), (3, "B > kites", 3.0, 1), (4, "A > Tops", 1.0, 0), (5, "A > Tops", 9.0, 2), (6, "Yo-yos", 1.0, None)]
+    products = [
+        (1, "A > Kites", 5.0, 1),
+        (2, "A > Kites", 3.0, 1),
+        (3, "B > kites", 3.0, 1),
+        (4, "A > Tops", 1.0, 0),
+        (5, "A > Tops", 9.0, 2),
+        (6, "Yo-yos", 1.0, None),
+    ]
     requests = [(1, "kites", 4.0), (2, " KITES", 2.0), (3, "tops", 2.0), (4, "yo-yos", 5.0), (5, "dolls", 5.0)]
     choices = choose_products(
         local_frame(spark, requests, "id int, category string, preferred_price double"),

@@ -59,7 +59,9 @@ def test_shopper_segments_are_near_the_best_split_and_stored(spark, data_dir, tm
     dollars = (rows.purchase * USD_RATE).fillna(rows.purchase.mean() * USD_RATE).to_numpy(float)
     cost = _check_clusters(np.column_stack([_indicators(rows, False), dollars]), rows.segment_id.to_numpy(), 5)
     assert cost <= 1.5 * _best_split_cost(dollars, 5)
-    assert np.allclose(rows.segment_share, rows.groupby("segment_id").row_id.transform("size").astype(float) / len(rows))
+    assert np.allclose(
+        rows.segment_share, rows.groupby("segment_id").row_id.transform("size").astype(float) / len(rows)
+    )
 
     store = TableStore(spark, str(tmp_path))
     for row in store["value_probabilities"].where("attribute = 'gender'").collect():
@@ -84,7 +86,9 @@ def test_invoice_segments_add_up_to_the_table(spark, data_dir):
 
 def test_features_follow_from_the_column_classes_when_none_are_named(spark, sample_dir):
     store = TableStore(spark)
-    learn_segments(read_table(spark, sample_dir, "commerce_invoices").select("invoice_id", "branch", "total", "dtme"), store)
+    learn_segments(
+        read_table(spark, sample_dir, "commerce_invoices").select("invoice_id", "branch", "total", "dtme"), store
+    )
     assert store.notes == {"categorical": ["branch", "date", "month", "year"], "numeric": ["total"]}
 
 
@@ -128,7 +132,9 @@ def test_a_lone_outlier_among_many_points_gets_its_own_cluster_however_rows_are_
 
 
 def test_fewer_distinct_points_than_clusters_cost_nothing(spark):
-    found = FeatureSpace(local_frame(spark, [("a",), ("a",), ("b",), (None,)], "name string"), ["name"]).cluster(5, seed=1)
+    found = FeatureSpace(
+        local_frame(spark, [("a",), ("a",), ("b",), (None,)], "name string"), ["name"]
+    ).cluster(5, seed=1)
     assert (sorted(found.sizes), found.inertia) == ([0, 0, 1, 1, 2], 0)
 
 
@@ -155,7 +161,9 @@ def test_joint_clusters_account_for_every_row_and_rise_with_revenue(spark, data_
 
 def test_preferences_split_over_a_main_category_or_stay_on_a_leaf(spark):
     counts = local_frame(spark, [(1, "TOYS", 6), (1, "hoses", 4)], "segment int, label string, count bigint")
-    paths = local_frame(spark, [("Toys > Kites",), ("Toys > Tops",), ("Yard > Hoses",), ("Yard > Rakes",)], "path string")
+    paths = local_frame(
+        spark, [("Toys > Kites",), ("Toys > Tops",), ("Yard > Hoses",), ("Yard > Rakes",)], "path string"
+    )
     found = dict(tuples(redistribute(counts, ["segment"], paths), "leaf", "probability"))
     assert found == pytest.approx({"kites": 0.3 / 1.01, "tops": 0.3 / 1.01, "hoses": 0.4 / 1.01, "rakes": 0.01 / 1.01})
 
@@ -171,7 +179,9 @@ def test_every_learned_segment_has_a_chance_for_every_priced_leaf(spark, data_di
 
 
 def test_the_attribute_that_sets_the_target_gets_the_importance(spark):
-    rows = spark.range(3000).selectExpr("id % 3 AS cause", "id % 7 AS bystander", "id % 3 * 10 + id % 11 / 11 AS target")
+    rows = spark.range(3000).selectExpr(
+        "id % 3 AS cause", "id % 7 AS bystander", "id % 3 * 10 + id % 11 / 11 AS target"
+    )
     found = feature_importance(rows, ["cause", "bystander"], "target", seed=1).toPandas()
     assert found[found.feature.str.startswith("cause")].importance.sum() > 0.99
     assert found.model_rmse[0] == pytest.approx(np.std(np.arange(11) / 11), rel=0.01)
@@ -180,7 +190,9 @@ def test_the_attribute_that_sets_the_target_gets_the_importance(spark):
 
 
 def test_purchase_importances_cover_every_indicator_and_beat_the_mean(spark, data_dir, tmp_path):
-    rows, found = _table(data_dir, "shopper_purchases"), purchase_feature_importance(spark, data_dir, str(tmp_path)).toPandas()
+    rows, found = _table(data_dir, "shopper_purchases"), purchase_feature_importance(
+        spark, data_dir, str(tmp_path)
+    ).toPandas()
     assert sorted(found.feature) == sorted(_indicators(rows, True))
     assert found.importance.sum() == pytest.approx(1)
     assert found.sort_values("list_rank").importance.is_monotonic_decreasing

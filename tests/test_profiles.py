@@ -12,7 +12,9 @@ from tillhouse.plans.shoppers.sql import SHOPPER_INDICATOR_SUMS
 def test_distinct_estimates_are_within_five_percent(spark, larger_sample_dir, odd_dir):
     for folder in (larger_sample_dir, odd_dir):
         exact = run_sql(EXACT_DISTINCT_COUNTS, folder).to_pandas()
-        both = approx_distinct_profile(spark, folder).toPandas().merge(exact, on=["table_name", "column_name", "n_values"])
+        both = approx_distinct_profile(spark, folder).toPandas().merge(
+            exact, on=["table_name", "column_name", "n_values"]
+        )
         assert len(both) == len(exact)
         assert ((both.approx_distinct - both.n_distinct).abs() <= (0.05 * both.n_distinct).clip(lower=2)).all()
 
@@ -26,6 +28,8 @@ def test_distinct_estimates_ignore_order_and_repeats(spark):
 def test_the_indicator_matrix_holds_the_chosen_sums_under_distinct_names(spark, odd_dir):
     matrix = shopper_indicator_matrix(spark, odd_dir, like="gender")
     assert matrix.columns == ["user_id", "gender_M", "gender_M ", "gender_M.`", "gender_m#"]
-    cells = matrix.unpivot("user_id", [quoted(name) for name in matrix.columns[1:]], "name", "n_rows").where("n_rows > 0")
+    cells = matrix.unpivot(
+        "user_id", [quoted(name) for name in matrix.columns[1:]], "name", "n_rows"
+    ).where("n_rows > 0")
     expected = run_sql(f"FROM ({SHOPPER_INDICATOR_SUMS}) WHERE feature LIKE 'gender%'", odd_dir)
     assert_same_table(cells.selectExpr("user_id", "replace(name, '#') AS feature", "n_rows"), expected)

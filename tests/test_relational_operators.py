@@ -42,7 +42,9 @@ def test_unseen_treats_null_keys_as_equal(spark):
 def test_versions_and_top_rows_are_trimmed_before_the_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id % 3 AS key", "id AS run_at")
     for trimmed in (earliest(rows, ["key"]), top_per_group(rows, ["key"], ["run_at"], 7)):
-        assert "Partial" in next(line for line in reversed(executed_plan(trimmed).splitlines()) if "WindowGroupLimit" in line)
+        assert "Partial" in next(
+            line for line in reversed(executed_plan(trimmed).splitlines()) if "WindowGroupLimit" in line
+        )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -72,7 +74,9 @@ def test_lookup_join_never_matches_null_keys(spark):
 def test_a_catalogue_finds_the_same_winners_as_a_constant_or_in_pages(spark, page_size):
     marks = [number * number for number in range(50)]
     catalogue = Catalogue(local_frame(spark, [(mark,) for mark in marks], "mark bigint"), page_size)
-    winners = catalogue.best(spark.range(300), lambda entry: F.struct(F.abs(entry.mark - F.col("id")), entry.mark.alias("mark")))
+    winners = catalogue.best(
+        spark.range(300), lambda entry: F.struct(F.abs(entry.mark - F.col("id")), entry.mark.alias("mark"))
+    )
     assert tuples(winners, "id", "best.mark") == [(n, min(marks, key=lambda mark: abs(mark - n))) for n in range(300)]
 
 
@@ -109,7 +113,9 @@ def test_a_deep_tree_is_flattened_and_cycles_are_left_out(spark):
 
 @pytest.mark.parametrize("inline_limit", [100, 2])
 def test_indicators_are_numbered_alike_as_constants_or_by_join(spark, inline_limit):
-    rows = local_frame(spark, [(1, 10, "b"), (2, 9, "B"), (3, None, "b"), (4, 9, None)], "id int, size int, name string")
+    rows = local_frame(
+        spark, [(1, 10, "b"), (2, 9, "B"), (3, None, "b"), (4, 9, None)], "id int, size int, name string"
+    )
     indicators = Indicators(rows, ["size", "name"], inline_limit)
     assert indicators.names() == ["size_9", "size_10", "name_B", "name_b"]
     assert tuples(indicators.encode(rows, "set"), "id", "set") == [(1, [1, 3]), (2, [0, 2]), (3, [-1, 3]), (4, [0, -1])]

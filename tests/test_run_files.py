@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, run_sql, tuples
 from tillhouse.operators.versions import earliest
 from tillhouse.plans.runs import sql
-from tillhouse.plans.runs.checkpoints import checkpoint_history_export, export_checkpoint, restore_checkpoint, save_checkpoint
+from tillhouse.plans.runs.checkpoints import (
+    checkpoint_history_export,
+    export_checkpoint,
+    restore_checkpoint,
+    save_checkpoint,
+)
 from tillhouse.plans.runs.export import describe_folders, export_runs, folders_for, run_file_inventory
 from tillhouse.plans.runs.metrics import daily_metrics, read_metrics_feed
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, orders
@@ -57,7 +62,12 @@ def test_inventory_takes_sizes_from_the_files(spark, tmp_path):
 
 def test_metrics_feed_defaults_missing_figures_and_skips_seen_steps(spark, tmp_path):
     _deliver(tmp_path, "20240101", "id=1_metrics.csv", "Current Date,Total_Daily_Purchase\n20230101,1\n")
-    _deliver(tmp_path, "20240102", "id=2_metrics.csv", "Current Date,Total_Daily_Purchase\n20230203.0,\n20230201,5\n20230202,-9.996\n")
+    _deliver(
+        tmp_path,
+        "20240102",
+        "id=2_metrics.csv",
+        "Current Date,Total_Daily_Purchase\n20230203.0,\n20230201,5\n20230202,-9.996\n",
+    )
     last = dt.date(2023, 2, 3)
     assert tuples(read_metrics_feed(spark, str(tmp_path), since=1)) == [
         (2, dt.date(2023, 2, 2), 0.0, 0.0, -10, 3, last),
@@ -68,11 +78,16 @@ def test_metrics_feed_defaults_missing_figures_and_skips_seen_steps(spark, tmp_p
 def test_average_purchase_can_be_taken_over_the_own_customer_type(spark, odd_dir):
     runs = read_runs(spark, odd_dir)
     rescaled = "avg_purchases_cust1 * (total_cust1 + total_cust2 + total_products) / total_cust1 AS avg_purchases_cust1"
-    assert_same_table(daily_metrics(runs, "type").select("day", "avg_purchases_cust1"), daily_metrics(runs).selectExpr("day", rescaled))
+    assert_same_table(
+        daily_metrics(runs, "type").select("day", "avg_purchases_cust1"),
+        daily_metrics(runs).selectExpr("day", rescaled),
+    )
 
 
 @pytest.mark.parametrize("purchases_per_line", [1000, 4])
-def test_checkpoint_gives_back_every_purchase_even_if_histories_span_lines(spark, odd_dir, tmp_path, purchases_per_line):
+def test_checkpoint_gives_back_every_purchase_even_if_histories_span_lines(
+    spark, odd_dir, tmp_path, purchases_per_line
+):
     runs, folders = read_runs(spark, odd_dir), CheckpointFolders(spark, str(tmp_path))
     checkpoint = save_checkpoint(runs, folders, purchases_per_line)
     assert save_checkpoint(runs, folders) == folders.newest() == checkpoint
@@ -112,11 +127,19 @@ def test_restore_takes_the_last_valid_line_and_quarantines_the_rest(spark, tmp_p
     _write_checkpoint(tmp_path, "20250101", {"run_id": 5, "finished_sim_date": "20240301"}, lines)
     store = restore_checkpoint(spark, str(tmp_path))
     assert store.notes == {"run_id": "5", "resume_date": "2024-03-01"}
-    assert tuples(store["product"], "stock", "pending_restock_orders", "total_sales") == [(4, [(dt.datetime(2024, 3, 7), 50)], {})]
-    assert tuples(store["invalid_lines"]) == [("no_integer_id", lines[4]), ("not_json", lines[2]), ("unknown_type", lines[3])]
+    assert tuples(store["product"], "stock", "pending_restock_orders", "total_sales") == [
+        (4, [(dt.datetime(2024, 3, 7), 50)], {})
+    ]
+    assert tuples(store["invalid_lines"]) == [
+        ("no_integer_id", lines[4]),
+        ("not_json", lines[2]),
+        ("unknown_type", lines[3]),
+    ]
 
 
-@pytest.mark.parametrize(("metadata", "lines"), [(None, ["{}"]), ({"run_id": 5, "finished_sim_date": "20240301"}, None)])
+@pytest.mark.parametrize(
+    ("metadata", "lines"), [(None, ["{}"]), ({"run_id": 5, "finished_sim_date": "20240301"}, None)]
+)
 def test_restore_refuses_a_newest_folder_that_is_incomplete(spark, tmp_path, metadata, lines):
     _write_checkpoint(tmp_path, "20250101", {"run_id": 5, "finished_sim_date": "20240301"}, ["{}"])
     _write_checkpoint(tmp_path, "20250102", metadata, lines)
@@ -127,7 +150,9 @@ def test_restore_refuses_a_newest_folder_that_is_incomplete(spark, tmp_path, met
 def test_history_export_writes_a_run_and_the_next_free_id(spark, sample_dir, tmp_path):
     exported = checkpoint_history_export(spark, sample_dir, str(tmp_path))
     run_id, highest = exported.selectExpr("max(run_id)", "max(transaction_id)").first()
-    assert {path.name for path in tmp_path.glob("prod/run_time=*/*")} == {f"id={run_id}_{file}.csv" for file in RUN_KEYS}
+    assert {path.name for path in tmp_path.glob("prod/run_time=*/*")} == {
+        f"id={run_id}_{file}.csv" for file in RUN_KEYS
+    }
     folders = folders_for(spark, str(tmp_path))
     stored = folders.read("transactions", run_schema("transactions"), folders.days())
     shared = ["transaction_id", *CUSTOMER_KEY, "category", "product_id", "unit_price", "quantity"]

@@ -44,7 +44,9 @@ def test_a_small_table_is_sampled_whole_and_a_large_one_capped(spark, odd_dir, l
 
 
 def test_weighted_draws_from_a_huge_group_with_one_heavy_option(spark):
-    options = spark.range(30_001).selectExpr("1 AS kind", "id AS choice", "if(id = 0, 10000, id % 3 DIV 2 * 2) AS weight")
+    options = spark.range(30_001).selectExpr(
+        "1 AS kind", "id AS choice", "if(id = 0, 10000, id % 3 DIV 2 * 2) AS weight"
+    )
     requests = spark.range(60_000).selectExpr("id", "1 AS kind")
     drawn = draw_weighted(requests, options, ["kind"], ["id"], seed=1)
     choices = drawn.toPandas().set_index("id", verify_integrity=True).choice
@@ -67,9 +69,13 @@ def test_five_values_make_a_kernel_density_and_fewer_a_normal(spark):
 
 def test_density_curves_stay_accurate_when_an_outlier_stretches_the_grid(spark):
     values = np.append(np.random.default_rng(1).lognormal(3, 1, 20_000), 50_000)
-    curve = density_curves(local_frame(spark, [(1, value) for value in values], "kind int, value double"), ["kind"]).toPandas()
+    curve = density_curves(
+        local_frame(spark, [(1, value) for value in values], "kind int, value double"), ["kind"]
+    ).toPandas()
     bandwidth = len(values) ** -0.2 * values.std(ddof=1)
-    exact = np.exp(-(((curve.x.to_numpy()[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+    exact = np.exp(
+        -(((curve.x.to_numpy()[:, None] - values) / bandwidth) ** 2) / 2
+    ).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
     assert np.abs(curve.density - exact).max() <= 0.002 * exact.max()
 
 
@@ -99,7 +105,9 @@ def test_category_choices_follow_the_segments_purchases(spark, larger_sample_dir
         drawn = synthesis.sample_category_choices(spark, folder).toPandas()
         bought = run_sql(f"FROM {ORDERS} WHERE category IS NOT NULL AND segment_id IS NOT NULL", folder).to_pandas()
         customers = run_sql(f"FROM {CUSTOMERS}", folder).to_pandas().merge(bought[segment].drop_duplicates())
-        assert sorted(zip(drawn.cust_type, drawn.unique_id, strict=True)) == sorted(zip(customers.cust_type, customers.unique_id, strict=True))
+        assert sorted(zip(drawn.cust_type, drawn.unique_id, strict=True)) == sorted(
+            zip(customers.cust_type, customers.unique_id, strict=True)
+        )
         for key, members in drawn.groupby(segment):
             _assert_follows(members.category, bought.groupby(segment).get_group(key).category)
 
@@ -134,13 +142,18 @@ def test_synthetic_customers_follow_their_segments(spark, data_dir):
 
 
 def test_an_attribute_that_a_segment_never_shows_stays_null(spark, tmp_path):
-    rows = [{"unique_id": key, "segment_id": 1, "age": None if key else 30, "run_id": "r", "run_at": RUNS[0][1]} for key in range(3)]
+    rows = [
+        {"unique_id": key, "segment_id": 1, "age": None if key else 30, "run_id": "r", "run_at": RUNS[0][1]}
+        for key in range(3)
+    ]
     people = synthesis.synthesize_customers(spark, write_tables(tmp_path, {"run_cust1": rows}))
     assert tuples(people.select("gender", "age", "visit_prob").distinct()) == [(None, 30.0, None)]
 
 
 def test_shoppers_drawn_from_the_stored_model_resemble_the_real_ones(spark, sample_dir):
-    people, real = populations.synthesize_shoppers(spark, sample_dir).toPandas(), pd.read_parquet(f"{sample_dir}/shopper_purchases.parquet")
+    people, real = populations.synthesize_shoppers(spark, sample_dir).toPandas(), pd.read_parquet(
+        f"{sample_dir}/shopper_purchases.parquet"
+    )
     _assert_follows(people.age_band, real.age)
     assert set(people[people.age_band == "18-25"].age) == set(range(18, 25))
     assert people.visit_prob.mean() == pytest.approx(0.1, abs=0.005)
@@ -153,5 +166,7 @@ def test_a_drawn_assortment_is_ready_to_be_stocked(spark, odd_dir):
     products = populations.synthesize_stocked_assortment(spark, odd_dir).toPandas()
     assert products.groupby("category_path").size().nunique() == 1
     assert len(products) >= len(pd.read_parquet(f"{odd_dir}/store_products.parquet"))
-    assert np.allclose(products.planned_eoq**2, 104 * products.avg_quantity * products.ordering_cost / products.holding_cost_per_unit)
+    assert np.allclose(
+        products.planned_eoq**2, 104 * products.avg_quantity * products.ordering_cost / products.holding_cost_per_unit
+    )
     assert products.lead_days.min() >= 1

@@ -12,7 +12,9 @@ from tillhouse.cli import find_jobs
 
 def _statements() -> dict[str, str]:
     """The SQL constants that are named after a job."""
-    modules = [found.name for found in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.") if found.name.endswith(".sql")]
+    modules = [
+        found.name for found in pkgutil.walk_packages(tillhouse.__path__, "tillhouse.") if found.name.endswith(".sql")
+    ]
     constants = {name: value for module in modules for name, value in vars(importlib.import_module(module)).items()}
     return {name: constants[name.upper()] for name in JOBS if name.upper() in constants}
 

@@ -39,7 +39,9 @@ def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
 
     def run(start_query):
         monkeypatch.setattr(TableStore, "publish", publish_then_die)
-        arrivals, output_dir = read_inbox(spark, _deliver(odd_dir, tmp_path / "inbox"), files_per_batch=1), f"{tmp_path}/out"
+        arrivals, output_dir = read_inbox(
+            spark, _deliver(odd_dir, tmp_path / "inbox"), files_per_batch=1
+        ), f"{tmp_path}/out"
         with pytest.raises(StreamingQueryException, match="went away"):
             start_query(arrivals, output_dir).awaitTermination()
         start_query(arrivals, output_dir).awaitTermination()

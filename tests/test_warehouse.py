@@ -67,7 +67,9 @@ def test_a_stopped_load_publishes_nothing_and_can_be_resumed(spark, odd_dir, tmp
     assert tuples(TableStore(spark, root)["cust1"]) == before
 
     load_new_runs(TableStore(spark, root), runs)
-    assert_same_table(TableStore(spark, root)["transactions"].drop("created_at"), run_sql(sql.WAREHOUSE_LOAD_INCREMENTAL, odd_dir))
+    assert_same_table(
+        TableStore(spark, root)["transactions"].drop("created_at"), run_sql(sql.WAREHOUSE_LOAD_INCREMENTAL, odd_dir)
+    )
 
 
 def test_only_the_newest_folder_loads_and_rejections_have_reasons(spark, delivered_folder):
@@ -117,7 +119,12 @@ def test_rebuilding_the_star_replaces_its_tables(spark, odd_dir, tmp_path):
     for _ in range(2):
         star_schema_build(spark, odd_dir, str(tmp_path))
     marts = TableStore(spark, str(tmp_path))
-    statements = {"dim_cust1_ext": sql.DIM_CUST1_EXT, "dim_products": sql.DIM_PRODUCTS, "dim_date": sql.DIM_DATE, "fct_order": sql.STAR_SCHEMA_BUILD}
+    statements = {
+        "dim_cust1_ext": sql.DIM_CUST1_EXT,
+        "dim_products": sql.DIM_PRODUCTS,
+        "dim_date": sql.DIM_DATE,
+        "fct_order": sql.STAR_SCHEMA_BUILD,
+    }
     for model, statement in statements.items():
         assert_same_table(marts[model], run_sql(statement, odd_dir))
     assert {row.model for row in marts["test_report"].collect()} == set(MODEL_TESTS)
@@ -149,9 +156,13 @@ def test_each_broken_constraint_is_counted(spark):
     warehouse = {
         "cust1": local_frame(spark, [(1,), (1,)], "unique_id int"),
         "cust2": local_frame(spark, [(5,)], "unique_id int"),
-        "customers_lookup": local_frame(spark, [(1, 1, 5), (2, None, None), (3, None, 6)], "customer_id int, cust1_id int, cust2_id int"),
+        "customers_lookup": local_frame(
+            spark, [(1, 1, 5), (2, None, None), (3, None, 6)], "customer_id int, cust1_id int, cust2_id int"
+        ),
         "products": local_frame(spark, [(1, None, 1.0)], "product_id int, category string, unit_price double"),
-        "transactions": local_frame(spark, [(1, 1, None), (2, 9, 1), (3, 9, 1)], "transaction_id int, customer_id int, product_id int"),
+        "transactions": local_frame(
+            spark, [(1, 1, None), (2, 9, 1), (3, 9, 1)], "transaction_id int, customer_id int, product_id int"
+        ),
     }
     assert tuples(constraint_violations(warehouse).where("NOT passed").drop("passed")) == [
         ("cust1", "unique:unique_id", 2),

@@ -58,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=_converter(parameter))
             else:
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=_converter(parameter), default=parameter.default, help="default: %(default)s")
+                command.add_argument(
+                    option, type=_converter(parameter), default=parameter.default, help="default: %(default)s"
+                )
     return parser
 
 

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -28,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if not in_use:
@@ -42,9 +46,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table has a measured size. Spark therefore broadcasts it if, and only if, it turned
+    out to be small, and doesn't first shuffle the large side of the join on a pessimistic estimate.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
@@ -54,18 +63,24 @@ def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep all cores busy. A cluster may still be growing, so there its shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before a step whose cost is CPU time.
 
-    Adaptive execution sizes partitions by their bytes and would leave such a step to a few tasks.
+    Spark sizes partitions by their bytes and would leave such a step to a few tasks.
     """
     return rows.repartition(parallelism(rows.sparkSession))
 
 
+def spread_scan(scanned: DataFrame) -> DataFrame:
+    """Spread rows that come straight from files, but only if those files would leave most cores idle."""
+    return spread(scanned) if scanned.rdd.getNumPartitions() * 2 < parallelism(scanned.sparkSession) else scanned
+
+
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated once per row, here.
 

@@ -15,8 +15,7 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     While the graph is large, each node merges into its closed neighbourhood's lowest hash, which removes a
     constant share of the nodes per pass even on long chains. At most ``local_edges`` are resolved locally.
     """
-    edges = materialize(edges.select("a", "b").distinct())
-    merges = []
+    edges, merges = edges.select("a", "b").distinct(), []
     while (remaining := collect_if_small(edges, local_edges)) is None:
         merged = materialize(_merge_targets(edges, salt=len(merges)))
         merges.append(merged)

@@ -30,11 +30,6 @@ def first_set_value(attribute: str, default: object) -> Column:
     return F.coalesce(F.min(attribute), F.lit(default))
 
 
-def feature_name() -> Column:
-    """The name of an indicator, such as ``occupation_7``."""
-    return F.concat_ws("_", "attribute", "value")
-
-
 class Indicators:
     """An indicator for every non-null value that some categorical columns have in ``rows``.
 
@@ -62,9 +57,10 @@ class Indicators:
             self.count = len(listed)
 
     def names(self) -> list[str]:
-        """The feature names in index order."""
+        """The feature names, such as ``occupation_7``, in index order."""
         self.require_model_sized()
-        return [row[0] for row in self.table.orderBy("index").select(feature_name()).collect()]
+        listed = self.table.orderBy("index").collect() if self._inline is None else self._inline
+        return [f"{row.attribute}_{row.value}" for row in listed]
 
     def require_model_sized(self) -> None:
         if self.count > MAX_MODEL_INDICATORS:
@@ -93,7 +89,7 @@ class Indicators:
 def indicator_sums(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Per group and ``feature``, the ``n_rows`` that set this indicator; zero sums have no row."""
     counts = melt(rows, keys, attributes).groupBy(*keys, "attribute", "value").count()
-    return counts.select(*keys, feature_name().alias("feature"), F.col("count").alias("n_rows"))
+    return counts.select(*keys, F.concat_ws("_", "attribute", "value").alias("feature"), F.col("count").alias("n_rows"))
 
 
 def indicator_matrix(sums: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

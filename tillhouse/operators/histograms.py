@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.operators.joins import lookup_join
 
 # Keeps a value that lies on a bin's lower edge from slipping into the bin below through rounding.
@@ -17,7 +18,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], bins: int = 30) -> DataFrame
     The bins span the group's range, or one unit around a constant. Empty bins are kept. ``rows`` is read twice.
     """
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = rows.groupBy(*keys).agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+    ends = [(F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")]
+    ranges = materialize(rows.groupBy(*keys).agg(*ends))
     low, span, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     falls_in = F.least(F.floor((F.col("value") - low) * bins / span + _EDGE_SLACK), F.lit(bins - 1))
     counts = lookup_join(rows, ranges, keys).groupBy(*keys, falls_in.cast("int").alias("bin")).count()

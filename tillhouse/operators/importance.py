@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.execution import local_frame, materialize
 from tillhouse.operators.encoding import Indicators
 
-BOOSTING = {"maxIter": 12, "maxDepth": 5, "stepSize": 0.3}
+# MLlib fits each tree to twice the residual, so a step of 0.5 takes a tree's whole gain and few trees suffice.
+BOOSTING = {"maxIter": 6, "maxDepth": 6, "stepSize": 0.5}
 
 
 def feature_importance(rows: DataFrame, attributes: Sequence[str], target: str, seed: int) -> DataFrame:
@@ -21,32 +23,23 @@ def feature_importance(rows: DataFrame, attributes: Sequence[str], target: str,
     rows with a target. Rows with equal attributes are trained on as one weighted row with their mean target,
     which gives the same trees under squared loss.
     """
-    groups = materialize(
-        rows.groupBy(*attributes).agg(
-            F.count(target).alias("weight"), F.avg(target).alias("label"), F.var_pop(target).alias("variance")
-        )
-    )
+    figures = [F.count(target).alias("weight"), F.avg(target).alias("label"), F.var_pop(target).alias("variance")]
+    groups = materialize(rows.groupBy(*attributes).agg(*figures))
     indicators = Indicators(groups, attributes)
-    names = indicators.names()
     known = groups.where("weight > 0")
-    mean, within, varies = known.selectExpr(
+    mean, within_groups, varies = known.selectExpr(
         "sum(weight * label) / sum(weight)",
         "sum(weight * variance) / sum(weight)",
         "max(label) - min(label) > 1e-9 * max(abs(label))",
     ).first()
 
+    gains, errors = np.zeros(indicators.count), (0.0, 0.0)
     if varies:
-        training = materialize(_with_vectors(known, indicators).withColumn("label", F.col("label") - mean))
-        model = GBTRegressor(weightCol="weight", seed=seed, **BOOSTING).fit(training)
-        shares, predicted = model.featureImportances.toArray().round(12).tolist(), model.transform(training)
-        errors = predicted.selectExpr(
-            "sum(weight * pow(label, 2)) / sum(weight)", "sum(weight * pow(label - prediction, 2)) / sum(weight)"
-        ).first()
-    else:
-        shares, errors = [0.0] * len(names), (0.0, 0.0)
-    rmse = [None if within is None else math.sqrt(within + error) for error in errors]
-
-    ranked = sorted(zip(names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
+        gains, errors = _boost(_with_vectors(known, indicators).withColumn("label", F.col("label") - mean), seed)
+    shares = (gains / (gains.sum() or 1)).round(12).tolist()
+    rmse = [None if within_groups is None else math.sqrt(within_groups + error) for error in errors]
+
+    ranked = sorted(zip(indicators.names(), shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
     return local_frame(
         rows.sparkSession,
         [(name, share, rank, *rmse) for rank, (name, share) in enumerate(ranked, start=1)],
@@ -54,6 +47,15 @@ def feature_importance(rows: DataFrame, attributes: Sequence[str], target: str,
     )
 
 
+def _boost(centred: DataFrame, seed: int) -> tuple[np.ndarray, tuple[float, float]]:
+    """How much each feature lowers the mean squared error, and that error before and after boosting."""
+    model = GBTRegressor(weightCol="weight", seed=seed, **BOOSTING).fit(centred)
+    untrained = centred.selectExpr("sum(weight * label * label) / sum(weight)").first()[0]
+    errors = np.minimum.accumulate([untrained, *model.evaluateEachIteration(centred, "squared")])
+    gains = -np.diff(errors) @ [tree.featureImportances.toArray() for tree in model.trees]
+    return gains, (errors[0], errors[-1])
+
+
 def _with_vectors(groups: DataFrame, indicators: Indicators) -> DataFrame:
     """Feature vectors marked as binary, so that MLlib doesn't sample for split points and miss rare values."""
     flags = F.expr(f"transform(sequence(0, {indicators.count - 1}), i -> double(array_contains(indexes, i)))")

@@ -38,7 +38,9 @@ def similar_pairs(labels: DataFrame, targets: DataFrame, at_least: int) -> DataF
     folded, text = F.col("folded"), F.struct("text", "folded")
     short = texts.select("is_label", text.alias("short"), F.explode(telltale_pieces(folded, at_least)).alias("piece"))
     long = texts.select(
-        (~F.col("is_label")).alias("is_label"), text.alias("long"), F.explode(possible_pieces(folded, at_least)).alias("piece")
+        (~F.col("is_label")).alias("is_label"), text.alias("long"), F.explode(
+            possible_pieces(folded, at_least)
+        ).alias("piece")
     )
     sharing = short.join(long, ["is_label", "piece"]).where("length(short.folded) <= length(long.folded)")
     candidates = sharing.selectExpr("if(is_label, short, long) AS label", "if(is_label, long, short) AS target")

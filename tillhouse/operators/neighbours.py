@@ -81,7 +81,9 @@ def kth_neighbour_distance(
     at_home = materialize(residents.applyInArrow(search_home, f"{found_schema}, visits array<int>"))
     visitors = at_home.selectExpr(*axes, "array_max(nearest) AS reach", "explode(visits) AS region")
     abroad = (
-        visitors.repartition(n_tasks, "region").groupBy("region").cogroup(residents).applyInArrow(search_abroad, found_schema)
+        visitors.repartition(n_tasks, "region").groupBy("region").cogroup(residents).applyInArrow(
+            search_abroad, found_schema
+        )
     )
     # A point brings back at most k distances from each region that it visited.
     brought = abroad.groupBy(*axes).agg(F.flatten(F.collect_list("nearest")).alias("brought"))
@@ -149,7 +151,9 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray
             bucket = buckets.get(leaf, points)
             for start in range(0, len(members), _QUERIES_PER_STEP):
                 some = members[start : start + _QUERIES_PER_STEP]
-                squares = sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(queries[some].T, bucket.T, strict=True))
+                squares = sum(
+                    (ours[:, None] - theirs) ** 2 for ours, theirs in zip(queries[some].T, bucket.T, strict=True)
+                )
                 best[some] = np.partition(np.hstack([best[some], squares]), k - 1, axis=1)[:, :k]
         return np.sqrt(np.sort(best, axis=1))
 

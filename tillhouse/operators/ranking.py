@@ -13,7 +13,7 @@ from tillhouse.operators.joins import lookup_join
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively in ``order``, from ``start``.
 
-    The rows are sorted across partitions and pinned by a checkpoint; then each partition counts on from the
+    The rows are sorted across partitions and pinned in a table; then each partition counts on from the
     total of those before it. Only one number per partition is collected.
     """
     slots = {"_partition": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}

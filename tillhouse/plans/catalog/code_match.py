@@ -40,9 +40,8 @@ def match_codes(shoppers: DataFrame, sales: DataFrame, products: DataFrame) -> D
             category["category_score"].alias("category_score"),
         ),
     )
-    return matches.where("best IS NOT NULL").select(
-        "product_category", "code_score", "best.matched_category", "best.category_score", "best.distance"
-    )
+    found = ["best.matched_category", "best.category_score", "best.distance"]
+    return matches.where("best IS NOT NULL").select("product_category", "code_score", *found)
 
 
 def archived_code_matches(spark: SparkSession, data_dir: str, products: DataFrame | None = None) -> DataFrame:

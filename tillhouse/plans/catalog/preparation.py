@@ -7,7 +7,7 @@ runs the latter on the archived tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import new_folder
+from tillhouse.execution import new_folder, spread_scan
 from tillhouse.functions.dates import without_time
 from tillhouse.functions.money import line_total, to_usd
 from tillhouse.functions.text import currency_amount, first_of_list, mean_rating, plain_decimal
@@ -57,7 +57,7 @@ def prepared_invoices(invoices: DataFrame) -> DataFrame:
 
 def prepared_listings(listings: DataFrame) -> DataFrame:
     """Every scraped listing with its broadest category, its discount and price as numbers, and its mean stars."""
-    return listings.select(
+    return spread_scan(listings).select(
         "sku",
         first_of_list("categories").alias("top_category"),
         "category_name",
@@ -91,7 +91,9 @@ def prepare_shoppers_file(spark: SparkSession, source_dir: str, output_dir: str
 
 def prepare_invoices_file(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the delivered, semicolon-separated invoices to ``invoices.csv``."""
-    return write_prepared(prepared_invoices(read_source(spark, source_dir, "commerce_invoices")), output_dir, "invoices")
+    return write_prepared(
+        prepared_invoices(read_source(spark, source_dir, "commerce_invoices")), output_dir, "invoices"
+    )
 
 
 def prepare_listings_file(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +108,9 @@ def prepare_store_transactions(spark: SparkSession, data_dir: str, output_dir: s
 
 def prepare_shopper_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the archived shopper purchases: dollars, and category names matched from the store sales."""
-    return prepare_shoppers_file(spark, unpack_sources(spark, data_dir, "shopper_purchases", *_STORE_SOURCES), output_dir)
+    return prepare_shoppers_file(
+        spark, unpack_sources(spark, data_dir, "shopper_purchases", *_STORE_SOURCES), output_dir
+    )
 
 
 def prepare_commerce_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

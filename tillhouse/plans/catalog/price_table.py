@@ -36,18 +36,15 @@ def harmonize(
 
     Labels of listings and invoices take the most similar node; store categories must equal a node's name.
     """
-    drawn = uniform_integer(*LISTING_QUANTITIES, seed, "sku", "category_name", "final_price")
-    labelled = union_all(
-        [
-            listings.withColumn("drawn_quantity", drawn).selectExpr(
-                "'listing' AS source", "string(sku) AS source_key", "top_category AS label", "final_price AS unit_price", "drawn_quantity"
-            ),
-            invoices.selectExpr(
-                "'invoice' AS source", "invoice_id AS source_key", "product_line AS label", "unit_price", "quantity"
-            ),
-        ]
+    listed = listings.selectExpr(
+        "'listing' AS source", "string(sku) AS source_key", "top_category AS label", "final_price AS unit_price"
+    )
+    invoiced = invoices.selectExpr(
+        "'invoice' AS source", "invoice_id AS source_key", "product_line AS label", "unit_price", "quantity"
     )
-    placed = [lookup_join(labelled, match_labels(labelled, taxonomy), ["label"], "left")]
+    drawn = uniform_integer(*LISTING_QUANTITIES, seed, "source_key", "unit_price")
+    labelled = union_all([listed.withColumn("drawn_quantity", drawn), invoiced])
+    placed = [lookup_join(labelled, materialize(match_labels(labelled, taxonomy)), ["label"], "left")]
     if sales is not None:
         named = sales.selectExpr(
             "'store' AS source",
@@ -86,7 +83,9 @@ def impute_singletons(statistics: DataFrame, like_for_like: bool = False) -> Dat
     if not like_for_like:
         donors |= {"std_price": "try_divide(avg_unit_price, std_price)", "avg_quantity": "quantity_count"}
     single, family = F.col("quantity_count") == 1, Window.partitionBy(path_root("category_path"))
-    figures = {name: F.when(single, F.avg(F.expr(donor)).over(family)).otherwise(F.col(name)) for name, donor in donors.items()}
+    figures = {
+        name: F.when(single, F.avg(F.expr(donor)).over(family)).otherwise(F.col(name)) for name, donor in donors.items()
+    }
     return statistics.withColumns(figures | {"imputed": single})
 
 
@@ -131,7 +130,9 @@ def build_price_table(spark: SparkSession, source_dir: str, output_dir: str) ->
     def read(name: str, **types: object) -> DataFrame:
         return read_csv(spark, f"{source_dir}/{name}.csv", columns(**types))
 
-    nodes = read("mapping", cat_id=TEXT, raw_category_label=TEXT).join(read("taxonomy", cat_id=TEXT, path=TEXT), "cat_id")
+    nodes = read("mapping", cat_id=TEXT, raw_category_label=TEXT).join(
+        read("taxonomy", cat_id=TEXT, path=TEXT), "cat_id"
+    )
     taxonomy = nodes.selectExpr(
         "cat_id", "raw_category_label AS cat_name", "path", "split(cat_id, '-')::array<int> AS tree_order"
     )

@@ -24,10 +24,14 @@ def edit_similarity(a: str, b: str) -> str:
 def _with_partial_scores(pairs: str) -> str:
     """The distinct rows of ``pairs`` with the ``partial`` similarity of their texts ``a`` and ``b``."""
     return f"""(
-    WITH sized AS (SELECT *, if(length(a) <= length(b), a, b) AS short, if(length(a) <= length(b), b, a) AS long FROM {pairs}),
+    WITH sized AS (
+        SELECT *, if(length(a) <= length(b), a, b) AS short, if(length(a) <= length(b), b, a) AS long FROM {pairs}
+    ),
     starts AS (SELECT *, unnest(range(1, length(long) - length(short) + 2)) AS start FROM sized),
     stretches AS (SELECT * EXCLUDE (start, long), substr(long, start, length(short)) AS stretch FROM starts),
-    closest AS (SELECT * EXCLUDE (stretch), min({_edit_distance("short", "stretch")}) AS edits FROM stretches GROUP BY ALL)
+    closest AS (
+        SELECT * EXCLUDE (stretch), min({_edit_distance("short", "stretch")}) AS edits FROM stretches GROUP BY ALL
+    )
     SELECT *, if(short = '', 0, floor(100 * (length(short) - edits) / length(short) + 0.5))::INT AS partial FROM closest
 )"""
 
@@ -39,7 +43,8 @@ def plain_decimal(text: str) -> str:
 KEYWORD_CATEGORIZE = rf"""
 WITH names AS (SELECT product_id, trim(lower(product_name), ' ') AS name FROM store_products),
 packaged AS (
-    SELECT *, list_filter(['cup', 'container', 'bag', 'towel'], lambda word: contains(name, word))[1] AS packaging FROM names
+    SELECT *, list_filter(['cup', 'container', 'bag', 'towel'], lambda word: contains(name, word))[1] AS packaging
+    FROM names
 ),
 texts AS (
     SELECT product_id,
@@ -49,13 +54,17 @@ texts AS (
         if(contains(name, '-'), a, coalesce(packaging, first_word)) AS primary_word
     FROM packaged
 ),
-pairs AS (SELECT DISTINCT a, keyword AS b FROM texts, category_keywords WHERE primary_word NOT IN (SELECT keyword FROM category_keywords)),
+pairs AS (
+    SELECT DISTINCT a, keyword AS b FROM texts, category_keywords
+    WHERE primary_word NOT IN (SELECT keyword FROM category_keywords)
+),
 best AS (
     SELECT product_id, main_category, sub_category,
         CASE WHEN keyword IN (primary_word, t.a) THEN 100 WHEN keyword = first_word THEN 90 ELSE partial END AS score
     FROM texts t JOIN category_keywords ON trim(t.a, ' ') != ''
     LEFT JOIN {_with_partial_scores("pairs")} s ON s.a = t.a AND s.b = keyword
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY keyword = primary_word DESC, score DESC, keyword_rank) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_id
+        ORDER BY keyword = primary_word DESC, score DESC, keyword_rank) = 1
 )
 SELECT product_id, unnest(CASE
     WHEN score >= 60 THEN struct_pack(main_category, sub_category, confidence := score)
@@ -114,12 +123,13 @@ FROM (
 """
 
 PREPARE_SHOPPER_PURCHASES = f"""
-SELECT p.* EXCLUDE (product_category, purchase), matched_category AS category_name, purchase * 0.011672908 AS purchase_usd
+SELECT p.* EXCLUDE (product_category, purchase), matched_category AS category_name,
+    purchase * 0.011672908 AS purchase_usd
 FROM shopper_purchases p LEFT JOIN ({CATEGORY_CODE_MATCH}) USING (product_category)
 """
 
-INVOICE_CUSTOMER_ID = """if(branch || city || customer_type || gender || payment_method IS NULL, NULL, dense_rank() OVER (
-    PARTITION BY branch || city || customer_type || gender || payment_method IS NULL
+INVOICE_CUSTOMER_ID = """if(branch || city || customer_type || gender || payment_method IS NULL, NULL,
+    dense_rank() OVER (PARTITION BY branch || city || customer_type || gender || payment_method IS NULL
     ORDER BY branch, city, customer_type, gender, payment_method))"""
 
 PREPARE_COMMERCE_INVOICES = f"""
@@ -141,7 +151,8 @@ counted AS (
     SELECT *, list_transform(regexp_extract_all(votes, '{_VOTE}'), lambda vote: struct_pack(
         n := regexp_extract(vote, '{_VOTE}', 3)::DOUBLE,
         stars := coalesce(list_position(
-            ['one_star', 'two_stars', 'three_stars', 'four_stars', 'five_stars'], regexp_extract(vote, '{_QUOTED}')[2:-2]), 0)
+            ['one_star', 'two_stars', 'three_stars', 'four_stars', 'five_stars'], regexp_extract(vote,
+                '{_QUOTED}')[2:-2]), 0)
     )) AS counts
     FROM parsed
 )
@@ -167,7 +178,8 @@ WITH RECURSIVE numbered AS (
     FROM category_nodes
 ),
 tree AS (
-    SELECT node_id, position::VARCHAR AS cat_id, '-' AS parent_id, 1 AS level, cat_name, cat_name AS path, [position] AS route
+    SELECT node_id, position::VARCHAR AS cat_id, '-' AS parent_id, 1 AS level, cat_name, cat_name AS path,
+        [position] AS route
     FROM numbered WHERE parent_node_id IS NULL
     UNION ALL
     SELECT n.node_id, cat_id || '-' || position, cat_id, level + 1, n.cat_name, path || ' > ' || n.cat_name,
@@ -191,7 +203,8 @@ FUZZY_LABEL_MATCH = f"""
 WITH nodes AS (SELECT *, {folded("cat_name")} AS b FROM ({TAXONOMY_FLATTEN})),
 labels AS (
     SELECT label, {folded("label")} AS a
-    FROM (SELECT top_category AS label FROM ({PREPARE_CATALOG_LISTINGS}) UNION SELECT product_line FROM commerce_invoices)
+    FROM (SELECT top_category AS label FROM ({PREPARE_CATALOG_LISTINGS})
+        UNION SELECT product_line FROM commerce_invoices)
     WHERE label != ''
 ),
 winners AS (
@@ -210,10 +223,12 @@ WITH labelled AS (
     FROM ({PREPARE_CATALOG_LISTINGS})
     UNION ALL SELECT 'invoice', invoice_id, product_line, unit_price, {plain_decimal("quantity")} FROM commerce_invoices
 )
-SELECT source, source_key, category_path, unit_price, quantity FROM labelled LEFT JOIN ({FUZZY_LABEL_MATCH}) USING (label)
+SELECT source, source_key, category_path, unit_price, quantity
+FROM labelled LEFT JOIN ({FUZZY_LABEL_MATCH}) USING (label)
 UNION ALL
 SELECT 'store', sales_id::VARCHAR, path, unit_price, quantity FROM {CATEGORIZED_SALES}
-LEFT JOIN (SELECT cat_name, arg_max(path, tree_order) AS path FROM ({TAXONOMY_FLATTEN}) GROUP BY ALL) ON cat_name = main_category
+LEFT JOIN (SELECT cat_name, arg_max(path, tree_order) AS path
+FROM ({TAXONOMY_FLATTEN}) GROUP BY ALL) ON cat_name = main_category
 """
 
 CATEGORY_PRICES = f"""

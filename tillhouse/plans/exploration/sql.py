@@ -2,7 +2,8 @@
 
 KNN_DISTANCE = """
 WITH points AS (
-    SELECT DISTINCT invoice_id, unit_price AS x, total AS y, rating AS z FROM commerce_invoices WHERE x + y + z IS NOT NULL
+    SELECT DISTINCT invoice_id, unit_price AS x, total AS y, rating AS z FROM commerce_invoices
+    WHERE x + y + z IS NOT NULL
 ),
 distances AS (
     SELECT p.invoice_id, min(sqrt(pow(p.x - q.x, 2) + pow(p.y - q.y, 2) + pow(p.z - q.z, 2)), 5)[5] AS knn_distance

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.functions.text import fold_name, path_leaf
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.runs.views import current_products, purchases
@@ -25,8 +26,9 @@ def choose_products(requests: DataFrame, products: DataFrame) -> DataFrame:
         F.expr("min_by(offer, offer.product_id) AS listed_first"),
         F.expr("min_by(offer, struct(offer.unit_price, offer.product_id)) FILTER (WHERE offer.in_stock) AS fallback"),
     )
-    at_shelf = lookup_join(requests.withColumn("leaf", fold_name("category")), shelves, ["leaf"], "left")
-    return at_shelf.withColumn("wanted", F.expr("if(cheapest.unit_price <= preferred_price, cheapest, listed_first)")).selectExpr(
+    at_shelf = lookup_join(requests.withColumn("leaf", fold_name("category")), materialize(shelves), ["leaf"], "left")
+    wanted = F.expr("if(cheapest.unit_price <= preferred_price, cheapest, listed_first)")
+    return at_shelf.withColumn("wanted", wanted).selectExpr(
         *requests.columns,
         "CASE WHEN wanted.in_stock THEN 'first' WHEN fallback IS NOT NULL THEN 'second' ELSE 'none' END AS outcome",
         "if(wanted.in_stock, wanted, fallback) AS chosen",

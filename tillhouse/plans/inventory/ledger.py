@@ -30,7 +30,9 @@ def daily_demand(bought: DataFrame) -> DataFrame:
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and calendar day: demand, units sold and lost, ordered and received, and the closing stock."""
     runs = read_runs(spark, data_dir, "products", "transactions")
-    sales_days = materialize(replay_demand(daily_demand(purchases(runs["transactions"])), reorder_rules(runs["products"])))
+    sales_days = materialize(
+        replay_demand(daily_demand(purchases(runs["transactions"])), reorder_rules(runs["products"]))
+    )
     return daily_ledger(sales_days, sales_days.agg(F.expr("date_from_unix_date(max(day_no))")).scalar())
 
 

@@ -4,11 +4,13 @@ from tillhouse.plans.runs.sql import PRODUCTS, PURCHASES
 
 EOQ_PLAN = f"""
 WITH repaired AS (
-    SELECT product_id, if(unit_price > 0, unit_price, 1) AS unit_price, greatest(coalesce(lead_days, 7), 1) AS lead_days,
+    SELECT product_id, if(unit_price > 0, unit_price, 1) AS unit_price, greatest(coalesce(lead_days, 7),
+        1) AS lead_days,
         greatest(coalesce(ordering_cost, 20), 1) AS ordering_cost,
         greatest(coalesce(holding_cost_per_unit, 0.1), 0.01) AS holding_cost_per_unit,
         greatest(coalesce(mean, 1), 1) AS avg_quantity
-    FROM {PRODUCTS} LEFT JOIN (SELECT product_id, avg(quantity) AS mean FROM {PURCHASES} GROUP BY ALL) USING (product_id)
+    FROM {PRODUCTS} LEFT JOIN (SELECT product_id, avg(quantity) AS mean
+    FROM {PURCHASES} GROUP BY ALL) USING (product_id)
 )
 SELECT *, 52 * avg_quantity AS annual_demand,
     sqrt(2 * annual_demand * ordering_cost / holding_cost_per_unit) AS planned_eoq,
@@ -72,11 +74,13 @@ offers AS (
 ),
 choices AS (
     SELECT transaction_id,
-        if(bool_or(unit_price <= preferred), first(product_id ORDER BY unit_price, product_id DESC), min(product_id)) AS first_id,
+        if(bool_or(unit_price <= preferred), first(product_id
+            ORDER BY unit_price, product_id DESC), min(product_id)) AS first_id,
         first(product_id ORDER BY unit_price, product_id) FILTER (stock > 0) AS second_id
     FROM requests LEFT JOIN offers USING (leaf) GROUP BY transaction_id
 )
-SELECT transaction_id, CASE WHEN f.stock > 0 THEN 'first' WHEN second_id IS NOT NULL THEN 'second' ELSE 'none' END AS outcome,
+SELECT transaction_id,
+    CASE WHEN f.stock > 0 THEN 'first' WHEN second_id IS NOT NULL THEN 'second' ELSE 'none' END AS outcome,
     chosen.product_id, chosen.unit_price
 FROM choices LEFT JOIN offers f ON f.product_id = first_id
 LEFT JOIN offers chosen ON chosen.product_id = if(f.stock > 0, first_id, second_id)

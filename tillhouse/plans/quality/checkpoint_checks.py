@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.execution import computed_once, spread_scan
 from tillhouse.sources.checkpoints import FIRST_IDS, METADATA_FILE, identify
 from tillhouse.sources.tables import read_table
 
@@ -14,7 +15,7 @@ def dq_checkpoint_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per checkpoint and record type, whether it holds as many records as its gap-free id range implies."""
     lines = read_table(spark, data_dir, "checkpoint_lines").where(F.col("file_name") != METADATA_FILE)
     first_id = F.coalesce(*(F.when(F.col("agent_type") == kind, first) for kind, first in FIRST_IDS.items()))
-    records = identify(lines).where("problem IS NULL").withColumn("lower_id", first_id.cast("bigint"))
+    records = identify(spread_scan(lines)).where("problem IS NULL").withColumn("lower_id", first_id.cast("bigint"))
     ranges = records.groupBy("run_ts", "file_name", "agent_type", "lower_id").agg(
         F.expr("max(unique_id) AS upper_id"),
         F.expr("greatest(max(unique_id) - lower_id + 1, 0) AS expected_count"),
@@ -25,10 +26,12 @@ def dq_checkpoint_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_probability_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved preference maps whose probabilities don't sum to one, absent and empty maps included."""
-    records = identify(read_table(spark, data_dir, "checkpoint_lines")).where("problem IS NULL")
+    records = identify(spread_scan(read_table(spark, data_dir, "checkpoint_lines"))).where("problem IS NULL")
 
     def maps_of(kind: str) -> str:
-        maps = (f"'{name}', try_variant_get(record, '$.{name}', 'map<string,variant>')" for name in PREFERENCE_MAPS[kind])
+        maps = (
+            f"'{name}', try_variant_get(record, '$.{name}', 'map<string,variant>')" for name in PREFERENCE_MAPS[kind]
+        )
         return f"WHEN '{kind}' THEN map({', '.join(maps)})"
 
     maps = records.selectExpr(
@@ -39,10 +42,7 @@ def dq_probability_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Only JSON numbers count; a cast alone would also read true and "0.5".
     number = "if(schema_of_variant(entry) IN ('STRING', 'BOOLEAN'), NULL, try_cast(entry AS double))"
-    sums = maps.withColumn("entries", F.expr("coalesce(map_values(entries), array())")).withColumns(
-        {
-            "n_keys": F.size("entries"),
-            "total": F.expr(f"aggregate(entries, 0D, (so_far, entry) -> so_far + coalesce({number}, 0))"),
-        }
-    )
+    listed = maps.withColumn("entries", F.expr("coalesce(map_values(entries), array())"))
+    total = F.expr(f"aggregate(entries, 0D, (so_far, entry) -> so_far + coalesce({number}, 0))")
+    sums = computed_once(listed.withColumn("n_keys", F.size("entries")), "total", total)
     return sums.drop("entries").where(F.abs(F.col("total") - 1) > PROBABILITY_TOLERANCE)

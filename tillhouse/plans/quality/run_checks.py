@@ -83,7 +83,12 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_runs(spark, data_dir)
     sales, stocked = (read_table(spark, data_dir, name) for name in ("store_transactions", "store_products"))
     relations = [
-        ("'transaction_' || lower(cust_type)", runs["transactions"].where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())), customer_listings(runs), CUSTOMER_KEY),
+        (
+            "'transaction_' || lower(cust_type)",
+            runs["transactions"].where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())),
+            customer_listings(runs),
+            CUSTOMER_KEY,
+        ),
         ("'transaction_product'", runs["transactions"], runs["products"], ["product_id"]),
         ("'store_product'", sales, stocked, ["product_id"]),
     ]

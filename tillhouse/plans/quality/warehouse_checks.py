@@ -25,7 +25,9 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
         parents = warehouse[file].withColumnRenamed("unique_id", key)
         offenders["customers_lookup", f"references:{key}"] = orphans(lookup, parents, [key])
     offenders |= {
-        ("customers_lookup", "exactly_one:cust1_id,cust2_id"): each(lookup.where(not_exactly_one("cust1_id", "cust2_id"))),
+        ("customers_lookup", "exactly_one:cust1_id,cust2_id"): each(
+            lookup.where(not_exactly_one("cust1_id", "cust2_id"))
+        ),
         ("products", "not_null:category"): each(products.where("category IS NULL")),
         ("products", "not_null:unit_price"): each(products.where("unit_price IS NULL")),
         ("transactions", "references:customer_id"): orphans(transactions, lookup, ["customer_id"]),

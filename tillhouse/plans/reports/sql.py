@@ -47,7 +47,10 @@ QUALIFY list_rank <= 20
 
 
 TOP_PRODUCTS_BY_SALES = _leaderboard(
-    "run_products", "product_id", "true", "category, unit_price, stock, lead_days, ordering_cost, holding_cost_per_unit, eoq"
+    "run_products",
+    "product_id",
+    "true",
+    "category, unit_price, stock, lead_days, ordering_cost, holding_cost_per_unit, eoq",
 )
 
 TOP_CUST1_BY_SPEND = _leaderboard(

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, materialize, new_folder, union_all
+from tillhouse.execution import concurrently, local_frame, materialize, new_folder, spread_scan, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
@@ -38,12 +38,15 @@ PRODUCT_FIELDS = {"product_id": "unique_id", "category": "product_category", "eo
 _LINE_KEY = ["agent_type", "unique_id", "history_part"]
 
 
-def save_checkpoint(runs: Runs, folders: CheckpointFolders, purchases_per_line: int = PURCHASES_PER_LINE) -> Checkpoint | None:
+def save_checkpoint(
+    runs: Runs, folders: CheckpointFolders, purchases_per_line: int = PURCHASES_PER_LINE
+) -> Checkpoint | None:
     """Save every customer, with purchase history, and every product under the newest run's id and day.
 
     Returns ``None`` if there is no run to save.
     """
-    days = purchases(runs["transactions"]).agg(F.min("day"), F.max("day"))
+    spellings = runs["transactions"].select("date_purchased").distinct()
+    days = spellings.select(purchase_date("date_purchased").alias("day")).agg(F.min("day"), F.max("day"))
     deliveries, (first_day, last_day) = concurrently(folders.spark, [lambda: list_deliveries(runs), days.first])
     if not deliveries:
         return None
@@ -53,7 +56,7 @@ def save_checkpoint(runs: Runs, folders: CheckpointFolders, purchases_per_line:
 
     # Counting deliveries instead of purchases may overestimate the parts, but spares a shuffle of all rows.
     n_parts = F.ceil(F.count("*") / purchases_per_line).alias("n_parts")
-    long_histories = runs["transactions"].groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1")
+    long_histories = materialize(runs["transactions"].groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1"))
 
     def in_parts(rows: DataFrame, part: str) -> DataFrame:
         sized = lookup_join(rows, long_histories, CUSTOMER_KEY, "left").fillna({"n_parts": 1})
@@ -74,13 +77,18 @@ def save_checkpoint(runs: Runs, folders: CheckpointFolders, purchases_per_line:
 
 
 def _nest(bought: DataFrame, line_key: list[str]) -> DataFrame:
-    """Per line a ``purchase_history``: each category's purchases as lists of product, price, quantity and date."""
-    in_order = "sort_array(collect_list(struct(transaction_id, product_id, unit_price, quantity, date_purchased)))"
-    entry = "p -> array(p.product_id::variant, p.unit_price::variant, p.quantity::variant, p.date_purchased::variant)"
-    lists = bought.repartition(*line_key).groupBy(*line_key, "category").agg(F.expr(f"{in_order} AS entries"))
-    by_category = "map_from_entries(sort_array(collect_list(struct(category, entries))))"
-    history = f"transform_values({by_category}, (category, entries) -> transform(entries, {entry}))"
-    return lists.groupBy(*line_key).agg(F.expr(history).alias("purchase_history"))
+    """Per line a ``purchase_history``: each category's purchases as lists of product, price, quantity and date.
+
+    A Spark array can't mix types, so each purchase is spelled as JSON before the purchases are gathered.
+    """
+    numbers = [F.expr(f"coalesce(string({name}), 'null')") for name in ("product_id", "unit_price", "quantity")]
+    closing = F.expr("substr(to_json(array(date_purchased)), 2)")
+    entries = bought.withColumn("entry", F.concat(F.lit("["), F.concat_ws(",", *numbers, closing)))
+    in_order = F.expr("'[' || array_join(sort_array(collect_list(struct(transaction_id, entry))).entry, ',') || ']'")
+    lists = entries.repartition(*line_key).groupBy(*line_key, "category").agg(in_order.alias("entries"))
+    by_category = F.expr("map_from_entries(sort_array(collect_list(struct(category, entries))))")
+    history = F.transform_values(by_category, lambda _, text: F.parse_json(text))
+    return lists.groupBy(*line_key).agg(history.alias("purchase_history"))
 
 
 def checkpoint_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +108,7 @@ def checkpoint_save(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _surviving_lines(lines: DataFrame) -> DataFrame:
     """Of a record's valid lines the last; and every invalid line, with its text."""
-    identified = identify(lines).withColumns(
+    identified = identify(spread_scan(lines)).withColumns(
         {
             "bad_line_id": F.expr("if(problem IS NULL, NULL, line_id)"),
             "line_text": F.expr("if(problem IS NULL, NULL, line_text)"),

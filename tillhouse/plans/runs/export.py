@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, new_folder, union_all
+from tillhouse.execution import concurrently, local_frame, materialize, new_folder, union_all
 from tillhouse.functions.dates import date_key, display_date, folder_day, purchase_date
 from tillhouse.functions.text import size_text
 from tillhouse.operators.joins import lookup_join
@@ -48,7 +48,9 @@ def export_runs(runs: Runs, folders: RunFolders, keep_repeats: bool = False) ->
     return deliveries
 
 
-def run_folder_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "prod") -> DataFrame:
+def run_folder_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "prod"
+) -> DataFrame:
     """Export all runs and report, per folder and table, the rows offered, stored and added by later runs."""
     folders = folders_for(spark, output_dir, mode)
     deliveries = export_runs(read_runs(spark, data_dir), folders)
@@ -103,7 +105,7 @@ def run_file_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_RO
     dated = transactions.withColumn("run_day", F.to_date("run_at"))
     key = ["run_day", "transaction_id"]
     first_ids = top_per_group(dated.select(*key).distinct(), ["run_day"], ["transaction_id"], count, "line_no")
-    shown = earliest(lookup_join(dated, first_ids, key), key)
+    shown = earliest(lookup_join(dated, materialize(first_ids), key), key)
     return shown.select(folder_day("run_day").alias("run_time"), "line_no", *transactions.columns).drop("run_at")
 
 

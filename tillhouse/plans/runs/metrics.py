@@ -125,7 +125,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_id",
         "quantity",
         purchase_date("date_purchased").alias("day"),
-        *(F.when(F.col("cust_type") == kind, line_total()).alias(f"{file}_sales") for file, kind in CUSTOMER_TYPES.items()),
+        *(
+            F.when(F.col("cust_type") == kind, line_total()).alias(f"{file}_sales")
+            for file, kind in CUSTOMER_TYPES.items()
+        ),
     )
     sales_days = sold.distinct().groupBy("run_at", "day").agg(
         *(F.sum(name).alias(name) for name in ("cust1_sales", "cust2_sales", "quantity"))

@@ -12,7 +12,9 @@ def last_listed(table: str, key: str) -> str:
     return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY run_at DESC) = 1)"
 
 
-DELIVERED = f"(SELECT *, {purchase_day('date_purchased')} AS day, unit_price * quantity AS amount FROM run_transactions)"
+DELIVERED = f"""(
+    SELECT *, {purchase_day("date_purchased")} AS day, unit_price * quantity AS amount FROM run_transactions
+)"""
 
 PURCHASES = f"(SELECT * FROM {DELIVERED} QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY run_at) = 1)"
 
@@ -46,7 +48,8 @@ FROM offered GROUP BY run_time, file
 
 FOLDER_ROW_COUNTS = f"""
 SELECT run_time, table_name, (dense_rank() OVER (ORDER BY run_time DESC))::INT AS folder_rank, row_count
-FROM (SELECT strftime(run_at, '%Y%m%d') AS run_time, file AS table_name, count(*) AS row_count FROM {DELIVERED_IDS} GROUP BY ALL)
+FROM (SELECT strftime(run_at, '%Y%m%d') AS run_time, file AS table_name, count(*) AS row_count
+FROM {DELIVERED_IDS} GROUP BY ALL)
 """
 
 RUN_FILE_PREVIEW = """
@@ -134,12 +137,14 @@ JSON_LINES = "(SELECT *, if(json_valid(line_text), line_text, 'null')::JSON AS r
 VALID_RECORDS = f"""(
     SELECT *, record ->> 'type' AS agent_type, try_cast(record ->> 'unique_id' AS BIGINT) AS unique_id
     FROM {JSON_LINES}
-    WHERE (record ->> 'type') IN ('Cust1', 'Cust2', 'Product') AND json_type(record, 'unique_id') IN ('BIGINT', 'UBIGINT')
+    WHERE (record ->> 'type') IN ('Cust1', 'Cust2', 'Product')
+        AND json_type(record, 'unique_id') IN ('BIGINT', 'UBIGINT')
 )"""
 
 NEWEST_RECORDS = f"""(
     WITH chosen AS (
-        SELECT run_ts, record ->> 'run_id' AS run_id, try_strptime(record ->> 'finished_sim_date', '%Y%m%d')::DATE AS resume_date
+        SELECT run_ts, record ->> 'run_id' AS run_id, try_strptime(record ->> 'finished_sim_date',
+            '%Y%m%d')::DATE AS resume_date
         FROM {JSON_LINES}
         WHERE file_name = 'metadata.json' AND run_ts = (SELECT max(run_ts) FROM checkpoint_lines)
             AND run_id IS NOT NULL AND resume_date IS NOT NULL

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently
 from tillhouse.functions.chance import DEFAULT_SEED
@@ -74,14 +73,18 @@ def learn_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str |
 def shopper_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five shopper segments; each purchase with its segment and that segment's share of all purchases."""
     store = learn_shopper_segments(spark, data_dir, output_dir)
-    shares = store["centres"].selectExpr("cluster_id AS segment_id", "try_divide(n_rows, sum(n_rows) OVER ()) AS segment_share")
+    shares = store["centres"].selectExpr(
+        "cluster_id AS segment_id", "try_divide(n_rows, sum(n_rows) OVER ()) AS segment_share"
+    )
     return lookup_join(store["members"].select("row_id", "segment_id"), shares, ["segment_id"])
 
 
 def invoice_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five invoice segments; the probability of every categorical value in each, calendar pieces included."""
     store = TableStore(spark, output_dir)
-    learn_segments(read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_CATEGORICAL, INVOICE_NUMERIC, "dtme")
+    learn_segments(
+        read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_CATEGORICAL, INVOICE_NUMERIC, "dtme"
+    )
     prices = store["centres"].selectExpr("cluster_id AS segment_id", "mean['unit_price'] AS mean_unit_price")
     described = store["value_probabilities"].join(store["segment_shares"], "segment_id").join(prices, "segment_id")
     return described.select(

@@ -42,7 +42,9 @@ def synthetic_shopper_fidelity(spark: SparkSession, data_dir: str, seed: int = D
     """How closely rows drawn from the shopper model match the real ones, in segments and in every attribute."""
     store = learn_shopper_segments(spark, data_dir)
     model = SegmentDistributions.load(store)
-    return compare_shares(store["members"], model.synthesize(model.population(), seed), ["segment_id", *model.categorical])
+    return compare_shares(
+        store["members"], model.synthesize(model.population(), seed), ["segment_id", *model.categorical]
+    )
 
 
 def synthesize_stocked_assortment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -34,7 +34,9 @@ def redistribute(counts: DataFrame, segment: Sequence[str], paths: DataFrame) ->
     it. Where labels meet on a leaf, the last in text order wins.
     """
     segment, spark = list(segment), counts.sparkSession
-    share = F.try_divide("count", F.sum(F.when(F.col("label").isNotNull(), F.col("count"))).over(Window.partitionBy(*segment)))
+    share = F.try_divide(
+        "count", F.sum(F.when(F.col("label").isNotNull(), F.col("count"))).over(Window.partitionBy(*segment))
+    )
     chosen, tree = concurrently(
         spark, [lambda: materialize(counts.withColumn("share", share)), lambda: materialize(mains_and_leaves(paths))]
     )
@@ -68,7 +70,9 @@ def preference_redistribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return redistribute(lines.groupBy("branch", "label").count(), ["branch"], paths)
 
 
-def _label_counts(source: str, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str) -> DataFrame:
+def _label_counts(
+    source: str, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str
+) -> DataFrame:
     """Learn a data set's segments and count how often each chose each label."""
     space = FeatureSpace(rows, categorical, numeric)
     clustering = space.cluster(N_SEGMENTS, DEFAULT_SEED)
@@ -89,13 +93,15 @@ def segment_preference_model(spark: SparkSession, data_dir: str, output_dir: str
         taxonomy, products = taxonomy_and_products(spark, data_dir)
 
         def counts() -> DataFrame:
-            matches = materialize(archived_code_matches(spark, data_dir, products))
+            matches = archived_code_matches(spark, data_dir, products)
             rows = prepared_shoppers(read_table(spark, data_dir, "shopper_purchases"), matches)
             categorical = [name for name in SHOPPER_ATTRIBUTES if name != "product_category"] + ["category_name"]
             return _label_counts("shopper", rows, categorical, ["purchase_usd"], "category_name")
 
         def priced_paths() -> DataFrame:
-            return materialize(harmonize_archive(spark, data_dir, taxonomy, products).select("category_path").distinct())
+            return materialize(
+                harmonize_archive(spark, data_dir, taxonomy, products).select("category_path").distinct()
+            )
 
         return concurrently(spark, [counts, priced_paths])
 

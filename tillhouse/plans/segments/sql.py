@@ -51,7 +51,9 @@ winners AS (
     FROM (SELECT *, {edit_similarity("a", "b")} AS score FROM pairs)
     QUALIFY row_number() OVER (PARTITION BY branch, product_line ORDER BY score DESC, is_main, name) = 1
 ),
-reached AS (SELECT DISTINCT branch, product_line, share, leaf FROM winners JOIN tree ON name = if(is_main, main_category, leaf)),
+reached AS (
+    SELECT DISTINCT branch, product_line, share, leaf FROM winners JOIN tree ON name = if(is_main, main_category, leaf)
+),
 weights AS (
     SELECT branch, leaf, share / count(*) OVER (PARTITION BY branch, product_line) AS weight FROM reached
     QUALIFY row_number() OVER (PARTITION BY branch, leaf ORDER BY product_line DESC) = 1

@@ -26,7 +26,9 @@ MIN_BUDGET_CATEGORIES = 5
 REAL_SOURCES = {"cust1": "shopper_purchases", "cust2": "commerce_invoices"}
 
 
-def sample_rows_capped(spark: SparkSession, data_dir: str, count: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_rows_capped(
+    spark: SparkSession, data_dir: str, count: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A repeatable uniform sample of at most ``count`` shopper purchases."""
     return sample_at_most(read_table(spark, data_dir, "shopper_purchases"), count, ["row_id"], seed)
 
@@ -45,7 +47,9 @@ def customer_budget_density(spark: SparkSession, data_dir: str, seed: int = DEFA
 
     The draw picks the purchase with the lowest lottery number, so no history is ever gathered in one place.
     """
-    bought = purchases(read_table(spark, data_dir, "run_transactions")).dropna(subset=[*CUSTOMER_KEY, "category", "amount"])
+    bought = purchases(read_table(spark, data_dir, "run_transactions")).dropna(
+        subset=[*CUSTOMER_KEY, "category", "amount"]
+    )
     customers = bought.where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())).groupBy(*CUSTOMER_KEY).agg(
         F.count("*").alias("n_purchases"),
         F.avg("amount").alias("mean_value"),

@@ -114,16 +114,22 @@ def build_shopper_features(purchases: DataFrame, output_dir: str | None = None,
         [lambda: store.replace("indicator_sums", chosen), lambda: Indicators(blanked, SHOPPER_ATTRIBUTES).names()],
     )
     everyone = sums.unionByName(_known(purchases).select("user_id").distinct(), allowMissingColumns=True)
-    store.replace("indicator_matrix", columns_like(indicator_matrix(everyone, ["user_id"], features), like, ["user_id"]))
+    store.replace(
+        "indicator_matrix", columns_like(indicator_matrix(everyone, ["user_id"], features), like, ["user_id"])
+    )
     store.publish()
     return store
 
 
-def shopper_indicator_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = "") -> DataFrame:
+def shopper_indicator_sums(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = ""
+) -> DataFrame:
     """Publish the shopper-level features, and return them with one row per shopper and feature."""
     return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_sums"]
 
 
-def shopper_indicator_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = "") -> DataFrame:
+def shopper_indicator_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = ""
+) -> DataFrame:
     """Publish the shopper-level features, and return them with one row per shopper and a column per feature."""
     return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_matrix"]

@@ -9,7 +9,8 @@ WITH shoppers AS (
         coalesce(sum(purchase * 0.011672908), 0) AS total_usd,
         if(count(*) FILTER (gender = 'M') > 0, 'Male', 'Female') AS gender,
         if(count(*) FILTER (marital_status = 1) > 0, 'Married', 'Single') AS marital_status,
-        coalesce(min(occupation) FILTER (occupation > (SELECT min(occupation) FROM shopper_purchases)), 21) AS occupation,
+        coalesce(min(occupation) FILTER (occupation > (SELECT min(occupation)
+        FROM shopper_purchases)), 21) AS occupation,
         coalesce(min(age) FILTER (age > (SELECT min(age) FROM shopper_purchases)), '0-17') AS age_band
     FROM shopper_purchases WHERE user_id IS NOT NULL GROUP BY user_id
 )
@@ -32,7 +33,8 @@ FROM shopper_purchases WHERE product_category IS NOT NULL GROUP BY ALL
 
 SHOPPER_HISTOGRAMS = f"""
 WITH plain AS (
-    SELECT unnest(['purchases', 'spend']) AS measure, unnest([n_purchases::DOUBLE, total_usd]) AS x FROM ({SHOPPER_PROFILES})
+    SELECT unnest(['purchases', 'spend']) AS measure, unnest([n_purchases::DOUBLE, total_usd]) AS x
+    FROM ({SHOPPER_PROFILES})
 ),
 measured AS (FROM plain UNION ALL SELECT 'log_' || measure, ln(1 + x) FROM plain WHERE x > -1),
 ranges AS (
@@ -76,7 +78,8 @@ WHERE customer_id IS NOT NULL GROUP BY ALL
 ONE_HOT_ENCODE = r"""
 WITH dated AS (SELECT *, if(regexp_matches(dtme, '^\d{4}-\d{2}-\d{2}'), dtme, NULL) AS stamp FROM commerce_invoices),
 cells AS (
-    SELECT DISTINCT invoice_id, unnest(range(11)) AS position, unnest([branch, city, customer_type, gender, product_line,
+    SELECT DISTINCT invoice_id, unnest(range(11)) AS position, unnest([branch, city, customer_type, gender,
+        product_line,
         payment_method, time_of_day, day_name, stamp[9:10], stamp[6:7], stamp[1:4]]) AS value
     FROM dated
 ),

@@ -12,7 +12,9 @@ from tillhouse.sources.tables import read_runs
 FACT_KEY = ["transaction_id", "date_key", *CUSTOMER_KEY, "product_id"]
 
 
-def extend_order_fact(store: TableStore, transactions: DataFrame, segments: DataFrame, full_refresh: bool = False) -> None:
+def extend_order_fact(
+    store: TableStore, transactions: DataFrame, segments: DataFrame, full_refresh: bool = False
+) -> None:
     """Add the transactions of known customers whose key ``fct_order`` doesn't hold yet, and publish.
 
     The key is day, customer, product and transaction, so a redelivery that changes only the price adds

@@ -51,7 +51,9 @@ def merge_products(store: TableStore, batch: Runs) -> None:
     rows = _delivered(store, batch, "products")
     if rows is None:
         return
-    reason = F.when(F.col("category").isNull(), "missing_category").when(F.col("unit_price").isNull(), "missing_unit_price")
+    reason = F.when(F.col("category").isNull(), "missing_category").when(
+        F.col("unit_price").isNull(), "missing_unit_price"
+    )
     accepted = rows.where(reason.isNull()).select("product_id", *PRODUCT_ATTRIBUTES, "run_id", "run_at")
     rejected = rows.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
     merged = upsert(store.get("products"), accepted, ["product_id"])
@@ -84,7 +86,9 @@ def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame)
         ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
         newcomers = customers.join(ids, CUSTOMER_KEY, "left_anti")
         first_free = highest_key(lookup, "customer_id") + 1
-        numbered = customers.join(ids, CUSTOMER_KEY).unionByName(number_rows(newcomers, arrival, "customer_id", first_free))
+        numbered = customers.join(ids, CUSTOMER_KEY).unionByName(
+            number_rows(newcomers, arrival, "customer_id", first_free)
+        )
     return numbered.selectExpr(
         "customer_id",
         "if(cust_type = 'Cust1', unique_id, NULL) AS cust1_id",
@@ -114,7 +118,9 @@ def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame,
     def missing(since: str) -> Column:
         return F.col(since).isNull() | (F.col(since) > F.col("run_at")) if in_run_order else F.col(since).isNull()
 
-    typed = resolved.withColumns({"raw_date": F.col("date_purchased"), "date_purchased": purchase_date("date_purchased")})
+    typed = resolved.withColumns(
+        {"raw_date": F.col("date_purchased"), "date_purchased": purchase_date("date_purchased")}
+    )
     reason = (
         F.when(missing("customer_since"), "unknown_customer")
         .when(F.col("product_id").isNotNull() & missing("product_since"), "unknown_product")

@@ -35,7 +35,8 @@ FROM {DELIVERED} t JOIN {_BUYERS} USING (cust_type, unique_id)
 WHERE signup_date <= run_at AND (t.date_purchased IS NULL OR day IS NOT NULL)
     AND (product_id IS NULL OR EXISTS (
         FROM run_products p
-        WHERE p.product_id = t.product_id AND p.run_at <= t.run_at AND p.category IS NOT NULL AND p.unit_price IS NOT NULL
+        WHERE p.product_id = t.product_id AND p.run_at <= t.run_at AND p.category IS NOT NULL
+            AND p.unit_price IS NOT NULL
     ))
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY run_at) = 1
 """
@@ -71,7 +72,8 @@ _NEWEST_FOLDER = f"""
 newest AS (SELECT max(run_at)::DATE FROM {DELIVERED_IDS}),
 customers AS {_in_newest_folder(LISTINGS, "cust_type, unique_id")},
 products AS (
-    SELECT *, category IS NOT NULL AND unit_price IS NOT NULL AS ok FROM {_in_newest_folder("run_products", "product_id")}
+    SELECT *, category IS NOT NULL AND unit_price IS NOT NULL AS ok
+    FROM {_in_newest_folder("run_products", "product_id")}
 ),
 transactions AS (
     SELECT transaction_id, c.unique_id IS NOT NULL AND (t.product_id IS NULL OR p.ok IS TRUE)
@@ -87,7 +89,8 @@ WITH {_NEWEST_FOLDER}
 SELECT 'transactions' AS table_name, count(*) FILTER (ok) AS row_count, count(*) FILTER (NOT ok) AS rejected_count,
     coalesce(max(transaction_id) FILTER (ok), 0) AS max_id FROM transactions
 UNION ALL
-SELECT 'products', count(*) FILTER (ok), count(*) FILTER (NOT ok), coalesce(max(product_id) FILTER (ok), 0) FROM products
+SELECT 'products', count(*) FILTER (ok), count(*) FILTER (NOT ok), coalesce(max(product_id) FILTER (ok), 0)
+FROM products
 UNION ALL SELECT 'cust1', count(*), 0, coalesce(max(unique_id), 0) FROM customers WHERE cust_type = 'Cust1'
 UNION ALL SELECT 'cust2', count(*), 0, coalesce(max(unique_id), 0) FROM customers WHERE cust_type = 'Cust2'
 UNION ALL SELECT 'customers_lookup', count(*), 0, NULL FROM customers

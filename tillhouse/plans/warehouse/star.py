@@ -131,7 +131,9 @@ def build_star(warehouse: Warehouse, marts: TableStore, as_of: str | None) -> Da
         }
     )
     results = union_all(
-        check_table(marts[model], **tests).selectExpr(f"'{model}' AS model", "*") for model, tests in MODEL_TESTS.items()
+        check_table(marts[model], **tests).selectExpr(
+            f"'{model}' AS model", "*"
+        ) for model, tests in MODEL_TESTS.items()
     )
     report = results.withColumn("status", F.expr("if(failing_rows = 0, 'pass', 'fail')"))
     stored = marts.replace("test_report", report.repartition(1))
@@ -152,7 +154,9 @@ def warehouse_view(runs: Runs) -> dict[str, DataFrame]:
     """
     tables = _customer_tables(runs)
     ids = with_customer_key(tables["customers_lookup"]).select(*CUSTOMER_KEY, "customer_id")
-    bought = purchases(runs["transactions"]).withColumns({"date_purchased": F.col("day"), "created_at": F.col("run_at")})
+    bought = purchases(runs["transactions"]).withColumns(
+        {"date_purchased": F.col("day"), "created_at": F.col("run_at")}
+    )
     return tables | {
         "products": upsert(None, runs["products"], ["product_id"]),
         "transactions": lookup_join(bought, ids, CUSTOMER_KEY),

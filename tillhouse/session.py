@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def build_local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for development and for tables of up to some ten million rows."""
     return build_session(f"local[{cores}]", {**LOCAL_SETTINGS, **(settings or {})})
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_names:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)

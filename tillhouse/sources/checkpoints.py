@@ -96,30 +96,31 @@ def _with_record(lines: DataFrame) -> DataFrame:
     return computed_once(parsed, "record", only).drop("_values")
 
 
-def _scalar(variant: str, path: str, sql_type: str) -> str:
-    """By way of text, so that 2.5 or true is unreadable as an integer rather than rounded."""
-    return f"try_cast(try_variant_get({variant}, '{path}', 'string') AS {sql_type})"
+def _field(name: str, sql_type: str) -> str:
+    """SQL that reads one field of ``record``. Absent collections are empty, unreadable values null.
+
+    Scalars are read by way of text, so that 2.5 or true is unreadable as an integer rather than rounded.
+    """
 
+    def read_as(raw_type: str) -> str:
+        return f"try_variant_get(record, '$.{name}', '{raw_type}')"
 
-def _field(name: str, sql_type: str) -> str:
-    """SQL that reads one field of ``record``. Absent collections are empty, unreadable values null."""
     if sql_type == HISTORY:
         purchase = _positional(product_id="bigint", unit_price="double", quantity="int", date_purchased="string")
-        lists = f"try_variant_get(record, '$.{name}', 'map<string,array<variant>>')"
-        typed = f"transform_values({lists}, (category, entries) -> coalesce(transform(entries, {purchase}), array()))"
-        return f"coalesce({typed}, map())"
+        typed = f"(category, entries) -> coalesce(transform(entries, {purchase}), array())"
+        return f"coalesce(transform_values({read_as('map<string,array<array<string>>>')}, {typed}), map())"
     if sql_type == OPEN_ORDERS:
         order = _positional(due_at="timestamp_ntz", quantity="bigint")
-        return f"coalesce(transform(try_variant_get(record, '$.{name}', 'array<variant>'), {order}), array())"
+        return f"coalesce(transform({read_as('array<array<string>>')}, {order}), array())"
     kind = sql_type.partition("<")[0]
     if kind in ("map", "array"):
-        return f"coalesce(try_variant_get(record, '$.{name}', '{sql_type}'), {kind}())"
-    return _scalar("record", f"$.{name}", sql_type)
+        return f"coalesce({read_as(sql_type)}, {kind}())"
+    return f"try_cast({read_as('string')} AS {sql_type})"
 
 
 def _positional(**fields: str) -> str:
     """An SQL lambda that turns a JSON list of mixed types into a struct."""
-    members = [f"{_scalar('entry', f'$[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(fields.items())]
+    members = [f"try_cast(get(entry, {at}) AS {kind}) AS {name}" for at, (name, kind) in enumerate(fields.items())]
     return f"entry -> struct({', '.join(members)})"
 
 
@@ -228,8 +229,9 @@ class CheckpointFolders:
         source = self.root / f"run_ts={run_ts}/{file_name}"
         if not source.exists():
             raise FileNotFoundError(source.path)
-        position = "struct(length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
-        return self.spark.read.text(source.path, lineSep="\n").selectExpr(f"{position} AS line_id", "value AS line_text")
+        name = F.col("_metadata.file_name")
+        position = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
+        return self.spark.read.text(source.path, lineSep="\n").select(position, "value").toDF("line_id", "line_text")
 
 
 def _compact(day: dt.date) -> str:

@@ -12,12 +12,12 @@ from tillhouse.execution import local_frame, union_all
 from tillhouse.functions import quoted
 from tillhouse.sources.files import Location
 
-MAX_HEADER_BYTES = 16_384
 # A file whose values may hold line breaks can't be split between tasks, so files are kept task-sized.
 ROWS_PER_FILE = 1_000_000
 # Spark reads an empty field as this marker and the marker as null, which leaves "" to mean empty text.
 # It is made of Unicode noncharacters and is never written.
 _NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 class Header(NamedTuple):
@@ -51,7 +51,7 @@ def read_header(spark: SparkSession, path: str, delimiter: str = ",") -> Header:
     if not location.exists():
         raise FileNotFoundError(path)
     files = [location / name for name in location.names()[:1]] if location.is_folder() else [location]
-    line = files[0].read_text(MAX_HEADER_BYTES).partition("\n")[0] if files else ""
+    line = files[0].first_line().removeprefix(_BYTE_ORDER_MARK) if files else ""
     names = next(csv.reader([line], delimiter=delimiter), [])
     return Header(tuple(names), "\r\n" if line.endswith("\r") else "\n")
 

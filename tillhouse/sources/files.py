@@ -42,13 +42,13 @@ class Location:
         found = (status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in found if re.fullmatch(pattern, name))
 
-    def read_text(self, max_bytes: int = 2**30) -> str:
-        """The start of a file, decompressed if its name says so."""
+    def first_line(self) -> str:
+        """A file's text up to its first line feed, decompressed if its name says so."""
         codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
         codec = codecs.getCodec(self._hadoop_path)
         raw = self._system.open(self._hadoop_path)
         with closing(codec.createInputStream(raw) if codec else raw) as stream:
-            return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="replace")
+            return self._java("java.util.Scanner")(stream, "UTF-8").findWithinHorizon("[^\n]*", 0)
 
     def create(self, text: str = "") -> None:
         """Create a small file that appears complete or not at all. An existing file is an error."""

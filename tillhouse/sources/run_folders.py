@@ -27,9 +27,6 @@ class RunFolders:
         """The days that have a folder, oldest first."""
         return [name.partition("=")[2] for name in self.root.names(r"run_time=\d{8}")]
 
-    def newest_day(self) -> str | None:
-        return max(self.days(), default=None)
-
     def outputs(self, table: str, day: str) -> list[str]:
         """The paths that hold a table's rows of one day."""
         folder = self.root / f"run_time={day}"

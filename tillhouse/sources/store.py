@@ -34,7 +34,7 @@ class TableStore:
         self.root = (root or new_folder(spark, "tables")).rstrip("/")
         self._manifests = Location(spark, f"{self.root}/_manifests")
         published = self._manifests.names(r"\d+\.json")
-        manifest = json.loads((self._manifests / published[-1]).read_text()) if published else {}
+        manifest = json.loads((self._manifests / published[-1]).first_line()) if published else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})

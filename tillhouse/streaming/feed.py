@@ -8,11 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.execution import new_folder
 from tillhouse.functions.dates import purchase_date
+from tillhouse.session import default_settings
 from tillhouse.streaming.inbox import replay_archive, start
 
 START_DATE = dt.date(2023, 12, 31)
 CURSOR = 100
 FEED_SCHEMA = "step int, transaction_id bigint, day date"
+# Since no row is too late, every delivered key is remembered. That state belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def after_cursor(transactions: DataFrame, start_date: dt.date, cursor: int) -> DataFrame:
@@ -30,7 +39,9 @@ def start_feed(
 ) -> StreamingQuery:
     """Append the purchases after the cursor to the Parquet folder ``<output_dir>/feed``."""
     writer = after_cursor(arrivals, start_date, cursor).writeStream.format("parquet")
-    return start(writer.option("path", f"{output_dir}/feed"), output_dir, interval)
+    # A query copies the session's settings when it starts.
+    with default_settings(arrivals.sparkSession, STATE_ON_DISK):
+        return start(writer.option("path", f"{output_dir}/feed"), output_dir, interval)
 
 
 def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -38,7 +49,9 @@ def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(f"{output_dir}/feed")
 
 
-def stream_since_cursor(spark: SparkSession, data_dir: str, start_date: dt.date = START_DATE, cursor: int = CURSOR) -> DataFrame:
+def stream_since_cursor(
+    spark: SparkSession, data_dir: str, start_date: dt.date = START_DATE, cursor: int = CURSOR
+) -> DataFrame:
     """What a consumer at ``cursor`` receives when all runs are streamed."""
     output_dir = new_folder(spark, "feed")
     replay_archive(spark, data_dir, lambda arrivals: start_feed(arrivals, output_dir, start_date, cursor))

@@ -11,9 +11,13 @@ from tillhouse.sources.tables import CUSTOMER_TYPES, read_runs
 from tillhouse.streaming.inbox import replay_archive, start_updating
 
 
-def start_order_fact(arrivals: DataFrame, segments: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_order_fact(
+    arrivals: DataFrame, segments: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each new order of the customers in ``segments`` to the table ``fct_order`` in ``output_dir``."""
-    return start_updating(arrivals, output_dir, lambda store, batch: extend_order_fact(store, batch, segments), interval)
+    return start_updating(
+        arrivals, output_dir, lambda store, batch: extend_order_fact(store, batch, segments), interval
+    )
 
 
 def stream_incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:

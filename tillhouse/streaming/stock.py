@@ -36,7 +36,9 @@ def current_stock(store: TableStore) -> DataFrame:
     return advance_positions(positions, positions.agg(F.max("as_of")).scalar())
 
 
-def start_stock_tracking(arrivals: DataFrame, rules: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_stock_tracking(
+    arrivals: DataFrame, rules: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the stock of the products in ``rules`` up to date in ``output_dir``; read it with ``current_stock``."""
     return start_updating(arrivals, output_dir, lambda store, batch: update_stock(store, batch, rules), interval)
 
