@@ -63,14 +63,14 @@ def test_a_discount_needs_a_currency_sign(check):
 
 
 def test_list_literals_are_read_but_never_executed(check):
-    unreadable = ["[]", '["Toys", "Pu', "Toys", "__import__('os')", None]
+    unreadable = ["[]", '["Toys", "Pu', '["Toys", "Pu]', '["Toys", ["a"]', "Toys", "__import__('os')", None]
     check(
         text.first_of_list, {"['Toys', 'Kites']": "Toys", '["Kid\'s, new"]': "Kid's, new"} | dict.fromkeys(unreadable)
     )
 
 
 def test_mean_rating_weighs_stars_by_votes(check):
-    without_votes = ["{}", '{"five_stars": 0}', '{"five_stars": 3, "one', None]
+    without_votes = ["{}", '{"five_stars": 0}', '{"five_stars": 3, "one', '{"five_stars": 3, "o}', None]
     rated = {"{'five_stars': 1, 'one_star': 1}": 3.0, '{"four_stars": 1, "unrated": 1}': 2.0}
     check(text.mean_rating, rated | dict.fromkeys(without_votes, 0.0))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, tuples
 from tillhouse.execution import local_frame
+from tillhouse.operators import versions
 from tillhouse.operators.calendar import fill_missing_days
 from tillhouse.operators.encoding import Indicators
 from tillhouse.operators.histograms import histogram
@@ -32,11 +33,14 @@ def test_upsert_overwrites_whole_rows_in_any_order_of_batches(spark):
         assert tuples(stored) == [(1, None, 1, 2), (2, "stays", 1, 1)]
 
 
-def test_unseen_treats_null_keys_as_equal(spark):
-    stored = local_frame(spark, [(None, "kept", 1), (1, "kept", 1)], VERSIONS)
-    batch = local_frame(spark, [(None, "again", 2), (1, "again", 2), (2, "late", 3), (2, "first", 2)], VERSIONS)
-    assert tuples(unseen(stored, batch, ["id"])) == [(2, "first", 2)]
-    assert (highest_key(batch, "id"), highest_key(batch.limit(0), "id")) == (2, 0)
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_unseen_keeps_the_earliest_row_of_new_keys_and_treats_nulls_as_equal(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(versions, "MAX_BROADCAST_IDS", broadcast_limit)
+    stored = local_frame(spark, [(0, "a", 5), (1, None, 5), (2, "a", 5), (3, "a", 5)], VERSIONS)
+    batch = local_frame(spark, [(1, None, 1), (1, "b", 3), (1, "b", 2), (3, "a", 9)], VERSIONS)
+    assert tuples(unseen(stored, batch, ["id", "value"])) == [(1, "b", 2)]
+    assert unseen(stored, batch.limit(0), ["id", "value"]).isEmpty()
+    assert (highest_key(batch, "id"), highest_key(batch.limit(0), "id")) == (3, 0)
 
 
 def test_versions_and_top_rows_are_trimmed_before_the_shuffle(spark):

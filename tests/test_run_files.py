@@ -3,11 +3,14 @@
 import datetime as dt
 import gzip
 import json
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import RUNS
 from tests.support import assert_same_table, run_sql, tuples
+from tillhouse.execution import local_frame
 from tillhouse.operators.versions import earliest
 from tillhouse.plans.runs import sql
 from tillhouse.plans.runs.checkpoints import (
@@ -19,7 +22,7 @@ from tillhouse.plans.runs.checkpoints import (
 from tillhouse.plans.runs.export import describe_folders, export_runs, folders_for, run_file_inventory
 from tillhouse.plans.runs.metrics import daily_metrics, read_metrics_feed
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, orders
-from tillhouse.sources.checkpoints import CheckpointFolders
+from tillhouse.sources.checkpoints import Checkpoint, CheckpointFolders
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import RUN_KEYS, read_runs, run_schema
 
@@ -32,7 +35,8 @@ def test_export_in_steps_and_again_stores_each_days_first_version_once(spark, od
         expected = earliest(runs[file].withColumn("run_day", F.to_date("run_at")), ["run_day", key])
         assert_same_table(folders.read(file, run_schema(file), folders.days()), expected)
     assert [path.name for path in tmp_path.iterdir()] == ["test"]
-    assert (tmp_path / "test/run_time=20240420/id=7_products.csv").is_dir()
+    tags = [unquote(path.name) for path in sorted(tmp_path.glob("test/run_time=*/*_products.csv"))]
+    assert tags == [f"id={RUNS[last_of_day][0]}_products.csv" for last_of_day in (0, 2, 4)]
 
 
 def test_unknown_mode_is_refused(spark):
@@ -157,4 +161,13 @@ def test_history_export_writes_a_run_and_the_next_free_id(spark, sample_dir, tmp
     stored = folders.read("transactions", run_schema("transactions"), folders.days())
     shared = ["transaction_id", *CUSTOMER_KEY, "category", "product_id", "unit_price", "quantity"]
     assert_same_table(stored.select(*shared), exported.select(*shared))
-    assert tuples(TableStore(spark, f"{tmp_path}/counters")["next_ids"]) == [("transaction_id", highest + 1)]
+    assert TableStore(spark, f"{tmp_path}/counters").notes["next_transaction_id"] == highest + 1
+
+
+def test_a_later_checkpoint_gets_fresh_ids_and_a_repeated_one_the_same(spark, tmp_path):
+    line = '{"type":"Cust1","unique_id":1,"purchase_history":{"kites":[[7,2.5,1,"20240105"],[7,2.5,1,"20240105"]]}}'
+    lines = local_frame(spark, [(1, line)], "line_id bigint, line_text string")
+    for run_id, first_id in [("a", 100_000), ("b", 100_002), ("a", 100_000)]:
+        exported = export_checkpoint(Checkpoint("20250101", run_id, dt.date(2024, 2, 1)), lines, str(tmp_path))
+        assert tuples(exported, "transaction_id") == [(first_id,), (first_id + 1,)]
+    assert folders_for(spark, str(tmp_path)).read("transactions", run_schema("transactions"), ["20250101"]).count() == 4

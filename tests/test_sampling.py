@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.odd_tables import RUNS, write_tables
+from tests.odd_tables import RUNS, odd_tables, write_tables
 from tests.support import assert_same_table, is_plausible_count, ks_distance, normal_cdf, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators.densities import Densities, density_curves
@@ -48,13 +48,15 @@ def test_weighted_draws_from_a_huge_group_with_one_heavy_option(spark):
         "1 AS kind", "id AS choice", "if(id = 0, 10000, id % 3 DIV 2 * 2) AS weight"
     )
     requests = spark.range(60_000).selectExpr("id", "1 AS kind")
-    drawn = draw_weighted(requests, options, ["kind"], ["id"], seed=1)
+    drawn = draw_weighted(requests, options, ["kind"], "choice", ["id"], seed=1)
     choices = drawn.toPandas().set_index("id", verify_integrity=True).choice
     assert len(choices) == 60_000
     assert is_plausible_count((choices == 0).sum(), 20_000)
     assert (choices[choices > 0] % 3 == 2).all()
     assert ks_distance(choices[choices > 0] / 30_000) < 0.01
-    assert_same_table(drawn, draw_weighted(requests.repartition(5), options.repartition(3), ["kind"], ["id"], seed=1))
+    assert_same_table(
+        drawn, draw_weighted(requests.repartition(5), options.repartition(3), ["kind"], "choice", ["id"], seed=1)
+    )
 
 
 def test_five_values_make_a_kernel_density_and_fewer_a_normal(spark):
@@ -170,3 +172,13 @@ def test_a_drawn_assortment_is_ready_to_be_stocked(spark, odd_dir):
         products.planned_eoq**2, 104 * products.avg_quantity * products.ordering_cost / products.holding_cost_per_unit
     )
     assert products.lead_days.min() >= 1
+
+
+@pytest.mark.parametrize(
+    "job", [synthesis.synthesize_products, synthesis.synthesize_customers, populations.synthesize_shoppers]
+)
+def test_draws_are_the_same_when_the_input_is_reordered_and_split(spark, odd_dir, tmp_path, configure, job):
+    expected = job(spark, odd_dir).toArrow()
+    reordered = write_tables(tmp_path, {name: rows[::-1] for name, rows in odd_tables().items()})
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_table(job(spark, reordered), expected)

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,13 +32,30 @@ WITH_ROWS_FOR_EMPTY_TABLES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Runs the jobs of the selected tests ahead, four at a time: on tiny tables each mostly waits for Spark."""
+
+    def run(job: str, data_dir: str):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["tables"]: request.getfixturevalue(f"{case['tables']}_dir") for case in cases}
+    pool = ThreadPoolExecutor(4)
+    started = {(c["job"], c["tables"]): pool.submit(run, c["job"], folders[c["tables"]]) for c in cases}
+    yield lambda job, tables: (started[job, tables].result(), run_sql(STATEMENTS[job], folders[tables]))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
-    assert_same_table(JOBS[job](spark, data_dir), run_sql(STATEMENTS[job], data_dir))
+def test_job_returns_what_its_sql_states(result_of, job, tables):
+    assert_same_table(*result_of(job, tables))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("job", WITH_ROWS_FOR_EMPTY_TABLES)
-def test_empty_tables_are_still_reported_on(spark, empty_dir, job):
-    expected = run_sql(STATEMENTS[job], empty_dir)
+def test_empty_tables_are_still_reported_on(result_of, job, tables):
+    actual, expected = result_of(job, tables)
     assert expected.num_rows
-    assert_same_table(JOBS[job](spark, empty_dir), expected)
+    assert_same_table(actual, expected)

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -41,17 +45,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """An unused path in the shared folder, for output that the caller gave no place for."""
     return f"{shared_folder(spark)}/tillhouse/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for data that is needed only as long as this application runs."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = Location(spark, f"{shared}/tillhouse").until_exit("scratch").path
+    return _scratch_roots[owner]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table has a measured size. Spark therefore broadcasts it if, and only if, it turned
     out to be small, and doesn't first shuffle the large side of the join on a pessimistic estimate.
     """
-    path = new_folder(rows.sparkSession, "step")
+    path = scratch_folder(rows.sparkSession, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

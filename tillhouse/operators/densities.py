@@ -82,7 +82,7 @@ class Densities:
 
     def sample(self, requests: DataFrame, identity: Sequence[str], seed: Seed) -> DataFrame:
         """Give each request a ``value`` drawn from its group's distribution; drop those without one."""
-        drawn = draw_weighted(requests, self.components(), self.keys, identity, seed)
+        drawn = draw_weighted(requests, self.components(), self.keys, "centre", identity, seed)
         return drawn.withColumn("value", around_centre(identity, seed)).drop("centre", "scale")
 
 

@@ -21,7 +21,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], bins: int = 30) -> DataFrame
     ends = [(F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")]
     ranges = materialize(rows.groupBy(*keys).agg(*ends))
     low, span, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
-    falls_in = F.least(F.floor((F.col("value") - low) * bins / span + _EDGE_SLACK), F.lit(bins - 1))
+    falls_in = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, span) + _EDGE_SLACK), F.lit(bins - 1))
     counts = lookup_join(rows, ranges, keys).groupBy(*keys, falls_in.cast("int").alias("bin")).count()
     all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return all_bins.join(counts, [*keys, "bin"], "left").select(

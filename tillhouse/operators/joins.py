@@ -12,13 +12,6 @@ from tillhouse.execution import collect_if_small, computed_once, materialize, pa
 CATALOGUE_PAGE_SIZE = 2_000
 
 
-def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, null being equal to null. The key columns of ``rows`` are kept."""
-    theirs = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
-    return rows.join(other.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An ordinary equi-join of many rows with a lookup table, in a shape that Spark can split by size.
 
@@ -27,7 +20,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     downstream relies on the join's partitioning. A lookup that was just grouped by the same keys breaks that
     condition. Null-safe equality is partitioned differently from any grouping, which restores it.
     """
-    return null_safe_join(rows, lookup.dropna(subset=list(keys)), keys, how)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
+    return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
 class Catalogue:

@@ -30,17 +30,18 @@ def sample_at_most(rows: DataFrame, count: int, identity: Sequence[str], seed: S
 
 
 def draw_weighted(
-    requests: DataFrame, options: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: Seed
+    requests: DataFrame, options: DataFrame, keys: Sequence[str], option_id: str, identity: Sequence[str], seed: Seed
 ) -> DataFrame:
     """Give each request one of the options with its ``keys``, with a chance proportional to ``weight``.
 
-    Requests gain the option's other columns; those without options are dropped. Requests that differ in
-    ``identity`` draw independently. A request first draws one of its group's hash buckets and then an option
-    inside it, which is exact and works for groups of any size. ``options`` is read twice.
+    ``option_id`` tells a group's options apart. Requests gain the drawn option's columns; those without options
+    are dropped. Requests that differ in ``identity`` draw independently.
+
+    A request first draws one of its group's hash buckets and then an option inside it, which is exact and works
+    for groups of any size. ``options`` is read twice.
     """
-    payload = [name for name in options.columns if name not in (*keys, "weight")]
     in_bucket = [*keys, "_bucket"]
-    options = options.where("weight > 0").withColumn("_bucket", F.pmod(F.xxhash64(*payload), F.lit(_BUCKETS)))
+    options = options.where("weight > 0").withColumn("_bucket", F.pmod(F.xxhash64(option_id), F.lit(_BUCKETS)))
 
     buckets = options.groupBy(*in_bucket).agg(F.sum("weight").alias("weight"), F.count("*").alias("_size"))
     blocks = F.lit(_BUCKET_BLOCKS)
@@ -48,22 +49,19 @@ def draw_weighted(
     placed = _pick(requests, _intervals(buckets, keys, ["_bucket"], blocks), keys, bucket_ticket, blocks)
 
     bucket_size = F.count("*").over(Window.partitionBy(*in_bucket))
-    intervals = _intervals(options, in_bucket, payload, bucket_size)
+    intervals = _intervals(options, in_bucket, [option_id], bucket_size)
     drawn = _pick(placed, intervals, in_bucket, uniform(f"{seed}:option", *identity), F.col("_size"))
     return drawn.drop("_bucket", "_size")
 
 
 def _intervals(options: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Column) -> DataFrame:
     """Each option's stretch of the unit interval, listed under every block that it overlaps."""
-    group = Window.partitionBy(*keys)
-    reached = F.sum("weight").over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    before = F.sum("weight").over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    whole = F.sum("weight").over(
-        group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    stretches = options.withColumns(
-        {"_from": F.coalesce(before, F.lit(0)) / whole, "_to": reached / whole, "_blocks": blocks}
+    group = Window.partitionBy(*keys).orderBy(*order)
+    before, through, whole = (
+        F.coalesce(F.sum("weight").over(group.rowsBetween(Window.unboundedPreceding, end)), F.lit(0))
+        for end in (-1, Window.currentRow, Window.unboundedFollowing)
     )
+    stretches = options.withColumns({"_from": before / whole, "_to": through / whole, "_blocks": blocks})
     overlapped = F.expr("explode(sequence(floor(_from * _blocks), floor(_to * _blocks)))")
     return stretches.withColumn("_block", overlapped).drop("weight", "_blocks")
 

@@ -108,13 +108,14 @@ class SegmentDistributions:
         """
         numbered = self.shares.sparkSession.range(1, count + 1).toDF("row_no")
         segments = self.shares.selectExpr("segment_id", "segment_rows AS weight")
-        people = materialize(draw_weighted(numbered, segments, [], ["row_no"], f"{seed}:segment"))
+        people = materialize(draw_weighted(numbered, segments, [], "segment_id", ["row_no"], f"{seed}:segment"))
 
         texts = self.values.selectExpr("segment_id", "attribute", "value", "n_rows AS weight")
-        options = materialize(union_all([texts, self.densities.components()]))
+        numbers = self.densities.components().withColumn("value", F.col("centre").cast("string"))
+        options = materialize(union_all([texts, numbers]))
         requests = people.withColumn("attribute", F.explode(F.lit(self.categorical + self.numeric)))
         identity = ["row_no", "attribute"]
-        drawn = draw_weighted(requests, options, ["segment_id", "attribute"], identity, seed)
+        drawn = draw_weighted(requests, options, ["segment_id", "attribute"], "value", identity, seed)
         drawn = drawn.withColumn("number", around_centre(identity, seed))
         sources = dict.fromkeys(self.categorical, "value") | dict.fromkeys(self.numeric, "number")
         attributes = drawn.groupBy("row_no").agg(

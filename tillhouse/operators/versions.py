@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.execution import union_all
 
+MAX_BROADCAST_IDS = 1_000_000
 
-def _first(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+
+def _first(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_version", position).where("_version = 1").drop("_version")
 
 
@@ -48,12 +50,27 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
 def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
     """What an append-only table gains from a batch: the earliest row of each key that it doesn't hold.
 
-    Null equals null in the key. Only the key columns of the stored table are read.
+    The first key column is an id that is never null; in the others null equals null. Stored keys compete as
+    versions that precede all others, so the batch is shuffled only once.
     """
-    offered = earliest(batch, keys, order)
-    if stored is not None:
-        offered = null_safe_join(offered, stored.select(*keys), keys, "left_anti")
-    return offered.select(*batch.columns)
+    if stored is None:
+        return earliest(batch, keys, order)
+    taken = _possible_matches(stored.select(*keys), batch, keys[0]).withColumn("_stored", F.lit(True))
+    winners = _first(union_all([batch, taken]), keys, F.asc_nulls_last("_stored"), F.asc(order))
+    return winners.where("_stored IS NULL").drop("_stored")
+
+
+def _possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a long history to what a batch can collide with, while it is being scanned.
+
+    Files outside the batch's id range are skipped. If the batch is counted to be small, its ids are broadcast
+    and only true matches get as far as the shuffle.
+    """
+    lowest, highest, n_rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    if n_rows > MAX_BROADCAST_IDS:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
 
 
 def highest_key(rows: DataFrame, key: str) -> int:

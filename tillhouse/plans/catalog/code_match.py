@@ -1,6 +1,6 @@
 """Naming the shoppers' anonymous category codes after the store categories that sell at a similar level."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialize, union_all
@@ -32,16 +32,20 @@ def match_codes(shoppers: DataFrame, sales: DataFrame, products: DataFrame) -> D
             lambda: Catalogue(scored(categories.agg(F.expr("sum(revenue) / sum(n) AS mean")), "category_score")),
         ],
     )
-    matches = catalogue.best(
-        code_scores,
-        lambda category: F.struct(
-            F.abs(F.col("code_score") - category["category_score"]).alias("distance"),
-            category["main_category"].alias("matched_category"),
-            category["category_score"].alias("category_score"),
-        ),
+
+    def rank(category: Column) -> Column:
+        # Rounding lets distances that are equal but for floating-point noise tie, so that the name decides.
+        distance = F.round(F.abs(F.col("code_score") - category.category_score), 12)
+        return F.struct(distance, category.main_category.alias("name"), category.category_score.alias("score"))
+
+    matches = catalogue.best(code_scores, rank).where("best IS NOT NULL")
+    return matches.selectExpr(
+        "product_category",
+        "code_score",
+        "best.name AS matched_category",
+        "best.score AS category_score",
+        "abs(code_score - best.score) AS distance",
     )
-    found = ["best.matched_category", "best.category_score", "best.distance"]
-    return matches.where("best IS NOT NULL").select("product_category", "code_score", *found)
 
 
 def archived_code_matches(spark: SparkSession, data_dir: str, products: DataFrame | None = None) -> DataFrame:

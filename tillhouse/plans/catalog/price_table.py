@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize, new_folder, union_all
+from tillhouse.execution import concurrently, materialize, new_folder, scratch_folder, union_all
 from tillhouse.functions import quoted
 from tillhouse.functions.chance import DEFAULT_SEED, uniform_integer
 from tillhouse.functions.text import path_root
@@ -181,7 +181,7 @@ def price_table_build(spark: SparkSession, data_dir: str, output_dir: str | None
         "Transaction": files["sales"].select("product_category"),
     }
     files |= {"taxonomy": taxonomy, "mapping": source_mapping(taxonomy, labels)}
-    source_dir = new_folder(spark, "prepared")
+    source_dir = scratch_folder(spark, "prepared")
     concurrently(spark, [partial(write_prepared, rows, source_dir, name) for name, rows in files.items()])
     return build_price_table(spark, source_dir, output_dir or new_folder(spark, "prices"))
 

@@ -108,7 +108,7 @@ nearest AS (
     SELECT *, abs(code_score - category_score) AS distance
     FROM (SELECT product_category, {_SCORE} AS code_score FROM code_means),
         (SELECT main_category AS matched_category, {_SCORE} AS category_score FROM category_means)
-    QUALIFY row_number() OVER (PARTITION BY product_category ORDER BY distance, matched_category) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_category ORDER BY round(distance, 12), matched_category) = 1
 )
 SELECT *, sum(distance) OVER () AS total_distance FROM nearest
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize
 from tillhouse.operators.replenishment import daily_ledger, replay_demand
 from tillhouse.plans.inventory.ordering import delivery_days, order_size, reorder_point, start_stock
-from tillhouse.plans.runs.views import current_products, purchases
+from tillhouse.plans.runs.views import current_products, dated_purchases
 from tillhouse.sources.tables import read_runs
 
 
@@ -30,9 +30,8 @@ def daily_demand(bought: DataFrame) -> DataFrame:
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and calendar day: demand, units sold and lost, ordered and received, and the closing stock."""
     runs = read_runs(spark, data_dir, "products", "transactions")
-    sales_days = materialize(
-        replay_demand(daily_demand(purchases(runs["transactions"])), reorder_rules(runs["products"]))
-    )
+    demand = daily_demand(dated_purchases(runs["transactions"]))
+    sales_days = materialize(replay_demand(demand, reorder_rules(runs["products"])))
     return daily_ledger(sales_days, sales_days.agg(F.expr("date_from_unix_date(max(day_no))")).scalar())
 
 

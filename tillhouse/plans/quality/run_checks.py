@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import concurrently, local_frame, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.quality import broken_rules, freshness_status, null_counts, orphans
-from tillhouse.plans.runs.views import CUSTOMER_KEY, customer_listings
+from tillhouse.plans.runs.views import customer_listings
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import CUSTOMER_TYPES, RUN_KEYS, Runs, read_runs, read_table
 
@@ -81,20 +81,17 @@ def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that transactions or store sales refer to but no file lists."""
     runs = read_runs(spark, data_dir)
+    transactions = runs["transactions"]
     sales, stocked = (read_table(spark, data_dir, name) for name in ("store_transactions", "store_products"))
-    relations = [
-        (
-            "'transaction_' || lower(cust_type)",
-            runs["transactions"].where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())),
-            customer_listings(runs),
-            CUSTOMER_KEY,
-        ),
-        ("'transaction_product'", runs["transactions"], runs["products"], ["product_id"]),
-        ("'store_product'", sales, stocked, ["product_id"]),
-    ]
+    relations = {
+        "transaction_cust1": (transactions.where("cust_type = 'Cust1'"), runs["cust1"], "unique_id"),
+        "transaction_cust2": (transactions.where("cust_type = 'Cust2'"), runs["cust2"], "unique_id"),
+        "transaction_product": (transactions, runs["products"], "product_id"),
+        "store_product": (sales, stocked, "product_id"),
+    }
     return union_all(
-        orphans(children, parents, keys).selectExpr(f"{name} AS relation", f"{keys[-1]} AS missing_id", "n_rows")
-        for name, children, parents, keys in relations
+        orphans(children, parents, [key]).selectExpr(f"'{name}' AS relation", f"{key} AS missing_id", "n_rows")
+        for name, (children, parents, key) in relations.items()
     )
 
 
@@ -108,7 +105,7 @@ def dq_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = union_all([records, names]).groupBy("table_name").agg(
         F.max("created_at").alias("newest_created_at"), F.expr("max(max(delivered_at)) OVER () AS checked_at")
     )
-    aged = sources.withColumn("age_hours", F.expr("timestampdiff(MICROSECOND, newest_created_at, checked_at) / 3.6e9"))
+    aged = sources.withColumn("age_hours", F.expr("(checked_at - newest_created_at)::decimal(20, 6) / 3600D"))
     return aged.withColumn("status", freshness_status(F.col("age_hours")))
 
 

@@ -42,8 +42,8 @@ def kpi_avg_cat_orders(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def kpi_purchase_frequency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the number of orders on each purchase day."""
-    dated = orders(_read_orders(spark, data_dir)).where("day IS NOT NULL")
-    kpi = dated.groupBy(F.col("day").alias("order_date")).agg(F.count("*").alias("order_count"))
+    per_day = orders(_read_orders(spark, data_dir)).groupBy("day").agg(F.count("day").alias("order_count"))
+    kpi = per_day.where("order_count > 0").withColumnRenamed("day", "order_date")
     return publish_table(kpi, output_dir, "kpi_purchase_frequency")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import cents, order_value
 from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.versions import latest
-from tillhouse.plans.runs.views import purchases
+from tillhouse.plans.runs.views import dated_purchases, purchases
 from tillhouse.plans.warehouse.loading import PRODUCT_ATTRIBUTES
 from tillhouse.sources.tables import CUSTOMER_TYPES, read_runs, read_table
 
@@ -24,7 +24,7 @@ def recent_transactions(
     """The newest transactions with their order value, from ``since`` or else the year before the newest run."""
     transactions = read_table(spark, data_dir, "run_transactions")
     year_ago = transactions.agg(F.date_sub(F.max("run_at").cast("date"), RECENT_DAYS)).scalar()
-    recent = purchases(transactions).where(F.col("day") >= (F.lit(since) if since else year_ago))
+    recent = dated_purchases(transactions).where(F.col("day") >= (F.lit(since) if since else year_ago))
     newest = top_rows(recent, [F.desc("day"), "transaction_id"], limit)
     return newest.select(
         "transaction_id",

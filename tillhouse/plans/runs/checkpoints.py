@@ -6,7 +6,15 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, materialize, new_folder, spread_scan, union_all
+from tillhouse.execution import (
+    concurrently,
+    local_frame,
+    materialize,
+    new_folder,
+    scratch_folder,
+    spread_scan,
+    union_all,
+)
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
@@ -25,7 +33,7 @@ from tillhouse.sources.checkpoints import (
     typed_records,
 )
 from tillhouse.sources.csv_files import project_to_schema
-from tillhouse.sources.store import TableStore, publish_tables
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import CUSTOMER_TYPES, Runs, read_runs, read_table, run_schema
 
 log = logging.getLogger(__name__)
@@ -137,7 +145,7 @@ def restore_checkpoint(spark: SparkSession, checkpoints_dir: str, output_dir: st
 
 def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the archived checkpoints, restart from the newest, and count what each record holds."""
-    folders = CheckpointFolders(spark, new_folder(spark, "checkpoints"))
+    folders = CheckpointFolders(spark, scratch_folder(spark, "checkpoints"))
     folders.unpack(read_table(spark, data_dir, "checkpoint_lines"))
     store = restore_checkpoint(spark, folders.root.path, output_dir)
 
@@ -203,30 +211,38 @@ def _history_entries(records: DataFrame) -> DataFrame:
     )
 
 
+def _issue_ids(entries: DataFrame, checkpoint: Checkpoint, counters: TableStore) -> DataFrame:
+    """Number the entries, and reserve their ids before any of them is written."""
+    next_free = counters.notes.get("next_transaction_id", FIRST_TRANSACTION_ID)
+    first_ids = counters.notes.get("first_ids", {})
+    first = first_ids.setdefault(f"{checkpoint.run_ts}/{checkpoint.run_id}", next_free)
+    numbered = number_rows(entries, [*CUSTOMER_KEY, "category", "entry_no"], "transaction_id", first)
+    counters.publish(first_ids=first_ids, next_transaction_id=max(next_free, first + numbered.count()))
+    return numbered
+
+
 def export_checkpoint(checkpoint: Checkpoint, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write a checkpoint as the four files of a run, and return its purchases with their new transaction ids.
 
-    The next free id is published as the table ``next_ids`` in ``<output_dir>/counters``.
+    The store ``<output_dir>/counters`` notes the ``next_transaction_id`` and where each checkpoint's ids began,
+    so a later checkpoint gets fresh ids and a repeated export the same ones.
     """
     spark = lines.sparkSession
     output_dir = output_dir or new_folder(spark, "runs")
     records = _surviving_lines(lines)
     entries = _history_entries(records)
-    numbered = number_rows(entries, [*CUSTOMER_KEY, "category", "entry_no"], "transaction_id", FIRST_TRANSACTION_ID)
+    numbered = _issue_ids(entries, checkpoint, TableStore(spark, f"{output_dir}/counters"))
 
     files = {file: typed_records(records, kind) for file, kind in CUSTOMER_TYPES.items()}
-    files["products"] = typed_records(records, "Product").withColumnsRenamed({v: k for k, v in PRODUCT_FIELDS.items()})
+    file_columns = {field: column for column, field in PRODUCT_FIELDS.items()}
+    files["products"] = typed_records(records, "Product").withColumnsRenamed(file_columns)
     files["transactions"] = numbered
     stamp = {
         "run_id": F.lit(checkpoint.run_id),
         "run_at": F.coalesce(purchase_date(F.lit(checkpoint.run_ts)), F.lit(checkpoint.resume_date)),
     }
     runs = {file: project_to_schema(rows.withColumns(stamp), run_schema(file)) for file, rows in files.items()}
-    deliveries = export_runs(runs, folders_for(spark, output_dir))
-
-    used = sum(delivery.n_rows for delivery in deliveries if delivery.file == "transactions")
-    next_ids = local_frame(spark, [("transaction_id", FIRST_TRANSACTION_ID + used)], "id_name string, next_id bigint")
-    publish_tables(spark, f"{output_dir}/counters", {"next_ids": next_ids})
+    export_runs(runs, folders_for(spark, output_dir))
     exported = numbered.withColumns({"date_purchased": purchase_date("date_purchased"), "run_id": stamp["run_id"]})
     return exported.select("transaction_id", *entries.columns, "run_id")
 

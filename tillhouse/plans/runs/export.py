@@ -6,18 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, materialize, new_folder, union_all
-from tillhouse.functions.dates import date_key, display_date, folder_day, purchase_date
+from tillhouse.execution import concurrently, local_frame, new_folder, union_all
+from tillhouse.functions.dates import folder_day
 from tillhouse.functions.text import size_text
-from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.versions import earliest, unseen
+from tillhouse.operators.versions import unseen
 from tillhouse.plans.runs.views import Delivery, list_deliveries
 from tillhouse.sources.run_folders import RunFolders
-from tillhouse.sources.tables import RUN_KEYS, Runs, read_runs, read_table, run_schema
+from tillhouse.sources.tables import RUN_KEYS, Runs, read_runs, run_schema
 
 MODES = ("prod", "test")
-PREVIEW_ROWS = 10
 
 
 def folders_for(spark: SparkSession, output_dir: str | None = None, mode: str = "prod") -> RunFolders:
@@ -33,17 +30,17 @@ def export_runs(runs: Runs, folders: RunFolders, keep_repeats: bool = False) ->
     Of a day's versions the earliest stays. Since stored ids are skipped, an export that stopped halfway is
     completed by running it again. With ``keep_repeats`` every row is stored. Returns what was offered.
     """
-    deliveries = list_deliveries(runs)
+    deliveries, existing_days = list_deliveries(runs), folders.days()
 
     def export(file: str) -> None:
         last_run_ids = {delivery.folder_day: delivery.run_id for delivery in deliveries if delivery.file == file}
         rows = runs[file].withColumn("run_day", F.to_date("run_at"))
         if not keep_repeats:
-            stored = folders.read(file, run_schema(file), [day for day in existing_days if day in last_run_ids])
-            rows = unseen(stored, rows, ["run_day", RUN_KEYS[file]])
+            revisited = [day for day in existing_days if day in last_run_ids]
+            stored = folders.read(file, run_schema(file), revisited) if revisited else None
+            rows = unseen(stored, rows, [RUN_KEYS[file], "run_day"])
         folders.add(file, rows, last_run_ids)
 
-    existing_days = folders.days()
     concurrently(folders.spark, [partial(export, file) for file in {delivery.file for delivery in deliveries}])
     return deliveries
 
@@ -97,22 +94,3 @@ def run_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = folders_for(spark)
     export_runs(read_runs(spark, data_dir), folders, keep_repeats=True)
     return describe_folders(spark, folders.root.path)
-
-
-def run_file_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first transactions of every run folder, by id, as the folder stores them."""
-    transactions = read_table(spark, data_dir, "run_transactions")
-    dated = transactions.withColumn("run_day", F.to_date("run_at"))
-    key = ["run_day", "transaction_id"]
-    first_ids = top_per_group(dated.select(*key).distinct(), ["run_day"], ["transaction_id"], count, "line_no")
-    shown = earliest(lookup_join(dated, materialize(first_ids), key), key)
-    return shown.select(folder_day("run_day").alias("run_time"), "line_no", *transactions.columns).drop("run_at")
-
-
-def purchase_date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's date text as a real date, a calendar key and display text; null if unreadable."""
-    delivered = read_table(spark, data_dir, "run_transactions").select("transaction_id", "date_purchased", "run_at")
-    first = earliest(delivered, ["transaction_id"]).selectExpr("transaction_id", "date_purchased AS raw_date")
-    return first.withColumn("purchase_date", purchase_date("raw_date")).withColumns(
-        {"date_key": date_key("purchase_date"), "display_date": display_date("purchase_date")}
-    )

@@ -20,10 +20,14 @@ from tillhouse.sources.tables import CUSTOMER_TYPES, Runs
 CUSTOMER_KEY = ["cust_type", "unique_id"]
 
 
+def with_day_and_amount(transactions: DataFrame) -> DataFrame:
+    """Add each row's purchase ``day`` and its ``amount``, null where they are unknown."""
+    return transactions.withColumns({"day": purchase_date("date_purchased"), "amount": line_total()})
+
+
 def purchases(transactions: DataFrame) -> DataFrame:
-    """Each transaction once, as first delivered, with its ``day`` and its ``amount`` (null if unknown)."""
-    first = earliest(transactions, ["transaction_id"])
-    return first.withColumns({"day": purchase_date("date_purchased"), "amount": line_total()})
+    """Each transaction once, as first delivered, with its ``day`` and ``amount``."""
+    return with_day_and_amount(earliest(transactions, ["transaction_id"]))
 
 
 def dated_purchases(transactions: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Learning segments from a data set, and storing what is needed to generate more members of each."""
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.execution import concurrently
+from tillhouse.execution import materialize
 from tillhouse.functions.chance import DEFAULT_SEED
 from tillhouse.functions.dates import date_pieces
 from tillhouse.functions.money import to_usd
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.kmeans import FeatureSpace
+from tillhouse.operators.kmeans import Clustering, FeatureSpace
 from tillhouse.operators.profiling import profile
 from tillhouse.operators.segmentation import SegmentDistributions
 from tillhouse.plans.shoppers.invoices import CALENDAR_ATTRIBUTES, INVOICE_ATTRIBUTES
@@ -18,55 +18,70 @@ from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 
 N_SEGMENTS = 5
-INVOICE_CATEGORICAL = [*INVOICE_ATTRIBUTES, "quantity", *CALENDAR_ATTRIBUTES]
-INVOICE_NUMERIC = ["unit_price", "rating"]
-
-
-def learn_segments(
-    rows: DataFrame,
-    store: TableStore,
-    categorical: Sequence[str] | None = None,
-    numeric: Sequence[str] | None = None,
-    date_column: str | None = None,
-    k: int = N_SEGMENTS,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Split rows into ``k`` segments by k-means and publish the model.
-
-    Features that aren't named follow from the classes of the columns: ids and free text are left out, and the
-    first datetime column adds its day, month and year as categories. The store gets ``column_classes``,
-    ``members`` (the rows with their ``segment_id``), ``centres``, and the tables of ``SegmentDistributions``.
-    """
 
-    def classify() -> DataFrame:
-        return store.replace("column_classes", profile(rows))
-
-    def cluster() -> tuple[SegmentDistributions, DataFrame]:
-        features = rows.withColumns(date_pieces(date_column)) if date_column else rows
-        space = FeatureSpace(features, categorical, numeric)
-        clustering = space.cluster(k, seed)
-        members = store.replace("members", space.assign(features, clustering, "segment_id"))
-        return SegmentDistributions.fit(members, categorical, numeric), space.centre_table({k: clustering})
-
-    if categorical is None or numeric is None:
-        classes = {row.column_name: row.column_class for row in classify().collect()}
-        by_class = {kind: [name for name in rows.columns if classes[name] == kind] for kind in classes.values()}
-        date_column = date_column or next(iter(by_class.get("datetime", [])), None)
-        if categorical is None:
-            categorical = by_class.get("categorical", []) + (CALENDAR_ATTRIBUTES if date_column else [])
-        if numeric is None:
-            numeric = by_class.get("numeric", [])
-        distributions, centres = cluster()
-    else:
-        (distributions, centres), _ = concurrently(store.spark, [cluster, classify])
-    distributions.save(store, centres=centres)
+
+class Features(NamedTuple):
+    """The columns that segments are learned from. A date column adds its day, month and year as categories."""
+
+    categorical: list[str]
+    numeric: list[str]
+    date_column: str | None = None
+
+    @classmethod
+    def from_classes(cls, column_classes: DataFrame) -> "Features":
+        """The features that a column profile suggests: everything but ids and free text."""
+        classes = sorted(column_classes.select("column_name", "column_class").collect())
+
+        def of_class(wanted: str) -> list[str]:
+            return [name for name, column_class in classes if column_class == wanted]
+
+        return cls(of_class("categorical"), of_class("numeric"), min(of_class("datetime"), default=None))
+
+
+SHOPPER_FEATURES = Features(SHOPPER_ATTRIBUTES, ["purchase"])
+INVOICE_FEATURES = Features([*INVOICE_ATTRIBUTES, "quantity"], ["unit_price", "rating"], "dtme")
+
+
+class Segmentation(NamedTuple):
+    members: DataFrame
+    space: FeatureSpace
+    clustering: Clustering
+
+
+def split_into_segments(
+    rows: DataFrame, features: Features, k: int = N_SEGMENTS, seed: int = DEFAULT_SEED
+) -> Segmentation:
+    """Split rows into ``k`` segments by k-means; ``members`` are the rows with their ``segment_id``."""
+    categorical = features.categorical
+    if features.date_column:
+        rows, categorical = rows.withColumns(date_pieces(features.date_column)), categorical + CALENDAR_ATTRIBUTES
+    space = FeatureSpace(rows, categorical, features.numeric)
+    clustering = space.cluster(k, seed)
+    return Segmentation(space.assign(rows, clustering, "segment_id"), space, clustering)
+
+
+def learn_segments(rows: DataFrame, store: TableStore, features: Features | None = None, k: int = N_SEGMENTS) -> None:
+    """Profile a data set, split it into segments and publish the model.
+
+    Without ``features`` the profile chooses them. The store gets ``column_classes``, ``members``, ``centres``
+    and the tables of ``SegmentDistributions``.
+    """
+    column_classes = profile(rows)
+    if features is None:
+        column_classes = materialize(column_classes)
+        features = Features.from_classes(column_classes)
+    members, space, clustering = split_into_segments(rows, features, k)
+    distributions = SegmentDistributions.fit(
+        store.replace("members", members), space.indicators.attributes, space.numeric
+    )
+    distributions.save(store, column_classes=column_classes, centres=space.centre_table({k: clustering}))
 
 
 def learn_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> TableStore:
     """Publish the segment model of the shopper purchases, with amounts in dollars."""
     store = TableStore(spark, output_dir)
     purchases = read_table(spark, data_dir, "shopper_purchases").withColumn("purchase", to_usd("purchase"))
-    learn_segments(purchases, store, SHOPPER_ATTRIBUTES, ["purchase"])
+    learn_segments(purchases, store, SHOPPER_FEATURES)
     return store
 
 
@@ -82,9 +97,7 @@ def shopper_segment_model(spark: SparkSession, data_dir: str, output_dir: str |
 def invoice_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five invoice segments; the probability of every categorical value in each, calendar pieces included."""
     store = TableStore(spark, output_dir)
-    learn_segments(
-        read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_CATEGORICAL, INVOICE_NUMERIC, "dtme"
-    )
+    learn_segments(read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_FEATURES)
     prices = store["centres"].selectExpr("cluster_id AS segment_id", "mean['unit_price'] AS mean_unit_price")
     described = store["value_probabilities"].join(store["segment_shares"], "segment_id").join(prices, "segment_id")
     return described.select(

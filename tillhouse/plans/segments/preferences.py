@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, materialize, union_all
-from tillhouse.functions.chance import DEFAULT_SEED
-from tillhouse.functions.dates import date_pieces
 from tillhouse.operators.joins import Catalogue, lookup_join
-from tillhouse.operators.kmeans import FeatureSpace
 from tillhouse.operators.matching import most_similar
 from tillhouse.operators.segmentation import MIN_SEGMENT_SIZE
 from tillhouse.plans.catalog.candidates import mains_and_leaves
@@ -17,7 +14,7 @@ from tillhouse.plans.catalog.code_match import archived_code_matches
 from tillhouse.plans.catalog.preparation import prepared_shoppers
 from tillhouse.plans.catalog.price_table import harmonize_archive
 from tillhouse.plans.catalog.taxonomy import taxonomy_and_products
-from tillhouse.plans.segments.models import INVOICE_CATEGORICAL, INVOICE_NUMERIC, N_SEGMENTS
+from tillhouse.plans.segments.models import INVOICE_FEATURES, Features, split_into_segments
 from tillhouse.plans.shoppers.purchases import SHOPPER_ATTRIBUTES
 from tillhouse.sources.store import publish_table
 from tillhouse.sources.tables import read_table
@@ -70,45 +67,37 @@ def preference_redistribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return redistribute(lines.groupBy("branch", "label").count(), ["branch"], paths)
 
 
-def _label_counts(
-    source: str, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str
-) -> DataFrame:
+def _label_counts(source: str, rows: DataFrame, features: Features, label: str) -> DataFrame:
     """Learn a data set's segments and count how often each chose each label."""
-    space = FeatureSpace(rows, categorical, numeric)
-    clustering = space.cluster(N_SEGMENTS, DEFAULT_SEED)
-    counts = space.assign(rows, clustering, "segment_id").groupBy("segment_id", F.col(label).alias("label")).count()
+    members, space, clustering = split_into_segments(rows, features)
+    counts = members.groupBy("segment_id", F.col(label).alias("label")).count()
     size = clustering.size_of("segment_id")
     described = counts.withColumns({"source": F.lit(source), "segment_share": F.try_divide(size, F.lit(space.n_rows))})
     return described.where(size >= MIN_SEGMENT_SIZE)
 
 
+def _shopper_label_counts(spark: SparkSession, data_dir: str, products: DataFrame) -> DataFrame:
+    matches = archived_code_matches(spark, data_dir, products)
+    rows = prepared_shoppers(read_table(spark, data_dir, "shopper_purchases"), matches)
+    categorical = ["category_name" if name == "product_category" else name for name in SHOPPER_ATTRIBUTES]
+    return _label_counts("shopper", rows, Features(categorical, ["purchase_usd"]), "category_name")
+
+
 def segment_preference_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn shopper and invoice segments, and publish each one's chance of buying from every priced leaf.
 
     One row per ``source`` (``shopper`` or ``invoice``), ``segment_id`` and ``leaf``, with the segment's share
     of its source. Shoppers prefer the store categories matched to their codes, invoices their product lines.
     """
-
-    def shopper_side() -> list[DataFrame]:
-        taxonomy, products = taxonomy_and_products(spark, data_dir)
-
-        def counts() -> DataFrame:
-            matches = archived_code_matches(spark, data_dir, products)
-            rows = prepared_shoppers(read_table(spark, data_dir, "shopper_purchases"), matches)
-            categorical = [name for name in SHOPPER_ATTRIBUTES if name != "product_category"] + ["category_name"]
-            return _label_counts("shopper", rows, categorical, ["purchase_usd"], "category_name")
-
-        def priced_paths() -> DataFrame:
-            return materialize(
-                harmonize_archive(spark, data_dir, taxonomy, products).select("category_path").distinct()
-            )
-
-        return concurrently(spark, [counts, priced_paths])
-
-    def invoice_side() -> DataFrame:
-        rows = read_table(spark, data_dir, "commerce_invoices").withColumns(date_pieces("dtme"))
-        return _label_counts("invoice", rows, INVOICE_CATEGORICAL, INVOICE_NUMERIC, "product_line")
-
-    (shoppers, paths), invoices = concurrently(spark, [shopper_side, invoice_side])
-    preferences = redistribute(union_all([shoppers, invoices]), ["source", "segment_id", "segment_share"], paths)
+    taxonomy, products = taxonomy_and_products(spark, data_dir)
+    invoices = read_table(spark, data_dir, "commerce_invoices")
+    *counts, paths = concurrently(
+        spark,
+        [
+            lambda: _shopper_label_counts(spark, data_dir, products),
+            lambda: _label_counts("invoice", invoices, INVOICE_FEATURES, "product_line"),
+            lambda: harmonize_archive(spark, data_dir, taxonomy, products).select("category_path"),
+        ],
+    )
+    preferences = redistribute(union_all(counts), ["source", "segment_id", "segment_share"], paths)
     return publish_table(preferences, output_dir, "segment_preferences")

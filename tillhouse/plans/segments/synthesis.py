@@ -39,7 +39,7 @@ def sample_category_choices(spark: SparkSession, data_dir: str, seed: int = DEFA
     customers, segment = materialize(customer_segments(runs).dropna()), ["cust_type", "segment_id"]
     bought = lookup_join(purchases(runs["transactions"]).where("category IS NOT NULL"), customers, CUSTOMER_KEY)
     frequencies = materialize(bought.groupBy(*segment, "category").agg(F.count("*").alias("weight")))
-    return draw_weighted(customers, frequencies, segment, CUSTOMER_KEY, seed)
+    return draw_weighted(customers, frequencies, segment, "category", CUSTOMER_KEY, seed)
 
 
 def customer_budget_density(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,9 +1,11 @@
 """Who the shoppers are and what they spend."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, materialize
+from tillhouse.execution import concurrently, materialize, union_all
 from tillhouse.functions.money import to_usd, total
 from tillhouse.functions.text import age_range
 from tillhouse.operators.encoding import Indicators, blank_baselines, first_set_value, indicator_matrix, indicator_sums
@@ -12,6 +14,8 @@ from tillhouse.operators.reshaping import columns_like, melt
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SHOPPER_ATTRIBUTES = [
     "gender",
     "age",
@@ -24,6 +28,7 @@ SHOPPER_ATTRIBUTES = [
 # What a shopper is taken to be when no row sets an indicator of the attribute.
 BASELINE_OCCUPATION = 21
 BASELINE_AGE_BAND = "0-17"
+MAX_MATRIX_COLUMNS = 2_000
 
 
 def _read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,22 +106,25 @@ def shopper_demographic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_shopper_features(purchases: DataFrame, output_dir: str | None = None, like: str = "") -> TableStore:
+def build_shopper_features(purchases: DataFrame, output_dir: str | None = None) -> TableStore:
     """Publish how often each shopper's purchases show each value, the lowest value of an attribute aside.
 
-    ``indicator_sums`` has a row per shopper and feature, ``indicator_matrix`` a row per shopper and a column
-    per feature. ``like`` keeps only the features whose name contains it.
+    ``indicator_sums`` has a row per shopper and feature. ``indicator_matrix`` holds the same sums with a row per
+    shopper and a column per feature, provided that a table can have that many columns.
     """
     store, blanked = TableStore(purchases.sparkSession, output_dir), blank_baselines(purchases, SHOPPER_ATTRIBUTES)
-    chosen = indicator_sums(_known(blanked), ["user_id"], SHOPPER_ATTRIBUTES).where(F.col("feature").contains(like))
-    sums, features = concurrently(
+    sums, indicators = concurrently(
         store.spark,
-        [lambda: store.replace("indicator_sums", chosen), lambda: Indicators(blanked, SHOPPER_ATTRIBUTES).names()],
-    )
-    everyone = sums.unionByName(_known(purchases).select("user_id").distinct(), allowMissingColumns=True)
-    store.replace(
-        "indicator_matrix", columns_like(indicator_matrix(everyone, ["user_id"], features), like, ["user_id"])
+        [
+            lambda: store.replace("indicator_sums", indicator_sums(_known(blanked), ["user_id"], SHOPPER_ATTRIBUTES)),
+            lambda: Indicators(blanked, SHOPPER_ATTRIBUTES),
+        ],
     )
+    if indicators.count <= MAX_MATRIX_COLUMNS:
+        everyone = union_all([sums, _known(purchases).select("user_id")])
+        store.replace("indicator_matrix", indicator_matrix(everyone, ["user_id"], indicators.names()))
+    else:
+        log.warning("%d indicators are too many columns; only indicator_sums is published.", indicators.count)
     store.publish()
     return store
 
@@ -124,12 +132,14 @@ def build_shopper_features(purchases: DataFrame, output_dir: str | None = None,
 def shopper_indicator_sums(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = ""
 ) -> DataFrame:
-    """Publish the shopper-level features, and return them with one row per shopper and feature."""
-    return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_sums"]
+    """Publish the shopper-level features, and return those whose name contains ``like``, a row for each sum."""
+    sums = build_shopper_features(_read(spark, data_dir), output_dir)["indicator_sums"]
+    return sums.where(F.col("feature").contains(like))
 
 
 def shopper_indicator_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, like: str = ""
 ) -> DataFrame:
-    """Publish the shopper-level features, and return them with one row per shopper and a column per feature."""
-    return build_shopper_features(_read(spark, data_dir), output_dir, like)["indicator_matrix"]
+    """Publish the shopper-level features, and return those whose name contains ``like``, a row for each shopper."""
+    matrix = build_shopper_features(_read(spark, data_dir), output_dir)["indicator_matrix"]
+    return columns_like(matrix, like, keep=["user_id"])

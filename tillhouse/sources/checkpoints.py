@@ -223,7 +223,7 @@ class CheckpointFolders:
         placed = archived_lines.selectExpr("run_ts || '/' || file_name AS place", "line_id", "line_text")
         ordered = placed.repartitionByRange(parallelism(self.spark), "line_id").sortWithinPartitions("place", "line_id")
         writer = ordered.drop("line_id").write.format("text").option("compression", "gzip")
-        write_in_places(writer, self.root, "place", lambda place: f"run_ts={place}")
+        write_in_places(writer, self.root, "place", lambda place: self.root / f"run_ts={place}")
 
     def _lines(self, run_ts: str, file_name: str) -> DataFrame:
         source = self.root / f"run_ts={run_ts}/{file_name}"

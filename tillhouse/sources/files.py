@@ -69,6 +69,13 @@ class Location:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def until_exit(self, prefix: str) -> "Location":
+        """A new, unique folder in this one, which is removed when the application ends."""
+        own = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(own._hadoop_path)
+        self._system.deleteOnExit(own._hadoop_path)
+        return own
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["Location"]:
         """A new, unique name in this folder; whatever the block leaves under it is removed."""
@@ -79,8 +86,8 @@ class Location:
             self._system.delete(own._hadoop_path, True)
 
 
-def write_in_places(writer: DataFrameWriter, root: Location, by: str, place: Callable[[str], str]) -> None:
-    """Write one folder per value of column ``by`` in a single job, each to ``root / place(value)``.
+def write_in_places(writer: DataFrameWriter, root: Location, by: str, place: Callable[[str], Location]) -> None:
+    """Write one folder per value of column ``by`` in a single job, each to ``place(value)`` under ``root``.
 
     Spark names partition folders ``column=value``. For other layouts the rows are written to a hidden folder
     first, and each finished partition is renamed into its place.
@@ -88,7 +95,7 @@ def write_in_places(writer: DataFrameWriter, root: Location, by: str, place: Cal
     with root.temporary("_staging") as staging:
         writer.partitionBy(by).save(staging.path)
         for name in staging.names(f"{by}=.*"):
-            (staging / name).move_to(root / place(unquote(name.partition("=")[2])))
+            (staging / name).move_to(place(unquote(name.partition("=")[2])))
 
 
 @contextmanager

@@ -39,11 +39,18 @@ class RunFolders:
         return rows.withColumn("run_day", F.to_date(folder, "yyyyMMdd"))
 
     def add(self, table: str, rows: DataFrame, run_ids: Mapping[str, str]) -> None:
-        """Add rows to the folders named by their date column ``run_day``, tagged with that day's run id."""
+        """Add rows to the folders named by their date column ``run_day``.
 
-        def place(run_day: str) -> str:
+        An output that gains rows is tagged with its day's entry in ``run_ids``.
+        """
+
+        def place(run_day: str) -> Location:
             day = run_day.replace("-", "")
-            return f"run_time={day}/id={quote(run_ids[day], safe='')}_{table}.csv"
+            output = self.root / f"run_time={day}/id={quote(run_ids[day], safe='')}_{table}.csv"
+            for earlier in (Location(self.spark, path) for path in self.outputs(table, day)):
+                if earlier.is_folder() and not output.exists():
+                    earlier.move_to(output)
+            return output
 
         write_in_places(csv_writer(rows), self.root, "run_day", place)
         missing = [day for day in run_ids if not self.outputs(table, day)]

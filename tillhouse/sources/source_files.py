@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.execution import concurrently, new_folder
+from tillhouse.execution import concurrently, scratch_folder
 from tillhouse.sources.csv_files import csv_writer, read_csv
 from tillhouse.sources.tables import SCHEMAS, read_table
 
@@ -18,7 +18,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def unpack_sources(spark: SparkSession, data_dir: str, *names: str) -> str:
     """Turn archived Parquet tables back into delivered files, to run a job on them again; returns their folder."""
-    source_dir = new_folder(spark, "sources")
+    source_dir = scratch_folder(spark, "sources")
 
     def unpack(name: str) -> None:
         csv_writer(read_table(spark, data_dir, name), DELIMITERS.get(name, ",")).save(f"{source_dir}/{name}.csv")

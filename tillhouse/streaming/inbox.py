@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.execution import new_folder
-from tillhouse.plans.runs.views import backfill_then_newest, purchases
+from tillhouse.execution import scratch_folder
+from tillhouse.operators.versions import unseen
+from tillhouse.plans.runs.views import backfill_then_newest, with_day_and_amount
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, run_schema
 
@@ -42,15 +43,13 @@ def start_updating(
 
 def record_new_purchases(store: TableStore, batch: DataFrame, *kept: str) -> DataFrame:
     """Append the batch's first-time transactions to the table ``purchases``, and return them as stored."""
-    fresh = purchases(batch).select("transaction_id", *kept)
-    if "purchases" in store:
-        fresh = fresh.join(store["purchases"].select("transaction_id"), "transaction_id", "left_anti")
-    return store.append("purchases", fresh)
+    fresh = with_day_and_amount(unseen(store.get("purchases"), batch, ["transaction_id"]))
+    return store.append("purchases", fresh.select("transaction_id", *kept))
 
 
 def replay_archive(spark: SparkSession, data_dir: str, start_query: Callable[[DataFrame], StreamingQuery]) -> None:
     """Deliver the archived transactions to a new inbox in run order, running the query after each delivery."""
-    transactions, inbox_dir = read_table(spark, data_dir, "run_transactions"), new_folder(spark, "inbox")
+    transactions, inbox_dir = read_table(spark, data_dir, "run_transactions"), scratch_folder(spark, "inbox")
     for delivery in backfill_then_newest({"transactions": transactions}):
         delivery.get("transactions", transactions).write.mode("append").parquet(inbox_dir)
         query = start_query(read_inbox(spark, inbox_dir))
