@@ -60,9 +60,11 @@ def _exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> pd.Series:
 
 
 def test_sales_are_clustered_summarized_and_rated(spark, data_dir, tmp_path):
-    sales = pd.read_parquet(f"{data_dir}/store_transactions.parquet").dropna(
-        subset=["unit_price", "quantity"]
-    ).sort_values("sales_id")
+    sales = (
+        pd.read_parquet(f"{data_dir}/store_transactions.parquet")
+        .dropna(subset=["unit_price", "quantity"])
+        .sort_values("sales_id")
+    )
     points = (sales[["unit_price", "quantity"]] / sales[["unit_price", "quantity"]].std(ddof=0)).to_numpy()
     expected = _all_pairs_dbscan(sales.sales_id.to_numpy(), points, 0.3, 5)
     assert tuples(geometry.density_clusters(spark, data_dir, str(tmp_path))) == expected
@@ -113,9 +115,11 @@ def test_segment_silhouettes_are_close_to_the_exact_ones(spark, data_dir):
 
 
 def test_projection_equals_a_singular_value_decomposition(spark, data_dir):
-    invoices = pd.read_parquet(
-        f"{data_dir}/commerce_invoices.parquet"
-    ).drop_duplicates("invoice_id").sort_values("invoice_id")
+    invoices = (
+        pd.read_parquet(f"{data_dir}/commerce_invoices.parquet")
+        .drop_duplicates("invoice_id")
+        .sort_values("invoice_id")
+    )
     plain = invoices[invoices.quantity.fillna("").str.fullmatch(r"-?\d+(\.\d+)?")]
     points = plain.set_index("invoice_id")[["unit_price", "quantity", "total", "rating"]].dropna().astype(float)
     scaled = (points - points.mean()) / points.std(ddof=0)

@@ -12,8 +12,10 @@ from tillhouse.plans.shoppers.sql import SHOPPER_INDICATOR_SUMS
 def test_distinct_estimates_are_within_five_percent(spark, larger_sample_dir, odd_dir):
     for folder in (larger_sample_dir, odd_dir):
         exact = run_sql(EXACT_DISTINCT_COUNTS, folder).to_pandas()
-        both = approx_distinct_profile(spark, folder).toPandas().merge(
-            exact, on=["table_name", "column_name", "n_values"]
+        both = (
+            approx_distinct_profile(spark, folder)
+            .toPandas()
+            .merge(exact, on=["table_name", "column_name", "n_values"])
         )
         assert len(both) == len(exact)
         assert ((both.approx_distinct - both.n_distinct).abs() <= (0.05 * both.n_distinct).clip(lower=2)).all()

@@ -85,6 +85,16 @@ def test_only_the_newest_folder_loads_and_rejections_have_reasons(spark, deliver
     ]
 
 
+def test_a_wrong_path_or_a_row_without_id_leaves_the_warehouse_alone(spark, delivered_folder, tmp_path):
+    root = load_newest_folder(spark, delivered_folder).root
+    with pytest.raises(FileNotFoundError):
+        load_newest_folder(spark, f"{tmp_path}/elsewhere", root)
+    (tmp_path / "runs/run_time=20240102/id=2_cust2.csv").write_text("unique_id,branch\n,North\n")
+    with pytest.raises(Exception, match="has no unique_id"):
+        load_newest_folder(spark, delivered_folder, root)
+    assert TableStore(spark, root).version == 1
+
+
 def test_verification_fails_for_a_missing_table(spark):
     with pytest.raises(LookupError, match="cust1"):
         verify_tables(TableStore(spark))

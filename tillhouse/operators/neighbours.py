@@ -80,11 +80,8 @@ def kth_neighbour_distance(
     residents = housed.repartition(n_tasks, "region").groupBy("region")
     at_home = materialize(residents.applyInArrow(search_home, f"{found_schema}, visits array<int>"))
     visitors = at_home.selectExpr(*axes, "array_max(nearest) AS reach", "explode(visits) AS region")
-    abroad = (
-        visitors.repartition(n_tasks, "region").groupBy("region").cogroup(residents).applyInArrow(
-            search_abroad, found_schema
-        )
-    )
+    guests = visitors.repartition(n_tasks, "region").groupBy("region")
+    abroad = guests.cogroup(residents).applyInArrow(search_abroad, found_schema)
     # A point brings back at most k distances from each region that it visited.
     brought = abroad.groupBy(*axes).agg(F.flatten(F.collect_list("nearest")).alias("brought"))
     distance = F.expr("sort_array(concat(nearest, coalesce(brought, array())))")[k - 1]
@@ -148,12 +145,10 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray
     def search(within: np.ndarray | None) -> np.ndarray:
         best = np.full((len(queries), k), np.inf)
         for leaf, members in _route(tree, queries, within):
-            bucket = buckets.get(leaf, points)
+            bucket = buckets[leaf]
             for start in range(0, len(members), _QUERIES_PER_STEP):
                 some = members[start : start + _QUERIES_PER_STEP]
-                squares = sum(
-                    (ours[:, None] - theirs) ** 2 for ours, theirs in zip(queries[some].T, bucket.T, strict=True)
-                )
+                squares = sum((queries[some, axis, None] - bucket[:, axis]) ** 2 for axis in range(bucket.shape[1]))
                 best[some] = np.partition(np.hstack([best[some], squares]), k - 1, axis=1)[:, :k]
         return np.sqrt(np.sort(best, axis=1))
 

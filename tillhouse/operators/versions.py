@@ -47,16 +47,20 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
     return merged.select(*keys, "newest.*", "created_at", "updated_at")
 
 
-def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
+def unseen(
+    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at", ids: DataFrame | None = None
+) -> DataFrame:
     """What an append-only table gains from a batch: the earliest row of each key that it doesn't hold.
 
     The first key column is an id that is never null; in the others null equals null. Stored keys compete as
-    versions that precede all others, so the batch is shuffled only once.
+    versions that precede all others, so the batch is shuffled only once. Its ids are read beforehand; if the
+    batch is costly to compute, pass a cheaper frame that has them as ``ids``.
     """
     if stored is None:
         return earliest(batch, keys, order)
-    taken = _possible_matches(stored.select(*keys), batch, keys[0]).withColumn("_stored", F.lit(True))
-    winners = _first(union_all([batch, taken]), keys, F.asc_nulls_last("_stored"), F.asc(order))
+    taken = _possible_matches(stored.select(*keys), batch if ids is None else ids, keys[0])
+    contenders = union_all([batch, taken.withColumn("_stored", F.lit(True))])
+    winners = _first(contenders, keys, F.asc_nulls_last("_stored"), F.asc(order))
     return winners.where("_stored IS NULL").drop("_stored")
 
 

@@ -125,12 +125,16 @@ def prepare_catalog_listings(spark: SparkSession, data_dir: str, output_dir: str
 
 def listing_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broadest category of the listings: how many there are, what they cost, and how they are rated."""
-    return prepared_listings(read_table(spark, data_dir, "catalog_listings")).groupBy("top_category").agg(
-        F.expr("count(*) AS n_listings"),
-        F.expr("count(DISTINCT sku) AS n_products"),
-        F.expr("min(nullif(final_price, 0)) AS min_price"),
-        F.expr("avg(nullif(final_price, 0)) AS avg_price"),
-        F.expr("max(nullif(final_price, 0)) AS max_price"),
-        F.expr("count_if(discount > 0) / count(*) AS discounted_share"),
-        F.expr("avg(nullif(avg_rating, 0)) AS avg_rating"),
+    return (
+        prepared_listings(read_table(spark, data_dir, "catalog_listings"))
+        .groupBy("top_category")
+        .agg(
+            F.expr("count(*) AS n_listings"),
+            F.expr("count(DISTINCT sku) AS n_products"),
+            F.expr("min(nullif(final_price, 0)) AS min_price"),
+            F.expr("avg(nullif(final_price, 0)) AS avg_price"),
+            F.expr("max(nullif(final_price, 0)) AS max_price"),
+            F.expr("count_if(discount > 0) / count(*) AS discounted_share"),
+            F.expr("avg(nullif(avg_rating, 0)) AS avg_rating"),
+        )
     )

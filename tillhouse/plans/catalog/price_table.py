@@ -64,12 +64,17 @@ def _observations(harmonized: DataFrame) -> DataFrame:
 
 def price_statistics(harmonized: DataFrame) -> DataFrame:
     """Mean and sample deviation of price and quantity for every category below a root."""
-    return _observations(harmonized).where(F.col("category_path").contains(">")).groupBy("category_path").agg(
-        F.avg("price").alias("avg_unit_price"),
-        F.stddev_samp("price").alias("std_price"),
-        F.avg("quantity").alias("avg_quantity"),
-        F.stddev_samp("quantity").alias("std_quantity"),
-        F.count("quantity").alias("quantity_count"),
+    return (
+        _observations(harmonized)
+        .where(F.col("category_path").contains(">"))
+        .groupBy("category_path")
+        .agg(
+            F.avg("price").alias("avg_unit_price"),
+            F.stddev_samp("price").alias("std_price"),
+            F.avg("quantity").alias("avg_quantity"),
+            F.stddev_samp("quantity").alias("std_quantity"),
+            F.count("quantity").alias("quantity_count"),
+        )
     )
 
 
@@ -130,15 +135,14 @@ def build_price_table(spark: SparkSession, source_dir: str, output_dir: str) ->
     def read(name: str, **types: object) -> DataFrame:
         return read_csv(spark, f"{source_dir}/{name}.csv", columns(**types))
 
-    nodes = read("mapping", cat_id=TEXT, raw_category_label=TEXT).join(
-        read("taxonomy", cat_id=TEXT, path=TEXT), "cat_id"
-    )
+    paths = read("taxonomy", cat_id=TEXT, path=TEXT)
+    nodes = read("mapping", cat_id=TEXT, raw_category_label=TEXT).join(paths, "cat_id")
     taxonomy = nodes.selectExpr(
         "cat_id", "raw_category_label AS cat_name", "path", "split(cat_id, '-')::array<int> AS tree_order"
     )
     harmonized = harmonize(
         taxonomy,
-        read("listings", sku=BIGINT, top_category=TEXT, category_name=TEXT, final_price=DOUBLE),
+        read("listings", sku=BIGINT, top_category=TEXT, final_price=DOUBLE),
         read("invoices", invoice_id=TEXT, product_line=TEXT, unit_price=DOUBLE, quantity=DOUBLE),
         _read_sales(spark, f"{source_dir}/sales.csv"),
     )
@@ -190,10 +194,14 @@ def category_distribution_specs(spark: SparkSession, data_dir: str, output_dir:
     """Fit and store a price and a quantity distribution per category; one row of parameters per category."""
     store = store_category_densities(fit_category_densities(harmonize_sources(spark, data_dir)), output_dir)
     figures = {"count": "n_values", "dist_type": "dist_type", "mean": "mean", "std": "std", "bandwidth": "bandwidth"}
-    return load_category_densities(store).specs.groupBy("category_path").agg(
-        *(
-            F.expr(f"max({column}) FILTER (WHERE attribute = '{measure}') AS {measure}_{figure}")
-            for measure in MEASURES
-            for figure, column in figures.items()
+    return (
+        load_category_densities(store)
+        .specs.groupBy("category_path")
+        .agg(
+            *(
+                F.expr(f"max({column}) FILTER (WHERE attribute = '{measure}') AS {measure}_{figure}")
+                for measure in MEASURES
+                for figure, column in figures.items()
+            )
         )
     )

@@ -12,12 +12,16 @@ from tillhouse.sources.tables import read_runs
 
 def reorder_rules(product_listings: DataFrame) -> DataFrame:
     """The reorder rule of every product that currently has an order quantity and a lead time."""
-    return current_products(product_listings).where("eoq > 0 AND lead_days IS NOT NULL").select(
-        "product_id",
-        start_stock("eoq").alias("start_stock"),
-        reorder_point("eoq").alias("reorder_below"),
-        order_size("eoq").alias("order_size"),
-        delivery_days().alias("lead_days"),
+    return (
+        current_products(product_listings)
+        .where("eoq > 0 AND lead_days IS NOT NULL")
+        .select(
+            "product_id",
+            start_stock("eoq").alias("start_stock"),
+            reorder_point("eoq").alias("reorder_below"),
+            order_size("eoq").alias("order_size"),
+            delivery_days().alias("lead_days"),
+        )
     )
 
 
@@ -37,10 +41,14 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many products end it out of stock and how much demand is lost."""
-    days = stock_ledger(spark, data_dir).groupBy("day").agg(
-        F.expr("count(*) AS n_products"),
-        F.expr("count_if(end_stock = 0) AS stockout_count"),
-        F.expr("count_if(end_stock = 0) / count(*) AS stockout_rate"),
-        F.expr("sum(lost) AS lost_units"),
+    days = (
+        stock_ledger(spark, data_dir)
+        .groupBy("day")
+        .agg(
+            F.expr("count(*) AS n_products"),
+            F.expr("count_if(end_stock = 0) AS stockout_count"),
+            F.expr("count_if(end_stock = 0) / count(*) AS stockout_rate"),
+            F.expr("sum(lost) AS lost_units"),
+        )
     )
     return days.withColumn("mean_stockout_rate", F.expr("avg(stockout_rate) OVER ()"))

@@ -9,6 +9,7 @@ from tillhouse.execution import concurrently, local_frame, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.quality import broken_rules, freshness_status, null_counts, orphans
 from tillhouse.plans.runs.views import customer_listings
+from tillhouse.plans.warehouse.loading import REQUIRED_OF_PRODUCTS
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import CUSTOMER_TYPES, RUN_KEYS, Runs, read_runs, read_table
 
@@ -25,7 +26,7 @@ MAX_LENGTHS = {
     "city": 50,
     "category": 100,
 }
-REQUIRED_COLUMNS = {"products": ["category", "unit_price"]}
+REQUIRED_COLUMNS = {"products": REQUIRED_OF_PRODUCTS}
 
 
 def _row_rules(file: str, names: list[str]) -> dict[str, Column]:
@@ -98,12 +99,16 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before the newest run each file last brought a new id, and whether that is too long."""
     runs = read_runs(spark, data_dir)
-    records = _delivered_ids(runs).groupBy("table_name", "key_id").agg(
-        F.min("run_at").alias("created_at"), F.max("run_at").alias("delivered_at")
+    records = (
+        _delivered_ids(runs)
+        .groupBy("table_name", "key_id")
+        .agg(F.min("run_at").alias("created_at"), F.max("run_at").alias("delivered_at"))
     )
     names = local_frame(spark, [(f"run_{file}",) for file in runs], "table_name string")
-    sources = union_all([records, names]).groupBy("table_name").agg(
-        F.max("created_at").alias("newest_created_at"), F.expr("max(max(delivered_at)) OVER () AS checked_at")
+    sources = (
+        union_all([records, names])
+        .groupBy("table_name")
+        .agg(F.max("created_at").alias("newest_created_at"), F.expr("max(max(delivered_at)) OVER () AS checked_at"))
     )
     aged = sources.withColumn("age_hours", F.expr("(checked_at - newest_created_at)::decimal(20, 6) / 3600D"))
     return aged.withColumn("status", freshness_status(F.col("age_hours")))
@@ -114,8 +119,10 @@ def dq_customer_id_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_runs(spark, data_dir, "transactions", "cust1", "cust2")
     named = runs["transactions"].where("unique_id IS NOT NULL")
     buyers = named.groupBy("unique_id").agg(F.count_distinct("transaction_id").alias("n_transactions"))
-    listed = customer_listings(runs).groupBy("unique_id").agg(
-        F.expr("any(cust_type = 'Cust1') AND any(cust_type = 'Cust2') AS twice")
+    listed = (
+        customer_listings(runs)
+        .groupBy("unique_id")
+        .agg(F.expr("any(cust_type = 'Cust1') AND any(cust_type = 'Cust2') AS twice"))
     )
     ambiguous = buyers.join(listed, "unique_id", "left").where("twice IS NOT FALSE")
     return ambiguous.selectExpr("unique_id", "if(twice, 'both', 'neither') AS problem", "n_transactions")

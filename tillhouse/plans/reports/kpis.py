@@ -18,10 +18,14 @@ def customer_totals(runs: Runs) -> DataFrame:
 
     Purchases are summed before they meet the customers, so the join sees one row per buyer.
     """
-    per_buyer = purchases(runs["transactions"]).groupBy(*CUSTOMER_KEY).agg(
-        total("amount").alias("total_amount"),
-        F.count("*").alias("total_orders"),
-        F.datediff(F.max("day"), F.min("day")).alias("lifetime_days"),
+    per_buyer = (
+        purchases(runs["transactions"])
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            total("amount").alias("total_amount"),
+            F.count("*").alias("total_orders"),
+            F.datediff(F.max("day"), F.min("day")).alias("lifetime_days"),
+        )
     )
     return per_buyer.join(customer_segments(runs), CUSTOMER_KEY)
 
@@ -33,8 +37,10 @@ def kpi_clv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 def kpi_avg_cat_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish spend, order count and average order value per category as written on the orders."""
-    per_category = orders(_read_orders(spark, data_dir)).groupBy("category").agg(
-        total("amount").alias("total_spent"), F.count("*").alias("total_orders")
+    per_category = (
+        orders(_read_orders(spark, data_dir))
+        .groupBy("category")
+        .agg(total("amount").alias("total_spent"), F.count("*").alias("total_orders"))
     )
     kpi = per_category.withColumn("avg_order_value", F.expr("total_spent / total_orders"))
     return publish_table(kpi, output_dir, "kpi_avg_cat_orders")
@@ -49,8 +55,10 @@ def kpi_purchase_frequency(spark: SparkSession, data_dir: str, output_dir: str |
 
 def kpi_segment_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the customer segments ranked by what they spent; equal spend shares a rank."""
-    per_segment = customer_totals(_read_orders(spark, data_dir)).groupBy("segment_id").agg(
-        F.sum("total_amount").alias("total_spent"), F.sum("total_orders").alias("total_orders")
+    per_segment = (
+        customer_totals(_read_orders(spark, data_dir))
+        .groupBy("segment_id")
+        .agg(F.sum("total_amount").alias("total_spent"), F.sum("total_orders").alias("total_orders"))
     )
     rank = F.rank().over(Window.orderBy(cents("total_spent").desc())).cast("bigint")
     return publish_table(per_segment.withColumn("spend_rank", rank), output_dir, "kpi_segment_value")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, new_folder, union_all
+from tillhouse.execution import concurrently, local_frame, new_folder, scratch_folder, union_all
 from tillhouse.functions.dates import folder_day
 from tillhouse.functions.text import size_text
 from tillhouse.operators.versions import unseen
@@ -45,6 +45,13 @@ def export_runs(runs: Runs, folders: RunFolders, keep_repeats: bool = False) ->
     return deliveries
 
 
+def unpack_runs(spark: SparkSession, data_dir: str, keep_repeats: bool = False) -> str:
+    """Turn the archived runs back into run folders, to run a job on them again; returns their root."""
+    folders = RunFolders(spark, scratch_folder(spark, "runs"))
+    export_runs(read_runs(spark, data_dir), folders, keep_repeats)
+    return folders.root.path
+
+
 def run_folder_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "prod"
 ) -> DataFrame:
@@ -91,6 +98,4 @@ def describe_folders(spark: SparkSession, runs_dir: str) -> DataFrame:
 
 def run_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay all runs out as delivered, repeats included, and list the folders with each table's stored size."""
-    folders = folders_for(spark)
-    export_runs(read_runs(spark, data_dir), folders, keep_repeats=True)
-    return describe_folders(spark, folders.root.path)
+    return describe_folders(spark, unpack_runs(spark, data_dir, keep_repeats=True))

@@ -130,19 +130,25 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             for file, kind in CUSTOMER_TYPES.items()
         ),
     )
-    sales_days = sold.distinct().groupBy("run_at", "day").agg(
-        *(F.sum(name).alias(name) for name in ("cust1_sales", "cust2_sales", "quantity"))
+    sales_days = (
+        sold.distinct()
+        .groupBy("run_at", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("cust1_sales", "cust2_sales", "quantity")))
     )
     listed = union_all(
         runs[file].withColumns({"file": F.lit(file), "id": F.col(RUN_KEYS[file])}) for file in ENTITY_FILES
     )
     entities = listed.select("run_at", "file", "id", "stock").distinct()
-    summary = union_all([sales_days, entities]).groupBy("run_at").agg(
-        F.count("day").alias("n_days"),
-        total("cust1_sales").alias("cust1_sales"),
-        total("cust2_sales").alias("cust2_sales"),
-        total("quantity").alias("units_sold"),
-        *(F.expr(f"count_if(file = '{file}') AS total_{file}") for file in ENTITY_FILES),
-        F.expr("count_if(stock = 0) AS stockout_count"),
+    summary = (
+        union_all([sales_days, entities])
+        .groupBy("run_at")
+        .agg(
+            F.count("day").alias("n_days"),
+            total("cust1_sales").alias("cust1_sales"),
+            total("cust2_sales").alias("cust2_sales"),
+            total("quantity").alias("units_sold"),
+            *(F.expr(f"count_if(file = '{file}') AS total_{file}") for file in ENTITY_FILES),
+            F.expr("count_if(stock = 0) AS stockout_count"),
+        )
     )
     return summary.withColumn("stockout_rate", F.try_divide("stockout_count", "total_products"))

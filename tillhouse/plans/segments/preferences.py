@@ -51,8 +51,10 @@ def redistribute(counts: DataFrame, segment: Sequence[str], paths: DataFrame) ->
     reach = lookup_join(broad, tree, ["main_category"], "left").selectExpr(
         "label", "coalesce(leaf, closest_leaf) AS leaf", "if(leaf IS NULL, 1, n_leaves) AS n_shares"
     )
-    reached = lookup_join(chosen, reach, ["label"]).groupBy(*segment, "leaf").agg(
-        F.expr("max_by(share / n_shares, label) AS weight")
+    reached = (
+        lookup_join(chosen, reach, ["label"])
+        .groupBy(*segment, "leaf")
+        .agg(F.expr("max_by(share / n_shares, label) AS weight"))
     )
     everything = all_leaves.with_pages(chosen.select(*segment).distinct()).select(*segment, F.inline("page"))
     weights = everything.join(reached, [*segment, "leaf"], "left").fillna({"weight": UNREACHED_WEIGHT})

@@ -50,12 +50,16 @@ def customer_budget_density(spark: SparkSession, data_dir: str, seed: int = DEFA
     bought = purchases(read_table(spark, data_dir, "run_transactions")).dropna(
         subset=[*CUSTOMER_KEY, "category", "amount"]
     )
-    customers = bought.where(F.col("cust_type").isin(*CUSTOMER_TYPES.values())).groupBy(*CUSTOMER_KEY).agg(
-        F.count("*").alias("n_purchases"),
-        F.avg("amount").alias("mean_value"),
-        scott_bandwidth(F.count("*"), F.stddev_samp("amount")).alias("bandwidth"),
-        F.min_by("amount", uniform(f"{seed}:purchase", "transaction_id")).alias("picked"),
-        F.count_distinct("category").alias("n_categories"),
+    customers = (
+        bought.where(F.col("cust_type").isin(*CUSTOMER_TYPES.values()))
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            F.count("*").alias("n_purchases"),
+            F.avg("amount").alias("mean_value"),
+            scott_bandwidth(F.count("*"), F.stddev_samp("amount")).alias("bandwidth"),
+            F.min_by("amount", uniform(f"{seed}:purchase", "transaction_id")).alias("picked"),
+            F.count_distinct("category").alias("n_categories"),
+        )
     )
     budget = F.col("picked") + F.col("bandwidth") * normal(seed, *CUSTOMER_KEY)
     established = customers.where(F.col("n_categories") >= MIN_BUDGET_CATEGORIES)

@@ -31,10 +31,14 @@ def _read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, shopping days, basket size and average total of each customer derived from the invoices."""
-    invoices = _read(spark, data_dir).dropna(subset=INVOICE_CUSTOMER).select(
-        "invoice_id", *INVOICE_CUSTOMER, "total", leading_date("dtme").alias("day"), plain_decimal(
-            "quantity"
-        ).alias("items")
+    invoices = (
+        _read(spark, data_dir)
+        .dropna(subset=INVOICE_CUSTOMER)
+        .select(
+            "invoice_id", *INVOICE_CUSTOMER, "total", leading_date("dtme").alias("day"), plain_decimal(
+                "quantity"
+            ).alias("items")
+        )
     )
     figures = {
         "n_invoices": F.count("*"),
@@ -42,8 +46,10 @@ def invoice_customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
         "avg_basket_size": F.avg("items"),
         "avg_total": F.avg("total"),
     }
-    customers = invoices.distinct().groupBy(*INVOICE_CUSTOMER).agg(
-        *(figure.alias(name) for name, figure in figures.items())
+    customers = (
+        invoices.distinct()
+        .groupBy(*INVOICE_CUSTOMER)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
     return number_rows(customers, INVOICE_CUSTOMER, "customer_id").select("customer_id", *figures)
 

@@ -41,14 +41,18 @@ def _known(purchases: DataFrame) -> DataFrame:
 
 def profiles(purchases: DataFrame) -> DataFrame:
     """One row per shopper: activity, spend in dollars, and demographics decoded from all their rows."""
-    shoppers = _known(blank_baselines(purchases, ["occupation", "age"])).groupBy("user_id").agg(
-        F.count("*").alias("n_purchases"),
-        F.log1p(F.count("*")).alias("log_purchases"),
-        to_usd(total("purchase")).alias("total_usd"),
-        F.expr("if(any(gender = 'M'), 'Male', 'Female') AS gender"),
-        F.expr("if(any(marital_status = 1), 'Married', 'Single') AS marital_status"),
-        first_set_value("occupation", BASELINE_OCCUPATION).alias("occupation"),
-        first_set_value("age", BASELINE_AGE_BAND).alias("age_band"),
+    shoppers = (
+        _known(blank_baselines(purchases, ["occupation", "age"]))
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_purchases"),
+            F.log1p(F.count("*")).alias("log_purchases"),
+            to_usd(total("purchase")).alias("total_usd"),
+            F.expr("if(any(gender = 'M'), 'Male', 'Female') AS gender"),
+            F.expr("if(any(marital_status = 1), 'Married', 'Single') AS marital_status"),
+            first_set_value("occupation", BASELINE_OCCUPATION).alias("occupation"),
+            first_set_value("age", BASELINE_AGE_BAND).alias("age_band"),
+        )
     )
     low, high = age_range("age_band")
     return shoppers.withColumns({"age_low": low, "age_high": high})
@@ -61,8 +65,10 @@ def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupations ranked by the average total spend of their shoppers."""
-    occupations = profiles(_read(spark, data_dir)).groupBy("occupation").agg(
-        F.count("*").alias("n_users"), F.avg("total_usd").alias("mean_spend_usd")
+    occupations = (
+        profiles(_read(spark, data_dir))
+        .groupBy("occupation")
+        .agg(F.count("*").alias("n_users"), F.avg("total_usd").alias("mean_spend_usd"))
     )
     order = Window.orderBy(F.round("mean_spend_usd", 6).desc(), "occupation")
     return occupations.withColumn("list_rank", F.row_number().over(order))
@@ -70,10 +76,15 @@ def occupation_mean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, total and average dollars per category code."""
-    return _read(spark, data_dir).where("product_category IS NOT NULL").groupBy("product_category").agg(
-        F.count("*").alias("n_purchases"),
-        to_usd(total("purchase")).alias("total_usd"),
-        to_usd(F.avg("purchase")).alias("avg_usd"),
+    return (
+        _read(spark, data_dir)
+        .where("product_category IS NOT NULL")
+        .groupBy("product_category")
+        .agg(
+            F.count("*").alias("n_purchases"),
+            to_usd(total("purchase")).alias("total_usd"),
+            to_usd(F.avg("purchase")).alias("avg_usd"),
+        )
     )
 
 
@@ -93,8 +104,10 @@ def shopper_demographic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How purchases and shoppers divide over the values of each attribute."""
     purchases = _read(spark, data_dir)
     all_rows, all_users = purchases.agg(F.count("*")).scalar(), purchases.agg(F.count_distinct("user_id")).scalar()
-    counts = melt(purchases, ["user_id"], SHOPPER_ATTRIBUTES).groupBy("attribute", "value").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+    counts = (
+        melt(purchases, ["user_id"], SHOPPER_ATTRIBUTES)
+        .groupBy("attribute", "value")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
     )
     return counts.select(
         "attribute",

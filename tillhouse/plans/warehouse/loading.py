@@ -17,7 +17,7 @@ from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.versions import highest_key, unseen, upsert
-from tillhouse.plans.runs.export import export_runs, folders_for
+from tillhouse.plans.runs.export import unpack_runs
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, select_deliveries
 from tillhouse.sources.run_folders import RunFolders
 from tillhouse.sources.store import TableStore
@@ -31,6 +31,7 @@ WAREHOUSE_KEYS = {
     "transactions": "transaction_id",
 }
 PRODUCT_ATTRIBUTES = ["category", "unit_price", "stock", "lead_days", "ordering_cost", "holding_cost_per_unit", "eoq"]
+REQUIRED_OF_PRODUCTS = ["category", "unit_price"]
 
 
 def _delivered(store: TableStore, batch: Runs, file: str) -> DataFrame | None:
@@ -51,9 +52,7 @@ def merge_products(store: TableStore, batch: Runs) -> None:
     rows = _delivered(store, batch, "products")
     if rows is None:
         return
-    reason = F.when(F.col("category").isNull(), "missing_category").when(
-        F.col("unit_price").isNull(), "missing_unit_price"
-    )
+    reason = F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED_OF_PRODUCTS))
     accepted = rows.where(reason.isNull()).select("product_id", *PRODUCT_ATTRIBUTES, "run_id", "run_at")
     rejected = rows.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
     merged = upsert(store.get("products"), accepted, ["product_id"])
@@ -84,11 +83,9 @@ def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame)
         numbered = number_rows(customers, arrival, "customer_id")
     else:
         ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
-        newcomers = customers.join(ids, CUSTOMER_KEY, "left_anti")
         first_free = highest_key(lookup, "customer_id") + 1
-        numbered = customers.join(ids, CUSTOMER_KEY).unionByName(
-            number_rows(newcomers, arrival, "customer_id", first_free)
-        )
+        newcomers = number_rows(customers.join(ids, CUSTOMER_KEY, "left_anti"), arrival, "customer_id", first_free)
+        numbered = customers.join(ids, CUSTOMER_KEY).unionByName(newcomers)
     return numbered.selectExpr(
         "customer_id",
         "if(cust_type = 'Cust1', unique_id, NULL) AS cust1_id",
@@ -152,7 +149,7 @@ def append_transactions(store: TableStore, batch: Runs, in_run_order: bool) -> i
     keyed = screened.withColumn("rejected_at", F.expr("if(reason IS NULL, NULL, created_at)"))
     stored = store.get("transactions")
     taken = None if stored is None else stored.withColumn("rejected_at", F.lit(None).cast("timestamp_ntz"))
-    fresh = unseen(taken, keyed, ["transaction_id", "rejected_at"], "created_at").drop("rejected_at")
+    fresh = unseen(taken, keyed, ["transaction_id", "rejected_at"], "created_at", ids=rows).drop("rejected_at")
     added = store.write_screened("transactions", fresh, "reason", append=True, evidence=["raw_date"])
     return highest_key(added, "transaction_id")
 
@@ -164,27 +161,34 @@ def _load(store: TableStore, batch: Runs, in_run_order: bool, **notes: object) -
 
 
 def load_new_runs(store: TableStore, runs: Runs) -> list[str]:
-    """Load those of the runs that the warehouse doesn't have yet, and return their times."""
-    loaded = set(store.notes.get("loaded_runs", []))
-    pending = [delivery for delivery in list_deliveries(runs) if delivery.run_at not in loaded]
-    times = {delivery.run_at for delivery in pending}
+    """Load the run files that the warehouse doesn't have yet, and return the times of their runs."""
+    loaded = set(store.notes.get("loaded_files", []))
+    offered = {f"{delivery.run_at} {delivery.file}": delivery for delivery in list_deliveries(runs)}
+    pending = [delivery for name, delivery in offered.items() if name not in loaded]
     if pending or "transactions" not in store:
-        _load(store, select_deliveries(runs, pending), in_run_order=True, loaded_runs=sorted(loaded | times))
-    return sorted(times)
+        _load(store, select_deliveries(runs, pending), in_run_order=True, loaded_files=sorted(loaded | set(offered)))
+    return sorted({delivery.run_at for delivery in pending})
+
+
+def _read_folder_file(folders: RunFolders, file: str, days: list[str]) -> DataFrame:
+    """A file's rows. One without an id stops the load; without a run time, the folder's day stands in."""
+    key = RUN_KEYS[file]
+    completed = {
+        key: F.coalesce(key, F.raise_error(F.lit(f"A row of the {file} file has no {key}."))),
+        "run_at": F.expr("coalesce(run_at, run_day::timestamp_ntz)"),
+    }
+    return folders.read(file, run_schema(file), days).withColumns(completed).drop("run_day")
 
 
 def load_newest_folder(spark: SparkSession, runs_dir: str, warehouse_dir: str | None = None) -> TableStore:
     """Make the newest run folder the warehouse's whole content. The note ``folder_day`` tells which it was."""
-    folders = RunFolders(spark, runs_dir)
-    days = folders.days()[-1:]
-    batch = {}
-    for file in RUN_KEYS:
-        rows = folders.read(file, run_schema(file), days).dropna(subset=[RUN_KEYS[file]])
-        # Files need not say when their run was written; then the folder's day stands in.
-        batch[file] = rows.withColumn("run_at", F.expr("coalesce(run_at, run_day::timestamp_ntz)")).drop("run_day")
-    store = TableStore(spark, warehouse_dir)
+    folders, store = RunFolders(spark, runs_dir), TableStore(spark, warehouse_dir)
+    newest = folders.days()[-1:]
+    if store.version and not newest:
+        raise FileNotFoundError(f"{runs_dir} has no run folder; the warehouse is left as it is.")
     store.start_over()
-    _load(store, batch, in_run_order=False, folder_day=dt.date.fromisoformat(days[0]).isoformat() if days else None)
+    batch = {file: _read_folder_file(folders, file, newest) for file in RUN_KEYS}
+    _load(store, batch, in_run_order=False, folder_day=str(dt.date.fromisoformat(newest[0])) if newest else None)
     return store
 
 
@@ -199,18 +203,20 @@ def verify_tables(store: TableStore, names: Sequence[str] = tuple(WAREHOUSE_KEYS
         rows.append(store[name].selectExpr(f"'{name}' AS table_name", f"{natural_id} AS id", "true AS stored"))
         if f"rejected_{name}" in store:
             rows.append(store[f"rejected_{name}"].selectExpr(f"'{name}' AS table_name", "false AS stored"))
-    return union_all(rows).groupBy("table_name").agg(
-        F.expr("count_if(stored) AS row_count"),
-        F.expr("count_if(NOT stored) AS rejected_count"),
-        F.expr("if(table_name = 'customers_lookup', NULL, coalesce(max(id), 0)) AS max_id"),
+    return (
+        union_all(rows)
+        .groupBy("table_name")
+        .agg(
+            F.expr("count_if(stored) AS row_count"),
+            F.expr("count_if(NOT stored) AS rejected_count"),
+            F.expr("if(table_name = 'customers_lookup', NULL, coalesce(max(id), 0)) AS max_id"),
+        )
     )
 
 
 def warehouse_load_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the runs, load the newest folder into a fresh warehouse, and verify its five tables."""
-    folders = folders_for(spark)
-    export_runs(read_runs(spark, data_dir), folders)
-    warehouse = load_newest_folder(spark, folders.root.path, output_dir)
+    warehouse = load_newest_folder(spark, unpack_runs(spark, data_dir), output_dir)
     return verify_tables(TableStore(spark, warehouse.root))
 
 

@@ -8,12 +8,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.execution import new_folder
-from tillhouse.plans.runs.export import export_runs, folders_for
+from tillhouse.plans.runs.export import unpack_runs
 from tillhouse.plans.warehouse.loading import load_newest_folder
 from tillhouse.plans.warehouse.star import build_star
 from tillhouse.sources.files import Location, exclusive_lease
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_runs
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +59,5 @@ def refresh_warehouse(
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the runs and refresh the warehouse from the newest folder; one test result per model."""
-    folders = folders_for(spark)
-    export_runs(read_runs(spark, data_dir), folders)
-    report = refresh_warehouse(spark, folders.root.path, output_dir or new_folder(spark, "refresh"))
+    report = refresh_warehouse(spark, unpack_runs(spark, data_dir), output_dir or new_folder(spark, "refresh"))
     return report.select("model", "row_count", "failing_rows", "status")

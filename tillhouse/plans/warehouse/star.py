@@ -65,16 +65,20 @@ def stage_transactions(transactions: DataFrame) -> DataFrame:
 
 def customer_dimension(lookup: DataFrame, loaded_at: Column) -> DataFrame:
     """One row per customer of either type. The lookup knows when each appeared, so no join is needed."""
-    return stage_lookup(lookup).selectExpr(
-        "if(cust1_id IS NULL, 'cust2', 'cust1') AS source_system",
-        "coalesce(cust1_id, cust2_id) AS unique_id",
-        "customer_id",
-        "cust1_id",
-        "cust2_id",
-        "segment_id",
-        "run_id",
-        "created_at AS signup_date",
-    ).withColumn("record_loaded_at", loaded_at)
+    return (
+        stage_lookup(lookup)
+        .selectExpr(
+            "if(cust1_id IS NULL, 'cust2', 'cust1') AS source_system",
+            "coalesce(cust1_id, cust2_id) AS unique_id",
+            "customer_id",
+            "cust1_id",
+            "cust2_id",
+            "segment_id",
+            "run_id",
+            "created_at AS signup_date",
+        )
+        .withColumn("record_loaded_at", loaded_at)
+    )
 
 
 def customer_extension(warehouse: Warehouse, file: str) -> DataFrame:
