@@ -88,7 +88,11 @@ def test_similarities_count_characters_not_bytes(check):
     schema = "a string, b string"
     check(edit_similarity, {("crème", "creme"): 0.8, ("", ""): 0.0, ("a", ""): 0.0}, schema)
     cases = {("kite", "big kite"): 100, ("a puzzle box", "puzzel"): 67, ("abcdefgh", "abcdexyz"): 63, ("", "a"): 0}
-    check(partial_similarity, cases, schema)
+    check(partial_similarity, cases | {("?a", "x😀a"): 50, ("a\nb", "xa\nc"): 67}, schema)
+
+
+def test_a_match_at_the_end_of_a_very_long_text_is_found(check):
+    check(partial_similarity, {("zé " * 100_000 + "mackarel", "mackerel"): 88}, "a string, b string")
 
 
 def test_hashed_random_numbers_follow_their_distributions(spark):

@@ -149,7 +149,7 @@ def _partial_score(left: str, right: str) -> int:
 @pytest.mark.parametrize("at_least", [60, 81, 100])
 def test_similar_pairs_misses_none_of_all_pairs(spark, at_least):
     chance = random.Random(3)
-    labels, targets = ({"".join(chance.choices("abé", k=chance.randint(1, 18))) for _ in range(50)} for _ in range(2))
+    labels, targets = ({"".join(chance.choices("aé𝒷", k=chance.randint(1, 18))) for _ in range(50)} for _ in range(2))
     found = similar_pairs(
         local_frame(spark, [(label,) for label in labels], "label string"),
         local_frame(spark, [(target,) for target in targets], "target string"),

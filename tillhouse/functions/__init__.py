@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, safe for dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that refers to a costly value many times, while the value is computed only once."""
+    return F.transform(F.array(value), expression)[0]

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions import using
+
 
 def edit_similarity(left: Column, right: Column) -> Column:
     """1 minus the edit distance over the longer length; 0 if both texts are empty."""
@@ -12,6 +14,15 @@ def edit_similarity(left: Column, right: Column) -> Column:
     return F.when(longer > 0, 1 - F.levenshtein(left, right) / longer).otherwise(0.0)
 
 
+def _stretches(text: Column, width: Column) -> Column:
+    """The distinct runs of ``width`` characters in a text.
+
+    A look-ahead finds them in one pass. ``substr`` would walk from the start for each, in quadratic time.
+    """
+    pattern = F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))."))
+    return F.array_distinct(F.regexp_extract_all(text, pattern, 1))
+
+
 def partial_similarity(left: Column, right: Column) -> Column:
     """How well the shorter text fits somewhere inside the longer one, as a whole percentage.
 
@@ -21,8 +32,7 @@ def partial_similarity(left: Column, right: Column) -> Column:
 
     def fit(short: Column, long: Column) -> Column:
         width = F.length(short)
-        starts = F.sequence(F.lit(1), F.length(long) - width + 1)
-        edits = F.array_min(F.transform(starts, lambda at: F.levenshtein(short, long.substr(at, width))))
+        edits = F.array_min(F.transform(_stretches(long, width), lambda stretch: F.levenshtein(short, stretch)))
         percent = F.floor(((width - edits) * 200 + width) / (width * 2))
         return F.when(width == 0, 0).when(long.contains(short), 100).otherwise(percent)
 
@@ -42,22 +52,21 @@ def telltale_pieces(text: Column, at_least: int) -> Column:
 
     If *e* edits are allowed and the text is cut into *e* + 1 pieces, one piece remains untouched.
     """
-    length = F.length(text).cast("bigint")
-    count = F.floor(length * _edits_per_200(at_least) / 200) + 1
 
-    def piece(number: Column) -> Column:
-        start, end = F.floor(length * number / count), F.floor(length * (number + 1) / count)
-        return text.substr((start + 1).cast("int"), (end - start).cast("int"))
+    def cut(characters: Column) -> Column:
+        length = F.size(characters).cast("bigint")
+        count = F.floor(length * _edits_per_200(at_least) / 200) + 1
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), piece))
+        def piece(number: Column) -> Column:
+            start, end = (F.floor(length * edge / count).cast("int") for edge in (number, number + 1))
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
 
+        return F.array_distinct(F.transform(F.sequence(F.lit(0), count - 1), piece))
 
-def possible_pieces(text: Column, at_least: int) -> Column:
-    """Every stretch of a non-empty text that could be a telltale piece of another."""
-    length = F.length(text)
-    widths = F.sequence(F.lit(1), F.least(length, F.lit(math.ceil(200 / _edits_per_200(at_least)))))
+    return using(F.split(text, ""), cut)
 
-    def stretches(width: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), length - width + 1), lambda start: text.substr(start, width))
 
-    return F.array_distinct(F.flatten(F.transform(widths, stretches)))
+def possible_pieces(text: Column, at_least: int) -> Column:
+    """Every stretch of a non-empty text that could be a telltale piece of another."""
+    widths = F.sequence(F.lit(1), F.lit(math.ceil(200 / _edits_per_200(at_least))))
+    return F.flatten(F.transform(widths, lambda width: _stretches(text, width)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions import ColumnOrName, as_column, using
 
 # The vote keys of a listing's rating literal and the stars that each stands for.
 STARS = {"five_stars": 5, "four_stars": 4, "three_stars": 3, "two_stars": 2, "one_star": 1}
@@ -51,9 +51,7 @@ def mean_rating(text: ColumnOrName) -> Column:
         voters = F.aggregate(F.array_compact(F.map_values(votes)), F.lit(0.0), lambda a, b: a + b)
         return F.try_divide(stars, voters)
 
-    # Passing the literal through a one-element array parses it once instead of once per key.
-    rating = F.transform(F.array(_literal(text, "map<string,double>", "}")), weighted_mean)[0]
-    return F.coalesce(rating, F.lit(0.0))
+    return F.coalesce(using(_literal(text, "map<string,double>", "}"), weighted_mean), F.lit(0.0))
 
 
 def age_range(band: ColumnOrName) -> tuple[Column, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.execution import new_folder
+from tillhouse.execution import new_folder, parallelism
 from tillhouse.functions.dates import purchase_date
 from tillhouse.session import default_settings
 from tillhouse.streaming.inbox import replay_archive, start
@@ -39,8 +39,9 @@ def start_feed(
 ) -> StreamingQuery:
     """Append the purchases after the cursor to the Parquet folder ``<output_dir>/feed``."""
     writer = after_cursor(arrivals, start_date, cursor).writeStream.format("parquet")
-    # A query copies the session's settings when it starts.
-    with default_settings(arrivals.sparkSession, STATE_ON_DISK):
+    # A query copies the session's settings when it starts. It keeps one state store per shuffle partition.
+    spark = arrivals.sparkSession
+    with default_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
         return start(writer.option("path", f"{output_dir}/feed"), output_dir, interval)
 
 
