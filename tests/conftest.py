@@ -6,15 +6,16 @@ import pytest
 from tests.odd_tables import odd_tables, write_tables
 from tillhouse.session import build_local_session
 
+SETTINGS = {
+    # Any join that loses its condition and would pair all rows fails the test that runs it.
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.driver.memory": "4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # Tiny inputs never repay the optimizing JIT compiler.
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_local_session(settings=settings)
+    session = build_local_session(settings=SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,7 +16,7 @@ from tillhouse.execution import concurrently, local_frame, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.versions import highest_key, unseen, upsert
+from tillhouse.operators.versions import earliest, highest_key, unseen, upsert
 from tillhouse.plans.runs.export import unpack_runs
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, select_deliveries
 from tillhouse.sources.run_folders import RunFolders
@@ -144,7 +144,9 @@ def append_transactions(store: TableStore, batch: Runs, in_run_order: bool) -> i
     rows = _delivered(store, batch, "transactions")
     if rows is None:
         return 0
-    screened = screen_transactions(rows, store["customers_lookup"], store["products"], in_run_order)
+    # Copies of one row compress too well to be recognized as a hot key, so they go before the joins.
+    once = earliest(rows, ["transaction_id", "run_at"])
+    screened = screen_transactions(once, store["customers_lookup"], store["products"], in_run_order)
     # Accepted rows compete for their id. Rejected rows are kept once per delivery and match nothing stored.
     keyed = screened.withColumn("rejected_at", F.expr("if(reason IS NULL, NULL, created_at)"))
     stored = store.get("transactions")
