@@ -151,6 +151,11 @@ def test_restore_refuses_a_newest_folder_that_is_incomplete(spark, tmp_path, met
         restore_checkpoint(spark, str(tmp_path))
 
 
+def test_history_export_refuses_an_empty_archive(spark, empty_dir):
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        checkpoint_history_export(spark, empty_dir)
+
+
 def test_history_export_writes_a_run_and_the_next_free_id(spark, sample_dir, tmp_path):
     exported = checkpoint_history_export(spark, sample_dir, str(tmp_path))
     run_id, highest = exported.selectExpr("max(run_id)", "max(transaction_id)").first()

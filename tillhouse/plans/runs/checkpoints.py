@@ -187,6 +187,8 @@ def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | Non
 def newest_archived(archived_lines: DataFrame) -> tuple[Checkpoint, DataFrame]:
     """The checkpoint to restart from in a table of archived lines, and its lines."""
     run_ts = archived_lines.agg(F.max("run_ts")).first()[0]
+    if run_ts is None:
+        raise FileNotFoundError("The archive holds no checkpoint.")
     folder = archived_lines.where(F.col("run_ts") == run_ts)
     checkpoint = choose_checkpoint(folder.where(F.col("file_name") == METADATA_FILE), run_ts)
     lines = folder.where(F.col("file_name") == checkpoint.file_name)
