@@ -1,29 +1,33 @@
 """Connected components of a graph."""
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import collect_if_small, local_frame, materialize
+from tillhouse.execution import materialize
 from tillhouse.operators.joins import lookup_join
 
-LOCAL_EDGES = 100_000
+LOCAL_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """For every ``node`` of the edges ``(a, b)`` its ``component``, named after its lowest node.
 
     While the graph is large, each node merges into its closed neighbourhood's lowest hash, which removes a
-    constant share of the nodes per pass even on long chains. At most ``local_edges`` are resolved locally.
+    constant share of the nodes per pass even on long chains. One task resolves the last ``local_edges``.
     """
-    edges, merges = edges.select("a", "b").distinct(), []
-    while (remaining := collect_if_small(edges, local_edges)) is None:
+    edges, merges = materialize(edges.select("a", "b").distinct()), []
+    while edges.count() > local_edges:
         merged = materialize(_merge_targets(edges, salt=len(merges)))
         merges.append(merged)
         for end in ("a", "b"):
             edges = lookup_join(edges, merged.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
         edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = local_frame(edges.sparkSession, _lowest_reachable(remaining).items(), "node bigint, component bigint")
+    labels = materialize(edges.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint"))
     if not merges:
         return labels
     for merged in reversed(merges):
@@ -38,16 +42,20 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     return neighbours.groupBy("node").agg(F.min_by("neighbour", F.xxhash64(F.lit(salt), "neighbour")).alias("into"))
 
 
-def _lowest_reachable(edges: list[Row]) -> dict[int, int]:
-    parent: dict[int, int] = {}
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if ends:
+        nodes, positions = np.unique(np.concatenate(ends).astype(np.int64).ravel(), return_inverse=True)
+        roots = unite(np.arange(len(nodes)), positions[0::2], positions[1::2])
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for a, b in edges:
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    return {node: root(node) for node in parent}
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest position connected to each position, the same after linking every ``a[i]`` with ``b[i]``."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
