@@ -21,7 +21,7 @@ def _generic_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

@@ -22,8 +22,8 @@ from tillhouse.sources.store import TableStore
 class Rule:
     """A Java pattern, matched leftmost and without overlap. It must not match the empty text.
 
-    ``secret_group`` is the part to hide, and must end where the match ends. A match counts only if that part has
-    at least ``min_length`` characters.
+    ``secret_group`` is the secret itself, whose span is reported; it must end where the match ends. A match counts
+    only if the secret has at least ``min_length`` characters.
     """
 
     kind: str
@@ -37,8 +37,9 @@ class Rule:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", _ASSIGNMENT, secret_group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -46,7 +47,7 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}(-----END [A-Z ]{1,40}-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Rule("service_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}"),
-    Rule("url_password", r"://[^\s/:@]++:([^\s/@\[\]]++)(?=@)", 1, 4),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@\[\]]++)(?=@)", secret_group=1, min_length=4),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
@@ -59,10 +60,10 @@ _SCANS = "scans"
 def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every row, whatever path and version its columns name, with the ``findings`` in its ``text``.
 
-    A finding has ``start`` and ``end`` (code points from 0, end exclusive), ``rule`` (its place in ``rules``),
-    ``kind`` and ``secret_start``; the array is ordered by start, then rule. Null, empty and clean texts have an
-    empty array. Only the pairs of blob and rule version that the ledger in ``ledger_dir`` lacks are scanned, and are
-    then added to it, all or none. Without a folder the ledger lasts as long as the application.
+    A finding has the secret's ``start`` and ``end`` (code points from 0, end exclusive), its ``rule`` (a place in
+    ``rules``) and its ``kind``; the array is ordered by start, then rule. Null, empty and clean texts have an empty
+    array. Only the pairs of blob and rule version that the ledger in ``ledger_dir`` lacks are scanned, and are then
+    added to it, all or none. Without a folder the ledger lasts as long as the application.
     """
     spark = versions.sparkSession
     ledger = TableStore(spark, ledger_dir or scratch_folder(spark, "ledger"))
@@ -115,10 +116,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ledger's rows for some blobs. A match ends at the sum of all matches and gaps up to it."""
     steps = blobs.select("blob_id", "rule_versions", F.inline_outer(F.concat(*map(_steps, dict.fromkeys(rules)))))
     so_far = Window.partitionBy("blob_id", "version").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.col("end")
-    span = F.struct(
-        "version", (end - F.col("length")).alias("start"), (end - F.col("secret")).alias("secret_start"), end
-    )
+    span = F.struct("version", (F.col("end") - F.col("secret")).alias("start"), "end")
     return (
         steps.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .groupBy("blob_id", "rule_versions")
@@ -153,7 +151,7 @@ def _findings_by_blob(scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """What the given rules found; the spans of rules that are no longer in use stay in the ledger."""
     rule = (F.array_position(_versions(rules), F.col("version")) - 1).cast("int")
     kind = F.get(literal_array([rule.kind for rule in rules], "string"), "rule").alias("kind")
-    finding = F.struct("start", "rule", kind, "secret_start", "end")
+    finding = F.struct("start", "rule", kind, "end")
     spans = scans.select("blob_id", F.inline("spans")).withColumn("rule", rule).where("rule >= 0")
     return spans.groupBy("blob_id").agg(F.array_sort(F.collect_list(finding)).alias("findings"))
 
@@ -161,7 +159,7 @@ def _findings_by_blob(scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _redacted(placeholder: str) -> Column:
     """With starts and ends sorted apart, what no secret covers lies between an end and the following start."""
     ends = F.array_prepend(F.array_sort("findings.end"), 0).cast("array<int>")
-    starts = F.concat(F.array_sort("findings.secret_start").cast("array<int>"), F.array(F.length("text")))
+    starts = F.concat(F.array_sort("findings.start").cast("array<int>"), F.array(F.length("text")))
 
     def joined(characters: Column) -> Column:
         def between(end: Column, start: Column) -> Column:
