@@ -4,17 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.functions.money import USD_RATE
-from tillhouse.operators import kmeans
-from tillhouse.operators.importance import feature_importance
+from tillhouse.operators.importance import Boosting, feature_importance
 from tillhouse.operators.kmeans import FeatureSpace
 from tillhouse.plans.catalog.sql import CATEGORY_PRICES
 from tillhouse.plans.exploration import clusters
 from tillhouse.plans.exploration.importance import invoice_total_importance, purchase_feature_importance
 from tillhouse.plans.segments.models import invoice_segment_model, learn_segments, shopper_segment_model
 from tillhouse.plans.segments.preferences import redistribute, segment_preference_model
+from tillhouse.plans.shoppers.invoices import CALENDAR_ATTRIBUTES, INVOICE_ATTRIBUTES
 from tillhouse.plans.shoppers.purchases import SHOPPER_ATTRIBUTES
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
@@ -74,8 +75,13 @@ def test_shopper_segments_are_near_the_best_split_and_stored(spark, data_dir, tm
     assert (store["centres"].count(), store["column_classes"].count()) == (5, 11)
 
 
-def test_invoice_segments_add_up_to_the_table(spark, data_dir):
-    invoices, model = _table(data_dir, "commerce_invoices"), invoice_segment_model(spark, data_dir).toPandas()
+def test_invoice_segments_are_true_clusters_and_add_up_to_the_table(spark, data_dir, tmp_path):
+    invoices = _table(data_dir, "commerce_invoices")
+    model = invoice_segment_model(spark, data_dir, str(tmp_path)).toPandas()
+    members = TableStore(spark, str(tmp_path))["members"].toPandas()
+    flags = pd.get_dummies(members[[*INVOICE_ATTRIBUTES, "quantity", *CALENDAR_ATTRIBUTES]], dtype=float)
+    amounts = members[["unit_price", "rating"]]
+    _check_clusters(np.hstack([flags, amounts.fillna(amounts.mean())]), members.segment_id.to_numpy(), 5)
     segments = model.drop_duplicates("segment_id")
     assert segments.segment_share.sum() == pytest.approx(1)
     assert segments.segment_share @ segments.mean_unit_price == pytest.approx(invoices.unit_price.mean())
@@ -114,13 +120,12 @@ def test_elbow_costs_fall_and_can_be_recomputed_from_the_stored_centres(spark, d
     assert curve.inertia.iloc[-1] < curve.inertia.iloc[0]
     stored = TableStore(spark, str(tmp_path))["centres"].collect()
     for k, inertia in zip(curve.k, curve.inertia, strict=True):
-        centres = np.array([[row.centre[name] for name in features] for row in stored if row.k == k])
+        centres = np.array([[row.centre.get(name, 0) for name in features] for row in stored if row.k == k])
         assert len(centres) == k
         assert _squared_distances(features.to_numpy(), centres).min(axis=1).sum() == pytest.approx(inertia)
 
 
-def test_a_lone_outlier_among_many_points_gets_its_own_cluster_however_rows_are_split(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MAX_COLLECTED_TALLIES", 2)
+def test_a_lone_outlier_among_many_points_gets_its_own_cluster_however_rows_are_split(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id = 77, 1e9, id % 2 * 1000 + id / 1e4) AS amount")
     labelled = []
     for split in (rows, rows.repartition(7)):
@@ -131,6 +136,39 @@ def test_a_lone_outlier_among_many_points_gets_its_own_cluster_however_rows_are_
     assert_same_table(*labelled)
 
 
+def test_the_centres_of_many_points_are_the_means_of_all_their_rows(spark):
+    rows = spark.range(60_000).selectExpr("id % 7 AS kind", "sqrt(id) AS amount")
+    space = FeatureSpace(rows, ["kind"], ["amount"])
+    found = space.cluster(3, seed=1, tolerance=0)
+    means = space.assign(rows, found, "cluster").groupBy("cluster").avg("amount")
+    assert found.centres.numbers[:, 0] == pytest.approx([mean for _, mean in tuples(means)], rel=1e-9)
+
+
+def test_an_attribute_of_free_text_keeps_the_centres_sparse(spark):
+    rows = spark.range(110_000).selectExpr("string(id) AS label", "id % 2 * 100D AS amount")
+    found = FeatureSpace(rows, ["label"], ["amount"]).cluster(2, seed=1)
+    assert (found.sizes, len(found.centres.shares)) == ([55_000, 55_000], 110_000)
+
+
+def test_invoice_elbow_states_each_centres_rows_and_cost_and_leaves_little_to_gain(spark, data_dir):
+    invoices = _table(data_dir, "commerce_invoices")
+    quantity = invoices.quantity.where(invoices.quantity.str.fullmatch(r"-?[0-9]+(\.[0-9]+)?")).astype("Float64")
+    amounts = pd.concat([invoices.unit_price, quantity, invoices.rating], axis=1)
+    flags = pd.get_dummies(invoices[INVOICE_ATTRIBUTES], drop_first=True, dtype=float)
+    points = np.hstack([amounts.fillna(amounts.mean()).to_numpy(float), flags])
+    curve = clusters.invoice_elbow(spark, data_dir).toPandas()
+    assert curve.groupby("k").size().to_dict() == {k: k for k in range(2, 50)}
+    for _, own in curve.groupby("k"):
+        distances = _squared_distances(points, np.stack(own.centre))
+        labels = distances.argmin(axis=1)
+        assert np.bincount(labels).tolist() == own.n_rows.tolist()
+        assert np.allclose(own.inertia, distances.min(axis=1).sum())
+        around_means = ((points - pd.DataFrame(points).groupby(labels).transform("mean")) ** 2).sum().sum()
+        assert around_means >= 0.995 * own.inertia.max()
+    costs = curve.groupby("k").inertia.max()
+    assert (costs <= 1.2 * costs.cummin()).all()
+
+
 def test_fewer_distinct_points_than_clusters_cost_nothing(spark):
     found = FeatureSpace(
         local_frame(spark, [("a",), ("a",), ("b",), (None,)], "name string"), ["name"]
@@ -203,3 +241,20 @@ def test_purchase_importances_cover_every_indicator_and_beat_the_mean(spark, dat
 def test_invoice_importances_count_each_invoice_once(spark, odd_dir):
     totals = _table(odd_dir, "commerce_invoices").drop_duplicates("invoice_id").total
     assert invoice_total_importance(spark, odd_dir).first().baseline_rmse == pytest.approx(totals.std(ddof=0))
+
+
+def test_a_planted_cause_of_invoice_totals_comes_first(spark, tmp_path):
+    invoices = [
+        {"invoice_id": str(n), "branch": "ABC"[n % 3], "gender": "FM"[n % 2], "total": 50.0 * (n % 3 == 2) + n % 7}
+        for n in range(210)
+    ]
+    found = invoice_total_importance(spark, write_tables(tmp_path, {"commerce_invoices": invoices}))
+    assert tuples(found.where("list_rank = 1"), "feature", "importance") == [("branch_C", pytest.approx(1))]
+
+
+def test_boosting_goes_on_while_trees_still_gain(spark):
+    bits = {f"bit{place}": f"nullif(shiftright(id, {place}) % 2, 0)" for place in range(10)}
+    rows = spark.range(1024).selectExpr(*bits.values(), "double(bit_count(id))").toDF(*bits, "target").coalesce(1)
+    found = feature_importance(rows, list(bits), "target", 1, Boosting(max_depth=1, learning_rate=1)).toPandas()
+    assert found.importance.tolist() == pytest.approx([0.1] * 10)
+    assert found.model_rmse[0] == pytest.approx(0, abs=1e-6)

@@ -1,5 +1,6 @@
 """Estimated distinct counts, and shopper features in wide form."""
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, run_sql
 from tillhouse.functions import quoted
 from tillhouse.operators.profiling import estimate_distinct
@@ -35,3 +36,10 @@ def test_the_indicator_matrix_holds_the_chosen_sums_under_distinct_names(spark,
     ).where("n_rows > 0")
     expected = run_sql(f"FROM ({SHOPPER_INDICATOR_SUMS}) WHERE feature LIKE 'gender%'", odd_dir)
     assert_same_table(cells.selectExpr("user_id", "replace(name, '#') AS feature", "n_rows"), expected)
+
+
+def test_the_wide_table_is_delivered_with_thousands_of_indicators(spark, tmp_path):
+    rows = [{"row_id": code, "user_id": code % 2, "product_category": code} for code in range(2501)]
+    matrix = shopper_indicator_matrix(spark, write_tables(tmp_path, {"shopper_purchases": rows})).toPandas()
+    assert list(matrix.columns) == ["user_id", *(f"product_category_{code}" for code in range(1, 2501))]
+    assert matrix.sort_values("user_id").to_numpy().tolist() == [[0, *[0, 1] * 1250], [1, *[1, 0] * 1250]]

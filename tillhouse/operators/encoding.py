@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillhouse.execution import collect_if_small, literal_array, local_frame
+from tillhouse.execution import collect_if_small, computed_once, literal_array, local_frame
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.reshaping import melt
 
 # Up to this many indicators are looked up in constants; more are joined.
 INLINE_INDICATORS = 1_000
-# A model or a wide table holds something for every indicator, which makes sense only up to a point.
-MAX_MODEL_INDICATORS = 100_000
 
 
 def blank_baselines(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -56,16 +54,15 @@ class Indicators:
             self.table = local_frame(rows.sparkSession, listed, "index int, attribute string, value string")
             self.count = len(listed)
 
+    def features(self) -> DataFrame:
+        """The ``index`` of every indicator and its name as a ``feature``, such as ``occupation_7``."""
+        return self.table.select("index", F.concat_ws("_", "attribute", "value").alias("feature"))
+
     def names(self) -> list[str]:
-        """The feature names, such as ``occupation_7``, in index order."""
-        self.require_model_sized()
+        """The feature names in index order, for a table that has a column for each."""
         listed = self.table.orderBy("index").collect() if self._inline is None else self._inline
         return [f"{row.attribute}_{row.value}" for row in listed]
 
-    def require_model_sized(self) -> None:
-        if self.count > MAX_MODEL_INDICATORS:
-            raise ValueError(f"{self.attributes} have {self.count} values; one of them is not categorical.")
-
     def encode(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the array ``name``: per attribute the index of the row's indicator, or -1 if it sets none."""
         slots = [f"_index{position}" for position in range(len(self.attributes))]
@@ -98,13 +95,14 @@ def indicator_matrix(sums: DataFrame, keys: Sequence[str], features: Sequence[st
     Spark ignores case in column names, so a feature that differs from an earlier one only by case gets a
     ``#`` appended.
     """
-    position = F.array_position(literal_array(features, "string"), F.col("feature"))
-    grouped = sums.withColumn("_position", position).groupBy(*keys)
-    wide = grouped.pivot("_position", list(range(1, len(features) + 1))).agg(F.sum("n_rows"))
+    entries = F.collect_list(F.when(F.col("feature").isNotNull(), F.struct("feature", "n_rows")))
+    gathered = sums.groupBy(*keys).agg(F.map_from_entries(entries).alias("_sums"))
+    in_order = F.transform(literal_array(features, "string"), lambda name: F.coalesce(F.col("_sums")[name], F.lit(0)))
     names, taken = list(keys), {key.lower() for key in keys}
     for feature in features:
         while feature.lower() in taken:
             feature += "#"
         taken.add(feature.lower())
         names.append(feature)
-    return wide.fillna(0, subset=wide.columns[len(keys) :]).toDF(*names)
+    cells = (f"_sums[{position}]" for position in range(len(features)))
+    return computed_once(gathered, "_sums", in_order).selectExpr(*keys, *cells).toDF(*names)

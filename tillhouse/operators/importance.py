@@ -2,28 +2,44 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.execution import local_frame, materialize
 from tillhouse.operators.encoding import Indicators
+from tillhouse.operators.ranking import number_rows
 
-# MLlib fits each tree to twice the residual, so a step of 0.5 takes a tree's whole gain and few trees suffice.
-BOOSTING = {"maxIter": 6, "maxDepth": 6, "stepSize": 0.5}
 
+@dataclass(frozen=True)
+class Boosting:
+    """Trees are added until one lowers the remaining error by less than the share ``min_gain``, or ``max_trees``.
 
-def feature_importance(rows: DataFrame, attributes: Sequence[str], target: str, seed: int) -> DataFrame:
+    Each tree adds ``learning_rate`` times what it predicts of the residual.
+    """
+
+    max_trees: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.6
+    min_gain: float = 0.002
+
+
+def feature_importance(
+    rows: DataFrame, attributes: Sequence[str], target: str, seed: int, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Per indicator ``feature``: its share of the model's gain (``importance``) and its ``list_rank``.
 
     ``baseline_rmse`` is the error of predicting the mean and ``model_rmse`` that of the model, both over the
     rows with a target. Rows with equal attributes are trained on as one weighted row with their mean target,
     which gives the same trees under squared loss.
     """
-    figures = [F.count(target).alias("weight"), F.avg(target).alias("label"), F.var_pop(target).alias("variance")]
+    variance = F.when(F.min(target) < F.max(target), F.var_pop(target)).otherwise(0.0)
+    figures = [F.count(target).alias("weight"), F.avg(target).alias("label"), variance.alias("variance")]
     groups = materialize(rows.groupBy(*attributes).agg(*figures))
     indicators = Indicators(groups, attributes)
     known = groups.where("weight > 0")
@@ -35,30 +51,44 @@ def feature_importance(rows: DataFrame, attributes: Sequence[str], target: str,
 
     gains, errors = np.zeros(indicators.count), (0.0, 0.0)
     if varies:
-        gains, errors = _boost(_with_vectors(known, indicators).withColumn("label", F.col("label") - mean), seed)
-    shares = (gains / (gains.sum() or 1)).round(12).tolist()
-    rmse = [None if within_groups is None else math.sqrt(within_groups + error) for error in errors]
-
-    ranked = sorted(zip(indicators.names(), shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
-    return local_frame(
-        rows.sparkSession,
-        [(name, share, rank, *rmse) for rank, (name, share) in enumerate(ranked, start=1)],
-        "feature string, importance double, list_rank int, baseline_rmse double, model_rmse double",
+        centred = _with_vectors(known, indicators).withColumn("label", F.col("label") - mean)
+        gains, errors = _boost(centred, seed, boosting)
+    shares = (gains / (gains.sum() or 1)).round(12)
+    used = zip(np.flatnonzero(shares).tolist(), shares[shares != 0].tolist(), strict=True)
+    rated = indicators.features().join(local_frame(rows.sparkSession, used, "index int, share double"), "index", "left")
+    ranked = number_rows(rated.fillna({"share": 0.0}), [F.desc("share"), "feature"], "place")
+    baseline, model = (None if within_groups is None else math.sqrt(within_groups + error) for error in errors)
+    return ranked.selectExpr("feature", "share AS importance", "int(place) AS list_rank").withColumns(
+        {"baseline_rmse": F.lit(baseline).cast("double"), "model_rmse": F.lit(model).cast("double")}
     )
 
 
-def _boost(centred: DataFrame, seed: int) -> tuple[np.ndarray, tuple[float, float]]:
+def _boost(centred: DataFrame, seed: int, boosting: Boosting) -> tuple[np.ndarray, tuple[float, float]]:
     """How much each feature lowers the mean squared error, and that error before and after boosting."""
-    model = GBTRegressor(weightCol="weight", seed=seed, **BOOSTING).fit(centred)
     untrained = centred.selectExpr("sum(weight * label * label) / sum(weight)").first()[0]
-    errors = np.minimum.accumulate([untrained, *model.evaluateEachIteration(centred, "squared")])
-    gains = -np.diff(errors) @ [tree.featureImportances.toArray() for tree in model.trees]
+    scaled = materialize(centred.withColumn("label", F.col("label") / math.sqrt(untrained)))
+    learner = GBTRegressor(
+        weightCol="weight",
+        seed=seed,
+        maxIter=boosting.max_trees,
+        maxDepth=boosting.max_depth,
+        # MLlib fits each tree to twice the residual.
+        stepSize=boosting.learning_rate / 2,
+        validationIndicatorCol="judging",
+        validationTol=boosting.min_gain,
+    )
+    # MLlib measures the gain only on rows that it doesn't learn from, so every row takes both parts.
+    model = learner.fit(scaled.withColumn("judging", F.explode(F.lit([False, True]))))
+    errors = untrained * np.minimum.accumulate([1, *model.evaluateEachIteration(scaled, "squared")])
+    gains = sum(gain * tree.featureImportances.toArray() for gain, tree in zip(-np.diff(errors), model.trees))
     return gains, (errors[0], errors[-1])
 
 
 def _with_vectors(groups: DataFrame, indicators: Indicators) -> DataFrame:
-    """Feature vectors marked as binary, so that MLlib doesn't sample for split points and miss rare values."""
-    flags = F.expr(f"transform(sequence(0, {indicators.count - 1}), i -> double(array_contains(indexes, i)))")
+    """Sparse vectors marked as binary, so that MLlib doesn't sample for split points and miss rare values."""
+    encoded = indicators.encode(groups, "indexes").withColumn("indices", F.array_remove("indexes", -1))
+    # No SQL function makes a sparse vector, but the JSON reader fills one from its stored fields.
+    fields = f"struct(0 AS type, {indicators.count} AS size, indices, array_repeat(1D, size(indices)) AS values)"
+    parsed = F.from_json(F.expr(f"to_json(struct({fields} AS vector))"), StructType().add("vector", VectorUDT()))
     binary = {"attrs": {"binary": [{"idx": index} for index in range(indicators.count)]}, "num_attrs": indicators.count}
-    features = array_to_vector(flags).alias("features", metadata={"ml_attr": binary})
-    return indicators.encode(groups, "indexes").select(features, "label", "weight")
+    return encoded.select(parsed["vector"].alias("features", metadata={"ml_attr": binary}), "label", "weight")

@@ -1,7 +1,5 @@
 """Who the shoppers are and what they spend."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from tillhouse.operators.reshaping import columns_like, melt
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SHOPPER_ATTRIBUTES = [
     "gender",
     "age",
@@ -28,7 +24,6 @@ SHOPPER_ATTRIBUTES = [
 # What a shopper is taken to be when no row sets an indicator of the attribute.
 BASELINE_OCCUPATION = 21
 BASELINE_AGE_BAND = "0-17"
-MAX_MATRIX_COLUMNS = 2_000
 
 
 def _read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +118,7 @@ def build_shopper_features(purchases: DataFrame, output_dir: str | None = None)
     """Publish how often each shopper's purchases show each value, the lowest value of an attribute aside.
 
     ``indicator_sums`` has a row per shopper and feature. ``indicator_matrix`` holds the same sums with a row per
-    shopper and a column per feature, provided that a table can have that many columns.
+    shopper and a column per feature.
     """
     store, blanked = TableStore(purchases.sparkSession, output_dir), blank_baselines(purchases, SHOPPER_ATTRIBUTES)
     sums, indicators = concurrently(
@@ -133,11 +128,8 @@ def build_shopper_features(purchases: DataFrame, output_dir: str | None = None)
             lambda: Indicators(blanked, SHOPPER_ATTRIBUTES),
         ],
     )
-    if indicators.count <= MAX_MATRIX_COLUMNS:
-        everyone = union_all([sums, _known(purchases).select("user_id")])
-        store.replace("indicator_matrix", indicator_matrix(everyone, ["user_id"], indicators.names()))
-    else:
-        log.warning("%d indicators are too many columns; only indicator_sums is published.", indicators.count)
+    everyone = union_all([sums, _known(purchases).select("user_id")])
+    store.replace("indicator_matrix", indicator_matrix(everyone, ["user_id"], indicators.names()))
     store.publish()
     return store
 
