@@ -58,8 +58,9 @@ def test_only_plain_decimals_are_numbers(check):
     check(text.plain_decimal, {"3": 3.0, "-3.50": -3.5} | dict.fromkeys(["two", "1e3", ".5", "3.", " 3", "1,5", None]))
 
 
-def test_a_discount_needs_a_currency_sign(check):
-    check(text.currency_amount, {"$1.50": 1.5, "€2": 2.0} | dict.fromkeys(["0", "15", "$", "$1 off", None], 0.0))
+def test_a_discount_is_what_follows_the_first_character(check):
+    amounts = {"$1.50": 1.5, "€2": 2.0, "15": 5.0, "😀3": 3.0, "\n4": 4.0}
+    check(text.currency_amount, amounts | dict.fromkeys(["0", "$", "$1 off", "$-1", "$1\n", None], 0.0))
 
 
 def test_list_literals_are_read_but_never_executed(check):

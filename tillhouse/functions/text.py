@@ -26,8 +26,8 @@ def plain_decimal(text: ColumnOrName) -> Column:
 
 
 def currency_amount(text: ColumnOrName) -> Column:
-    """The amount in a text such as ``$1.50``, whatever the currency sign; 0 for any other text."""
-    digits = F.regexp_extract(text, r"^\p{Sc}(\d+(\.\d+)?)\z", 1)
+    """The amount after the first character of a text such as ``$1.50``, whatever that is; 0 if there is none."""
+    digits = F.regexp_extract(text, r"(?s)^.(\d+(\.\d+)?)\z", 1)
     return F.when(digits != "", digits.try_cast("double")).otherwise(0.0)
 
 

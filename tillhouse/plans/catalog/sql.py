@@ -157,7 +157,7 @@ counted AS (
     FROM parsed
 )
 SELECT sku, if(is_list, regexp_extract(categories, '{_QUOTED}')[2:-2], NULL) AS top_category, category_name,
-    coalesce(try_cast(regexp_extract(discount, '^\p{{Sc}}(\d+(\.\d+)?)$', 1) AS DOUBLE), 0) AS discount,
+    coalesce(try_cast(regexp_extract(discount, '(?s)^.(\d+(\.\d+)?)$', 1) AS DOUBLE), 0) AS discount,
     coalesce(final_price, 0) AS final_price,
     coalesce(list_sum(list_transform(counts, lambda c: c.n * c.stars))
         / nullif(list_sum(list_transform(counts, lambda c: c.n)), 0), 0) AS avg_rating
