@@ -10,6 +10,8 @@ import pytest
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import tuples
 from tillhouse.execution import concurrently, local_frame, new_folder, shared_folder
+from tillhouse.sources import csv_files
+from tillhouse.sources import store as store_module
 from tillhouse.sources.csv_files import discover_columns, read_csv, write_csv
 from tillhouse.sources.files import Location, exclusive_lease
 from tillhouse.sources.store import TableStore, publish_tables
@@ -42,6 +44,26 @@ def test_csv_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path / "a.csv"), columns(id=BIGINT)).collect()
 
 
+def test_csv_values_of_the_wrong_type_can_be_set_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,price\nseven,1.5\n8,\n")
+    rows = read_csv(spark, str(tmp_path / "a.csv"), columns(id=BIGINT, price=DOUBLE), mistyped="odd")
+    assert tuples(rows) == [(None, 1.5, {"id": "seven"}), (8, None, {})]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last_text", ["plain", "two\nlines"])
+def test_a_large_csv_is_split_unless_a_value_holds_a_line_break(
+    spark, tmp_path, monkeypatch, configure, line_end, last_text
+):
+    monkeypatch.setattr(csv_files, "SPLITTABLE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = ["id,text", *(f'{number},"a,""b"""' for number in range(500)), "500,", '501,""', f'502,"{last_text}"']
+    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
+    rows = read_csv(spark, str(tmp_path / "a.csv"), columns(id=BIGINT, text=TEXT))
+    assert (rows.rdd.getNumPartitions() > 1) == (last_text == "plain")
+    assert tuples(rows) == list(enumerate(['a,"b"'] * 500 + [None, "", last_text]))
+
+
 def test_csv_never_replaces_an_existing_path(spark, tmp_path):
     (tmp_path / "kept").write_text("precious")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
@@ -73,6 +95,28 @@ def test_writes_stay_invisible_until_published_together(spark, tmp_path):
     assert len(reader.unused_folders()) == 1
 
 
+@pytest.mark.parametrize(("broadcast_ids", "matches"), [(100, [5, 7]), (0, [5, 6, 7])])
+def test_old_redeliveries_open_only_the_parts_that_hold_them(spark, monkeypatch, broadcast_ids, matches):
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_IDS", broadcast_ids)
+    store = TableStore(spark)
+    for start in range(0, 6000, 1000):
+        store.append("history", spark.range(start, start + 1000, 1, 1), by="id")
+        store.publish()
+        batch = spark.range(start + 1000, start + 2000).union(spark.range(5, 8, 2))
+        found = TableStore(spark, store.root).matching("history", "id", batch)
+        assert (len(found.inputFiles()), tuples(found)) == (1, list(zip(matches)))
+    assert store.matching("history", "id", batch.limit(0)).isEmpty()
+
+
+def test_appended_parts_are_merged_without_losing_a_row(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
+    store = TableStore(spark)
+    for number in range(5):
+        store.append("history", spark.range(number << 58, (number << 58) + 1, 1, 1), by="id")
+    assert len(store["history"].inputFiles()) == 2
+    assert tuples(store.matching("history", "id", store["history"])) == [(number << 58,) for number in range(5)]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.publish(by="first")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.plans.quality.run_checks import validate_run_rows
@@ -183,6 +184,46 @@ def test_each_broken_constraint_is_counted(spark):
     ]
 
 
-def test_unscreened_runs_break_only_what_the_loader_rejects(spark, odd_dir):
-    broken = {row.constraint_name for row in dq_warehouse_constraints(spark, odd_dir).where("NOT passed").collect()}
-    assert {"references:product_id"} <= broken <= {"references:product_id", "not_null:category", "not_null:unit_price"}
+def test_unscreened_runs_show_a_planted_orphan_and_repeated_ids(spark, tmp_path):
+    first, second = ({"run_id": "a", "run_at": dt.datetime(2024, 1, day)} for day in (1, 2))
+    sale, product = {"cust_type": "Cust1", "unique_id": 1}, {"product_id": 5, "category": "Toys", "unit_price": 1.0}
+    tables = {
+        "run_cust1": [{"unique_id": 1} | run for run in (first, second)],
+        "run_products": [product | first | {"category": None}, product | second, product | second],
+        "run_transactions": [
+            sale | first | {"transaction_id": 1},
+            sale | second | {"transaction_id": 1},
+            sale | second | {"transaction_id": 2, "cust_type": "Cust2"},
+        ],
+    }
+    assert tuples(dq_warehouse_constraints(spark, write_tables(tmp_path, tables)).where("NOT passed")) == [
+        ("products", "not_null:category", 1, False),
+        ("products", "unique:product_id", 2, False),
+        ("transactions", "references:customer_id", 1, False),
+        ("transactions", "unique:transaction_id", 2, False),
+    ]
+
+
+def test_a_repeated_upsert_leaves_the_quarantine_as_it_is(spark, odd_dir, tmp_path):
+    stores = []
+    for _ in range(2):
+        loading.upsert_products(spark, odd_dir, str(tmp_path))
+        stores.append(TableStore(spark, str(tmp_path)))
+    assert not stores[0]["rejected_products"].isEmpty()
+    for name in ("products", "rejected_products"):
+        assert_same_table(stores[1][name], stores[0][name])
+
+
+def test_rows_that_arrive_late_for_a_loaded_run_are_loaded_too(spark, odd_dir):
+    runs, late, at_once = read_runs(spark, odd_dir), TableStore(spark), TableStore(spark)
+    load_new_runs(late, runs | {"transactions": runs["transactions"].where("transaction_id % 3 = 0")})
+    assert load_new_runs(late, runs) == load_new_runs(at_once, runs)
+    for name in ("transactions", "rejected_transactions"):
+        assert_same_table(late[name], at_once[name])
+
+
+def test_a_mistyped_value_sets_its_row_aside_and_the_load_goes_on(spark, delivered_folder, tmp_path):
+    (tmp_path / "runs/run_time=20240102/id=2_cust2.csv").write_text("unique_id,segment_id\n1,three\n2,3\n")
+    store = load_newest_folder(spark, delivered_folder)
+    assert tuples(store["cust2"], "unique_id") == [(2,)]
+    assert tuples(store["mistyped_rows"]) == [("cust2", {"segment_id": "three"}, '{"unique_id":1}')]

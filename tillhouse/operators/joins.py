@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.execution import collect_if_small, computed_once, materialize, parallelism
+from tillhouse.functions import quoted
 
 CATALOGUE_PAGE_SIZE = 2_000
 
@@ -19,7 +20,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     partitions of hot keys among tasks, but only if both sides come straight out of a shuffle and nothing
     downstream relies on the join's partitioning. A lookup that was just grouped by the same keys breaks that
     condition. Null-safe equality is partitioned differently from any grouping, which restores it.
+    Null keys match nothing, so an inner or semi join drops them before the shuffle.
     """
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)))
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
     return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(theirs), equal, how).drop(*theirs.values())

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import union_all
 
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def _first(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -47,36 +45,19 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
     return merged.select(*keys, "newest.*", "created_at", "updated_at")
 
 
-def unseen(
-    stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at", ids: DataFrame | None = None
-) -> DataFrame:
+def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:
     """What an append-only table gains from a batch: the earliest row of each key that it doesn't hold.
 
-    The first key column is an id that is never null; in the others null equals null. Stored keys compete as
-    versions that precede all others, so the batch is shuffled only once. Its ids are read beforehand; if the
-    batch is costly to compute, pass a cheaper frame that has them as ``ids``.
+    In keys null equals null. Stored keys compete as versions that precede all others, so the batch is shuffled
+    only once. Of a long history, pass just the rows that ``TableStore.matching`` finds.
     """
     if stored is None:
         return earliest(batch, keys, order)
-    taken = _possible_matches(stored.select(*keys), batch if ids is None else ids, keys[0])
-    contenders = union_all([batch, taken.withColumn("_stored", F.lit(True))])
+    contenders = union_all([batch, stored.select(*keys, F.lit(True).alias("_stored"))])
     winners = _first(contenders, keys, F.asc_nulls_last("_stored"), F.asc(order))
     return winners.where("_stored IS NULL").drop("_stored")
 
 
-def _possible_matches(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a long history to what a batch can collide with, while it is being scanned.
-
-    Files outside the batch's id range are skipped. If the batch is counted to be small, its ids are broadcast
-    and only true matches get as far as the shuffle.
-    """
-    lowest, highest, n_rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    if n_rows > MAX_BROADCAST_IDS:
-        return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
-
-
 def highest_key(rows: DataFrame, key: str) -> int:
     """The highest key in use, from which new keys continue; 0 for an empty table."""
     return rows.agg(F.max(key)).first()[0] or 0

@@ -47,7 +47,7 @@ def validate_run_rows(spark: SparkSession, data_dir: str, output_dir: str | None
     def screen(file: str) -> DataFrame:
         rows = read_table(spark, data_dir, f"run_{file}").distinct()
         checked = rows.withColumn("errors", broken_rules(_row_rules(file, rows.columns)))
-        store.write_screened(file, checked, "errors", append=False)
+        store.write_screened(file, checked, "errors")
         bad = store[f"rejected_{file}"]
         return bad.selectExpr(f"'run_{file}' AS table_name", f"{RUN_KEYS[file]} AS row_id", "run_at", "errors")
 

@@ -5,20 +5,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import local_frame, union_all
 from tillhouse.functions.money import total
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quality import not_exactly_one, orphans, repeated_keys
-from tillhouse.plans.warehouse.loading import WAREHOUSE_KEYS
-from tillhouse.plans.warehouse.star import Warehouse, warehouse_view
+from tillhouse.plans.runs.views import CUSTOMER_KEY
+from tillhouse.plans.warehouse.loading import WAREHOUSE_KEYS, with_customer_key
+from tillhouse.plans.warehouse.star import Warehouse, customer_tables
 from tillhouse.sources.tables import CUSTOMER_TYPES, read_runs
 
+# Surrogate ids start at 1, so this one refers to nobody.
+_UNKNOWN_CUSTOMER = 0
+
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
-    """Per table and ``constraint_name``, the ``n_rows`` that break it and whether it ``passed``."""
+    """Per table and ``constraint_name``, the ``n_rows`` that break it and whether it ``passed``.
+
+    In a table of versions, which has a ``run_at``, a key need be unique only within its run.
+    """
     lookup, products, transactions = (warehouse[name] for name in ("customers_lookup", "products", "transactions"))
 
     def each(rows: DataFrame) -> DataFrame:
         return rows.withColumn("n_rows", F.lit(1))
 
-    offenders = {(name, f"unique:{key}"): repeated_keys(warehouse[name], [key]) for name, key in WAREHOUSE_KEYS.items()}
+    offenders = {}
+    for name, key in WAREHOUSE_KEYS.items():
+        scope = ["run_at"] if "run_at" in warehouse[name].columns else []
+        offenders[name, f"unique:{key}"] = repeated_keys(warehouse[name], [key, *scope])
     for file in CUSTOMER_TYPES:
         key = f"{file}_id"
         offenders["customers_lookup", f"unique:{key}"] = repeated_keys(lookup, [key])
@@ -43,5 +54,14 @@ def constraint_violations(warehouse: Warehouse) -> DataFrame:
 
 
 def dq_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which warehouse constraints the runs would break if the loader rejected nothing."""
-    return constraint_violations(warehouse_view(read_runs(spark, data_dir)))
+    """Which warehouse constraints the runs' rows would break if the loader rejected and skipped nothing.
+
+    A later run may overwrite a customer or a product, but no transaction.
+    """
+    runs = read_runs(spark, data_dir)
+    lookup = customer_tables(runs)["customers_lookup"]
+    ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
+    offered = lookup_join(runs["transactions"].drop("run_at"), ids, CUSTOMER_KEY, "left")
+    unknown = F.when(F.col("unique_id").isNotNull(), _UNKNOWN_CUSTOMER)
+    transactions = offered.withColumn("customer_id", F.coalesce("customer_id", unknown))
+    return constraint_violations(runs | {"customers_lookup": lookup, "transactions": transactions})

@@ -52,6 +52,15 @@ def unpack_runs(spark: SparkSession, data_dir: str, keep_repeats: bool = False)
     return folders.root.path
 
 
+def unpack_newest_day(spark: SparkSession, data_dir: str) -> str:
+    """Like ``unpack_runs``, but only the newest folder is made, and the scans skip the rows of other days."""
+    runs, folders = read_runs(spark, data_dir), RunFolders(spark, scratch_folder(spark, "runs"))
+    newest = union_all(rows.select("run_at") for rows in runs.values()).selectExpr("string(date(max(run_at)))")
+    midnight = F.lit(newest.first()[0]).cast("timestamp_ntz")
+    export_runs({file: rows.where(F.col("run_at") >= midnight) for file, rows in runs.items()}, folders)
+    return folders.root.path
+
+
 def run_folder_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "prod"
 ) -> DataFrame:

@@ -23,11 +23,12 @@ def extend_order_fact(
     """
     offered = transactions.withColumn("day", purchase_date("date_purchased")).withColumn("date_key", date_key("day"))
     measures = ["quantity", "unit_price", "category", "run_id"]
-    stored = None if full_refresh else store.get("fct_order")
+    stored = None if full_refresh else store.matching("fct_order", "transaction_id", transactions)
     fresh = unseen(stored, offered.select(*FACT_KEY, *measures, "run_at"), FACT_KEY)
     rows = lookup_join(fresh, segments, CUSTOMER_KEY).select(*FACT_KEY, "segment_id", *measures)
-    write = store.replace if full_refresh else store.append
-    write("fct_order", rows)
+    if full_refresh:
+        store.replace("fct_order", rows.limit(0))
+    store.append("fct_order", rows.sortWithinPartitions("transaction_id"), by="transaction_id")
     store.publish()
 
 

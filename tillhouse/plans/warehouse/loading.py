@@ -2,7 +2,8 @@
 
 ``cust1``, ``cust2`` and ``products`` hold the latest attributes, ``customers_lookup`` gives every customer a
 stable surrogate id, and ``transactions`` only ever grows. Rows that can't be loaded are kept, with a reason,
-in ``rejected_products`` and ``rejected_transactions``. A load is published whole or not at all.
+in ``rejected_products`` and ``rejected_transactions``, and those of a CSV file with a value of the wrong type in
+``mistyped_rows``. A load is published whole or not at all.
 """
 
 import datetime as dt
@@ -17,7 +18,7 @@ from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.versions import earliest, highest_key, unseen, upsert
-from tillhouse.plans.runs.export import unpack_runs
+from tillhouse.plans.runs.export import unpack_newest_day
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, select_deliveries
 from tillhouse.sources.run_folders import RunFolders
 from tillhouse.sources.store import TableStore
@@ -54,7 +55,8 @@ def merge_products(store: TableStore, batch: Runs) -> None:
         return
     reason = F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED_OF_PRODUCTS))
     accepted = rows.where(reason.isNull()).select("product_id", *PRODUCT_ATTRIBUTES, "run_id", "run_at")
-    rejected = rows.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
+    faulty = rows.withColumn("reason", reason).where("reason IS NOT NULL")
+    rejected = unseen(store.get("rejected_products"), faulty, ["product_id", "run_at"])
     merged = upsert(store.get("products"), accepted, ["product_id"])
     concurrently(
         store.spark, [partial(store.replace, "products", merged), partial(store.append, "rejected_products", rejected)]
@@ -139,47 +141,61 @@ def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame,
     )
 
 
-def append_transactions(store: TableStore, batch: Runs, in_run_order: bool) -> int:
-    """Append the first acceptable row of each new transaction id; returns the highest id added, or 0."""
+def append_transactions(store: TableStore, batch: Runs, in_run_order: bool, revisited: bool) -> int:
+    """Append the first acceptable row of each new transaction id; returns the highest id added, or 0.
+
+    If some of the batch's runs are ``revisited``, the rows that were quarantined then are not quarantined again.
+    """
     rows = _delivered(store, batch, "transactions")
     if rows is None:
         return 0
     # Copies of one row compress too well to be recognized as a hot key, so they go before the joins.
     once = earliest(rows, ["transaction_id", "run_at"])
     screened = screen_transactions(once, store["customers_lookup"], store["products"], in_run_order)
-    # Accepted rows compete for their id. Rejected rows are kept once per delivery and match nothing stored.
-    keyed = screened.withColumn("rejected_at", F.expr("if(reason IS NULL, NULL, created_at)"))
-    stored = store.get("transactions")
-    taken = None if stored is None else stored.withColumn("rejected_at", F.lit(None).cast("timestamp_ntz"))
-    fresh = unseen(taken, keyed, ["transaction_id", "rejected_at"], "created_at", ids=rows).drop("rejected_at")
-    added = store.write_screened("transactions", fresh, "reason", append=True, evidence=["raw_date"])
+    # Accepted rows compete for their id. Rejected rows are kept once per delivery.
+    rejected_at = F.expr("if(reason IS NULL, NULL, created_at)")
+    taken = store.matching("transactions", "transaction_id", rows)
+    if taken is not None:
+        taken = union_all([taken, store["rejected_transactions"].where(F.lit(revisited))])
+        taken = taken.withColumn("rejected_at", rejected_at)
+    keyed = screened.withColumn("rejected_at", rejected_at)
+    fresh = unseen(taken, keyed, ["transaction_id", "rejected_at"], "created_at").drop("rejected_at")
+    added = store.write_screened("transactions", fresh, "reason", append_by="transaction_id", evidence=["raw_date"])
     return highest_key(added, "transaction_id")
 
 
-def _load(store: TableStore, batch: Runs, in_run_order: bool, **notes: object) -> None:
+def _load(store: TableStore, batch: Runs, in_run_order: bool, revisited: bool = False, **notes: object) -> None:
     concurrently(store.spark, [partial(register_customers, store, batch), partial(merge_products, store, batch)])
-    highest = max(append_transactions(store, batch, in_run_order), store.notes.get("max_transaction_id", 0))
-    store.publish(max_transaction_id=highest, **notes)
+    highest = append_transactions(store, batch, in_run_order, revisited)
+    store.publish(max_transaction_id=max(highest, store.notes.get("max_transaction_id", 0)), **notes)
 
 
 def load_new_runs(store: TableStore, runs: Runs) -> list[str]:
-    """Load the run files that the warehouse doesn't have yet, and return the times of their runs."""
+    """Load the run files that are new, or whose number of rows has changed; returns the times of their runs."""
     loaded = set(store.notes.get("loaded_files", []))
-    offered = {f"{delivery.run_at} {delivery.file}": delivery for delivery in list_deliveries(runs)}
+    offered = {f"{delivery.run_at} {delivery.file} {delivery.n_rows}": delivery for delivery in list_deliveries(runs)}
     pending = [delivery for name, delivery in offered.items() if name not in loaded]
     if pending or "transactions" not in store:
-        _load(store, select_deliveries(runs, pending), in_run_order=True, loaded_files=sorted(loaded | set(offered)))
+        earlier = {name.rpartition(" ")[0] for name in loaded}
+        revisited = any(f"{delivery.run_at} {delivery.file}" in earlier for delivery in pending)
+        notes = {"loaded_files": sorted(loaded | set(offered))}
+        _load(store, select_deliveries(runs, pending), in_run_order=True, revisited=revisited, **notes)
     return sorted({delivery.run_at for delivery in pending})
 
 
-def _read_folder_file(folders: RunFolders, file: str, days: list[str]) -> DataFrame:
-    """A file's rows. One without an id stops the load; without a run time, the folder's day stands in."""
+def _loadable(rows: DataFrame, file: str) -> DataFrame:
+    """A file's well-typed rows. One without an id stops the load; without a run time, the folder's day stands in."""
     key = RUN_KEYS[file]
     completed = {
         key: F.coalesce(key, F.raise_error(F.lit(f"A row of the {file} file has no {key}."))),
         "run_at": F.expr("coalesce(run_at, run_day::timestamp_ntz)"),
     }
-    return folders.read(file, run_schema(file), days).withColumns(completed).drop("run_day")
+    return rows.where(F.size("mistyped") == 0).withColumns(completed).drop("run_day", "mistyped")
+
+
+def _mistyped(rows: DataFrame, file: str) -> DataFrame:
+    readable = F.to_json(F.struct(*run_schema(file).names)).alias("readable")
+    return rows.where(F.size("mistyped") > 0).select(F.lit(file).alias("file"), "mistyped", readable)
 
 
 def load_newest_folder(spark: SparkSession, runs_dir: str, warehouse_dir: str | None = None) -> TableStore:
@@ -189,7 +205,9 @@ def load_newest_folder(spark: SparkSession, runs_dir: str, warehouse_dir: str |
     if store.version and not newest:
         raise FileNotFoundError(f"{runs_dir} has no run folder; the warehouse is left as it is.")
     store.start_over()
-    batch = {file: _read_folder_file(folders, file, newest) for file in RUN_KEYS}
+    files = {file: folders.read(file, run_schema(file), newest, mistyped="mistyped") for file in RUN_KEYS}
+    store.replace("mistyped_rows", union_all(_mistyped(rows, file) for file, rows in files.items()))
+    batch = {file: _loadable(rows, file) for file, rows in files.items()}
     _load(store, batch, in_run_order=False, folder_day=str(dt.date.fromisoformat(newest[0])) if newest else None)
     return store
 
@@ -217,8 +235,8 @@ def verify_tables(store: TableStore, names: Sequence[str] = tuple(WAREHOUSE_KEYS
 
 
 def warehouse_load_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the runs, load the newest folder into a fresh warehouse, and verify its five tables."""
-    warehouse = load_newest_folder(spark, unpack_runs(spark, data_dir), output_dir)
+    """Export the newest day's runs, load that folder into a fresh warehouse, and verify its five tables."""
+    warehouse = load_newest_folder(spark, unpack_newest_day(spark, data_dir), output_dir)
     return verify_tables(TableStore(spark, warehouse.root))
 
 

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.execution import new_folder
-from tillhouse.plans.runs.export import unpack_runs
+from tillhouse.plans.runs.export import unpack_newest_day
 from tillhouse.plans.warehouse.loading import load_newest_folder
 from tillhouse.plans.warehouse.star import build_star
 from tillhouse.sources.files import Location, exclusive_lease
@@ -58,6 +58,6 @@ def refresh_warehouse(
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the runs and refresh the warehouse from the newest folder; one test result per model."""
-    report = refresh_warehouse(spark, unpack_runs(spark, data_dir), output_dir or new_folder(spark, "refresh"))
+    """Export the newest day's runs and refresh the warehouse from that folder; one test result per model."""
+    report = refresh_warehouse(spark, unpack_newest_day(spark, data_dir), output_dir or new_folder(spark, "refresh"))
     return report.select("model", "row_count", "failing_rows", "status")

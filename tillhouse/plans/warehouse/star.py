@@ -20,6 +20,7 @@ from tillhouse.sources.store import TableStore, publish_table
 from tillhouse.sources.tables import CUSTOMER_TYPES, Runs, read_runs, read_table
 
 CALENDAR_START = dt.date(2023, 1, 1)
+BUYER_COLUMNS = ["source_system", "unique_id", "segment_id"]
 
 # What each model is tested for: its key, further columns that must be filled, and column types.
 MODEL_TESTS = {
@@ -49,7 +50,7 @@ def stage_products(products: DataFrame) -> DataFrame:
     return keyed.select("product_id", *PRODUCT_ATTRIBUTES, "created_at", "updated_at")
 
 
-def stage_transactions(transactions: DataFrame) -> DataFrame:
+def stage_transactions(transactions: DataFrame, *carried: str) -> DataFrame:
     return transactions.where("transaction_id IS NOT NULL").select(
         "transaction_id",
         "customer_id",
@@ -60,6 +61,7 @@ def stage_transactions(transactions: DataFrame) -> DataFrame:
         "category",
         "created_at",
         line_total().alias("total_amount"),
+        *carried,
     )
 
 
@@ -101,12 +103,18 @@ def calendar_dimension(spark: SparkSession, today: Column, start: dt.date = CALE
 
 
 def order_fact(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per warehouse transaction of a customer in the dimension, with calendar key and segment."""
-    buyers = customers.select("customer_id", "source_system", "unique_id", "segment_id")
-    return lookup_join(stage_transactions(transactions), buyers, ["customer_id"]).select(
+    """One row per warehouse transaction of a customer in the dimension, with calendar key and segment.
+
+    Transactions that met the dimension when they got their ``customer_id`` are not joined with it again.
+    """
+    if not set(BUYER_COLUMNS) <= set(transactions.columns):
+        buyers = customers.select("customer_id", *BUYER_COLUMNS)
+        transactions = lookup_join(transactions.drop(*BUYER_COLUMNS), buyers, ["customer_id"])
+    return stage_transactions(transactions, *BUYER_COLUMNS).select(
         "transaction_id",
         date_key("date_purchased").alias("date_key"),
-        *buyers.columns,
+        "customer_id",
+        *BUYER_COLUMNS,
         "product_id",
         "quantity",
         "unit_price",
@@ -145,7 +153,8 @@ def build_star(warehouse: Warehouse, marts: TableStore, as_of: str | None) -> Da
     return stored
 
 
-def _customer_tables(runs: Runs) -> dict[str, DataFrame]:
+def customer_tables(runs: Runs) -> dict[str, DataFrame]:
+    """The two customer tables and their lookup, straight from the runs."""
     merged = [partial(materialize, upsert(None, runs[file], ["unique_id"])) for file in CUSTOMER_TYPES]
     cust1, cust2 = concurrently(runs["cust1"].sparkSession, merged)
     return {"cust1": cust1, "cust2": cust2, "customers_lookup": extend_lookup(None, cust1, cust2)}
@@ -156,8 +165,9 @@ def warehouse_view(runs: Runs) -> dict[str, DataFrame]:
 
     Only transactions of customers that no run lists are missing, as they have no surrogate id.
     """
-    tables = _customer_tables(runs)
-    ids = with_customer_key(tables["customers_lookup"]).select(*CUSTOMER_KEY, "customer_id")
+    tables = customer_tables(runs)
+    keyed = with_customer_key(tables["customers_lookup"])
+    ids = keyed.select(*CUSTOMER_KEY, "customer_id", F.lower("cust_type").alias("source_system"), "segment_id")
     bought = purchases(runs["transactions"]).withColumns(
         {"date_purchased": F.col("day"), "created_at": F.col("run_at")}
     )
@@ -195,12 +205,12 @@ def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def dim_cust1_ext(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store customers' attributes under their surrogate ids."""
-    return customer_extension(_customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust1")
+    return customer_extension(customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust1")
 
 
 def dim_cust2_ext(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online customers' attributes under their surrogate ids."""
-    return customer_extension(_customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust2")
+    return customer_extension(customer_tables(read_runs(spark, data_dir, *CUSTOMER_TYPES)), "cust2")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:

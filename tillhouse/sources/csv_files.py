@@ -1,11 +1,13 @@
 """Headed CSV that reads back exactly as written: nulls, empty text, spaces, quotes and line breaks."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.execution import local_frame, union_all
@@ -14,6 +16,8 @@ from tillhouse.sources.files import Location
 
 # A file whose values may hold line breaks can't be split between tasks, so files are kept task-sized.
 ROWS_PER_FILE = 1_000_000
+# Smaller files than this gain too little from being split to be searched for such values.
+SPLITTABLE_BYTES = 8 << 20
 # Spark reads an empty field as this marker and the marker as null, which leaves "" to mean empty text.
 # It is made of Unicode noncharacters and is never written.
 _NULL_MARKER = chr(0xFFFF) + chr(0xFFFE)
@@ -61,25 +65,52 @@ def read_csv(
     paths: str | Sequence[str],
     schema: T.StructType,
     delimiter: str = ",",
-    multiline: bool = True,
+    multiline: bool | None = None,
+    mistyped: str | None = None,
 ) -> DataFrame:
     """Read headed CSV into the declared schema.
 
     Columns are matched by name, regardless of case and order. Those that the schema lacks, such as an unnamed
-    leading index, are skipped; those that a file lacks are null. A value that doesn't fit its declared type
-    is an error. Pass ``multiline=False`` for huge files without line breaks in values: they can be split.
+    leading index, are skipped; those that a file lacks are null. A value that doesn't fit its declared type is an
+    error; or, with ``mistyped``, it is null and a map column of that name holds its text under its column's name.
+
+    A file is split between tasks unless a value holds a line break. Large files are first searched for one, by
+    many tasks; a caller who knows can say so with ``multiline``.
     """
     by_header = defaultdict(list)
     for path in [paths] if isinstance(paths, str) else paths:
         by_header[read_header(spark, path, delimiter)].append(path)
-    declared = {field.name.lower(): field.dataType for field in schema}
+    parsed = T.StructType([T.StructField(name, T.StringType()) for name in schema.names]) if mistyped else schema
+    declared = {field.name.lower(): field.dataType for field in parsed}
     frames = []
     for header, alike in by_header.items():
         fields = [T.StructField(name, declared.get(name.lower(), T.StringType())) for name in header.names]
         if fields:
-            found = _scan(spark, alike, T.StructType(fields), delimiter, header.line_end, multiline)
-            frames.append(project_to_schema(found, schema))
-    return union_all(frames) if frames else local_frame(spark, [], schema)
+            whole = _may_span_lines(spark, alike, fields, delimiter) if multiline is None else multiline
+            found = _scan(spark, alike, T.StructType(fields), delimiter, header.line_end, whole)
+            frames.append(project_to_schema(found, parsed))
+    rows = union_all(frames) if frames else local_frame(spark, [], parsed)
+    return _typed_where_possible(rows, schema, mistyped) if mistyped else rows
+
+
+def _may_span_lines(spark: SparkSession, paths: list[str], fields: list[T.StructField], delimiter: str) -> bool:
+    if not any(field.dataType == T.StringType() for field in fields):
+        return False
+    if max(Location(spark, path).mean_file_bytes() for path in paths) < SPLITTABLE_BYTES:
+        return True
+    separator = re.escape(delimiter)
+    value = f'(?:(?:"[^"]*+")++|[^"{separator}]*+)'
+    whole_record = f"^{_BYTE_ORDER_MARK}?{value}(?:{separator}{value})*+\r?\\z"
+    return not spark.read.text(paths, lineSep="\n").where(~F.col("value").rlike(whole_record)).isEmpty()
+
+
+def _typed_where_possible(texts: DataFrame, schema: T.StructType, mistyped: str) -> DataFrame:
+    typed = {field.name: F.col(quoted(field.name)).try_cast(field.dataType) for field in schema}
+    misfits = [
+        F.when(value.isNull() & (F.col(quoted(name)) != ""), F.struct(F.lit(name), F.col(quoted(name)).alias("text")))
+        for name, value in typed.items()
+    ]
+    return texts.withColumns(typed | {mistyped: F.map_from_entries(F.array_compact(F.array(*misfits)))})
 
 
 def _scan(

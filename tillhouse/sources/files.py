@@ -35,6 +35,11 @@ class Location:
     def age_seconds(self) -> float:
         return time.time() - self._system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
 
+    def mean_file_bytes(self) -> float:
+        """The size of this file, or the mean size of the files in this folder."""
+        summary = self._system.getContentSummary(self._hadoop_path)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def names(self, pattern: str = r"[^_.].*") -> list[str]:
         """The sorted names in this folder that match; by default those that Spark treats as data."""
         if not self.is_folder():

@@ -32,30 +32,34 @@ class RunFolders:
         folder = self.root / f"run_time={day}"
         return [f"{folder.path}/{name}" for name in folder.names(rf"id=.*_{table}\.csv(\.gz)?")]
 
-    def read(self, table: str, schema: StructType, days: Sequence[str]) -> DataFrame:
-        """A table's rows in the folders of ``days``, each with its folder's ``run_day``."""
-        rows = read_csv(self.spark, [path for day in days for path in self.outputs(table, day)], schema)
+    def read(self, table: str, schema: StructType, days: Sequence[str], **options: object) -> DataFrame:
+        """A table's rows in the folders of ``days``, each with its folder's ``run_day``; see ``read_csv``."""
+        rows = read_csv(self.spark, [path for day in days for path in self.outputs(table, day)], schema, **options)
         folder = F.substring_index(F.input_file_name(), "/run_time=", -1).substr(1, 8)
         return rows.withColumn("run_day", F.to_date(folder, "yyyyMMdd"))
 
     def add(self, table: str, rows: DataFrame, run_ids: Mapping[str, str]) -> None:
         """Add rows to the folders named by their date column ``run_day``.
 
-        An output that gains rows is tagged with its day's entry in ``run_ids``.
+        An output that gains rows is tagged with its day's entry in ``run_ids``. A day in ``run_ids`` that
+        has no rows at all gets a file with just the header.
         """
 
         def place(run_day: str) -> Location:
             day = run_day.replace("-", "")
-            output = self.root / f"run_time={day}/id={quote(run_ids[day], safe='')}_{table}.csv"
+            output = self._output(table, day, run_ids[day])
             for earlier in (Location(self.spark, path) for path in self.outputs(table, day)):
                 if earlier.is_folder() and not output.exists():
                     earlier.move_to(output)
             return output
 
         write_in_places(csv_writer(rows), self.root, "run_day", place)
-        missing = [day for day in run_ids if not self.outputs(table, day)]
-        if missing:
-            raise FileNotFoundError(f"No {table} output was stored for {', '.join(missing)}.")
+        for day, run_id in run_ids.items():
+            if not self.outputs(table, day):
+                csv_writer(rows.drop("run_day").limit(0)).save(self._output(table, day, run_id).path)
+
+    def _output(self, table: str, day: str, run_id: str) -> Location:
+        return self.root / f"run_time={day}/id={quote(run_id, safe='')}_{table}.csv"
 
     def files(self) -> DataFrame:
         """Every data file that holds records: its day, table, size, time of writing and record count."""

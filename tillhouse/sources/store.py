@@ -21,6 +21,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.execution import concurrently, local_frame, new_folder
 from tillhouse.sources.files import Location
+from tillhouse.sources.id_ranges import covering_ranges, overlap, within
+
+MAX_BROADCAST_IDS = 1_000_000
+# This many parts that were merged equally often become one, so a row is rewritten a logarithmic number of times.
+PARTS_PER_MERGE = 16
 
 
 class TableStore:
@@ -38,6 +43,7 @@ class TableStore:
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._indexed: dict[str, dict] = manifest.get("indexed", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -50,6 +56,24 @@ class TableStore:
         """The table, or ``None`` if it was never written."""
         return self[name] if name in self else None
 
+    def matching(self, name: str, key: str, batch: DataFrame) -> DataFrame | None:
+        """Some rows of a table, among them all whose integer ``key`` occurs in ``batch``; ``None`` without the table.
+
+        Parts that were appended ``by`` this key are opened only if their ids overlap the batch's, and inside them
+        Parquet skips what lies outside the batch's ranges. If the batch's ids that aren't above all stored ones are
+        counted to be few, they are broadcast, and only true matches are left to shuffle.
+        """
+        if name not in self:
+            return None
+        wanted, table = covering_ranges(batch, key), self._tables[name]
+        held = {part: self._indexed.get(part, {}).get(key, wanted) for part in table["parts"]}
+        parts = [part for part, ranges in held.items() if overlap(ranges, wanted)]
+        nearby = self._scan(parts, StructType.fromJson(table["schema"])).where(within(key, wanted))
+        if not parts:
+            return nearby
+        suspects = batch.select(key).where(F.col(key) <= max(held[part][-1][1] for part in parts))
+        return nearby.join(F.broadcast(suspects), key, "semi") if suspects.count() <= MAX_BROADCAST_IDS else nearby
+
     def start_over(self) -> None:
         """Leave all tables and notes out of the next publication."""
         self.notes, self._tables = {}, {}
@@ -58,20 +82,27 @@ class TableStore:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return self._write(name, rows, keep=False)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored."""
-        return self._write(name, rows, keep=True)
+    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and return just them as stored.
+
+        With an integer column ``by``, their ids are noted for ``matching``, and small parts are merged in its order.
+        """
+        stored = self._write(name, rows, keep=True)
+        if by:
+            self._index_last_part(name, stored, by)
+        return stored
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def write_screened(
-        self, name: str, rows: DataFrame, reason: str, *, append: bool, evidence: Sequence[str] = ()
+        self, name: str, rows: DataFrame, reason: str, append_by: str | None = None, evidence: Sequence[str] = ()
     ) -> DataFrame:
         """In one pass, store rows with a null ``reason`` in the table and the others in ``rejected_<name>``.
 
-        The reason and the ``evidence`` columns belong to the rejected rows only. Returns the accepted rows.
+        Both are replaced, or with ``append_by`` added to as by ``append``. The reason and the ``evidence`` columns
+        belong to the rejected rows only. Returns the accepted rows.
         """
         part = self._new_part(name)
         side = F.when(F.col(reason).isNull(), "accepted").otherwise("rejected")
@@ -80,13 +111,18 @@ class TableStore:
         accepted = [f"{part}/{folder}" for folder in written.names("side=accepted")]
         rejected = [f"{part}/{folder}" for folder in written.names("side=rejected")]
         schema = StructType([field for field in rows.schema if field.name not in (reason, *evidence)])
-        self._record(name, accepted, schema, keep=append)
-        self._record(f"rejected_{name}", rejected, rows.schema, keep=append)
-        return self._scan(accepted, schema)
+        self._record(name, accepted, schema, keep=bool(append_by))
+        self._record(f"rejected_{name}", rejected, rows.schema, keep=bool(append_by))
+        stored = self._scan(accepted, schema)
+        if accepted and append_by:
+            self._index_last_part(name, stored, append_by)
+        return stored
 
     def publish(self, **notes: Any) -> None:
         """Make all writes and ``notes`` visible at once. Fails if another job has published meanwhile."""
         manifest = {"version": self.version + 1, "notes": {**self.notes, **notes}, "tables": self._tables}
+        in_use = {part for table in self._tables.values() for part in table["parts"]}
+        manifest["indexed"] = {part: entry for part, entry in self._indexed.items() if part in in_use}
         (self._manifests / f"{manifest['version']:08d}.json").create(json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
 
@@ -110,6 +146,15 @@ class TableStore:
         self._record(name, [part], rows.schema, keep)
         return self._scan([part], rows.schema)
 
+    def _index_last_part(self, name: str, stored: DataFrame, key: str, merges: int = 0) -> None:
+        parts = self._tables[name]["parts"]
+        self._indexed[parts[-1]] = {key: covering_ranges(stored, key), "_merges": merges}
+        peers = [part for part in parts if self._indexed.get(part, {}).get("_merges") == merges]
+        if len(peers) >= PARTS_PER_MERGE:
+            self._tables[name]["parts"] = [part for part in parts if part not in peers]
+            merged = self._write(name, self._scan(peers, stored.schema).orderBy(key), keep=True)
+            self._index_last_part(name, merged, key, merges + 1)
+
     def _record(self, name: str, parts: list[str], schema: StructType, keep: bool) -> None:
         earlier = self._tables[name]["parts"] if keep and name in self else []
         self._tables[name] = {"schema": schema.jsonValue(), "parts": earlier + parts}

@@ -43,8 +43,8 @@ def start_updating(
 
 def record_new_purchases(store: TableStore, batch: DataFrame, *kept: str) -> DataFrame:
     """Append the batch's first-time transactions to the table ``purchases``, and return them as stored."""
-    fresh = with_day_and_amount(unseen(store.get("purchases"), batch, ["transaction_id"]))
-    return store.append("purchases", fresh.select("transaction_id", *kept))
+    fresh = unseen(store.matching("purchases", "transaction_id", batch), batch, ["transaction_id"])
+    return store.append("purchases", with_day_and_amount(fresh).select("transaction_id", *kept), by="transaction_id")
 
 
 def replay_archive(spark: SparkSession, data_dir: str, start_query: Callable[[DataFrame], StreamingQuery]) -> None:

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.execution import materialize, new_folder
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.replenishment import advance_positions, last_positions, replay_demand
+from tillhouse.operators.versions import latest
 from tillhouse.plans.inventory.ledger import daily_demand, reorder_rules
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import PARTS_PER_MERGE, TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import record_new_purchases, replay_archive, start_updating
 
@@ -18,22 +19,23 @@ def update_stock(store: TableStore, batch: DataFrame, rules: DataFrame) -> None:
 
     A late purchase changes every day after it, so the state of a product is its ``demand`` per day. Summing
     that before anything is grouped by product keeps a best-seller's rows from meeting in one task.
+    Only the products concerned gain a new ``version`` of their position.
     """
     fresh = record_new_purchases(store, batch, "product_id", "day", "quantity")
-    touched = store.append("demand", daily_demand(fresh)).select("product_id").distinct()
-    history = lookup_join(store["demand"], touched, ["product_id"], "left_semi")
+    added = store.append("demand", daily_demand(fresh).sortWithinPartitions("product_id"), by="product_id")
+    touched = added.select("product_id").distinct()
+    history = lookup_join(store.matching("demand", "product_id", touched), touched, ["product_id"], "left_semi")
     demand = history.groupBy("product_id", "day").agg(F.sum("demand").alias("demand"))
-    positions = last_positions(replay_demand(demand, rules))
-    if "positions" in store:
-        positions = positions.unionByName(store["positions"].join(touched, "product_id", "left_anti"))
-    store.replace("positions", positions)
+    store.append("positions", last_positions(replay_demand(demand, rules)).withColumn("version", F.lit(store.version)))
+    if store.version % PARTS_PER_MERGE == PARTS_PER_MERGE - 1:
+        store.replace("positions", latest(store["positions"], ["product_id"], "version"))
     store.publish()
 
 
 def current_stock(store: TableStore) -> DataFrame:
     """Every product's stock, totals and open order at the end of the last day with any demand."""
-    positions = store["positions"]
-    return advance_positions(positions, positions.agg(F.max("as_of")).scalar())
+    positions = latest(store["positions"], ["product_id"], "version").drop("version")
+    return advance_positions(positions, store["positions"].agg(F.max("as_of")).scalar())
 
 
 def start_stock_tracking(
