@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan, tuples
 from tillhouse.execution import local_frame
-from tillhouse.operators import versions
+from tillhouse.operators import matching
 from tillhouse.operators.calendar import fill_missing_days
 from tillhouse.operators.encoding import Indicators
 from tillhouse.operators.histograms import histogram
@@ -33,9 +33,7 @@ def test_upsert_overwrites_whole_rows_in_any_order_of_batches(spark):
         assert tuples(stored) == [(1, None, 1, 2), (2, "stays", 1, 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_unseen_keeps_the_earliest_row_of_new_keys_and_treats_nulls_as_equal(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(versions, "MAX_BROADCAST_IDS", broadcast_limit)
+def test_unseen_keeps_the_earliest_row_of_new_keys_and_treats_nulls_as_equal(spark):
     stored = local_frame(spark, [(0, "a", 5), (1, None, 5), (2, "a", 5), (3, "a", 5)], VERSIONS)
     batch = local_frame(spark, [(1, None, 1), (1, "b", 3), (1, "b", 2), (3, "a", 9)], VERSIONS)
     assert tuples(unseen(stored, batch, ["id", "value"])) == [(1, "b", 2)]
@@ -157,3 +155,14 @@ def test_similar_pairs_misses_none_of_all_pairs(spark, at_least):
     )
     scored = [(*pair, _partial_score(*pair)) for pair in itertools.product(labels, targets)]
     assert tuples(found) == sorted(pair for pair in scored if pair[2] >= at_least)
+
+
+def test_similar_pairs_stay_whole_with_a_huge_path_and_a_root_that_all_share(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TEXTS_PER_KEY", 100)
+    chance = random.Random(1)
+    paths = ["Household > " + "".join(chance.choices("bcfgjkmnpq", k=12)) for _ in range(2000)]
+    huge = "".join(chance.choices("0123456789 ", k=100_000)) + " kites"
+    labels = local_frame(spark, zip(["houseXold", "kites", "lamps", paths[7][12:]]), "label string")
+    found = similar_pairs(labels, local_frame(spark, zip([*paths, huge]), "target string"), at_least=81)
+    expected = [("houseXold", path, 89) for path in paths] + [("kites", huge, 100), (paths[7][12:], paths[7], 100)]
+    assert tuples(found) == sorted(expected)

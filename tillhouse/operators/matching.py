@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.execution import computed_once, materialize, spread
 from tillhouse.functions.similarity import edit_similarity, partial_similarity, possible_pieces, telltale_pieces
 from tillhouse.functions.text import fold_label
-from tillhouse.operators.joins import Catalogue
+from tillhouse.operators.joins import Catalogue, lookup_join
+
+# A piece that more texts share, such as one of a root's name, is dealt out over several join keys.
+TEXTS_PER_KEY = 1_000
 
 
 def most_similar(labels: DataFrame, targets: DataFrame, name: str, ties: Sequence[str]) -> DataFrame:
@@ -31,19 +34,37 @@ def most_similar(labels: DataFrame, targets: DataFrame, name: str, ties: Sequenc
 def similar_pairs(labels: DataFrame, targets: DataFrame, at_least: int) -> DataFrame:
     """All distinct ``label`` and ``target`` texts whose partial similarity ``score`` reaches ``at_least``.
 
-    Pairs are found by an equi-join on the telltale pieces of the shorter text, which misses none.
+    Pairs are found by an equi-join on the telltale pieces of the shorter text, which misses none. The pieces carry
+    only their text's number and length; the texts join the distinct pairs of numbers afterwards.
     """
     sides = labels.selectExpr("true AS is_label", "label AS text").union(targets.selectExpr("false", "target"))
-    texts = materialize(sides.dropna().distinct()).withColumn("folded", fold_label("text")).where("folded != ''")
-    folded, text = F.col("folded"), F.struct("text", "folded")
-    short = texts.select("is_label", text.alias("short"), F.explode(telltale_pieces(folded, at_least)).alias("piece"))
-    long = texts.select(
-        (~F.col("is_label")).alias("is_label"), text.alias("long"), F.explode(
-            possible_pieces(folded, at_least)
-        ).alias("piece")
+    texts = sides.dropna().distinct().withColumn("folded", fold_label("text"))
+    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id())).where("folded != ''")
+    pairs = _pairs_sharing_a_piece(texts, at_least)
+    for side in ("label", "target"):
+        own = texts.selectExpr(f"text_no AS {side}_no", f"text AS {side}", f"folded AS {side}_folded")
+        pairs = lookup_join(pairs, own, [f"{side}_no"])
+    scored = computed_once(pairs, "score", partial_similarity(F.col("label_folded"), F.col("target_folded")))
+    return scored.where(F.col("score") >= at_least).select("label", "target", "score")
+
+
+def _pairs_sharing_a_piece(texts: DataFrame, at_least: int) -> DataFrame:
+    """Each ``label_no`` and ``target_no`` of which the longer text holds a telltale piece of the shorter."""
+
+    def pieces(role: str, short_is_label: Column, cut: Column) -> DataFrame:
+        described = F.struct("text_no", F.length("folded").alias("length")).alias(role)
+        listed = texts.select(short_is_label.alias("short_is_label"), described, "folded")
+        return listed.withColumn("piece", F.explode(cut)).drop("folded")
+
+    key = ["short_is_label", "piece"]
+    short = pieces("short", F.col("is_label"), telltale_pieces(F.col("folded"), at_least))
+    long = materialize(pieces("long", ~F.col("is_label"), possible_pieces(F.col("folded"), at_least)))
+    salts = materialize(long.groupBy(*key).agg(F.ceil(F.count("*") / TEXTS_PER_KEY).alias("n")).where("n > 1"))
+    short = lookup_join(short, salts, key, "left").withColumn("salt", F.expr("explode(sequence(0, nvl(n, 1) - 1))"))
+    long = lookup_join(long, salts, key, "left").withColumn("salt", F.expr("pmod(xxhash64(long), nvl(n, 1))"))
+    # The size of exploded rows is only guessed, so neither side may be broadcast.
+    sharing = short.join(long.hint("merge"), [*key, "salt"]).where("short.length <= long.length")
+    pairs = sharing.selectExpr(
+        "if(short_is_label, short, long).text_no AS label_no", "if(short_is_label, long, short).text_no AS target_no"
     )
-    sharing = short.join(long, ["is_label", "piece"]).where("length(short.folded) <= length(long.folded)")
-    candidates = sharing.selectExpr("if(is_label, short, long) AS label", "if(is_label, long, short) AS target")
-    score = partial_similarity(F.col("label.folded"), F.col("target.folded"))
-    scored = computed_once(spread(candidates.distinct()), "score", score)
-    return scored.where(F.col("score") >= at_least).selectExpr("label.text AS label", "target.text AS target", "score")
+    return spread(pairs.distinct())
