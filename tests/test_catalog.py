@@ -5,6 +5,7 @@ import csv
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, ks_distance, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.plans.catalog import price_table, sql
@@ -104,3 +105,10 @@ def test_price_table_finds_the_store_columns_by_name_or_goes_on_without(spark, t
     table = price_table.build_price_table(spark, str(tmp_path), f"{tmp_path}/out")
     assert tuples(table, "category_path", "avg_unit_price", "quantity_count") == [("Toys > Kites", *expected)]
     assert TableStore(spark, f"{tmp_path}/out/distributions")["density_specs"].count() == 2
+
+
+def test_listings_that_look_alike_draw_their_own_quantities(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"catalog_listings": [{"sku": 1, "final_price": 2.5}] * 2000})
+    drawn = price_table.harmonize_sources(spark, data_dir).toPandas().drawn_quantity
+    assert len(drawn) == 2000
+    assert ks_distance((drawn.to_numpy() - 0.5) / 99) < 0.05

@@ -32,8 +32,9 @@ def scott_bandwidth(count: Column, sample_deviation: Column) -> Column:
 class Densities:
     """One distribution per group, as two plain tables that can be stored and sampled without the source.
 
-    ``specs`` has a row per group: ``n_values``, ``dist_type`` and either ``bandwidth`` (for ``kde``) or
-    ``mean`` and ``std`` (for ``normal``). ``support`` has a row per distinct ``value``, with its ``weight``.
+    ``specs`` has a row per group: ``n_values``, their ``sample_mean`` and ``sample_std``, ``dist_type`` and either
+    ``bandwidth`` (for ``kde``) or ``mean`` and ``std`` (for ``normal``). ``support`` has a row per distinct
+    ``value``, with its ``weight``.
     """
 
     specs: DataFrame
@@ -63,14 +64,16 @@ class Densities:
             .agg(F.expr("sum(weight) AS n_values"), F.expr("sum(weight * pow(value - mean, 2)) AS squares"))
         )
         count, squares = F.col("n_values"), F.col("squares")
-        kernel = count >= min_kernel_values
+        kernel, sample_std = count >= min_kernel_values, F.sqrt(F.try_divide(squares, count - 1))
         specs = moments.select(
             *keys,
             "n_values",
             F.when(kernel, "kde").otherwise("normal").alias("dist_type"),
             F.when(~kernel, F.coalesce("mean", F.lit(default_mean))).alias("mean"),
             F.when(~kernel, F.greatest(F.sqrt(F.try_divide(squares, count)), F.lit(MIN_DEVIATION))).alias("std"),
-            F.when(kernel, scott_bandwidth(count, F.sqrt(F.try_divide(squares, count - 1)))).alias("bandwidth"),
+            F.when(kernel, scott_bandwidth(count, sample_std)).alias("bandwidth"),
+            F.col("mean").alias("sample_mean"),
+            sample_std.alias("sample_std"),
         )
         return cls(materialize(specs), support.where("weight > 0"))
 

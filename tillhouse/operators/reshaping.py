@@ -23,8 +23,11 @@ def columns_like(rows: DataFrame, piece: str, keep: Sequence[str] = ()) -> DataF
     return rows.select(*(quoted(name) for name in rows.columns if name in keep or piece in name))
 
 
-def repeat_rows(rows: DataFrame, times: int, name: str) -> DataFrame:
-    """Each row ``times`` times, numbered from 1. The copies are made in blocks that are dealt out to all cores."""
-    blocks = rows.withColumn("_first", F.expr(f"explode(sequence(1, {max(times, 1)}, {_REPEATS_PER_BLOCK}))"))
+def repeat_rows(rows: DataFrame, times: int | str, name: str) -> DataFrame:
+    """Each row as many ``times`` as a number or a column says, numbered from 1.
+
+    The copies are made in blocks that are dealt out to all cores.
+    """
+    blocks = rows.withColumn("_first", F.expr(f"explode(sequence(1, greatest({times}, 1), {_REPEATS_PER_BLOCK}))"))
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_REPEATS_PER_BLOCK - 1}, {times})))")
-    return spread(blocks.where(F.col("_first") <= times)).withColumn(name, numbers).drop("_first")
+    return spread(blocks.where(f"_first <= {times}")).withColumn(name, numbers).drop("_first")

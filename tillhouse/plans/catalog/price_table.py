@@ -12,6 +12,8 @@ from tillhouse.functions.chance import DEFAULT_SEED, uniform_integer
 from tillhouse.functions.text import path_root
 from tillhouse.operators.densities import Densities
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.reshaping import repeat_rows
+from tillhouse.plans.catalog.code_match import archived_code_matches
 from tillhouse.plans.catalog.preparation import prepared_listings, prepared_sales, typed_invoices, write_prepared
 from tillhouse.plans.catalog.taxonomy import match_labels, node_per_name, source_mapping, taxonomy_and_products
 from tillhouse.sources.csv_files import discover_columns, read_csv, read_header
@@ -34,7 +36,8 @@ def harmonize(
 ) -> DataFrame:
     """The prepared data sets in one shape: source, category path, price and quantity. No row is dropped.
 
-    Labels of listings and invoices take the most similar node; store categories must equal a node's name.
+    Labels of listings and invoices take the most similar node; store categories must equal a node's name. Listings
+    that look alike are numbered, so that each draws its own quantity.
     """
     listed = listings.selectExpr(
         "'listing' AS source", "string(sku) AS source_key", "top_category AS label", "final_price AS unit_price"
@@ -42,9 +45,11 @@ def harmonize(
     invoiced = invoices.selectExpr(
         "'invoice' AS source", "invoice_id AS source_key", "product_line AS label", "unit_price", "quantity"
     )
-    drawn = uniform_integer(*LISTING_QUANTITIES, seed, "source_key", "unit_price")
-    labelled = union_all([listed.withColumn("drawn_quantity", drawn), invoiced])
-    placed = [lookup_join(labelled, materialize(match_labels(labelled, taxonomy)), ["label"], "left")]
+    numbered = repeat_rows(listed.groupBy(*listed.columns).agg(F.count("*").alias("copies")), "copies", "copy")
+    drawn = uniform_integer(*LISTING_QUANTITIES, seed, *listed.columns, "copy")
+    labelled = union_all([numbered.withColumn("drawn_quantity", drawn), invoiced])
+    matches = materialize(match_labels(union_all([listed, invoiced]), taxonomy))
+    placed = [lookup_join(labelled, matches, ["label"], "left")]
     if sales is not None:
         named = sales.selectExpr(
             "'store' AS source",
@@ -62,18 +67,24 @@ def _observations(harmonized: DataFrame) -> DataFrame:
     return placed.selectExpr("category_path", "unit_price AS price", "coalesce(quantity, drawn_quantity) AS quantity")
 
 
-def price_statistics(harmonized: DataFrame) -> DataFrame:
+def price_statistics(densities: Densities) -> DataFrame:
     """Mean and sample deviation of price and quantity for every category below a root."""
-    return (
-        _observations(harmonized)
-        .where(F.col("category_path").contains(">"))
-        .groupBy("category_path")
-        .agg(
-            F.avg("price").alias("avg_unit_price"),
-            F.stddev_samp("price").alias("std_price"),
-            F.avg("quantity").alias("avg_quantity"),
-            F.stddev_samp("quantity").alias("std_quantity"),
-            F.count("quantity").alias("quantity_count"),
+    figures = {
+        "avg_unit_price": ("sample_mean", "price"),
+        "std_price": ("sample_std", "price"),
+        "avg_quantity": ("sample_mean", "quantity"),
+        "std_quantity": ("sample_std", "quantity"),
+        "quantity_count": ("n_values", "quantity"),
+    }
+    return _per_category(densities.specs.where(F.col("category_path").contains(">")), figures)
+
+
+def _per_category(specs: DataFrame, figures: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per category, with each named figure taken from a column of one measure's row."""
+    return specs.groupBy("category_path").agg(
+        *(
+            F.expr(f"max({column}) FILTER (WHERE attribute = '{measure}') AS {name}")
+            for name, (column, measure) in figures.items()
         )
     )
 
@@ -146,12 +157,12 @@ def build_price_table(spark: SparkSession, source_dir: str, output_dir: str) ->
         read("invoices", invoice_id=TEXT, product_line=TEXT, unit_price=DOUBLE, quantity=DOUBLE),
         _read_sales(spark, f"{source_dir}/sales.csv"),
     )
-    harmonized = materialize(harmonized.drop("source", "source_key").where("category_path IS NOT NULL"))
+    densities = fit_category_densities(harmonized)
     table, _ = concurrently(
         spark,
         [
-            lambda: write_prepared(impute_singletons(price_statistics(harmonized)), output_dir, "price_table"),
-            lambda: store_category_densities(fit_category_densities(harmonized), f"{output_dir}/distributions"),
+            lambda: write_prepared(impute_singletons(price_statistics(densities)), output_dir, "price_table"),
+            lambda: store_category_densities(densities, f"{output_dir}/distributions"),
         ],
     )
     return table
@@ -178,15 +189,28 @@ def harmonize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the archived data sets as CSV and build the price table from those files."""
     taxonomy, products = taxonomy_and_products(spark, data_dir)
-    files = _prepared_sets(spark, data_dir, products)
+    prepared, source_dir = _prepared_sets(spark, data_dir, products), scratch_folder(spark, "prepared")
+
+    def write(name: str, *needed: str) -> DataFrame:
+        return write_prepared(prepared[name].select(*needed), source_dir, name)
+
+    listings, invoices, sales, matches, _ = concurrently(
+        spark,
+        [
+            partial(write, "listings", "sku", "top_category", "final_price"),
+            partial(write, "invoices", "product_line", "unit_price", "quantity"),
+            partial(write, "sales", "product_category", "unit_price", "quantity"),
+            lambda: materialize(archived_code_matches(spark, data_dir, products)),
+            partial(write_prepared, taxonomy, source_dir, "taxonomy"),
+        ],
+    )
     labels = {
-        "Product": files["listings"].select("top_category"),
-        "Commerce": files["invoices"].select("product_line"),
-        "Transaction": files["sales"].select("product_category"),
+        "Product": listings.select("top_category"),
+        "Commerce": invoices.select("product_line"),
+        "Customer": matches.select("matched_category"),
+        "Transaction": sales.select("product_category"),
     }
-    files |= {"taxonomy": taxonomy, "mapping": source_mapping(taxonomy, labels)}
-    source_dir = scratch_folder(spark, "prepared")
-    concurrently(spark, [partial(write_prepared, rows, source_dir, name) for name, rows in files.items()])
+    write_prepared(source_mapping(taxonomy, labels), source_dir, "mapping")
     return build_price_table(spark, source_dir, output_dir or new_folder(spark, "prices"))
 
 
@@ -194,14 +218,5 @@ def category_distribution_specs(spark: SparkSession, data_dir: str, output_dir:
     """Fit and store a price and a quantity distribution per category; one row of parameters per category."""
     store = store_category_densities(fit_category_densities(harmonize_sources(spark, data_dir)), output_dir)
     figures = {"count": "n_values", "dist_type": "dist_type", "mean": "mean", "std": "std", "bandwidth": "bandwidth"}
-    return (
-        load_category_densities(store)
-        .specs.groupBy("category_path")
-        .agg(
-            *(
-                F.expr(f"max({column}) FILTER (WHERE attribute = '{measure}') AS {measure}_{figure}")
-                for measure in MEASURES
-                for figure, column in figures.items()
-            )
-        )
-    )
+    named = {f"{measure}_{figure}": (column, measure) for measure in MEASURES for figure, column in figures.items()}
+    return _per_category(load_category_densities(store).specs, named)
