@@ -1,6 +1,6 @@
 """What the inventory jobs return, stated in DuckDB SQL over the input tables. The ledger steps through every day."""
 
-from tillhouse.plans.runs.sql import PRODUCTS, PURCHASES
+from tillhouse.plans.runs.sql import DAILY_METRICS_REPORT, PRODUCTS, PURCHASES
 
 EOQ_PLAN = f"""
 WITH repaired AS (
@@ -63,6 +63,14 @@ SELECT day, count(*) AS n_products, count(*) FILTER (end_stock = 0) AS stockout_
 FROM ({STOCK_LEDGER}) GROUP BY day
 """
 
+STOCKOUT_METRICS_FEED = f"""
+SELECT day, step, avg_purchases_cust1 AS cust1_avg_purchase, avg_purchases_cust2 AS cust2_avg_purchase,
+    trunc(round(daily_sales, 2))::BIGINT AS total_daily_purchases, total_cust1, total_cust2, total_products,
+    coalesce(ledger.stockout_count, 0) AS stockout_count,
+    coalesce(ledger.stockout_count / total_products, 0) AS stockout_rate, max(day) OVER () AS latest_date
+FROM ({DAILY_METRICS_REPORT}) LEFT JOIN ({STOCKOUT_DAYS}) AS ledger USING (day)
+"""
+
 PRICE_PREFERENCE_CHOICE = f"""
 WITH requests AS (
     SELECT transaction_id, lower(trim(category, ' ')) AS leaf, unit_price AS preferred FROM {PURCHASES}

@@ -1,21 +1,40 @@
 """Daily metrics: the report, the metrics file in each run folder, and the chart series read from it."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize, new_folder, union_all
+from tillhouse.execution import concurrently, local_frame, materialize, new_folder, union_all
 from tillhouse.functions.dates import folder_day, purchase_date
 from tillhouse.functions.money import cents, line_total, total
 from tillhouse.operators.calendar import fill_missing_days, running_total, step_number
+from tillhouse.plans.inventory.ledger import stockout_days
 from tillhouse.plans.runs.export import folders_for
 from tillhouse.plans.runs.views import CUSTOMER_KEY, dated_purchases, list_deliveries
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.run_folders import RunFolders
-from tillhouse.sources.tables import CUSTOMER_TYPES, DOUBLE, RUN_KEYS, TEXT, Runs, columns, read_runs, read_table
+from tillhouse.sources.tables import (
+    BIGINT,
+    CUSTOMER_TYPES,
+    DOUBLE,
+    RUN_KEYS,
+    TEXT,
+    Runs,
+    columns,
+    read_runs,
+    read_table,
+)
 
 # The headers of a run folder's metrics file that charts are drawn from.
+METRICS_COUNTS = ["total_cust1", "total_cust2", "total_products", "stockout_count"]
 METRICS_FILE_SCHEMA = columns(
-    **{"Current Date": TEXT}, Avg_Purchases_Cust1=DOUBLE, Avg_Purchases_Cust2=DOUBLE, Total_Daily_Purchase=DOUBLE
+    **{"Current Date": TEXT},
+    Avg_Purchases_Cust1=DOUBLE,
+    Avg_Purchases_Cust2=DOUBLE,
+    Total_Daily_Purchase=DOUBLE,
+    **dict.fromkeys(METRICS_COUNTS, BIGINT),
 )
 ENTITY_FILES = ("cust1", "cust2", "products")
 
@@ -31,17 +50,19 @@ def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_totals(read_runs(spark, data_dir, *ENTITY_FILES))
 
 
-def daily_metrics(runs: Runs, average_over: str = "all") -> DataFrame:
+def daily_metrics(runs: Runs, average_over: str = "all", also_days: Sequence[dt.date] = ()) -> DataFrame:
     """One row per calendar day: sales in total, to date and by customer type, average purchases, entity counts.
 
     A type's average purchase adds up its buyers' mean purchases of the day and divides by a head count: of
-    ``all`` customers and products, as the metrics files always have, or of that ``type``'s customers.
+    ``all`` customers and products, as the metrics files always have, or of that ``type``'s customers. The
+    calendar spans the days with purchases and ``also_days``.
     """
     if average_over not in ("all", "type"):
         raise ValueError("average_over must be 'all' or 'type'.")
     totals = entity_totals(runs).first().asDict()
     per_buyer = dated_purchases(runs["transactions"]).groupBy("day", *CUSTOMER_KEY)
     buyer_days = per_buyer.agg(total("amount").alias("sales"), F.count("*").alias("n_purchases"))
+    buyer_days = union_all([buyer_days, local_frame(buyer_days.sparkSession, zip(also_days), "day date")])
 
     sales, averages = [], []
     for file, kind in CUSTOMER_TYPES.items():
@@ -69,8 +90,11 @@ def daily_metrics_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def export_metrics_files(transactions: DataFrame, folders: RunFolders) -> None:
-    """Give each run folder that lacks one a metrics file about the purchases first delivered that day."""
-    lines = materialize(
+    """Give each run folder that lacks one a metrics file about the purchases first delivered that day.
+
+    A day that brought only redeliveries gets a file with just the header.
+    """
+    lines = (
         dated_purchases(transactions)
         .groupBy(F.to_date("run_at").alias("run_day"), "day")
         .agg(
@@ -81,33 +105,69 @@ def export_metrics_files(transactions: DataFrame, folders: RunFolders) -> None:
         .withColumn("day", folder_day("day"))
         .withColumnRenamed("day", "Current Date")
     )
-    days = {row[0] for row in lines.select(folder_day("run_day")).distinct().collect()}
     run_ids = {
         delivery.folder_day: delivery.run_id
         for delivery in list_deliveries({"transactions": transactions})
-        if delivery.folder_day in days and not folders.outputs("metrics", delivery.folder_day)
+        if not folders.outputs("metrics", delivery.folder_day)
     }
     folders.add("metrics", lines.where(folder_day("run_day").isin(list(run_ids))), run_ids)
 
 
-def read_metrics_feed(spark: SparkSession, runs_dir: str, since: int = 0) -> DataFrame:
-    """The newest metrics file as a chart series: steps after ``since``, missing figures as 0.
+def publish_metrics(report: DataFrame, stockouts: DataFrame, folders: RunFolders, run_day: str, run_id: str) -> None:
+    """Store the daily metrics, with each day's ``stockout_count`` if known, as one file, unless the folder has one."""
+    if folders.outputs("metrics", run_day):
+        return
+    lines = report.join(stockouts.select("day", "stockout_count"), "day", "left").repartition(1)
+    dated = lines.withColumns({"day": folder_day("day"), "run_day": purchase_date(F.lit(run_day))})
+    headed = dated.withColumnsRenamed({"day": "Current Date", "daily_sales": "Total_Daily_Purchase"})
+    folders.add("metrics", headed.sortWithinPartitions("run_day", "step"), {run_day: run_id})
 
-    Every row also tells how many steps the file has and its last day, from which the next run continues.
-    """
+
+def _chart_series(spark: SparkSession, runs_dir: str) -> DataFrame:
     folders = RunFolders(spark, runs_dir)
     newest = next(([day] for day in reversed(folders.days()) if folders.outputs("metrics", day)), [])
-    lines = folders.read("metrics", METRICS_FILE_SCHEMA, newest).fillna(0.0)
-    series = lines.withColumn("day", purchase_date("Current Date")).select(
+    lines = folders.read("metrics", METRICS_FILE_SCHEMA, newest).fillna(0)
+    return lines.withColumn("day", purchase_date("Current Date")).select(
         step_number().alias("step"),
         "day",
         F.col("Avg_Purchases_Cust1").alias("cust1_avg_purchase"),
         F.col("Avg_Purchases_Cust2").alias("cust2_avg_purchase"),
         cents("Total_Daily_Purchase").cast("bigint").alias("total_daily_purchases"),
+        *METRICS_COUNTS,
+        F.expr("coalesce(try_divide(stockout_count, total_products), 0) AS stockout_rate"),
         F.expr("int(count(*) OVER ()) AS total_steps"),
         F.expr("max(day) OVER () AS latest_date"),
     )
-    return series.where(F.col("step") > since)
+
+
+def read_metrics_feed(spark: SparkSession, runs_dir: str, since: int = 0) -> DataFrame:
+    """The sales in the newest metrics file as a chart series: steps after ``since``, missing figures as 0.
+
+    Every row also tells how many steps the file has and its last day, from which the next run continues.
+    """
+    return _chart_series(spark, runs_dir).drop(*METRICS_COUNTS, "stockout_rate").where(F.col("step") > since)
+
+
+def read_stockout_feed(spark: SparkSession, runs_dir: str) -> DataFrame:
+    """The newest metrics file as a chart series with head counts and stock-outs, missing figures as 0."""
+    series = _chart_series(spark, runs_dir).drop("total_steps")
+    return series.select("day", *series.drop("day").columns)
+
+
+def stockout_metrics_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all days' metrics and stock-outs into the newest run's folder, and read them back as a chart series."""
+    runs, folders = read_runs(spark, data_dir), folders_for(spark, output_dir)
+    report, stockouts, deliveries = concurrently(
+        spark,
+        [
+            lambda: materialize(daily_metrics(runs)),
+            lambda: stockout_days(spark, data_dir),
+            lambda: list_deliveries(runs),
+        ],
+    )
+    newest = (deliveries[-1].folder_day, deliveries[-1].run_id) if deliveries else (f"{dt.date.today():%Y%m%d}", "none")
+    publish_metrics(report, stockouts, folders, *newest)
+    return read_stockout_feed(spark, folders.root.path)
 
 
 def metrics_feed_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
