@@ -8,19 +8,20 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_tables import RUNS
+from tests.odd_tables import RUNS, write_tables
 from tests.support import assert_same_table, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators.versions import earliest
 from tillhouse.plans.runs import sql
 from tillhouse.plans.runs.checkpoints import (
     checkpoint_history_export,
+    checkpoint_save,
     export_checkpoint,
     restore_checkpoint,
     save_checkpoint,
 )
 from tillhouse.plans.runs.export import describe_folders, export_runs, folders_for, run_file_inventory
-from tillhouse.plans.runs.metrics import daily_metrics, read_metrics_feed
+from tillhouse.plans.runs.metrics import daily_metrics, metrics_feed_read, read_metrics_feed, stockout_metrics_feed
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, orders
 from tillhouse.sources.checkpoints import Checkpoint, CheckpointFolders
 from tillhouse.sources.store import TableStore
@@ -98,8 +99,10 @@ def test_checkpoint_gives_back_every_purchase_even_if_histories_span_lines(
 
     restored = restore_checkpoint(spark, str(tmp_path))
     assert restored["invalid_lines"].isEmpty()
-    assert restored["cust1"].where("history_part > 0").isEmpty() == (purchases_per_line == 1000)
-    lists = restored["cust1"].selectExpr("unique_id", "explode(purchase_history) AS (category, entries)")
+    assert tuples(restored["cust1"], "unique_id") == tuples(runs["cust1"].select("unique_id").distinct())
+    histories = restored["purchase_histories"].where("cust_type = 'Cust1'")
+    assert histories.where("history_part > 0").isEmpty() == (purchases_per_line == 1000)
+    lists = histories.selectExpr("unique_id", "explode(purchase_history) AS (category, entries)")
     saved = lists.selectExpr("unique_id", "category", "inline(entries)")
     bought = orders(runs).where("category IS NOT NULL")
     assert_same_table(saved, bought.where("cust_type = 'Cust1'").select(*saved.columns))
@@ -141,6 +144,59 @@ def test_restore_takes_the_last_valid_line_and_quarantines_the_rest(spark, tmp_p
     ]
 
 
+def _part(write_id: str | None, part: int, n_parts: int, segment_id: int, dates: list[str]) -> str:
+    history = {"kites": [[7, 2.5, 1, date] for date in dates]}
+    stamp = {"write_id": write_id, "history_part": part, "n_parts": n_parts} if write_id else {}
+    return json.dumps({"type": "Cust1", "unique_id": 1, "segment_id": segment_id, "purchase_history": history} | stamp)
+
+
+@pytest.mark.parametrize("last_write", ["new", None])
+def test_a_record_rewritten_in_fewer_parts_comes_back_as_its_last_write_alone(spark, tmp_path, last_write):
+    dates = ["20240105", "2024-01-05", "20240105.0"]
+    lines = [_part("old", 0, 2, 9, dates), _part("old", 1, 2, 9, dates), _part(last_write, 0, 1, 2, dates)]
+    _write_checkpoint(tmp_path, "20250101", {"run_id": 5, "finished_sim_date": "20240301"}, lines)
+    assert tuples(restore_checkpoint(spark, str(tmp_path))["cust1"], "segment_id") == [(2,)]
+    folders = CheckpointFolders(spark, str(tmp_path))
+    exported = export_checkpoint(folders.newest(), folders.read(folders.newest()))
+    assert tuples(exported, "entry_no", "date_purchased") == [(1, dt.date(2024, 1, 5)), (2, None), (3, None)]
+
+
+def test_a_missing_part_stops_the_restore(spark, tmp_path):
+    lines = [_part("old", 1, 3, 9, []), _part("new", 0, 3, 2, []), _part("new", 2, 3, 2, [])]
+    _write_checkpoint(tmp_path, "20250101", {"run_id": 5, "finished_sim_date": "20240301"}, lines)
+    with pytest.raises(ValueError, match="only 2 of its 3 lines"):
+        restore_checkpoint(spark, str(tmp_path))
+
+
+def test_a_very_long_category_survives_a_checkpoint(spark, tmp_path):
+    run = {"run_id": "a", "run_at": dt.datetime(2024, 1, 1), "unique_id": 1}
+    sale = {"transaction_id": 1, "cust_type": "Cust1", "category": "é" * 60_000, "unit_price": 2.5, "quantity": 2}
+    data_dir = write_tables(tmp_path, {"run_cust1": [run], "run_transactions": [run | sale]})
+    assert tuples(checkpoint_save(spark, data_dir, f"{tmp_path}/saved")) == [("Cust1", 1, None, None, 1, 1, 5.0)]
+    history = restore_checkpoint(spark, f"{tmp_path}/saved")["purchase_histories"].first().purchase_history
+    assert history == {sale["category"]: [(None, 2.5, 2, None)]}
+
+
+def test_a_line_that_would_not_read_back_stops_the_save(spark, tmp_path):
+    checkpoint = Checkpoint("20250101", "a", dt.date(2024, 2, 1))
+    with pytest.raises(ValueError, match="would not read back"):
+        CheckpointFolders(spark, str(tmp_path)).write(checkpoint, spark.sql("SELECT '{'"), checkpoint.resume_date)
+    assert not list(tmp_path.glob("*/*"))
+
+
+def test_a_newest_day_of_only_redeliveries_gives_an_empty_feed(spark, tmp_path):
+    sale = {"transaction_id": 1, "date_purchased": "20240101", "run_id": "a"}
+    sales = [sale | {"run_at": dt.datetime(2024, 2, day)} for day in (1, 2)]
+    assert metrics_feed_read(spark, write_tables(tmp_path, {"run_transactions": sales})).isEmpty()
+
+
+def test_without_dated_transactions_the_stockout_file_has_only_its_header(spark, empty_dir, tmp_path):
+    assert stockout_metrics_feed(spark, empty_dir, str(tmp_path)).isEmpty()
+    (file,) = tmp_path.glob("prod/*/*/*.csv")
+    (header,) = file.read_text().splitlines()
+    assert header.endswith(",stockout_count")
+
+
 @pytest.mark.parametrize(
     ("metadata", "lines"), [(None, ["{}"]), ({"run_id": 5, "finished_sim_date": "20240301"}, None)]
 )

@@ -30,11 +30,12 @@ from tillhouse.sources.checkpoints import (
     choose_checkpoint,
     identify,
     typed_fields,
+    typed_histories,
     typed_records,
 )
 from tillhouse.sources.csv_files import project_to_schema
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import CUSTOMER_TYPES, Runs, read_runs, read_table, run_schema
+from tillhouse.sources.tables import Runs, read_runs, read_table, run_schema
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ PURCHASES_PER_LINE = 20_000
 # How a product record names the columns of the product file.
 PRODUCT_FIELDS = {"product_id": "unique_id", "category": "product_category", "eoq": "EOQ"}
 
-_LINE_KEY = ["agent_type", "unique_id", "history_part"]
+_RECORD_KEY = ["agent_type", "unique_id"]
 
 
 def save_checkpoint(
@@ -62,38 +63,57 @@ def save_checkpoint(
     run_day = dt.date.fromisoformat(newest.folder_day)
     checkpoint = Checkpoint(newest.folder_day, newest.run_id, last_day or run_day)
 
-    # Counting deliveries instead of purchases may overestimate the parts, but spares a shuffle of all rows.
+    bought = materialize(purchases(runs["transactions"]).dropna(subset=[*CUSTOMER_KEY, "category"]))
+    customers = current_customers(runs).drop("run_id", "run_at")
+    products = current_products(runs["products"]).drop("run_id", "run_at").withColumnsRenamed(PRODUCT_FIELDS)
+    lines = record_lines(customers, bought, "transaction_id", products, checkpoint, purchases_per_line)
+    folders.write(checkpoint, lines, first_day or run_day)
+    return checkpoint
+
+
+def record_lines(
+    customers: DataFrame,
+    bought: DataFrame,
+    order: str,
+    products: DataFrame,
+    checkpoint: Checkpoint,
+    purchases_per_line: int = PURCHASES_PER_LINE,
+) -> DataFrame:
+    """The JSON lines of all records, with what the customers have ``bought`` as their histories.
+
+    Within a line, a category's purchases follow the column ``order``; a row without one lists just the category.
+    """
     n_parts = F.ceil(F.count("*") / purchases_per_line).alias("n_parts")
-    long_histories = materialize(runs["transactions"].groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1"))
+    long_histories = materialize(bought.groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1"))
 
     def in_parts(rows: DataFrame, part: str) -> DataFrame:
         sized = lookup_join(rows, long_histories, CUSTOMER_KEY, "left").fillna({"n_parts": 1})
-        return sized.withColumn("history_part", F.expr(part)).drop("n_parts", "run_id", "run_at")
+        return sized.withColumn("history_part", F.expr(part))
 
     line_key = [*CUSTOMER_KEY, "history_part"]
-    bought = purchases(runs["transactions"]).dropna(subset=[*CUSTOMER_KEY, "category"])
-    histories = _nest(in_parts(bought, "pmod(xxhash64(transaction_id), n_parts)"), line_key)
-    customer_lines = in_parts(current_customers(runs), "explode(sequence(0, n_parts - 1))")
-    products = current_products(runs["products"]).drop("run_id", "run_at").withColumnsRenamed(PRODUCT_FIELDS)
+    histories = _nest(in_parts(bought, f"pmod(xxhash64(category, {order}), n_parts)"), line_key, order)
+    customer_lines = in_parts(customers, "explode(sequence(0, n_parts - 1))")
+    customer_lines = customer_lines.withColumn("write_id", F.lit(f"{checkpoint.run_ts}/{checkpoint.run_id}"))
+    if "pending_restock_orders" in products.columns:
+        pair = "array(replace(string(o.due_at), ' ', 'T')::variant, o.quantity::variant)"
+        listed = F.expr(f"transform(pending_restock_orders, o -> {pair})")
+        products = products.withColumn("pending_restock_orders", listed)
     records = [
         customer_lines.join(histories, line_key, "left").withColumnRenamed("cust_type", "type"),
         products.select(F.lit("Product").alias("type"), "*"),
     ]
-    lines = union_all(kind.select(F.to_json(F.struct("*")).alias("line")) for kind in records)
-    folders.write(checkpoint, lines, first_day or run_day)
-    return checkpoint
+    return union_all(kind.select(F.to_json(F.struct("*")).alias("line")) for kind in records)
 
 
-def _nest(bought: DataFrame, line_key: list[str]) -> DataFrame:
+def _nest(bought: DataFrame, line_key: list[str], order: str) -> DataFrame:
     """Per line a ``purchase_history``: each category's purchases as lists of product, price, quantity and date.
 
-    A Spark array can't mix types, so each purchase is spelled as JSON before the purchases are gathered.
+    A Spark array can't mix types, so a purchase is an array of variants.
     """
-    numbers = [F.expr(f"coalesce(string({name}), 'null')") for name in ("product_id", "unit_price", "quantity")]
-    closing = F.expr("substr(to_json(array(date_purchased)), 2)")
-    entries = bought.withColumn("entry", F.concat(F.lit("["), F.concat_ws(",", *numbers, closing)))
-    in_order = F.expr("'[' || array_join(sort_array(collect_list(struct(transaction_id, entry))).entry, ',') || ']'")
-    lists = entries.repartition(*line_key).groupBy(*line_key, "category").agg(in_order.alias("entries"))
+    fields = (F.col(name).cast("variant") for name in ("product_id", "unit_price", "quantity", "date_purchased"))
+    entry = F.when(F.col(order).isNotNull(), F.struct(order, F.to_json(F.array(*fields)).alias("text")))
+    in_order = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list(entry))["text"], ","), F.lit("]"))
+    lists = bought.repartition(*line_key).groupBy(*line_key, "category").agg(in_order.alias("entries"))
     by_category = F.expr("map_from_entries(sort_array(collect_list(struct(category, entries))))")
     history = F.transform_values(by_category, lambda _, text: F.parse_json(text))
     return lists.groupBy(*line_key).agg(history.alias("purchase_history"))
@@ -115,39 +135,64 @@ def checkpoint_save(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _surviving_lines(lines: DataFrame) -> DataFrame:
-    """Of a record's valid lines the last; and every invalid line, with its text."""
+    """The lines of each record's last write; and every invalid line, with its text.
+
+    If that write has several parts and one is missing, the history would silently shrink, so that is a ``ValueError``.
+    """
     identified = identify(spread_scan(lines)).withColumns(
         {
             "bad_line_id": F.expr("if(problem IS NULL, NULL, line_id)"),
             "line_text": F.expr("if(problem IS NULL, NULL, line_text)"),
         }
     )
-    kept = identified.select(*_LINE_KEY, "bad_line_id", "line_id", "record", "problem", "line_text")
-    return materialize(latest(kept, [*_LINE_KEY, "bad_line_id"], "line_id").drop("bad_line_id", "line_id"))
+    line_key = [*_RECORD_KEY, "write_id", "history_part", "bad_line_id"]
+    kept = identified.select(*line_key, "n_parts", "line_id", "record", "problem", "line_text")
+    kept = materialize(latest(kept, line_key, "line_id"))
+    valid = kept.where("problem IS NULL")
+    if valid.where("write_id IS NOT NULL OR n_parts != 1 OR history_part != 0").isEmpty():
+        return kept
+
+    last = F.max_by(F.struct("write_id", "n_parts"), "line_id").alias("last")
+    current = lookup_join(valid, materialize(valid.groupBy(*_RECORD_KEY).agg(last)), _RECORD_KEY)
+    current = current.where("write_id <=> last.write_id AND history_part BETWEEN 0 AND last.n_parts - 1")
+    torn = current.groupBy(*_RECORD_KEY, "last.n_parts").count().where("count < n_parts").first()
+    if torn:
+        raise ValueError(f"{torn.agent_type} {torn.unique_id} has only {torn['count']} of its {torn.n_parts} lines.")
+    return current.drop("last").unionByName(kept.where("problem IS NOT NULL"))
 
 
 def restore_checkpoint(spark: SparkSession, checkpoints_dir: str, output_dir: str | None = None) -> TableStore:
     """Rebuild typed records from the newest finished checkpoint.
 
-    Publishes the tables ``cust1``, ``cust2`` and ``product`` and the quarantine ``invalid_lines``. The notes
-    ``run_id`` and ``resume_date`` tell where work continues.
+    Publishes ``cust1``, ``cust2`` and ``product`` with one row per record; ``purchase_histories``, in which a very
+    long history has several rows; and the quarantine ``invalid_lines``. The notes ``run_id`` and ``resume_date``
+    tell where work continues.
     """
     folders = CheckpointFolders(spark, checkpoints_dir)
     checkpoint = folders.newest()
     lines = _surviving_lines(folders.read(checkpoint))
     store = TableStore(spark, output_dir)
     tables = {kind.lower(): typed_records(lines, kind) for kind in RECORD_SCHEMAS}
-    store.replace_all(tables | {"invalid_lines": lines.where("problem IS NOT NULL").select("problem", "line_text")})
+    invalid = lines.where("problem IS NOT NULL").select("problem", "line_text")
+    store.replace_all(tables | {"purchase_histories": typed_histories(lines), "invalid_lines": invalid})
     store.publish(run_id=checkpoint.run_id, resume_date=checkpoint.resume_date.isoformat())
     log.info("Restored run %s; work continues from %s.", checkpoint.run_id, checkpoint.resume_date)
     return store
 
 
+def unpack_newest_checkpoint(spark: SparkSession, data_dir: str, checkpoints_dir: str | None = None) -> str:
+    """Turn just the archived checkpoint to restart from back into its files; returns their root."""
+    folders = CheckpointFolders(spark, checkpoints_dir or scratch_folder(spark, "checkpoints"))
+    archive = read_table(spark, data_dir, "checkpoint_lines")
+    checkpoint, _ = newest_archived(archive)
+    files = F.col("file_name").isin(METADATA_FILE, checkpoint.file_name)
+    folders.unpack(archive.where((F.col("run_ts") == checkpoint.run_ts) & files))
+    return folders.root.path
+
+
 def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the archived checkpoints, restart from the newest, and count what each record holds."""
-    folders = CheckpointFolders(spark, scratch_folder(spark, "checkpoints"))
-    folders.unpack(read_table(spark, data_dir, "checkpoint_lines"))
-    store = restore_checkpoint(spark, folders.root.path, output_dir)
+    """Unpack the newest archived checkpoint, restart from it, and count what each record holds."""
+    store = restore_checkpoint(spark, unpack_newest_checkpoint(spark, data_dir), output_dir)
 
     def customers(kind: str, preferences: str, density: str) -> DataFrame:
         return store[kind.lower()].selectExpr(
@@ -156,14 +201,16 @@ def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | Non
             "segment_id",
             "budget",
             f"size({preferences}) AS n_preferences",
-            "size(flatten(map_values(purchase_history))) AS n_purchases",
             f"size(array_compact(flatten(array_compact({density})))) AS n_density_points",
         )
 
-    lines = union_all(
+    facts = union_all(
         [
             customers("Cust1", "product_category", "purchase_data"),
             customers("Cust2", "product_line", "unit_price_data"),
+            store["purchase_histories"].selectExpr(
+                "cust_type AS agent_type", "unique_id", "size(flatten(map_values(purchase_history))) AS n_purchases"
+            ),
             store["product"].selectExpr(
                 "'Product' AS agent_type", "unique_id", "stock", "size(pending_restock_orders) AS n_pending"
             ),
@@ -173,7 +220,7 @@ def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | Non
     def counted(aggregate: str, name: str) -> Column:
         return F.expr(f"int(coalesce({aggregate}({name}), 0)) AS {name}")
 
-    return lines.groupBy("agent_type", "unique_id").agg(
+    return facts.groupBy(*_RECORD_KEY).agg(
         F.lit(store.notes["run_id"]).alias("run_id"),
         F.lit(store.notes["resume_date"]).cast("date").alias("resume_date"),
         *(F.max(name).alias(name) for name in ("segment_id", "budget", "stock")),
@@ -197,25 +244,28 @@ def newest_archived(archived_lines: DataFrame) -> tuple[Checkpoint, DataFrame]:
     return checkpoint, lines
 
 
-def _history_entries(records: DataFrame) -> DataFrame:
-    """One row per purchase in a customer's history, with its ``entry_no`` in its category's list."""
-    list_key = [*CUSTOMER_KEY, "category"]
-    lists = typed_fields(records.where("agent_type != 'Product'"), "purchase_history").selectExpr(
-        "agent_type AS cust_type", "unique_id", "history_part", "explode(purchase_history) AS (category, entries)"
-    )
+def history_entries(histories: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per purchase in the customers' histories, with its ``entry_no`` in its category's list.
+
+    With ``keep_empty``, a category without purchases has one row of nulls.
+    """
+    list_key, each = [*CUSTOMER_KEY, "category"], "posexplode_outer" if keep_empty else "posexplode"
+    lists = histories.selectExpr(*CUSTOMER_KEY, "history_part", "explode(purchase_history) AS (category, entries)")
     # A list that continues over several lines counts on from the entries of the lines before.
     earlier_lines = Window.partitionBy(*list_key).orderBy("history_part").rowsBetween(Window.unboundedPreceding, -1)
     continued = lists.select(*list_key, "history_part", F.sum(F.size("entries")).over(earlier_lines).alias("before"))
     return (
         lists.join(continued.where("before > 0"), [*list_key, "history_part"], "left")
-        .selectExpr(*list_key, "before", "posexplode(entries) AS (position, entry)")
+        .selectExpr(*list_key, "before", f"{each}(entries) AS (position, entry)")
         .selectExpr(*list_key, "int(coalesce(before, 0) + position + 1) AS entry_no", "entry.*")
     )
 
 
-def _issue_ids(entries: DataFrame, checkpoint: Checkpoint, counters: TableStore) -> DataFrame:
-    """Number the entries, and reserve their ids before any of them is written."""
-    next_free = counters.notes.get("next_transaction_id", FIRST_TRANSACTION_ID)
+def issue_ids(
+    entries: DataFrame, checkpoint: Checkpoint, counters: TableStore, at_least: int = FIRST_TRANSACTION_ID
+) -> DataFrame:
+    """Give each history entry a ``transaction_id``, and reserve those ids before any of them is written."""
+    next_free = max(counters.notes.get("next_transaction_id", 0), at_least)
     first_ids = counters.notes.get("first_ids", {})
     first = first_ids.setdefault(f"{checkpoint.run_ts}/{checkpoint.run_id}", next_free)
     numbered = number_rows(entries, [*CUSTOMER_KEY, "category", "entry_no"], "transaction_id", first)
@@ -223,6 +273,16 @@ def _issue_ids(entries: DataFrame, checkpoint: Checkpoint, counters: TableStore)
     return numbered
 
 
+def as_run_files(
+    transactions: DataFrame, cust1: DataFrame, cust2: DataFrame, products: DataFrame, run_id: str, run_at: Column
+) -> Runs:
+    """Typed records and numbered history entries as the four files of a run."""
+    products = products.withColumnsRenamed({field: column for column, field in PRODUCT_FIELDS.items()})
+    files = {"transactions": transactions, "cust1": cust1, "cust2": cust2, "products": products}
+    stamp = {"run_id": F.lit(run_id), "run_at": run_at}
+    return {file: project_to_schema(rows.withColumns(stamp), run_schema(file)) for file, rows in files.items()}
+
+
 def export_checkpoint(checkpoint: Checkpoint, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write a checkpoint as the four files of a run, and return its purchases with their new transaction ids.
 
@@ -232,20 +292,14 @@ def export_checkpoint(checkpoint: Checkpoint, lines: DataFrame, output_dir: str
     spark = lines.sparkSession
     output_dir = output_dir or new_folder(spark, "runs")
     records = _surviving_lines(lines)
-    entries = _history_entries(records)
-    numbered = _issue_ids(entries, checkpoint, TableStore(spark, f"{output_dir}/counters"))
-
-    files = {file: typed_records(records, kind) for file, kind in CUSTOMER_TYPES.items()}
-    file_columns = {field: column for column, field in PRODUCT_FIELDS.items()}
-    files["products"] = typed_records(records, "Product").withColumnsRenamed(file_columns)
-    files["transactions"] = numbered
-    stamp = {
-        "run_id": F.lit(checkpoint.run_id),
-        "run_at": F.coalesce(purchase_date(F.lit(checkpoint.run_ts)), F.lit(checkpoint.resume_date)),
-    }
-    runs = {file: project_to_schema(rows.withColumns(stamp), run_schema(file)) for file, rows in files.items()}
-    export_runs(runs, folders_for(spark, output_dir))
-    exported = numbered.withColumns({"date_purchased": purchase_date("date_purchased"), "run_id": stamp["run_id"]})
+    entries = history_entries(typed_histories(records))
+    numbered = issue_ids(entries, checkpoint, TableStore(spark, f"{output_dir}/counters"))
+
+    run_at = F.coalesce(purchase_date(F.lit(checkpoint.run_ts)), F.lit(checkpoint.resume_date))
+    typed = (typed_records(records, kind) for kind in RECORD_SCHEMAS)
+    export_runs(as_run_files(numbered, *typed, checkpoint.run_id, run_at), folders_for(spark, output_dir))
+    day = F.when(F.length("date_purchased") == len("YYYYMMDD"), purchase_date("date_purchased"))
+    exported = numbered.withColumns({"date_purchased": day, "run_id": F.lit(checkpoint.run_id)})
     return exported.select("transaction_id", *entries.columns, "run_id")
 
 

@@ -101,7 +101,7 @@ SELECT (row_number() OVER (ORDER BY day))::INT AS step, day,
     coalesce(avg(amount) FILTER (cust_type = 'Cust2'), 0) AS cust2_avg_purchase,
     trunc(round(coalesce(sum(amount), 0), 2))::BIGINT AS total_daily_purchases,
     (count(*) OVER ())::INT AS total_steps, max(day) OVER () AS latest_date
-FROM dated WHERE run_at::DATE = (SELECT max(run_at)::DATE FROM dated) GROUP BY day
+FROM dated WHERE run_at::DATE = (SELECT max(run_at)::DATE FROM run_transactions) GROUP BY day
 """
 
 RUN_SUMMARY = f"""
@@ -182,7 +182,7 @@ SELECT agent_type AS cust_type, unique_id, category, entry_no,
     try_cast(regexp_extract(entry ->> 0, '^(-?\d+)(\.0+)?$', 1) AS BIGINT) AS product_id,
     try_cast(entry ->> 1 AS DOUBLE) AS unit_price,
     try_cast(regexp_extract(entry ->> 2, '^(-?\d+)(\.0+)?$', 1) AS INT) AS quantity,
-    {purchase_day("(entry ->> 3)")} AS date_purchased, run_id
+    if(length(entry ->> 3) = 8, {purchase_day("(entry ->> 3)")}, NULL) AS date_purchased, run_id
 FROM entries
 """
 

@@ -4,7 +4,7 @@
     <root>/run_ts=YYYYMMDD/metadata.json              one line per finished checkpoint
 
 Either may be one file or a folder of files, which are read in the order of their names. A very long purchase
-history continues over several lines of the same record, told apart by ``history_part``.
+history continues over ``n_parts`` lines of the same record, which share a ``write_id`` and differ in ``history_part``.
 """
 
 import datetime as dt
@@ -13,8 +13,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType, VariantVal
 
 from tillhouse.execution import computed_once, parallelism
 from tillhouse.sources.files import Location, write_in_places
@@ -92,10 +95,28 @@ def _with_record(lines: DataFrame) -> DataFrame:
     """Add the variant ``record``: the line's JSON value, or null if the line is anything but one whole value."""
     # The parser stops after the first value. Inside brackets, whatever follows that value is noticed.
     parsed = computed_once(lines, "_values", F.expr("try_parse_json('[' || line_text || ']')"))
+    refused = F.expr("if(_values IS NULL, '[' || line_text || ']', NULL)")
+    parsed = parsed.withColumn("_values", F.coalesce("_values", F.arrow_udf(_parse_again, VariantType())(refused)))
     only = F.expr("if(try_variant_get(_values, '$[1]') IS NULL, try_variant_get(_values, '$[0]'), NULL)")
     return computed_once(parsed, "record", only).drop("_values")
 
 
+def _parse_again(texts: pa.Array) -> pa.Array:
+    """Spark's parser refuses some valid JSON: repeated keys, and very long keys or texts. Python's has no limits."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    def parse(text: str) -> dict | None:
+        try:
+            json.loads(text, parse_constant=refuse)
+            return vars(VariantVal.parseJson(text))
+        except (ValueError, OverflowError, RecursionError):
+            return None
+
+    return pa.array([text and parse(text) for text in texts.to_pylist()], to_arrow_type(VariantType()))
+
+
 def _field(name: str, sql_type: str) -> str:
     """SQL that reads one field of ``record``. Absent collections are empty, unreadable values null.
 
@@ -125,7 +146,7 @@ def _positional(**fields: str) -> str:
 
 
 def identify(lines: DataFrame) -> DataFrame:
-    """Add each line's ``record``, ``agent_type``, ``unique_id`` and ``history_part``, and its ``problem`` if any.
+    """Add each line's ``record``, ``agent_type``, ``unique_id``, place among a record's lines, and ``problem``.
 
     A valid line is a complete JSON object with a known ``type`` and an integer ``unique_id``.
     """
@@ -136,6 +157,8 @@ def identify(lines: DataFrame) -> DataFrame:
             " try_variant_get(record, '$.unique_id', 'bigint'), NULL)"
         ),
         "history_part": F.expr("coalesce(try_variant_get(record, '$.history_part', 'int'), 0)"),
+        "n_parts": F.expr("coalesce(try_variant_get(record, '$.n_parts', 'int'), 1)"),
+        "write_id": F.expr("try_variant_get(record, '$.write_id', 'string')"),
     }
     problem = (
         F.when(F.col("record").isNull(), "not_json")
@@ -151,9 +174,15 @@ def _read_fields(identified: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def typed_records(identified: DataFrame, agent_type: str) -> DataFrame:
-    """The valid lines of one type, with the columns of its declared schema."""
-    own = identified.where(F.col("agent_type") == agent_type)
-    return _read_fields(own, RECORD_SCHEMAS[agent_type]).drop("agent_type")
+    """One row per record of a type, with the columns of its declared schema but the history."""
+    own = identified.where((F.col("agent_type") == agent_type) & (F.col("history_part") == 0))
+    return _read_fields(own, RECORD_SCHEMAS[agent_type]).drop("agent_type", "history_part", "purchase_history")
+
+
+def typed_histories(identified: DataFrame) -> DataFrame:
+    """Per ``cust_type``, ``unique_id`` and ``history_part``, that part's ``purchase_history`` as a nested map."""
+    histories = typed_fields(identified.where("agent_type != 'Product'"), "purchase_history")
+    return histories.withColumnRenamed("agent_type", "cust_type")
 
 
 def typed_fields(identified: DataFrame, *names: str) -> DataFrame:
@@ -197,13 +226,17 @@ class CheckpointFolders:
     def write(self, checkpoint: Checkpoint, lines: DataFrame, start_date: dt.date) -> None:
         """Store a column of JSON lines and then the metadata line that declares them finished.
 
-        Whichever of the two is already there from an earlier attempt is left alone.
+        Whichever of the two is already there from an earlier attempt is left alone. If any line doesn't read back
+        as a valid record, nothing is stored and this raises a ``ValueError``.
         """
         folder = self.root / f"run_ts={checkpoint.run_ts}"
         records = folder / checkpoint.file_name
         if not records.exists():
             with folder.temporary("_staging") as staging:
                 lines.write.text(staging.path, compression="gzip")
+                written = identify(self.spark.read.text(staging.path, lineSep="\n").toDF("line_text"))
+                if n_unreadable := written.where("problem IS NOT NULL").count():
+                    raise ValueError(f"{n_unreadable} lines of {records.path} would not read back.")
                 staging.move_to(records)
         entry = folder / METADATA_FILE / f"run-{quote(checkpoint.run_id, safe='')}.json"
         if not entry.exists():
