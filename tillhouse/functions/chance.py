@@ -32,3 +32,16 @@ def normal(seed: Seed, *identity: ColumnOrName) -> Column:
     """A standard normal number, by the Box-Muller transform."""
     radius = F.sqrt(F.log(uniform(f"{seed}:radius", *identity)) * -2)
     return radius * F.cos(uniform(f"{seed}:angle", *identity) * math.tau)
+
+
+def weighted_key(entries: ColumnOrName, seed: Seed, *identity: ColumnOrName) -> Column:
+    """The ``key`` of one of an array's entries, by its share of the positive ``value``s; null if there is none.
+
+    Each entry draws an exponential waiting time at the rate of its value, and the shortest wins.
+    """
+
+    def racing(entry: Column) -> Column:
+        waiting = -F.log(uniform(seed, *identity, entry["key"], entry["value"])) / entry["value"]
+        return F.struct(waiting.alias("waiting"), entry["key"].alias("key"))
+
+    return F.array_min(F.transform(F.filter(entries, lambda entry: entry["value"] > 0), racing))["key"]
