@@ -76,6 +76,43 @@ def test_sales_are_clustered_summarized_and_rated(spark, data_dir, tmp_path):
     assert rated == pytest.approx(_exact_silhouettes(points, labels).to_dict(), abs=0.01)
 
 
+def test_invoices_are_clustered_by_amounts_and_attributes_together(spark, larger_sample_dir, tmp_path):
+    invoices = pd.read_parquet(f"{larger_sample_dir}/commerce_invoices.parquet").drop_duplicates("invoice_id")
+    invoices = invoices.dropna(subset=geometry.INVOICE_AMOUNTS).sort_values("invoice_id")
+    invoices = invoices[invoices.quantity.str.fullmatch(r"-?[0-9]+(\.[0-9]+)?")]
+    flags = pd.get_dummies(invoices[geometry.DENSITY_ATTRIBUTES], drop_first=True)
+    points, names = np.hstack([invoices[geometry.INVOICE_AMOUNTS].astype(float), flags]), [*invoices.invoice_id, None]
+    expected = _all_pairs_dbscan(np.arange(len(points)), points, 17, 25)
+    found = geometry.invoice_density_clusters(spark, larger_sample_dir, str(tmp_path))
+    assert tuples(found) == [(names[point], names[label], role) for point, label, role in expected]
+
+    labels, summary = np.array([label for _, label, _ in expected]), TableStore(spark, str(tmp_path))["summary"].first()
+    assert (summary.n_clusters, summary.n_noise) == (len(set(labels) - {-1}), (labels == -1).sum())
+    assert summary.mean_silhouette == pytest.approx(_exact_silhouettes(points, labels)[labels].mean(), abs=0.02)
+
+
+def test_codes_decide_between_clusters_that_nearly_touch(spark):
+    random = np.random.default_rng(3)
+    places = np.repeat(random.uniform(0, 9, (60, 3)), 6, axis=0) + random.normal(0, 0.05, (360, 3))
+    codes = np.where(random.random(360) < 0.9, np.repeat(random.integers(-1, 3, 60), 6), 0)
+    schema = "id bigint, x double, y double, z double, code int"
+    rows = local_frame(spark, zip(range(360), *places.T.tolist(), codes.tolist(), strict=True), schema)
+    points = np.hstack([places, codes[:, None] == np.arange(3)])
+    expected, found = _all_pairs_dbscan(np.arange(360), points, 2, 4), dbscan(rows, 2, 4, "xyz", ["code"])
+    assert tuples(found, "id", "cluster_id", "role") == expected
+    rated = mean_silhouettes(found, "cluster_id", "xyz", codes=["code"])
+    exact = _exact_silhouettes(points, np.array([label for _, label, _ in expected]))
+    assert dict(tuples(rated, "cluster_id", "mean_silhouette")) == pytest.approx(exact.to_dict(), abs=0.01)
+
+
+def test_silhouettes_of_a_thousand_clusters_keep_their_tolerance(spark):
+    random, labels = np.random.default_rng(4), np.arange(4000) // 4
+    points = random.uniform(0, 100, (1000, 2))[labels] + random.normal(0, 0.7, (4000, 2))
+    rows = local_frame(spark, zip(labels.tolist(), *points.T.tolist(), strict=True), "label int, x double, y double")
+    found = dict(tuples(mean_silhouettes(rows, "label", ["x", "y"]), "label", "mean_silhouette"))
+    assert found == pytest.approx(_exact_silhouettes(points, labels).to_dict(), abs=0.01)
+
+
 @pytest.mark.parametrize("local_edges", [1000, 20])
 def test_components_of_long_chains(spark, local_edges):
     edges = [(node, node + 1) for node in range(200) if node % 70 != 69] + [(500, 500)]
