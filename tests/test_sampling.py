@@ -7,13 +7,15 @@ import pytest
 from tests.odd_tables import RUNS, odd_tables, write_tables
 from tests.support import assert_same_table, is_plausible_count, ks_distance, normal_cdf, run_sql, tuples
 from tillhouse.execution import local_frame
+from tillhouse.functions.money import USD_RATE
 from tillhouse.operators.densities import Densities, density_curves
 from tillhouse.operators.sampling import draw_weighted, sample_at_most
 from tillhouse.plans.reports.sql import ORDERS
 from tillhouse.plans.runs.sql import CUSTOMERS, PURCHASES
-from tillhouse.plans.segments import populations, synthesis
+from tillhouse.plans.segments import fidelity, populations, synthesis
 from tillhouse.plans.segments.customers import segment_order_value_density
 from tillhouse.plans.segments.sql import BUDGET_HISTORIES, EXACT_ORDER_VALUE_DENSITY
+from tillhouse.sources.store import TableStore
 
 
 def _kernel_quantiles(draws: pd.Series, values: pd.Series) -> np.ndarray:
@@ -182,3 +184,45 @@ def test_draws_are_the_same_when_the_input_is_reordered_and_split(spark, odd_dir
     reordered = write_tables(tmp_path, {name: rows[::-1] for name, rows in odd_tables().items()})
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_same_table(job(spark, reordered), expected)
+
+
+def _plain_decimals(texts: pd.Series) -> pd.Series:
+    return texts.str.extract(r"^(-?[0-9]+(?:\.[0-9]+)?)\Z")[0].astype(float)
+
+
+def test_online_customers_follow_the_invoices_of_their_segment(spark, data_dir, tmp_path):
+    drawn = populations.synthesize_online_customers(spark, data_dir, str(tmp_path)).toPandas()
+    members = TableStore(spark, str(tmp_path))["members"].toPandas()
+    assert sorted(drawn.row_no) == list(range(1, max(members.invoice_id.nunique(), 1000) + 1))
+    assert np.allclose(drawn.budget, drawn.unit_price * drawn.quantity, equal_nan=True)
+    _assert_follows(drawn.segment_id, members.groupby("segment_id").filter(lambda own: len(own) > 2).segment_id)
+    for segment_id, own in drawn.groupby("segment_id"):
+        source = members[members.segment_id == segment_id]
+        for name in ("branch", "city", "customer_type", "gender", "payment_method"):
+            _assert_follows(own[name], source[name])
+        _assert_follows(own.quantity, _plain_decimals(source.quantity))
+        if source.unit_price.nunique() > 1:
+            assert ks_distance(_kernel_quantiles(own.unit_price, source.unit_price.dropna())) < 3 / np.sqrt(len(own))
+
+
+def test_amount_distances_equal_those_of_the_sorted_values(spark, data_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    invoices = pd.read_parquet(f"{data_dir}/commerce_invoices.parquet")
+    invoices = invoices.assign(quantity=_plain_decimals(invoices.quantity)).eval("amount = unit_price * quantity")
+    shoppers = pd.read_parquet(f"{data_dir}/shopper_purchases.parquet").eval(f"amount = purchase * {USD_RATE}")
+    bought = run_sql(f"FROM {PURCHASES}", data_dir).to_pandas()
+    rows = fidelity.synthetic_amount_fidelity(spark, data_dir, str(tmp_path)).collect()
+    binned = TableStore(spark, str(tmp_path))["histograms"].groupBy("source_system", "measure").sum("real", "synthetic")
+    assert (len(rows), tuples(binned)) == (4, sorted(row[:4] for row in rows))
+    for system, measure, *figures in rows:
+        real = (shoppers if system == "cust1" else invoices)[measure]
+        sides = [np.sort(side.dropna()) for side in (real, bought[bought.cust_type == system.title()][measure])]
+        grid = np.unique(np.concatenate(sides))
+        gaps = np.abs(np.subtract(*(np.searchsorted(side, grid, "right") / len(side) for side in sides)))
+        moments = [figure(side) for figure in (len, np.mean, np.std) for side in sides]
+        assert figures == pytest.approx([*moments, gaps.max(), gaps[:-1] @ np.diff(grid)])
+
+
+def test_empty_sides_have_counts_but_no_distances(spark, empty_dir):
+    rows = tuples(fidelity.synthetic_amount_fidelity(spark, empty_dir))
+    assert [row[2:] for row in rows] == [(0, 0, *[None] * 6)] * 4

@@ -12,22 +12,24 @@ from tillhouse.operators.joins import lookup_join
 _EDGE_SLACK = 1e-9
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], bins: int = 30) -> DataFrame:
+def histogram(rows: DataFrame, keys: Sequence[str], bins: int = 30, weights: Sequence[str] = ()) -> DataFrame:
     """Per group of the non-null ``value`` column: ``bin``, ``lower_edge``, ``upper_edge`` and ``count``.
 
     The bins span the group's range, or one unit around a constant. Empty bins are kept. ``rows`` is read twice.
+    With ``weights``, the sums of those columns take the place of the count.
     """
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ends = [(F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")]
     ranges = materialize(rows.groupBy(*keys).agg(*ends))
     low, span, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     falls_in = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, span) + _EDGE_SLACK), F.lit(bins - 1))
-    counts = lookup_join(rows, ranges, keys).groupBy(*keys, falls_in.cast("int").alias("bin")).count()
+    sums = [F.sum(name).alias(name) for name in weights] or [F.count("*").alias("count")]
+    counts = lookup_join(rows, ranges, keys).groupBy(*keys, falls_in.cast("int").alias("bin")).agg(*sums)
     all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return all_bins.join(counts, [*keys, "bin"], "left").select(
         *keys,
         "bin",
         (low + span * number / bins).alias("lower_edge"),
         (low + span * (number + 1) / bins).alias("upper_edge"),
-        F.coalesce("count", F.lit(0)).alias("count"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in weights or ["count"]),
     )

@@ -85,6 +85,13 @@ def learn_shopper_segments(spark: SparkSession, data_dir: str, output_dir: str |
     return store
 
 
+def learn_invoice_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> TableStore:
+    """Publish the segment model of the invoices."""
+    store = TableStore(spark, output_dir)
+    learn_segments(read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_FEATURES)
+    return store
+
+
 def shopper_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five shopper segments; each purchase with its segment and that segment's share of all purchases."""
     store = learn_shopper_segments(spark, data_dir, output_dir)
@@ -96,8 +103,7 @@ def shopper_segment_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 def invoice_segment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five invoice segments; the probability of every categorical value in each, calendar pieces included."""
-    store = TableStore(spark, output_dir)
-    learn_segments(read_table(spark, data_dir, "commerce_invoices"), store, INVOICE_FEATURES)
+    store = learn_invoice_segments(spark, data_dir, output_dir)
     prices = store["centres"].selectExpr("cluster_id AS segment_id", "mean['unit_price'] AS mean_unit_price")
     described = store["value_probabilities"].join(store["segment_shares"], "segment_id").join(prices, "segment_id")
     return described.select(

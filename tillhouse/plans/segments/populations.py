@@ -1,22 +1,26 @@
 """The starting population of a run: customers and stocked products drawn from models of the source data."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.chance import DEFAULT_SEED, normal, uniform
-from tillhouse.functions.text import age_range
+from tillhouse.functions.text import age_range, plain_decimal
 from tillhouse.operators.segmentation import SegmentDistributions, compare_shares
+from tillhouse.plans.catalog.preparation import INVOICE_CUSTOMER
 from tillhouse.plans.catalog.price_table import fit_category_densities, harmonize_sources
 from tillhouse.plans.inventory.ordering import plan_orders
-from tillhouse.plans.segments.models import learn_shopper_segments
-from tillhouse.plans.segments.synthesis import draw_assortment
+from tillhouse.plans.segments.models import learn_invoice_segments, learn_shopper_segments
+from tillhouse.plans.segments.synthesis import MIN_POPULATION, draw_assortment
 from tillhouse.sources.tables import read_table
 
 # The mean and standard deviation of what no source data set records.
 VISIT_PROBABILITY = (0.10, 0.025)
 SUPPLY_TERMS = {"lead_days": (7, 2), "ordering_cost": (20, 5), "holding_cost_per_unit": (0.10, 0.02)}
+# What an online customer's later purchases are drawn from.
+ONLINE_BEHAVIOURS = ["product_line", "quantity", "date", "unit_price"]
 
 
 def draw_shoppers(model: SegmentDistributions, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -24,10 +28,11 @@ def draw_shoppers(model: SegmentDistributions, count: int, seed: int = DEFAULT_S
     people = model.synthesize(count, seed).withColumnsRenamed({"age": "age_band", "purchase": "budget"})
     low, high = age_range("age_band")
     mean, deviation = VISIT_PROBABILITY
+    visit_prob = mean + deviation * normal(f"{seed}:visits", "row_no")
     return people.withColumns(
         {
             "age": (low + F.floor(uniform(f"{seed}:age", "row_no") * (high - low))).cast("int"),
-            "visit_prob": mean + deviation * normal(f"{seed}:visits", "row_no"),
+            "visit_prob": F.greatest(visit_prob, F.lit(0.0)),
         }
     )
 
@@ -38,8 +43,31 @@ def synthesize_shoppers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return draw_shoppers(model, model.population(), seed)
 
 
+def draw_online_customers(model: SegmentDistributions, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """New online customers from an invoice model, each with a first ``budget``: a drawn price times a drawn quantity.
+
+    Their other behaviours stay in the model, under their ``segment_id``. A model that lacks any is an error.
+    """
+    missing = [name for name in INVOICE_CUSTOMER + ONLINE_BEHAVIOURS if name not in model.categorical + model.numeric]
+    if missing:
+        raise LookupError(f"The model has no distribution of {', '.join(missing)}.")
+    drawable = model.values.where((F.col("attribute") != "quantity") | plain_decimal("value").isNotNull())
+    narrowed = replace(model, categorical=[*INVOICE_CUSTOMER, "quantity"], numeric=["unit_price"], values=drawable)
+    people = narrowed.synthesize(count, seed).withColumn("quantity", plain_decimal("quantity"))
+    return people.withColumn("budget", F.col("unit_price") * F.col("quantity"))
+
+
+def synthesize_online_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn and store the invoice model, then draw from it a customer for every distinct invoice, 1,000 at least."""
+    store = learn_invoice_segments(spark, data_dir, output_dir)
+    count = max(store["members"].select("invoice_id").distinct().count(), MIN_POPULATION)
+    return draw_online_customers(SegmentDistributions.load(store), count, seed)
+
+
 def synthetic_shopper_fidelity(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """How closely rows drawn from the shopper model match the real ones, in segments and in every attribute."""
+    """How closely rows drawn from the shopper model match the real ones, in segments and categorical values."""
     store = learn_shopper_segments(spark, data_dir)
     model = SegmentDistributions.load(store)
     return compare_shares(
