@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ from tillhouse import plans, streaming
 from tillhouse.session import build_local_session, build_session
 from tillhouse.sources.store import TableStore
 
+RETAIL_JOBS = (plans, streaming)
+
 _CONVERTERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat}
 
 
@@ -34,22 +37,22 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(packages: Sequence[ModuleType] = RETAIL_JOBS) -> dict[str, Callable]:
     """Every public function that takes a session and plain values, and returns rows or a store."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs |= {name: job for name, job in functions if job.__module__ == found.name and _is_job(job)}
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Retail analytics on Spark.")
+def build_parser(packages: Sequence[ModuleType] = RETAIL_JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job on Spark.")
     parser.add_argument("--local", metavar="CORES", help="run on this machine rather than where Spark is configured to")
     parser.add_argument("--save", metavar="PATH", help="write the resulting rows to a new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -64,8 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = RETAIL_JOBS) -> None:
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, cores, save = (arguments.pop(name) for name in ("job", "local", "save"))
     logging.basicConfig()
     logging.getLogger("tillhouse").setLevel(logging.INFO)
