@@ -18,6 +18,7 @@ from tillhouse.llm.subwords import shared_encoder
 CAPACITY = 2048
 END_ID = 0
 SHARD_PIECES = 50_000
+BROADCAST_PIECES = 1_000_000
 
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 
@@ -51,12 +52,18 @@ def cut_pieces(
     return documents.select("doc_id", over_texts(cut, _PIECES).alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    shard_pieces: int = SHARD_PIECES,
+    broadcast_pieces: int = BROADCAST_PIECES,
+) -> DataFrame:
     """Give each row a ``sequence_id`` and a gapless ``offset`` in it, by minimum bin slack on its ``length``.
 
     The rows are dealt at random into shards of about ``shard_pieces``, so each shard has the whole table's mix of
-    lengths, and the shards are packed side by side. Only lengths travel to the packer. Repeated rows are placed
-    separately, and pieces of equal length in stored order. A length outside 1 to ``capacity`` is a ``ValueError``.
+    lengths, and the shards are packed side by side. Only lengths travel to the packer. Its answers are broadcast
+    to the rows if there are at most ``broadcast_pieces``, and joined otherwise. Repeated rows are placed separately,
+    and pieces of equal length in stored order. A length outside 1 to ``capacity`` is a ``ValueError``.
     """
     slot = unused_name(pieces, "slot")
     pinned = materialize(pieces.drop("sequence_id", "offset").withColumn(slot, F.monotonically_increasing_id()))
@@ -79,7 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
 
     shard = F.pmod(F.xxhash64(slot), F.lit(max(1, math.ceil(total / shard_pieces)))).alias("shard")
     shards = pinned.select(slot, "length", shard).groupBy("shard")
-    return pinned.join(shards.applyInArrow(pack, f"{slot} bigint, sequence_id bigint, offset bigint"), slot).drop(slot)
+    places = shards.applyInArrow(pack, f"{slot} bigint, sequence_id bigint, offset bigint")
+    return pinned.join(F.broadcast(places) if total <= broadcast_pieces else places, slot).drop(slot)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
