@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row: its range of the document's ids, their checksum, and its place in a sequence."""
-    return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """One row per piece of every row: its subword ``ids``, their checksum, and its place in a sequence."""
+    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
