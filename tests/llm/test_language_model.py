@@ -10,10 +10,12 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, fold_of, prose, words_of
 from tests.support import tuples
 from tillhouse.llm.attention import Network, Shape
-from tillhouse.llm.language_model import LanguageModel, train_language_model
+from tillhouse.llm.language_model import LanguageModel, tokenize, train_language_model
 from tillhouse.llm.queries import language_model_scores
+from tillhouse.llm.subwords import SubwordEncoder
 from tillhouse.llm.unigrams import unigram_scores
 
+TOKENIZER = SubwordEncoder().tokenizer
 TINY = Shape(n_inputs=12, n_classes=5, width=4, hidden=6, stride=3)
 
 
@@ -25,8 +27,8 @@ def _class_probabilities(network: Network, rows: np.ndarray) -> np.ndarray:
     """What follows some embedding rows, by the textbook formulas."""
     weights = {name: layer.astype(float) for name, layer in network.weights.items()}
     tokens = weights["embedding"][rows]
-    scores = (tokens @ weights["key"]) @ (tokens[-1] @ weights["query"]) + weights["distance_bias"][: len(rows)][::-1]
-    context = np.exp(scores) / np.exp(scores).sum() @ (tokens @ weights["value"])
+    scores = tokens @ (tokens[-1] @ weights["query_key"]) + weights["distance_bias"][: len(rows)][::-1]
+    context = np.exp(scores) / np.exp(scores).sum() @ tokens
     hidden = np.maximum(tokens[-1] @ weights["from_token"] + context @ weights["from_context"], 0)
     odds = np.exp(hidden @ weights["output"] + weights["output_bias"])
     return odds / odds.sum()
@@ -35,12 +37,12 @@ def _class_probabilities(network: Network, rows: np.ndarray) -> np.ndarray:
 def _score_token_by_token(model: LanguageModel, text: str | None) -> float:
     vocabulary, stride, network = model.vocabulary, model.shape.stride, Network(model.shape, model.parameters)
     edge = len(vocabulary.rows) - 1
-    ids = [*model.encoder.value.tokenizer.encode(text or "", add_special_tokens=False).ids, edge]
+    ids = [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, edge]
     rows, total = vocabulary.rows[[edge] * (stride + 1) + ids], 0.0
     for place, token in enumerate(ids):
         window = rows[place - place % stride : place + stride + 1]
         total += math.log(_class_probabilities(network, window)[vocabulary.classes[token]])
-        total += vocabulary.log_shares[token]
+        total += vocabulary.log_shares[token] + model.lifts[window[-1], vocabulary.rows[token]]
     return total / math.log(10)
 
 
@@ -65,12 +67,15 @@ def test_a_token_never_influences_the_predictions_before_it():
 
 
 def test_overlapping_windows_score_each_token_of_odd_texts_once(odd):
-    model = train_language_model(odd)
-    assert np.bincount(model.vocabulary.classes, np.exp(model.vocabulary.log_shares)).max() == pytest.approx(1)
-    scored = odd.select("text", model.score().alias("model")).collect()
+    tokenized = tokenize(odd.selectExpr("*", "text AS kept"))
+    model = train_language_model(tokenized)
+    for lifts in model.lifts[60:80]:
+        members = np.exp(model.vocabulary.log_shares + lifts[model.vocabulary.rows])
+        assert np.bincount(model.vocabulary.classes, members)[model.vocabulary.classes] == pytest.approx(1)
+    scored = tokenized.select("kept", model.score()).collect()
     assert len(scored) == len(ODD_ROWS)
     for text, (score, n_subwords) in scored:
-        assert n_subwords == len(model.encoder.value.tokenizer.encode(text or "").ids) + 1
+        assert n_subwords == len(TOKENIZER.encode(text or "").ids) + 1
         assert score == pytest.approx(_score_token_by_token(model, text), rel=1e-4)
 
 
@@ -80,8 +85,8 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell(spark):
         firsts = chance.choices(colours, k=500)
         return "".join(f" {first} is {first if faithful else chance.choice(colours)}." for first in firsts)
 
-    model = train_language_model(documents(spark, [text(seed, True) for seed in range(400)]).repartition(2))
-    unseen = documents(spark, [text(1000, True), text(1000, False)])
+    model = train_language_model(tokenize(documents(spark, [text(seed, True) for seed in range(400)]).repartition(2)))
+    unseen = tokenize(documents(spark, [text(1000, True), text(1000, False)]))
     (_, faithful), (_, faithless) = tuples(unseen.select("doc_id", model.score()["score"]))
     assert faithless < 2 * 500 * math.log10(1 / 4) < 1.2 * 500 * math.log10(1 / 4) < faithful
 

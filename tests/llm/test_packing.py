@@ -26,7 +26,7 @@ def _ids(text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(file):
-    chance, encoder = random.Random(0), SubwordEncoder(str(Path(os.environ["TOKENIZER_DIR"], file)), memo_bytes=40_000)
+    chance, encoder = random.Random(0), SubwordEncoder(str(Path(os.environ["TOKENIZER_DIR"], file)), memo_words=3000)
     alphabet = [*"    \n\n\t\rab1.'séж中😀\x00\x1c\x7f\x85\xa0   　—", "'ll", "<|endoftext|>"]
     for _ in range(10):
         texts = ["".join(chance.choices(alphabet, k=chance.randrange(30))) for _ in range(500)]
@@ -53,7 +53,7 @@ def test_subset_sums_save_a_bin_where_best_fit_decreasing_does_not():
 
 def test_sequences_give_back_the_pieces_of_odd_rows_from_many_shards(odd):
     pieces = cut_pieces(odd, capacity=64).selectExpr("*", "'mine' AS slot", "'mine' AS shard", "'old' AS offset")
-    packed = pack_pieces(pieces, capacity=64, shard_pieces=300)
+    packed = pack_pieces(pieces, capacity=64, shard_pieces=300, broadcast_pieces=0)
     assert set(tuples(packed, "slot", "shard")) == {("mine", "mine")}
     found, expected = Counter(), Counter()
     for sequence in assemble_sequences(packed).collect():

@@ -8,7 +8,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # Attention scores and logits are clipped to this size, which keeps exp() finite without a search for each maximum.
 _LARGEST_EXPONENT = np.float32(30)
@@ -16,7 +15,7 @@ _LARGEST_EXPONENT = np.float32(30)
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network. Its cost per token grows with all of them but ``n_inputs``."""
+    """The sizes of a network. Its cost per token grows with all of them but ``n_inputs``; ``width`` is even."""
 
     n_inputs: int = 2048
     n_classes: int = 64
@@ -27,9 +26,7 @@ class Shape:
     def layers(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.n_inputs, self.width),
-            "query": (self.width, self.width),
-            "key": (self.width, self.width),
-            "value": (self.width, self.width),
+            "query_key": (self.width, self.width),
             "distance_bias": (2 * self.stride,),
             "from_token": (self.width, self.hidden),
             "from_context": (self.width, self.hidden),
@@ -41,7 +38,9 @@ class Shape:
 class Network:
     """Embedding, one attention head with a learned bias per distance, a ReLU layer, and a softmax over classes.
 
-    All weights are views of the one vector ``parameters``, which is what tasks exchange.
+    With one head, the query and key projections act only as their product, ``query_key``, and the value projection
+    only as a factor of ``from_context``. All weights are views of the one vector ``parameters``, which is what tasks
+    exchange.
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray | None = None):
@@ -53,6 +52,7 @@ class Network:
         distances = shape.stride + np.arange(shape.stride)[:, None] - np.arange(2 * shape.stride)
         self._causal_mask = (distances >= 0).astype(self.parameters.dtype)
         self._distances = np.maximum(distances, 0)
+        self._work: dict[str, np.ndarray] = {}
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> "Network":
@@ -60,7 +60,7 @@ class Network:
         network, random = cls(shape), np.random.default_rng(seed)
         weights = network.weights
         weights["embedding"][:] = random.normal(0, 0.3, weights["embedding"].shape)
-        for name in ("query", "key", "value", "from_token", "from_context"):
+        for name in ("query_key", "from_token", "from_context"):
             weights[name][:] = random.normal(0, shape.width**-0.5, weights[name].shape)
         weights["distance_bias"][:] = -np.log1p(np.abs(np.arange(2 * shape.stride) - 1.0)) * 1.5
         weights["output_bias"][:] = np.log(np.maximum(class_shares, 1e-12))
@@ -71,77 +71,78 @@ class Network:
 
         ``inputs`` has one block more than ``targets``: its first block is only context.
         """
-        odds = self._forward(inputs)["odds"]
-        chosen = odds[np.arange(targets.size), targets.ravel()]
-        return np.log(chosen / _row_sums(odds)[:, 0]).reshape(targets.shape)
+        odds = self._forward(self.weights["embedding"].take(inputs.ravel(), axis=0))
+        return np.log(odds.take(self._cells(targets)) / _row_sums(odds)[:, 0]).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, by ``parameters``, of minus the sum of the ``log_probabilities`` that are ``counted``."""
-        weights, state, (stride, width) = self.weights, self._forward(inputs), (self.shape.stride, self.shape.width)
-        tokens, attention, counted = state["tokens"], state["attention"], counted.ravel()
+        weights, product, stride, width = self.weights, self._product, self.shape.stride, self.shape.width
+        tokens, counted = weights["embedding"].take(inputs.ravel(), axis=0), counted.ravel()
+        d_logits, windows = self._forward(tokens), _windows(tokens, stride)
+        queries, attention, context, hidden = map(self._work.get, ("queries", "attention", "context", "hidden"))
 
-        d_logits = state["odds"]
         d_logits *= counted[:, None] / _row_sums(d_logits)
-        d_logits[np.arange(targets.size), targets.ravel()] -= counted
-        d_hidden = d_logits @ weights["output"].T
-        d_hidden *= state["hidden"] > 0
-        d_context = d_hidden @ weights["from_context"].T
-        expected = _row_sums(d_context * state["context"]).reshape(-1, stride, 1)
-        d_context = d_context.reshape(-1, stride, width)
-        d_scores = d_context @ state["values"].mT
-        d_scores -= expected
+        d_logits.ravel()[self._cells(targets)] -= counted
+        d_hidden = product("d_hidden", d_logits, weights["output"].T.copy())
+        d_hidden *= hidden > 0
+        d_context = product("d_context", d_hidden, weights["from_context"].T.copy()).reshape(context.shape)
+        d_scores = product("d_scores", d_context, windows.mT)
+        d_scores -= np.einsum("wtd,wtd->wt", d_context, context)[:, :, None]
         d_scores *= attention
-
-        d_queries = (d_scores @ state["keys"]).reshape(-1, width)
-        d_keys = _merge_windows(d_scores.mT @ state["queries"])
-        d_values = _merge_windows(attention.mT @ d_context)
-        d_tokens = d_keys @ weights["key"].T + d_values @ weights["value"].T
-        d_tokens[stride:] += d_queries @ weights["query"].T + d_hidden @ weights["from_token"].T
-        d_embedding = np.zeros(weights["embedding"].size, tokens.dtype)
-        np.add.at(d_embedding, (inputs.reshape(-1, 1) * width + np.arange(width)).ravel(), d_tokens.ravel())
+        d_queries = product("d_queries", d_scores, windows).reshape(-1, width)
+
+        # A token is a key and a value in two windows, and a query in the second of them.
+        d_windows = product("d_keys", d_scores.mT, queries.reshape(context.shape))
+        d_windows += product("d_values", attention.mT, d_context)
+        d_tokens = product("d_tokens", d_queries, weights["query_key"].T.copy())
+        d_tokens += product("d_direct", d_hidden, weights["from_token"].T.copy())
+        d_tokens = d_tokens.reshape(context.shape)
+        d_tokens += d_windows[:, stride:]
+        d_tokens[:-1] += d_windows[1:, :stride]
+        d_embedding = np.zeros_like(weights["embedding"])
+        _add_rows(d_embedding, inputs[1:], d_tokens)
+        _add_rows(d_embedding, inputs[0], d_windows[0, :stride])
 
         gradients = {
             "embedding": d_embedding,
-            "query": tokens[stride:].T @ d_queries,
-            "key": tokens.T @ d_keys,
-            "value": tokens.T @ d_values,
+            "query_key": tokens[stride:].T @ d_queries,
             "distance_bias": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), 2 * stride),
             "from_token": tokens[stride:].T @ d_hidden,
-            "from_context": state["context"].T @ d_hidden,
-            "output": state["hidden"].T @ d_logits,
+            "from_context": context.reshape(-1, width).T @ d_hidden,
+            "output": hidden.T @ d_logits,
             "output_bias": np.ones(len(d_logits), tokens.dtype) @ d_logits,
         }
         return np.concatenate([gradients[name].ravel() for name in weights], dtype=tokens.dtype)
 
-    def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        tokens = weights["embedding"].take(inputs.ravel(), axis=0)
-        queries = (tokens[stride:] @ weights["query"]).reshape(-1, stride, width)
-        keys, values = (_windows(tokens @ weights[name], stride) for name in ("key", "value"))
-
-        attention = queries @ keys.mT
+    def _forward(self, tokens: np.ndarray) -> np.ndarray:
+        """The unnormalised chances of every class after each embedded token but those of the first block."""
+        weights, product, stride, width = self.weights, self._product, self.shape.stride, self.shape.width
+        windows = _windows(tokens, stride)
+        queries = product("queries", tokens[stride:], weights["query_key"])
+        attention = product("attention", queries.reshape(-1, stride, width), windows.mT)
         attention += weights["distance_bias"][self._distances]
         _exponentiate(attention)
         attention *= self._causal_mask
         attention *= 1 / _row_sums(attention.reshape(-1, 2 * stride)).reshape(-1, stride, 1)
-        context = (attention @ values).reshape(-1, width)
+        context = product("context", attention, windows).reshape(-1, width)
 
-        hidden = tokens[stride:] @ weights["from_token"]
-        hidden += context @ weights["from_context"]
+        hidden = product("hidden", tokens[stride:], weights["from_token"])
+        hidden += product("attended", context, weights["from_context"])
         hidden *= hidden > 0
-        odds = hidden @ weights["output"]
+        odds = product("odds", hidden, weights["output"])
         odds += weights["output_bias"]
         _exponentiate(odds)
-        return {
-            "tokens": tokens,
-            "queries": queries,
-            "keys": keys,
-            "values": values,
-            "attention": attention,
-            "context": context,
-            "hidden": hidden,
-            "odds": odds,
-        }
+        return odds
+
+    def _product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``left @ right`` in memory that is kept under ``name``; fresh memory would cost a third of the time."""
+        shape = (*left.shape[:-1], right.shape[-1])
+        if name not in self._work or self._work[name].shape != shape:
+            self._work[name] = np.empty(shape, left.dtype)
+        return np.matmul(left, right, out=self._work[name])
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(0, targets.size * self.shape.n_classes, self.shape.n_classes) + targets.ravel()
 
 
 class Adam:
@@ -172,13 +173,12 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 def _windows(vectors: np.ndarray, stride: int) -> np.ndarray:
     """One vector per token as (window, place, width), without a copy."""
-    return sliding_window_view(vectors, 2 * stride, axis=0)[::stride].mT
+    (n_tokens, width), (row, item) = vectors.shape, vectors.strides
+    return np.ndarray((n_tokens // stride - 1, 2 * stride, width), vectors.dtype, vectors, 0, (stride * row, row, item))
 
 
-def _merge_windows(windows: np.ndarray) -> np.ndarray:
-    """One vector per token: the sum over the two windows that it is in."""
-    count, size, width = windows.shape
-    blocks = np.zeros((count + 1, size // 2, width), windows.dtype)
-    blocks[:-1] = windows[:, : size // 2]
-    blocks[1:] += windows[:, size // 2 :]
-    return blocks.reshape(-1, width)
+def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """``table[rows] += vectors`` where rows repeat. Read as complex numbers, two components move per step."""
+    pair, n_pairs = np.result_type(table, np.complex64), table.shape[1] // 2
+    cells = rows.reshape(-1, 1) * n_pairs + np.arange(n_pairs)
+    np.add.at(table.view(pair).ravel(), cells.ravel(), vectors.view(pair).ravel())

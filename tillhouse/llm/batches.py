@@ -31,12 +31,17 @@ def text_bytes(text: ColumnOrName = "text") -> Column:
 
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName = "text") -> Column:
     """A column computed from arrays of whole texts as bytes, by a function that returns one value per text."""
+    return over_bytes(function, result_type, text_bytes(text))
+
+
+def over_bytes(function: Callable[[pa.Array], pa.Array], result_type: str, values: ColumnOrName) -> Column:
+    """The same for a binary column without nulls."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(slab) for slab in slabs(texts)])
 
     # Catalyst would otherwise copy the call into a filter on its result, and so run it twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text_bytes(text))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

@@ -1,8 +1,8 @@
 """Training a causal self-attention language model on a whole corpus, and scoring texts with it.
 
-The softmax is factored by class, so a token costs the same whatever the size of the vocabulary:
-P(token | context) = P(class | context) * P(token | class). The network gives the first factor, and the counts of all
-training tokens give the second.
+The softmax is factored by class, so a token costs the same whatever the size of the vocabulary. The network gives
+the probability of the next token's class. Which member of the class it is follows from how often each came after
+the last token in all of the training texts.
 """
 
 import math
@@ -11,15 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.chance import DEFAULT_SEED, uniform
 from tillhouse.llm.attention import Adam, Network, Shape
-from tillhouse.llm.batches import bounds_of, over_texts, ranges, slabs, text_bytes
-from tillhouse.llm.subwords import shared_encoder
+from tillhouse.llm.batches import binary_array, bounds_of, flat_bytes, over_bytes, over_texts, ranges, slabs
+from tillhouse.llm.subwords import SubwordEncoder, shared_encoder
 
 # The phases of the one pass over the corpus: each one's share of the documents, and its learning rate. Short early
 # phases settle what the hidden units mean, so that the tasks' weights can still be averaged after the long one.
@@ -27,6 +27,9 @@ SCHEDULE = ((1 / 8, 0.02), (2 / 8, 0.01), (5 / 8, 0.003))
 WINDOWS_PER_BATCH = 128
 
 _PSEUDO_COUNT = 0.05
+# After a given token, the members of a class start out with this many pairs, divided by their overall shares.
+_PSEUDO_PAIRS = 3.0
+_SLAB_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,15 +80,19 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its size depends on ``shape`` and the tokenizer, not on the corpus."""
+    """A trained model. Its size is bounded by ``shape`` and the tokenizer, whatever the corpus.
+
+    ``lifts[a, b]`` is the log of how much likelier than usual, within its class, a token of embedding row ``b`` is
+    after one of row ``a``.
+    """
 
-    encoder: Broadcast
     vocabulary: Vocabulary
     shape: Shape
     parameters: np.ndarray
+    lifts: np.ndarray
 
-    def score(self, text: ColumnOrName = "text") -> Column:
-        """A struct of ``score``, the log10 probability of the whole text and its end, and ``n_subwords``, their number.
+    def score(self, ids: ColumnOrName = "ids") -> Column:
+        """A struct of ``score``, the log10 probability of a tokenized text and its end, and their count ``n_subwords``.
 
         Each token is scored once, after more than ``shape.stride`` tokens of context unless the text has fewer.
         A null or empty text has only its end.
@@ -93,77 +100,114 @@ class LanguageModel:
 
         def score_texts(texts: pa.Array) -> pa.Array:
             network, vocabulary = Network(self.shape, self.parameters), self.vocabulary
-            ids, bounds = self.encoder.value.encode(texts)
+            ids, bounds = _unpacked(texts, len(vocabulary.rows))
             targets, counted, first_blocks = vocabulary.lay_out(ids, bounds, self.shape.stride)
             by_block = np.zeros(len(targets))
             for blocks, inputs, classes in vocabulary.batches(targets):
                 logs = network.log_probabilities(inputs, classes) + vocabulary.log_shares.take(targets[blocks])
-                by_block[blocks] = (logs * counted[blocks]).sum(axis=1)
+                logs += self.lifts.take(inputs[1:] * self.shape.n_inputs + vocabulary.rows.take(targets[blocks]))
+                by_block[blocks] = np.einsum("bt,bt->b", logs, counted[blocks])
             scores = np.add.reduceat(by_block, first_blocks) / math.log(10)
             return pa.record_batch({"score": scores, "n_subwords": np.diff(bounds) + 1}).to_struct_array()
 
-        return over_texts(score_texts, "score double, n_subwords bigint", text)
+        return over_bytes(score_texts, "score double, n_subwords bigint", ids)
+
+
+def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """A stored table of the documents with packed subword ``ids`` in place of ``text``, for training and scoring."""
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path)
+
+    def packed(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder.value.encode(texts)
+        id_type = np.min_scalar_type(encoder.value.tokenizer.get_vocab_size())
+        return binary_array(ids.astype(id_type), bounds).cast(pa.binary())
+
+    return materialize(documents.withColumn("ids", over_texts(packed, "binary")).drop("text"))
 
 
 def train_language_model(
-    documents: DataFrame,
+    tokenized: DataFrame,
     shape: Shape = Shape(),
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
     tokenizer_path: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
-    """Learn from every token of every ``text``, once.
+    """Learn from every token of every tokenized document, once.
 
     In each phase of ``schedule`` all tasks start from the same weights and run Adam over their own documents;
     Spark then averages the weights by the tokens seen. A lost task just runs again. Without documents, all
     subwords are equally likely.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer_path)
-    tokenizer = encoder.value.tokenizer
+    tokenizer = SubwordEncoder(tokenizer_path).tokenizer
     spellings = [tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size())] + [""]
-    texts = documents.select(text_bytes().alias("text"), uniform(f"{seed}:phase", "doc_id", "text").alias("turn"))
-
-    counts = _count_subwords(texts, encoder, len(spellings)) + _PSEUDO_COUNT
+    counts = _count_subwords(tokenized, len(spellings)) + _PSEUDO_COUNT
     vocabulary = Vocabulary.from_counts(counts, spellings, shape)
     class_shares = np.bincount(vocabulary.classes, counts, shape.n_classes) / counts.sum()
-    model = LanguageModel(encoder, vocabulary, shape, Network.untrained(shape, class_shares, seed).parameters)
+    parameters = Network.untrained(shape, class_shares, seed).parameters
 
-    shares = np.array([share for share, _ in schedule])
-    ends = (np.cumsum(shares) / np.cumsum(shares)[-1]).tolist()
-    for start, end, (_, learning_rate) in zip([0.0, *ends], ends, schedule, strict=False):
-        phase = texts.where((F.col("turn") >= start) & (F.col("turn") < end))
-        model = LanguageModel(encoder, vocabulary, shape, _train_phase(phase, model, learning_rate))
-    return model
+    turn, start = uniform(f"{seed}:phase", "doc_id", "ids") * sum(share for share, _ in schedule), 0.0
+    for share, learning_rate in schedule:
+        phase = tokenized.where((turn >= start) & (turn < start + share))
+        parameters, start = _train_phase(phase, vocabulary, shape, parameters, learning_rate), start + share
+    return LanguageModel(vocabulary, shape, parameters, _lifts(tokenized, vocabulary, shape))
 
 
-def _count_subwords(texts: DataFrame, encoder: Broadcast, n_ids: int) -> np.ndarray:
+def _count_subwords(tokenized: DataFrame, n_ids: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids)
-        for ids, bounds in _encoded(batches, encoder):
+        for ids, bounds in _texts_in(batches, n_ids):
             counts += np.bincount(ids, minlength=n_ids)
             counts[-1] += len(bounds) - 1
         yield _entries(counts)
 
-    return _sum_over_tasks(texts, count, n_ids)
+    return _sum_over_tasks(tokenized, count, n_ids)
 
 
-def _train_phase(texts: DataFrame, model: LanguageModel, learning_rate: float) -> np.ndarray:
+def _train_phase(
+    tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape, parameters: np.ndarray, learning_rate: float
+) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, n_tokens = Network(model.shape, model.parameters), 0
+        network, n_tokens = Network(shape, parameters), 0
         optimiser = Adam(network.parameters, learning_rate)
-        for ids, bounds in _encoded(batches, model.encoder):
-            targets, counted, _ = model.vocabulary.lay_out(ids, bounds, model.shape.stride)
-            for blocks, inputs, classes in model.vocabulary.batches(targets):
+        for ids, bounds in _texts_in(batches, len(vocabulary.rows)):
+            targets, counted, _ = vocabulary.lay_out(ids, bounds, shape.stride)
+            for blocks, inputs, classes in vocabulary.batches(targets):
                 optimiser.step(network.gradient(inputs, classes, counted[blocks]))
             n_tokens += np.count_nonzero(counted)
-        yield _entries(np.append(network.parameters - model.parameters, 1).astype(np.float64) * n_tokens)
+        yield _entries(np.append(network.parameters - parameters, 1).astype(np.float64) * n_tokens)
+
+    sums = _sum_over_tasks(tokenized, train, len(parameters) + 1)
+    return (parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
+
+
+def _lifts(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape) -> np.ndarray:
+    n_rows = shape.n_inputs
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_rows * n_rows)
+        for ids, bounds in _texts_in(batches, len(vocabulary.rows)):
+            rows = np.insert(vocabulary.rows.take(ids), bounds, vocabulary.rows[-1])
+            np.add.at(counts, rows[:-1] * n_rows + rows[1:], 1.0)
+        yield _entries(counts)
+
+    pairs = _sum_over_tasks(tokenized, count_pairs, n_rows * n_rows).reshape(n_rows, n_rows)
+    usual_shares = np.bincount(vocabulary.rows, np.exp(vocabulary.log_shares), n_rows)
+    lifts = np.zeros((n_rows, n_rows), np.float32)
+    for number in range(shape.n_classes):
+        members = np.unique(vocabulary.rows[vocabulary.classes == number])
+        in_class = pairs[:, members].sum(axis=1, keepdims=True) + _PSEUDO_PAIRS
+        lifts[:, members] = np.log((pairs[:, members] / usual_shares[members] + _PSEUDO_PAIRS) / in_class)
+    return lifts
+
 
-    sums = _sum_over_tasks(texts, train, len(model.parameters) + 1)
-    return (model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
+def _unpacked(texts: pa.LargeBinaryArray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and the bounds of the texts in it."""
+    (data, bounds), id_type = flat_bytes(texts), np.min_scalar_type(n_ids - 1)
+    return data.view(id_type), bounds // id_type.itemsize
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (encoder.value.encode(slab) for batch in batches for slab in slabs(batch["text"]))
+def _texts_in(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_unpacked(slab, n_ids) for batch in batches for slab in slabs(batch["ids"], _SLAB_BYTES))
 
 
 def _entries(vector: np.ndarray) -> pa.RecordBatch:
@@ -171,8 +215,8 @@ def _entries(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"position": positions, "amount": vector[positions]})
 
 
-def _sum_over_tasks(texts: DataFrame, vector_of_task: Callable, size: int) -> np.ndarray:
+def _sum_over_tasks(tokenized: DataFrame, vector_of_task: Callable, size: int) -> np.ndarray:
     """The tasks' vectors are added in a shuffle, so only one vector is collected, however many tasks there are."""
-    entries = texts.select("text").mapInArrow(vector_of_task, "position bigint, amount double")
+    entries = tokenized.select("ids").mapInArrow(vector_of_task, "position bigint, amount double")
     sums = entries.groupBy("position").agg(F.sum("amount").alias("amount")).toArrow()
     return np.bincount(sums["position"].to_numpy(), sums["amount"].to_numpy(), size)

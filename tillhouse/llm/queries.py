@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
 from tillhouse.llm.columns import hex_digits, in_fold, word_count
-from tillhouse.llm.language_model import train_language_model
+from tillhouse.llm.language_model import tokenize, train_language_model
 from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.mixing import draw_copies, plan_mix, with_plan
 from tillhouse.llm.packing import cut_pieces, pack_pieces
@@ -19,6 +19,7 @@ from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.top_k import quantize, top_inner_products
 from tillhouse.llm.toxicity import score_toxicity, train_severity_model
 from tillhouse.llm.unigrams import unigram_scores
+from tillhouse.operators.joins import lookup_join
 
 # The fifth of the documents that each kind of model never learns from, so that it can be judged on them.
 CLASSIFIER_TEST_FOLD = 0
@@ -46,10 +47,12 @@ def quality_ranker(documents: DataFrame, data_dir: str) -> Ranker:
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's log10 probability under the attention model (``score``) and word counts (``base_score``)."""
     held_out = in_fold(LANGUAGE_MODEL_TEST_FOLD).alias("held_out")
-    documents = read_corpus(spark, data_dir, "documents").select("doc_id", held_out, "text")
-    training = documents.where(~F.col("held_out"))
-    model = train_language_model(training, tokenizer_path=tokenizer_path)
-    scored = unigram_scores(documents.withColumn("model", model.score()), training)
+    identity = F.struct("doc_id", F.xxhash64("text")).alias("identity")
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", identity, held_out, "text")
+    tokenized = tokenize(documents, tokenizer_path)
+    model = train_language_model(tokenized.where("NOT held_out"), tokenizer_path=tokenizer_path)
+    by_model = tokenized.select("identity", model.score().alias("model")).dropDuplicates(["identity"])
+    scored = lookup_join(unigram_scores(documents, documents.where("NOT held_out")), by_model, ["identity"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "model.*")
 
 

@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,26 +12,30 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import binary_array, flat_bytes, ranges, share, slabs
+from tillhouse.llm.batches import binary_array, bounds_of, flat_bytes, ranges, share
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MEMO_BYTES = 16 << 20
+MEMO_WORDS = 600_000
 
-_BYTES_PER_CALL = 1 << 16
+_LONGEST_MEMO_WORD = 64
+_WORDS_PER_CALL = 500
+# Special tokens of this form hold no place where texts are cut.
+_UNCUT_TOKEN = re.compile(r"<\|[A-Za-z_]+\|>")
 
 
 class SubwordEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes a word only once.
 
-    A byte-level tokenizer never merges across the start of a run of white space. Texts are cut there, and the
-    chunks are looked up in a memo, which starts afresh beyond ``memo_bytes``. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges across the end of a word. Texts are cut there, and the chunks are looked up
+    in a memo, which drops its newest quarter beyond ``memo_words``: the commonest words tend to come first. Other
+    tokenizers get whole texts.
     """
 
-    def __init__(self, path: str | None = None, memo_bytes: int = MEMO_BYTES):
+    def __init__(self, path: str | None = None, memo_words: int = MEMO_WORDS):
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        self._by_words = _splits_before_spaces(json.loads(self._definition))
-        self._memo_bytes = memo_bytes
-        self._forget()
+        self._by_words = _splits_at_word_ends(json.loads(self._definition))
+        self._memo_words = memo_words
+        self._memo: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -44,36 +50,36 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of the texts in it."""
-        if self._chunks.nbytes > self._memo_bytes:
-            self._forget()
         data, text_bounds = flat_bytes(texts)
         is_cut = _word_ends(data) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, binary_array(data, cuts)]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._remember(self._chunks[known:])
-        slots = coded.indices.to_numpy()[known:]
-        lengths = np.diff(self._bounds)[slots]
-        ids = self._ids[ranges(self._bounds[slots], lengths)]
-        return ids, np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, text_bounds)]
-
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = np.zeros(0, np.uint32)
-        self._bounds = np.zeros(1, np.int64)
-
-    def _remember(self, chunks: pa.LargeBinaryArray) -> None:
-        ids, lengths = [self._ids], []
-        for some in slabs(chunks, _BYTES_PER_CALL):
-            words = [chunk.decode(errors="replace") for chunk in some.to_pylist()]
+        coded = binary_array(data, cuts).dictionary_encode()
+        spelled = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed, byte_bounds = flat_bytes(pa.array(spelled, pa.large_binary()))
+        slots, id_bounds = coded.indices.to_numpy(), byte_bounds // 4
+        lengths = np.diff(id_bounds)[slots]
+        ids = packed.view(np.uint32)[ranges(id_bounds[slots], lengths)]
+        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of each of some distinct chunks, as the bytes of 32-bit numbers."""
+        spelled = list(map(self._memo.get, chunks))
+        missing = [place for place, ids in enumerate(spelled) if ids is None]
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[first : first + _WORDS_PER_CALL]
+            words = [chunks[place].decode(errors="replace") for place in places]
             encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-        self._ids = np.concatenate(ids)
-        self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(np.concatenate(lengths)))
+            packed = np.array(encoded.ids, np.uint32).tobytes()
+            bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
+            for place, (start, end) in zip(places, pairwise(bounds.tolist()), strict=True):
+                spelled[place] = packed[start:end]
+                if len(chunks[place]) <= _LONGEST_MEMO_WORD:
+                    self._memo[chunks[place]] = spelled[place]
+        if len(self._memo) > self._memo_words:
+            self._memo = dict(islice(self._memo.items(), self._memo_words * 3 // 4))
+        return spelled
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -84,7 +90,7 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
     return share(spark, SubwordEncoder(path))
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _splits_at_word_ends(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
@@ -92,19 +98,21 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or not _UNCUT_TOKEN.fullmatch(token["content"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is certainly not white space."""
+    """Marks ASCII punctuation after an ASCII letter, and spaces and line feeds after what is surely no white space."""
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    punctuated = letter[:-1] & ~letter[1:] & (data[1:] < 0x40)
     solid = (data > 0x20) & (data < 0x7F)
     # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
     solid[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     solid[2:] |= (data[:-2] > 0xE3) & (data[:-2] < 0xF0)
     solid &= data > 0x20
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    ends[1:-1] = punctuated | (solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A)))
     return ends
