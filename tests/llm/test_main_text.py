@@ -25,6 +25,10 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>{prose(4, 5)}<tr><td>{LINKS}<td>{ARTICLE}<tr><td>{prose(5, 9)}</table>",
     "long comments": f"<article>{ARTICLE}<section id='comments'>{COMMENTS}</section><form>Write back</form></article>",
     "one form": f"<FORM action=''><DIV>{LINKS}</DIV><DIV>{ARTICLE}<P hidden>Unseen</DIV></FORM>",
+    "misleading names": f"<div class='post comments-open'><div class=header><h1>{BLOCKS[0]}</h1></div><p>{BLOCKS[1]}"
+    f"<h2 id=social-life>{BLOCKS[2]}</h2><pre><i class=comment>{BLOCKS[3]}</i></pre><p>{BLOCKS[4]}</div>"
+    f"<div class=comments>{COMMENTS}</div>",
+    "teasers": f"<main><article>{ARTICLE}</article><article><p>{prose(4, 120)}</article></main><p>{prose(5, 900)}",
     "bare lines": f"<div>{LINKS}</div><div>{'<br>'.join(BLOCKS)}</div>",
     "two regions": f"<div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div>{LINKS}</div>"
     f"<div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",

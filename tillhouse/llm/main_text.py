@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import over_texts
-from tillhouse.llm.page_tree import CONTAINERS, Page, read_page
+from tillhouse.llm.page_tree import CONTAINERS, HEADINGS, Page, read_page
 
 # A further region of the page is taken only if its density sum is at least this share of the best region's.
 MIN_REGION_SHARE = 0.3
@@ -22,6 +22,8 @@ _ASIDE_WORDS = frozenset(
     "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login "
     "comment comments reply replies".split()
 )
+# With one of these words, an element that holds the title is the article's, whatever else it is called.
+_ARTICLE_WORDS = frozenset("article main content post entry story".split())
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(
@@ -72,7 +74,7 @@ class _Densities:
         for element, _, text in page.runs:
             own_chars[element] += len(text.strip())
         self.chars = self._totals(own_chars)
-        self.in_article = self._inherited([tag in ("article", "main") for tag in page.tags])
+        self.titles = self._totals([tag in ("h1", "main") for tag in page.tags])
         self.aside = self._inherited(self._declared_asides())
 
         is_link = [tag == "a" or aside for tag, aside in zip(page.tags, self.aside, strict=True)]
@@ -93,20 +95,18 @@ class _Densities:
     def content(self) -> list[bool]:
         """For every element, whether the text directly in it belongs to the article."""
         page, best_below = self.page, self._best_below()
-        best, declared = best_below[0], [e for e in self.elements if self.in_article[e] and not self.aside[e]]
-        floor = MIN_REGION_SHARE * self.sums[best]
-        if declared and self.sums[inner := max(declared, key=self.sums.__getitem__)] >= floor:
-            best = inner
+        floor = MIN_REGION_SHARE * self.sums[best_below[0]]
+        best = self._best_declared(best_below, floor) or best_below[0]
         threshold = min(self.density[element] for element in page.path(best))
         too_thin = self._inherited([density < threshold for density in self.density])
 
-        regions = self._regions()
-        roots, around_best = {regions[best]}, set(page.path(best))
-        for element in self.elements:
-            other = best_below[element]
-            comparable = self.sums[other] >= floor and self.in_article[other] >= self.in_article[best]
-            if not too_thin[element] and comparable and regions[other] not in around_best:
-                roots.add(regions[other])
+        # An article may be split over several containers, unless the page says where it ends.
+        regions, around_best = self._regions(), set(page.path(best))
+        scope = next((element for element in page.path(best) if page.tags[element] in ("article", "main")), 0)
+        in_scope, roots = self._inherited([element == scope for element in self.elements]), {regions[best]}
+        for element, other in enumerate(best_below):
+            if in_scope[element] and not too_thin[element] and self.sums[other] >= floor:
+                roots |= {regions[other]} - around_best
 
         content = [False] * len(page.tags)
         for element in self.elements:
@@ -114,6 +114,15 @@ class _Densities:
             content[element] = not self.aside[element] and (element in roots or inherited)
         return content
 
+    def _best_declared(self, best_below: list[int], floor: float) -> int | None:
+        """The best element in an ``<article>``, or else in ``<main>``, if it has the title or reaches ``floor``."""
+        for wanted in ("article", "main"):
+            holders = [e for e in self.elements if self.page.tags[e] == wanted and not self.aside[e]]
+            fitting = [best_below[e] for e in holders if self.titles[e] or self.sums[best_below[e]] >= floor]
+            if fitting:
+                return max(fitting, key=self.sums.__getitem__)
+        return None
+
     def _best_below(self) -> list[int]:
         """For every element, the one with the highest density sum in its subtree; of equals, the first."""
         best = list(self.elements)
@@ -136,16 +145,17 @@ class _Densities:
         return self.page.tags[element] in _LINK_HOLDERS and links > prose
 
     def _declared_asides(self) -> list[bool]:
-        page = self.page
-        titles = self._totals([tag in ("h1", "main") for tag in page.tags])
-        asides = []
+        page, asides = self.page, []
+        # In code, and on headings, names such as "comment" or "header" describe the text and not the layout.
+        literal = self._inherited([tag in ("pre", "code") or tag in HEADINGS for tag in page.tags])
         for element, (tag, attributes) in enumerate(zip(page.tags, page.attributes, strict=True)):
-            names = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes))) if attributes else []
-            hinted = tag == "form" or not _ASIDE_WORDS.isdisjoint(map(str.lower, names))
-            # An article's own header holds its title, and a wrapper of the whole page may be named after any part.
-            own_header = titles[element] and self.in_article[element]
-            wrapper = titles[element] and 2 * self.chars[element] > self.chars[0]
-            declared = not own_header and (tag in _ASIDE_TAGS or (hinted and not wrapper))
+            named = attributes and not literal[element]
+            words = set(map(str.lower, _NAME_WORD.findall(" ".join(_NAMES.findall(attributes))))) if named else set()
+            declared = tag in _ASIDE_TAGS or tag == "form" or bool(words & _ASIDE_WORDS)
+            if declared and self.titles[element]:
+                inner_header = "header" in words | {tag} and page.parents[element]
+                wrapper = tag not in _ASIDE_TAGS and 2 * self.chars[element] > self.chars[0]
+                declared = not (inner_header or wrapper or (words | {tag}) & _ARTICLE_WORDS)
             asides.append(declared or bool(attributes and _HIDDEN.search(attributes)))
         return asides
 
