@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.execution import literal_array
 from tillhouse.functions.chance import DEFAULT_SEED, normal, uniform
 from tillhouse.functions.text import age_range, plain_decimal
 from tillhouse.operators.segmentation import SegmentDistributions, compare_shares
@@ -67,12 +68,18 @@ def synthesize_online_customers(
 
 
 def synthetic_shopper_fidelity(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """How closely rows drawn from the shopper model match the real ones, in segments and categorical values."""
+    """How closely rows drawn from the shopper model match the real ones, in segments, attributes and amounts.
+
+    Amounts are compared by ``purchase_tenth``: the tenth of the real purchases, from 0, that they fall into.
+    """
     store = learn_shopper_segments(spark, data_dir)
     model = SegmentDistributions.load(store)
-    return compare_shares(
-        store["members"], model.synthesize(model.population(), seed), ["segment_id", *model.categorical]
-    )
+    deciles = store["members"].approxQuantile("purchase", [tenth / 10 for tenth in range(1, 10)], 1e-4)
+    passed = F.filter(literal_array(deciles, "double"), lambda decile: decile < F.col("purchase"))
+    tenth = F.when(F.col("purchase").isNotNull(), F.size(passed))
+    sides = (store["members"], model.synthesize(model.population(), seed))
+    real, synthetic = (rows.withColumn("purchase_tenth", tenth) for rows in sides)
+    return compare_shares(real, synthetic, ["segment_id", *model.categorical, "purchase_tenth"])
 
 
 def synthesize_stocked_assortment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
