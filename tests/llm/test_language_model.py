@@ -28,9 +28,9 @@ def _class_probabilities(network: Network, rows: np.ndarray) -> np.ndarray:
     weights = {name: layer.astype(float) for name, layer in network.weights.items()}
     tokens = weights["embedding"][rows]
     scores = tokens @ (tokens[-1] @ weights["query_key"]) + weights["distance_bias"][: len(rows)][::-1]
-    context = np.exp(scores) / np.exp(scores).sum() @ tokens
+    context = np.exp2(scores) / np.exp2(scores).sum() @ tokens
     hidden = np.maximum(tokens[-1] @ weights["from_token"] + context @ weights["from_context"], 0)
-    odds = np.exp(hidden @ weights["output"] + weights["output_bias"])
+    odds = np.exp2(hidden @ weights["output"] + weights["output_bias"])
     return odds / odds.sum()
 
 
@@ -41,9 +41,9 @@ def _score_token_by_token(model: LanguageModel, text: str | None) -> float:
     rows, total = vocabulary.rows[[edge] * (stride + 1) + ids], 0.0
     for place, token in enumerate(ids):
         window = rows[place - place % stride : place + stride + 1]
-        total += math.log(_class_probabilities(network, window)[vocabulary.classes[token]])
+        total += math.log2(_class_probabilities(network, window)[vocabulary.classes[token]])
         total += vocabulary.log_shares[token] + model.lifts[window[-1], vocabulary.rows[token]]
-    return total / math.log(10)
+    return total * math.log10(2)
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
@@ -70,7 +70,7 @@ def test_overlapping_windows_score_each_token_of_odd_texts_once(odd):
     tokenized = tokenize(odd.selectExpr("*", "text AS kept"))
     model = train_language_model(tokenized)
     for lifts in model.lifts[60:80]:
-        members = np.exp(model.vocabulary.log_shares + lifts[model.vocabulary.rows])
+        members = np.exp2(model.vocabulary.log_shares + lifts[model.vocabulary.rows])
         assert np.bincount(model.vocabulary.classes, members)[model.vocabulary.classes] == pytest.approx(1)
     scored = tokenized.select("kept", model.score()).collect()
     assert len(scored) == len(ODD_ROWS)

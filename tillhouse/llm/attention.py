@@ -1,7 +1,8 @@
 """A small causal self-attention network in numpy: its forward pass, gradients and optimiser.
 
 Input comes as blocks of ``stride`` tokens. A window is a block together with the block before it, so windows
-overlap by half, and a token is predicted only in the window in whose second half it stands.
+overlap by half, and a token is predicted only in the window in whose second half it stands. Softmaxes and
+logarithms are to base 2, which numpy computes twice as fast as base e.
 """
 
 import math
@@ -9,8 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Attention scores and logits are clipped to this size, which keeps exp() finite without a search for each maximum.
-_LARGEST_EXPONENT = np.float32(30)
+# Attention scores and logits are clipped to this size, which keeps their powers finite without a maximum per row.
+_LARGEST_EXPONENT = 50
+# Products over at most this many tokens at a time stay in the cache, where BLAS doesn't repack them.
+_TOKENS_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,7 @@ class Network:
         distances = shape.stride + np.arange(shape.stride)[:, None] - np.arange(2 * shape.stride)
         self._causal_mask = (distances >= 0).astype(self.parameters.dtype)
         self._distances = np.maximum(distances, 0)
+        self._pairs_of_row = np.arange(shape.n_inputs * shape.width // 2).reshape(shape.n_inputs, -1)
         self._work: dict[str, np.ndarray] = {}
 
     @classmethod
@@ -62,36 +66,39 @@ class Network:
         weights["embedding"][:] = random.normal(0, 0.3, weights["embedding"].shape)
         for name in ("query_key", "from_token", "from_context"):
             weights[name][:] = random.normal(0, shape.width**-0.5, weights[name].shape)
-        weights["distance_bias"][:] = -np.log1p(np.abs(np.arange(2 * shape.stride) - 1.0)) * 1.5
-        weights["output_bias"][:] = np.log(np.maximum(class_shares, 1e-12))
+        weights["distance_bias"][:] = -1.5 * np.log2(1 + np.abs(np.arange(2 * shape.stride) - 1))
+        weights["output_bias"][:] = np.log2(np.maximum(class_shares, 1e-9))
         return network
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of the class ``targets[b, i]`` after ``inputs[b + 1, i]``.
+        """The log2 probability of the class ``targets[b, i]`` after ``inputs[b + 1, i]``.
 
         ``inputs`` has one block more than ``targets``: its first block is only context.
         """
-        odds = self._forward(self.weights["embedding"].take(inputs.ravel(), axis=0))
-        return np.log(odds.take(self._cells(targets)) / _row_sums(odds)[:, 0]).reshape(targets.shape)
+        odds, prior = self._forward(inputs), np.exp2(self.weights["output_bias"])
+        lifts = np.log2(odds.take(self._cells(targets))) - np.log2(odds @ prior).ravel()
+        return lifts.reshape(targets.shape) + self.weights["output_bias"].take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient, by ``parameters``, of minus the sum of the ``log_probabilities`` that are ``counted``."""
         weights, product, stride, width = self.weights, self._product, self.shape.stride, self.shape.width
-        tokens, counted = weights["embedding"].take(inputs.ravel(), axis=0), counted.ravel()
-        d_logits, windows = self._forward(tokens), _windows(tokens, stride)
-        queries, attention, context, hidden = map(self._work.get, ("queries", "attention", "context", "hidden"))
-
-        d_logits *= counted[:, None] / _row_sums(d_logits)
-        d_logits.ravel()[self._cells(targets)] -= counted
-        d_hidden = product("d_hidden", d_logits, weights["output"].T.copy())
+        d_logits, prior = self._forward(inputs), np.exp2(weights["output_bias"])
+        names = ("tokens", "windows", "keys", "queries", "attention", "context", "hidden")
+        tokens, windows, keys, queries, attention, context, hidden = map(self._work.get, names)
+
+        # The factor ``prior`` is left out of the wide ``d_logits``, and applied to the small matrices that it meets.
+        d_logits *= (counted.reshape(hidden.shape[:2]) / (d_logits @ prior))[..., None]
+        d_logits.ravel()[self._cells(targets)] -= (counted / prior.take(targets)).ravel()
+        d_hidden = product("d_hidden", d_logits, (weights["output"] * prior).T.copy())
         d_hidden *= hidden > 0
         d_context = product("d_context", d_hidden, weights["from_context"].T.copy()).reshape(context.shape)
-        d_scores = product("d_scores", d_context, windows.mT)
-        d_scores -= np.einsum("wtd,wtd->wt", d_context, context)[:, :, None]
+        d_scores = product("d_scores", d_context, keys)
+        d_scores -= _row_sums(d_context * context)
         d_scores *= attention
-        d_queries = product("d_queries", d_scores, windows).reshape(-1, width)
+        d_scores *= math.log(2)
+        d_queries = product("d_queries", d_scores, windows).reshape(tokens.shape)
 
-        # A token is a key and a value in two windows, and a query in the second of them.
+        # A token is a key and a value in two windows, and a query in the first of them.
         d_windows = product("d_keys", d_scores.mT, queries.reshape(context.shape))
         d_windows += product("d_values", attention.mT, d_context)
         d_tokens = product("d_tokens", d_queries, weights["query_key"].T.copy())
@@ -99,86 +106,101 @@ class Network:
         d_tokens = d_tokens.reshape(context.shape)
         d_tokens += d_windows[:, stride:]
         d_tokens[:-1] += d_windows[1:, :stride]
-        d_embedding = np.zeros_like(weights["embedding"])
-        _add_rows(d_embedding, inputs[1:], d_tokens)
-        _add_rows(d_embedding, inputs[0], d_windows[0, :stride])
+        d_embedding = np.zeros((self.shape.n_inputs, width), tokens.dtype)
+        self._add_rows(d_embedding, inputs[1:], d_tokens)
+        self._add_rows(d_embedding, inputs[0], d_windows[0, :stride])
 
         gradients = {
             "embedding": d_embedding,
-            "query_key": tokens[stride:].T @ d_queries,
+            "query_key": (tokens.mT @ d_queries).sum(axis=0),
             "distance_bias": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), 2 * stride),
-            "from_token": tokens[stride:].T @ d_hidden,
-            "from_context": context.reshape(-1, width).T @ d_hidden,
-            "output": hidden.T @ d_logits,
-            "output_bias": np.ones(len(d_logits), tokens.dtype) @ d_logits,
+            "from_token": (tokens.mT @ d_hidden).sum(axis=0),
+            "from_context": (context.reshape(tokens.shape).mT @ d_hidden).sum(axis=0),
+            "output": (hidden.mT @ d_logits).sum(axis=0) * prior,
+            "output_bias": (np.ones(tokens.shape[1], tokens.dtype) @ d_logits).sum(axis=0) * prior,
         }
         return np.concatenate([gradients[name].ravel() for name in weights], dtype=tokens.dtype)
 
-    def _forward(self, tokens: np.ndarray) -> np.ndarray:
-        """The unnormalised chances of every class after each embedded token but those of the first block."""
+    def _forward(self, inputs: np.ndarray) -> np.ndarray:
+        """By what factor each token's context raises the odds of every class. Leaves the layers in ``_work``."""
         weights, product, stride, width = self.weights, self._product, self.shape.stride, self.shape.width
-        windows = _windows(tokens, stride)
-        queries = product("queries", tokens[stride:], weights["query_key"])
-        attention = product("attention", queries.reshape(-1, stride, width), windows.mT)
-        attention += weights["distance_bias"][self._distances]
-        _exponentiate(attention)
-        attention *= self._causal_mask
-        attention *= 1 / _row_sums(attention.reshape(-1, 2 * stride)).reshape(-1, stride, 1)
-        context = product("context", attention, windows).reshape(-1, width)
-
-        hidden = product("hidden", tokens[stride:], weights["from_token"])
+        embedded = weights["embedding"].take(inputs.ravel(), axis=0)
+        tokens = embedded[stride:].reshape(-1, math.gcd(len(embedded) - stride, _TOKENS_PER_PRODUCT), width)
+        windows, keys = _windows(embedded, stride), _windows(np.asfortranarray(embedded), stride).mT
+        self._work |= {"tokens": tokens, "windows": windows, "keys": keys}
+
+        queries = product("queries", tokens, weights["query_key"]).reshape(-1, stride, width)
+        attention = _exponentiate(product("attention", queries, keys))
+        attention *= np.exp2(weights["distance_bias"]).take(self._distances) * self._causal_mask
+        attention *= 1 / _row_sums(attention)
+        context = product("context", attention, windows).reshape(tokens.shape)
+
+        hidden = product("hidden", tokens, weights["from_token"])
         hidden += product("attended", context, weights["from_context"])
-        hidden *= hidden > 0
-        odds = product("odds", hidden, weights["output"])
-        odds += weights["output_bias"]
-        _exponentiate(odds)
-        return odds
+        np.maximum(hidden, self._buffer("zeros", hidden.shape), out=hidden)
+        return _exponentiate(product("odds", hidden, weights["output"]))
 
-    def _product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``left @ right`` in memory that is kept under ``name``; fresh memory would cost a third of the time."""
-        shape = (*left.shape[:-1], right.shape[-1])
+    def _buffer(self, name: str, shape: tuple[int, ...]) -> np.ndarray:
+        """Memory that is kept from batch to batch; fresh memory would cost a third of the time."""
         if name not in self._work or self._work[name].shape != shape:
-            self._work[name] = np.empty(shape, left.dtype)
-        return np.matmul(left, right, out=self._work[name])
+            self._work[name] = np.zeros(shape, self.parameters.dtype)
+        return self._work[name]
+
+    def _product(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, out=self._buffer(name, (*left.shape[:-1], right.shape[-1])))
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         return np.arange(0, targets.size * self.shape.n_classes, self.shape.n_classes) + targets.ravel()
 
+    def _add_rows(self, table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        """``table[rows] += vectors`` where rows repeat. Read as complex numbers, two components move per step."""
+        pair, cells = np.result_type(table, np.complex64), self._pairs_of_row.take(rows, axis=0)
+        np.add.at(table.view(pair).ravel(), cells.ravel(), vectors.view(pair).ravel())
+
 
 class Adam:
-    """The Adam optimiser, which changes ``parameters`` in place."""
+    """The Adam optimiser, which changes ``parameters`` in place.
 
-    def __init__(self, parameters: np.ndarray, learning_rate: float):
-        self._parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+    Every ``steps_per_size`` steps it waits for one more gradient per step. Such growing batches calm the weights
+    as a falling learning rate would, without knowing how many texts are still to come.
+    """
+
+    def __init__(self, parameters: np.ndarray, learning_rate: float, steps_per_size: int = 100):
+        self._parameters, self._learning_rate, self._steps_per_size = parameters, learning_rate, steps_per_size
+        self._sum, self._mean, self._square = np.zeros((3, len(parameters)), parameters.dtype)
+        self._steps = self._n_summed = 0
 
     def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        # Without the tiny offset the moments of unused embeddings decay into denormal numbers, which are slow.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._learning_rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        self._sum += gradient
+        self._n_summed += 1
+        if self._n_summed > self._steps // self._steps_per_size:
+            self.flush()
+
+    def flush(self) -> None:
+        """Take a step with the gradients that are waiting, if any."""
+        if self._n_summed:
+            self._steps, self._n_summed = self._steps + 1, 0
+            self._mean += 0.1 * (self._sum - self._mean)
+            self._square += 0.01 * (self._sum * self._sum - self._square)
+            rate = self._learning_rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+            self._parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+            # From exactly 0 the moments of unused embeddings would decay into denormal numbers, which are slow.
+            self._sum.fill(1e-10)
 
 
-def _exponentiate(values: np.ndarray) -> None:
-    np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+def _exponentiate(values: np.ndarray) -> np.ndarray:
+    if max(values.max(), -values.min()) > _LARGEST_EXPONENT:
+        values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
+    return np.exp2(values, out=values)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """As a column. For short rows a product is several times faster than ``sum``."""
-    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The sums along the last axis, which is kept. For short rows a product is several times faster than ``sum``."""
+    *others, last = values.shape
+    return (values.reshape(-1, last) @ np.ones(last, values.dtype)).reshape(*others, 1)
 
 
 def _windows(vectors: np.ndarray, stride: int) -> np.ndarray:
     """One vector per token as (window, place, width), without a copy."""
     (n_tokens, width), (row, item) = vectors.shape, vectors.strides
     return np.ndarray((n_tokens // stride - 1, 2 * stride, width), vectors.dtype, vectors, 0, (stride * row, row, item))
-
-
-def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """``table[rows] += vectors`` where rows repeat. Read as complex numbers, two components move per step."""
-    pair, n_pairs = np.result_type(table, np.complex64), table.shape[1] // 2
-    cells = rows.reshape(-1, 1) * n_pairs + np.arange(n_pairs)
-    np.add.at(table.view(pair).ravel(), cells.ravel(), vectors.view(pair).ravel())

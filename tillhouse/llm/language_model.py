@@ -34,7 +34,7 @@ _SLAB_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By subword id: its row of the embedding, its class, and its log probability within the class.
+    """By subword id: its row of the embedding, its class, and its log2 probability within the class.
 
     The last id stands for the edge of a text: it pads the start, and is predicted at the end.
     """
@@ -53,7 +53,7 @@ class Vocabulary:
         frequent = np.argsort(-counts, kind="stable")[: shape.n_inputs - shape.n_classes]
         rows = classes.copy()
         rows[frequent] = shape.n_classes + np.arange(len(frequent))
-        return cls(rows, classes, np.log(counts / np.bincount(classes, counts)[classes]))
+        return cls(rows, classes, np.log2(counts / np.bincount(classes, counts)[classes]))
 
     def lay_out(self, ids: np.ndarray, bounds: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts as blocks of ids to predict, which places count, and each text's first block.
@@ -82,7 +82,7 @@ class Vocabulary:
 class LanguageModel:
     """A trained model. Its size is bounded by ``shape`` and the tokenizer, whatever the corpus.
 
-    ``lifts[a, b]`` is the log of how much likelier than usual, within its class, a token of embedding row ``b`` is
+    ``lifts[a, b]`` is the log2 of how much likelier than usual, within its class, a token of embedding row ``b`` is
     after one of row ``a``.
     """
 
@@ -107,7 +107,7 @@ class LanguageModel:
                 logs = network.log_probabilities(inputs, classes) + vocabulary.log_shares.take(targets[blocks])
                 logs += self.lifts.take(inputs[1:] * self.shape.n_inputs + vocabulary.rows.take(targets[blocks]))
                 by_block[blocks] = np.einsum("bt,bt->b", logs, counted[blocks])
-            scores = np.add.reduceat(by_block, first_blocks) / math.log(10)
+            scores = np.add.reduceat(by_block, first_blocks) * math.log10(2)
             return pa.record_batch({"score": scores, "n_subwords": np.diff(bounds) + 1}).to_struct_array()
 
         return over_bytes(score_texts, "score double, n_subwords bigint", ids)
@@ -119,7 +119,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
     def packed(texts: pa.Array) -> pa.Array:
         ids, bounds = encoder.value.encode(texts)
-        id_type = np.min_scalar_type(encoder.value.tokenizer.get_vocab_size())
+        id_type = np.min_scalar_type(len(encoder.value.spellings))
         return binary_array(ids.astype(id_type), bounds).cast(pa.binary())
 
     return materialize(documents.withColumn("ids", over_texts(packed, "binary")).drop("text"))
@@ -138,8 +138,7 @@ def train_language_model(
     Spark then averages the weights by the tokens seen. A lost task just runs again. Without documents, all
     subwords are equally likely.
     """
-    tokenizer = SubwordEncoder(tokenizer_path).tokenizer
-    spellings = [tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size())] + [""]
+    spellings = [*SubwordEncoder(tokenizer_path).spellings, ""]
     counts = _count_subwords(tokenized, len(spellings)) + _PSEUDO_COUNT
     vocabulary = Vocabulary.from_counts(counts, spellings, shape)
     class_shares = np.bincount(vocabulary.classes, counts, shape.n_classes) / counts.sum()
@@ -174,6 +173,7 @@ def _train_phase(
             for blocks, inputs, classes in vocabulary.batches(targets):
                 optimiser.step(network.gradient(inputs, classes, counted[blocks]))
             n_tokens += np.count_nonzero(counted)
+        optimiser.flush()
         yield _entries(np.append(network.parameters - parameters, 1).astype(np.float64) * n_tokens)
 
     sums = _sum_over_tasks(tokenized, train, len(parameters) + 1)
@@ -191,12 +191,12 @@ def _lifts(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape) -> np.nda
         yield _entries(counts)
 
     pairs = _sum_over_tasks(tokenized, count_pairs, n_rows * n_rows).reshape(n_rows, n_rows)
-    usual_shares = np.bincount(vocabulary.rows, np.exp(vocabulary.log_shares), n_rows)
+    usual_shares = np.bincount(vocabulary.rows, np.exp2(vocabulary.log_shares), n_rows)
     lifts = np.zeros((n_rows, n_rows), np.float32)
     for number in range(shape.n_classes):
         members = np.unique(vocabulary.rows[vocabulary.classes == number])
         in_class = pairs[:, members].sum(axis=1, keepdims=True) + _PSEUDO_PAIRS
-        lifts[:, members] = np.log((pairs[:, members] / usual_shares[members] + _PSEUDO_PAIRS) / in_class)
+        lifts[:, members] = np.log2((pairs[:, members] / usual_shares[members] + _PSEUDO_PAIRS) / in_class)
     return lifts
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from functools import partial
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -32,22 +33,16 @@ class SubwordEncoder:
     """
 
     def __init__(self, path: str | None = None, memo_words: int = MEMO_WORDS):
-        self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        self._by_words = _splits_at_word_ends(json.loads(self._definition))
+        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.spellings = [self.tokenizer.id_to_token(token) or "" for token in range(self.tokenizer.get_vocab_size())]
+        self._token_lengths = np.array(list(map(len, self.spellings)))
+        self._by_words = _splits_at_word_ends(json.loads(definition))
         self._memo_words = memo_words
         self._memo: dict[bytes, bytes] = {}
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
-
-    @property
-    def tokenizer(self) -> Tokenizer:
-        if "_tokenizer" not in vars(self):
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
-
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of the texts in it."""
         data, text_bounds = flat_bytes(texts)
@@ -69,18 +64,27 @@ class SubwordEncoder:
         missing = [place for place, ids in enumerate(spelled) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            words = [chunks[place].decode(errors="replace") for place in places]
-            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoded.ids, np.uint32).tobytes()
-            bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-            for place, (start, end) in zip(places, pairwise(bounds.tolist()), strict=True):
-                spelled[place] = packed[start:end]
+            for place, ids in zip(places, self._spell([chunks[place] for place in places]), strict=True):
+                spelled[place] = ids
                 if len(chunks[place]) <= _LONGEST_MEMO_WORD:
-                    self._memo[chunks[place]] = spelled[place]
+                    self._memo[chunks[place]] = ids
         if len(self._memo) > self._memo_words:
             self._memo = dict(islice(self._memo.items(), self._memo_words * 3 // 4))
         return spelled
 
+    def _spell(self, chunks: list[bytes]) -> list[bytes]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        words = [chunk.decode(errors="replace") for chunk in chunks]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        if not self._by_words:
+            return [np.array(encoded.ids, np.uint32).tobytes() for encoded in encode(words)]
+        # One call for all words is twice as fast. A byte-level token has a character per byte, which parts them again.
+        ids = np.array(encode([words], is_pretokenized=True)[0].ids, np.uint32)
+        word_bounds = bounds_of([len(word.encode()) for word in words])
+        bounds, packed = 4 * np.searchsorted(bounds_of(self._token_lengths[ids]), word_bounds), ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
     """An encoder for all executors, of the tokenizer file's size. Each worker keeps its memo from task to task.
