@@ -38,6 +38,14 @@ def test_four_grades_are_told_apart_on_unseen_texts_and_odd_rows_are_harmless(sp
     assert tuples(score_toxicity(odd, model), "grade", "prediction") == [(0, "mine")] * len(ODD_ROWS)
 
 
+def test_flags_become_grades_by_the_number_of_different_insults(spark):
+    chance = random.Random(0)
+    texts = [" ".join([prose(n, 40), *chance.sample(["grr", "pah", "fie"], n % 4)]) for n in range(400)]
+    corpus, flags = documents(spark, texts), local_frame(spark, [(n, min(n % 4, 1)) for n in range(300)], GRADES)
+    unseen = score_toxicity(corpus.where("doc_id >= 300"), train_severity_model(corpus, flags)).toPandas()
+    assert (unseen.grade == unseen.doc_id % 4).all()
+
+
 @pytest.mark.parametrize(("labels", "result"), [([], (0, 0, 0)), ([(3, 2), (4, None), (999, 0)], (2, 2, 1))])
 def test_without_two_grades_every_text_gets_the_same(spark, odd, labels, result):
     scored = score_toxicity(odd, train_severity_model(odd, local_frame(spark, labels, GRADES)))

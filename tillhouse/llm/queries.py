@@ -99,7 +99,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected severity, on the scale of ``labels.toxic``, and whether it is toxic."""
+    """Every document's expected severity, from 0 for harmless, and whether it is toxic."""
     documents = read_corpus(spark, data_dir, "documents")
     scored = score_toxicity(documents, train_severity_model(documents, training_grades(spark, data_dir, "toxic")))
     return scored.select("doc_id", "severity", "grade", "toxic_probability", (F.col("grade") > 0).alias("toxic"))

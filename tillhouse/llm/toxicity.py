@@ -20,6 +20,7 @@ from tillhouse.llm.fitting import Words, minimize, sample_labels, sigmoid
 MAX_EXAMPLES = 40_000
 MAX_FEATURES = 4096
 PENALTY = 0.02
+FLAGGED_GRADES = 3
 
 # Words count whole and by their first bytes, so that unseen forms of an abusive stem are recognised.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -27,6 +28,7 @@ _HASH_BITS = 22
 _SLAB_BYTES = 1 << 20
 _MIN_LIFT = 3
 _REWEIGHTINGS = 4
+_ABUSIVE_WEIGHT = 1.0
 
 
 @dataclass(frozen=True)
@@ -72,12 +74,16 @@ def train_severity_model(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     penalty: float = PENALTY,
+    flagged_grades: int = FLAGGED_GRADES,
 ) -> SeverityModel:
     """Fit a model to at most ``max_examples`` of the ``labels``: ``doc_id`` and an integer ``grade``, 0 for harmless.
 
     Any number of grades will do. Spark first picks the ``max_features`` words and stems most typical of the texts
     above the lowest grade, and only those are collected. Equal texts count once, with their highest grade.
     With one grade every text gets that grade, and without labels grade 0.
+
+    Labels of just 0 and 1 are flags, and say nothing about severity. A first fit then finds the abusive words, and
+    the flagged texts are divided evenly into the grades 1 to ``flagged_grades`` by how many different ones they use.
     """
     sample = sample_labels(labels, documents, max_examples)
     sizes = dict(sample.groupBy("grade").count().collect())
@@ -104,7 +110,10 @@ def train_severity_model(
     lists = examples["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     matrix = SparseRows(pc.list_parent_indices(lists).to_numpy(), columns, values, (len(lists), len(features)))
-    grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    graded = examples["grade"].to_numpy()
+    if set(graded) == {0, 1}:
+        graded = _grade_flags(matrix, graded, flagged_grades, penalty)
+    grades, ranks = np.unique(graded, return_inverse=True)
     return SeverityModel(features, *fit_cumulative_link(matrix, ranks, penalty), grades)
 
 
@@ -178,6 +187,12 @@ def feature_rows(texts: pa.LargeBinaryArray, features: np.ndarray) -> SparseRows
     return SparseRows(rows, columns, values, (len(texts), len(features)))
 
 
+def _grade_flags(matrix: SparseRows, flags: np.ndarray, n_grades: int, penalty: float) -> np.ndarray:
+    weights, _ = fit_cumulative_link(matrix, flags, penalty)
+    variety = np.bincount(matrix.rows, weights[matrix.columns] > _ABUSIVE_WEIGHT, len(flags))
+    return flags * (1 + np.searchsorted(np.quantile(variety[flags > 0], np.arange(1, n_grades) / n_grades), variety))
+
+
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(gaps[0], np.exp(gaps[1:].clip(-20, 20))))
 
