@@ -65,9 +65,9 @@ def test_five_values_make_a_kernel_density_and_fewer_a_normal(spark):
     values = [("five", 0.1)] * 5 + [("four", value) for value in (1.0, 1.0, 3.0, 3.0)] + [("none", None)]
     specs = Densities.fit(local_frame(spark, values, "name string, value double"), ["name"], default_mean=1.0).specs
     assert tuples(specs) == [
-        ("five", 5, "kde", None, None, 0.0),
-        ("four", 4, "normal", 2.0, 1.0, None),
-        ("none", 0, "normal", 1.0, 0.01, None),
+        ("five", 5, "kde", None, None, 0.0, 0.1, 0.0),
+        ("four", 4, "normal", 2.0, 1.0, None, 2.0, pytest.approx((4 / 3) ** 0.5)),
+        ("none", 0, "normal", 1.0, 0.01, None, None, None),
     ]
 
 
