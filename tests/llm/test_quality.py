@@ -9,6 +9,7 @@ from tests.support import tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm import quality
 from tillhouse.llm.queries import quality_scores, read_corpus
+from tillhouse.llm.word_features import SparseRows
 
 PAIRS = "winner_id bigint, loser_id bigint"
 
@@ -18,7 +19,9 @@ def test_the_weights_behind_noisy_preferences_are_recovered():
     features, (first, second) = chance.normal(size=(500, 3)), chance.integers(500, size=(2, 30_000))
     first_wins = (features[first] - features[second]) @ [2, -1, 0] > chance.logistic(size=len(first))
     winners, losers = np.where(first_wins, [first, second], [second, first])
-    assert quality.fit_bradley_terry(features, winners, losers, 1.0) == pytest.approx([2, -1, 0], abs=0.1)
+    sparse = SparseRows(np.arange(500), np.zeros(500, int), features[:, 0], (500, 1))
+    weights = quality.fit_bradley_terry(features[:, 1:], sparse, winners, losers, 1.0)
+    assert weights == pytest.approx([-1, 0, 2], abs=0.1)
 
 
 def test_features_do_not_depend_on_the_neighbours_in_a_batch():
@@ -50,6 +53,14 @@ def test_preferences_order_unseen_texts_and_the_quantile_drops_the_worst(spark,
     assert (filtered.columns, filtered.count()) == (odd.columns, scored.accepted.sum())
 
 
+def test_quality_that_shows_only_in_the_choice_of_words_is_learned(spark):
+    corpus = documents(spark, (prose(n, 80) + (" study" if n % 5 else " promo") * 2 for n in range(500)))
+    grades = local_frame(spark, [(n, min(n % 5, 1)) for n in range(400)], "doc_id bigint, grade int")
+    ranker = quality.train_ranker(corpus, quality.preferences_from_grades(grades, corpus))
+    kept = quality.drop_low_quality(corpus.where("doc_id >= 400"), ranker)
+    assert tuples(kept, "doc_id") == [(n,) for n in range(400, 500) if n % 5]
+
+
 def test_without_preferences_every_row_stays(spark, odd):
     one_grade = local_frame(spark, [(3, 1), (4, 1)], "doc_id bigint, grade int")
     ranker = quality.train_ranker(odd, quality.preferences_from_grades(one_grade, odd))

@@ -9,7 +9,8 @@ from tests.llm.corpus import ODD_ROWS, documents, fold_of, prose
 from tests.support import tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm.queries import read_corpus, toxicity_scores
-from tillhouse.llm.toxicity import SparseRows, fit_cumulative_link, score_toxicity, train_severity_model
+from tillhouse.llm.toxicity import fit_cumulative_link, score_toxicity, train_severity_model
+from tillhouse.llm.word_features import SparseRows
 
 GRADES = "doc_id bigint, grade int"
 

@@ -1,7 +1,7 @@
 """Ranking documents by quality with a Bradley-Terry model, and rejecting those below a score quantile.
 
-A text's strength is a linear function of its features, and of two texts the first is preferred with the
-probability sigmoid(first strength - second strength).
+A text's strength is a linear function of its features, which describe its form and its telling words. Of two texts
+the first is preferred with the probability sigmoid(first strength - second strength).
 """
 
 import math
@@ -20,9 +20,11 @@ from tillhouse.functions.chance import DEFAULT_SEED
 from tillhouse.llm.batches import flat_bytes, over_texts, slabs
 from tillhouse.llm.columns import unused_name
 from tillhouse.llm.fitting import Words, minimize, mix, sample_labels, sigmoid
+from tillhouse.llm.word_features import SparseRows, feature_entries, feature_rows, most_surprising, typical_features
 
 MAX_EXAMPLES = 30_000
 MAX_PAIRS = 200_000
+MAX_WORDS = 512
 PAIRS_PER_EXAMPLE = 6
 PENALTY = 1.0
 PASS_SCORE = 0.3
@@ -30,6 +32,9 @@ PASS_SCORE = 0.3
 # Strengths are whole numbers of steps within a fixed range, so their exact distribution has a bounded size.
 _STEPS_PER_UNIT = 1000
 _MAX_STRENGTH = 30
+# A word becomes a feature if it leans to one side by this many standard deviations. All words share one scale.
+_MIN_SURPRISE = 4
+_WORD_SCALE = 0.25
 
 _BYTE_GROUPS = (
     string.ascii_lowercase.encode(),
@@ -52,8 +57,12 @@ _SLAB_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Ranker:
-    """A strength is ``features @ weights + offset``; at 0 a text is as likely to be preferred as not."""
+    """The weights of the ``text_features`` and of some hashed ``words``, and the ``offset`` of all strengths.
 
+    At strength 0 a text is as likely to be preferred as not.
+    """
+
+    words: np.ndarray
     weights: np.ndarray
     offset: float = 0.0
 
@@ -61,7 +70,7 @@ class Ranker:
         """The strength of a text, to three decimals and from -30 to 30. It depends on nothing but the text."""
 
         def strengths(texts: pa.Array) -> pa.Array:
-            exact = (text_features(texts) * self.weights).sum(axis=1) + self.offset
+            exact = _strengths(text_features(texts), feature_rows(texts, self.words), self.weights) + self.offset
             return pa.array(np.rint(exact.clip(-_MAX_STRENGTH, _MAX_STRENGTH) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
 
         return over_texts(strengths, "double", text)
@@ -86,32 +95,45 @@ def preferences_from_grades(
 
 
 def train_ranker(
-    documents: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, penalty: float = PENALTY
+    documents: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = MAX_PAIRS,
+    max_words: int = MAX_WORDS,
+    penalty: float = PENALTY,
 ) -> Ranker:
     """Fit strengths to at most ``max_pairs`` of the ``preferences`` (``winner_id``, ``loser_id``), chosen by a hash.
 
-    Pairs with a null or an unknown id are ignored, and of an id's several rows one is used. Without any usable
-    pair, all texts have strength 0.
+    Spark first picks up to ``max_words`` words and stems that tell the texts which mostly win from the others. Pairs
+    with a null or an unknown id are ignored, and of an id's several rows one is used. Without any usable pair, all
+    texts have strength 0.
     """
     sides = ["winner_id", "loser_id"]
     pairs = preferences.select(*sides).dropna().orderBy(F.xxhash64(*sides), *sides).limit(max_pairs).toArrow()
     pairs = np.array([pairs[side].to_numpy() for side in sides], np.int64)
-    wanted = documents.sparkSession.createDataFrame(pa.table({"doc_id": np.unique(pairs)}))
-
-    def features(texts: pa.Array) -> pa.Array:
+    untrained = Ranker(np.zeros(0, np.int64), np.zeros(_N_FEATURES))
+    players, places = np.unique(pairs, return_inverse=True)
+    mostly_wins = np.subtract(*(np.bincount(side, minlength=len(players)) for side in places)) > 0
+    if not mostly_wins.any():
+        return untrained
+    wanted = documents.sparkSession.createDataFrame(pa.table({"doc_id": players, "marked": mostly_wins}))
+    compared = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
+    typical = typical_features(compared, float(mostly_wins.mean()))
+    words = most_surprising(typical.where(F.abs("surprise") >= _MIN_SURPRISE), max_words)
+
+    def form(texts: pa.Array) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), _N_FEATURES).cast(pa.list_(pa.float64()))
 
-    described = documents.join(F.broadcast(wanted), "doc_id", "semi").select(
-        "doc_id", over_texts(features, "array<double>").alias("features")
-    )
-    examples = described.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
+    features = F.struct(over_texts(form, "array<double>").alias("form"), feature_entries(words).alias("words"))
+    described = compared.select("doc_id", features.alias("row")).groupBy("doc_id").agg(F.min("row").alias("row"))
+    examples = described.select("doc_id", "row.*").toArrow().sort_by("doc_id")
     ids = examples["doc_id"].to_numpy()
     winners, losers = np.searchsorted(ids, pairs[:, np.isin(pairs, ids).all(axis=0)])
     if not len(winners):
-        return Ranker(np.zeros(_N_FEATURES))
-    matrix = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, _N_FEATURES)
-    weights = fit_bradley_terry(matrix, winners, losers, penalty)
-    return Ranker(weights, _neutral_offset(matrix @ weights, winners, losers))
+        return untrained
+    dense = pc.list_flatten(examples["form"]).to_numpy().reshape(-1, _N_FEATURES)
+    sparse = SparseRows.collected(examples["words"], len(words))
+    weights = fit_bradley_terry(dense, sparse, winners, losers, penalty)
+    return Ranker(words, weights, _neutral_offset(_strengths(dense, sparse, weights), winners, losers))
 
 
 def score_quality(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
@@ -149,29 +171,35 @@ def quantile_threshold(rated: DataFrame, reject_share: float | None = None) -> f
     return float(padded[first_kept : first_kept + 2].mean())
 
 
-def fit_bradley_terry(features: np.ndarray, winners: np.ndarray, losers: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least logistic loss on ``features[winners] - features[losers]``, under a ridge penalty."""
-    scale = features.std(axis=0) + 0.01
-    standard = (features - features.mean(axis=0)) / scale
+def fit_bradley_terry(
+    dense: np.ndarray, sparse: SparseRows, winners: np.ndarray, losers: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights with the least logistic loss on the winners' features minus the losers', under a ridge penalty."""
+    scale = np.append(dense.std(axis=0) + 0.01, np.full(sparse.shape[1], _WORD_SCALE))
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        strengths = standard @ weights
+    def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        strengths = _strengths(dense, sparse, scaled / scale)
         margins = strengths[winners] - strengths[losers]
         upsets = sigmoid(-margins)
-        pull = np.bincount(losers, upsets, len(standard)) - np.bincount(winners, upsets, len(standard))
-        return np.logaddexp(0, -margins).sum() + penalty * weights @ weights / 2, pull @ standard + penalty * weights
+        pull = np.bincount(losers, upsets, len(dense)) - np.bincount(winners, upsets, len(dense))
+        gradient = np.append(pull @ dense, sparse.transposed_times(pull)) / scale
+        return np.logaddexp(0, -margins).sum() + penalty * scaled @ scaled / 2, gradient + penalty * scaled
 
-    return minimize(loss, np.zeros(features.shape[1])) / scale
+    return minimize(loss, np.zeros(len(scale))) / scale
 
 
 def text_features(texts: pa.LargeBinaryArray) -> np.ndarray:
     """One row per text: its size, and its shares of kinds of characters, of odd words and of repetition.
 
-    None of them names a word, so a ranker carries over to other languages and subjects.
+    None of them names a word, so what a ranker learns of them carries over to other languages and subjects.
     """
     return np.vstack([_features(slab) for slab in slabs(texts, _SLAB_BYTES)])
 
 
+def _strengths(dense: np.ndarray, sparse: SparseRows, weights: np.ndarray) -> np.ndarray:
+    return (dense * weights[: dense.shape[1]]).sum(axis=1) + sparse.times(weights[dense.shape[1] :])
+
+
 def _features(texts: pa.LargeBinaryArray) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     n_texts, n_groups = len(texts), len(_BYTE_GROUPS) + 1

@@ -4,49 +4,27 @@ One weight vector gives a text a latent score, and ordered thresholds cut that s
 P(grade > k) = sigmoid(latent - threshold[k]).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounds_of, over_texts, slabs, text_bytes
+from tillhouse.llm.batches import over_texts
 from tillhouse.llm.columns import unused_name
-from tillhouse.llm.fitting import Words, minimize, sample_labels, sigmoid
+from tillhouse.llm.fitting import minimize, sample_labels, sigmoid
+from tillhouse.llm.word_features import SparseRows, feature_entries, feature_rows, most_surprising, typical_features
 
 MAX_EXAMPLES = 40_000
 MAX_FEATURES = 4096
 PENALTY = 0.02
 FLAGGED_GRADES = 3
 
-# Words count whole and by their first bytes, so that unseen forms of an abusive stem are recognised.
-_STEM_BYTES = (4, 5, 6, 7)
-_HASH_BITS = 22
-_SLAB_BYTES = 1 << 20
-_MIN_LIFT = 3
 _REWEIGHTINGS = 4
 _ABUSIVE_WEIGHT = 1.0
 
 
-@dataclass(frozen=True)
-class SparseRows:
-    """A matrix as the row, column and value of each entry that isn't zero."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
-
-    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
-
-
 @dataclass(frozen=True)
 class SeverityModel:
     """The ``weights`` of some hashed ``features``, and the ``thresholds`` between the ascending ``grades``."""
@@ -90,26 +68,18 @@ def train_severity_model(
     if len(sizes) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.array(list(sizes) or [0]))
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    features = _typical_features(labelled, sizes, max_features)
-
-    def entries(texts: pa.Array) -> pa.Array:
-        matrix = feature_rows(texts, features)
-        listed = pa.record_batch({"feature": matrix.columns.astype(np.int32), "value": matrix.values})
-        bounds = bounds_of(np.bincount(matrix.rows, minlength=len(texts)))
-        return pa.ListArray.from_arrays(bounds, listed.to_struct_array())
-
-    described = over_texts(entries, "array<struct<feature: int, value: float>>").alias("entries")
+    marked = labelled.withColumn("marked", F.col("grade") > min(sizes))
+    typical = typical_features(marked, marked_share=1 - sizes[min(sizes)] / sum(sizes.values()))
+    features = most_surprising(typical.where("surprise > 0"), max_features)
     examples = (
-        labelled.select(F.xxhash64("text").alias("text_hash"), "grade", described)
+        labelled.select(F.xxhash64("text").alias("text_hash"), "grade", feature_entries(features).alias("entries"))
         .groupBy("text_hash")
         .agg(F.max("grade").alias("grade"), F.first("entries").alias("entries"))
         .orderBy("text_hash")
         .limit(max_examples)
         .toArrow()
     )
-    lists = examples["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    matrix = SparseRows(pc.list_parent_indices(lists).to_numpy(), columns, values, (len(lists), len(features)))
+    matrix = SparseRows.collected(examples["entries"], len(features))
     graded = examples["grade"].to_numpy()
     if set(graded) == {0, 1}:
         graded = _grade_flags(matrix, graded, flagged_grades, penalty)
@@ -167,26 +137,6 @@ def ordinal_loss(latent: np.ndarray, gaps: np.ndarray, ranks: np.ndarray) -> tup
     return value, -by_lower - by_upper, by_step * np.append(1, np.diff(edges[1:-1]))
 
 
-def feature_rows(texts: pa.LargeBinaryArray, features: np.ndarray) -> SparseRows:
-    """Per text and feature, the square root of the share of the text's words that have the feature."""
-    column_of = np.full(1 << _HASH_BITS, -1, np.int32)
-    column_of[features] = np.arange(len(features))
-    is_used, width = column_of >= 0, max(len(features), 1)
-    cells, n_words, first_row = [], [], 0
-    for slab in slabs(texts, _SLAB_BYTES):
-        words = Words(slab)
-        owners, hashes = _hashed_features(words)
-        used = np.flatnonzero(is_used[hashes])
-        cells.append((first_row + owners[used]) * width + column_of[hashes[used]])
-        n_words.append(np.diff(words.bounds))
-        first_row += len(slab)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    # The added constant keeps one word of a very short text from outweighing all evidence.
-    values = np.sqrt(counts / (np.concatenate(n_words)[rows] + 50)).astype(np.float32)
-    return SparseRows(rows, columns, values, (len(texts), len(features)))
-
-
 def _grade_flags(matrix: SparseRows, flags: np.ndarray, n_grades: int, penalty: float) -> np.ndarray:
     weights, _ = fit_cumulative_link(matrix, flags, penalty)
     variety = np.bincount(matrix.rows, weights[matrix.columns] > _ABUSIVE_WEIGHT, len(flags))
@@ -195,40 +145,3 @@ def _grade_flags(matrix: SparseRows, flags: np.ndarray, n_grades: int, penalty:
 
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(gaps[0], np.exp(gaps[1:].clip(-20, 20))))
-
-
-def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and stem, the number of its text and its feature."""
-    owners, hashes = zip((words.owners, words.hashes()), *map(words.stem_hashes, _STEM_BYTES), strict=True)
-    return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-
-
-def _typical_features(labelled: DataFrame, sizes: dict[int, int], max_features: int) -> np.ndarray:
-    """The features that are several times commoner above the lowest grade than in it, the most significant first."""
-    lowest = min(sizes)
-    n_low, n_high = sizes[lowest], sum(sizes.values()) - sizes[lowest]
-
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
-        for batch in batches:
-            is_high = batch["grade"].to_numpy() > lowest
-            for side, members in enumerate((~is_high, is_high)):
-                for slab in slabs(batch["text"].filter(members), _SLAB_BYTES):
-                    owners, hashes = _hashed_features(Words(slab))
-                    pairs = np.sort((owners << _HASH_BITS) | hashes)
-                    np.add.at(counts[side], pairs[np.diff(pairs, prepend=-1) > 0] % (1 << _HASH_BITS), np.int32(1))
-        seen = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch({"feature": seen, "low": counts[0, seen], "high": counts[1, seen]})
-
-    texts = labelled.select(text_bytes().alias("text"), "grade")
-    by_task = texts.mapInArrow(count_texts, "feature bigint, low int, high int")
-    low, high = F.col("low"), F.col("high")
-    surprise = (high - (low + high) * (n_high / (n_low + n_high))) / F.sqrt(low + high)
-    best = (
-        by_task.groupBy("feature")
-        .agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
-        .where((high > 1) & (high / n_high >= _MIN_LIFT * low / n_low))
-        .orderBy(surprise.desc(), "feature")
-        .limit(max_features)
-    )
-    return best.toArrow()["feature"].to_numpy()
