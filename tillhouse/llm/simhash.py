@@ -58,10 +58,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     A null id comes last, a hash of the text decides between equal ids, and of repeated rows one stays.
     """
     key = unused_name(documents, "identity")
-    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    prints = documents.select(identity.alias(key), simhash("text", shingle_words).alias("fingerprint"))
-    keepers = _with_groups(prints, radius).groupBy("component").agg(F.min(key).alias(key))
-    return documents.withColumn(key, identity).dropDuplicates([key]).join(keepers, key, "semi").drop(key)
+    keyed = documents.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64(whole_text())))
+    prints = keyed.select("doc_id", key, simhash("text", shingle_words).alias("fingerprint"))
+    first = F.min_by(key, F.struct(F.isnull("doc_id"), "doc_id", key))
+    keepers = _with_groups(prints, radius).groupBy("component").agg(first.alias(key))
+    # A semi join would be moved below the removal of repeats, and then shuffle the texts a second time.
+    return keyed.dropDuplicates([key]).join(keepers.select(key), key).drop(key)
 
 
 def hamming_links(fingerprints: DataFrame, radius: int = RADIUS, cell_size: int = CELL_SIZE) -> DataFrame:
