@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.execution import collect_if_small, computed_once, materialize, parallelism
+from tillhouse.execution import collect_if_small, computed_once, local_frame, materialize, parallelism
 from tillhouse.functions import quoted
 
 CATALOGUE_PAGE_SIZE = 2_000
+MIN_ROWS_PER_SALT = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +30,37 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The result of ``lookup_join``, with hot keys divided among tasks by a hash of the columns ``spread_by``.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are nearly alike. This counts
+    instead, which costs one more pass over the keys of ``rows``. With n shuffle partitions only the n commonest
+    keys can hold more than one partition's share, so n counts are collected, and the lookup gains at most n keys.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    commonest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").take(n_partitions)
+    share = max(sum(count for _, count in commonest) / n_partitions, MIN_ROWS_PER_SALT)
+    hot = [(key, math.ceil(count / share)) for key, count in commonest if count > share]
+    if not hot:
+        return lookup_join(rows, lookup, keys, how)
+
+    salt = "salt"
+    while any(salt in column.lower() for column in rows.columns + lookup.columns):
+        salt += "_"
+    hot_key, n_salts = f"{salt}_key", F.coalesce(salt, F.lit(1))
+    widths = F.broadcast(local_frame(spark, hot, f"{hot_key} bigint, {salt} bigint"))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(widths, key_hash == F.col(hot_key), "left").withColumn(salt, value).drop(hot_key)
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(key_hash, *map(quoted, spread_by)), n_salts))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup_join(dealt, repeated, [*keys, salt], how).drop(salt)
+
+
 class Catalogue:
     """A list of entries among which rows choose by a score, so that no equi-join can find the winner.
 
