@@ -13,7 +13,7 @@ from tillhouse.operators import matching
 from tillhouse.operators.calendar import fill_missing_days
 from tillhouse.operators.encoding import Indicators
 from tillhouse.operators.histograms import histogram
-from tillhouse.operators.joins import Catalogue, lookup_join
+from tillhouse.operators.joins import Catalogue, lookup_join, salted_join
 from tillhouse.operators.matching import similar_pairs
 from tillhouse.operators.quality import check_table
 from tillhouse.operators.ranking import number_rows, top_per_group
@@ -66,6 +66,37 @@ def test_a_hot_key_is_split_between_tasks_when_the_lookup_is_too_big_to_broadcas
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_salted_join_gives_the_same_rows_and_no_task_a_whole_hot_key(spark, configure, how, hot_key):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    facts = spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id % 5000) AS key", "'mine' AS Salt")
+    lookup = spark.range(4000).selectExpr("cast(id AS int) AS key", "-id AS salt_key")
+    joined = salted_join(facts, lookup, ["key"], ["id"], how)
+    assert joined.toArrow().sort_by("id") == lookup_join(facts, lookup, ["key"], how).toArrow().sort_by("id")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 7000
+
+
+def test_salting_leaves_a_small_lookup_broadcast(spark):
+    facts = spark.range(10**6).selectExpr("id", "id % 2 AS key", "repeat(id, 9) AS payload")
+    plan = executed_plan(salted_join(facts, spark.range(50_000).toDF("key"), ["key"], ["id"]).where("id < 0"))
+    assert "salt" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_a_salted_join_without_hot_keys_is_an_ordinary_join(spark, n_rows):
+    joined = salted_join(spark.range(n_rows), spark.range(3), ["id"], [])
+    assert tuples(joined) == [(number,) for number in range(min(n_rows, 3))]
+    assert "salt" not in executed_plan(joined)
+
+
 def test_lookup_join_never_matches_null_keys(spark):
     rows = local_frame(spark, [(None,), (1,)], "key int")
     lookup = local_frame(spark, [(None, "nobody"), (1, "one")], "key int, name string")

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, NumericType
 
-from tillhouse.execution import collect_if_small, computed_once, local_frame, materialize, parallelism
+from tillhouse.execution import collect_if_small, computed_once, literal_array, materialize, parallelism
 from tillhouse.functions import quoted
 
 CATALOGUE_PAGE_SIZE = 2_000
@@ -39,25 +39,24 @@ def salted_join(
     instead, which costs one more pass over the keys of ``rows``. With n shuffle partitions only the n commonest
     keys can hold more than one partition's share, so n counts are collected, and the lookup gains at most n keys.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Equal numbers hash alike only if they have the same type.
+    numbers = {column.name: column.dataType for column in rows.schema if isinstance(column.dataType, NumericType)}
+    key_hash = F.xxhash64(*(F.col(key).try_cast(numbers[key]) if key in numbers else key for key in keys))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     commonest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").take(n_partitions)
     share = max(sum(count for _, count in commonest) / n_partitions, MIN_ROWS_PER_SALT)
-    hot = [(key, math.ceil(count / share)) for key, count in commonest if count > share]
+    hot = {key: math.ceil(count / share) for key, count in commonest if count > share}
     if not hot:
         return lookup_join(rows, lookup, keys, how)
 
     salt = "salt"
     while any(salt in column.lower() for column in rows.columns + lookup.columns):
         salt += "_"
-    hot_key, n_salts = f"{salt}_key", F.coalesce(salt, F.lit(1))
-    widths = F.broadcast(local_frame(spark, hot, f"{hot_key} bigint, {salt} bigint"))
-
-    def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(widths, key_hash == F.col(hot_key), "left").withColumn(salt, value).drop(hot_key)
-
-    dealt = with_salt(rows, F.pmod(F.xxhash64(key_hash, *map(quoted, spread_by)), n_salts))
-    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # A constant, where a join would inflate the lookup's estimated size and keep a small one from being broadcast.
+    widths = F.map_from_arrays(literal_array(hot, "bigint"), literal_array(hot.values(), "bigint"))
+    n_salts = F.when(key_hash.isin(*hot), widths[key_hash]).otherwise(1)
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(0), *map(quoted, spread_by)), n_salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return lookup_join(dealt, repeated, [*keys, salt], how).drop(salt)
 
 

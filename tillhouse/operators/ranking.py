@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import literal_array, materialize
 from tillhouse.functions import ColumnOrName
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
@@ -27,10 +27,13 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     return placed.withColumn(name, number).drop(*slots)
 
 
-def number_groups(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Give each row the number, from 1, of its key among the sorted distinct keys; null if the key has a null."""
+def number_groups(rows: DataFrame, keys: Sequence[str], name: str, spread_by: Sequence[str]) -> DataFrame:
+    """Give each row the number, from 1, of its key among the sorted distinct keys; null if the key has a null.
+
+    The rows of a very large group are divided among tasks by the columns ``spread_by``.
+    """
     groups = number_rows(rows.select(*keys).dropna().distinct(), keys, name)
-    return lookup_join(rows, groups, keys, "left")
+    return salted_join(rows, groups, keys, spread_by, "left")
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str = "list_rank") -> DataFrame:

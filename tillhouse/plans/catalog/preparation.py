@@ -11,7 +11,7 @@ from tillhouse.execution import new_folder, spread_scan
 from tillhouse.functions.dates import without_time
 from tillhouse.functions.money import line_total, to_usd
 from tillhouse.functions.text import currency_amount, first_of_list, mean_rating, plain_decimal
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, salted_join
 from tillhouse.operators.ranking import number_groups
 from tillhouse.plans.catalog.code_match import match_codes
 from tillhouse.plans.catalog.keywords import categorize
@@ -27,7 +27,7 @@ _STORE_SOURCES = ("store_transactions", "store_products", "category_keywords")
 
 def prepared_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every store sale with its categorized product's name and category, its revenue and its cost."""
-    return lookup_join(sales, products, ["product_id"], "left").select(
+    return salted_join(sales, products, ["product_id"], ["sales_id"], "left").select(
         "sales_id",
         "unit_price",
         "quantity",
@@ -52,7 +52,7 @@ def typed_invoices(invoices: DataFrame) -> DataFrame:
 
 def prepared_invoices(invoices: DataFrame) -> DataFrame:
     """Every typed invoice with a ``customer_id`` for its combination of customer attributes."""
-    return number_groups(typed_invoices(invoices).drop("total"), INVOICE_CUSTOMER, "customer_id")
+    return number_groups(typed_invoices(invoices).drop("total"), INVOICE_CUSTOMER, "customer_id", ["invoice_id"])
 
 
 def prepared_listings(listings: DataFrame) -> DataFrame:
