@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents
 from tests.support import assert_same_table, tuples
 from tillhouse.execution import local_frame
@@ -79,3 +81,13 @@ def test_clean_odd_rows_pass_unchanged_and_without_python(odd):
     assert_same_table(redacted.drop("odd.name"), odd.drop("odd.name"))
     assert redacted.columns == odd.columns
     assert not re.search("Python|Arrow|Pandas", redacted._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_findings_of_a_blob_that_most_paths_hold_reach_all_of_them(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    text = F.when(F.col("id") % 4 > 0, HEX).otherwise(F.col("id").cast("string"))
+    versions = spark.range(20_000).withColumns({"text": text, "tags": F.create_map("id", "id")})
+    found = find_secrets(versions).select(F.spark_partition_id().alias("task"), F.size("findings").alias("n"))
+    by_task = [n for _, n in found.groupBy("task").sum("n").collect()]
+    assert sum(by_task) == 15_000
+    assert max(by_task) < 10_000

@@ -9,7 +9,7 @@ from tillhouse.execution import literal_array, materialize
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.chance import DEFAULT_SEED, Seed, uniform
 from tillhouse.llm.columns import unused_name, word_count
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -52,14 +52,15 @@ def plan_mix(
     return materialize(sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate")))
 
 
-def with_plan(documents: DataFrame, plan: DataFrame, name: str) -> DataFrame:
+def with_plan(documents: DataFrame, plan: DataFrame, name: str, identity: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The documents with their source's row of the plan as the struct column ``name``.
 
-    The plan is a stored table: Spark broadcasts it if it measures it to be small, and otherwise splits hot sources.
+    The plan is a stored table, which Spark broadcasts if it measures it to be small. Otherwise the documents of a
+    hot source are divided among tasks by their ``identity``.
     """
     key = unused_name(documents, "source_key")
     by_source = plan.select(F.struct("source").alias(key), F.struct("*").alias(name))
-    return lookup_join(documents.drop(name).withColumn(key, F.struct("source")), by_source, [key]).drop(key)
+    return salted_join(documents.drop(name).withColumn(key, F.struct("source")), by_source, [key], identity).drop(key)
 
 
 def draw_copies(
@@ -74,7 +75,7 @@ def draw_copies(
     rate = F.col(planned)["rate"]
     copies = F.floor(rate) + (uniform(f"{seed}:mix", *identity) < rate - F.floor(rate)).cast("int")
     repeated = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-    return with_plan(documents, plan, planned).withColumn(copy, repeated).drop(planned, copy)
+    return with_plan(documents, plan, planned, identity).withColumn(copy, repeated).drop(planned, copy)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

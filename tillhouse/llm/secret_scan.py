@@ -10,11 +10,12 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from tillhouse.execution import literal_array, materialize, scratch_folder
 from tillhouse.functions import using
 from tillhouse.llm.columns import unused_name, whole_text
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.sources.store import TableStore
 
 
@@ -63,7 +64,8 @@ def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequ
     A finding has the secret's ``start`` and ``end`` (code points from 0, end exclusive), its ``rule`` (a place in
     ``rules``) and its ``kind``; the array is ordered by start, then rule. Null, empty and clean texts have an empty
     array. Only the pairs of blob and rule version that the ledger in ``ledger_dir`` lacks are scanned, and are then
-    added to it, all or none. Without a folder the ledger lasts as long as the application.
+    added to it, all or none. Without a folder the ledger lasts as long as the application. The rows of a blob that
+    very many paths hold are divided among tasks when its findings are joined back.
     """
     spark = versions.sparkSession
     ledger = TableStore(spark, ledger_dir or scratch_folder(spark, "ledger"))
@@ -73,7 +75,9 @@ def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequ
 
     key = unused_name(versions, "blob_id")
     found = materialize(_findings_by_blob(ledger[_SCANS], rules)).withColumnRenamed("blob_id", key)
-    joined = lookup_join(versions.drop("findings").withColumn(key, _blob_id()), found, [key], "left")
+    others = versions.drop("text", "findings").schema
+    path_columns = [column.name for column in others if isinstance(column.dataType, NumericType | StringType)]
+    joined = salted_join(versions.drop("findings").withColumn(key, _blob_id()), found, [key], path_columns, "left")
     return joined.withColumn("findings", F.coalesce("findings", F.array())).drop(key)
 
 

@@ -14,7 +14,7 @@ from tillhouse.functions import ColumnOrName
 from tillhouse.llm.batches import over_texts
 from tillhouse.llm.columns import unused_name, whole_text
 from tillhouse.operators.components import connected_components, unite
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, salted_join
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -49,7 +49,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     grouped = _with_groups(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), radius)
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(grouped, names, ["component"]).select("doc_id", "fingerprint", "component_id")
+    return salted_join(grouped, names, ["component"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -137,7 +137,7 @@ def comparable_tiles(populations: np.ndarray, radius: int, tile_size: int) -> li
 def _with_groups(prints: DataFrame, radius: int) -> DataFrame:
     prints = materialize(prints)
     components = connected_components(hamming_links(prints, radius)).toDF("fingerprint", "component")
-    linked = lookup_join(prints, components, ["fingerprint"], "left")
+    linked = salted_join(prints, components, ["fingerprint"], ["doc_id"], "left")
     return materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
