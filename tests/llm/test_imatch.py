@@ -29,6 +29,8 @@ def test_texts_share_their_first_hash_exactly_if_they_share_their_terms_in_the_b
     pairs = {(terms[doc_id] & band or TEXTS[doc_id], parts[0]) for doc_id, parts in prints}
     assert len(pairs) == len({kept for kept, _ in pairs}) == len({first for _, first in pairs}) < len(TEXTS)
     assert tuples(fingerprint_texts(documents(spark, TEXTS), lexicon, broadcast_terms=0)) == prints
+    assert 0 < lexicon.n_common < 400 < lexicon.ranked.count()
+    assert tuples(fingerprint_texts(documents(spark, TEXTS), lexicon, broadcast_terms=400)) == prints
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):

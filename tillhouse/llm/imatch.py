@@ -5,6 +5,7 @@ fingerprint. Everything here runs in the JVM.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +25,40 @@ BROADCAST_TERMS = 1_000_000
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
-def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The terms whose inverse document frequency over all documents is in the band, as ``term`` and ``term_id``.
+@dataclass(frozen=True)
+class Lexicon:
+    """The stored table ``ranked`` of all terms that are not too rare: ``term``, and ``rank`` from 1 for the commonest.
 
-    A term is a run of letters and digits in lower case, known by its 64-bit hash; the ids follow the order of
-    the terms. With N documents, of which d hold a term, its frequency is scaled to log(N / d) / log(N): 0 for a
+    The first ``n_common`` are too common to tell texts apart. They are kept so that they can be recognised, and
+    dropped, before any shuffle.
+    """
+
+    ranked: DataFrame
+    n_common: int
+
+    def count(self) -> int:
+        """The number of terms in the band."""
+        return self.ranked.count() - self.n_common
+
+
+def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
+    """The terms whose inverse document frequency over all documents is in the band.
+
+    A term is a run of letters and digits in lower case, known by its 64-bit hash, which also decides between equal
+    frequencies. With N documents, of which d hold a term, its frequency is scaled to log(N / d) / log(N): 0 for a
     term in every document, 1 for a term in only one.
     """
     n_documents = documents.count()
     most, fewest = (n_documents ** (1 - idf) for idf in idf_band)
     frequencies = documents.select(F.explode(_terms()).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
-    in_band = materialize(frequencies.where(F.col("count").between(fewest, most)).select("term"))
-    return number_rows(in_band, ["term"], "term_id")
+    kept = materialize(frequencies.where(F.col("count") >= fewest))
+    ranked = number_rows(kept, [F.desc("count"), "term"], "rank").select("term", "rank")
+    return Lexicon(materialize(ranked), kept.where(F.col("count") > most).count())
 
 
 def fingerprint_texts(
     documents: DataFrame,
-    lexicon: DataFrame,
+    lexicon: Lexicon,
     keys: Sequence[str] = ("doc_id",),
     subset_shares: Sequence[float] = SUBSET_SHARES,
     broadcast_terms: int = BROADCAST_TERMS,
@@ -50,21 +68,24 @@ def fingerprint_texts(
     A fingerprint is an array: the hash of the text's sorted distinct terms in the whole lexicon, and then the same
     for each subset, or null where the subset has none of them. A text without any term of the lexicon, such as a
     null or empty one, has the hash of its characters in first place, and so resembles only its exact copies.
-    Fingerprints are comparable only if they come from the same lexicon, which is broadcast if it has at most
-    ``broadcast_terms`` terms.
+    Fingerprints are comparable only if they come from the same lexicon.
+
+    The ``broadcast_terms`` commonest terms are looked up where the texts are stored. Only rarer ones are shuffled
+    to the rest of the lexicon, if there is any, so that join is small and has none of the corpus's hot keys.
     """
     text_hash = F.xxhash64(whole_text()).alias("_text_hash")
     words = documents.select(*keys, text_hash, _terms().alias("_words"))
     terms = words.select(*keys, "_text_hash", F.posexplode_outer("_words").alias("_place", "_word"))
-    terms = terms.withColumn("_term", F.xxhash64("_word")).drop("_word")
-    entries = lexicon.select(F.col("term").alias("_term"), F.col("term_id").alias("_term_id"))
-    if lexicon.count() <= broadcast_terms:
-        known = terms.join(F.broadcast(entries), "_term", "left")
-    else:
-        known = lookup_join(terms, entries, ["_term"], "left")
+    terms = terms.withColumn("_term", F.when(F.col("_word").isNotNull(), F.xxhash64("_word"))).drop("_word")
+    entries, rank = lexicon.ranked.selectExpr("term AS _term", "rank AS _rank"), F.col("_rank")
+    in_band, is_frequent = rank > lexicon.n_common, rank <= broadcast_terms
+    known = terms.join(F.broadcast(entries.where(is_frequent)), "_term", "left")
     # A text's first row always stays, so that texts without a known term get a fingerprint too.
-    kept = known.where(F.col("_term_id").isNotNull() | (F.coalesce("_place", F.lit(0)) == 0))
-    texts = kept.groupBy(*keys, "_text_hash").agg(F.sort_array(F.collect_set("_term_id")).alias("_terms"))
+    kept = known.where(in_band | (F.coalesce("_place", F.lit(0)) == 0))
+    if lexicon.ranked.count() > broadcast_terms:
+        unknown = known.where(rank.isNull()).drop("_rank")
+        kept = kept.unionByName(lookup_join(unknown, entries.where(in_band & ~is_frequent), ["_term"]))
+    texts = kept.groupBy(*keys, "_text_hash").agg(F.sort_array(F.collect_set(F.when(in_band, rank))).alias("_terms"))
 
     whole = F.coalesce(_hash_of(F.col("_terms")), F.col("_text_hash"))
     subsets = [using(_subset(F.col("_terms"), number, share), _hash_of) for number, share in enumerate(subset_shares)]
