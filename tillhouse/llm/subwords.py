@@ -4,16 +4,16 @@ import json
 import os
 import re
 from functools import partial
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import binary_array, bounds_of, flat_bytes, ranges, share
+from tillhouse.llm.batches import binary_array, bounds_of, flat_bytes, share
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MEMO_WORDS = 600_000
@@ -41,7 +41,7 @@ class SubwordEncoder:
         self._token_lengths = np.array(list(map(len, self.spellings)))
         self._by_words = _splits_at_word_ends(json.loads(definition))
         self._memo_words = memo_words
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = pa.record_batch({name: pa.array([], pa.large_binary()) for name in ("word", "ids")})
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of the texts in it."""
@@ -51,39 +51,43 @@ class SubwordEncoder:
         cuts = np.flatnonzero(is_cut)
 
         coded = binary_array(data, cuts).dictionary_encode()
-        spelled = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, byte_bounds = flat_bytes(pa.array(spelled, pa.large_binary()))
-        slots, id_bounds = coded.indices.to_numpy(), byte_bounds // 4
-        lengths = np.diff(id_bounds)[slots]
-        ids = packed.view(np.uint32)[ranges(id_bounds[slots], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+        packed, byte_bounds = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        return packed.view(np.uint32), byte_bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _look_up(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each of some distinct chunks, as the bytes of 32-bit numbers."""
-        spelled = list(map(self._memo.get, chunks))
-        missing = [place for place, ids in enumerate(spelled) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._spell([chunks[place] for place in places]), strict=True):
-                spelled[place] = ids
-                if len(chunks[place]) <= _LONGEST_MEMO_WORD:
-                    self._memo[chunks[place]] = ids
+        # Arrow builds a hash table per call, so the memo is sought in the chunks, which are fewer.
+        places = pc.index_in(self._memo["word"], chunks).fill_null(-1).to_numpy()
+        recalled, slots = np.flatnonzero(places >= 0), np.full(len(chunks), -1)
+        slots[places[recalled]] = np.arange(len(recalled))
+        missing = chunks.filter(slots < 0)
+        slots[slots < 0] = len(recalled) + np.arange(len(missing))
+
+        calls = range(0, len(missing), _WORDS_PER_CALL)
+        fresh = [self._spell(missing[first : first + _WORDS_PER_CALL]) for first in calls]
+        spelled = pa.concat_arrays([self._memo["ids"].take(recalled), *(some["ids"] for some in fresh)])
+        if fresh:
+            short = (some.filter(np.diff(flat_bytes(some["word"])[1]) <= _LONGEST_MEMO_WORD) for some in fresh)
+            self._memo = pa.concat_batches([self._memo, *short])
         if len(self._memo) > self._memo_words:
-            self._memo = dict(islice(self._memo.items(), self._memo_words * 3 // 4))
-        return spelled
+            self._memo = self._memo[: self._memo_words * 3 // 4]
+        return spelled.take(slots)
 
-    def _spell(self, chunks: list[bytes]) -> list[bytes]:
+    def _spell(self, chunks: pa.LargeBinaryArray) -> pa.RecordBatch:
+        """Each chunk as ``word``, with its ``ids`` from the tokenizer."""
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        words = [chunk.decode(errors="replace") for chunk in chunks]
+        words = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        if not self._by_words:
-            return [np.array(encoded.ids, np.uint32).tobytes() for encoded in encode(words)]
-        # One call for all words is twice as fast. A byte-level token has a character per byte, which parts them again.
-        ids = np.array(encode([words], is_pretokenized=True)[0].ids, np.uint32)
-        word_bounds = bounds_of([len(word.encode()) for word in words])
-        bounds, packed = 4 * np.searchsorted(bounds_of(self._token_lengths[ids]), word_bounds), ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        if self._by_words:
+            # One call for all words is twice as fast. A byte-level token has a character per byte, which parts them.
+            ids = np.array(encode([words], is_pretokenized=True)[0].ids, np.uint32)
+            word_bounds = bounds_of([len(word.encode()) for word in words])
+            bounds = np.searchsorted(bounds_of(self._token_lengths[ids]), word_bounds)
+        else:
+            parts = [np.array(encoded.ids, np.uint32) for encoded in encode(words)]
+            ids, bounds = np.concatenate(parts), bounds_of(list(map(len, parts)))
+        return pa.record_batch({"word": chunks, "ids": binary_array(ids, bounds)})
 
 
 def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
