@@ -83,3 +83,24 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution finally ran it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(rows: DataFrame, name: str) -> int:
+    """Compute the rows, and add up one metric over all steps of the plan that ran."""
+    rows.collect()
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        kind, metric = step.getClass().getSimpleName(), step.metrics().get(name)
+        total += metric.get().value() if metric.isDefined() else 0
+        if kind == "AdaptiveSparkPlanExec":
+            steps.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(number) for number in range(step.children().size())]
+    return total
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    return plan_metric(rows, "shuffleRecordsWritten")
