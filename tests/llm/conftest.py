@@ -17,6 +17,7 @@ def _write_corpus(spark, folder, n_rows: int) -> str:
         "documents": odd_documents(spark),
         "labels": local_frame(spark, labels, "doc_id bigint, quality int, toxic int"),
         "pages": local_frame(spark, pages, "page_id bigint, url string, html string").selectExpr("*", "1 AS text"),
+        "benchmark": local_frame(spark, [(1, None), (None, "Two words, ba ke")], "item_id bigint, text string"),
         "embeddings": local_frame(spark, vectors, "vec_id bigint, embedding array<float>"),
     }
     for name, rows in tables.items():

@@ -12,7 +12,8 @@ from tillhouse.execution import local_frame
 # Names that the operators return or use while they work.
 CLASHING_NAMES = (
     "score Strength accepted findings blob_id fingerprint component identity slot offset planned copy rate size "
-    "source_key _lookup_source_key row_key head count word grade severity prediction turn pieces own_findings"
+    "source_key _lookup_source_key row_key head count word grade severity prediction turn pieces own_findings "
+    "weight weighed n_words Rank row _slot _partition digest winner group_size place"
 ).split()
 
 

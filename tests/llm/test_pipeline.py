@@ -18,8 +18,16 @@ PER_DOCUMENT = [
     queries.toxicity_scores,
     queries.quality_scores,
     queries.simhash_groups,
+    queries.importance_ranks,
+    queries.exact_copies,
+]
+OTHERS = [
+    queries.page_main_texts,
+    queries.packed_pieces,
+    queries.nearest_embeddings,
+    queries.whitened_embeddings,
+    corpus_pipeline.run,
 ]
-OTHERS = [queries.page_main_texts, queries.packed_pieces, queries.nearest_embeddings, corpus_pipeline.run]
 
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, larger_sample_dir):
@@ -55,7 +63,7 @@ def test_each_stage_takes_odd_rows(spark, odd, odd_corpus_dir, name, stage):
 
 @pytest.mark.parametrize("report", PER_DOCUMENT)
 def test_each_odd_document_has_one_row_without_gaps(spark, odd_corpus_dir, report):
-    rows = report(spark, odd_corpus_dir).drop("source", "component_id").collect()
+    rows = report(spark, odd_corpus_dir).drop("source", "component_id", "rank", "keep_id").collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _, _ in ODD_ROWS)
     assert all(None not in row[1:] for row in rows)
 

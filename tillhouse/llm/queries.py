@@ -1,30 +1,36 @@
 """The text operators as jobs over a folder of corpus tables, each giving one compact report.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import computed_once, literal_array, materialize
 from tillhouse.llm.columns import hex_digits, in_fold, word_count
+from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.language_model import tokenize, train_language_model
 from tillhouse.llm.main_text import extract_main_text
 from tillhouse.llm.mixing import draw_copies, plan_mix, with_plan
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.quality import Ranker, preferences_from_grades, score_quality, train_ranker
+from tillhouse.llm.resampling import draw, fit_importance, with_weights
 from tillhouse.llm.secret_scan import GENERIC_RULES, find_secrets
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.top_k import quantize, top_inner_products
 from tillhouse.llm.toxicity import score_toxicity, train_severity_model
 from tillhouse.llm.unigrams import unigram_scores
+from tillhouse.llm.whitening import distinct_vectors, fit_whitening, identity_error, whiten
 from tillhouse.operators.joins import lookup_join
 
 # The fifth of the documents that each kind of model never learns from, so that it can be judged on them.
 CLASSIFIER_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
 QUERY_SPACING = 100
+WHITENING_SCALE = 256
+WHITENED_COMPONENTS = 4
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -133,3 +139,34 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the smallest id in its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", hex_digits("fingerprint"))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the rank of those in the quarter that is drawn."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_importance(documents, read_corpus(spark, data_dir, "benchmark"))
+    ranked = draw(with_weights(documents, model).drop("text"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many have the very same text, and the largest id among them, which stays."""
+    return find_exact_duplicates(read_corpus(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Every finite embedding's whitened coordinate on each leading component of the distinct quantized vectors."""
+    embeddings = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = computed_once(embeddings, "vector", quantize("embedding", WHITENING_SCALE)).where("vector IS NOT NULL")
+    fit_list = distinct_vectors(vectors)
+    model = fit_whitening(fit_list, n_components)
+    described = whiten(vectors, model).select("vec_id", "whitened", model.deviation().alias("deviation"))
+    return described.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(literal_array(model.explained(), "double"), "place").alias("explained"),
+        F.lit(identity_error(fit_list, model)).alias("identity_error"),
+    )

@@ -13,3 +13,10 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 10
 """
+
+EXACT_COPIES = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
