@@ -271,3 +271,57 @@ WITH pairs AS (
 SELECT label, product_id, category, partial AS score
 FROM {_with_partial_scores("pairs")} JOIN {PRODUCTS} USING (category) WHERE partial > 80
 """
+
+
+def _word_set(text: str) -> str:
+    return rf"list_sort(list_distinct(regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')))"
+
+
+def _subsequence_similarity(text: str, short: str) -> str:
+    """200 times the longest common subsequence over the summed lengths. ``short`` has at most 126 characters."""
+    everything = f"((1::HUGEINT << length({short})) - 1)"
+    places = f"[if(c = d, 1::HUGEINT << (i - 1), 0) FOR d, i IN string_split({short}, '')]"
+    unmatched = f"""list_reduce([list_sum({places}) FOR c IN string_split({text}, '')],
+        lambda v, m: ((v + (v & m)) | (v - (v & m))) & {everything}, {everything})"""
+    summed = f"greatest(length({text}) + length({short}), 1)"
+    return f"(400 * (length({short}) - bit_count({unmatched})) + {summed}) // (2 * {summed})"
+
+
+TOKEN_LABEL_MATCH = f"""
+WITH labels AS (
+    SELECT source, label, count(*) AS n_rows, {_word_set("label")} AS ours
+    FROM (
+        SELECT 'listing' AS source, top_category AS label FROM ({PREPARE_CATALOG_LISTINGS})
+        UNION ALL SELECT 'invoice', product_line FROM commerce_invoices
+        UNION ALL SELECT 'transaction', category FROM run_transactions
+        UNION ALL SELECT 'product', product_name FROM store_products
+    )
+    WHERE label != '' GROUP BY source, label
+),
+targets AS (
+    SELECT *, {_word_set("target")} AS theirs
+    FROM (
+        SELECT true AS for_products, keyword AS target, main_category AS category, keyword_rank AS place
+        FROM category_keywords
+        UNION ALL
+        SELECT false, cat_name, arg_max(path, tree_order), min(tree_order) FROM ({TAXONOMY_FLATTEN}) GROUP BY cat_name
+    )
+),
+pairs AS (
+    SELECT *, list_sort(list_intersect(ours, theirs)) AS shared
+    FROM labels JOIN targets ON for_products = (source = 'product')
+),
+texts AS MATERIALIZED (
+    SELECT *, coalesce(array_to_string(shared, ' '), '') AS core,
+        coalesce(array_to_string(shared || [w FOR w IN ours IF w NOT IN shared], ' '), '') AS a,
+        coalesce(array_to_string(shared || [w FOR w IN theirs IF w NOT IN shared], ' '), '') AS b
+    FROM pairs
+),
+scored AS (
+    SELECT *, {_subsequence_similarity("a", "b")} AS likeness,
+        greatest(likeness, {_subsequence_similarity("a", "core")}, {_subsequence_similarity("b", "core")}) AS score
+    FROM texts
+)
+SELECT source, label, n_rows, target, score::INT AS score, category FROM scored
+QUALIFY row_number() OVER (PARTITION BY source, label ORDER BY score DESC, likeness DESC, place) = 1
+"""
