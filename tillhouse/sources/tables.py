@@ -103,6 +103,7 @@ SCHEMAS = {
     ),
     "category_nodes": columns(node_id=BIGINT, parent_node_id=BIGINT, sibling_order=INT, cat_name=TEXT),
     "category_keywords": columns(keyword_rank=BIGINT, main_category=TEXT, sub_category=TEXT, keyword=TEXT),
+    "embeddings": columns(vec_id=BIGINT, embedding=T.ArrayType(T.FloatType())),
 }
 
 # The four files that a run delivers, and the id column of each.
