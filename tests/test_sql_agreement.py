@@ -27,6 +27,7 @@ WITH_ROWS_FOR_EMPTY_TABLES = [
     "dq_source_freshness",
     "entity_counts",
     "profile_columns",
+    "warehouse_catalog_publish",
     "warehouse_load_latest",
     "warehouse_refresh",
 ]

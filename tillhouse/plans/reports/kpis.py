@@ -13,21 +13,38 @@ def _read_orders(spark: SparkSession, data_dir: str) -> Runs:
     return read_runs(spark, data_dir, "transactions", "cust1", "cust2")
 
 
-def customer_totals(runs: Runs) -> DataFrame:
-    """Per listed customer with orders: segment, spend, orders, and days from the first order to the last.
+def buyer_totals(bought: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per customer in ``segments`` with purchases: segment, spend, orders, and days from the first order to the last.
 
     Purchases are summed before they meet the customers, so the join sees one row per buyer.
     """
-    per_buyer = (
-        purchases(runs["transactions"])
-        .groupBy(*CUSTOMER_KEY)
-        .agg(
-            total("amount").alias("total_amount"),
-            F.count("*").alias("total_orders"),
-            F.datediff(F.max("day"), F.min("day")).alias("lifetime_days"),
-        )
+    per_buyer = bought.groupBy(*CUSTOMER_KEY).agg(
+        total("amount").alias("total_amount"),
+        F.count("*").alias("total_orders"),
+        F.datediff(F.max("day"), F.min("day")).alias("lifetime_days"),
     )
-    return per_buyer.join(customer_segments(runs), CUSTOMER_KEY)
+    return per_buyer.join(segments, CUSTOMER_KEY)
+
+
+def customer_totals(runs: Runs) -> DataFrame:
+    """The ``buyer_totals`` of all customers that the runs list."""
+    return buyer_totals(purchases(runs["transactions"]), customer_segments(runs))
+
+
+def category_totals(ordered: DataFrame) -> DataFrame:
+    sums = ordered.groupBy("category").agg(total("amount").alias("total_spent"), F.count("*").alias("total_orders"))
+    return sums.withColumn("avg_order_value", F.expr("total_spent / total_orders"))
+
+
+def orders_per_day(ordered: DataFrame) -> DataFrame:
+    per_day = ordered.groupBy("day").agg(F.count("day").alias("order_count"))
+    return per_day.where("order_count > 0").withColumnRenamed("day", "order_date")
+
+
+def ranked_segments(buyers: DataFrame) -> DataFrame:
+    sums = F.sum("total_amount").alias("total_spent"), F.sum("total_orders").alias("total_orders")
+    rank = F.rank().over(Window.orderBy(cents("total_spent").desc())).cast("bigint")
+    return buyers.groupBy("segment_id").agg(*sums).withColumn("spend_rank", rank)
 
 
 def kpi_clv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,28 +54,15 @@ def kpi_clv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 def kpi_avg_cat_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish spend, order count and average order value per category as written on the orders."""
-    per_category = (
-        orders(_read_orders(spark, data_dir))
-        .groupBy("category")
-        .agg(total("amount").alias("total_spent"), F.count("*").alias("total_orders"))
-    )
-    kpi = per_category.withColumn("avg_order_value", F.expr("total_spent / total_orders"))
-    return publish_table(kpi, output_dir, "kpi_avg_cat_orders")
+    return publish_table(category_totals(orders(_read_orders(spark, data_dir))), output_dir, "kpi_avg_cat_orders")
 
 
 def kpi_purchase_frequency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the number of orders on each purchase day."""
-    per_day = orders(_read_orders(spark, data_dir)).groupBy("day").agg(F.count("day").alias("order_count"))
-    kpi = per_day.where("order_count > 0").withColumnRenamed("day", "order_date")
-    return publish_table(kpi, output_dir, "kpi_purchase_frequency")
+    return publish_table(orders_per_day(orders(_read_orders(spark, data_dir))), output_dir, "kpi_purchase_frequency")
 
 
 def kpi_segment_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the customer segments ranked by what they spent; equal spend shares a rank."""
-    per_segment = (
-        customer_totals(_read_orders(spark, data_dir))
-        .groupBy("segment_id")
-        .agg(F.sum("total_amount").alias("total_spent"), F.sum("total_orders").alias("total_orders"))
-    )
-    rank = F.rank().over(Window.orderBy(cents("total_spent").desc())).cast("bigint")
-    return publish_table(per_segment.withColumn("spend_rank", rank), output_dir, "kpi_segment_value")
+    kpi = ranked_segments(customer_totals(_read_orders(spark, data_dir)))
+    return publish_table(kpi, output_dir, "kpi_segment_value")

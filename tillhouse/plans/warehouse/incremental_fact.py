@@ -10,6 +10,13 @@ from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_runs
 
 FACT_KEY = ["transaction_id", "date_key", *CUSTOMER_KEY, "product_id"]
+MEASURES = ["quantity", "unit_price", "category", "run_id"]
+
+
+def fact_rows(transactions: DataFrame) -> DataFrame:
+    """The key, measures and ``run_at`` with which each delivered row is offered to the fact."""
+    dated = transactions.withColumn("day", purchase_date("date_purchased")).withColumn("date_key", date_key("day"))
+    return dated.select(*FACT_KEY, *MEASURES, "run_at")
 
 
 def extend_order_fact(
@@ -21,11 +28,9 @@ def extend_order_fact(
     nothing, and neither does a repeated increment. Stored rows never change, unless ``full_refresh``
     replaces the fact by just these transactions.
     """
-    offered = transactions.withColumn("day", purchase_date("date_purchased")).withColumn("date_key", date_key("day"))
-    measures = ["quantity", "unit_price", "category", "run_id"]
     stored = None if full_refresh else store.matching("fct_order", "transaction_id", transactions)
-    fresh = unseen(stored, offered.select(*FACT_KEY, *measures, "run_at"), FACT_KEY)
-    rows = lookup_join(fresh, segments, CUSTOMER_KEY).select(*FACT_KEY, "segment_id", *measures)
+    fresh = unseen(stored, fact_rows(transactions), FACT_KEY)
+    rows = lookup_join(fresh, segments, CUSTOMER_KEY).select(*FACT_KEY, "segment_id", *MEASURES)
     if full_refresh:
         store.replace("fct_order", rows.limit(0))
     store.append("fct_order", rows.sortWithinPartitions("transaction_id"), by="transaction_id")

@@ -134,3 +134,36 @@ SELECT transaction_id, customer_id, product_id, unit_price, quantity, day AS dat
     run_at AS created_at, amount AS total_amount
 FROM {PURCHASES} JOIN {_BUYERS} USING (cust_type, unique_id)
 """
+
+FACT_PARTITIONS_REFRESH = f"""
+WITH fact AS (
+    SELECT strftime(day, '%Y%m%d')::INT AS date_key, cust_type, unique_id, amount, t.run_at
+    FROM {DELIVERED} t JOIN {CUSTOMERS} USING (cust_type, unique_id)
+    QUALIFY row_number() OVER (PARTITION BY transaction_id, day, cust_type, unique_id, product_id ORDER BY t.run_at) = 1
+)
+SELECT date_key, count(*) AS n_rows, count(DISTINCT (cust_type, unique_id)) AS n_customers,
+    coalesce(sum(amount), 0) AS sales, count(DISTINCT run_at) AS n_refreshes, max(run_at) AS refreshed_at,
+    count(*) FILTER (run_at > first_at) AS backfilled_rows,
+    coalesce(date_key = max(date_key) OVER (), false) AS is_latest
+FROM (SELECT *, min(run_at) OVER (PARTITION BY date_key) AS first_at FROM fact) GROUP BY date_key
+"""
+
+WAREHOUSE_CATALOG_PUBLISH = f"""
+WITH orders AS MATERIALIZED (SELECT *, coalesce(unit_price * quantity, 0) AS amount FROM ({WAREHOUSE_LOAD_INCREMENTAL})),
+customers AS MATERIALIZED ({DIM_CUSTOMERS}),
+figures (names, row_count, has_amount) AS (
+    SELECT ['transactions', 'stg_transactions', 'fct_order'], count(*), true FROM orders
+    UNION ALL SELECT ['cust1', 'stg_cust1', 'dim_cust1_ext'], count(cust1_id), false FROM customers
+    UNION ALL SELECT ['cust2', 'stg_cust2', 'dim_cust2_ext'], count(cust2_id), false FROM customers
+    UNION ALL SELECT ['customers_lookup', 'stg_customers_lookup', 'dim_customers'], count(*), false FROM customers
+    UNION ALL SELECT ['products', 'stg_products', 'dim_products'], count(*), false FROM ({UPSERT_PRODUCTS})
+    UNION ALL SELECT ['dim_date'], count(*), false FROM ({DIM_DATE})
+    UNION ALL SELECT ['kpi_clv'], count(DISTINCT customer_id), true FROM orders
+    UNION ALL SELECT ['kpi_avg_cat_orders'], count(DISTINCT [category]), true FROM orders
+    UNION ALL SELECT ['kpi_purchase_frequency'], count(DISTINCT date_purchased), false FROM orders
+    UNION ALL SELECT ['kpi_segment_value'], count(DISTINCT [segment_id]), true FROM orders JOIN customers USING (customer_id)
+)
+SELECT object_name, if(starts_with(object_name, 'stg_'), 'view', 'table') AS kind, row_count,
+    if(has_amount, (SELECT coalesce(sum(amount), 0) FROM orders), NULL) AS total_amount
+FROM (SELECT *, unnest(names) AS object_name FROM figures)
+"""

@@ -123,25 +123,27 @@ def order_fact(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def star_models(warehouse: Warehouse, now: Column) -> dict[str, DataFrame]:
+    """The order fact and the five dimensions, as built at the time ``now``."""
+    customers = customer_dimension(warehouse["customers_lookup"], now)
+    return {
+        # In date order, Parquet's statistics let readers of a period skip the rest of each file.
+        "fct_order": order_fact(warehouse["transactions"], customers).sortWithinPartitions("date_key"),
+        "dim_customers": customers,
+        "dim_cust1_ext": customer_extension(warehouse, "cust1"),
+        "dim_cust2_ext": customer_extension(warehouse, "cust2"),
+        "dim_products": stage_products(warehouse["products"]),
+        "dim_date": calendar_dimension(customers.sparkSession, now),
+    }
+
+
 def build_star(warehouse: Warehouse, marts: TableStore, as_of: str | None) -> DataFrame:
     """Rebuild and test the six models, publish them with the ``test_report``, and return that report.
 
     ``as_of`` is the time for which they are built. It stands in for the clock, so a rerun gives equal tables.
     A failed test is reported and removes no rows.
     """
-    now = F.lit(as_of).cast("timestamp_ntz")
-    customers = customer_dimension(warehouse["customers_lookup"], now)
-    marts.replace_all(
-        {
-            # In date order, Parquet's statistics let readers of a period skip the rest of each file.
-            "fct_order": order_fact(warehouse["transactions"], customers).sortWithinPartitions("date_key"),
-            "dim_customers": customers,
-            "dim_cust1_ext": customer_extension(warehouse, "cust1"),
-            "dim_cust2_ext": customer_extension(warehouse, "cust2"),
-            "dim_products": stage_products(warehouse["products"]),
-            "dim_date": calendar_dimension(marts.spark, now),
-        }
-    )
+    marts.replace_all(star_models(warehouse, F.lit(as_of).cast("timestamp_ntz")))
     results = union_all(
         check_table(marts[model], **tests).selectExpr(
             f"'{model}' AS model", "*"
