@@ -2,19 +2,25 @@
 
 import html
 import math
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import prose
 from tests.support import tuples
-from tillhouse.llm.main_text import composite_density, main_text
+from tillhouse.llm.main_text import Densities, composite_density, main_text
+from tillhouse.llm.page_tree import read_page
 from tillhouse.llm.queries import page_main_texts, read_corpus
 
 BLOCKS = ["A title", prose(1, 90), "Short.", prose(2, 70), prose(3, 50)]
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 3)}</a>' for number in range(12)) + "</ul>"
 COMMENTS = "".join(f"<article><b>Reader</b><p>{prose(number, 200)}</article>" for number in range(5))
+PLAIN_ARTICLE = ARTICLE.replace("h1>", "h2>")
+BODY = ARTICLE.partition("</h1>")[2]
+SIGNED = "".join(f"<div><span>Reader {number} wrote:</span><p>{prose(number, 90)}</div>" for number in range(6))
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>"
     f"<aside><p>{prose(4, 400)}</aside></main><footer>{prose(5, 30)}</footer>",
@@ -32,6 +38,14 @@ LAYOUTS = {
     "bare lines": f"<div>{LINKS}</div><div>{'<br>'.join(BLOCKS)}</div>",
     "two regions": f"<div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div>{LINKS}</div>"
     f"<div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",
+    "a tag among the classes": f"<div>{LINKS}</div><article class='post tag-social'>{PLAIN_ARTICLE}</article>",
+    "a wrapper with a sidebar": f"<div class='content has-sidebar'>{PLAIN_ARTICLE}<p class=sidebar>{prose(4, 80)}</div>",
+    "a form without a main title": f"<div>{prose(4, 20)}</div><form>{LINKS}<div>{PLAIN_ARTICLE}</div></form>",
+    "the body in a widget": f"{LINKS}<div><h1>{BLOCKS[0]}</h1><div class=widget-container>{BODY}</div></div>",
+    "a widget per paragraph": ARTICLE.replace("<p>", "<div class=widget><p>").replace("</p>", "</div>"),
+    "unnamed comments": f"<div>{ARTICLE}</div><div>{COMMENTS.replace('article>', 'div>')}</div>",
+    "signed comments": f"<div>{PLAIN_ARTICLE}<div>{SIGNED}</div></div>",
+    "announced comments": f"<div>{ARTICLE}<h3>2 Responses</h3><p>{prose(4, 300)}<p>{prose(5, 300)}</div>",
 }
 
 
@@ -41,6 +55,67 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(f"{head}<body><!-- <p>old</p> -->{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("around", ["", LINKS], ids=["alone", "among links"])
+def test_short_sections_stay_with_a_long_one(tag, around):
+    sections = [["A title", prose(1, 8)], [prose(number, 90) for number in range(12)], [prose(2, 30), "The end."]]
+    markup = "".join(f"<{tag}><p>{'<p>'.join(blocks)}</{tag}>" for blocks in sections)
+    assert main_text(f"{around}<div>{markup}</div>{around}").split("\n") == sum(sections, [])
+
+
+def test_an_inline_element_is_never_removed_for_its_name():
+    sentence = '<p>The drug is <span class="search-highlight">not</span> safe'
+    assert main_text(f"<article>{ARTICLE}{sentence}</article>").endswith("\nThe drug is not safe")
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_densities_and_winners_equal_a_plain_recursive_version(seed):
+    chance, nodes = random.Random(seed), []
+
+    def grow(depth):
+        node = {"number": len(nodes), "tag": "div" if depth else chance.choice("ppa"), "text": "", "children": []}
+        nodes.append(node)
+        if depth:
+            node["children"] = [grow(chance.randrange(depth)) for _ in range(chance.randint(2, 4))]
+        else:
+            node["text"] = "x" * chance.randint(5, 400 if node["tag"] == "p" else 30)
+        return node
+
+    def markup(node):
+        return "".join(f"<{child['tag']}>{child['text']}{markup(child)}</{child['tag']}>" for child in node["children"])
+
+    def subtree(node):
+        return [node, *(below for child in node["children"] for below in subtree(child))]
+
+    def chars(node, tags):
+        return sum(len(below["text"]) for below in subtree(node) if below["tag"] in tags)
+
+    def density(node):
+        tags = [below["tag"] for below in subtree(node)[1:]]
+        share = max(chars(body, "a"), 1) / chars(body, "pa")
+        return composite_density(chars(node, "pa"), len(tags), chars(node, "a"), tags.count("a"), share)
+
+    def density_sum(node):
+        return sum(density(child) for child in node["children"] or [node] if chars(child, "p"))
+
+    def winners(node):
+        if density(node) < threshold or not chars(node, "p"):
+            return set()
+        return {max(subtree(node), key=density_sum)["number"]}.union(*map(winners, node["children"]))
+
+    body = grow(5)
+    threshold = min(density(node) for node in nodes if max(nodes, key=density_sum) in subtree(node))
+    found = Densities(read_page(markup(body)), [1.0] * len(nodes))
+    assert found.sums == pytest.approx([density_sum(node) for node in nodes])
+    assert (found.threshold, found.winners()) == (pytest.approx(threshold), winners(body))
+
+
+def test_density_alone_finds_the_sample_articles(larger_sample_dir):
+    pages = pq.read_table(f"{larger_sample_dir}/pages.parquet")["html"].to_pylist()
+    stripped = [re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text(bare) == main_text(page) for bare, page in zip(stripped, pages, strict=True)) >= 0.98 * len(pages)
+
+
 def test_density_follows_the_published_formula_and_falls_with_links():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(5 * 2, base))

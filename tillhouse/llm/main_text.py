@@ -1,36 +1,22 @@
-"""Extracting the main text of web pages by composite text density (Sun, Song and Liao, SIGIR 2011)."""
+"""Extracting the main text of web pages by composite text density (Sun, Song and Liao, SIGIR 2011).
+
+The element whose children's densities have the highest sum is the heart of the article. The lowest density on the way
+from it to the body is the threshold, and each subtree that reaches it adds its own best element. What a page says about
+its parts enters as evidence: text that it marks as beside the point counts, to that degree, as link text.
+"""
 
 import math
-import re
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import over_texts
-from tillhouse.llm.page_tree import CONTAINERS, HEADINGS, Page, read_page
-
-# A further region of the page is taken only if its density sum is at least this share of the best region's.
-MIN_REGION_SHARE = 0.3
-
-# Elements, and words in a class, id or role, by which a page itself declares something not to be its article.
-_ASIDE_TAGS = frozenset("nav aside header footer menu dialog button select template svg canvas video audio".split())
-_ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar search "
-    "header masthead footer contentinfo copyright sidebar aside complementary widget related share social "
-    "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login "
-    "comment comments reply replies".split()
-)
-# With one of these words, an element that holds the title is the article's, whatever else it is called.
-_ARTICLE_WORDS = frozenset("article main content post entry story".split())
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(
-    r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-]) | display\s*:\s*none | visibility\s*:\s*hidden""",
-    re.IGNORECASE | re.VERBOSE,
-)
-_LINK_HOLDERS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
+from tillhouse.llm.page_hints import trust_in_text
+from tillhouse.llm.page_tree import BLOCKS, CONTAINERS, HEADINGS, Page, read_page
+
+_LINK_HOLDERS = CONTAINERS | {"ul", "ol", "dl", "table"}
+_PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -50,13 +36,13 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = read_page(html)
-    content = _Densities(page).content()
+    content = _Selection(Densities(page, trust_in_text(page))).content()
     blocks = groupby(page.runs, key=lambda run: run[1])
     lines = (" ".join("".join(text for element, _, text in runs if content[element]).split()) for _, runs in blocks)
     return "\n".join(filter(None, lines))
 
 
-def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
+def composite_density(chars: int, tags: int, link_chars: float, link_tags: int, page_link_share: float) -> float:
     """Characters per tag, scaled up the rarer links are in the element, and down the commoner they are on the page."""
     if not chars:
         return 0.0
@@ -65,108 +51,91 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-class _Densities:
-    """The composite density of every element, and the sum over its children. Declared asides count as links."""
-
-    def __init__(self, page: Page):
-        self.page, self.elements = page, range(len(page.tags))
-        own_chars = [0] * len(page.tags)
-        for element, _, text in page.runs:
-            own_chars[element] += len(text.strip())
-        self.chars = self._totals(own_chars)
-        self.titles = self._totals([tag in ("h1", "main") for tag in page.tags])
-        self.aside = self._inherited(self._declared_asides())
-
-        is_link = [tag == "a" or aside for tag, aside in zip(page.tags, self.aside, strict=True)]
-        in_link = self._inherited(is_link)
-        self.link_chars = self._totals([own_chars[e] * in_link[e] for e in self.elements])
-        self.aside_chars = self._totals([own_chars[e] * self.aside[e] for e in self.elements])
-        tags, link_tags = self._totals([1] * len(page.tags)), self._totals(is_link)
-        share = max(self.link_chars[0], 1) / max(self.chars[0], 1)
+class Densities:
+    """The composite ``density`` of every element, the ``sums`` over its children, and what they single out."""
+
+    def __init__(self, page: Page, trust: list[float]):
+        self.page, self.trust, self.elements = page, trust, range(len(page.tags))
+        is_link = [tag == "a" or trust[element] < 1 for element, tag in enumerate(page.tags)]
+        own_chars, in_link = page.own_chars(), page.inherited(tag == "a" for tag in page.tags)
+        own_prose = [0 if in_link[e] else own_chars[e] * trust[e] for e in self.elements]
+        self.prose = page.totals(own_prose)
+        self.links = page.totals(own_chars[e] * trust[e] - own_prose[e] for e in self.elements)
+
+        chars, tags, link_tags = page.totals(own_chars), page.totals([1] * len(page.tags)), page.totals(is_link)
+        share = max(chars[0] - self.prose[0], 1) / max(chars[0], 1)
         self.density = [
-            composite_density(self.chars[e], tags[e] - 1, self.link_chars[e], link_tags[e] - is_link[e], share)
+            composite_density(chars[e], tags[e] - 1, chars[e] - self.prose[e], link_tags[e] - is_link[e], share)
             for e in self.elements
         ]
         # Text that stands directly in an element is one more child of it.
-        self.sums = [composite_density(own_chars[e] * (not in_link[e]), 1, 0, 0, share) for e in self.elements]
+        self.sums = [composite_density(own_chars[e], 1, own_chars[e] - own_prose[e], 0, share) for e in self.elements]
         for element in self.elements[1:]:
-            self.sums[page.parents[element]] += self.density[element]
+            self.sums[page.parents[element]] += self.density[element] if self.prose[element] else 0
 
-    def content(self) -> list[bool]:
-        """For every element, whether the text directly in it belongs to the article."""
-        page, best_below = self.page, self._best_below()
-        floor = MIN_REGION_SHARE * self.sums[best_below[0]]
-        best = self._best_declared(best_below, floor) or best_below[0]
-        threshold = min(self.density[element] for element in page.path(best))
-        too_thin = self._inherited([density < threshold for density in self.density])
-
-        # An article may be split over several containers, unless the page says where it ends.
-        regions, around_best = self._regions(), set(page.path(best))
-        scope = next((element for element in page.path(best) if page.tags[element] in ("article", "main")), 0)
-        in_scope, roots = self._inherited([element == scope for element in self.elements]), {regions[best]}
-        for element, other in enumerate(best_below):
-            if in_scope[element] and not too_thin[element] and self.sums[other] >= floor:
-                roots |= {regions[other]} - around_best
-
-        content = [False] * len(page.tags)
-        for element in self.elements:
-            inherited = content[page.parents[element]] and not self._is_link_list(element)
-            content[element] = not self.aside[element] and (element in roots or inherited)
-        return content
-
-    def _best_declared(self, best_below: list[int], floor: float) -> int | None:
-        """The best element in an ``<article>``, or else in ``<main>``, if it has the title or reaches ``floor``."""
-        for wanted in ("article", "main"):
-            holders = [e for e in self.elements if self.page.tags[e] == wanted and not self.aside[e]]
-            fitting = [best_below[e] for e in holders if self.titles[e] or self.sums[best_below[e]] >= floor]
-            if fitting:
-                return max(fitting, key=self.sums.__getitem__)
-        return None
-
-    def _best_below(self) -> list[int]:
-        """For every element, the one with the highest density sum in its subtree; of equals, the first."""
-        best = list(self.elements)
+        # For every element, the one with the highest sum in its subtree; of equals, the first.
+        self.best_below = list(self.elements)
         for element in self.elements[:0:-1]:
-            parent = self.page.parents[element]
-            best[parent] = min(best[parent], best[element], key=lambda e: (-self.sums[e], e))
-        return best
+            rivals = self.best_below[page.parents[element]], self.best_below[element]
+            self.best_below[page.parents[element]] = min(rivals, key=lambda e: (-self.sums[e], e))
+        self.threshold = min(self.density[element] for element in page.path(self.best_below[0]))
 
-    def _regions(self) -> list[int]:
-        """What is taken if an element wins: the article that it is in, or else its nearest container."""
-        regions, tags = [0] * len(self.page.tags), self.page.tags
-        for element in self.elements[1:]:
-            outer = regions[self.page.parents[element]]
-            regions[element] = element if tags[element] in CONTAINERS and tags[outer] != "article" else outer
-        return regions
-
-    def _is_link_list(self, element: int) -> bool:
-        prose = self.chars[element] - self.link_chars[element]
-        links = self.link_chars[element] - self.aside_chars[element]
-        return self.page.tags[element] in _LINK_HOLDERS and links > prose
-
-    def _declared_asides(self) -> list[bool]:
-        page, asides = self.page, []
-        # In code, and on headings, names such as "comment" or "header" describe the text and not the layout.
-        literal = self._inherited([tag in ("pre", "code") or tag in HEADINGS for tag in page.tags])
-        for element, (tag, attributes) in enumerate(zip(page.tags, page.attributes, strict=True)):
-            named = attributes and not literal[element]
-            words = set(map(str.lower, _NAME_WORD.findall(" ".join(_NAMES.findall(attributes))))) if named else set()
-            declared = tag in _ASIDE_TAGS or tag == "form" or bool(words & _ASIDE_WORDS)
-            if declared and self.titles[element]:
-                inner_header = "header" in words | {tag} and page.parents[element]
-                wrapper = tag not in _ASIDE_TAGS and 2 * self.chars[element] > self.chars[0]
-                declared = not (inner_header or wrapper or (words | {tag}) & _ARTICLE_WORDS)
-            asides.append(declared or bool(attributes and _HIDDEN.search(attributes)))
-        return asides
-
-    def _totals(self, values: list[int]) -> list[int]:
-        totals = list(values)
-        for element in self.elements[:0:-1]:
-            totals[self.page.parents[element]] += totals[element]
-        return totals
-
-    def _inherited(self, flags: list[bool]) -> list[bool]:
-        flags = list(flags)
-        for element, parent in enumerate(self.page.parents):
-            flags[element] = flags[element] or flags[parent]
-        return flags
+    def winners(self) -> set[int]:
+        """The best element of every subtree that is reached from the body without falling below the threshold."""
+        too_thin = self.page.inherited(density < self.threshold for density in self.density)
+        return {self.best_below[e] for e in self.elements if not too_thin[e] and self.prose[e]}
+
+
+class _Selection:
+    """The article around the winning elements, with the short titles, sections and lines that density passes over."""
+
+    def __init__(self, densities: Densities):
+        self.densities, self.page, self.spans = densities, densities.page, densities.page.spans()
+        self.paragraphs = self.page.totals(tag in _PROSE_TAGS for tag in self.page.tags)
+        self.path = self.page.path(densities.best_below[0])
+        on_path = set(self.path)
+        self.dropped = self.page.inherited(e not in on_path and self._is_noise(e) for e in densities.elements)
+
+    def content(self) -> list[bool]:
+        """For every element, whether the text directly in it belongs to the article."""
+        page, heart = self.page, self._heart()
+        blocks = list(self.densities.elements)
+        for element in self.densities.elements[1:]:
+            blocks[element] = element if page.tags[element] in BLOCKS else blocks[page.parents[element]]
+        others = {blocks[winner] for winner in self.densities.winners()} | self._companions(heart)
+        parts = {e for e in others - set(self.path) if not self.dropped[e] and self._is_prose(e)}
+        # The body also holds all stray lines, so it is taken whole only if it has no parts or text of its own.
+        if heart or not parts or any(not blocks[element] and text.strip() for element, _, text in page.runs):
+            parts.add(heart)
+        else:
+            parts.update(self.path[-2:-1])
+        first, last = min(self.spans[part][0] for part in parts), max(self.spans[part][1] for part in parts)
+        taken = page.inherited(first <= start <= end <= last for start, end in self.spans)
+        return [inside and not dropped for inside, dropped in zip(taken, self.dropped, strict=True)]
+
+    def _heart(self) -> int:
+        """The article that the best element is in, or else its nearest container that is more than a section."""
+        tags = self.page.tags
+        container = next(e for e in self.path if tags[e] in CONTAINERS and (tags[e] != "section" or not self.page.parents[e]))
+        return next((element for element in self.path if tags[element] == "article"), container)
+
+    def _companions(self, heart: int) -> set[int]:
+        """The title, the headings and paragraphs beside the heart, and the siblings that are marked up just like it."""
+        page, parent = self.page, self.page.parents[heart]
+        titles = [e for e in range(heart) if page.tags[e] == "h1" and not self.dropped[e]]
+        siblings = [e for e in self.densities.elements[1:] if page.parents[e] == parent]
+        alike = {e for e in siblings if (page.tags[e], page.attributes[e]) == (page.tags[heart], page.attributes[heart])}
+        return alike.union(titles[-1:], (e for e in siblings if not heart or page.tags[e] in _PROSE_TAGS | {"section"}))
+
+    def _is_prose(self, element: int) -> bool:
+        """Whether an element is more than one bare line, as notices and credits are."""
+        structured = self.paragraphs[element] > 0 or self.page.has_several_blocks(self.spans[element])
+        return structured and self.densities.prose[element] > 0
+
+    def _is_noise(self, element: int) -> bool:
+        """Whether an element is mostly links, or less trusted than the best one."""
+        densities, parent = self.densities, self.page.parents[element]
+        # A cell full of links is a menu in a table that lays out the page, and a value in any other.
+        holds_links = self.page.tags[element] in _LINK_HOLDERS and (self.page.tags[element] != "td" or self.paragraphs[parent] > 0)
+        is_link_list = holds_links and densities.links[element] > densities.prose[element]
+        return is_link_list or densities.trust[element] < densities.trust[self.path[0]]

@@ -1,8 +1,13 @@
 """The element tree of a web page, from markup that may be broken in any way."""
 
+import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from typing import TypeVar
+
+Mark = TypeVar("Mark", bool, frozenset)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("body main article section div center td nav aside header footer form".split())
@@ -54,6 +59,41 @@ class Page:
             path.append(self.parents[path[-1]])
         return path
 
+    def totals(self, values: Iterable[float]) -> list[float]:
+        """For every element, the sum of a value per element over its subtree."""
+        totals = list(values)
+        for element in range(len(totals) - 1, 0, -1):
+            totals[self.parents[element]] += totals[element]
+        return totals
+
+    def inherited(self, marks: Iterable[Mark]) -> list[Mark]:
+        """For every element, its flag or set united with those of its ancestors."""
+        marks = list(marks)
+        for element, parent in enumerate(self.parents):
+            marks[element] = marks[element] | marks[parent] if marks[element] else marks[parent]
+        return marks
+
+    def own_chars(self) -> list[int]:
+        """For every element, the length of the text that stands directly in it."""
+        chars = [0] * len(self.tags)
+        for element, _, text in self.runs:
+            chars[element] += len(text.strip())
+        return chars
+
+    def spans(self) -> list[tuple[float, float]]:
+        """For every element, the first and last run with visible text in its subtree; infinities if there is none."""
+        firsts, lasts = [math.inf] * len(self.tags), [-math.inf] * len(self.tags)
+        for number, (element, _, text) in enumerate(self.runs):
+            if text.strip():
+                firsts[element], lasts[element] = min(firsts[element], number), number
+        for element in range(len(firsts) - 1, 0, -1):
+            parent = self.parents[element]
+            firsts[parent], lasts[parent] = min(firsts[parent], firsts[element]), max(lasts[parent], lasts[element])
+        return list(zip(firsts, lasts, strict=True))
+
+    def has_several_blocks(self, span: tuple[float, float]) -> bool:
+        return span[0] < span[1] and self.runs[span[0]][1] != self.runs[span[1]][1]
+
 
 def read_page(html: str) -> Page:
     """The page without comments, scripts and styles. Missing end tags are implied, and stray ones ignored."""
