@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, fold_of, prose
+from tests.llm.plain_features import feature_values
 from tests.support import tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm import quality
@@ -31,7 +32,7 @@ def test_features_do_not_depend_on_the_neighbours_in_a_batch():
     assert np.array_equal(quality.text_features(texts), alone)
 
 
-@pytest.mark.parametrize(("share", "threshold"), [(0, -4.5), (0.2, -3), (0.5, -3), (0.6, -0.5), (1, 7.5), (None, -0.5)])
+@pytest.mark.parametrize(("share", "threshold"), [(0, -4.5), (0.2, -3), (0.5, -3), (0.6, -0.5), (0.8, 4), (1, 7.5)])
 def test_the_quantile_is_exact_and_keeps_ties_together(spark, share, threshold):
     rated = local_frame(spark, [(-4.0,), (-2.0,), (-2.0,), (1.0,), (7.0,)], "strength double")
     assert quality.quantile_threshold(rated, share) == threshold
@@ -61,6 +62,24 @@ def test_quality_that_shows_only_in_the_choice_of_words_is_learned(spark):
     assert tuples(kept, "doc_id") == [(n,) for n in range(400, 500) if n % 5]
 
 
+def test_the_labels_fix_the_quantile_and_plain_python_finds_the_same_cut(spark):
+    texts = [prose(n, 60) + " $$$" * (30 * (n < 200 and n % 4 == 0)) for n in range(280)]
+    corpus = documents(spark, texts)
+    grades = local_frame(spark, [(n, min(n % 4, 1)) for n in range(200)], "doc_id bigint, grade int")
+    ranker = quality.train_ranker(corpus, quality.preferences_from_grades(grades, corpus))
+
+    def strength(text):
+        form = quality.text_features(pa.array([text.encode()], pa.large_binary()))[0]
+        values = [*form, *feature_values(text, ranker.words)]
+        return sum(value * weight for value, weight in zip(values, ranker.weights, strict=True)) + ranker.offset
+
+    expected = [strength(text) for text in texts[200:]]
+    scored = quality.score_quality(corpus.where("doc_id >= 200"), ranker).orderBy("doc_id").toPandas()
+    assert ranker.reject_share == 0.25 and min(expected) > 0
+    assert list(scored.strength) == pytest.approx(expected, abs=1e-3)
+    assert list(scored.accepted) == [round(one, 3) >= round(sorted(expected)[20], 3) for one in expected]
+
+
 def test_without_preferences_every_row_stays(spark, odd):
     one_grade = local_frame(spark, [(3, 1), (4, 1)], "doc_id bigint, grade int")
     ranker = quality.train_ranker(odd, quality.preferences_from_grades(one_grade, odd))

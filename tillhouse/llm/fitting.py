@@ -1,5 +1,6 @@
 """What the text classifiers share: hashed words, a bounded training sample and an optimiser."""
 
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -8,39 +9,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize
-from tillhouse.llm.batches import flat_bytes, owners
+from tillhouse.llm.batches import bounds_of, owners
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _HISTORY = 10
+# How the Unicode names of letters begin in the scripts that are written without spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HALFWIDTH KATAKANA", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI", "TIBETAN")
+_SEPARATOR, _LETTER, _UNSPACED = range(3)
+_CODE_POINT_BITS = 21
 
 
 class Words:
-    """The words of many texts: runs of digits, ASCII letters in either case, and characters beyond ASCII."""
+    """The words of many texts: case-folded runs of Unicode letters, marks and digits.
+
+    In a script without spaces every character is a word. Lengths count characters, and hashes cover all of them.
+    """
 
     def __init__(self, texts: pa.LargeBinaryArray):
-        data, bounds = flat_bytes(texts)
-        lowered = np.insert(data, bounds[:-1], 0).tobytes().lower() + bytes(8)
-        data = np.frombuffer(lowered, np.uint8)
-        in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        starts, ends = edges[0::2], edges[1::2]
-        eight_bytes_at = np.ndarray(len(data) - 7, "<u8", lowered, strides=1)
-        self.lengths = ends - starts
-        self.bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
+        folded = [text.decode(errors="replace").casefold() + " " for text in texts.to_pylist()]
+        codes = np.frombuffer("".join(folded).encode("utf-32-le"), np.int32)
+        kinds = _kinds(codes)
+        in_word = kinds != _SEPARATOR
+        begins = in_word & ((kinds != _LETTER) | (np.roll(kinds, 1) != _LETTER))
+        self._starts = np.flatnonzero(begins)
+        self._unspaced = np.flatnonzero(kinds[self._starts] == _UNSPACED)
+        self.bounds = np.searchsorted(self._starts, bounds_of([len(text) for text in folded]))
         self.owners = owners(self.bounds)
-        own_bytes = _LOW_BYTES[np.minimum(self.lengths, 8)]
-        self._heads = eight_bytes_at[starts] & own_bytes
-        self._tails = eight_bytes_at[np.maximum(starts, ends - 8)] & own_bytes
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word, from its length and its first and last eight bytes."""
-        return mix(mix(self._heads + self.lengths.astype(np.uint64)) + self._tails)
+        # Each letter is hashed with its place in its word, so a running sum yields the hash of any word or stem.
+        self._firsts = np.flatnonzero(begins[in_word])
+        self.lengths = np.diff(self._firsts, append=np.count_nonzero(in_word))
+        places = np.arange(self.lengths.sum()) - np.repeat(self._firsts, self.lengths)
+        self._sums = np.zeros(len(places) + 1, np.uint64)
+        letters = mix((places << _CODE_POINT_BITS | codes[in_word]).view(np.uint64))
+        np.cumsum(letters ^ letters >> np.uint64(29), out=self._sums[1:])
 
-    def stem_hashes(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the words longer than ``n_bytes`` (at most 8): their texts' numbers, and a hash of those first bytes."""
-        longer = np.flatnonzero(self.lengths > n_bytes)
-        return self.owners[longer], mix(self._heads[longer] & _LOW_BYTES[n_bytes])
+    def hashes(self) -> np.ndarray:
+        """A hash of each whole word."""
+        return mix(self._sums[self._firsts + self.lengths] - self._sums[self._firsts])
+
+    def stem_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the words longer than ``length``: their texts' numbers, and a hash of that many first characters."""
+        longer = np.flatnonzero(self.lengths > length)
+        firsts = self._firsts[longer]
+        return self.owners[longer], self._sums[firsts + length] - self._sums[firsts]
+
+    def run_hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every ``length`` adjacent characters of scripts without spaces: their text's number, and their hash."""
+        starts = self._starts[self._unspaced]
+        lasts = starts[length - 1 :]
+        firsts = self._unspaced[np.flatnonzero(lasts - starts[: len(lasts)] == length - 1)]
+        hashes = np.zeros(len(firsts), np.uint64)
+        for letters in self._firsts[firsts] + np.arange(length)[:, None]:
+            hashes = mix(hashes + self._sums[letters + 1] - self._sums[letters])
+        return self.owners[firsts], hashes
+
+
+def _kinds(codes: np.ndarray) -> np.ndarray:
+    """What part each code point plays in words. Only those that occur are looked up."""
+    counts = np.bincount(codes, minlength=1)
+    table = np.full(len(counts), _SEPARATOR, np.uint8)
+    for code in np.flatnonzero(counts).tolist():
+        if unicodedata.category(chr(code))[0] in "LMN":
+            name = unicodedata.name(chr(code), "")
+            # A variation selector is a mark, but one that belongs to the emoji or sign before it.
+            if not name.startswith("VARIATION SELECTOR"):
+                table[code] = _UNSPACED if name.startswith(_UNSPACED_SCRIPTS) else _LETTER
+    return table.take(codes)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,12 +100,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int = 200
-) -> np.ndarray:
-    """The point at which a smooth function, given as its value and gradient, is lowest; by L-BFGS."""
+def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray) -> np.ndarray:
+    """The point at which a smooth function, given as its value and gradient, is lowest; by L-BFGS.
+
+    It goes on until a step gains next to nothing, which must happen if the function is never negative.
+    """
     point, (value, gradient), history = start, objective(start), []
-    for _ in range(max_steps):
+    while True:
         direction = -_inverse_hessian_times(gradient, history)
         step, slope = 1.0, gradient @ direction
         while not (trial := objective(point + step * direction))[0] <= value + 1e-4 * step * slope:
@@ -80,10 +116,9 @@ def minimize(
         move, change, gain = step * direction, trial[1] - gradient, value - trial[0]
         point, (value, gradient) = point + move, trial
         if gain <= 1e-7 * abs(value):
-            break
+            return point
         if move @ change > 0:
             history = [*history[1 - _HISTORY :], (move, change)]
-    return point
 
 
 def _inverse_hessian_times(vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -4,7 +4,6 @@ A text's strength is a linear function of its features, which describe its form
 the first is preferred with the probability sigmoid(first strength - second strength).
 """
 
-import math
 import string
 from dataclasses import dataclass
 
@@ -29,9 +28,8 @@ PAIRS_PER_EXAMPLE = 6
 PENALTY = 1.0
 PASS_SCORE = 0.3
 
-# Strengths are whole numbers of steps within a fixed range, so their exact distribution has a bounded size.
+# Strengths are whole numbers of steps, and the features bound their range, so their exact distribution is small.
 _STEPS_PER_UNIT = 1000
-_MAX_STRENGTH = 30
 # A word becomes a feature if it leans to one side by this many standard deviations. All words share one scale.
 _MIN_SURPRISE = 4
 _WORD_SCALE = 0.25
@@ -52,26 +50,28 @@ _BYTE_GROUPS = (
     b"|",
 )
 _N_FEATURES = 2 * (len(_BYTE_GROUPS) + 8) + 2
-_SLAB_BYTES = 1 << 20
+_SLAB_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Ranker:
     """The weights of the ``text_features`` and of some hashed ``words``, and the ``offset`` of all strengths.
 
-    At strength 0 a text is as likely to be preferred as not.
+    At strength 0 a text is as likely to be preferred as not. ``reject_share`` is the share of the training texts that
+    mostly lost, and so the quantile at which a corpus like them is cut.
     """
 
     words: np.ndarray
     weights: np.ndarray
     offset: float = 0.0
+    reject_share: float = 0.0
 
     def strength(self, text: ColumnOrName = "text") -> Column:
-        """The strength of a text, to three decimals and from -30 to 30. It depends on nothing but the text."""
+        """The strength of a text, to three decimals. It depends on nothing but the text."""
 
         def strengths(texts: pa.Array) -> pa.Array:
             exact = _strengths(text_features(texts), feature_rows(texts, self.words), self.weights) + self.offset
-            return pa.array(np.rint(exact.clip(-_MAX_STRENGTH, _MAX_STRENGTH) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
+            return pa.array(np.rint(exact * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
 
         return over_texts(strengths, "double", text)
 
@@ -133,40 +133,45 @@ def train_ranker(
     dense = pc.list_flatten(examples["form"]).to_numpy().reshape(-1, _N_FEATURES)
     sparse = SparseRows.collected(examples["words"], len(words))
     weights = fit_bradley_terry(dense, sparse, winners, losers, penalty)
-    return Ranker(words, weights, _neutral_offset(_strengths(dense, sparse, weights), winners, losers))
+    offset = _neutral_offset(_strengths(dense, sparse, weights), winners, losers)
+    mostly_lost = np.bincount(losers, minlength=len(ids)) > np.bincount(winners, minlength=len(ids))
+    return Ranker(words, weights, offset, float(mostly_lost.mean()))
 
 
 def score_quality(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
     """The documents with ``strength``, ``score`` and ``accepted`` in place of their ``text``.
 
     The score is a sigmoid of the strength, placed so that ``quantile_threshold`` becomes ``PASS_SCORE``, and a
-    document is accepted from there on. Null and empty texts are scored like any other.
+    document is accepted from there on. The quantile is the ranker's unless ``reject_share`` is given, as it should be
+    if the labelled documents are no fair sample of these. Null and empty texts are scored like any other.
     """
     rated = materialize(documents.withColumn("strength", ranker.strength()).drop("text"))
-    margin = F.col("strength") - quantile_threshold(rated, reject_share)
+    margin = F.col("strength") - quantile_threshold(rated, _level(ranker, reject_share))
     score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(-margin))
     return rated.withColumns({"score": score, "accepted": margin > 0})
 
 
 def drop_low_quality(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
     """The rows that ``score_quality`` accepts, unchanged. Texts are rated twice, so that they need no shuffle."""
-    threshold = quantile_threshold(documents.select(ranker.strength().alias("strength")), reject_share)
+    threshold = quantile_threshold(documents.select(ranker.strength().alias("strength")), _level(ranker, reject_share))
     strength = unused_name(documents, "strength")
     return documents.withColumn(strength, ranker.strength()).where(F.col(strength) > threshold).drop(strength)
 
 
-def quantile_threshold(rated: DataFrame, reject_share: float | None = None) -> float:
+def _level(ranker: Ranker, reject_share: float | None) -> float:
+    return ranker.reject_share if reject_share is None else reject_share
+
+
+def quantile_threshold(rated: DataFrame, reject_share: float) -> float:
     """The exact ``reject_share`` quantile of ``strength`` over all rows, halfway between two strengths that occur.
 
-    Rows that tie at the quantile all stay above it. A fixed share costs good documents when a corpus is cleaner
-    than expected, so by default the share is measured: that of the rows likelier to lose than to win.
+    Rows that tie at the quantile all stay above it.
     """
     spread = rated.groupBy("strength").count().toArrow().sort_by("strength")
     strengths, counts = spread["strength"].to_numpy(), spread["count"].to_numpy()
     if not len(strengths):
         return 0.0
-    n_rejected = counts[strengths < 0].sum() if reject_share is None else math.floor(reject_share * counts.sum())
-    first_kept = np.searchsorted(np.cumsum(counts), n_rejected, "right")
+    first_kept = np.searchsorted(np.cumsum(counts), round(reject_share * counts.sum()), "right")
     padded = np.concatenate([[-abs(strengths[0]) - 1], strengths, [abs(strengths[-1]) + 1]])
     return float(padded[first_kept : first_kept + 2].mean())
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import bounds_of, over_texts, slabs, text_bytes
 from tillhouse.llm.fitting import Words
 
-# Words count whole and by their first bytes, so that unseen forms of a telling stem are recognised.
-_STEM_BYTES = (4, 5, 6, 7)
+# Words count whole and by their first characters, so that unseen forms of a telling stem are recognised.
+STEM_LENGTHS = (4, 5, 6, 7)
+# Where no spaces tell the words apart, all short runs of characters stand in for them.
+RUN_LENGTHS = (2, 3, 4)
+
 _HASH_BITS = 22
-_SLAB_BYTES = 1 << 20
+_SLAB_BYTES = 1 << 18
 _MIN_LIFT = 3
 
 
@@ -109,6 +112,7 @@ def most_surprising(typical: DataFrame, count: int) -> np.ndarray:
 
 
 def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For every word and stem, the number of its text and its feature."""
-    owners, hashes = zip((words.owners, words.hashes()), *map(words.stem_hashes, _STEM_BYTES), strict=True)
+    """For every word, stem and run, the number of its text and its feature."""
+    parts = [*map(words.stem_hashes, STEM_LENGTHS), *map(words.run_hashes, RUN_LENGTHS)]
+    owners, hashes = zip((words.owners, words.hashes()), *parts, strict=True)
     return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
