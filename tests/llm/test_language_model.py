@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, fold_of, prose, words_of
 from tests.support import tuples
 from tillhouse.llm.attention import Network, Shape
-from tillhouse.llm.language_model import LanguageModel, tokenize, train_language_model
+from tillhouse.llm.language_model import LanguageModel, plan_phases, tokenize, train_language_model
 from tillhouse.llm.queries import language_model_scores
 from tillhouse.llm.subwords import SubwordEncoder
 from tillhouse.llm.unigrams import unigram_scores
@@ -91,6 +91,19 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell(spark):
     assert faithless < 2 * 500 * math.log10(1 / 4) < 1.2 * 500 * math.log10(1 / 4) < faithful
 
 
+def test_every_shard_is_in_one_phase_and_the_phases_stay_few():
+    assert [shard for phase in plan_phases(1000) for shard in phase] == list(range(1000))
+    assert len(plan_phases(10**7)) == 16
+
+
+def test_the_model_is_the_same_however_the_rows_are_laid_out(spark, configure):
+    corpus = documents(spark, [prose(seed, 400) for seed in range(200)])
+    from_one = train_language_model(tokenize(corpus.coalesce(1)), shard_tokens=10_000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.shuffle.partitions": "3"})
+    from_many = train_language_model(tokenize(corpus.repartition(32)), shard_tokens=10_000)
+    assert from_many.parameters == pytest.approx(from_one.parameters, abs=1e-5)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 100, 10_000])
 def test_word_scores_equal_plain_counting_however_many_words_are_broadcast(odd, broadcast_words):
     counts = Counter(word for doc_id, text, _ in ODD_ROWS if doc_id != 10 for word in [*words_of(text), None])

@@ -6,30 +6,36 @@ the last token in all of the training texts.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import materialize, parallelism, scratch_folder
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.chance import DEFAULT_SEED, uniform
 from tillhouse.llm.attention import Adam, Network, Shape
 from tillhouse.llm.batches import binary_array, bounds_of, flat_bytes, over_bytes, over_texts, ranges, slabs
 from tillhouse.llm.subwords import SubwordEncoder, shared_encoder
 
-# The phases of the one pass over the corpus: each one's share of the documents, and its learning rate. Short early
-# phases settle what the hidden units mean, so that the tasks' weights can still be averaged after the long one.
-SCHEDULE = ((1 / 8, 0.02), (2 / 8, 0.01), (5 / 8, 0.003))
+# The learning rates of the first phases, which have one shard each. They settle what the hidden units mean, so that
+# later phases can average the weights of many shards. Those keep the last rate.
+LEARNING_RATES = (0.02, 0.01, 0.005, 0.003)
+SHARD_TOKENS = 2_000_000
+# Each later phase has this many times the shards of the one before, so the phases grow with the corpus's logarithm.
+SHARD_GROWTH = 4
 WINDOWS_PER_BATCH = 128
 
 _PSEUDO_COUNT = 0.05
 # After a given token, the members of a class start out with this many pairs, divided by their overall shares.
 _PSEUDO_PAIRS = 3.0
 _SLAB_BYTES = 1 << 20
+_SHARDS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -128,15 +134,16 @@ def tokenize(documents: DataFrame, tokenizer_path: str | None = None) -> DataFra
 def train_language_model(
     tokenized: DataFrame,
     shape: Shape = Shape(),
-    schedule: Sequence[tuple[float, float]] = SCHEDULE,
+    shard_tokens: int = SHARD_TOKENS,
     tokenizer_path: str | None = None,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
     """Learn from every token of every tokenized document, once.
 
-    In each phase of ``schedule`` all tasks start from the same weights and run Adam over their own documents;
-    Spark then averages the weights by the tokens seen. A lost task just runs again. Without documents, all
-    subwords are equally likely.
+    A hash of each row deals the documents into shards of about ``shard_tokens``, and orders them there. So the model
+    depends on the rows alone, and not on files, partitions or cores. In each phase all shards start from the same
+    weights and run Adam over their own documents; Spark then averages the weights by the tokens seen. A lost task just
+    runs again. Without documents, all subwords are equally likely.
     """
     spellings = [*SubwordEncoder(tokenizer_path).spellings, ""]
     counts = _count_subwords(tokenized, len(spellings)) + _PSEUDO_COUNT
@@ -144,13 +151,34 @@ def train_language_model(
     class_shares = np.bincount(vocabulary.classes, counts, shape.n_classes) / counts.sum()
     parameters = Network.untrained(shape, class_shares, seed).parameters
 
-    turn, start = uniform(f"{seed}:phase", "doc_id", "ids") * sum(share for share, _ in schedule), 0.0
-    for share, learning_rate in schedule:
-        phase = tokenized.where((turn >= start) & (turn < start + share))
-        parameters, start = _train_phase(phase, vocabulary, shape, parameters, learning_rate), start + share
+    phases = plan_phases(math.ceil(counts.sum() / shard_tokens))
+    dealt = _dealt_into_shards(tokenized, phases, seed)
+    for number, shards in enumerate(phases):
+        n_tasks = min(len(shards), max(parallelism(dealt.sparkSession), len(shards) // _SHARDS_PER_TASK))
+        phase = dealt.where(F.col("phase") == number).repartitionById(n_tasks, F.col("shard") % n_tasks)
+        rate = LEARNING_RATES[min(number, len(LEARNING_RATES) - 1)]
+        parameters = _train_phase(phase.sortWithinPartitions("turn"), vocabulary, shape, parameters, rate)
     return LanguageModel(vocabulary, shape, parameters, _lifts(tokenized, vocabulary, shape))
 
 
+def plan_phases(n_shards: int) -> list[range]:
+    """The numbers of each phase's shards. There are no fewer shards than learning rates."""
+    phases = [range(number, number + 1) for number in range(len(LEARNING_RATES))]
+    while (start := phases[-1].stop) < n_shards:
+        phases.append(range(start, min(start + SHARD_GROWTH * len(phases[-1]), n_shards)))
+    return phases
+
+
+def _dealt_into_shards(tokenized: DataFrame, phases: Sequence[range], seed: int) -> DataFrame:
+    """Each text's ``ids``, ``turn``, ``shard`` and ``phase``, stored by phase so that a phase reads only its own."""
+    dealt = tokenized.select("ids", uniform(f"{seed}:turn", "doc_id", "ids").alias("turn"))
+    dealt = dealt.withColumn("shard", F.floor(F.col("turn") * phases[-1].stop).cast("int"))
+    dealt = dealt.withColumn("phase", sum((F.col("shard") >= shards.start).cast("int") for shards in phases[1:]))
+    path = scratch_folder(dealt.sparkSession, "shards")
+    dealt.write.partitionBy("phase").parquet(path)
+    return dealt.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
 def _count_subwords(tokenized: DataFrame, n_ids: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids)
@@ -159,27 +187,47 @@ def _count_subwords(tokenized: DataFrame, n_ids: int) -> np.ndarray:
             counts[-1] += len(bounds) - 1
         yield _entries(counts)
 
-    return _sum_over_tasks(tokenized, count, n_ids)
+    return _sum_over_tasks(tokenized.select("ids"), count, n_ids)
 
 
 def _train_phase(
     tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape, parameters: np.ndarray, learning_rate: float
 ) -> np.ndarray:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train_shard(texts: Iterable[bytes]) -> np.ndarray:
         network, n_tokens = Network(shape, parameters), 0
         optimiser = Adam(network.parameters, learning_rate)
-        for ids, bounds in _texts_in(batches, len(vocabulary.rows)):
-            targets, counted, _ = vocabulary.lay_out(ids, bounds, shape.stride)
+        for slab in _gathered(texts):
+            targets, counted, _ = vocabulary.lay_out(*_unpacked(slab, len(vocabulary.rows)), shape.stride)
             for blocks, inputs, classes in vocabulary.batches(targets):
                 optimiser.step(network.gradient(inputs, classes, counted[blocks]))
             n_tokens += np.count_nonzero(counted)
         optimiser.flush()
-        yield _entries(np.append(network.parameters - parameters, 1).astype(np.float64) * n_tokens)
+        return np.append(network.parameters - parameters, 1).astype(np.float64) * n_tokens
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = np.zeros(len(parameters) + 1)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for _, shard in groupby(rows, itemgetter(0)):
+            changes += train_shard(ids for _, ids in shard)
+        yield _entries(changes)
 
-    sums = _sum_over_tasks(tokenized, train, len(parameters) + 1)
+    sums = _sum_over_tasks(tokenized.select("shard", "ids"), train, len(parameters) + 1)
     return (parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32)
 
 
+def _gathered(texts: Iterable[bytes]) -> Iterator[pa.LargeBinaryArray]:
+    """The texts in slabs that end at the same places however Spark has batched them."""
+    slab, size = [], 0
+    for text in texts:
+        if size >= _SLAB_BYTES:
+            yield pa.array(slab, pa.large_binary())
+            slab, size = [], 0
+        slab.append(text)
+        # Even an empty text is laid out as two blocks.
+        size += len(text) + 64
+    yield pa.array(slab, pa.large_binary())
+
+
 def _lifts(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape) -> np.ndarray:
     n_rows = shape.n_inputs
 
@@ -190,7 +238,7 @@ def _lifts(tokenized: DataFrame, vocabulary: Vocabulary, shape: Shape) -> np.nda
             np.add.at(counts, rows[:-1] * n_rows + rows[1:], 1.0)
         yield _entries(counts)
 
-    pairs = _sum_over_tasks(tokenized, count_pairs, n_rows * n_rows).reshape(n_rows, n_rows)
+    pairs = _sum_over_tasks(tokenized.select("ids"), count_pairs, n_rows * n_rows).reshape(n_rows, n_rows)
     usual_shares = np.bincount(vocabulary.rows, np.exp2(vocabulary.log_shares), n_rows)
     lifts = np.zeros((n_rows, n_rows), np.float32)
     for number in range(shape.n_classes):
@@ -217,6 +265,6 @@ def _entries(vector: np.ndarray) -> pa.RecordBatch:
 
 def _sum_over_tasks(tokenized: DataFrame, vector_of_task: Callable, size: int) -> np.ndarray:
     """The tasks' vectors are added in a shuffle, so only one vector is collected, however many tasks there are."""
-    entries = tokenized.select("ids").mapInArrow(vector_of_task, "position bigint, amount double")
+    entries = tokenized.mapInArrow(vector_of_task, "position bigint, amount double")
     sums = entries.groupBy("position").agg(F.sum("amount").alias("amount")).toArrow()
     return np.bincount(sums["position"].to_numpy(), sums["amount"].to_numpy(), size)
