@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``.
@@ -45,11 +48,12 @@ def build_local_session(cores: int | str = "*", settings: Mapping[str, str] | No
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the settings that the session leaves open."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in open_names:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)
+    with _changing_settings:
+        open_names = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in open_names:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in open_names:
+                spark.conf.unset(name)

@@ -6,32 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.execution import new_folder, parallelism
+from tillhouse.execution import local_frame, materialize, new_folder
 from tillhouse.functions.dates import purchase_date
-from tillhouse.session import default_settings
-from tillhouse.streaming.inbox import replay_archive, start
+from tillhouse.sources.store import TableStore
+from tillhouse.streaming.inbox import replay_archive, start_stateful
 
 START_DATE = dt.date(2023, 12, 31)
 CURSOR = 100
 FEED_SCHEMA = "step int, transaction_id bigint, day date"
-# Since no row is too late, every delivered key is remembered. That state belongs on disk, not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+FEED_KEY = ["step", "transaction_id"]
+# For how long a feed with bounded state remembers a delivered key.
+MEMORY = "1 hour"
+
+
+def _in_later_steps(transactions: DataFrame, start_date: dt.date, cursor: int) -> DataFrame:
+    dated = transactions.select("transaction_id", purchase_date("date_purchased").alias("day"))
+    return dated.select(F.datediff("day", F.lit(start_date)).alias("step"), "*").where(F.col("step") > cursor)
 
 
 def after_cursor(transactions: DataFrame, start_date: dt.date, cursor: int) -> DataFrame:
     """The distinct purchases of the steps after ``cursor``; a step is a day counted from ``start_date``.
 
-    This works on a table as on a stream, where Spark's state store remembers what was delivered.
+    This works on a table as on a stream, where Spark's state store remembers all that was delivered.
     """
-    dated = transactions.select("transaction_id", purchase_date("date_purchased").alias("day"))
-    stepped = dated.select(F.datediff("day", F.lit(start_date)).alias("step"), "*")
-    return stepped.where(F.col("step") > cursor).dropDuplicates(["step", "transaction_id"])
+    return _in_later_steps(transactions, start_date, cursor).dropDuplicates(FEED_KEY)
 
 
 def start_feed(
@@ -39,10 +37,7 @@ def start_feed(
 ) -> StreamingQuery:
     """Append the purchases after the cursor to the Parquet folder ``<output_dir>/feed``."""
     writer = after_cursor(arrivals, start_date, cursor).writeStream.format("parquet")
-    # A query copies the session's settings when it starts. It keeps one state store per shuffle partition.
-    spark = arrivals.sparkSession
-    with default_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
-        return start(writer.option("path", f"{output_dir}/feed"), output_dir, interval)
+    return start_stateful(arrivals.sparkSession, writer.option("path", f"{output_dir}/feed"), output_dir, interval)
 
 
 def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -57,3 +52,39 @@ def stream_since_cursor(
     output_dir = new_folder(spark, "feed")
     replay_archive(spark, data_dir, lambda arrivals: start_feed(arrivals, output_dir, start_date, cursor))
     return read_feed(spark, output_dir)
+
+
+def start_bounded_feed(
+    arrivals: DataFrame,
+    output_dir: str,
+    start_date: dt.date,
+    cursor: int,
+    interval: str | None = None,
+    memory: str = MEMORY,
+) -> StreamingQuery:
+    """Append the same purchases to the table ``feed`` in ``output_dir``, with state that doesn't grow with history.
+
+    The state drops the repeats that come within ``memory`` of a key's arrival, and then forgets the key. Its watermark
+    goes by arrival and not by purchase day, so no row is late unless the clock is set back by more than that. What
+    passes is held exactly against the stored feed, of which only the parts that overlap its ids are opened.
+    """
+
+    def deliver(batch: DataFrame, _batch_id: int) -> None:
+        store, rows = TableStore(batch.sparkSession, output_dir), materialize(batch.drop("arrived_at"))
+        forgotten = store.matching("feed", "transaction_id", rows)
+        fresh = rows if forgotten is None else rows.join(forgotten, FEED_KEY, "anti")
+        store.append("feed", fresh.sortWithinPartitions("transaction_id"), by="transaction_id")
+        store.publish()
+
+    stamped = _in_later_steps(arrivals, start_date, cursor).withColumn("arrived_at", F.current_timestamp())
+    unfamiliar = stamped.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(FEED_KEY)
+    return start_stateful(arrivals.sparkSession, unfamiliar.writeStream.foreachBatch(deliver), output_dir, interval)
+
+
+def stream_bounded_feed(
+    spark: SparkSession, data_dir: str, start_date: dt.date = START_DATE, cursor: int = CURSOR, memory: str = MEMORY
+) -> DataFrame:
+    """What a consumer at ``cursor`` receives from a feed whose state holds only the recently delivered keys."""
+    output_dir = new_folder(spark, "feed")
+    replay_archive(spark, data_dir, lambda rows: start_bounded_feed(rows, output_dir, start_date, cursor, None, memory))
+    return TableStore(spark, output_dir).get("feed") or local_frame(spark, [], FEED_SCHEMA)

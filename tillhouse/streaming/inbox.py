@@ -1,16 +1,28 @@
 """The stream of arriving transactions, and how its queries are run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.execution import scratch_folder
+from tillhouse.execution import local_frame, parallelism, scratch_folder
 from tillhouse.operators.versions import unseen
 from tillhouse.plans.runs.views import backfill_then_newest, with_day_and_amount
+from tillhouse.session import default_settings
+from tillhouse.sources.files import Location
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, run_schema
 
+# State that grows with the products or keys belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+StartQuery = Callable[[DataFrame], StreamingQuery]
+
 
 def read_inbox(spark: SparkSession, inbox_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of transactions that arrive in a folder, oldest first."""
@@ -26,6 +38,34 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return writer.option("checkpointLocation", f"{output_dir}/_progress").trigger(**trigger).start()
 
 
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+    """Start a query that holds state: on disk, in one store per core, unless the session says otherwise."""
+    # A query copies the session's settings when it starts.
+    with default_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
+        return start(writer, output_dir, interval)
+
+
+def start_appending(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
+    """Append the results of a stateful query to a Parquet table, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    return start_stateful(rows.sparkSession, writer, folder, interval)
+
+
+def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What the finished batches of ``start_appending`` have written."""
+    rows = Location(spark, f"{folder}/rows")
+    return spark.read.schema(schema).parquet(rows.path) if rows.exists() else local_frame(spark, [], schema)
+
+
+def drain(query: StreamingQuery) -> StreamingQuery:
+    """Wait until a query without an interval has worked off its input."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
+
+
 def start_updating(
     arrivals: DataFrame, output_dir: str, update: Callable[[TableStore, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
@@ -41,19 +81,38 @@ def start_updating(
     return start(arrivals.writeStream.foreachBatch(apply), output_dir, interval)
 
 
+def start_updating_once(
+    arrivals: DataFrame, output_dir: str, update: Callable[[TableStore, DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    """Apply every batch and publish its tables along with its number, by which a batch offered again is skipped."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, output_dir)
+        if batch_id > store.notes.get("batch_id", -1):
+            update(store, batch, batch_id)
+            store.publish(batch_id=batch_id)
+
+    return start(arrivals.writeStream.foreachBatch(apply), output_dir, interval)
+
+
 def record_new_purchases(store: TableStore, batch: DataFrame, *kept: str) -> DataFrame:
     """Append the batch's first-time transactions to the table ``purchases``, and return them as stored."""
     fresh = unseen(store.matching("purchases", "transaction_id", batch), batch, ["transaction_id"])
     return store.append("purchases", with_day_and_amount(fresh).select("transaction_id", *kept), by="transaction_id")
 
 
-def replay_archive(spark: SparkSession, data_dir: str, start_query: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Deliver the archived transactions to a new inbox in run order, running the query after each delivery."""
-    transactions, inbox_dir = read_table(spark, data_dir, "run_transactions"), scratch_folder(spark, "inbox")
-    for delivery in backfill_then_newest({"transactions": transactions}):
-        delivery.get("transactions", transactions).write.mode("append").parquet(inbox_dir)
-        query = start_query(read_inbox(spark, inbox_dir))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+def replay(deliveries: Sequence[DataFrame], *queries: StartQuery) -> None:
+    """Put one delivery after the other into a new inbox, and after each run the queries in turn."""
+    spark = deliveries[0].sparkSession
+    inbox_dir = scratch_folder(spark, "inbox")
+    for delivery in deliveries:
+        delivery.write.mode("append").parquet(inbox_dir)
+        for start_query in queries:
+            drain(start_query(read_inbox(spark, inbox_dir)))
+
+
+def replay_archive(spark: SparkSession, data_dir: str, *queries: StartQuery) -> None:
+    """Replay the archived transactions in run order: all earlier runs, and then the newest."""
+    transactions = read_table(spark, data_dir, "run_transactions")
+    loads = backfill_then_newest({"transactions": transactions})
+    replay([load.get("transactions", transactions) for load in loads], *queries)
