@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, run_sql
+from tillhouse.execution import local_frame
 from tillhouse.plans.inventory.ledger import reorder_rules
 from tillhouse.plans.runs.views import customer_segments
 from tillhouse.sources.store import TableStore
@@ -72,3 +73,25 @@ def test_feed_delivers_each_purchase_once_in_any_order_and_across_a_restart(spar
         arrivals = read_inbox(spark, _deliver(odd_dir, tmp_path / "inbox", "descending", pieces), files_per_batch=1)
         feed.start_feed(arrivals, f"{tmp_path}/out", feed.START_DATE, feed.CURSOR).awaitTermination()
     assert_same_table(feed.read_feed(spark, f"{tmp_path}/out"), run_sql(sql.STREAM_SINCE_CURSOR, odd_dir))
+
+
+def test_a_batch_replays_stock_only_from_its_earliest_day(spark, tmp_path):
+    def sales(days):
+        rows = [(day, 1, 7, 1.0, f"202405{day:02d}", None) for day in days]
+        names = "transaction_id bigint, product_id bigint, quantity int, unit_price double, date_purchased string"
+        return local_frame(spark, rows, f"{names}, run_at timestamp_ntz")
+
+    rule = "product_id bigint, start_stock int, reorder_below double, order_size bigint, lead_days int"
+    rules, in_steps, at_once = local_frame(spark, [(1, 20, 10.0, 50, 4)], rule), TableStore(spark), TableStore(spark)
+    batches = [range(1, 11), range(11, 18), range(19, 24), [18], []]
+    for days in batches:
+        stock.update_stock(in_steps, sales(days), rules)
+        if days == batches[1]:
+            older_files = set(in_steps["sales_days"].inputFiles())
+    stock.update_stock(at_once, sales(range(1, 24)), rules)
+    assert_same_table(stock.current_stock(in_steps), stock.current_stock(at_once))
+
+    late = spark.sql("SELECT 1L AS product_id, bigint(unix_date(DATE '2024-05-21')) AS day_no, 1L AS demand")
+    affected = stock.affected_days(in_steps, late)
+    assert affected.where("demand IS NOT NULL").count() == 3
+    assert not older_files & set(affected.inputFiles())

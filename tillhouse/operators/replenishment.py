@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _NO_ORDER = np.iinfo(np.int64).max
@@ -25,7 +25,8 @@ def replay_demand(demand: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``demand`` has one row per ``product_id`` and ``day``. ``rules`` has one per product, with ``start_stock``,
     ``reorder_below``, ``order_size`` and ``lead_days``. Each day the product sells what it has, then orders if
-    it is low and no order is open, then receives an order that is due.
+    it is low and no order is open, then receives an order that is due. A rule may also have ``start_due``, the
+    day on which an order arrives that is open from the start.
 
     In the result days are numbered from 1970. ``stock`` is what is left after the day's sales, and
     ``due_day_no`` is when the order open at that moment arrives.
@@ -48,7 +49,8 @@ def _replay(products: pa.RecordBatch) -> pa.RecordBatch:
     sold, stock_after, due_after = (np.empty(len(day), np.int64) for _ in range(3))
     reordered = np.empty(len(day), bool)
     stock = products["start_stock"].to_numpy().astype(np.int64)
-    due = np.full(len(products), _NO_ORDER)
+    start_due = products["start_due"] if "start_due" in products.column_names else pa.nulls(len(products), pa.int64())
+    due = start_due.fill_null(_NO_ORDER).to_numpy()
     active, at = np.arange(len(products)), ends - lengths
     while len(active):
         arrived = due < day[at]
@@ -93,17 +95,31 @@ def daily_ledger(sales_days: DataFrame, last_day: Column) -> DataFrame:
     )
 
 
-def last_positions(sales_days: DataFrame) -> DataFrame:
-    """Per product its totals, and its stock and open order right after its last sale."""
-    return sales_days.groupBy("product_id").agg(
-        F.expr("date_from_unix_date(max(day_no)) AS as_of"),
-        F.expr("max_by(stock, day_no) AS end_stock"),
-        F.expr("sum(sold) AS total_sold"),
-        F.expr("sum(demand - sold) AS total_lost"),
-        F.expr("count_if(reordered) AS n_orders"),
-        F.expr("max_by(if(due_day_no IS NULL, 0, order_size), day_no) AS open_quantity"),
-        F.expr("date_from_unix_date(try_cast(max_by(due_day_no, day_no) AS int)) AS open_due_date"),
+def resume_replay(demand: DataFrame, rules: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per product and day with demand, its position ``before`` that day and ``after`` its sales.
+
+    A position is a product's totals, stock and open order right after a day's sales. ``starts`` has the ``position``
+    from which some products go on; the others begin afresh, and have none before their first day.
+    """
+    # An order whose date is out of range stays open for good.
+    due = f"if(position.open_quantity > 0, coalesce(unix_date(position.open_due_date), {2**31}), NULL)"
+    resumed = {"start_stock": F.coalesce("position.end_stock", "start_stock"), "start_due": F.expr(due)}
+    rules = rules.join(starts, "product_id", "left").withColumns(resumed).drop("position")
+    in_order = Window.partitionBy("product_id").orderBy("day_no")
+    additions = {"total_sold": "sold", "total_lost": "demand - sold", "n_orders": "bigint(reordered)"}
+    after = F.struct(
+        F.expr("date_from_unix_date(day_no) AS as_of"),
+        F.expr("stock AS end_stock"),
+        *(
+            (F.expr(f"sum({added})").over(in_order) + F.expr(f"coalesce(position.{name}, 0)")).alias(name)
+            for name, added in additions.items()
+        ),
+        F.expr("if(due_day_no IS NULL, 0, order_size) AS open_quantity"),
+        F.expr("date_from_unix_date(try_cast(due_day_no AS int)) AS open_due_date"),
     )
+    days = replay_demand(demand, rules).join(starts, "product_id", "left").withColumn("after", after)
+    before = F.coalesce(F.lag("after").over(in_order), "position").alias("before")
+    return days.select("product_id", "day_no", "demand", before, "after", F.isnull("next_day_no").alias("is_last"))
 
 
 def advance_positions(positions: DataFrame, today: Column) -> DataFrame:

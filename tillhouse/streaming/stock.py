@@ -4,34 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.execution import materialize, new_folder
+from tillhouse.execution import local_frame, materialize, new_folder
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.replenishment import advance_positions, last_positions, replay_demand
+from tillhouse.operators.replenishment import advance_positions, resume_replay
 from tillhouse.operators.versions import latest
 from tillhouse.plans.inventory.ledger import daily_demand, reorder_rules
 from tillhouse.sources.store import PARTS_PER_MERGE, TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.inbox import record_new_purchases, replay_archive, start_updating
 
+_POSITION = (
+    "as_of: date, end_stock: bigint, total_sold: bigint, total_lost: bigint, n_orders: bigint, open_quantity: bigint,"
+    " open_due_date: date"
+)
+_SALES_DAYS_SCHEMA = f"product_id bigint, day_no bigint, demand bigint, before struct<{_POSITION}>, version int"
+_END_OF_TIME = 2**31
+
 
 def update_stock(store: TableStore, batch: DataFrame, rules: DataFrame) -> None:
-    """Add the batch's new demand, and replay the products that it concerns.
+    """Add the batch's new demand, and replay each product that it concerns from that product's earliest new day.
 
-    A late purchase changes every day after it, so the state of a product is its ``demand`` per day. Summing
-    that before anything is grouped by product keeps a best-seller's rows from meeting in one task.
-    Only the products concerned gain a new ``version`` of their position.
+    A late purchase changes every day after it. So ``sales_days`` keeps each day's demand along with the position before
+    it, and no earlier day is read again. Summing demand before anything is grouped by product keeps a best-seller's
+    rows from meeting in one task. Only the replayed days and products gain a new ``version``.
     """
     fresh = record_new_purchases(store, batch, "product_id", "day", "quantity")
-    added = store.append("demand", daily_demand(fresh).sortWithinPartitions("product_id"), by="product_id")
-    touched = added.select("product_id").distinct()
-    history = lookup_join(store.matching("demand", "product_id", touched), touched, ["product_id"], "left_semi")
-    demand = history.groupBy("product_id", "day").agg(F.sum("demand").alias("demand"))
-    store.append("positions", last_positions(replay_demand(demand, rules)).withColumn("version", F.lit(store.version)))
+    added = materialize(daily_demand(fresh).selectExpr("product_id", "bigint(unix_date(day)) AS day_no", "demand"))
+    affected = materialize(affected_days(store, added))
+    starts = affected.groupBy("product_id").agg(F.min_by("before", "day_no").alias("position"))
+    days = affected.select(*added.columns).dropna().union(added).withColumn("day", F.expr("date_from_unix_date(day_no)"))
+    demand = days.groupBy("product_id", "day").agg(F.sum("demand").alias("demand"))
+    replayed = materialize(resume_replay(demand, rules, starts)).withColumn("version", F.lit(store.version))
+    store.append("sales_days", replayed.drop("after", "is_last").sortWithinPartitions("day_no"), by="day_no")
+    store.append("positions", replayed.where("is_last").select("product_id", "after.*", "version"))
     if store.version % PARTS_PER_MERGE == PARTS_PER_MERGE - 1:
         store.replace("positions", latest(store["positions"], ["product_id"], "version"))
     store.publish()
 
 
+def affected_days(store: TableStore, added: DataFrame) -> DataFrame:
+    """The stored days of each product from its earliest ``added`` one on, and its position as that before a last day."""
+    first, last = added.agg(F.min("day_no"), F.max("day_no")).first()
+    if first is not None:
+        store.notes["last_day_no"] = max(last, store.notes.get("last_day_no", last))
+    if first is None or "sales_days" not in store:
+        return local_frame(store.spark, [], _SALES_DAYS_SCHEMA)
+    calendar = store.spark.range(first, store.notes["last_day_no"] + 1).toDF("day_no")
+    position = F.struct(*store["positions"].drop("product_id", "version").columns)
+    ends = store["positions"].select("product_id", F.lit(_END_OF_TIME), F.lit(None), position, "version")
+    earliest = materialize(added.groupBy("product_id").agg(F.min("day_no").alias("earliest")))
+    recent = store.matching("sales_days", "day_no", calendar).select(*added.columns, "before", "version")
+    stored = lookup_join(recent.union(ends), earliest, ["product_id"])
+    return latest(stored.where("day_no >= earliest").drop("earliest"), ["product_id", "day_no"], "version")
+
+
 def current_stock(store: TableStore) -> DataFrame:
     """Every product's stock, totals and open order at the end of the last day with any demand."""
     positions = latest(store["positions"], ["product_id"], "version").drop("version")
