@@ -134,7 +134,7 @@ def checkpoint_save(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _surviving_lines(lines: DataFrame) -> DataFrame:
+def surviving_lines(lines: DataFrame) -> DataFrame:
     """The lines of each record's last write; and every invalid line, with its text.
 
     If that write has several parts and one is missing, the history would silently shrink, so that is a ``ValueError``.
@@ -170,7 +170,7 @@ def restore_checkpoint(spark: SparkSession, checkpoints_dir: str, output_dir: st
     """
     folders = CheckpointFolders(spark, checkpoints_dir)
     checkpoint = folders.newest()
-    lines = _surviving_lines(folders.read(checkpoint))
+    lines = surviving_lines(folders.read(checkpoint))
     store = TableStore(spark, output_dir)
     tables = {kind.lower(): typed_records(lines, kind) for kind in RECORD_SCHEMAS}
     invalid = lines.where("problem IS NOT NULL").select("problem", "line_text")
@@ -192,7 +192,11 @@ def unpack_newest_checkpoint(spark: SparkSession, data_dir: str, checkpoints_dir
 
 def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the newest archived checkpoint, restart from it, and count what each record holds."""
-    store = restore_checkpoint(spark, unpack_newest_checkpoint(spark, data_dir), output_dir)
+    return record_contents(restore_checkpoint(spark, unpack_newest_checkpoint(spark, data_dir), output_dir))
+
+
+def record_contents(store: TableStore) -> DataFrame:
+    """One row per restored record, with its main figures and the sizes of its collections."""
 
     def customers(kind: str, preferences: str, density: str) -> DataFrame:
         return store[kind.lower()].selectExpr(
@@ -291,7 +295,7 @@ def export_checkpoint(checkpoint: Checkpoint, lines: DataFrame, output_dir: str
     """
     spark = lines.sparkSession
     output_dir = output_dir or new_folder(spark, "runs")
-    records = _surviving_lines(lines)
+    records = surviving_lines(lines)
     entries = history_entries(typed_histories(records))
     numbered = issue_ids(entries, checkpoint, TableStore(spark, f"{output_dir}/counters"))
 

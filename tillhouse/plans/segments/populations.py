@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import literal_array
 from tillhouse.functions.chance import DEFAULT_SEED, normal, uniform
 from tillhouse.functions.text import age_range, plain_decimal
+from tillhouse.operators.densities import Densities
 from tillhouse.operators.segmentation import SegmentDistributions, compare_shares
 from tillhouse.plans.catalog.preparation import INVOICE_CUSTOMER
 from tillhouse.plans.catalog.price_table import fit_category_densities, harmonize_sources
@@ -82,6 +83,16 @@ def synthetic_shopper_fidelity(spark: SparkSession, data_dir: str, seed: int = D
     return compare_shares(real, synthetic, ["segment_id", *model.categorical, "purchase_tenth"])
 
 
+def draw_stocked_products(densities: Densities, per_category: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """So many new products for every category path, with supply terms, order quantity and opening stock."""
+    products = draw_assortment(densities, "category_path", per_category, seed)
+    terms = {
+        name: mean + deviation * normal(f"{seed}:{name}", "category_path", "product_no")
+        for name, (mean, deviation) in SUPPLY_TERMS.items()
+    }
+    return plan_orders(products.withColumns(terms | {"lead_days": terms["lead_days"].cast("int")}))
+
+
 def synthesize_stocked_assortment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """An assortment as large as the stores', split evenly over the categories, with supply terms and opening stock.
 
@@ -90,9 +101,4 @@ def synthesize_stocked_assortment(spark: SparkSession, data_dir: str, seed: int
     densities = fit_category_densities(harmonize_sources(spark, data_dir))
     n_categories = densities.specs.select("category_path").distinct().count()
     per_category = math.ceil(read_table(spark, data_dir, "store_products").count() / max(n_categories, 1))
-    products = draw_assortment(densities, "category_path", per_category, seed)
-    terms = {
-        name: mean + deviation * normal(f"{seed}:{name}", "category_path", "product_no")
-        for name, (mean, deviation) in SUPPLY_TERMS.items()
-    }
-    return plan_orders(products.withColumns(terms | {"lead_days": terms["lead_days"].cast("int")}))
+    return draw_stocked_products(densities, per_category, seed)
