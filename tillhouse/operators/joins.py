@@ -31,19 +31,26 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """The result of ``lookup_join``, with hot keys divided among tasks by a hash of the columns ``spread_by``.
 
     Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are nearly alike. This counts
     instead, which costs one more pass over the keys of ``rows``. With n shuffle partitions only the n commonest
     keys can hold more than one partition's share, so n counts are collected, and the lookup gains at most n keys.
+    If ``rows`` are costly to compute, the keys can be ``counted`` in the table that they come from.
     """
     # Equal numbers hash alike only if they have the same type.
     numbers = {column.name: column.dataType for column in rows.schema if isinstance(column.dataType, NumericType)}
     key_hash = F.xxhash64(*(F.col(key).try_cast(numbers[key]) if key in numbers else key for key in keys))
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").take(n_partitions)
+    counts = (counted or rows).groupBy(key_hash.alias("key")).count()
+    commonest = counts.orderBy(F.desc("count"), "key").take(n_partitions)
     share = max(sum(count for _, count in commonest) / n_partitions, MIN_ROWS_PER_SALT)
     hot = {key: math.ceil(count / share) for key, count in commonest if count > share}
     if not hot:

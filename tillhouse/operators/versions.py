@@ -11,6 +11,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import union_all
 
+# The keys of a batch with at most this many rows are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+class Touched:
+    """Tells the stored rows that a batch may change from the others, without shuffling them.
+
+    If the batch is counted to be too large for a broadcast, all rows count as touched.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._is_small = batch.count() <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(batch.select(*keys).toDF(*(f"_touched_{key}" for key in keys)))
+        self._equal = [F.col(key).eqNullSafe(F.col(f"_touched_{key}")) for key in keys]
+
+    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may change, and those that can't."""
+        if not self._is_small:
+            return stored, stored.limit(0)
+        return stored.join(self._keys, self._equal, "semi"), stored.join(self._keys, self._equal, "anti")
+
 
 def _first(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -31,18 +52,24 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], orde
     """The stored table after a batch: new keys are inserted, known ones overwritten as whole rows.
 
     The batch's ``order`` column turns into ``created_at`` and ``updated_at``. The newest version wins
-    whichever side holds it, so batches may be repeated, regrouped or applied out of order.
+    whichever side holds it, so batches may be repeated, regrouped or applied out of order. Stored rows that a small
+    batch leaves alone pass through without a shuffle.
     """
     versions = batch.withColumn("created_at", F.col(order)).withColumnRenamed(order, "updated_at")
-    if stored is not None:
-        versions = versions.unionByName(stored)
     values = F.struct(*(name for name in batch.columns if name not in (*keys, order)))
-    merged = versions.groupBy(*keys).agg(
-        F.max_by(values, "updated_at").alias("newest"),
-        F.min("created_at").alias("created_at"),
-        F.max("updated_at").alias("updated_at"),
-    )
-    return merged.select(*keys, "newest.*", "created_at", "updated_at")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*keys).agg(
+            F.max_by(values, "updated_at").alias("newest"),
+            F.min("created_at").alias("created_at"),
+            F.max("updated_at").alias("updated_at"),
+        )
+        return newest.select(*keys, "newest.*", "created_at", "updated_at")
+
+    if stored is None:
+        return merged(versions)
+    touched, untouched = Touched(batch, keys).split(stored)
+    return merged(versions.unionByName(touched)).unionByName(untouched)
 
 
 def unseen(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: str = "run_at") -> DataFrame:

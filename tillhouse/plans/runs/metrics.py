@@ -13,7 +13,7 @@ from tillhouse.operators.calendar import fill_missing_days, running_total, step_
 from tillhouse.plans.inventory.ledger import stockout_days
 from tillhouse.plans.runs.export import folders_for
 from tillhouse.plans.runs.views import CUSTOMER_KEY, dated_purchases, list_deliveries
-from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.run_folders import RunFolders
 from tillhouse.sources.tables import (
     BIGINT,
@@ -36,6 +36,8 @@ METRICS_FILE_SCHEMA = columns(
     Total_Daily_Purchase=DOUBLE,
     **dict.fromkeys(METRICS_COUNTS, BIGINT),
 )
+# The two kinds of metrics file: the sales that a day's runs delivered, and all days so far with counts and stock-outs.
+SALES_FILE, COMPLETE_FILE = "metrics", "allmetrics"
 ENTITY_FILES = ("cust1", "cust2", "products")
 
 
@@ -90,7 +92,7 @@ def daily_metrics_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def export_metrics_files(transactions: DataFrame, folders: RunFolders) -> None:
-    """Give each run folder that lacks one a metrics file about the purchases first delivered that day.
+    """Give each run folder a metrics file about the purchases first delivered that day, as of its last run.
 
     A day that brought only redeliveries gets a file with just the header.
     """
@@ -105,28 +107,20 @@ def export_metrics_files(transactions: DataFrame, folders: RunFolders) -> None:
         .withColumn("day", folder_day("day"))
         .withColumnRenamed("day", "Current Date")
     )
-    run_ids = {
-        delivery.folder_day: delivery.run_id
-        for delivery in list_deliveries({"transactions": transactions})
-        if not folders.outputs("metrics", delivery.folder_day)
-    }
-    folders.add("metrics", lines.where(folder_day("run_day").isin(list(run_ids))), run_ids)
+    run_ids = {delivery.folder_day: delivery.run_id for delivery in list_deliveries({"transactions": transactions})}
+    folders.restate(SALES_FILE, lines, run_ids)
 
 
 def publish_metrics(report: DataFrame, stockouts: DataFrame, folders: RunFolders, run_day: str, run_id: str) -> None:
-    """Store the daily metrics, with each day's ``stockout_count`` if known, as one file, unless the folder has one."""
-    if folders.outputs("metrics", run_day):
-        return
+    """Store the daily metrics, with each day's ``stockout_count`` if known, as one file, unless this run has one."""
     lines = report.join(stockouts.select("day", "stockout_count"), "day", "left").repartition(1)
     dated = lines.withColumns({"day": folder_day("day"), "run_day": purchase_date(F.lit(run_day))})
     headed = dated.withColumnsRenamed({"day": "Current Date", "daily_sales": "Total_Daily_Purchase"})
-    folders.add("metrics", headed.sortWithinPartitions("run_day", "step"), {run_day: run_id})
+    folders.restate(COMPLETE_FILE, headed.sortWithinPartitions("run_day", "step"), {run_day: run_id})
 
 
-def _chart_series(spark: SparkSession, runs_dir: str) -> DataFrame:
-    folders = RunFolders(spark, runs_dir)
-    newest = next(([day] for day in reversed(folders.days()) if folders.outputs("metrics", day)), [])
-    lines = folders.read("metrics", METRICS_FILE_SCHEMA, newest).fillna(0)
+def _chart_series(spark: SparkSession, runs_dir: str, kind: str) -> DataFrame:
+    lines = read_csv(spark, RunFolders(spark, runs_dir).newest_output(kind), METRICS_FILE_SCHEMA).fillna(0)
     return lines.withColumn("day", purchase_date("Current Date")).select(
         step_number().alias("step"),
         "day",
@@ -145,12 +139,13 @@ def read_metrics_feed(spark: SparkSession, runs_dir: str, since: int = 0) -> Dat
 
     Every row also tells how many steps the file has and its last day, from which the next run continues.
     """
-    return _chart_series(spark, runs_dir).drop(*METRICS_COUNTS, "stockout_rate").where(F.col("step") > since)
+    series = _chart_series(spark, runs_dir, SALES_FILE)
+    return series.drop(*METRICS_COUNTS, "stockout_rate").where(F.col("step") > since)
 
 
 def read_stockout_feed(spark: SparkSession, runs_dir: str) -> DataFrame:
-    """The newest metrics file as a chart series with head counts and stock-outs, missing figures as 0."""
-    series = _chart_series(spark, runs_dir).drop("total_steps")
+    """The newest complete metrics file as a chart series with head counts and stock-outs, missing figures as 0."""
+    series = _chart_series(spark, runs_dir, COMPLETE_FILE).drop("total_steps")
     return series.select("day", *series.drop("day").columns)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import concurrently, local_frame, union_all
 from tillhouse.functions.dates import purchase_date
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.versions import earliest, highest_key, unseen, upsert
+from tillhouse.operators.versions import Touched, earliest, highest_key, unseen, upsert
 from tillhouse.plans.runs.export import unpack_newest_day
 from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, select_deliveries
 from tillhouse.sources.run_folders import RunFolders
@@ -70,8 +70,8 @@ def with_customer_key(lookup: DataFrame) -> DataFrame:
     )
 
 
-def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame) -> DataFrame:
-    """The lookup for the current customer tables.
+def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """The lookup for the current customer tables, in which only the customers ``listed``, if given, have changed.
 
     Known customers keep their ``customer_id`` and get their current segment and run. New ones are numbered
     on from the highest id, in the order in which they first appeared.
@@ -84,10 +84,12 @@ def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame)
     if lookup is None:
         numbered = number_rows(customers, arrival, "customer_id")
     else:
-        ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
+        touched = Touched(listed or customers, CUSTOMER_KEY)
+        (customers, _), (known, untouched) = touched.split(customers), touched.split(with_customer_key(lookup))
+        matched = customers.join(known.select(*CUSTOMER_KEY, "customer_id"), CUSTOMER_KEY, "left")
         first_free = highest_key(lookup, "customer_id") + 1
-        newcomers = number_rows(customers.join(ids, CUSTOMER_KEY, "left_anti"), arrival, "customer_id", first_free)
-        numbered = customers.join(ids, CUSTOMER_KEY).unionByName(newcomers)
+        newcomers = number_rows(matched.where("customer_id IS NULL"), arrival, "customer_id", first_free)
+        numbered = union_all([untouched, matched.where("customer_id IS NOT NULL"), newcomers])
     return numbered.selectExpr(
         "customer_id",
         "if(cust_type = 'Cust1', unique_id, NULL) AS cust1_id",
@@ -101,18 +103,25 @@ def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame)
 def register_customers(store: TableStore, batch: Runs) -> None:
     """Merge the batch's customers and bring ``customers_lookup`` up to date with them."""
     merge_customers(store, batch)
-    store.replace("customers_lookup", extend_lookup(store.get("customers_lookup"), store["cust1"], store["cust2"]))
+    listed = union_all(
+        batch.get(file, store[file].limit(0)).selectExpr(f"'{kind}' AS cust_type", "unique_id")
+        for file, kind in CUSTOMER_TYPES.items()
+    )
+    lookup = extend_lookup(store.get("customers_lookup"), store["cust1"], store["cust2"], listed)
+    store.replace("customers_lookup", lookup)
 
 
 def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame, in_run_order: bool) -> DataFrame:
-    """Transactions with their ``customer_id`` and typed date, and the ``reason`` to reject them, if any.
+    """Each delivery of a transaction once, with its ``customer_id``, typed date and any ``reason`` to reject it.
 
     With ``in_run_order`` a row may only refer to what its own or an earlier run delivered. That lets one load
     take many runs with the same outcome as loading them one by one.
     """
     customers = with_customer_key(lookup).selectExpr(*CUSTOMER_KEY, "customer_id", "created_at AS customer_since")
     stocked = products.selectExpr("product_id", "created_at AS product_since")
-    resolved = lookup_join(lookup_join(rows, customers, CUSTOMER_KEY, "left"), stocked, ["product_id"], "left")
+    resolved = earliest(rows, ["transaction_id", "run_at"])
+    for known, keys in ((customers, CUSTOMER_KEY), (stocked, ["product_id"])):
+        resolved = salted_join(resolved, known, keys, ["transaction_id"], "left", counted=rows)
 
     def missing(since: str) -> Column:
         return F.col(since).isNull() | (F.col(since) > F.col("run_at")) if in_run_order else F.col(since).isNull()
@@ -149,9 +158,7 @@ def append_transactions(store: TableStore, batch: Runs, in_run_order: bool, revi
     rows = _delivered(store, batch, "transactions")
     if rows is None:
         return 0
-    # Copies of one row compress too well to be recognized as a hot key, so they go before the joins.
-    once = earliest(rows, ["transaction_id", "run_at"])
-    screened = screen_transactions(once, store["customers_lookup"], store["products"], in_run_order)
+    screened = screen_transactions(rows, store["customers_lookup"], store["products"], in_run_order)
     # Accepted rows compete for their id. Rejected rows are kept once per delivery.
     rejected_at = F.expr("if(reason IS NULL, NULL, created_at)")
     taken = store.matching("transactions", "transaction_id", rows)

@@ -9,6 +9,7 @@ history continues over ``n_parts`` lines of the same record, which share a ``wri
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -93,11 +94,14 @@ class Checkpoint:
 
 def _with_record(lines: DataFrame) -> DataFrame:
     """Add the variant ``record``: the line's JSON value, or null if the line is anything but one whole value."""
-    # The parser stops after the first value. Inside brackets, whatever follows that value is noticed.
-    parsed = computed_once(lines, "_values", F.expr("try_parse_json('[' || line_text || ']')"))
-    refused = F.expr("if(_values IS NULL, '[' || line_text || ']', NULL)")
+    # The parser stops after the first value. As the first element of a list, a line must be exactly one value for an
+    # unguessable second element to arrive in its place.
+    seal = uuid.uuid4().hex
+    sealed = F.concat(F.lit("["), "line_text", F.lit(f',"{seal}"]'))
+    parsed = computed_once(lines, "_values", F.try_parse_json(sealed))
+    refused = F.when(F.col("_values").isNull(), sealed)
     parsed = parsed.withColumn("_values", F.coalesce("_values", F.arrow_udf(_parse_again, VariantType())(refused)))
-    only = F.expr("if(try_variant_get(_values, '$[1]') IS NULL, try_variant_get(_values, '$[0]'), NULL)")
+    only = F.expr(f"if(try_variant_get(_values, '$[1]', 'string') = '{seal}', try_variant_get(_values, '$[0]'), NULL)")
     return computed_once(parsed, "record", only).drop("_values")
 
 

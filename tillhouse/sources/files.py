@@ -32,8 +32,12 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._hadoop_path)
 
+    def modified_at(self) -> float:
+        """When it was last written to, in seconds since 1970."""
+        return self._system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+
     def age_seconds(self) -> float:
-        return time.time() - self._system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+        return time.time() - self.modified_at()
 
     def mean_file_bytes(self) -> float:
         """The size of this file, or the mean size of the files in this folder."""

@@ -2,16 +2,18 @@
 
     <root>/run_time=YYYYMMDD/id=<run id>_<table>.csv
 
-An output is one CSV file or a folder of them. A table's rows for the day are those of all its outputs.
+An output is one CSV file or a folder of them. A table's rows for the day are those of all its outputs,
+unless each run restates the whole table, as with metrics: then they are those of the newest output.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import folder_day
 from tillhouse.sources.csv_files import csv_writer, read_csv
 from tillhouse.sources.files import Location, write_in_places
 
@@ -53,9 +55,35 @@ class RunFolders:
                     earlier.move_to(output)
             return output
 
+        self._write(table, rows, run_ids, place, lambda day: bool(self.outputs(table, day)))
+
+    def restate(self, table: str, rows: DataFrame, run_ids: Mapping[str, str]) -> None:
+        """Give each day in ``run_ids`` a complete output of that run, unless it has one. Earlier outputs stay apart."""
+
+        def place(run_day: str) -> Location:
+            day = run_day.replace("-", "")
+            return self._output(table, day, run_ids[day])
+
+        pending = {day: run_id for day, run_id in run_ids.items() if not place(day).exists()}
+        wanted = rows.where(folder_day("run_day").isin(list(pending)))
+        self._write(table, wanted, pending, place, lambda day: place(day).exists())
+
+    def newest_output(self, table: str) -> list[str]:
+        """The output that was written last in the newest folder with this table; none if no folder has it."""
+        outputs = next(filter(None, (self.outputs(table, day) for day in reversed(self.days()))), [])
+        return sorted(outputs, key=lambda path: Location(self.spark, path).modified_at())[-1:]
+
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        run_ids: Mapping[str, str],
+        place: Callable[[str], Location],
+        has_output: Callable[[str], bool],
+    ) -> None:
         write_in_places(csv_writer(rows), self.root, "run_day", place)
         for day, run_id in run_ids.items():
-            if not self.outputs(table, day):
+            if not has_output(day):
                 csv_writer(rows.drop("run_day").limit(0)).save(self._output(table, day, run_id).path)
 
     def _output(self, table: str, day: str, run_id: str) -> Location:
