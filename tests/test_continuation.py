@@ -71,7 +71,7 @@ def test_requests_follow_each_customers_maps_densities_and_history(spark, tmp_pa
     assert ks_distance(quantiles) < 0.06
 
 
-def test_shards_never_oversell_and_nobody_is_turned_away_while_there_is_stock(spark):
+def test_queues_never_oversell_and_nobody_is_turned_away_while_there_is_stock(spark):
     products = spark.range(40).selectExpr("id AS product_id", "1D AS unit_price", "if(id < 20, 2, 1000) AS stock")
     pairs = [("scarce", product) for product in range(20)] + [("ample", product) for product in range(15, 40)]
     requests = spark.range(3000).selectExpr(
@@ -82,7 +82,7 @@ def test_shards_never_oversell_and_nobody_is_turned_away_while_there_is_stock(sp
         "9D AS budget",
     )
     shelves = local_frame(spark, pairs, "label string, product_id bigint")
-    served = serve_requests(requests, shelves, products, seed=1, products_per_shard=14).toPandas()
+    served = serve_requests(requests, shelves, products, seed=1).toPandas()
     sold, ample = served.groupby("product_id").quantity.sum(), served[served.request_no >= 500]
     assert served.request_no.is_unique
     assert (len(ample), (served.wave == 0).sum()) == (2500, 2)

@@ -1,119 +1,80 @@
 """Serving a day's requests from limited stock, where one product may stand on the shelves of several labels.
 
-The order of service is free, and is chosen so that tasks never compete for stock. Each product belongs to one
-shard. All first choices are served in a first wave; in later waves, each request that still waits goes to a shard
-with a chance proportional to that shard's products in stock under its label, and picks among them.
+The order of service is free, and is chosen so that every product serves its own queue. First choices are served in a
+first wave. In each later wave the requests that still wait pick uniformly among their label's products in stock. One
+whose pick sells out before its turn waits for the next wave, so those who are served have picked uniformly among what
+was in stock at their turn. No task ever holds a label's products or requests.
 """
 
-import math
-import random
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.execution import materialize, union_all
-from tillhouse.functions.chance import Seed, weighted_key
+from tillhouse.functions.chance import Seed, uniform
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.sampling import draw_weighted
 
 # The share of customers who leave rather than take a second choice.
 LEAVING_CHANCE = 0.2
 # A purchase that exceeds the budget by more than this shrinks to one unit.
 BUDGET_SLACK = 5.0
-PRODUCTS_PER_SHARD = 20_000
 
-_DECISIONS = "request_no bigint, position bigint, product_id bigint, unit_price double, quantity bigint"
 
-
-def serve_requests(
-    requests: DataFrame,
-    shelves: DataFrame,
-    products: DataFrame,
-    seed: Seed,
-    products_per_shard: int = PRODUCTS_PER_SHARD,
-) -> DataFrame:
+def serve_requests(requests: DataFrame, shelves: DataFrame, products: DataFrame, seed: Seed) -> DataFrame:
     """What each request that finds something in stock buys, and when: by ``wave``, then ``position``.
 
     ``requests`` have a distinct ``request_no``, ``label``, ``first_choice``, ``wanted_quantity`` and ``budget``.
     ``shelves`` pair labels with a ``product_id``, and ``products`` have ``unit_price`` and ``stock``. Wave 0 holds the
     first choices. ``product_id``, ``unit_price`` and ``quantity`` are null for a customer who leaves.
     """
-    n_products, most_stock = products.agg(F.count("*"), F.max("stock")).first()
-    n_shards = max(1, math.ceil(n_products / products_per_shard))
-    products = products.select("product_id", "unit_price", "stock")
-    products = products.withColumn("shard", F.pmod(F.xxhash64("product_id"), F.lit(n_shards)))
-    asking = requests.select("request_no", "label", "first_choice", "wanted_quantity", "budget")
-    asking = asking.withColumn("ticket", F.xxhash64(F.lit(f"{seed}:turn"), "request_no"))
-
-    # Every buyer takes a unit at least, so the rest of a best-seller's queue need not reach its shard.
-    queued = top_per_group(asking, ["first_choice"], ["ticket", "request_no"], max(most_stock or 0, 1))
-    queued = queued.withColumns(
-        {"label": F.col("first_choice").cast("string"), "shard": F.pmod(F.xxhash64("first_choice"), F.lit(n_shards))}
-    )
-    decided = _wave(0, queued, products.withColumn("label", F.col("product_id").cast("string")))
-    # A request is left waiting only by a shard that has run out of its label, and never returns to that shard.
-    for number in range(1, n_shards + 1):
-        sold = decided.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
-        left = products.join(sold, "product_id", "left").withColumn("stock", F.expr("stock - coalesce(sold, 0)"))
-        offers = shelves.join(left.where("stock > 0").drop("sold"), "product_id")
-        stocked = offers.groupBy("label", F.col("shard").alias("key")).agg(F.count("*").alias("value"))
-        routes = stocked.groupBy("label").agg(F.collect_list(F.struct("key", "value")).alias("shard"))
-        waiting = lookup_join(asking.join(decided, "request_no", "anti"), routes, ["label"])
-        routed = waiting.withColumn("shard", weighted_key("shard", f"{seed}:wave{number}", "request_no"))
-        served = _wave(number, routed, offers)
-        decided = decided.union(served)
-        if number < n_shards and served.isEmpty():
-            break
-    return decided
-
-
-def _wave(number: int, requests: DataFrame, offers: DataFrame) -> DataFrame:
-    rows = union_all([requests, offers]).repartition("shard")
-    in_order = rows.sortWithinPartitions("shard", "ticket", "request_no", "product_id")
-    decided = in_order.mapInArrow(partial(_serve_in_turn, LEAVING_CHANCE if number else 0.0), _DECISIONS)
-    return materialize(decided.withColumn("wave", F.lit(number)))
-
-
-def _serve_in_turn(leaving_chance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads each shard's offers and then its requests. Only one shard's offers are held at a time."""
-    shard = None
+    stocked = products.select("product_id", "unit_price", "stock").where("stock > 0")
+    # Every buyer takes a unit at least and few leave, so the rest of a best-seller's queue would find nothing.
+    longest_queue = min(2 * (stocked.agg(F.max("stock")).first()[0] or 0) + 64, 2**31 - 1)
+    waiting = requests.select("request_no", "label", "first_choice", "wanted_quantity", "budget")
+    waiting = materialize(waiting.withColumn("position", F.xxhash64(F.lit(f"{seed}:turn"), "request_no")))
+    picks = waiting.withColumns({"product_id": F.col("first_choice"), "leaves": F.lit(False)})
+    waves, left = [], stocked
+    while True:
+        waves.append(_serve_queues(picks, left, longest_queue).withColumn("wave", F.lit(len(waves))))
+        sold = union_all(waves).groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+        left = stocked.join(sold, "product_id", "left").withColumn("stock", F.expr("stock - coalesce(sold, 0)"))
+        left = left.where("stock > 0").drop("sold")
+        offers = shelves.join(left, "product_id", "semi")
+        unserved = waiting.join(waves[-1], "request_no", "anti")
+        waiting = materialize(lookup_join(unserved, offers.select("label").distinct(), ["label"], "left_semi"))
+        if waiting.isEmpty():
+            return union_all(waves)
+        options, draw = offers.withColumn("weight", F.lit(1)), f"{seed}:wave{len(waves)}"
+        picks = draw_weighted(waiting, options, ["label"], "product_id", ["request_no"], draw)
+        picks = picks.withColumn("leaves", uniform(f"{seed}:leaves", "request_no") < LEAVING_CHANCE)
+
+
+def _serve_queues(picks: DataFrame, products: DataFrame, longest_queue: int) -> DataFrame:
+    """The requests whose picked product is still in stock at their turn."""
+    order = ["position", "request_no"]
+    queues = top_per_group(picks, ["product_id"], order, longest_queue).join(products, "product_id")
+    in_turn = queues.repartition("product_id").sortWithinPartitions("product_id", *order)
+    columns = "request_no bigint, position bigint, product_id bigint, unit_price double, quantity bigint"
+    served = in_turn.mapInArrow(_hand_out, columns)
+    purchase = {name: F.when(F.col("quantity") > 0, F.col(name)) for name in ("product_id", "unit_price", "quantity")}
+    return materialize(served.withColumns(purchase))
+
+
+def _hand_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts each product's stock down along its queue. A customer who leaves takes 0."""
+    current = left = None
     for batch in batches:
-        decisions = []
-        for row in batch.to_pylist():
-            if row["shard"] != shard:
-                shard, shelves, stock, prices, position = row["shard"], defaultdict(list), {}, {}, 0
-            if row["request_no"] is None:
-                shelves[row["label"]].append(row["product_id"])
-                stock[row["product_id"]], prices[row["product_id"]] = row["stock"], row["unit_price"]
-                continue
-            chance, position = random.Random(row["ticket"]), position + 1
-            product = _pick_in_stock(shelves[row["label"]], stock, chance)
-            if product is None:
-                continue
-            if chance.random() < leaving_chance:
-                decisions.append((row["request_no"], position, None, None, None))
-                continue
-            quantity = min(row["wanted_quantity"], stock[product])
-            if quantity * prices[product] > row["budget"] + BUDGET_SLACK:
-                quantity = 1
-            stock[product] -= quantity
-            decisions.append((row["request_no"], position, product, prices[product], quantity))
-        if decisions:
-            names = [field.split()[0] for field in _DECISIONS.split(", ")]
-            types = [pa.float64() if name == "unit_price" else pa.int64() for name in names]
-            yield pa.record_batch(list(map(pa.array, zip(*decisions, strict=True), types)), names)
-
-
-def _pick_in_stock(shelf: list[int], stock: dict[int, int], chance: random.Random) -> int | None:
-    """A uniform pick among the shelf's products in stock. Sold-out ones leave the shelf when they are met."""
-    while shelf:
-        place = chance.randrange(len(shelf))
-        if stock[shelf[place]] > 0:
-            return shelf[place]
-        shelf[place] = shelf[-1]
-        shelf.pop()
-    return None
+        facts = batch.select(["product_id", "unit_price", "stock", "wanted_quantity", "budget", "leaves"])
+        quantities = []
+        for product, price, stock, wanted, budget, leaves in zip(*facts.to_pydict().values(), strict=True):
+            if product != current:
+                current, left = product, stock
+            taken = 0 if leaves else 1 if min(wanted, left) * price > budget + BUDGET_SLACK else min(wanted, left)
+            quantities.append(taken if left > 0 else None)
+            left = max(left - taken, 0)
+        described = batch.select(["request_no", "position", "product_id", "unit_price"])
+        yield described.append_column("quantity", pa.array(quantities, pa.int64())).drop_null()
