@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
+from tests.llm.spark_hashes import bigint, murmur3, xxhash64
 from tests.support import tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm.imatch import SUBSET_SHARES, build_lexicon, fingerprint_text, fingerprint_texts, likeness
@@ -33,6 +34,29 @@ def test_texts_share_their_first_hash_exactly_if_they_share_their_terms_in_the_b
     assert tuples(fingerprint_texts(documents(spark, TEXTS), lexicon, broadcast_terms=400)) == prints
 
 
+def test_every_subset_hash_and_likeness_equals_plain_python(spark, lexicon):
+    frequencies = Counter(term for text in TEXTS for term in set(re.findall(r"\w+", text)))
+    in_order = sorted(frequencies, key=lambda term: (-frequencies[term], xxhash64([term.encode()])))
+    band = {term for term, count in frequencies.items() if 0.3 <= math.log(300 / count, 300) <= 0.9}
+    ranks = {term: rank for rank, term in enumerate(in_order, 1) if term in band}
+    subsets = [set(ranks.values())]
+    for number, share in enumerate(SUBSET_SHARES):
+        draws = {rank: murmur3([bigint(rank), bigint(number)[:4]]) + 2**31 for rank in subsets[0]}
+        subsets.append({rank for rank, draw in draws.items() if draw <= share * (2**32 - 1)})
+
+    def fingerprint(text):
+        own = {ranks.get(term) for term in re.findall(r"\w+", text)}
+        return [xxhash64(map(bigint, sorted(own & subset))) if own & subset else None for subset in subsets]
+
+    texts = [TEXTS[0][cut:] + TEXTS[1][:cut] for cut in range(0, 1500, 50)]
+    original, expected = fingerprint(texts[0]), []
+    for doc_id, parts in enumerate(map(fingerprint, texts)):
+        verdicts = [ours == theirs for ours, theirs in zip(parts, original, strict=True) if ours or theirs]
+        expected.append((doc_id, parts, sum(verdicts) / len(verdicts)))
+    prints = fingerprint_texts(documents(spark, texts), lexicon)
+    assert tuples(prints.withColumn("likeness", likeness("fingerprint", F.lit(original)))) == expected
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     def versions(seed: int) -> list[str]:
         words, others = TEXTS[seed].split(), TEXTS[seed + 50].split()

@@ -39,7 +39,7 @@ LAYOUTS = {
     "two regions": f"<div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div><div>{LINKS}</div>"
     f"<div><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",
     "a tag among the classes": f"<div>{LINKS}</div><article class='post tag-social'>{PLAIN_ARTICLE}</article>",
-    "a wrapper with a sidebar": f"<div class='content has-sidebar'>{PLAIN_ARTICLE}<p class=sidebar>{prose(4, 80)}</div>",
+    "a named wrapper": f"<div class='content has-sidebar'>{PLAIN_ARTICLE}<p class=sidebar>{prose(4, 80)}</div>",
     "a form without a main title": f"<div>{prose(4, 20)}</div><form>{LINKS}<div>{PLAIN_ARTICLE}</div></form>",
     "the body in a widget": f"{LINKS}<div><h1>{BLOCKS[0]}</h1><div class=widget-container>{BODY}</div></div>",
     "a widget per paragraph": ARTICLE.replace("<p>", "<div class=widget><p>").replace("</p>", "</div>"),
@@ -113,7 +113,8 @@ def test_densities_and_winners_equal_a_plain_recursive_version(seed):
 def test_density_alone_finds_the_sample_articles(larger_sample_dir):
     pages = pq.read_table(f"{larger_sample_dir}/pages.parquet")["html"].to_pylist()
     stripped = [re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
-    assert sum(main_text(bare) == main_text(page) for bare, page in zip(stripped, pages, strict=True)) >= 0.98 * len(pages)
+    n_same = sum(main_text(bare) == main_text(page) for bare, page in zip(stripped, pages, strict=True))
+    assert n_same >= 0.98 * len(pages)
 
 
 def test_density_follows_the_published_formula_and_falls_with_links():

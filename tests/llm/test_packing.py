@@ -66,6 +66,13 @@ def test_sequences_give_back_the_pieces_of_odd_rows_from_many_shards(odd):
     assert found == expected
 
 
+def test_many_shards_stay_near_the_fewest_sequences(spark):
+    lengths = spark.range(400_000).selectExpr("bigint(1 + 2047 * pow(pmod(xxhash64(id), 1000) / 999, 3)) AS length")
+    packed = pack_pieces(lengths).selectExpr("count(DISTINCT sequence_id)", "sum(length) / 2048")
+    n_sequences, lower_bound = packed.first()
+    assert n_sequences <= 1.005 * lower_bound
+
+
 def test_a_piece_that_fits_nowhere_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.range(6).toDF("length"), capacity=4)

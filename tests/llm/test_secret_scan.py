@@ -76,6 +76,11 @@ def test_redaction_hides_every_secret_and_nothing_else(spark):
     assert find_secrets(redacted).where("size(findings) > 0").isEmpty()
 
 
+def test_a_text_of_many_megabytes_is_redacted_whole(spark):
+    gaps = [" é😀 words\n" * (number % 700 + 1) for number in range(3000)]
+    assert tuples(redact_secrets(documents(spark, [HEX.join(gaps) + HEX]))) == [(0, "[SECRET]".join([*gaps, ""]))]
+
+
 def test_clean_odd_rows_pass_unchanged_and_without_python(odd):
     redacted = redact_secrets(odd)
     assert_same_table(redacted.drop("odd.name"), odd.drop("odd.name"))

@@ -41,14 +41,16 @@ def test_four_grades_are_told_apart_on_unseen_texts_and_odd_rows_are_harmless(sp
     assert tuples(score_toxicity(odd, model), "grade", "prediction") == [(0, "mine")] * len(ODD_ROWS)
 
     for row in unseen.head(12).itertuples():
-        latent = sum(value * weight for value, weight in zip(feature_values(row.text, model.features), model.weights, strict=True))
+        values = feature_values(row.text, model.features)
+        latent = sum(value * weight for value, weight in zip(values, model.weights, strict=True))
         at_most = [0, *(1 / (1 + math.exp(latent - threshold)) for threshold in model.thresholds), 1]
         expected = sum(grade * (at_most[rank + 1] - at_most[rank]) for rank, grade in enumerate(model.grades))
         assert row.severity == pytest.approx(expected, abs=1e-5)
 
     settings = ['"{}"', "“{}”", "—{}…", "\N{NO-BREAK SPACE}{}", "😀{}😀", "❤\N{VARIATION SELECTOR-16}{}"]
     texts = [prose(0, 80) + f" {setting.format(word)}" * 3 for setting in settings for word in ("xöthrak", "XÖTHRAK")]
-    assert [grade for grade, _ in set(tuples(score_toxicity(documents(spark, texts), model), "grade", "severity"))] == [3]
+    verdicts = set(tuples(score_toxicity(documents(spark, texts), model), "grade", "severity"))
+    assert [grade for grade, _ in verdicts] == [3]
 
 
 def test_an_insult_is_found_in_the_middle_of_text_without_spaces(spark):
@@ -56,7 +58,8 @@ def test_an_insult_is_found_in_the_middle_of_text_without_spaces(spark):
         characters = [chr(0x4E00 + code) for code in random.Random(doc_id).choices(range(150), k=200)]
         return "".join([*characters[:100], "丁七万" * (doc_id % 2), *characters[100:]])
 
-    corpus, flags = documents(spark, map(text, range(400))), local_frame(spark, [(n, n % 2) for n in range(200)], GRADES)
+    corpus = documents(spark, map(text, range(400)))
+    flags = local_frame(spark, [(n, n % 2) for n in range(200)], GRADES)
     unseen = score_toxicity(corpus.where("doc_id >= 200"), train_severity_model(corpus, flags)).toPandas()
     assert ((unseen.grade > 0) == unseen.doc_id % 2).mean() >= 0.98
 

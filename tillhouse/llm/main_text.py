@@ -115,8 +115,8 @@ class _Selection:
 
     def _heart(self) -> int:
         """The article that the best element is in, or else its nearest container that is more than a section."""
-        tags = self.page.tags
-        container = next(e for e in self.path if tags[e] in CONTAINERS and (tags[e] != "section" or not self.page.parents[e]))
+        tags, parents = self.page.tags, self.page.parents
+        container = next(e for e in self.path if tags[e] in CONTAINERS and (tags[e] != "section" or not parents[e]))
         return next((element for element in self.path if tags[element] == "article"), container)
 
     def _companions(self, heart: int) -> set[int]:
@@ -124,7 +124,8 @@ class _Selection:
         page, parent = self.page, self.page.parents[heart]
         titles = [e for e in range(heart) if page.tags[e] == "h1" and not self.dropped[e]]
         siblings = [e for e in self.densities.elements[1:] if page.parents[e] == parent]
-        alike = {e for e in siblings if (page.tags[e], page.attributes[e]) == (page.tags[heart], page.attributes[heart])}
+        markup = page.tags[heart], page.attributes[heart]
+        alike = {e for e in siblings if (page.tags[e], page.attributes[e]) == markup}
         return alike.union(titles[-1:], (e for e in siblings if not heart or page.tags[e] in _PROSE_TAGS | {"section"}))
 
     def _is_prose(self, element: int) -> bool:
@@ -134,8 +135,8 @@ class _Selection:
 
     def _is_noise(self, element: int) -> bool:
         """Whether an element is mostly links, or less trusted than the best one."""
-        densities, parent = self.densities, self.page.parents[element]
+        densities, tag, parent = self.densities, self.page.tags[element], self.page.parents[element]
         # A cell full of links is a menu in a table that lays out the page, and a value in any other.
-        holds_links = self.page.tags[element] in _LINK_HOLDERS and (self.page.tags[element] != "td" or self.paragraphs[parent] > 0)
+        holds_links = tag in _LINK_HOLDERS and (tag != "td" or self.paragraphs[parent] > 0)
         is_link_list = holds_links and densities.links[element] > densities.prose[element]
         return is_link_list or densities.trust[element] < densities.trust[self.path[0]]

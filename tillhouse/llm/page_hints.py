@@ -36,7 +36,8 @@ _HIDDEN = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _COMMENTS_HEADING = re.compile(
-    r"((reader|user)s? )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)", re.IGNORECASE
+    r"((reader|user)s? )?comments( \(\d+\))?|\d+ (comments?|repl(y|ies)|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
 )
 _BYLINE = re.compile(r"\b(said|says|wrote|ago)\W*$", re.IGNORECASE)
 
@@ -74,11 +75,12 @@ def _excluded_by_tag(page: Page, titles: list[float]) -> list[bool]:
 
 
 def _outside_the_declared_article(page: Page, titles: list[float], excluded: list[bool]) -> list[bool]:
-    """Whether an element is neither in nor around an ``<article>`` with the title, or else ``<main>``, if there is one."""
+    """Whether an element is neither in nor around the ``<article>`` with the title, or else ``<main>``, if any."""
     for wanted in ("article", "main"):
         declared = [tag == wanted and titles[e] > 0 and not excluded[e] for e, tag in enumerate(page.tags)]
         if any(declared):
-            return [not (inside or around) for inside, around in zip(page.inherited(declared), page.totals(declared), strict=True)]
+            places = zip(page.inherited(declared), page.totals(declared), strict=True)
+            return [not (inside or around) for inside, around in places]
     return [False] * len(page.tags)
 
 

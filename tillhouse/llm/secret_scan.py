@@ -56,6 +56,8 @@ PLACEHOLDER = "[SECRET]"
 BROADCAST_BLOBS = 500_000
 
 _SCANS = "scans"
+# A position in UTF-8 is found by walking from the start, so a text is redacted in chunks of this many characters.
+_CHUNK = 1024
 
 
 def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -165,10 +167,12 @@ def _redacted(placeholder: str) -> Column:
     ends = F.array_prepend(F.array_sort("findings.end"), 0).cast("array<int>")
     starts = F.concat(F.array_sort("findings.start").cast("array<int>"), F.array(F.length("text")))
 
-    def joined(characters: Column) -> Column:
+    def joined(chunks: Column) -> Column:
         def between(end: Column, start: Column) -> Column:
-            return F.when(start >= end, F.array_join(F.slice(characters, end + 1, start - end), ""))
+            first, last = (F.floor(edge / _CHUNK).cast("int") for edge in (end, start))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.when(start >= end, around.substr(end % _CHUNK + 1, start - end))
 
         return F.array_join(F.zip_with(ends, starts, between), placeholder)
 
-    return using(F.regexp_extract_all("text", F.lit("(?s)."), 0), joined)
+    return using(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0), joined)
