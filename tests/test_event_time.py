@@ -66,7 +66,8 @@ def test_a_day_closes_once_and_late_rows_are_kept_aside(spark, deliver, tmp_path
     assert tuples(close.closed_days(), "day", "n_purchases") == [(long_ago, 1), (may(1), 1)]
 
     # The redelivery of the first purchase counts for nothing, but moves the horizon.
-    arrivals = deliver([sale(6, may(1), 2), sale(6, may(1), 2), sale(1, may(11), 2), sale(7, may(9), 3), sale(8, "", 3)])
+    second_run = [sale(6, may(1), 2), sale(6, may(1), 2), sale(1, may(11), 2)]
+    arrivals = deliver([*second_run, sale(7, may(9), 3), sale(8, "", 3)])
     stop_before_publishing(monkeypatch, lambda: close.start_sorting(arrivals))
     drain(close.start_sorting(arrivals))
     close.finish_run()
@@ -109,7 +110,8 @@ def test_an_order_arrives_without_new_sales_and_across_restarts(spark, deliver,
     arrivals = deliver([sale(4, may(4), product_id=2, quantity=60), sale(5, may(1), product_id=2), sale(6, may(30))])
     drain(log.start_summing(arrivals, rules))
     log.finish_day()
-    assert follow(arrivals) == [(2, may(4), "ordered", 100, 39, may(13)), *first_day, (slow, may(4), "received", 50, 50, may(4))]
+    fourth_day = [(2, may(4), "ordered", 100, 39, may(13)), (slow, may(4), "received", 50, 50, may(4))]
+    assert follow(arrivals) == sorted(first_day + fourth_day)
     assert tuples(TableStore(spark, log.output_dir)["late_demand"]) == [(2, may(1), 1)]
 
 
@@ -118,8 +120,8 @@ def test_the_bounded_feed_forgets_keys_but_repeats_and_loses_none(spark, deliver
         return start_bounded_feed(arrivals, f"{tmp_path}/out", may(1), 0, memory="1 millisecond")
 
     # Every file brings 20 purchases of an ever older day, and repeats one of its own and the very first.
-    files = [[sale(20 * file + row % 20, may(20 - file)) for row in range(21)] + [sale(0, may(20))] for file in range(7)]
-    arrivals = deliver(*files)
+    files = [[sale(20 * file + row % 20, may(20 - file)) for row in range(21)] for file in range(7)]
+    arrivals = deliver(*([*rows, files[0][0]] for rows in files))
     stop_before_publishing(monkeypatch, start)
     assert max(state_rows(drain(start()))) <= 3 * 21
     delivered = tuples(TableStore(spark, f"{tmp_path}/out")["feed"], "transaction_id", "step")

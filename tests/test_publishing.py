@@ -54,7 +54,8 @@ def test_only_the_wanted_days_are_read_or_rewritten(spark, offers, tmp_path):
     old_days = F.explode(F.lit(["2024-02-29", "20230501", "20230502.0"]))
     fact.apply(resent.union(resent.withColumn("date_purchased", old_days)), segments)
 
-    assert {day for day, folder in fact.folders().items() if folder != folders.get(day)} == {20230501, 20230502, 20240229}
+    moved = {day for day, folder in fact.folders().items() if folder != folders.get(day)}
+    assert moved == {20230501, 20230502, 20240229}
     assert all(path.stat().st_mtime_ns == moment for path, moment in written.items())
     assert fact.superseded_folders() == [folders[20240229]]
     assert days_read(fact.newest_day()) == {"20240430"}
@@ -82,7 +83,8 @@ def test_the_fact_meets_its_customers_without_an_exchange(spark, published, conf
 def test_views_and_kpis_hold_what_the_loaded_tables_imply(odd_dir, published):
     database = published[0]
     stages = {"cust1": star.stage_customers, "cust2": star.stage_customers, "products": star.stage_products}
-    for table, stage in (stages | {"customers_lookup": star.stage_lookup, "transactions": star.stage_transactions}).items():
+    stages |= {"customers_lookup": star.stage_lookup, "transactions": star.stage_transactions}
+    for table, stage in stages.items():
         assert_same_table(database[f"stg_{table}"], stage(database[table]))
     lifetime_values = f"""
         SELECT cust_type, unique_id, coalesce(sum(unit_price * quantity), 0) AS total_amount, count(*) AS total_orders,
@@ -101,7 +103,8 @@ def test_a_rerun_restores_its_own_names_and_leaves_others_alone(spark, odd_dir,
     assert ("dim_date", "missing", None, None) in tuples(verify_database(spark, "shop"))
 
     assert_same_table(warehouse_catalog_publish(spark, odd_dir, "shop", location, 4), report)
-    assert {row.tableName for row in spark.sql("SHOW TABLES IN shop").where("NOT isTemporary").collect()} == {*OBJECTS, "theirs"}
+    listed = spark.sql("SHOW TABLES IN shop").where("NOT isTemporary").collect()
+    assert {row.tableName for row in listed} == {*OBJECTS, "theirs"}
     assert all(path.exists() for path in files)
 
 

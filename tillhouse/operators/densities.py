@@ -84,7 +84,7 @@ class Densities:
         return kernels.selectExpr(*self.keys, "value AS centre", "bandwidth AS scale", "weight").union(normals)
 
     def quantiles(self, count: int) -> DataFrame:
-        """Every distribution in brief: ``count`` equally likely ``quantiles`` of its kernels' centres, and their ``scale``.
+        """Every distribution in brief: ``count`` equally likely ``quantiles`` of its kernels, and their ``scale``.
 
         Nearly equal centres are merged first, so that a group's values never meet in one task.
         """
@@ -92,7 +92,8 @@ class Densities:
         sums = F.expr("sum(centre * weight) / sum(weight) AS centre"), F.expr("sum(weight) AS weight")
         merged = self.components().groupBy(*self.keys, "scale", nearby).agg(*sums)
         levels = [(point + 0.5) / count for point in range(count)]
-        return merged.groupBy(*self.keys, "scale").agg(F.percentile("centre", levels, F.col("weight")).alias("quantiles"))
+        quantiles = F.percentile("centre", levels, F.col("weight")).alias("quantiles")
+        return merged.groupBy(*self.keys, "scale").agg(quantiles)
 
     def sample(self, requests: DataFrame, identity: Sequence[str], seed: Seed) -> DataFrame:
         """Give each request a ``value`` drawn from its group's distribution; drop those without one."""

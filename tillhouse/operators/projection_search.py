@@ -64,7 +64,8 @@ def nearest_neighbours(
     usable = F.expr("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     points = points.where(usable).select(F.col("id").cast("bigint"), "vector")
     lowest = top_per_group(points, ["vector"], ["id"], k + 1)
-    vectors = materialize(lowest.groupBy("vector").agg(F.expr("min(id) AS vector_id"), F.expr("collect_list(id) AS ids")))
+    copies = F.min("id").alias("vector_id"), F.collect_list("id").alias("ids")
+    vectors = materialize(lowest.groupBy("vector").agg(*copies))
     pairs, n_tables, measured = _search(vectors.drop("ids"), k, recall, block_size, seed)
 
     with_itself = pairs.union(vectors.selectExpr("vector_id", "vector_id", "0D"))

@@ -28,7 +28,7 @@ def word_set(text: ColumnOrName) -> Column:
 def best_by_words(
     labels: DataFrame, targets: DataFrame, name: str, ties: Sequence[str], page_size: int = CATALOGUE_PAGE_SIZE
 ) -> DataFrame:
-    """Add to each row of ``labels`` the columns of the target whose ``name`` fits its ``label`` best, and the ``score``.
+    """Add to each row the columns of the target whose ``name`` fits its ``label`` best, and the ``score``.
 
     The best wins however low it scores. Equal scores go to the higher likeness, and then to the lowest ``ties``.
     A text without words scores 0 against all. Null labels, and all labels if there are no targets, get nulls.
@@ -84,7 +84,8 @@ def _best_by_spelling(so_far: DataFrame, index: DataFrame, page_size: int) -> Da
         likeness = _percent(common, F.col("length") + F.length(target["text"]))
         return _rank(likeness, likeness, target["target_no"])
 
-    open_labels = computed_once(catalogue.with_pages(texts), "page", F.filter("page", might_win)).where("size(page) > 0")
+    shortlisted = computed_once(catalogue.with_pages(texts), "page", F.filter("page", might_win))
+    open_labels = shortlisted.where("size(page) > 0")
     compared = open_labels.withColumn("common", _common_lengths(F.col("text"), F.col("page.text")))
     return compared.select("words", F.array_min(F.zip_with("page", "common", rank)).alias("best"))
 

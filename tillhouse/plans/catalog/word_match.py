@@ -32,7 +32,8 @@ def token_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def labels(source: str, table: str, label: Column) -> DataFrame:
         texts = read_table(spark, data_dir, table).select(F.lit(source).alias("source"), label.alias("label"))
-        return texts.groupBy("source", "label").agg(F.count_if(F.col("label") != "").alias("n_rows")).where("n_rows > 0")
+        counts = texts.groupBy("source", "label").agg(F.count_if(F.col("label") != "").alias("n_rows"))
+        return counts.where("n_rows > 0")
 
     categories = [
         labels("listing", "catalog_listings", first_of_list("categories")),

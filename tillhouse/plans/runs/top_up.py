@@ -20,7 +20,12 @@ from tillhouse.operators.segmentation import SegmentDistributions
 from tillhouse.plans.catalog.code_match import archived_code_matches
 from tillhouse.plans.catalog.price_table import fit_category_densities, harmonize_archive
 from tillhouse.plans.catalog.taxonomy import taxonomy_and_products
-from tillhouse.plans.runs.checkpoints import record_contents, restore_checkpoint, surviving_lines, unpack_newest_checkpoint
+from tillhouse.plans.runs.checkpoints import (
+    record_contents,
+    restore_checkpoint,
+    surviving_lines,
+    unpack_newest_checkpoint,
+)
 from tillhouse.plans.segments.models import learn_invoice_segments, learn_shopper_segments
 from tillhouse.plans.segments.populations import draw_online_customers, draw_shoppers, draw_stocked_products
 from tillhouse.plans.segments.preferences import redistribute
@@ -52,7 +57,7 @@ class IdRange(NamedTuple):
 
 @dataclass(frozen=True)
 class PopulationModels:
-    """The ``segments`` of each customer type, their ``preferences`` for the leaves, and the ``assortment``'s densities."""
+    """Each customer type's ``segments``, their ``preferences`` for the leaves, and the ``assortment``'s densities."""
 
     segments: dict[str, SegmentDistributions]
     preferences: DataFrame
@@ -60,7 +65,7 @@ class PopulationModels:
 
     @classmethod
     def learn(cls, spark: SparkSession, data_dir: str) -> "PopulationModels":
-        """Learn all models from the source data sets. Preferences are those of the very segments that are drawn from."""
+        """Learn all models from the source data sets. Preferences are those of the very segments drawn from."""
 
         def catalog() -> tuple[Densities, DataFrame]:
             taxonomy, products = taxonomy_and_products(spark, data_dir)
@@ -133,15 +138,18 @@ def top_up_checkpoint(
 
     def new_lines(kind: str) -> DataFrame:
         count = missing[kind]
-        drawn = models.products(count // n_categories, seed) if kind == "Product" else models.customers(kind, count, seed)
+        if kind == "Product":
+            drawn = models.products(count // n_categories, seed)
+        else:
+            drawn = models.customers(kind, count, seed)
         added = materialize(_as_lines(kind, drawn, before[kind].next_free_id))
         if added.count() != count:
             raise RuntimeError(f"{count} records of type {kind} were missing, but {added.count()} were drawn.")
         return added
 
     if added := concurrently(spark, [partial(new_lines, kind) for kind, count in missing.items() if count]):
-        checkpoint = _successor(previous)
-        folders.write(checkpoint, union_all([old.select(F.to_json("record").alias("line")), *added]), checkpoint.resume_date)
+        checkpoint, kept = _successor(previous), old.select(F.to_json("record").alias("line"))
+        folders.write(checkpoint, union_all([kept, *added]), checkpoint.resume_date)
     report = [(kind, *ids[:2], missing[kind], ids.next_free_id + missing[kind]) for kind, ids in before.items()]
     columns = "agent_type string, n_restored bigint, n_unused_ids bigint, n_added bigint, next_free_id bigint"
     counters.replace("id_ranges", local_frame(spark, report, columns))
@@ -214,7 +222,10 @@ def population_top_up(
         return local_frame(spark, [], RECORDS_SCHEMA)
 
     restored = restore_checkpoint(spark, folders.root.path)
-    offers = restored["product"].selectExpr("'Product' AS agent_type", "unique_id", "product_category category", "unit_price")
+    offers = restored["product"].selectExpr(
+        "'Product' AS agent_type", "unique_id", "product_category AS category", "unit_price"
+    )
     first_new = F.coalesce(*(F.when(F.col("agent_type") == kind, ids.next_free_id) for kind, ids in before.items()))
     records = record_contents(restored).join(offers, ["agent_type", "unique_id"], "left")
-    return records.withColumn("is_new", F.col("unique_id") >= first_new).select(*StructType.fromDDL(RECORDS_SCHEMA).names)
+    marked = records.withColumn("is_new", F.col("unique_id") >= first_new)
+    return marked.select(*StructType.fromDDL(RECORDS_SCHEMA).names)

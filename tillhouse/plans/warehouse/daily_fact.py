@@ -128,7 +128,8 @@ def _days(rows: DataFrame) -> list[int | None]:
 def fact_partitions_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the runs not applied yet to the order fact that is stored by day, and describe every stored day."""
     runs = read_runs(spark, data_dir, "transactions", "cust1", "cust2")
-    fact, segments, transactions = DailyFact(spark, output_dir), materialize(customer_segments(runs)), runs["transactions"]
+    fact, transactions = DailyFact(spark, output_dir), runs["transactions"]
+    segments = materialize(customer_segments(runs))
     for increment in backfill_then_newest({"transactions": transactions}):
         fact.apply(increment.get("transactions", transactions), segments)
     return fact.describe()

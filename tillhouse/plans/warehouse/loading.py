@@ -70,7 +70,9 @@ def with_customer_key(lookup: DataFrame) -> DataFrame:
     )
 
 
-def extend_lookup(lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def extend_lookup(
+    lookup: DataFrame | None, cust1: DataFrame, cust2: DataFrame, listed: DataFrame | None = None
+) -> DataFrame:
     """The lookup for the current customer tables, in which only the customers ``listed``, if given, have changed.
 
     Known customers keep their ``customer_id`` and get their current segment and run. New ones are numbered

@@ -52,8 +52,11 @@ def publish_warehouse(
     spark, buckets = database.spark, (n_buckets or parallelism(database.spark), "customer_id")
 
     def publish(tables: Mapping[str, DataFrame]) -> None:
-        layouts = {name: buckets if name in BY_CUSTOMER else None for name in tables}
-        concurrently(spark, [partial(database.replace_table, *table, location, layouts[table[0]]) for table in tables.items()])
+        writes = [
+            partial(database.replace_table, name, rows, location, buckets if name in BY_CUSTOMER else None)
+            for name, rows in tables.items()
+        ]
+        concurrently(spark, writes)
 
     database.prepare(location, OBJECTS)
     publish({table: warehouse[table] for table in WAREHOUSE_KEYS})
@@ -68,12 +71,12 @@ def _kpi_tables(fact: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     cust_type = F.initcap("source_system").alias("cust_type")
     orders = fact.select("unique_id", "category", cust_type, day.alias("day"), F.col("total_amount").alias("amount"))
     buyers = kpis.buyer_totals(orders, customers.select(cust_type, "unique_id", "segment_id"))
-    tables = buyers.drop("segment_id"), kpis.category_totals(orders), kpis.orders_per_day(orders), kpis.ranked_segments(buyers)
-    return dict(zip(KPI_TABLES, tables, strict=True))
+    by_order = kpis.category_totals(orders), kpis.orders_per_day(orders)
+    return dict(zip(KPI_TABLES, (buyers.drop("segment_id"), *by_order, kpis.ranked_segments(buyers)), strict=True))
 
 
 def verify_objects(database: Database, names: Sequence[str] = OBJECTS) -> DataFrame:
-    """What querying each name finds: its ``kind``, ``row_count`` and ``total_amount``. A missing name has no figures."""
+    """What querying each name finds: ``kind``, ``row_count`` and ``total_amount``. A missing name has no figures."""
     kinds = {name: database.kind(name) for name in names}
     figures = [local_frame(database.spark, [], "object_name string, row_count bigint, total_amount double")]
     for name in (name for name, kind in kinds.items() if kind != "missing"):
@@ -84,7 +87,7 @@ def verify_objects(database: Database, names: Sequence[str] = OBJECTS) -> DataFr
 
 
 def verify_database(spark: SparkSession, database: str) -> DataFrame:
-    """Look up every published name in a database of the catalog, and report its rows and total, or that it is missing."""
+    """Look up every published name in a database, and report its rows and total, or that it is missing."""
     return verify_objects(Database(spark, database))
 
 

@@ -149,7 +149,7 @@ FROM (SELECT *, min(run_at) OVER (PARTITION BY date_key) AS first_at FROM fact)
 """
 
 WAREHOUSE_CATALOG_PUBLISH = f"""
-WITH orders AS MATERIALIZED (SELECT *, coalesce(unit_price * quantity, 0) AS amount FROM ({WAREHOUSE_LOAD_INCREMENTAL})),
+WITH orders AS MATERIALIZED (SELECT *, unit_price * quantity AS amount FROM ({WAREHOUSE_LOAD_INCREMENTAL})),
 customers AS MATERIALIZED ({DIM_CUSTOMERS}),
 figures (names, row_count, has_amount) AS (
     SELECT ['transactions', 'stg_transactions', 'fct_order'], count(*), true FROM orders
@@ -161,7 +161,8 @@ figures (names, row_count, has_amount) AS (
     UNION ALL SELECT ['kpi_clv'], count(DISTINCT customer_id), true FROM orders
     UNION ALL SELECT ['kpi_avg_cat_orders'], count(DISTINCT [category]), true FROM orders
     UNION ALL SELECT ['kpi_purchase_frequency'], count(DISTINCT date_purchased), false FROM orders
-    UNION ALL SELECT ['kpi_segment_value'], count(DISTINCT [segment_id]), true FROM orders JOIN customers USING (customer_id)
+    UNION ALL SELECT ['kpi_segment_value'], count(DISTINCT [segment_id]), true
+    FROM orders JOIN customers USING (customer_id)
 )
 SELECT object_name, if(starts_with(object_name, 'stg_'), 'view', 'table') AS kind, row_count,
     if(has_amount, (SELECT coalesce(sum(amount), 0) FROM orders), NULL) AS total_amount

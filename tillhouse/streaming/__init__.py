@@ -2,6 +2,6 @@
 
 Most results take in every transaction, however late. ``daily_close`` and ``stock_events`` instead publish what is final
 as their watermark moves on, and keep late rows aside. Each ``start_*`` function starts a query that works off the inbox
-and stops, or keeps running if it is given an ``interval``; started again, it resumes where it was. Each ``stream_*`` job
-replays the archived runs through such queries, with a restart on the way.
+and stops, or keeps running if it is given an ``interval``; started again, it resumes where it was. Each ``stream_*``
+job replays the archived runs through such queries, with a restart on the way.
 """

@@ -9,11 +9,13 @@ Batches may cut runs anywhere. A run's sums are therefore held back until the ne
 called.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.execution import literal_array, local_frame, new_folder
+from tillhouse.execution import literal_array, local_frame, new_folder, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import (
@@ -77,11 +79,12 @@ class DailyClose:
         still_open = self._relay.everything().where(f"day_no >= {horizon} AND n_purchases > 0")
         rows = self.closed_days().unionByName(still_open.select(numbered_day("day_no").alias("day"), *FIGURES))
         late = store.get("late_purchases") or local_frame(self.spark, [], "day date, amount double")
-        rows = rows.unionByName(late.selectExpr("day", "1L AS late_purchases", "amount AS late_sales"), True).fillna(0)
+        rows = union_all([rows, late.selectExpr("day", "1L AS late_purchases", "amount AS late_sales")]).fillna(0)
 
         day = day_number("day")
         n_too_early = F.size(F.filter(self._horizons(latest_days), lambda horizon: horizon <= day))
-        return rows.groupBy("day").agg(F.get(_moments(latest_days), n_too_early).alias("closed_at"), *_summed(rows.columns[1:]))
+        closed_at = F.get(_moments(latest_days), n_too_early).alias("closed_at")
+        return rows.groupBy("day").agg(closed_at, *_summed(rows.columns[1:]))
 
     def _sort_out(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         latest_days = _latest_days(store.notes.get("latest_days", {}), batch)
@@ -93,11 +96,12 @@ class DailyClose:
         store.append("late_purchases", fresh.where(is_late), by="transaction_id")
 
         figures = (F.expr(share).alias(name) for name, share in FIGURES.items())
-        on_time = fresh.where(~is_late).fillna({"amount": 0.0}).select("run_at", day_number("day").alias("day_no"), *figures)
+        on_time = fresh.where(~is_late).fillna({"amount": 0.0})
+        on_time = on_time.select("run_at", day_number("day").alias("day_no"), *figures)
         # Redeliveries move the horizon too, so every run reports its latest day, if only with zeros.
         marks = local_frame(self.spark, latest_days.items(), "run_at string, day_no bigint").where("day_no > 0")
         marks = marks.where(F.col("run_at") >= max(store.notes.get("latest_days", [""])))
-        rows = on_time.unionByName(marks.withColumn("run_at", F.col("run_at").cast("timestamp_ntz")), True).fillna(0)
+        rows = union_all([on_time, marks.withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))]).fillna(0)
         self._relay_finished_runs(store, rows, _moments(latest_days)[len(latest_days) - 1], batch_id)
         store.notes |= {"latest_days": latest_days, "grace_days": self.grace_days}
 
@@ -128,7 +132,7 @@ def _moments(latest_days: dict[str, int]) -> Column:
     return literal_array(latest_days, "string").cast("array<timestamp_ntz>")
 
 
-def _summed(names: list[str] | dict[str, str]) -> list[Column]:
+def _summed(names: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 

@@ -38,7 +38,9 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
     return writer.option("checkpointLocation", f"{output_dir}/_progress").trigger(**trigger).start()
 
 
-def start_stateful(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+def start_stateful(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
+) -> StreamingQuery:
     """Start a query that holds state: on disk, in one store per core, unless the session says otherwise."""
     # A query copies the session's settings when it starts.
     with default_settings(spark, STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(parallelism(spark))}):

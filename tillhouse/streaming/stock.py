@@ -32,8 +32,8 @@ def update_stock(store: TableStore, batch: DataFrame, rules: DataFrame) -> None:
     added = materialize(daily_demand(fresh).selectExpr("product_id", "bigint(unix_date(day)) AS day_no", "demand"))
     affected = materialize(affected_days(store, added))
     starts = affected.groupBy("product_id").agg(F.min_by("before", "day_no").alias("position"))
-    days = affected.select(*added.columns).dropna().union(added).withColumn("day", F.expr("date_from_unix_date(day_no)"))
-    demand = days.groupBy("product_id", "day").agg(F.sum("demand").alias("demand"))
+    days = affected.select(*added.columns).dropna().union(added)
+    demand = days.groupBy("product_id", F.date_from_unix_date("day_no").alias("day")).agg(F.expr("sum(demand) demand"))
     replayed = materialize(resume_replay(demand, rules, starts)).withColumn("version", F.lit(store.version))
     store.append("sales_days", replayed.drop("after", "is_last").sortWithinPartitions("day_no"), by="day_no")
     store.append("positions", replayed.where("is_last").select("product_id", "after.*", "version"))
@@ -43,7 +43,7 @@ def update_stock(store: TableStore, batch: DataFrame, rules: DataFrame) -> None:
 
 
 def affected_days(store: TableStore, added: DataFrame) -> DataFrame:
-    """The stored days of each product from its earliest ``added`` one on, and its position as that before a last day."""
+    """Each product's stored days from its earliest ``added`` one on, and its position as that before a last day."""
     first, last = added.agg(F.min("day_no"), F.max("day_no")).first()
     if first is not None:
         store.notes["last_day_no"] = max(last, store.notes.get("last_day_no", last))

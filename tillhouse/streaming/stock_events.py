@@ -115,11 +115,12 @@ class StockLog:
 
 
 def _follow_product(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Book a product's new demand, end its days that are over, and set its timer. A row without demand only tells time."""
+    """Book a product's new demand, end its days that are over, and set its timer. Rows without demand tell time."""
     shelf, events = Shelf(*state.get) if state.exists else None, []
     sums = [row for frame in frames for row in frame.to_dict("records") if pd.notna(row["demand"])]
     for row in sorted(sums, key=lambda row: row["day_no"]):
-        shelf = shelf or Shelf(row["reorder_below"], *(int(row[name]) for name in ("order_size", "lead_days", "start_stock")))
+        whole_numbers = (int(row[name]) for name in ("order_size", "lead_days", "start_stock"))
+        shelf = shelf or Shelf(row["reorder_below"], *whole_numbers)
         events += shelf.advance(int(row["day_no"]))
         shelf.open_day, shelf.open_demand = int(row["day_no"]), shelf.open_demand + int(row["demand"])
     if shelf is None:
