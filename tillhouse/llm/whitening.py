@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import literal_array, materialize
+from tillhouse.execution import materialize
 from tillhouse.llm.batches import bounds_of
 
 _ROWS_PER_BLOCK = 8192
@@ -55,14 +55,17 @@ class Whitening:
 
     def deviation(self) -> Column:
         """A vector's squared distance from the mean, times n squared, as an exact integer; null beyond 64 bits."""
+        floors, rests = np.array([divmod(total, self.n) for total in self.sums], np.int64).reshape(-1, 2).T
 
-        def square(entry: Column, total: Column) -> Column:
-            scaled = F.coalesce(entry, F.lit(0)).cast("decimal(19,0)") * F.lit(self.n).cast("decimal(17,0)")
-            gap = (scaled - F.coalesce(total, F.lit(0))).try_cast("bigint")
-            return F.try_multiply(gap, gap)
+        def deviations(vectors: pa.Array) -> pa.Array:
+            matrix = _padded(vectors, len(floors))
+            offsets = matrix - floors
+            # Integers wrap around, so the same sum in floating point tells whether they did.
+            exact, rough = (((offsets * n - rests) ** 2).sum(axis=1) for n in (self.n, float(self.n)))
+            wrapped = ((matrix < floors) != (offsets < 0)).any(axis=1) | (rough > 1.5 * 2**63) | (exact < 0)
+            return pa.array(exact, mask=wrapped | vectors.is_null().to_numpy(zero_copy_only=False))
 
-        squares = F.zip_with("vector", literal_array(self.sums, "decimal(37,0)"), square)
-        return F.aggregate(squares, F.lit(0).cast("bigint"), lambda so_far, one: F.try_add(so_far, one))
+        return F.arrow_udf(deviations, "bigint")("vector")
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
