@@ -45,6 +45,10 @@ LAYOUTS = {
     "a widget per paragraph": ARTICLE.replace("<p>", "<div class=widget><p>").replace("</p>", "</div>"),
     "unnamed comments": f"<div>{ARTICLE}</div><div>{COMMENTS.replace('article>', 'div>')}</div>",
     "signed comments": f"<div>{PLAIN_ARTICLE}<div>{SIGNED}</div></div>",
+    "comments under a heading": f"<div>{ARTICLE}</div><div><h3>Your say</h3>{SIGNED}</div>",
+    "a menu left open": f"<nav>{LINKS}<article>{ARTICLE}</article>",
+    "named parts": f"<div class=entry-header><h2>{BLOCKS[0]}</h2></div><p>{BLOCKS[1]}<p>{BLOCKS[2]}"
+    f"<section id=social-history><p>{BLOCKS[3]}</section><p>{BLOCKS[4]}",
     "announced comments": f"<div>{ARTICLE}<h3>2 Responses</h3><p>{prose(4, 300)}<p>{prose(5, 300)}</div>",
 }
 
@@ -63,6 +67,12 @@ def test_short_sections_stay_with_a_long_one(tag, around):
     assert main_text(f"{around}<div>{markup}</div>{around}").split("\n") == sum(sections, [])
 
 
+def test_numbered_steps_are_no_reader_comments():
+    steps = [block for number in range(3) for block in (f"Step {number}", prose(number, 60))]
+    markup = "".join(f"<div><b>{label}</b><p>{text}</div>" for label, text in zip(steps[::2], steps[1::2], strict=True))
+    assert main_text(f"{LINKS}<div>{ARTICLE}</div><div>{markup}</div>").split("\n") == BLOCKS + steps
+
+
 def test_an_inline_element_is_never_removed_for_its_name():
     sentence = '<p>The drug is <span class="search-highlight">not</span> safe'
     assert main_text(f"<article>{ARTICLE}{sentence}</article>").endswith("\nThe drug is not safe")

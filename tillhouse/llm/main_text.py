@@ -36,9 +36,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = read_page(html)
-    content = _Selection(Densities(page, trust_in_text(page))).content()
-    blocks = groupby(page.runs, key=lambda run: run[1])
-    lines = (" ".join("".join(text for element, _, text in runs if content[element]).split()) for _, runs in blocks)
+    blocks = groupby(_Selection(Densities(page, trust_in_text(page))).runs(), key=lambda run: run[1])
+    lines = (" ".join("".join(text for _, _, text in runs).split()) for _, runs in blocks)
     return "\n".join(filter(None, lines))
 
 
@@ -96,8 +95,10 @@ class _Selection:
         on_path = set(self.path)
         self.dropped = self.page.inherited(e not in on_path and self._is_noise(e) for e in densities.elements)
 
-    def content(self) -> list[bool]:
-        """For every element, whether the text directly in it belongs to the article."""
+    def runs(self) -> list[tuple[int, int, str]]:
+        """The text from the article's first part to its last, without the noise in between."""
+        if not self.densities.prose[0]:
+            return []
         page, heart = self.page, self._heart()
         blocks = list(self.densities.elements)
         for element in self.densities.elements[1:]:
@@ -110,8 +111,7 @@ class _Selection:
         else:
             parts.update(self.path[-2:-1])
         first, last = min(self.spans[part][0] for part in parts), max(self.spans[part][1] for part in parts)
-        taken = page.inherited(first <= start <= end <= last for start, end in self.spans)
-        return [inside and not dropped for inside, dropped in zip(taken, self.dropped, strict=True)]
+        return [run for run in page.runs[first : last + 1] if not self.dropped[run[0]]]
 
     def _heart(self) -> int:
         """The article that the best element is in, or else its nearest container that is more than a section."""

@@ -24,6 +24,8 @@ _ASIDE_WORDS = _COMMENT_WORDS | frozenset(
 )
 # A name that starts with one of these says what an element has or is about, and not what it is.
 _MODIFIERS = frozenset("has with without no tag category".split())
+# With one of these words, a header is the article's own.
+_ARTICLE_WORDS = frozenset("article content entry post section story".split())
 # Names are disbelieved if they cover this many times the prose that has none. Comments often outgrow their article.
 _LAYOUT_RATIO, _COMMENTS_RATIO = 4, 100
 _COMMENTS = frozenset(["reader comments"])
@@ -40,6 +42,7 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 _BYLINE = re.compile(r"\b(said|says|wrote|ago)\W*$", re.IGNORECASE)
+_STEP_OR_QUESTION = re.compile(r"^(step|part|tip|chapter|day|no\.)?\W*\d{1,3}\b(?![/-])|\?$", re.IGNORECASE)
 
 
 def trust_in_text(page: Page) -> list[float]:
@@ -67,10 +70,14 @@ def _words(name: str) -> list[str]:
 
 
 def _excluded_by_tag(page: Page, titles: list[float]) -> list[bool]:
-    in_article, excluded = page.inherited(tag in ("article", "main") for tag in page.tags), []
+    declared, excluded = [tag in ("article", "main") for tag in page.tags], []
+    in_article = page.inherited(declared)
+    # A menu or header whose end tag is missing holds the rest of the page.
+    left_open = page.totals(own and titles[element] > 0 for element, own in enumerate(declared))
     for element, (tag, attributes) in enumerate(zip(page.tags, page.attributes, strict=True)):
         own_header = tag == "header" and (in_article[element] or titles[element] and page.parents[element])
-        excluded.append(tag in _ASIDE_TAGS and not own_header or bool(attributes and _HIDDEN.search(attributes)))
+        spared = own_header or tag in ("nav", "header") and left_open[element]
+        excluded.append(tag in _ASIDE_TAGS and not spared or bool(attributes and _HIDDEN.search(attributes)))
     return excluded
 
 
@@ -91,16 +98,21 @@ def _aside_names(page: Page, titles: list[float]) -> list[frozenset[str]]:
     for element, (tag, attributes) in enumerate(zip(page.tags, page.attributes, strict=True)):
         found = set()
         if tag in BLOCKS and not literal[element]:
-            for name in re.findall(r"""[^\s"']+""", " ".join(_NAMES.findall(attributes))) if attributes else ():
-                words = _words(name)
-                if _ASIDE_WORDS.intersection(words) and words[0] not in _MODIFIERS:
-                    found.add(name)
+            listed = re.findall(r"""[^\s"']+""", " ".join(_NAMES.findall(attributes))) if attributes else ()
+            found = {name for name in listed if _suggests_an_aside(_words(name), tag)}
             found |= {"<form>"} if tag == "form" else set()
         is_masthead = not page.parents[element] and {"header", "masthead", "banner"} & set(_words(" ".join(found)))
         names.append(frozenset(found if is_masthead or not titles[element] else ()))
     return names
 
 
+def _suggests_an_aside(words: list[str], tag: str) -> bool:
+    telling = _ASIDE_WORDS.intersection(words) - ({"header"} if _ARTICLE_WORDS.intersection(words) else set())
+    # A section is often named after its heading, as in "social-history".
+    named_freely = tag == "section" and len(telling) < len(words) and not telling & (_COMMENT_WORDS | {"related"})
+    return bool(telling) and words[0] not in _MODIFIERS and not named_freely
+
+
 def _unnamed_comments(page: Page, titles: list[float]) -> set[int]:
     """The elements from a heading such as "3 comments" on, and lists of entries that each open with a byline.
 
@@ -111,16 +123,21 @@ def _unnamed_comments(page: Page, titles: list[float]) -> set[int]:
     paragraphs = page.totals(tag == "p" for tag in tags)
     home = next((element for element in page.path(title) if paragraphs[element] > 1), 0)
     at_home = page.inherited(element == home for element in range(len(tags)))
+    lines = [text.strip() for _, _, text in page.runs]
     comments, announced, entries = set(), set(), {}
     for element, (first, last) in enumerate(spans):
         if element <= title or first > last or titles[element]:
             continue
-        opener, line = page.runs[first][0], page.runs[first][2].strip()
+        opener, line = page.runs[first][0], lines[first]
         if parents[element] in announced or tags[element] in HEADINGS and _COMMENTS_HEADING.fullmatch(line):
             announced.add(parents[element])
             comments.add(element)
         elif tags[element] in CONTAINERS | {"li"} and len(line) <= _LONGEST_BYLINE and tags[opener] not in HEADINGS:
-            signed = tags[element] == "article" or _BYLINE.search(line) or not at_home[element] and tags[opener] != "p"
+            may_be_a_name = not at_home[element] and tags[opener] != "p" and not _STEP_OR_QUESTION.search(line)
+            signed = tags[element] == "article" or _BYLINE.search(line) or may_be_a_name
             if signed and page.has_several_blocks((first, last)):
                 entries.setdefault((parents[element], tags[element], tags[opener]), []).append(element)
-    return comments.union(*(alike for alike in entries.values() if len(alike) > 1))
+    for alike in (alike for alike in entries.values() if len(alike) > 1):
+        before = alike[0] - 1
+        comments.update(alike, [before] if before > title and tags[before] in HEADINGS else [])
+    return comments
