@@ -69,6 +69,8 @@ def test_a_day_closes_once_and_late_rows_are_kept_aside(spark, deliver, tmp_path
     second_run = [sale(6, may(1), 2), sale(6, may(1), 2), sale(1, may(11), 2)]
     arrivals = deliver([*second_run, sale(7, may(9), 3), sale(8, "", 3)])
     stop_before_publishing(monkeypatch, lambda: close.start_sorting(arrivals))
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        close.finish_run()
     drain(close.start_sorting(arrivals))
     close.finish_run()
     drain(close.start_sorting(deliver([sale(9, may(10), 4), sale(10, may(3), 4)])))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.execution import literal_array, local_frame, new_folder, union_all
+from tillhouse.execution import literal_array, local_frame, materialize, new_folder, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import (
@@ -64,8 +64,9 @@ class DailyClose:
     def finish_run(self) -> None:
         """Declare the newest run complete, while the sorting query is stopped, so that it closes its days too."""
         store = TableStore(self.spark, self.output_dir)
+        self._relay.require_settled(store.notes.get("batch_id", -1))
         if "held" in store:
-            self._relay.send(f"{store.notes['held_batch']}-held", store["held"])
+            self._relay.send(store.notes["held_as"], store["held"])
 
     def closed_days(self) -> DataFrame:
         """The final figures published so far."""
@@ -87,7 +88,7 @@ class DailyClose:
         return rows.groupBy("day").agg(closed_at, *_summed(rows.columns[1:]))
 
     def _sort_out(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        latest_days = _latest_days(store.notes.get("latest_days", {}), batch)
+        latest_days = _latest_days(store.notes.get("latest_days", {}), batch, self._is_holding(store))
         if not latest_days:
             return
         fresh = record_new_purchases(store, batch, *batch.drop("transaction_id").columns, "day", "amount")
@@ -106,24 +107,27 @@ class DailyClose:
         store.notes |= {"latest_days": latest_days, "grace_days": self.grace_days}
 
     def _relay_finished_runs(self, store: TableStore, rows: DataFrame, newest_run: Column, batch_id: int) -> None:
-        if "held" in store and not self._relay.has_sent(f"{store.notes['held_batch']}-held"):
+        if self._is_holding(store):
             rows = rows.unionByName(store["held"])
-        sums = store.replace("held", rows.groupBy("run_at", "day_no").agg(*_summed(FIGURES)))
+        sums = materialize(rows.groupBy("run_at", "day_no").agg(*_summed(FIGURES)))
         self._relay.send(str(batch_id), sums.where(F.col("run_at") < newest_run))
         store.replace("held", sums.where(F.col("run_at") == newest_run))
-        store.notes["held_batch"] = batch_id
+        store.notes["held_as"] = f"{batch_id}-held"
+
+    def _is_holding(self, store: TableStore) -> bool:
+        return "held" in store and not self._relay.has_sent(store.notes["held_as"])
 
     def _horizons(self, latest_days: dict[str, int]) -> Column:
         return literal_array([day - self.grace_days for day in latest_days.values()], "bigint")
 
 
-def _latest_days(so_far: dict[str, int], batch: DataFrame) -> dict[str, int]:
+def _latest_days(so_far: dict[str, int], batch: DataFrame, newest_is_open: bool) -> dict[str, int]:
     """Per run, in order, the number of the latest purchase day delivered by it or before it; 0 if there is none."""
     per_run = batch.groupBy("run_at").agg(F.max(day_number(purchase_date("date_purchased"))).alias("day_no"))
     latest_days = dict(so_far)
     for run_at, day_no in sorted(per_run.selectExpr("string(run_at)", "coalesce(day_no, 0)").collect()):
-        if run_at < max(latest_days, default=""):
-            raise ValueError(f"The run of {run_at} arrived after a later one.")
+        if run_at < max(latest_days, default="") or run_at in so_far and not newest_is_open:
+            raise ValueError(f"Rows of the run of {run_at} arrived after a later one, or after it was finished.")
         latest_days[run_at] = max([day_no, *latest_days.values()])
     return latest_days
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.execution import local_frame, materialize, new_folder
 from tillhouse.functions.dates import purchase_date
+from tillhouse.session import default_settings
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.inbox import replay_archive, start_stateful
 
@@ -18,6 +19,9 @@ FEED_KEY = ["step", "transaction_id"]
 # For how long a feed with bounded state remembers a delivered key.
 MEMORY = "1 hour"
 
+# Counting the keys of state that is never evicted costs a look-up on disk per row.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 def _in_later_steps(transactions: DataFrame, start_date: dt.date, cursor: int) -> DataFrame:
     dated = transactions.select("transaction_id", purchase_date("date_purchased").alias("day"))
@@ -37,7 +41,8 @@ def start_feed(
 ) -> StreamingQuery:
     """Append the purchases after the cursor to the Parquet folder ``<output_dir>/feed``."""
     writer = after_cursor(arrivals, start_date, cursor).writeStream.format("parquet")
-    return start_stateful(arrivals.sparkSession, writer.option("path", f"{output_dir}/feed"), output_dir, interval)
+    with default_settings(arrivals.sparkSession, _UNCOUNTED_STATE):
+        return start_stateful(arrivals.sparkSession, writer.option("path", f"{output_dir}/feed"), output_dir, interval)
 
 
 def read_feed(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ class Relay:
     def has_sent(self, name: str) -> bool:
         return (self._folder / f"sent-{name}").exists()
 
+    def require_settled(self, last_batch_id: int) -> None:
+        """Fail if the batch after the last published one was stopped after sending its rows."""
+        if self.has_sent(str(last_batch_id + 1)):
+            raise RuntimeError("A batch was stopped halfway. Run its query again first.")
+
     def send(self, name: str, rows: DataFrame) -> None:
         if not self.has_sent(name):
             with self._folder.temporary("_staging") as staging:

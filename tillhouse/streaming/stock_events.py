@@ -105,6 +105,7 @@ class StockLog:
     def finish_day(self) -> None:
         """Declare the newest day over, while the summing query is stopped."""
         store = TableStore(self.spark, self.output_dir)
+        self._relay.require_settled(store.notes.get("batch_id", -1))
         tomorrow = store.notes.get("today", 0) + 1
         store.publish(today=tomorrow)
         self._relay.send(f"dawn-{tomorrow}", local_frame(self.spark, [(tomorrow,)], "day_no bigint"))
