@@ -1,6 +1,7 @@
 """The attention model against a token-by-token version of itself, and the word baseline against plain counting."""
 
 import math
+import os
 import random
 from collections import Counter
 
@@ -104,6 +105,14 @@ def test_the_model_is_the_same_however_the_rows_are_laid_out(spark, configure):
     assert from_many.parameters == pytest.approx(from_one.parameters, abs=1e-5)
 
 
+def test_the_model_beats_word_counts_on_held_out_texts_from_many_files(spark, tmp_path):
+    corpus = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
+    corpus.repartition(32).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = language_model_scores(spark, str(tmp_path)).where("held_out")
+    by_model, by_counts = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert by_model > by_counts
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 100, 10_000])
 def test_word_scores_equal_plain_counting_however_many_words_are_broadcast(odd, broadcast_words):
     counts = Counter(word for doc_id, text, _ in ODD_ROWS if doc_id != 10 for word in [*words_of(text), None])
