@@ -92,6 +92,20 @@ def test_a_day_closes_once_and_late_rows_are_kept_aside(spark, deliver, tmp_path
         drain(close.start_sorting(deliver([sale(11, may(10), 1)])))
 
 
+def test_both_queries_of_the_close_can_keep_running_side_by_side(spark, deliver, tmp_path):
+    close = DailyClose(spark, f"{tmp_path}/out")
+    queries = [close.start_sorting(deliver(), "100 milliseconds"), close.start_closing("100 milliseconds")]
+    try:
+        assert not close.closed_days().count()
+        deliver([sale(1, may(1)), sale(2, may(9)), sale(3, may(9), 2)])
+        for query in queries:
+            query.processAllAvailable()
+        assert tuples(close.closed_days(), "day", "n_purchases") == [(may(1), 1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_an_order_arrives_without_new_sales_and_across_restarts(spark, deliver, tmp_path, monkeypatch):
     columns = "product_id bigint, start_stock int, reorder_below double, order_size bigint, lead_days int"
     slow = 2**60 + 1

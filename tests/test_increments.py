@@ -10,6 +10,7 @@ from tests.support import assert_same_table, shuffled_rows, tuples
 from tillhouse.execution import local_frame, materialize
 from tillhouse.operators import versions
 from tillhouse.plans.runs.metrics import metrics_feed_read, stockout_metrics_feed
+from tillhouse.plans.runs.views import with_buyers
 from tillhouse.plans.warehouse.loading import extend_lookup, screen_transactions
 from tillhouse.sources.checkpoints import identify
 
@@ -42,7 +43,7 @@ def test_a_small_batch_shuffles_none_of_the_other_stored_rows(spark, customers,
         assert_same_table(small_way, large_way)
 
 
-def test_the_loader_divides_a_hot_customer_and_product_among_tasks(spark, customers, configure):
+def test_loads_divide_a_hot_customer_and_product_among_tasks(spark, customers, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     stored, lookup = customers
     rows = listing(spark, 0, 20_000, 2).selectExpr(
@@ -50,9 +51,10 @@ def test_the_loader_divides_a_hot_customer_and_product_among_tasks(spark, custom
         *("1D AS unit_price", "1 AS quantity", "'20240501' AS date_purchased", "'kites' AS category", "run_at"),
     )
     screened = screen_transactions(rows, lookup, stored.withColumnRenamed("unique_id", "product_id"), in_run_order=True)
-    per_task = screened.where("reason IS NULL").groupBy(F.spark_partition_id()).count()
-    counts = [count for (count,) in tuples(per_task, "count")]
-    assert sum(counts) == 20_000 and max(counts) < 12_000
+    ordered = with_buyers(rows, stored.selectExpr("unique_id", "'Cust1' AS cust_type"), rows)
+    for joined in (screened.where("reason IS NULL"), ordered):
+        counts = [count for (count,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+        assert sum(counts) == 20_000 and max(counts) < 12_000
 
 
 def test_both_feeds_stay_current_in_one_folder_after_a_second_run_that_day(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import computed_once, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.functions.money import line_total
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.versions import earliest, latest
 from tillhouse.sources.tables import CUSTOMER_TYPES, Runs
 
@@ -55,9 +55,14 @@ def current_products(products: DataFrame) -> DataFrame:
     return latest(products, ["product_id"])
 
 
+def with_buyers(bought: DataFrame, customers: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Join purchases with their customers, dividing among tasks those who have many of the ``delivered`` rows."""
+    return salted_join(bought, customers, CUSTOMER_KEY, ["transaction_id"], counted=delivered)
+
+
 def orders(runs: Runs) -> DataFrame:
     """The purchases of customers that some run lists, with the customer's current ``segment_id``."""
-    return lookup_join(purchases(runs["transactions"]), customer_segments(runs), CUSTOMER_KEY)
+    return with_buyers(purchases(runs["transactions"]), customer_segments(runs), runs["transactions"])
 
 
 class Delivery(NamedTuple):

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import local_frame, materialize, parallelism
 from tillhouse.functions.money import line_total, total
-from tillhouse.operators.joins import salted_join
 from tillhouse.operators.versions import unseen
 from tillhouse.plans.runs.views import (
     CUSTOMER_KEY,
@@ -24,6 +23,7 @@ from tillhouse.plans.runs.views import (
     customer_segments,
     list_deliveries,
     select_deliveries,
+    with_buyers,
 )
 from tillhouse.plans.warehouse.incremental_fact import FACT_KEY, fact_rows
 from tillhouse.sources.files import Location
@@ -96,7 +96,7 @@ class DailyFact:
     def _refresh(self, offered: DataFrame, segments: DataFrame) -> None:
         # The day is part of the key, so only the offered days can hold a row's earlier delivery.
         stored = self.read(_days(offered)) if self._store.version else None
-        added = materialize(salted_join(unseen(stored, offered, FACT_KEY), segments, CUSTOMER_KEY, ["transaction_id"]))
+        added = materialize(with_buyers(unseen(stored, offered, FACT_KEY), segments, offered))
         name = f"r{uuid.uuid4().hex}"
         # Ranges give a quiet day one file, and divide a very busy one among tasks.
         order = ["date_key", "transaction_id"]

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import date_key, purchase_date
-from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.versions import unseen
-from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, customer_segments
+from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, customer_segments, with_buyers
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_runs
 
@@ -30,7 +29,7 @@ def extend_order_fact(
     """
     stored = None if full_refresh else store.matching("fct_order", "transaction_id", transactions)
     fresh = unseen(stored, fact_rows(transactions), FACT_KEY)
-    rows = lookup_join(fresh, segments, CUSTOMER_KEY).select(*FACT_KEY, "segment_id", *MEASURES)
+    rows = with_buyers(fresh, segments, transactions).select(*FACT_KEY, "segment_id", *MEASURES)
     if full_refresh:
         store.replace("fct_order", rows.limit(0))
     store.append("fct_order", rows.sortWithinPartitions("transaction_id"), by="transaction_id")

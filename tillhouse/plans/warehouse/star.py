@@ -11,10 +11,10 @@ from tillhouse.execution import concurrently, materialize, union_all
 from tillhouse.functions.dates import date_key, weekday_name
 from tillhouse.functions.money import line_total
 from tillhouse.operators.calendar import each_day
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.quality import check_table
 from tillhouse.operators.versions import upsert
-from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, purchases
+from tillhouse.plans.runs.views import CUSTOMER_KEY, backfill_then_newest, list_deliveries, purchases, with_buyers
 from tillhouse.plans.warehouse.loading import PRODUCT_ATTRIBUTES, extend_lookup, register_customers, with_customer_key
 from tillhouse.sources.store import TableStore, publish_table
 from tillhouse.sources.tables import CUSTOMER_TYPES, Runs, read_runs, read_table
@@ -109,7 +109,7 @@ def order_fact(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """
     if not set(BUYER_COLUMNS) <= set(transactions.columns):
         buyers = customers.select("customer_id", *BUYER_COLUMNS)
-        transactions = lookup_join(transactions.drop(*BUYER_COLUMNS), buyers, ["customer_id"])
+        transactions = salted_join(transactions.drop(*BUYER_COLUMNS), buyers, ["customer_id"], ["transaction_id"])
     return stage_transactions(transactions, *BUYER_COLUMNS).select(
         "transaction_id",
         date_key("date_purchased").alias("date_key"),
@@ -175,7 +175,7 @@ def warehouse_view(runs: Runs) -> dict[str, DataFrame]:
     )
     return tables | {
         "products": upsert(None, runs["products"], ["product_id"]),
-        "transactions": lookup_join(bought, ids, CUSTOMER_KEY),
+        "transactions": with_buyers(bought, ids, runs["transactions"]),
     }
 
 
