@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import assert_same_table, pairwise_distances, run_sql, tuples
 from tillhouse.execution import local_frame
+from tillhouse.operators import dbscan as density
+from tillhouse.operators import silhouette
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dbscan import dbscan
 from tillhouse.operators.neighbours import kth_neighbour_distance
@@ -51,6 +53,45 @@ def test_dbscan_equals_the_textbook_algorithm(spark, cloud):
     assert found == _all_pairs_dbscan(np.arange(len(points)), points, 0.3, 5)
 
 
+def _record_results(monkeypatch, module, name: str) -> list:
+    """A list that gains every result of one of the module's functions."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
+def test_the_last_zoom_leaves_no_pair_in_doubt(spark, monkeypatch):
+    monkeypatch.setattr(density, "_MAX_ZOOMS", 1)
+    points = _point_clouds()["lines that nearly touch"]
+    found = tuples(dbscan(_frame(spark, points), 0.3, 5), "id", "cluster_id", "role")
+    assert found == _all_pairs_dbscan(np.arange(len(points)), points, 0.3, 5)
+
+
+def test_boxes_settle_a_crowded_cell_without_its_points(spark, monkeypatch):
+    random, questions = np.random.default_rng(6), _record_results(monkeypatch, density, "_open_sightings")
+    points = np.vstack([random.uniform(0.09, 0.11, (2000, 2)), random.uniform(-0.5, 0.7, (60, 2))])
+    found = tuples(dbscan(_frame(spark, points), 0.3, 40), "id", "cluster_id", "role")
+    assert found == _all_pairs_dbscan(np.arange(len(points)), points, 0.3, 40)
+    n_reaching = (pairwise_distances(points)[2000:, :2000] <= 0.3).any(axis=1).sum()
+    assert questions[0].count() < n_reaching / 3
+
+
+@pytest.mark.parametrize("radius", [0.9, 1.2, 1.8])
+def test_a_radius_may_be_smaller_than_the_distance_between_codes(spark, radius):
+    random = np.random.default_rng(8)
+    places, codes = random.normal(0, 2.5, (500, 2)), random.choice([-1, 0, 1], (500, 2), p=[0.1, 0.8, 0.1])
+    schema = "id bigint, x double, y double, first int, second int"
+    rows = local_frame(spark, zip(range(500), *places.T.tolist(), *codes.T.tolist(), strict=True), schema)
+    points = np.hstack([places, codes == 0, codes == 1])
+    found = tuples(dbscan(rows, radius, 4, "xy", ["first", "second"]), "id", "cluster_id", "role")
+    assert found == _all_pairs_dbscan(np.arange(500), points, radius, 4)
+
+
 def _exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> pd.Series:
     own = labels[:, None] == np.unique(labels)
     means = pairwise_distances(points) @ own / np.maximum(own.sum(axis=0) - own, 1)
@@ -113,6 +154,17 @@ def test_silhouettes_of_a_thousand_clusters_keep_their_tolerance(spark):
     assert found == pytest.approx(_exact_silhouettes(points, labels).to_dict(), abs=0.01)
 
 
+def test_points_travel_only_to_pages_that_may_hold_their_nearest_cluster(spark, monkeypatch):
+    random, labels = np.random.default_rng(4), np.arange(2000) // 4
+    points = random.uniform(0, [30, 300], (500, 2))[labels] + random.normal(0, 0.7, (2000, 2))
+    rows = local_frame(spark, zip(labels.tolist(), *points.T.tolist(), strict=True), "label int, x double, y double")
+    visits = _record_results(monkeypatch, silhouette, "_visits")
+    monkeypatch.setattr(silhouette, "POINTS_PER_TASK", 70)
+    found = dict(tuples(mean_silhouettes(rows, "label", ["x", "y"], cells_per_task=200), "label", "mean_silhouette"))
+    assert found == pytest.approx(_exact_silhouettes(points, labels).to_dict(), abs=0.01)
+    assert 0 < visits[-1].count() < len(points) / 2
+
+
 @pytest.mark.parametrize("local_edges", [1000, 20])
 def test_components_of_long_chains(spark, local_edges):
     edges = [(node, node + 1) for node in range(200) if node % 70 != 69] + [(500, 500)]
