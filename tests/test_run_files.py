@@ -6,6 +6,7 @@ import json
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.odd_tables import RUNS, write_tables
@@ -17,6 +18,7 @@ from tillhouse.plans.runs.checkpoints import (
     checkpoint_history_export,
     checkpoint_save,
     export_checkpoint,
+    history_entries,
     restore_checkpoint,
     save_checkpoint,
 )
@@ -112,6 +114,11 @@ def test_checkpoint_gives_back_every_purchase_even_if_histories_span_lines(
     expected = bought.groupBy(*CUSTOMER_KEY, "category").agg(F.expr("sequence(1, int(count(*))) AS numbers"))
     assert_same_table(numbers, expected)
 
+    assert histories.where(F.size(F.flatten(F.map_values("purchase_history"))) > purchases_per_line).isEmpty()
+    entries = history_entries(restored["purchase_histories"])
+    place = F.row_number().over(Window.partitionBy(*CUSTOMER_KEY, "category").orderBy("transaction_id"))
+    assert_same_table(entries, bought.withColumn("entry_no", place).select(*entries.columns))
+
 
 def _write_checkpoint(root, run_ts, metadata, lines):
     folder = root / f"run_ts={run_ts}"

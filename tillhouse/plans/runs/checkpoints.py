@@ -16,7 +16,7 @@ from tillhouse.execution import (
     union_all,
 )
 from tillhouse.functions.dates import purchase_date
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, salted_join
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.versions import latest
 from tillhouse.plans.runs.export import export_runs, folders_for
@@ -81,18 +81,15 @@ def record_lines(
 ) -> DataFrame:
     """The JSON lines of all records, with what the customers have ``bought`` as their histories.
 
-    Within a line, a category's purchases follow the column ``order``; a row without one lists just the category.
+    A category's purchases follow the column ``order``, from line to line too; a row without one lists just the
+    category.
     """
     n_parts = F.ceil(F.count("*") / purchases_per_line).alias("n_parts")
     long_histories = materialize(bought.groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1"))
-
-    def in_parts(rows: DataFrame, part: str) -> DataFrame:
-        sized = lookup_join(rows, long_histories, CUSTOMER_KEY, "left").fillna({"n_parts": 1})
-        return sized.withColumn("history_part", F.expr(part))
-
     line_key = [*CUSTOMER_KEY, "history_part"]
-    histories = _nest(in_parts(bought, f"pmod(xxhash64(category, {order}), n_parts)"), line_key, order)
-    customer_lines = in_parts(customers, "explode(sequence(0, n_parts - 1))")
+    histories = _nest(_in_parts(bought, long_histories, order, purchases_per_line), line_key, order)
+    sized = lookup_join(customers, long_histories, CUSTOMER_KEY, "left").fillna({"n_parts": 1})
+    customer_lines = sized.withColumn("history_part", F.expr("explode(sequence(0, n_parts - 1))"))
     customer_lines = customer_lines.withColumn("write_id", F.lit(f"{checkpoint.run_ts}/{checkpoint.run_id}"))
     if "pending_restock_orders" in products.columns:
         pair = "array(replace(string(o.due_at), ' ', 'T')::variant, o.quantity::variant)"
@@ -105,6 +102,20 @@ def record_lines(
     return union_all(kind.select(F.to_json(F.struct("*")).alias("line")) for kind in records)
 
 
+def _in_parts(bought: DataFrame, long_histories: DataFrame, order: str, purchases_per_line: int) -> DataFrame:
+    """Add each purchase's ``history_part``. Only the long histories are sorted, each over as many tasks as it needs."""
+    whole = bought.withColumn("history_part", F.lit(0).cast("bigint"))
+    if long_histories.isEmpty():
+        return whole
+    place = ["category", order]
+    sized = salted_join(whole, long_histories, CUSTOMER_KEY, place, "left")
+    numbered = number_rows(sized.where("n_parts IS NOT NULL"), [*CUSTOMER_KEY, *place], "_number")
+    starts = materialize(numbered.groupBy(*CUSTOMER_KEY).agg(F.min("_number").alias("_start")))
+    part = F.expr(f"(_number - _start) DIV {purchases_per_line}")
+    cut = salted_join(numbered, starts, CUSTOMER_KEY, ["_number"]).withColumn("history_part", part)
+    return sized.where("n_parts IS NULL").select(*whole.columns).union(cut.select(*whole.columns))
+
+
 def _nest(bought: DataFrame, line_key: list[str], order: str) -> DataFrame:
     """Per line a ``purchase_history``: each category's purchases as lists of product, price, quantity and date.
 
