@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import literal_array
 from tillhouse.functions.dates import date_key, display_date, folder_day, purchase_date
-from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.versions import earliest
 from tillhouse.sources.tables import read_table
@@ -14,12 +13,18 @@ PREVIEW_ROWS = 10
 
 
 def run_file_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first transactions of every run folder, by id, as the folder stores them."""
+    """The first transactions of every run folder, by id, as the folder stores them.
+
+    Only each folder's last id to show is collected. That filters the scan, so no other row is shuffled whole.
+    """
     transactions = read_table(spark, data_dir, "run_transactions")
     dated = transactions.withColumn("run_day", F.to_date("run_at"))
-    key = ["run_day", "transaction_id"]
-    first_ids = top_per_group(dated.select(*key).distinct(), ["run_day"], ["transaction_id"], count, "line_no")
-    shown = earliest(lookup_join(dated, materialize(first_ids), key), key)
+    key, day, own_id = ["run_day", "transaction_id"], F.unix_date("run_day"), F.col("transaction_id")
+    first_ids = top_per_group(dated.select(*key).distinct(), ["run_day"], [own_id], count)
+    last_ids = dict(first_ids.groupBy(day).agg(F.max(own_id)).collect())
+    by_day = F.map_from_arrays(literal_array(last_ids, "int"), literal_array(last_ids.values(), "bigint"))
+    wanted = dated.where((own_id <= max(last_ids.values(), default=0)) & (own_id <= by_day[day]))
+    shown = top_per_group(earliest(wanted, key), ["run_day"], [own_id], count, "line_no")
     return shown.select(folder_day("run_day").alias("run_time"), "line_no", *transactions.columns).drop("run_at")
 
 
