@@ -8,7 +8,7 @@ import pytest
 from tests.support import tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm.queries import read_corpus, whitened_embeddings
-from tillhouse.llm.whitening import bit_sliced_scatter, fit_whitening, identity_error, scatter_matrix, whiten
+from tillhouse.llm.whitening import Whitening, bit_sliced_scatter, fit_whitening, identity_error, scatter_matrix, whiten
 
 
 def _vectors(spark, rows):
@@ -106,11 +106,26 @@ def test_tied_variances_are_whitened_all_the_same(spark):
 
 
 def test_a_deviation_is_exact_or_null(spark):
-    for gap, expected in ((3, 9), (2**31, 2**62), (2**32, None)):
+    for gap, expected in ((3, 9), (2**31, 2**62), (2**32, 2**64), (-(10**19), None)):
         vectors = _vectors(spark, [[2**62], [2**62 + gap]])
         assert tuples(vectors.select(fit_whitening(vectors).deviation())) == [(expected,)] * 2
 
 
+def test_deviations_stay_exact_for_a_trillion_vectors(spark):
+    random, n = np.random.default_rng(0), 10**12
+    rows, sums = random.integers(-256, 256, (50, 64)).tolist(), random.integers(-9 * n, 9 * n, 64).tolist()
+    model = Whitening(n, sums, np.zeros((64, 0)), np.zeros(0), 0.0)
+    expected = [sum((n * x - total) ** 2 for x, total in zip(row, sums, strict=True)) for row in rows]
+    found = _vectors(spark, [*rows, None]).select("vec_id", model.deviation())
+    assert tuples(found) == list(enumerate([*expected, None]))
+
+
+def test_the_report_has_null_for_a_deviation_beyond_64_bits(spark, tmp_path):
+    table = local_frame(spark, [(1, [0.0]), (2, [2.0**24])], "vec_id bigint, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(whitened_embeddings(spark, str(tmp_path)), "whitened", "deviation") == [(-1, None), (1, None)]
+
+
 def test_null_and_repeated_ids_keep_their_rows(spark, odd_corpus_dir):
     rows = tuples(whitened_embeddings(spark, odd_corpus_dir), "vec_id", "component", "n", "deviation", "whitened")
     assert rows == [(vec_id, 1, 2, 128**2, side) for vec_id, side in [(None, 1), (0, 1), (1, -1), (1, -1)]]

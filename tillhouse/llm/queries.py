@@ -155,12 +155,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = WHITENED_COMPONENTS) -> DataFrame:
-    """Every finite embedding's whitened coordinate on each leading component of the distinct quantized vectors."""
+    """Every finite embedding's whitened coordinate on each leading component of the distinct quantized vectors.
+
+    A ``deviation`` beyond 64 bits is null here; ``Whitening.deviation`` has it as a decimal.
+    """
     embeddings = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
     vectors = computed_once(embeddings, "vector", quantize("embedding", WHITENING_SCALE)).where("vector IS NOT NULL")
     fit_list = distinct_vectors(vectors)
     model = fit_whitening(fit_list, n_components)
-    described = whiten(vectors, model).select("vec_id", "whitened", model.deviation().alias("deviation"))
+    deviation = model.deviation().try_cast("bigint").alias("deviation")
+    described = whiten(vectors, model).select("vec_id", "whitened", deviation)
     return described.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

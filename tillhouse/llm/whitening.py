@@ -26,6 +26,7 @@ _ROWS_PER_BLOCK = 8192
 _WORDS_PER_STEP = 1 << 17
 # Sums travel as digits of this many bits, which Spark adds without overflow however large the sums are.
 _DIGIT_BITS = 32
+_DECIMAL_DIGITS = 38
 
 
 @dataclass(frozen=True)
@@ -54,18 +55,25 @@ class Whitening:
         return (_padded(vectors, len(self.sums)) - rounded - remainders) @ (self.axes * scales)
 
     def deviation(self) -> Column:
-        """A vector's squared distance from the mean, times n squared, as an exact integer; null beyond 64 bits."""
-        floors, rests = np.array([divmod(total, self.n) for total in self.sums], np.int64).reshape(-1, 2).T
+        """A vector's squared distance from the mean, times n squared, as an exact whole decimal; null beyond 38 digits.
+
+        It grows with the square of n, and leaves the range of a 64-bit integer at some millions of vectors.
+        """
+        n = self.n
+        floors, rests = np.array([divmod(total, n) for total in self.sums], object).reshape(-1, 2).T
 
         def deviations(vectors: pa.Array) -> pa.Array:
             matrix = _padded(vectors, len(floors))
-            offsets = matrix - floors
-            # Integers wrap around, so the same sum in floating point tells whether they did.
-            exact, rough = (((offsets * n - rests) ** 2).sum(axis=1) for n in (self.n, float(self.n)))
-            wrapped = ((matrix < floors) != (offsets < 0)).any(axis=1) | (rough > 1.5 * 2**63) | (exact < 0)
-            return pa.array(exact, mask=wrapped | vectors.is_null().to_numpy(zero_copy_only=False))
-
-        return F.arrow_udf(deviations, "bigint")("vector")
+            reach = max(int(matrix.max(initial=0)), -int(matrix.min(initial=0))) + np.abs(floors).max(initial=0)
+            kind = np.int64 if len(floors) * reach * max(reach, n) < 2**63 else object
+            offsets = matrix.astype(kind) - floors.astype(kind)
+            # With the square multiplied out, n meets only two sums per vector, which are Python integers by then.
+            squares, mixed = ((offsets * other).sum(axis=1).astype(object) for other in (offsets, rests.astype(kind)))
+            exact = n * n * squares - 2 * n * mixed + (rests * rests).sum()
+            unknown = (exact >= 10**_DECIMAL_DIGITS) | vectors.is_null().to_numpy(zero_copy_only=False)
+            return pa.array(np.where(unknown, None, exact).tolist(), pa.decimal128(_DECIMAL_DIGITS))
+
+        return F.arrow_udf(deviations, f"decimal({_DECIMAL_DIGITS}, 0)")("vector")
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
