@@ -86,4 +86,6 @@ def test_merged_summaries_keep_the_guarantee(spark):
 def test_copies_of_a_frequent_text_are_never_shuffled(spark):
     rows = spark.range(9000, numPartitions=6).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     assert shuffled_rows(find_exact_duplicates(rows, counters=5)) == 6000
-    assert shuffled_rows(drop_exact_duplicates(rows, counters=5)) == 6001
+    in_place, shuffled = (drop_exact_duplicates(rows, counters=5, broadcast_digests=limit) for limit in (1, 0))
+    assert (shuffled_rows(in_place), shuffled_rows(shuffled)) == (1, 6001)
+    assert_same_table(in_place, shuffled)

@@ -19,6 +19,7 @@ from tillhouse.llm.columns import whole_text
 
 # With more counters than shuffle partitions, no shuffled group is larger than an average partition.
 COUNTERS = 10_000
+BROADCAST_DIGESTS = 1_000_000
 
 _SUMMARY = pa.schema({"digest": pa.binary(), "count": pa.int64()})
 
@@ -49,14 +50,27 @@ def find_exact_duplicates(documents: DataFrame, text: ColumnOrName = "text", cou
     )
 
 
-def drop_exact_duplicates(documents: DataFrame, text: ColumnOrName = "text", counters: int = COUNTERS) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged."""
-    winners = verified_winners(_digest_table(documents, text), counters)
+def drop_exact_duplicates(
+    documents: DataFrame,
+    text: ColumnOrName = "text",
+    counters: int = COUNTERS,
+    broadcast_digests: int = BROADCAST_DIGESTS,
+) -> DataFrame:
+    """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged.
+
+    If the texts that have copies are counted to be at most ``broadcast_digests``, all other texts stay where they are
+    read. Otherwise they are shuffled too, with the same result.
+    """
+    digests = _digest_table(documents, text)
     rows = documents.select(F.struct("*").alias("row"), _digest(text).alias("digest"))
+    repeated = materialize(digests.groupBy("digest").count().where("count > 1").select("digest"))
+    unique = rows.limit(0)
+    if repeated.count() <= broadcast_digests:
+        rows, unique = (rows.join(F.broadcast(repeated), "digest", how) for how in ("semi", "anti"))
     may_win = F.col("winner").isNull() | F.col("row.doc_id").eqNullSafe(F.col("winner.doc_id"))
-    remaining = rows.join(F.broadcast(winners), "digest", "left").where(may_win)
+    remaining = rows.join(F.broadcast(verified_winners(digests, counters)), "digest", "left").where(may_win)
     place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("row.doc_id")))
-    return remaining.withColumn("place", place).where("place = 1").select("row.*")
+    return remaining.withColumn("place", place).where("place = 1").select("row.*").union(unique.select("row.*"))
 
 
 def verified_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
