@@ -227,6 +227,12 @@ def test_the_attribute_that_sets_the_target_gets_the_importance(spark):
     assert tuples(flat, "importance", "baseline_rmse", "model_rmse") == [(0, 0, 0)] * 3
 
 
+def test_boosting_warns_if_it_runs_out_of_trees(spark):
+    rows = spark.range(300).selectExpr("id % 10 AS cause", "double(id % 10) AS target")
+    with pytest.warns(RuntimeWarning, match="still gaining after 2 trees"):
+        feature_importance(rows, ["cause"], "target", seed=1, boosting=Boosting(max_trees=2, max_depth=1))
+
+
 def test_purchase_importances_cover_every_indicator_and_beat_the_mean(spark, data_dir, tmp_path):
     rows, found = _table(data_dir, "shopper_purchases"), purchase_feature_importance(
         spark, data_dir, str(tmp_path)

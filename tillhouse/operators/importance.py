@@ -1,6 +1,7 @@
 """Which categorical values drive a numeric target, by gradient-boosted regression trees."""
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,8 @@ from tillhouse.operators.ranking import number_rows
 class Boosting:
     """Trees are added until one lowers the remaining error by less than the share ``min_gain``, or ``max_trees``.
 
-    Each tree adds ``learning_rate`` times what it predicts of the residual.
+    Each tree adds ``learning_rate`` times what it predicts of the residual. Reaching ``max_trees`` gives a
+    ``RuntimeWarning``, as further trees might still have shifted the importances.
     """
 
     max_trees: int = 100
@@ -79,6 +81,8 @@ def _boost(centred: DataFrame, seed: int, boosting: Boosting) -> tuple[np.ndarra
     )
     # MLlib measures the gain only on rows that it doesn't learn from, so every row takes both parts.
     model = learner.fit(scaled.withColumn("judging", F.explode(F.lit([False, True]))))
+    if model.getNumTrees == boosting.max_trees:
+        warnings.warn(f"Boosting was still gaining after {boosting.max_trees} trees; raise max_trees.", RuntimeWarning)
     errors = untrained * np.minimum.accumulate([1, *model.evaluateEachIteration(scaled, "squared")])
     gains = sum(gain * tree.featureImportances.toArray() for gain, tree in zip(-np.diff(errors), model.trees))
     return gains, (errors[0], errors[-1])
