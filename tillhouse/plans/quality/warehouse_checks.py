@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.execution import local_frame, union_all
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.quality import not_exactly_one, orphans, repeated_keys
 from tillhouse.plans.runs.views import CUSTOMER_KEY
 from tillhouse.plans.warehouse.loading import WAREHOUSE_KEYS, with_customer_key
@@ -61,7 +61,7 @@ def dq_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_runs(spark, data_dir)
     lookup = customer_tables(runs)["customers_lookup"]
     ids = with_customer_key(lookup).select(*CUSTOMER_KEY, "customer_id")
-    offered = lookup_join(runs["transactions"].drop("run_at"), ids, CUSTOMER_KEY, "left")
+    offered = salted_join(runs["transactions"].drop("run_at"), ids, CUSTOMER_KEY, ["transaction_id"], "left")
     unknown = F.when(F.col("unique_id").isNotNull(), _UNKNOWN_CUSTOMER)
     transactions = offered.withColumn("customer_id", F.coalesce("customer_id", unknown))
     return constraint_violations(runs | {"customers_lookup": lookup, "transactions": transactions})
