@@ -16,6 +16,7 @@ from tillhouse.execution import literal_array, materialize, scratch_folder
 from tillhouse.functions import using
 from tillhouse.llm.columns import unused_name, whole_text
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.versions import Touched
 from tillhouse.sources.store import TableStore
 
 
@@ -72,11 +73,10 @@ def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequ
     spark = versions.sparkSession
     ledger = TableStore(spark, ledger_dir or scratch_folder(spark, "ledger"))
     blobs = versions.select(_blob_id().alias("blob_id"), whole_text().alias("text"))
-    ledger.append(_SCANS, _scan(_unseen(blobs, ledger, rules), rules))
-    ledger.publish()
+    scans = _completed_scans(ledger, blobs, rules)
 
     key = unused_name(versions, "blob_id")
-    found = materialize(_findings_by_blob(ledger[_SCANS], rules)).withColumnRenamed("blob_id", key)
+    found = materialize(_findings_by_blob(scans, rules)).withColumnRenamed("blob_id", key)
     others = versions.drop("text", "findings").schema
     path_columns = [column.name for column in others if isinstance(column.dataType, NumericType | StringType)]
     joined = salted_join(versions.drop("findings").withColumn(key, _blob_id()), found, [key], path_columns, "left")
@@ -104,13 +104,31 @@ def _versions(rules: Sequence[Rule]) -> Column:
     return literal_array([rule.version for rule in rules], "string")
 
 
-def _unseen(blobs: DataFrame, ledger: TableStore, rules: Sequence[Rule]) -> DataFrame:
-    """One row per blob that lacks a scan, with the ``rule_versions`` that it lacks."""
+def _completed_scans(ledger: TableStore, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the scans that the ledger lacks, and return those of the blobs.
+
+    If the blobs are counted to be few, the ledger's other rows are dropped where they are read, and never regrouped.
+    """
+
+    def extended_by(unseen: DataFrame) -> DataFrame:
+        ledger.append(_SCANS, _scan(unseen, rules))
+        ledger.publish()
+        return ledger[_SCANS]
+
     if _SCANS not in ledger:
-        return blobs.dropDuplicates(["blob_id"]).withColumn("rule_versions", _versions(rules))
-    seen = ledger[_SCANS].groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+        return extended_by(blobs.dropDuplicates(["blob_id"]).withColumn("rule_versions", _versions(rules)))
+    ids = materialize(blobs.select("blob_id").distinct())
+    offered = Touched(ids, ["blob_id"])
+    earlier, _ = offered.split(ledger[_SCANS])
+    completed, _ = offered.split(extended_by(_unseen(blobs, ids, earlier, rules)))
+    return completed
+
+
+def _unseen(blobs: DataFrame, ids: DataFrame, scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per blob that lacks a scan, with the ``rule_versions`` that it lacks."""
+    seen = scans.groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
     lacking = F.array_except(_versions(rules), F.coalesce("seen", F.array())).alias("rule_versions")
-    known = blobs.select("blob_id").distinct().join(seen, "blob_id", "left")
+    known = ids.join(seen, "blob_id", "left")
     pending = materialize(known.select("blob_id", lacking).where(F.size("rule_versions") > 0))
     if pending.count() <= BROADCAST_BLOBS:
         # The usual increment is small, and then the texts that were seen before are never shuffled.
