@@ -2,13 +2,18 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
-from tests.support import tuples
+from tests.support import run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators import token_sets
-from tillhouse.operators.token_sets import best_by_words, common_length
+from tillhouse.operators.token_sets import best_by_words, common_length, pairs_by_words
+from tillhouse.plans.catalog.candidates import token_product_candidates
+from tillhouse.plans.catalog.sql import MAINS_AND_LEAVES
+from tillhouse.plans.runs.sql import PRODUCTS
+from tillhouse.plans.segments.preferences import token_preference_redistribute
 
 WORDS = ["tea", "teas", "green", "grean", "cup", "cups", "pot", "crème", "抹茶", "𐐨", "ｚ", "7", "home", "garden"]
 
@@ -47,8 +52,8 @@ def test_bit_parallel_subsequences_equal_the_recurrence():
         assert common_length(left, right) == textbook_length(left, right)
 
 
-@pytest.mark.parametrize("page_size", [7, 2000])
-def test_the_index_and_the_bound_lose_no_winner(spark, page_size):
+@pytest.mark.parametrize(("page_size", "targets_per_word"), [(7, 100), (2000, 100), (7, 2), (2000, 0)])
+def test_the_index_and_the_bound_lose_no_winner(spark, page_size, targets_per_word):
     chance = random.Random(2)
 
     def texts(count, longest):
@@ -58,7 +63,7 @@ def test_the_index_and_the_bound_lose_no_winner(spark, page_size):
     labels = sorted({*texts(range(250), 4), "", "*", "TEA_Green", "graden", "a" * 120, " ".join(WORDS * 40)})
     winners = [max(targets, key=lambda target: scores(label, target)) for label in labels]
     expected = [(label, best, scores(label, best)[0]) for label, best in zip(labels, winners, strict=True)]
-    assert match(spark, labels, targets, page_size=page_size) == expected
+    assert match(spark, labels, targets, page_size=page_size, targets_per_word=targets_per_word) == expected
 
 
 def test_word_order_case_and_extra_words_do_not_matter(spark):
@@ -88,3 +93,96 @@ def test_a_label_that_holds_a_whole_target_is_compared_with_no_other(spark, monk
 def test_without_targets_or_labels(spark):
     assert match(spark, ["tea"], []) == [("tea", None, None)]
     assert match(spark, [], ["tea"]) == []
+
+
+def record_sizes(monkeypatch, name):
+    """A list that gains the number of rows of every result of one of the module's functions."""
+    function, sizes = getattr(token_sets, name), []
+
+    def counting(*arguments):
+        rows = function(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(token_sets, name, counting)
+    return sizes
+
+
+def made_up_words(count):
+    chance = random.Random(3)
+    return ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(count)]
+
+
+def test_a_word_of_all_labels_and_targets_pairs_none_of_them(spark, monkeypatch):
+    joined, words = record_sizes(monkeypatch, "salted_join"), sorted(made_up_words(300))
+    found = match(spark, [f"pack {word}" for word in words], [f"{word} pack" for word in words])
+    assert found == [(f"pack {word}", f"{word} pack", 100) for word in words]
+    assert max(joined) == len(words)
+
+
+def pair(spark, labels, targets, at_least):
+    asked, offered = local_frame(spark, zip(labels), "label string"), local_frame(spark, zip(targets), "target string")
+    return tuples(pairs_by_words(asked, offered.selectExpr("*", "1 AS score", "1 AS words"), at_least))
+
+
+@pytest.mark.parametrize("at_least", [68, 81, 100])
+def test_pairs_above_a_score_are_those_of_scoring_all(spark, at_least):
+    chance = random.Random(at_least)
+    words = WORDS + ["".join(chance.choices("abc", k=chance.randint(1, 7))) for _ in range(30)]
+    labels, targets = ([" ".join(chance.sample(words, chance.randint(1, 4))) for _ in range(150)] for _ in range(2))
+    labels += ["", "*", "TEA_Green", "a" * 200, " ".join(words * 9), "axbxcxdxexfxgxh"]
+    targets += ["", "??", "a" * 150 + "b", "abcdefgh"]
+    scored = {(label, target, scores(label, target)[0]) for label in labels for target in targets}
+    expected = sorted(row for row in scored if row[2] >= at_least)
+    assert pair(spark, [*labels, None], [*targets, None], at_least) == expected
+
+
+def test_only_a_small_part_of_all_pairs_is_scored_despite_a_word_in_all_texts(spark, monkeypatch):
+    scored, words = record_sizes(monkeypatch, "_pairs_sharing_enough"), sorted(made_up_words(500))
+    labels, targets = [f"pack {word}s" for word in words], [f"{word} pack" for word in words]
+    assert [row[:2] for row in pair(spark, labels, targets, 90)] == list(zip(labels, targets, strict=True))
+    assert scored[0] < 0.05 * len(words) ** 2
+
+
+def test_pairs_without_texts_or_with_a_score_that_no_index_can_serve(spark):
+    assert pair(spark, ["tea"], [], 81) == []
+    with pytest.raises(ValueError, match="from 68 to 100"):
+        pair(spark, ["tea"], ["tea"], 67)
+
+
+def rows_of(statement, data_dir):
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
+def test_product_candidates_are_those_of_scoring_every_path(spark, data_dir):
+    labels = rows_of("SELECT DISTINCT category FROM run_transactions WHERE category IS NOT NULL", data_dir)
+    paths = rows_of(f"SELECT category, list(product_id) FROM {PRODUCTS} WHERE category != '' GROUP BY ALL", data_dir)
+    expected = [
+        (label, product, path, score)
+        for (label,) in labels
+        for path, products in paths
+        if (score := scores(label, path)[0]) > 80
+        for product in products
+    ]
+    assert expected and tuples(token_product_candidates(spark, data_dir)) == sorted(expected)
+
+
+def test_preferences_by_words_cover_every_leaf(spark, data_dir):
+    tree = rows_of(f"FROM {MAINS_AND_LEAVES}", data_dir)
+    mains, leaves = (sorted(set(names)) for names in zip(*tree, strict=True))
+    shares = """SELECT branch, product_line, count(*) / sum(count(*)) OVER (PARTITION BY branch) FROM commerce_invoices
+        WHERE branch IS NOT NULL AND product_line IS NOT NULL GROUP BY branch, product_line"""
+    weights = defaultdict(lambda: dict.fromkeys(leaves, 0.01))
+    for branch, line, share in sorted(rows_of(shares, data_dir)):
+        main, leaf = (max(names, key=lambda name: scores(line, name)) for names in (mains, leaves))
+        is_broad = scores(line, main)[0] > scores(line, leaf)[0]
+        reached = [below for above, below in tree if above == main] if is_broad else [leaf]
+        weights[branch] |= dict.fromkeys(reached, share / len(reached))
+    expected = {(branch, leaf): own[leaf] / sum(own.values()) for branch, own in weights.items() for leaf in leaves}
+    found = tuples(token_preference_redistribute(spark, data_dir))
+    assert len(found) == len(expected) and {row[:2]: row[2] for row in found} == pytest.approx(expected)
+
+
+def test_jobs_on_empty_tables_give_no_rows(spark, empty_dir):
+    assert token_product_candidates(spark, empty_dir).isEmpty()
+    assert token_preference_redistribute(spark, empty_dir).isEmpty()

@@ -3,22 +3,26 @@
 Of a label and a target three texts are formed: the shared words; these and the label's other words; these and the
 target's other words. The ``score`` is the highest similarity of any two of them, and ``likeness`` that of the last two.
 
-Targets that share a word with a label are found by an equi-join with an inverted index. A target that shares none can
-still win by its spelling, but its score is bounded by the two lengths. Each label is therefore compared with just the
-targets whose bound reaches what the index found, and the winner is the one that scoring all pairs would give.
+Both searches, for a label's best target and for all pairs that reach a score, go through inverted indexes that leave
+out the commonest entries. Bounds cover what those would have found, so the results are those of scoring all pairs.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import computed_once, materialize, spread_scan
+from tillhouse.execution import computed_once, materialize, spread, spread_scan
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import CATALOGUE_PAGE_SIZE, Catalogue, lookup_join, salted_join
 from tillhouse.operators.ranking import number_rows, top_per_group
 
+# A word of more targets stays out of the index, so a label is paired with at most this many targets per word.
+TARGETS_PER_WORD = 100
+# Below this score, two texts need not have any two adjacent characters in common.
+LOWEST_THRESHOLD = 68
+
 
 def word_set(text: ColumnOrName) -> Column:
     """The distinct runs of letters and digits in the lower-cased text, in code point order."""
@@ -26,12 +30,20 @@ def word_set(text: ColumnOrName) -> Column:
 
 
 def best_by_words(
-    labels: DataFrame, targets: DataFrame, name: str, ties: Sequence[str], page_size: int = CATALOGUE_PAGE_SIZE
+    labels: DataFrame,
+    targets: DataFrame,
+    name: str,
+    ties: Sequence[str],
+    page_size: int = CATALOGUE_PAGE_SIZE,
+    targets_per_word: int = TARGETS_PER_WORD,
 ) -> DataFrame:
     """Add to each row the columns of the target whose ``name`` fits its ``label`` best, and the ``score``.
 
     The best wins however low it scores. Equal scores go to the higher likeness, and then to the lowest ``ties``.
     A text without words scores 0 against all. Null labels, and all labels if there are no targets, get nulls.
+
+    Targets that share a rare word with the label are found by an equi-join. Any other can still win, by a common word
+    or by its spelling, and is compared if the lengths of the texts allow it to reach the best of those.
     """
     worded = materialize(labels.withColumn("words", word_set("label")))
     asked = worded.select("words").dropna().distinct().withColumn("label_no", F.monotonically_increasing_id())
@@ -39,8 +51,8 @@ def best_by_words(
     offered = targets.withColumn("target_words", word_set(name)).dropna(subset="target_words")
     offered = number_rows(top_per_group(offered, ["target_words"], ties, 1, "_first").drop("_first"), ties, "target_no")
 
-    index = offered.select("target_no", "target_words")
-    so_far = materialize(asked.join(_best_sharing_a_word(asked, index), "label_no", "left"))
+    index = _with_common_words(offered.select("target_no", "target_words"), targets_per_word)
+    so_far = materialize(asked.join(_best_sharing_a_rare_word(asked, index), "label_no", "left"))
     contenders = so_far.select("words", "best").union(_best_by_spelling(spread_scan(so_far), index, page_size))
     winners = contenders.groupBy("words").agg(F.min("best").alias("best"))
     winners = winners.selectExpr("words", "best.target_no", "-best.shortfall AS score")
@@ -48,41 +60,71 @@ def best_by_words(
     return salted_join(worded, described, ["words"], ["label"], "left").drop("words")
 
 
-def _best_sharing_a_word(asked: DataFrame, index: DataFrame) -> DataFrame:
-    """Per ``label_no`` that has a word in the index, the ``best`` of the targets with one of its words."""
+def most_similar_by_words(labels: DataFrame, targets: DataFrame, name: str, ties: Sequence[str]) -> DataFrame:
+    """Each distinct ``label`` with the ``score`` and columns of its best target; no rows if there are no targets."""
+    matched = best_by_words(labels.select("label").distinct(), targets, name, ties)
+    return matched.where("score IS NOT NULL").select("label", "score", *targets.columns)
+
+
+def pairs_by_words(labels: DataFrame, targets: DataFrame, at_least: int) -> DataFrame:
+    """All distinct ``label`` and ``target`` texts whose ``score`` reaches ``at_least``; wordless ones match nothing.
+
+    Such texts share most words of the shorter one, or else many pairs of adjacent characters, which don't depend on the
+    order of the words. With these pieces sorted from rare to common, enough of both texts must still lie ahead at the
+    first one that they share. So the commonest pieces of a text are never joined on (Xiao et al., WWW 2008).
+    """
+    if not LOWEST_THRESHOLD <= at_least <= 100:
+        raise ValueError(f"The score to reach must be from {LOWEST_THRESHOLD} to 100.")
+    sides = labels.selectExpr("true AS is_label", "label AS text").union(targets.selectExpr("false", "target"))
+    described = {"words": word_set("text"), "text_no": F.monotonically_increasing_id()}
+    texts = materialize(sides.dropna().distinct().withColumns(described)).where("size(words) > 0")
+    pairs = _pairs_sharing_enough(_pieces(texts), at_least)
+    for side in ("label", "target"):
+        own = texts.selectExpr(f"text_no AS {side}_no", f"text AS {side}", f"words AS {side}_words")
+        pairs = lookup_join(pairs, own, [f"{side}_no"])
+    score, _ = _score_and_likeness(F.col("label_words"), F.col("target_words"))
+    return computed_once(pairs, "score", score).where(F.col("score") >= at_least).select("label", "target", "score")
+
+
+def _with_common_words(index: DataFrame, targets_per_word: int) -> DataFrame:
+    """Add each target's ``common_words``, and its other words as ``rare_words``."""
     postings = index.select("target_no", F.explode("target_words").alias("word"))
-    hits = salted_join(asked.select("label_no", F.explode("words").alias("word")), postings, ["word"], ["label_no"])
-    pairs = hits.groupBy("label_no", "target_no").agg(F.array_sort(F.collect_list("word")).alias("shared"))
-    pairs = lookup_join(lookup_join(pairs, asked, ["label_no"]), index, ["target_no"])
+    common = materialize(postings.groupBy("word").count().where(F.col("count") > targets_per_word))
+    listed = lookup_join(postings, common, ["word"]).groupBy("target_no").agg(F.collect_list("word").alias("listed"))
+    own = F.coalesce("listed", F.array())
+    split = {"common_words": own, "rare_words": F.array_except("target_words", own)}
+    return materialize(index.join(listed, "target_no", "left").withColumns(split).drop("listed"))
 
-    def shared_first(words: str) -> Column:
-        return F.array_join(F.concat("shared", F.array_except(words, "shared")), " ")
 
-    ours, theirs = shared_first("words"), shared_first("target_words")
-    shared, shorter = F.length(F.array_join("shared", " ")), F.least(F.length(ours), F.length(theirs))
-    likeness = _percent(_common_lengths(ours, F.array(theirs))[0], F.length(ours) + F.length(theirs))
-    # The shared words begin both other texts, so they are their own longest common subsequence with either.
-    score = F.greatest(likeness, _percent(shared, shared + shorter))
-    ranked = pairs.select("label_no", _rank(score, likeness, F.col("target_no")).alias("rank"))
-    return ranked.groupBy("label_no").agg(F.min("rank").alias("best"))
+def _best_sharing_a_rare_word(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """Per ``label_no`` that has a word in the index, the ``best`` of the targets with one of its words."""
+    postings = index.select("target_no", F.explode("rare_words").alias("word"))
+    hits = salted_join(asked.select("label_no", F.explode("words").alias("word")), postings, ["word"], ["label_no"])
+    pairs = lookup_join(lookup_join(hits.drop("word").distinct(), asked, ["label_no"]), index, ["target_no"])
+    rank = _rank(*_score_and_likeness(F.col("words"), F.col("target_words")), F.col("target_no"))
+    return pairs.select("label_no", rank.alias("rank")).groupBy("label_no").agg(F.min("rank").alias("best"))
 
 
 def _best_by_spelling(so_far: DataFrame, index: DataFrame, page_size: int) -> DataFrame:
-    """Per page of targets, the ``best`` of those that share none of the ``words`` and might still win."""
-    catalogue = Catalogue(index.withColumn("text", F.array_join("target_words", " ")), page_size)
+    """Per page of targets, the ``best`` of those that share no rare word with the ``words`` and might still win."""
+    catalogue = Catalogue(index.withColumn("text", F.array_join("target_words", " ")).drop("target_words"), page_size)
     to_reach = F.coalesce(-F.col("best.shortfall"), F.lit(0))
     texts = computed_once(so_far, "text", F.array_join("words", " "))
     texts = computed_once(texts, "length", F.length("text"))
 
+    def containment(target: Column) -> Column:
+        return _containment(F.col("words"), target["common_words"], F.least("length", F.length(target["text"])))
+
     def might_win(target: Column) -> Column:
         ours, theirs = F.col("length"), F.length(target["text"])
         # Two different texts of one length can't have all their characters in common.
         longest = F.greatest(F.least(ours, theirs) - (ours == theirs).cast("int"), F.lit(0))
-        return (_percent(longest, ours + theirs) >= to_reach) & ~F.arrays_overlap("words", target["target_words"])
+        bound = F.greatest(_percent(longest, ours + theirs), containment(target))
+        return (bound >= to_reach) & ~F.arrays_overlap("words", target["rare_words"])
 
     def rank(target: Column, common: Column) -> Column:
         likeness = _percent(common, F.col("length") + F.length(target["text"]))
-        return _rank(likeness, likeness, target["target_no"])
+        return _rank(F.greatest(likeness, containment(target)), likeness, target["target_no"])
 
     shortlisted = computed_once(catalogue.with_pages(texts), "page", F.filter("page", might_win))
     open_labels = shortlisted.where("size(page) > 0")
@@ -90,6 +132,67 @@ def _best_by_spelling(so_far: DataFrame, index: DataFrame, page_size: int) -> Da
     return compared.select("words", F.array_min(F.zip_with("page", "common", rank)).alias("best"))
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Each text's distinct words and character pairs, and the weight that lies ``ahead`` from each to the commonest.
+
+    A word weighs its length and a space, a pair the number of times that it occurs. Either kind adds up to one more
+    than the ``length`` of the joined words.
+    """
+    joined = F.array_join("words", " ")
+    pairs = F.regexp_extract_all(F.concat(F.lit(" "), joined, F.lit(" ")), F.lit("(?=(..))."), 1)
+    owner, key = ["text_no", "is_label", "length"], ["is_word", "piece"]
+    kinds = F.stack(F.lit(2), F.lit(True), "words", F.lit(False), pairs).alias("is_word", "pieces")
+    listed = computed_once(texts, "length", F.length(joined)).select(*owner, kinds)
+    weight = F.sum(F.expr("if(is_word, length(piece) + 1, 1)")).alias("weight")
+    weighed = materialize(listed.withColumn("piece", F.explode("pieces")).groupBy(*owner, *key).agg(weight))
+    counted = salted_join(weighed, materialize(weighed.groupBy(*key).count()), key, ["text_no"])
+    from_commonest = Window.partitionBy("text_no", "is_word").orderBy(F.desc("count"), "piece")
+    return materialize(counted.select(*owner, *key, F.sum("weight").over(from_commonest).alias("ahead")))
+
+
+def _pairs_sharing_enough(pieces: DataFrame, at_least: int) -> DataFrame:
+    """Each ``label_no`` and ``target_no`` with a common piece from which they could still reach ``at_least``."""
+    # A similarity rounds to ``at_least`` if the common characters are this many 400ths of the summed lengths.
+    share = 2 * at_least - 1
+
+    def least_part(length: Column) -> Column:
+        return F.ceil(length.cast("bigint") * share / (400 - share))
+
+    def suffices(ahead: Column, shorter: Column, longer: Column) -> Column:
+        # c common characters and the two ends make c + 1 pairs, and each character outside them parts at most one.
+        enough_pairs = 400 * (ahead - 1) >= (3 * share - 400) * (shorter.cast("bigint") + longer)
+        by_spelling = enough_pairs & (shorter >= least_part(longer))
+        return F.when(F.col("is_word"), ahead > least_part(shorter)).otherwise(by_spelling)
+
+    def in_role(role: str, short_is_label: Column, shorter: Column) -> DataFrame:
+        kept = pieces.where(suffices(F.col("ahead"), shorter, F.col("length")))
+        described = F.struct("text_no", "length", "ahead").alias(role)
+        return kept.select(short_is_label.alias("short_is_label"), "is_word", "piece", described)
+
+    shortest_partner = F.when(F.col("is_word"), 1).otherwise(least_part(F.col("length")))
+    short = in_role("short", F.col("is_label"), F.col("length"))
+    long = in_role("long", ~F.col("is_label"), shortest_partner)
+    sharing = salted_join(long, short, ["short_is_label", "is_word", "piece"], ["long"])
+    shorter, longer = F.col("short.length"), F.col("long.length")
+    pairs = sharing.where((shorter <= longer) & suffices(F.least("short.ahead", "long.ahead"), shorter, longer))
+    numbers = pairs.selectExpr(
+        "if(short_is_label, short, long).text_no AS label_no", "if(short_is_label, long, short).text_no AS target_no"
+    )
+    return spread(numbers.distinct())
+
+
+def _score_and_likeness(words: Column, other_words: Column) -> tuple[Column, Column]:
+    ours, theirs = F.array_join(words, " "), F.array_join(other_words, " ")
+    likeness = _percent(_common_lengths(ours, F.array(theirs))[0], F.length(ours) + F.length(theirs))
+    return F.greatest(likeness, _containment(words, other_words, F.least(F.length(ours), F.length(theirs)))), likeness
+
+
+def _containment(words: Column, other_words: Column, shorter: Column) -> Column:
+    """The similarity of the shared words with the shorter text, which begins with them; null without other words."""
+    shared = F.length(F.array_join(F.array_intersect(words, other_words), " "))
+    return F.when(F.size(other_words) > 0, _percent(shared, shared + shorter))
+
+
 def _rank(score: Column, likeness: Column, target_no: Column) -> Column:
     return F.struct((-score).alias("shortfall"), (-likeness).alias("unlikeness"), target_no.alias("target_no"))
 
@@ -101,12 +204,18 @@ def _percent(common: Column, summed_lengths: Column) -> Column:
 
 
 def _common_lengths(text: Column, others: Column) -> Column:
-    """The length of the longest subsequence that the text has in common with each of an array of others."""
+    """The longest subsequence that a text has in common with each of an array of others, shared words put first."""
+
+    def aligned_length(words: list[str], other_words: list[str]) -> int:
+        shared = set(other_words).intersection(words)
+        sides = (sorted(side, key=shared.__contains__, reverse=True) for side in (words, other_words))
+        return common_length(*map(" ".join, sides if shared else (words, other_words)))
 
     @F.arrow_udf("array<int>")
     def common_lengths(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = ((one.as_py(), many.as_py()) for one, many in zip(texts, lists, strict=True))
-        return pa.array([[common_length(one, other) for other in many] for one, many in rows], pa.list_(pa.int32()))
+        rows = ((one.as_py().split(), many.as_py()) for one, many in zip(texts, lists, strict=True))
+        lengths = [[aligned_length(words, other.split()) for other in many] for words, many in rows]
+        return pa.array(lengths, pa.list_(pa.int32()))
 
     return common_lengths(text, others)
 

@@ -1,11 +1,14 @@
 """How the categories that customers ask for relate to the category paths of the products."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_name, path_leaf, path_root
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.matching import similar_pairs
+from tillhouse.operators.token_sets import pairs_by_words
 from tillhouse.plans.runs.views import current_products
 from tillhouse.sources.tables import read_table
 
@@ -30,8 +33,20 @@ def main_category_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every category that customers ask for, the products whose category path resembles it."""
+    return _resembling_products(spark, data_dir, similar_pairs)
+
+
+def token_product_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every category that customers ask for, the products whose path has its words, in any order or level.
+
+    "fruit, fresh" so finds "Grocery > Fresh Produce > Fruit", while "tea" does not find "Steam Irons".
+    """
+    return _resembling_products(spark, data_dir, pairs_by_words)
+
+
+def _resembling_products(spark: SparkSession, data_dir: str, pair: Callable[..., DataFrame]) -> DataFrame:
     labels = read_table(spark, data_dir, "run_transactions").selectExpr("category AS label")
     products = current_products(read_table(spark, data_dir, "run_products")).select("product_id", "category")
-    alike = similar_pairs(labels, products.selectExpr("category AS target"), at_least=RESEMBLANCE_SCORE + 1)
+    alike = pair(labels, products.selectExpr("category AS target"), at_least=RESEMBLANCE_SCORE + 1)
     served = lookup_join(products, alike.withColumnRenamed("target", "category"), ["category"])
     return served.select("label", "product_id", "category", "score")

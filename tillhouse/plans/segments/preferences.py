@@ -1,6 +1,6 @@
 """Turning a segment's preferences for coarse labels into a probability for every leaf of the catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tillhouse.execution import concurrently, materialize, union_all
 from tillhouse.operators.joins import Catalogue, lookup_join
 from tillhouse.operators.matching import most_similar
 from tillhouse.operators.segmentation import MIN_SEGMENT_SIZE
+from tillhouse.operators.token_sets import most_similar_by_words
 from tillhouse.plans.catalog.candidates import mains_and_leaves
 from tillhouse.plans.catalog.code_match import archived_code_matches
 from tillhouse.plans.catalog.preparation import prepared_shoppers
@@ -23,12 +24,14 @@ from tillhouse.sources.tables import read_table
 UNREACHED_WEIGHT = 0.01
 
 
-def redistribute(counts: DataFrame, segment: Sequence[str], paths: DataFrame) -> DataFrame:
+def redistribute(
+    counts: DataFrame, segment: Sequence[str], paths: DataFrame, match: Callable[..., DataFrame] = most_similar
+) -> DataFrame:
     """For each segment a ``probability`` for every ``leaf`` of the category ``paths``, summing to 1.
 
     ``counts`` says how often (``count``) each segment chose each ``label``. A label that resembles a main
     category more than any leaf is split equally over that category's leaves; otherwise its closest leaf takes
-    it. Where labels meet on a leaf, the last in text order wins.
+    it. Where labels meet on a leaf, the last in text order wins. ``match`` decides what resembles what.
     """
     segment, spark = list(segment), counts.sparkSession
     share = F.try_divide(
@@ -41,8 +44,8 @@ def redistribute(counts: DataFrame, segment: Sequence[str], paths: DataFrame) ->
     by_main, by_leaf, all_leaves = concurrently(
         spark,
         [
-            lambda: most_similar(chosen, mains, "main_category", ["main_category"]),
-            lambda: most_similar(chosen, leaves, "leaf", ["leaf"]),
+            lambda: match(chosen, mains, "main_category", ["main_category"]),
+            lambda: match(chosen, leaves, "leaf", ["leaf"]),
             lambda: Catalogue(leaves),
         ],
     )
@@ -64,9 +67,21 @@ def redistribute(counts: DataFrame, segment: Sequence[str], paths: DataFrame) ->
 
 def preference_redistribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each branch's preferences for product lines over all leaf categories of the runs' products."""
+    return _branch_preferences(spark, data_dir, most_similar)
+
+
+def token_preference_redistribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each branch's preferences over all leaf categories, matching product lines by their sets of words.
+
+    "Sports and travel" so reaches the leaves of "Sports", however long the rest of the label is.
+    """
+    return _branch_preferences(spark, data_dir, most_similar_by_words)
+
+
+def _branch_preferences(spark: SparkSession, data_dir: str, match: Callable[..., DataFrame]) -> DataFrame:
     lines = read_table(spark, data_dir, "commerce_invoices").selectExpr("branch", "product_line AS label").dropna()
     paths = read_table(spark, data_dir, "run_products").select("category")
-    return redistribute(lines.groupBy("branch", "label").count(), ["branch"], paths)
+    return redistribute(lines.groupBy("branch", "label").count(), ["branch"], paths, match)
 
 
 def _label_counts(source: str, rows: DataFrame, features: Features, label: str) -> DataFrame:
