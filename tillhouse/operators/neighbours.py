@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.execution import materialize, parallelism
 from tillhouse.functions.chance import uniform
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import number_rows
 
 POINTS_PER_REGION = 200_000
 
@@ -36,6 +37,30 @@ class _Split(NamedTuple):
     above: "_Split | int"
 
 
+class Knee(NamedTuple):
+    """A radius for density clustering, at which ``n_core`` of the ``n_points`` are dense."""
+
+    radius: float
+    n_core: int
+    n_points: int
+
+
+def find_knee(distances: DataFrame, name: str) -> Knee | None:
+    """Where the sorted curve of all k-th neighbour distances in the column ``name`` turns sharply upwards.
+
+    That is the point farthest below the straight line between the curve's ends, and of equals the last (Satopää et
+    al., 2011). A curve that never falls below that line has no outliers, and its knee is its end. Nulls are left out,
+    and without distances there is no knee.
+    """
+    curve = number_rows(distances.select(F.col(name).alias("distance")).dropna(), ["distance"], "position")
+    n_points, lowest, highest = curve.agg(F.count("*"), F.min("distance"), F.max("distance")).first()
+    if not n_points:
+        return None
+    sag = (F.col("position") - 1) * (highest - lowest) - (F.col("distance") - lowest) * (n_points - 1)
+    _, n_core, radius = curve.agg(F.max(F.struct(sag, "position", "distance"))).first()[0]
+    return Knee(radius, n_core, n_points)
+
+
 def kth_neighbour_distance(
     rows: DataFrame, features: Sequence[str], k: int, name: str, points_per_region: int = POINTS_PER_REGION
 ) -> DataFrame:

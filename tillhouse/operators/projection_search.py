@@ -10,7 +10,7 @@ and tables are added until the probes have got the wanted share of them.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize, parallelism
+from tillhouse.execution import materialize, parallelism, union_all
 from tillhouse.functions.chance import DEFAULT_SEED, uniform
+from tillhouse.operators.components import unite
 from tillhouse.operators.joins import lookup_join, salted_join
 from tillhouse.operators.ranking import number_rows, top_per_group
 
@@ -43,11 +44,18 @@ ByWidth = dict[int, tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The ``rows`` of a search, the hash tables that it took, and its ``recall`` among the probes."""
+    """The ``rows`` of a search, the hash tables that it took, and its ``recall`` among the probes.
+
+    The rest is what the rows were made from: the usable ``points``; their distinct ``vectors``, each with its lowest
+    k + 1 ``ids`` and the very lowest as ``vector_id``; and the ``pairs`` of each with its k nearest.
+    """
 
     rows: DataFrame
     n_tables: int
     recall: float
+    points: DataFrame
+    vectors: DataFrame
+    pairs: DataFrame
 
 
 def nearest_neighbours(
@@ -76,17 +84,35 @@ def nearest_neighbours(
     others = f"posexplode(slice(filter(nearest, one -> one.neighbour_id != id), 1, {k})) AS (place, other)"
     rows = salted_join(points, lists, ["vector"], ["id"]).selectExpr("id", others)
     ranked = rows.selectExpr("id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
-    return Neighbours(ranked, n_tables, measured)
+    return Neighbours(ranked, n_tables, measured, points, vectors, pairs)
+
+
+def links_within(
+    vectors: DataFrame, radius: float, n_tables: int, block_size: int = BLOCK_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Edges ``(a, b)`` that connect every two distinct vectors within ``radius`` that share a block of any table.
+
+    ``vectors`` is a stored table of ``vector_id`` and ``vector``. A block gives a spanning forest, never all its pairs.
+    """
+
+    def span(block: pa.Table) -> pa.Table:
+        ((ids, matrix),) = _by_width(block.sort_by("vector_id")).values()
+        roots = unite(np.arange(len(ids)), *np.nonzero(_within(matrix, radius)))
+        linked = roots != np.arange(len(ids))
+        return pa.table({"a": ids[roots[linked]], "b": ids[linked]})
+
+    widths, probes, passes = _widths(vectors), _probes(vectors, seed), []
+    for first in range(0, n_tables, _TABLES_PER_PASS):
+        blocks = _blocks(vectors, widths, probes, range(first, n_tables)[:_TABLES_PER_PASS], block_size, seed)
+        passes.append(materialize(_per_block(vectors, blocks, span, "a bigint, b bigint").distinct()))
+    return union_all(passes)
 
 
 def _search(vectors: DataFrame, k: int, recall: float, block_size: int, seed: int) -> tuple[DataFrame, int, float]:
     """The ``k`` nearest found for each distinct vector, the number of tables used, and the measured recall."""
-    sample = vectors.orderBy(uniform(seed, "vector_id"), "vector_id").limit(PROBES).toArrow()
-    probes = vectors.sparkSession.sparkContext.broadcast(_by_width(sample))
+    widths, probes = _widths(vectors), _probes(vectors, seed)
     truth = materialize(_true_radii(vectors, probes, k))
     n_true = truth.agg(F.sum("n_true")).first()[0]
-    counts = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"))
-    widths = materialize(counts.withColumn("before", F.sum("n").over(Window.orderBy("width")) - F.col("n")))
 
     found, n_tables, measured = None, 0, 0.0
     while measured < recall:
@@ -100,6 +126,17 @@ def _search(vectors: DataFrame, k: int, recall: float, block_size: int, seed: in
     return found, n_tables, measured
 
 
+def _probes(vectors: DataFrame, seed: int) -> Broadcast:
+    sample = vectors.orderBy(uniform(seed, "vector_id"), "vector_id").limit(PROBES).toArrow()
+    return vectors.sparkSession.sparkContext.broadcast(_by_width(sample))
+
+
+def _widths(vectors: DataFrame) -> DataFrame:
+    """Per ``width`` the number ``n`` of vectors, and how many narrower ones come ``before``."""
+    counts = vectors.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n"))
+    return materialize(counts.withColumn("before", F.sum("n").over(Window.orderBy("width")) - F.col("n")))
+
+
 def _more_tables(n_tables: int, measured: float, wanted: float) -> int:
     """How many further tables reach the wanted recall, if each finds the same share of what is still missing."""
     if not measured:
@@ -150,10 +187,14 @@ def _pairs_in_blocks(vectors: DataFrame, blocks: DataFrame, k: int) -> DataFrame
         (members,) = _by_width(block.sort_by("vector_id")).values()
         return pa.table(_closest(*members, *members, k))
 
+    return _per_block(vectors, blocks, compare, _PAIRS)
+
+
+def _per_block(vectors: DataFrame, blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     key = ["table", "width", "block"]
     places = blocks.groupBy("vector_id").agg(F.collect_list(F.struct(*key)).alias("places"))
     dealt = vectors.join(places, "vector_id").select("vector_id", "vector", F.inline("places"))
-    return dealt.repartition(parallelism(vectors.sparkSession), *key).groupBy(*key).applyInArrow(compare, _PAIRS)
+    return dealt.repartition(parallelism(vectors.sparkSession), *key).groupBy(*key).applyInArrow(work, schema)
 
 
 def _closest(ids: np.ndarray, asked: np.ndarray, other_ids: np.ndarray, offered: np.ndarray, k: int) -> pa.RecordBatch:
@@ -169,6 +210,18 @@ def _closest(ids: np.ndarray, asked: np.ndarray, other_ids: np.ndarray, offered:
     return pa.record_batch({"vector_id": ids[rows], "other_id": other_ids[columns], "distance": distance})
 
 
+def _within(matrix: np.ndarray, radius: float) -> np.ndarray:
+    """Which rows lie within ``radius`` of which. Where rounding leaves inner products in doubt, differences decide."""
+    centred = matrix - np.median(matrix, axis=0)
+    squares = (centred**2).sum(axis=1)
+    summed = squares[:, None] + squares
+    excess = summed - 2 * centred @ centred.T - radius * radius
+    near, in_doubt = excess <= 0, np.abs(excess) <= 1e-10 * summed
+    for row in np.flatnonzero(in_doubt.any(axis=1)):
+        near[row, in_doubt[row]] = np.linalg.norm(matrix[in_doubt[row]] - matrix[row], axis=1) <= radius
+    return near
+
+
 def _by_width(rows: pa.Table) -> ByWidth:
     ids, vectors = rows["vector_id"].to_numpy(), rows["vector"].combine_chunks()
     widths, groups = vectors.value_lengths().to_numpy(), {}
