@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import tuples
 from tillhouse.execution import local_frame
+from tillhouse.llm import whitening
 from tillhouse.llm.queries import read_corpus, whitened_embeddings
 from tillhouse.llm.whitening import Whitening, bit_sliced_scatter, fit_whitening, identity_error, scatter_matrix, whiten
 
@@ -60,6 +61,23 @@ def test_bit_planes_give_exact_products(n_rows, bits):
     assert (bit_sliced_scatter(block) == _plain_scatter(block)).all()
 
 
+@pytest.mark.parametrize("outlier", [2**62 - 1, -(2**63)])
+def test_a_huge_entry_adds_planes_to_its_own_dimension_only(monkeypatch, outlier):
+    count, compared = whitening._and_popcounts, []
+
+    def counting(left, right):
+        compared.append(len(left) * len(right))
+        return count(left, right)
+
+    monkeypatch.setattr(whitening, "_and_popcounts", counting)
+    block = np.random.default_rng(0).integers(-100, 100, (100, 64))
+    bit_sliced_scatter(block)
+    usual = sum(compared)
+    block[7, 3] = outlier
+    assert (bit_sliced_scatter(block) == _plain_scatter(block)).all()
+    assert sum(compared) - usual < 1.3 * usual
+
+
 def test_sums_over_many_tasks_stay_exact_beyond_128_bits(spark):
     block = np.random.default_rng(0).integers(-(2**63), 2**63, (300, 3))
     assert (scatter_matrix(_vectors(spark, block.tolist()).repartition(7)) == _plain_scatter(block)).all()

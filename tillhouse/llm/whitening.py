@@ -12,7 +12,7 @@ padded with zeros.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -160,27 +160,37 @@ def scatter_matrix(vectors: DataFrame) -> np.ndarray:
 
 
 def bit_sliced_scatter(block: np.ndarray) -> np.ndarray:
-    """The ``scatter_matrix`` of the rows of a non-empty array of 64-bit integers."""
+    """The ``scatter_matrix`` of the rows, from one to some millions, of an array of 64-bit integers.
+
+    A dimension has only the planes that it uses, so a huge entry adds work for its own dimension alone.
+    """
     lowest = block.min(axis=0)
     planes = _bit_planes(np.insert((block - lowest).view(np.uint64), 0, 1, axis=1))
     width = block.shape[1] + 1
-    by_weight = np.zeros((2 * len(planes) - 1, width, width), np.int64)
-    for low, high in combinations_with_replacement(range(len(planes)), 2):
-        both_set = _and_popcounts(planes[low], planes[high])
-        by_weight[low + high] += both_set if low == high else both_set + both_set.T
-    shifted = sum(counts.astype(object) << weight for weight, counts in enumerate(by_weight))
+    shifted = np.zeros((width, width), object)
+    bit_pairs = sorted(combinations_with_replacement(planes, 2), key=sum)
+    for digit, pairs in groupby(bit_pairs, lambda bits: sum(bits) // _DIGIT_BITS):
+        same_bit, two_bits = np.zeros((2, width, width), np.int64)
+        for low, high in pairs:
+            (rows, left), (columns, right) = planes[low], planes[high]
+            weighted = _and_popcounts(left, right).astype(np.int64) << (low + high) % _DIGIT_BITS
+            (same_bit if low == high else two_bits)[np.ix_(rows, columns)] += weighted
+        shifted += (same_bit + two_bits + two_bits.T).astype(object) << digit * _DIGIT_BITS
 
     shifts = np.insert(lowest, 0, 0).astype(object)
     mixed = np.outer(shifts, shifted[0])
     return shifted + mixed + mixed.T + len(block) * np.outer(shifts, shifts)
 
 
-def _bit_planes(values: np.ndarray) -> list[np.ndarray]:
-    """For every bit in use, a row per dimension with that bit of 64 vectors in each word."""
+def _bit_planes(values: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For every bit in use, the dimensions that use it, and for each a row with that bit of 64 vectors per word."""
     by_dimension = np.zeros((values.shape[1], -(-len(values) // 64) * 64), np.min_scalar_type(values.max()))
     by_dimension[:, : len(values)] = values.T
-    bits = range(int(values.max()).bit_length())
-    return [np.packbits((by_dimension >> bit) & 1 == 1, axis=1).view(np.uint64) for bit in bits]
+    in_use, planes = np.bitwise_or.reduce(by_dimension, axis=1), {}
+    for bit in range(int(in_use.max()).bit_length()):
+        if len(users := np.flatnonzero((in_use >> bit) & 1)):
+            planes[bit] = users, np.packbits((by_dimension[users] >> bit) & 1 == 1, axis=1).view(np.uint64)
+    return planes
 
 
 def _and_popcounts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
