@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import is_plausible_count, tuples
+from tests.support import is_plausible_count, shuffled_rows, tuples
 from tillhouse.execution import local_frame
 from tillhouse.llm import resampling
 from tillhouse.llm.queries import importance_ranks, read_corpus
-from tillhouse.llm.resampling import NGrams, draw, fit_importance, gumbel_noise, resample, with_weights
+from tillhouse.llm.resampling import NGrams, draw, fit_importance, gumbel_noise, keep_drawn, resample, with_weights
 
 COLUMNS = ["doc_id", "n_features", "weight", "score", "rank"]
 
@@ -95,3 +95,28 @@ def test_resampling_returns_whole_documents_like_the_target(spark):
     assert len(drawn) == 40
     assert all(text == texts[doc_id] for doc_id, text, *_ in drawn)
     assert sum(doc_id % 4 == 0 for doc_id, *_ in drawn) >= 28
+
+
+@pytest.mark.parametrize("percent", [0, 25, 40, 100])
+def test_keeping_the_drawn_rows_sorts_only_the_last_tie(spark, monkeypatch, percent):
+    rows = spark.range(1000, numPartitions=4).selectExpr("id doc_id", "20 n_words", "39 n_features", "'mine' rank")
+    weighted = rows.withColumn("weight", F.col("doc_id") % 10 - gumbel_noise(7))
+    expected = tuples(draw(weighted, percent).dropna(subset="rank"), "doc_id", "score", F.lit("mine"))
+    rank, sorted_rows = resampling._ranked, []
+    monkeypatch.setattr(resampling, "_ranked", lambda tied: sorted_rows.append(tied.count()) or rank(tied))
+    kept = keep_drawn(weighted, percent)
+    assert tuples(kept, "doc_id", "score", "rank") == expected and len(expected) == 10 * percent
+    assert (sorted_rows, shuffled_rows(kept)) == ([100], 0)
+
+
+def test_odd_rows_are_kept_whole(spark, odd):
+    weighted = with_weights(odd, fit_importance(odd, documents(spark, [prose(8, 60)])))
+    columns = ["doc_id", "text", "score", "row", "`odd.name`"]
+    assert tuples(keep_drawn(weighted, 50), *columns) == tuples(draw(weighted, 50).where("rank > 0"), *columns)
+    assert keep_drawn(weighted.limit(0)).isEmpty()
+
+
+def test_rows_without_a_weight_or_a_word_count_stay_undrawn(spark):
+    rows = [(1, None, 30, 59), (2, 5, None, None), (3, 5, 30, 59)]
+    weighted = local_frame(spark, rows, "doc_id bigint, weight bigint, n_words bigint, n_features bigint")
+    assert tuples(draw(weighted, 100), "doc_id", "rank") == [(1, None), (2, None), (3, 1)]

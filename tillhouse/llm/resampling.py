@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from operator import mod
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -125,24 +126,32 @@ def draw(weighted: DataFrame, percent: int = PERCENT_DRAWN, min_words: int = MIN
 
     Of the documents with at least ``min_words``, ``percent`` in a hundred are drawn, rounded down: the highest scores,
     and among equals the smaller ``doc_id``, null first. Repeated rows have equal scores and take one rank each.
+    A row whose weight or number of words is null stays, undrawn.
 
     Scores are whole numbers in a range that the logarithms bound, so their exact distribution is small. It tells
     the lowest score drawn, and only the rows from there up are sorted.
     """
-    if not 0 <= percent <= 100:
-        raise ValueError("The percentage to draw must be from 0 to 100.")
-    scored = materialize(weighted.drop("rank").withColumn("score", F.col("weight") + gumbel_noise(seed)))
-    is_eligible, no_rank = F.col("n_words") >= min_words, F.lit(None).cast("bigint")
-    distribution = sorted(scored.where(is_eligible).groupBy("score").count().collect(), reverse=True)
-    n_drawn = sum(count for _, count in distribution) * percent // 100
-    if not n_drawn:
-        return scored.withColumn("rank", no_rank)
+    scored, is_eligible = _scored(weighted.drop("rank"), seed), _is_eligible(min_words)
+    cut = _find_cut(scored.where(is_eligible), percent)
+    contends = is_eligible & (F.col("score") >= cut.lowest_score)
+    rank = F.when(F.col("rank") <= cut.n_drawn, F.col("rank"))
+    drawn = _ranked(scored.where(contends)).select("row.*", rank.alias("rank"))
+    return drawn.union(scored.where(~contends).withColumn("rank", F.lit(None).cast("bigint")))
+
+
+def keep_drawn(
+    weighted: DataFrame, percent: int = PERCENT_DRAWN, min_words: int = MIN_WORDS, seed: int = SEED
+) -> DataFrame:
+    """The rows that ``draw`` gives a rank, with their ``score`` but without that rank.
 
-    contends = is_eligible & (F.col("score") >= _score_at(distribution, n_drawn))
-    contenders = scored.where(contends).select(F.struct("*").alias("row"))
-    ranked = number_rows(contenders, [F.desc("row.score"), "row.doc_id", "row.n_features"], "rank")
-    drawn = ranked.select("row.*", F.when(F.col("rank") <= n_drawn, F.col("rank")).alias("rank"))
-    return drawn.union(scored.where(~contends).withColumn("rank", no_rank))
+    This is the way to draw whole texts: only the rows that tie at the lowest score drawn are sorted, and all others
+    are kept or dropped where they are stored.
+    """
+    eligible = _scored(weighted, seed).where(_is_eligible(min_words))
+    cut = _find_cut(eligible, percent)
+    tied = _ranked(eligible.where(F.col("score") == cut.lowest_score))
+    last = tied.where(F.col("rank") <= cut.n_drawn - cut.n_above).select("row.*")
+    return eligible.where(F.col("score") > cut.lowest_score).union(last)
 
 
 def gumbel_noise(seed: int) -> Column:
@@ -152,12 +161,36 @@ def gumbel_noise(seed: int) -> Column:
     return F.floor(-STEPS_PER_UNIT * F.log(-F.log(share)))
 
 
-def _score_at(distribution: list[tuple[int, int]], rank: int) -> int:
+class _Cut(NamedTuple):
+    n_drawn: int
+    lowest_score: int
+    n_above: int
+
+
+def _scored(weighted: DataFrame, seed: int) -> DataFrame:
+    return materialize(weighted.withColumn("score", F.col("weight") + gumbel_noise(seed)))
+
+
+def _is_eligible(min_words: int) -> Column:
+    return F.col("score").isNotNull() & F.col("n_words").isNotNull() & (F.col("n_words") >= min_words)
+
+
+def _find_cut(eligible: DataFrame, percent: int) -> _Cut:
+    """How many rows are drawn, the lowest score among them, and how many have a higher one."""
+    if not 0 <= percent <= 100:
+        raise ValueError("The percentage to draw must be from 0 to 100.")
+    distribution = sorted(eligible.groupBy("score").count().collect(), reverse=True)
+    n_drawn, n_above = sum(count for _, count in distribution) * percent // 100, 0
     for score, count in distribution:
-        rank -= count
-        if rank <= 0:
-            return score
-    raise ValueError("The rank exceeds the number of scores.")
+        if n_above + count >= n_drawn:
+            return _Cut(n_drawn, score, n_above)
+        n_above += count
+    return _Cut(0, 0, 0)
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    order = [F.desc("row.score"), "row.doc_id", "row.n_features"]
+    return number_rows(scored.select(F.struct("*").alias("row")), order, "rank")
 
 
 def _stretches(folded: bytes) -> Iterator[bytes]:
