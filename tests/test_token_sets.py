@@ -6,12 +6,13 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import run_sql, tuples
+from tests.support import assert_same_table, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators import token_sets
 from tillhouse.operators.token_sets import best_by_words, common_length, pairs_by_words
 from tillhouse.plans.catalog.candidates import token_product_candidates
-from tillhouse.plans.catalog.sql import MAINS_AND_LEAVES
+from tillhouse.plans.catalog.price_table import token_price_table
+from tillhouse.plans.catalog.sql import MAINS_AND_LEAVES, TOKEN_CATEGORY_PRICES
 from tillhouse.plans.runs.sql import PRODUCTS
 from tillhouse.plans.segments.preferences import token_preference_redistribute
 
@@ -183,6 +184,12 @@ def test_preferences_by_words_cover_every_leaf(spark, data_dir):
     assert len(found) == len(expected) and {row[:2]: row[2] for row in found} == pytest.approx(expected)
 
 
+def test_the_price_table_by_words_has_the_prices_that_the_sql_states(spark, data_dir):
+    expected = run_sql(TOKEN_CATEGORY_PRICES, data_dir)
+    assert expected.num_rows
+    assert_same_table(token_price_table(spark, data_dir).select(*expected.column_names), expected)
+
+
 def test_jobs_on_empty_tables_give_no_rows(spark, empty_dir):
     assert token_product_candidates(spark, empty_dir).isEmpty()
     assert token_preference_redistribute(spark, empty_dir).isEmpty()

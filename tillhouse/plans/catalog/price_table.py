@@ -1,6 +1,7 @@
 """The price table: what the products of each category cost and how many are bought at a time."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,9 @@ from tillhouse.functions.chance import DEFAULT_SEED, uniform_integer
 from tillhouse.functions.text import path_root
 from tillhouse.operators.densities import Densities
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.matching import most_similar
 from tillhouse.operators.reshaping import repeat_rows
+from tillhouse.operators.token_sets import most_similar_by_words
 from tillhouse.plans.catalog.code_match import archived_code_matches
 from tillhouse.plans.catalog.preparation import prepared_listings, prepared_sales, typed_invoices, write_prepared
 from tillhouse.plans.catalog.taxonomy import match_labels, node_per_name, source_mapping, taxonomy_and_products
@@ -32,7 +35,12 @@ MEASURES = ("price", "quantity")
 
 
 def harmonize(
-    taxonomy: DataFrame, listings: DataFrame, invoices: DataFrame, sales: DataFrame | None, seed: int = DEFAULT_SEED
+    taxonomy: DataFrame,
+    listings: DataFrame,
+    invoices: DataFrame,
+    sales: DataFrame | None,
+    seed: int = DEFAULT_SEED,
+    match: Callable[..., DataFrame] = most_similar,
 ) -> DataFrame:
     """The prepared data sets in one shape: source, category path, price and quantity. No row is dropped.
 
@@ -48,7 +56,7 @@ def harmonize(
     numbered = repeat_rows(listed.groupBy(*listed.columns).agg(F.count("*").alias("copies")), "copies", "copy")
     drawn = uniform_integer(*LISTING_QUANTITIES, seed, *listed.columns, "copy")
     labelled = union_all([numbered.withColumn("drawn_quantity", drawn), invoiced])
-    matches = materialize(match_labels(union_all([listed, invoiced]), taxonomy))
+    matches = materialize(match_labels(union_all([listed, invoiced]), taxonomy, match))
     placed = [lookup_join(labelled, matches, ["label"], "left")]
     if sales is not None:
         named = sales.selectExpr(
@@ -157,9 +165,13 @@ def build_price_table(spark: SparkSession, source_dir: str, output_dir: str) ->
         read("invoices", invoice_id=TEXT, product_line=TEXT, unit_price=DOUBLE, quantity=DOUBLE),
         _read_sales(spark, f"{source_dir}/sales.csv"),
     )
+    return _publish_prices(harmonized, output_dir)
+
+
+def _publish_prices(harmonized: DataFrame, output_dir: str) -> DataFrame:
     densities = fit_category_densities(harmonized)
     table, _ = concurrently(
-        spark,
+        harmonized.sparkSession,
         [
             lambda: write_prepared(impute_singletons(price_statistics(densities)), output_dir, "price_table"),
             lambda: store_category_densities(densities, f"{output_dir}/distributions"),
@@ -214,6 +226,17 @@ def price_table_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return build_price_table(spark, source_dir, output_dir or new_folder(spark, "prices"))
 
 
+def token_price_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the price table and its distributions with labels placed in the tree by their sets of words.
+
+    A label with reordered or extra words so adds to the prices of the category that it names, where edit distance would
+    favour any name of a similar length. The output is laid out like that of ``build_price_table``.
+    """
+    taxonomy, products = taxonomy_and_products(spark, data_dir)
+    harmonized = harmonize(taxonomy, **_prepared_sets(spark, data_dir, products), match=most_similar_by_words)
+    return _publish_prices(harmonized, output_dir or new_folder(spark, "prices"))
+
+
 def category_distribution_specs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a price and a quantity distribution per category; one row of parameters per category."""
     store = store_category_densities(fit_category_densities(harmonize_sources(spark, data_dir)), output_dir)

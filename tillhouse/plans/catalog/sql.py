@@ -215,8 +215,10 @@ SELECT label, cat_name, cat_id, path AS category_path, score FROM winners JOIN n
 QUALIFY row_number() OVER (PARTITION BY label ORDER BY tree_order DESC) = 1
 """
 
+
 # The statements about harmonized rows leave out whatever depends on the quantities drawn for listings.
-HARMONIZED_ROWS = f"""
+def _harmonized_rows(matches: str) -> str:
+    return f"""
 WITH labelled AS (
     SELECT 'listing' AS source, sku::VARCHAR AS source_key, top_category AS label, final_price AS unit_price,
         NULL::DOUBLE AS quantity
@@ -224,18 +226,20 @@ WITH labelled AS (
     UNION ALL SELECT 'invoice', invoice_id, product_line, unit_price, {plain_decimal("quantity")} FROM commerce_invoices
 )
 SELECT source, source_key, category_path, unit_price, quantity
-FROM labelled LEFT JOIN ({FUZZY_LABEL_MATCH}) USING (label)
+FROM labelled LEFT JOIN ({matches}) USING (label)
 UNION ALL
 SELECT 'store', sales_id::VARCHAR, path, unit_price, quantity FROM {CATEGORIZED_SALES}
 LEFT JOIN (SELECT cat_name, arg_max(path, tree_order) AS path
 FROM ({TAXONOMY_FLATTEN}) GROUP BY ALL) ON cat_name = main_category
 """
 
-CATEGORY_PRICES = f"""
+
+def _category_prices(harmonized: str) -> str:
+    return f"""
 WITH statistics AS (
     SELECT category_path, avg(unit_price) AS mean, stddev_samp(unit_price) AS deviation,
         count(*) FILTER (quantity IS NOT NULL OR source = 'listing') AS quantity_count
-    FROM ({HARMONIZED_ROWS}) WHERE contains(category_path, '>') GROUP BY ALL
+    FROM ({harmonized}) WHERE contains(category_path, '>') GROUP BY ALL
 )
 SELECT category_path, if(quantity_count = 1, avg(mean) OVER family, mean) AS avg_unit_price,
     if(quantity_count = 1, avg(mean / nullif(deviation, 0)) OVER family, deviation) AS std_price,
@@ -243,6 +247,10 @@ SELECT category_path, if(quantity_count = 1, avg(mean) OVER family, mean) AS avg
 FROM statistics WINDOW family AS (PARTITION BY split_part(category_path, '>', 1))
 """
 
+
+HARMONIZED_ROWS = _harmonized_rows(FUZZY_LABEL_MATCH)
+CATEGORY_PRICES = _category_prices(HARMONIZED_ROWS)
+
 PRICE_DISTRIBUTIONS = f"""
 SELECT category_path, count(unit_price) AS price_count, if(price_count >= 5, 'kde', 'normal') AS price_dist_type,
     if(price_count >= 5, NULL, coalesce(nullif(avg(unit_price), 0), 1)) AS price_mean,
@@ -325,3 +333,42 @@ scored AS (
 SELECT source, label, n_rows, target, score::INT AS score, category FROM scored
 QUALIFY row_number() OVER (PARTITION BY source, label ORDER BY score DESC, likeness DESC, place) = 1
 """
+
+_TOKEN_PATHS = f"""
+SELECT DISTINCT label, category AS category_path FROM ({TOKEN_LABEL_MATCH}) WHERE source IN ('listing', 'invoice')
+"""
+TOKEN_CATEGORY_PRICES = _category_prices(_harmonized_rows(_TOKEN_PATHS))
+
+
+def with_word_scores(pairs: str, label: str, target: str) -> str:
+    """The rows of ``pairs`` with the word-set ``score`` and ``likeness`` of two of their texts, of any length."""
+
+    def percent(common: str, summed: str) -> str:
+        return f"((400 * {common} + {summed}) // greatest(2 * ({summed}), 1))::INT"
+
+    # ends[k + 1] is the earliest place in b at which a common subsequence of k characters can end.
+    longer = "[least(ends[k + 1], place + nullif(instr(b[place + 1:], chr(c[1])), 0))::INT FOR place, k IN ends]"
+    ends = f"""list_reduce([[unicode(c)] FOR c IN string_split(a, '') IF c != ''],
+        lambda ends, c: [0] || [e FOR e IN {longer} IF e IS NOT NULL], [0])"""
+    return f"""(
+    WITH worded AS MATERIALIZED (SELECT *, {_word_set(label)} AS ours, {_word_set(target)} AS theirs FROM {pairs}),
+    texts AS MATERIALIZED (
+        SELECT *, coalesce(length(array_to_string(shared, ' ')), 0) AS core,
+            coalesce(array_to_string(shared || [w FOR w IN ours IF w NOT IN shared], ' '), '') AS a,
+            coalesce(array_to_string(shared || [w FOR w IN theirs IF w NOT IN shared], ' '), '') AS b
+        FROM (SELECT *, list_sort(list_intersect(ours, theirs)) AS shared FROM worded)
+    ),
+    compared AS MATERIALIZED (SELECT *, len({ends}) - 1 AS common FROM texts)
+    SELECT *, {percent("common", "length(a) + length(b)")} AS likeness,
+        greatest(likeness, {percent("core", "core + least(length(a), length(b))")}) AS score
+    FROM compared
+)"""
+
+
+TOKEN_PRODUCT_CANDIDATES = f"""
+WITH pairs AS (
+    FROM (SELECT DISTINCT category AS label FROM run_transactions), (SELECT DISTINCT category FROM run_products)
+)
+SELECT label, product_id, category, score
+FROM {with_word_scores("pairs", "label", "category")} JOIN {PRODUCTS} USING (category) WHERE score > 80
+"""

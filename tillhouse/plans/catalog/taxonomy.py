@@ -1,6 +1,6 @@
 """The category tree, which sources use its names, and how free labels find their place in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +100,9 @@ def node_per_name(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def match_labels(labels: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def match_labels(labels: DataFrame, taxonomy: DataFrame, match: Callable[..., DataFrame] = most_similar) -> DataFrame:
     """For each distinct, non-empty ``label`` the node with the most similar name; ties go to the earlier name."""
-    matches = most_similar(labels.where("label != ''"), node_per_name(taxonomy), "cat_name", ["first_order"])
+    matches = match(labels.where("label != ''"), node_per_name(taxonomy), "cat_name", ["first_order"])
     return matches.select("label", "cat_name", "cat_id", "category_path", "score")
 
 

@@ -1,6 +1,6 @@
 """What the segment descriptions return, stated in DuckDB SQL over the input tables."""
 
-from tillhouse.plans.catalog.sql import MAINS_AND_LEAVES, edit_similarity, folded
+from tillhouse.plans.catalog.sql import MAINS_AND_LEAVES, edit_similarity, folded, with_word_scores
 from tillhouse.plans.reports.sql import ORDERS
 from tillhouse.plans.runs.sql import CUSTOMERS, PURCHASES, last_listed
 
@@ -39,17 +39,20 @@ shares AS (
 SELECT *, sum(abs_diff) OVER (PARTITION BY source_system, attribute) / 2 AS total_variation FROM shares
 """
 
-PREFERENCE_REDISTRIBUTE = f"""
+
+def _redistributed(scored: str) -> str:
+    """The branches' preferences, given the ``score`` and ``likeness`` of all ``pairs`` of product line and name."""
+    return f"""
 WITH tree AS {MAINS_AND_LEAVES},
 lines AS (
     SELECT branch, product_line, count(*) / sum(count(*)) OVER (PARTITION BY branch) AS share
     FROM commerce_invoices WHERE branch IS NOT NULL AND product_line IS NOT NULL GROUP BY branch, product_line
 ),
 names AS (SELECT true AS is_main, main_category AS name FROM tree UNION SELECT false, leaf FROM tree),
-pairs AS (SELECT *, {folded("product_line")} AS a, {folded("name")} AS b FROM lines, names),
+pairs AS (FROM lines, names),
 winners AS (
-    FROM (SELECT *, {edit_similarity("a", "b")} AS score FROM pairs)
-    QUALIFY row_number() OVER (PARTITION BY branch, product_line ORDER BY score DESC, is_main, name) = 1
+    FROM {scored}
+    QUALIFY row_number() OVER (PARTITION BY branch, product_line ORDER BY score DESC, is_main, likeness DESC, name) = 1
 ),
 reached AS (
     SELECT DISTINCT branch, product_line, share, leaf FROM winners JOIN tree ON name = if(is_main, main_category, leaf)
@@ -62,6 +65,14 @@ SELECT branch, leaf, coalesce(weight, 0.01) / sum(coalesce(weight, 0.01)) OVER (
 FROM (SELECT DISTINCT branch, leaf FROM lines, tree) LEFT JOIN weights USING (branch, leaf)
 """
 
+
+_EDIT_SCORES = f"""(
+    SELECT *, {edit_similarity("a", "b")} AS score, score AS likeness
+    FROM (SELECT *, {folded("product_line")} AS a, {folded("name")} AS b FROM pairs)
+)"""
+PREFERENCE_REDISTRIBUTE = _redistributed(_EDIT_SCORES)
+TOKEN_PREFERENCE_REDISTRIBUTE = _redistributed(with_word_scores("pairs", "product_line", "name"))
+
 EXACT_ORDER_VALUE_DENSITY = f"""
 WITH sample AS (FROM {ORDERS} WHERE segment_id IS NOT NULL AND amount IS NOT NULL),
 grid AS (
