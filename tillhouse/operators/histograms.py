@@ -1,4 +1,4 @@
-"""Equal-width histograms."""
+"""Equal-width histograms, along one axis or on a plane."""
 
 from collections.abc import Sequence
 
@@ -33,3 +33,26 @@ def histogram(rows: DataFrame, keys: Sequence[str], bins: int = 30, weights: Seq
         (low + span * (number + 1) / bins).alias("upper_edge"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in weights or ["count"]),
     )
+
+
+def plane_cells(points: DataFrame, axes: Sequence[str], label: str, bins: int) -> DataFrame:
+    """A scatter plot of any number of points as at most ``bins`` cells per axis; empty cells have no row.
+
+    Each point stands for ``count`` rows. A cell has a ``<axis>_bin`` and the mean position of its rows on each axis,
+    ``n_rows``, ``n_labels``, its commonest ``label``, the lowest among equals, and that label's ``share``. Points with
+    a null coordinate are left out, and a constant axis has one bin. ``points`` is read twice.
+    """
+    points = points.select(*axes, label, "count").dropna(subset=list(axes))
+    ranges, numbers = points.agg(*(F.struct(F.min(axis), F.max(axis)) for axis in axes)).first(), {}
+    for axis, (low, high) in zip(axes, ranges, strict=True):
+        along = F.coalesce(F.try_divide((F.col(axis) - low) * bins, F.lit(high) - low), F.lit(0))
+        numbers[f"{axis}_bin"] = F.least(F.floor(along + _EDGE_SLACK), F.lit(bins - 1)).cast("int")
+    n_rows, moments = F.sum("count"), [F.sum(F.col(axis) * F.col("count")).alias(axis) for axis in axes]
+    by_label = points.withColumns(numbers).groupBy(*numbers, label).agg(n_rows.alias("count"), *moments)
+    return by_label.groupBy(*numbers).agg(
+        *((F.sum(axis) / n_rows).alias(axis) for axis in axes),
+        n_rows.alias("n_rows"),
+        F.count("*").alias("n_labels"),
+        F.min_by(label, F.struct(-F.col("count"), label)).alias(label),
+        (F.max("count") / n_rows).alias("share"),
+    )

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize
+from tillhouse.execution import literal_array, materialize
 from tillhouse.functions.chance import DEFAULT_SEED, uniform
 from tillhouse.operators.joins import lookup_join, salted_join
 
@@ -45,18 +45,26 @@ class PrincipalAxes:
         """Each axis's share of the variance of all indicators; 0 if they have none."""
         return [variance / (self.total_variance or 1) for variance in self.variances]
 
+    def describe(self) -> DataFrame:
+        """Per ``axis``, from 1, and ``index``: the indicator's ``loading``, and its ``correlation`` with the axis.
+
+        An indicator or an axis without variance has correlation 0.
+        """
+        entries = self.loadings.select("index", "share", F.posexplode("directions").alias("place", "loading"))
+        variance, share = F.get(literal_array(self.variances, "double"), "place"), F.col("share")
+        correlation = F.coalesce(F.col("loading") * F.sqrt(F.try_divide(variance, share * (1 - share))), F.lit(0.0))
+        return entries.select((F.col("place") + 1).alias("axis"), "index", "loading", correlation.alias("correlation"))
+
+    def place(self, names: Sequence[str]) -> DataFrame:
+        """The distinct fitted ``indexes`` with their centred coordinates."""
+        sums = [F.sum(F.col("directions")[axis] * F.col("share")) for axis in range(len(names))]
+        centres = self.loadings.agg(*sums).fillna(0).first()
+        coordinates = [(F.col("sums")[axis] - centres[axis]).alias(name) for axis, name in enumerate(names)]
+        return materialize(_coordinates(self.points, self.loadings, len(names)).select("indexes", *coordinates))
+
     def project(self, rows: DataFrame, names: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Add the centred coordinates of the fitted rows. Equal rows are divided among tasks by ``spread_by``."""
-        axes = [F.col("directions")[axis] for axis in range(len(names))]
-        # An axis points to the side of a fixed random direction, so that rounding can't turn it around.
-        sums = [F.sum(axis * factor) for factor in (F.col("share"), uniform("side", "index")) for axis in axes]
-        centres, sides = np.array(self.loadings.agg(*sums).fillna(0).first()).reshape(2, -1).tolist()
-        coordinates = [
-            ((F.col("sums")[axis] - centre) * (-1 if side < 0 else 1)).alias(name)
-            for axis, (name, centre, side) in enumerate(zip(names, centres, sides, strict=True))
-        ]
-        placed = materialize(_coordinates(self.points, self.loadings, len(names)).select("indexes", *coordinates))
-        return salted_join(rows, placed, ["indexes"], spread_by)
+        return salted_join(rows, self.place(names), ["indexes"], spread_by)
 
 
 def fit_principal_axes(
@@ -78,12 +86,20 @@ def fit_principal_axes(
         multiplied = materialize(_times_second_moments(points, trial, width))
         variances, best, residuals, lengths = _best_directions(_inner_products(multiplied, 2 * width + 1), n_best)
         if (lengths <= tolerance * variances + _RESIDUAL_NOISE)[:n_axes].all():
-            loadings = materialize(_combined(multiplied, best[:, :n_axes]))
+            loadings = _oriented(materialize(_combined(multiplied, best[:, :n_axes])), n_axes)
             return PrincipalAxes(points, loadings, variances[:n_axes].tolist(), total_variance)
         steps = np.where(np.arange(len(best))[:, None] < n_best, 0, best)
         trial = materialize(_combined(multiplied, np.hstack([best, residuals, steps])))
 
 
+def _oriented(loadings: DataFrame, n_axes: int) -> DataFrame:
+    """Each axis pointed to the side of a fixed random direction, so that rounding can't turn it around."""
+    axes = [F.col("directions")[axis] for axis in range(n_axes)]
+    is_turned = loadings.agg(*(F.sum(axis * uniform("side", "index")) < 0 for axis in axes)).first()
+    pointed = [-axis if turned else axis for axis, turned in zip(axes, is_turned, strict=True)]
+    return loadings.withColumn("directions", F.array(*pointed))
+
+
 def _cells(points: DataFrame) -> DataFrame:
     return points.withColumn("index", F.explode_outer(F.filter("indexes", lambda index: index >= 0)))
 
