@@ -4,12 +4,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import pairwise_distances, run_sql, tuples
+from tests.support import assert_same_table, pairwise_distances, run_sql, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators.neighbours import find_knee
 from tillhouse.operators.wide_dbscan import wide_dbscan
 from tillhouse.plans.exploration.geometry import density_radius, vector_density_clusters
-from tillhouse.plans.exploration.sql import KNN_DISTANCE
+from tillhouse.plans.exploration.sql import EXACT_DENSITY_RADIUS, KNN_DISTANCE
 from tillhouse.sources.store import TableStore
 
 
@@ -69,7 +69,9 @@ def test_odd_vectors_and_distances_of_exactly_the_radius(spark):
 def test_the_sample_is_clustered_at_the_radius_that_is_suggested(spark, sample_dir, tmp_path):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(table["embedding"].to_pylist())
-    of_embeddings, of_invoices = tuples(density_radius(spark, sample_dir), "points", "radius", "n_core", "n_points")
+    suggested = density_radius(spark, sample_dir)
+    assert_same_table(suggested, run_sql(EXACT_DENSITY_RADIUS, sample_dir))
+    of_embeddings, of_invoices = tuples(suggested, "points", "radius", "n_core", "n_points")
     assert of_embeddings == ("embeddings", *plain_knee(np.sort(pairwise_distances(matrix), axis=1)[:, 4]))
     assert of_invoices == ("invoices", *plain_knee(run_sql(KNN_DISTANCE, sample_dir)["knn_distance"].to_numpy()))
 

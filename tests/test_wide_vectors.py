@@ -8,7 +8,7 @@ import pytest
 from tests.support import pairwise_distances, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators.principal_axes import fit_principal_axes
-from tillhouse.operators.projection_search import nearest_neighbours
+from tillhouse.operators.projection_search import gray_order, nearest_neighbours
 from tillhouse.plans.exploration.clusters import shopper_cluster_map, shopper_clusters
 from tillhouse.plans.exploration.geometry import vector_neighbours
 from tillhouse.plans.shoppers.purchases import SHOPPER_ATTRIBUTES
@@ -45,6 +45,13 @@ def test_shapeless_vectors_get_more_tables_and_the_same_rows_in_any_order(spark)
     assert tuples(nearest_neighbours(points.repartition(7), 4, block_size=256).rows) == tuples(found.rows)
 
 
+def test_successive_buckets_lie_across_one_hyperplane_from_each_other():
+    sides = np.arange(64)[:, None] >> np.arange(6) & 1 == 1
+    places = gray_order(sides)
+    assert sorted(places) == list(range(64)) and (gray_order(sides[:, :4]) == places >> 2).all()
+    assert (np.diff(sides[np.argsort(places)], axis=0).sum(axis=1) == 1).all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [1.0, None], [float("nan"), 0.0], [0.0, float("-inf")]]
     vectors = [[0.0, 0.0], [3.0, 4.0], [-0.0, 0.0], [1.0], [1e30], [7.0, 7.0, 7.0], *unusable]

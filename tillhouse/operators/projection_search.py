@@ -170,7 +170,7 @@ def _blocks(
                 for table in tables:
                     planes = np.random.default_rng([seed, table]).standard_normal((width, _CODE_BITS + 1))
                     heights = matrix @ planes - np.median(sample @ planes, axis=0)
-                    code = (heights[:, 1:] > 0) @ (1 << np.arange(_CODE_BITS))
+                    code = gray_order(heights[:, 1:] > 0)
                     place = {"table": np.full(len(ids), table), "width": np.full(len(ids), width)}
                     yield pa.record_batch(place | {"code": code, "height": heights[:, 0], "vector_id": ids})
 
@@ -182,6 +182,14 @@ def _blocks(
     return lookup_join(ordered, widths, ["width"]).select("vector_id", "table", "width", block)
 
 
+def gray_order(sides: np.ndarray) -> np.ndarray:
+    """The place of each row of bits in an order where successive ones differ in one bit, and so do their prefixes.
+
+    A block that spans several buckets then holds buckets that border on each other, and more true neighbours.
+    """
+    return np.logical_xor.accumulate(sides, axis=1) @ (1 << np.arange(sides.shape[1])[::-1])
+
+
 def _pairs_in_blocks(vectors: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         (members,) = _by_width(block.sort_by("vector_id")).values()
