@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, union_all
+from tillhouse.execution import union_all
 from tillhouse.functions.text import first_of_list
 from tillhouse.operators.token_sets import best_by_words
 from tillhouse.plans.catalog.taxonomy import node_per_name, read_taxonomy
@@ -42,7 +42,7 @@ def token_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     names = labels("product", "store_products", F.col("product_name"))
     matches = [
-        lambda: match_to_tree(union_all(categories), read_taxonomy(spark, data_dir)),
-        lambda: match_to_keywords(names, read_table(spark, data_dir, "category_keywords")),
+        match_to_tree(union_all(categories), read_taxonomy(spark, data_dir)),
+        match_to_keywords(names, read_table(spark, data_dir, "category_keywords")),
     ]
-    return union_all(concurrently(spark, matches)).select(*MATCH_COLUMNS)
+    return union_all(matches).select(*MATCH_COLUMNS)
