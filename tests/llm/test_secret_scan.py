@@ -23,7 +23,7 @@ def _generic_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -43,6 +43,16 @@ def test_spans_counts_and_digests_equal_a_plain_scan(spark, tmp_path):
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = documents(spark, [f'😀 Token = "{HEX}"', f"{HEX}api_key=made-up-key ftp://me:made-up@host"])
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = "assign:2:43,hex:11:43", "hex:0:33,assign:32:51"
+    assert tuples(secret_findings(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == [
+        (0, hashlib.sha256(first.encode()).hexdigest(), first),
+        (1, hashlib.sha256(second.encode()).hexdigest(), f"{second},url_password:61:68"),
+    ]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(history: list[tuple], rules: list[Rule]) -> tuple[list[tuple], int]:
         versions = local_frame(spark, history, "path string, version int, text string")

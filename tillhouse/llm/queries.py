@@ -63,10 +63,18 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_path: st
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Per document, the number and a digest of the generic rules' findings, and the spans of all findings."""
+    """Per document, the number and a digest of the generic rules' findings, and the spans of all findings.
+
+    The span of a generic rule is its whole match, so that of an assignment begins with the name.
+    """
+
+    def span(one: Column) -> Column:
+        start = F.when(one.kind.isin(*generic), one.match_start).otherwise(one.start)
+        return F.struct(start.alias("start"), *(one[name].alias(name) for name in ("rule", "kind", "end")))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        spans = F.array_sort(F.transform(findings, span))
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda one: one.kind.isin(*kinds))
