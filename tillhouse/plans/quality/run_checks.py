@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, union_all
+from tillhouse.execution import concurrently, deal_by_key, local_frame, union_all
 from tillhouse.functions.dates import purchase_date
 from tillhouse.operators.quality import broken_rules, freshness_status, null_counts, orphans
 from tillhouse.plans.runs.views import customer_listings
@@ -57,10 +57,12 @@ def validate_run_rows(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _delivered_ids(runs: Runs) -> DataFrame:
-    return union_all(
+    """Every row's id and run, partitioned by table and id. Most ids come once, so summing first would save nothing."""
+    ids = union_all(
         rows.selectExpr(f"'run_{file}' AS table_name", f"{RUN_KEYS[file]} AS key_id", "run_at")
         for file, rows in runs.items()
     )
+    return deal_by_key(ids, ["table_name", "key_id"], ids.count())
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
