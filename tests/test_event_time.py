@@ -131,6 +131,22 @@ def test_an_order_arrives_without_new_sales_and_across_restarts(spark, deliver,
     assert tuples(TableStore(spark, log.output_dir)["late_demand"]) == [(2, may(1), 1)]
 
 
+def test_many_products_share_few_state_rows_and_each_keeps_its_own_stock(spark, deliver, tmp_path):
+    products = range(5000)
+    rules = spark.range(len(products)).selectExpr(
+        "id AS product_id", "10 AS start_stock", "5D AS reorder_below", "50 + id AS order_size", "2 AS lead_days"
+    )
+    log = StockLog(spark, f"{tmp_path}/out")
+    # The odd products first sell after a restart, when the orders of the even ones are still open.
+    for day, sold in [(1, products[::2]), (2, products[1::2]), (4, [0])]:
+        drain(log.start_summing(deliver([sale(n, may(day), product_id=n, quantity=12) for n in sold]), rules))
+        assert max(state_rows(drain(log.start_logging()))) < len(products) / 4
+    expected = [(n, may(1 + n % 2), "sold_out", 10, 0, None) for n in products]
+    expected += [(n, may(1 + n % 2), "ordered", 50 + n, 0, may(3 + n % 2)) for n in products]
+    expected += [(n, may(3), "received", 50 + n, 50 + n, may(3)) for n in products[::2]]
+    assert tuples(log.events()) == sorted(expected)
+
+
 def test_the_bounded_feed_forgets_keys_but_repeats_and_loses_none(spark, deliver, tmp_path, monkeypatch):
     def start():
         return start_bounded_feed(arrivals, f"{tmp_path}/out", may(1), 0, memory="1 millisecond")

@@ -3,11 +3,14 @@
 A first query sums each batch of purchases per product and day, so a best-seller is one row. A second keeps each
 product's stock, open order and unfinished day as keyed state. The watermark tells it which days are over, and an
 event-time timer wakes a product whose day has ended or whose order is due, although nobody has bought it since.
+
+Calling Python costs milliseconds per key, far more than a product's day does. So the key is an aisle, a hash bucket
+of products, which share one state row and one timer and are stepped through their days together.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,46 +28,97 @@ from tillhouse.streaming.relay import MILLISECONDS_PER_DAY, Relay, day_number, n
 
 EVENTS_SCHEMA = "product_id bigint, day date, event string, quantity bigint, stock_after bigint, due_date date"
 
+# Stored state is keyed by aisle, so this number must stay the same for the life of a log.
+_AISLES = 1024
+# The aisle of the rows without a product, which only tell time.
+_NO_AISLE = -1
+_NEVER = np.iinfo(np.int64).max
+
 _RULE = "reorder_below double, order_size bigint, lead_days int"
 _DEMAND_SCHEMA = f"product_id bigint, day_no bigint, demand bigint, {_RULE}, start_stock int"
-_STATE_SCHEMA = f"{_RULE}, stock bigint, due_day bigint, open_day bigint, open_demand bigint"
+_STATE_SCHEMA = "shelves binary"
 _NUMBERED_EVENTS_SCHEMA = EVENTS_SCHEMA.replace(" date", " bigint")
 _EVENT_COLUMNS = [field.split()[0] for field in EVENTS_SCHEMA.split(", ")]
 
-# The day, the kind of event, its quantity, the stock after it, and the order's due day.
-Event = tuple[int, str, int, int, int | None]
-
-
-@dataclass
-class Shelf:
-    """A product's reorder rule, its stock, when its open order is due, and the demand of a day that isn't over."""
-
-    reorder_below: float
-    order_size: int
-    lead_days: int
-    stock: int
-    due_day: int | None = None
-    open_day: int | None = None
-    open_demand: int = 0
+# A product's reorder rule, its stock, when its open order is due, and the demand of a day that isn't over.
+_SHELF = np.dtype(
+    [("product_id", "<i8"), ("reorder_below", "<f8")]
+    + [(name, "<i8") for name in ("order_size", "lead_days", "stock", "due_day", "open_day", "open_demand")]
+)
+
+
+class Aisle:
+    """The ``shelves`` of some products, in the order of their ids, and what has happened since they were loaded."""
+
+    def __init__(self, stored: bytes = b""):
+        self.shelves = np.frombuffer(stored, _SHELF).copy()
+        self._events: list[tuple[np.ndarray, ...]] = []
+
+    def book(self, sums: pd.DataFrame) -> None:
+        """Add sums of demand: first every product's earliest day, then its next. Each ends the days before it."""
+        order = np.lexsort((sums["day_no"].to_numpy(), sums["product_id"].to_numpy()))
+        products, days, demand = (sums[name].to_numpy()[order] for name in ("product_id", "day_no", "demand"))
+        ids, rows, counts = np.unique(products, return_index=True, return_counts=True)
+        self._add_shelves(sums, order[rows[~np.isin(ids, self.shelves["product_id"])]])
+        at, ends = np.searchsorted(self.shelves["product_id"], ids), rows + counts
+        while len(at):
+            self._advance(at, days[rows])
+            self.shelves["open_day"][at] = days[rows]
+            self.shelves["open_demand"][at] += demand[rows]
+            more = rows + 1 < ends
+            at, rows, ends = at[more], rows[more] + 1, ends[more]
+
+    def end_days_before(self, today: int) -> None:
+        self._advance(np.arange(len(self.shelves)), today)
 
     def next_deadline(self) -> int | None:
         """The next day at whose end something happens without further purchases."""
-        return min(filter(None, (self.open_day, self.due_day)), default=None)
-
-    def advance(self, today: int) -> Iterator[Event]:
-        """End all days before ``today``. On each, the product sells, then orders if it is low, and then receives."""
-        while (day := self.next_deadline()) and day < today:
-            if day == self.open_day:
-                sold = min(self.open_demand, self.stock)
-                self.stock, self.open_day, self.open_demand = self.stock - sold, None, 0
-                if sold and not self.stock:
-                    yield day, "sold_out", sold, 0, None
-                if self.due_day is None and self.stock < self.reorder_below:
-                    self.due_day = day + self.lead_days
-                    yield day, "ordered", self.order_size, self.stock, self.due_day
-            if day == self.due_day:
-                self.stock, self.due_day = self.stock + self.order_size, None
-                yield day, "received", self.order_size, self.stock, day
+        day = min(self.shelves[name].min(initial=_NEVER) for name in ("open_day", "due_day"))
+        return None if day == _NEVER else int(day)
+
+    def events(self) -> Iterator[pd.DataFrame]:
+        if self._events:
+            *columns, due = map(np.concatenate, zip(*self._events, strict=True))
+            columns.append(np.where(due == _NEVER, None, due))
+            # Spark pads the frames with nulls, which must not turn large integers into floats.
+            yield pd.DataFrame(dict(zip(_EVENT_COLUMNS, columns, strict=True)), dtype=object)
+
+    def _add_shelves(self, sums: pd.DataFrame, rows: np.ndarray) -> None:
+        new = np.zeros(len(rows), _SHELF)
+        for name in ("product_id", "reorder_below", "order_size", "lead_days"):
+            new[name] = sums[name].to_numpy()[rows]
+        new["stock"], new["due_day"], new["open_day"] = sums["start_stock"].to_numpy()[rows], _NEVER, _NEVER
+        shelves = np.concatenate([self.shelves, new])
+        self.shelves = shelves[np.argsort(shelves["product_id"], kind="stable")]
+
+    def _advance(self, at: np.ndarray, today: np.ndarray | int) -> None:
+        """End all days before ``today``. On each, a product sells, then orders if it is low, and then receives."""
+        open_day, due_day = self.shelves["open_day"], self.shelves["due_day"]
+        self._receive(at[due_day[at] < np.minimum(open_day[at], today)])
+        self._sell_and_order(at[open_day[at] < today])
+        self._receive(at[due_day[at] < today])
+
+    def _sell_and_order(self, at: np.ndarray) -> None:
+        shelves, stock, due_day = self.shelves, self.shelves["stock"], self.shelves["due_day"]
+        day, sold = shelves["open_day"][at], np.minimum(shelves["open_demand"][at], stock[at])
+        stock[at], shelves["open_day"][at], shelves["open_demand"][at] = stock[at] - sold, _NEVER, 0
+        if (emptied := (sold != 0) & (stock[at] == 0)).any():
+            self._note("sold_out", at[emptied], day[emptied], sold[emptied], np.full(emptied.sum(), _NEVER))
+        if (low := (due_day[at] == _NEVER) & (stock[at] < shelves["reorder_below"][at])).any():
+            at, day = at[low], day[low]
+            due_day[at] = day + shelves["lead_days"][at]
+            self._note("ordered", at, day, shelves["order_size"][at], due_day[at])
+
+    def _receive(self, at: np.ndarray) -> None:
+        if len(at):
+            day, size = self.shelves["due_day"][at], self.shelves["order_size"][at]
+            self.shelves["stock"][at] += size
+            self.shelves["due_day"][at] = _NEVER
+            self._note("received", at, day, size, day)
+
+    def _note(self, event: str, at: np.ndarray, day: np.ndarray, quantity: np.ndarray, due_day: np.ndarray) -> None:
+        kind = np.array([event], object).repeat(len(at))
+        self._events.append((self.shelves["product_id"][at], day, kind, quantity, self.shelves["stock"][at], due_day))
 
 
 class StockLog:
@@ -94,10 +148,11 @@ class StockLog:
 
     def start_logging(self, interval: str | None = None) -> StreamingQuery:
         """Start the query that holds the products' state, and appends each day's events once that day is over."""
+        aisle = F.expr(f"if(product_id IS NULL, {_NO_AISLE}, pmod(xxhash64(product_id), {_AISLES}))")
         # With half a day of grace, more purchases of the newest day are still on time.
-        products = with_clock(self._relay.stream(), 0.5).groupBy("product_id")
-        events = products.applyInPandasWithState(
-            _follow_product, _NUMBERED_EVENTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        aisles = with_clock(self._relay.stream(), 0.5).withColumn("aisle", aisle).groupBy("aisle")
+        events = aisles.applyInPandasWithState(
+            _follow_aisle, _NUMBERED_EVENTS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
         dated = events.withColumns({name: numbered_day(name) for name in ("day", "due_date")})
         return start_appending(dated, f"{self.output_dir}/events", interval)
@@ -115,23 +170,18 @@ class StockLog:
         return read_appended(self.spark, f"{self.output_dir}/events", EVENTS_SCHEMA)
 
 
-def _follow_product(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Book a product's new demand, end its days that are over, and set its timer. Rows without demand tell time."""
-    shelf, events = Shelf(*state.get) if state.exists else None, []
-    sums = [row for frame in frames for row in frame.to_dict("records") if pd.notna(row["demand"])]
-    for row in sorted(sums, key=lambda row: row["day_no"]):
-        whole_numbers = (int(row[name]) for name in ("order_size", "lead_days", "start_stock"))
-        shelf = shelf or Shelf(row["reorder_below"], *whole_numbers)
-        events += shelf.advance(int(row["day_no"]))
-        shelf.open_day, shelf.open_demand = int(row["day_no"]), shelf.open_demand + int(row["demand"])
-    if shelf is None:
+def _follow_aisle(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Book an aisle's new demand, end its days that are over, and set its timer."""
+    if key[0] == _NO_AISLE:
         return
-    events += shelf.advance(state.getCurrentWatermarkMs() // MILLISECONDS_PER_DAY + 1)
-    state.update(astuple(shelf))
-    if deadline := shelf.next_deadline():
+    aisle = Aisle(*state.get) if state.exists else Aisle()
+    if not state.hasTimedOut:
+        aisle.book(pd.concat(frames))
+    aisle.end_days_before(state.getCurrentWatermarkMs() // MILLISECONDS_PER_DAY + 1)
+    state.update((aisle.shelves.tobytes(),))
+    if deadline := aisle.next_deadline():
         state.setTimeoutTimestamp(deadline * MILLISECONDS_PER_DAY)
-    if events:
-        yield pd.DataFrame([(*key, *event) for event in events], columns=_EVENT_COLUMNS, dtype=object)
+    yield from aisle.events()
 
 
 def stream_stock_events(spark: SparkSession, data_dir: str) -> DataFrame:
