@@ -57,6 +57,15 @@ def test_clumps_that_touch_are_one_cluster_though_no_neighbour_list_joins_them(s
     assert tuples(found.rows) == expected
 
 
+def test_clumps_are_linked_across_the_strips_of_a_large_block(spark):
+    chance = np.random.default_rng(7)
+    centres = chance.normal(size=(150, 16))
+    matrix = np.vstack([centres, centres + 0.1]).repeat(8, axis=0) + 0.005 * chance.normal(size=(2400, 16))
+    expected = textbook_dbscan(matrix, 0.5, 5)
+    assert len({row[1] for row in expected}) == 150
+    assert tuples(wide_dbscan(as_points(spark, matrix.tolist()), 5, 0.5, block_size=4096).rows) == expected
+
+
 def test_odd_vectors_and_distances_of_exactly_the_radius(spark):
     unusable = [None, [], [1.0, None], [float("nan"), 0.0]]
     vectors = [[0.0, 0.0], [3.0, 4.0], [6.0, 8.0], [-0.0, 0.0], [0.0], [1e30, 0.0], *unusable]

@@ -45,6 +45,18 @@ def test_shapeless_vectors_get_more_tables_and_the_same_rows_in_any_order(spark)
     assert tuples(nearest_neighbours(points.repartition(7), 4, block_size=256).rows) == tuples(found.rows)
 
 
+def test_many_shapeless_vectors_get_larger_blocks_rather_than_ever_more_tables(spark):
+    matrix = np.random.default_rng(5).normal(size=(3000, 48))
+    found = nearest_neighbours(as_points(spark, matrix.tolist()), 4, block_size=32)
+    assert found.n_tables <= 20 and 32 < found.block_size < len(matrix) / 4
+    assert found.recall >= 0.95 and true_recall(found.rows, matrix) >= 0.94
+
+
+def test_a_block_too_large_to_compare_at_once_gives_the_exact_neighbours(spark):
+    matrix = np.random.default_rng(6).normal(size=(2501, 8))
+    assert true_recall(nearest_neighbours(as_points(spark, matrix.tolist()), 4, block_size=4096).rows, matrix) == 1
+
+
 def test_successive_buckets_lie_across_one_hyperplane_from_each_other():
     sides = np.arange(64)[:, None] >> np.arange(6) & 1 == 1
     places = gray_order(sides)

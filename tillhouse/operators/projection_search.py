@@ -6,6 +6,9 @@ crowded and none is dropped. Only vectors in one block are compared.
 
 How many tables that takes depends on the data. The true neighbours of some probes are therefore found by exact search,
 and tables are added until the probes have got the wanted share of them.
+
+Every table shuffles all vectors, and vectors with little structure would need ever more tables as they grow in number.
+For them the blocks are made larger instead, so that the shuffle stays in proportion to the input.
 """
 
 import logging
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.execution import materialize, parallelism, union_all
+from tillhouse.execution import deal_by_key, materialize, union_all
 from tillhouse.functions.chance import DEFAULT_SEED, uniform
 from tillhouse.operators.components import unite
 from tillhouse.operators.joins import lookup_join, salted_join
@@ -34,6 +37,12 @@ _CODE_BITS = 62
 _FIRST_TABLES = 4
 # A pass shuffles the vectors once for each of its tables, so this bounds the disk in use.
 _TABLES_PER_PASS = 16
+# Rather than take more tables than this, a search enlarges its blocks, up to this many numbers in each (128 MB).
+_PLANNED_TABLES = 16
+_MAX_BLOCK_NUMBERS = 2**24
+# A large block is compared a strip of rows at a time, with about this many distances in memory.
+_STRIP_CELLS = 2**22
+_LANE_LENGTH = 32
 _PAIRS = "vector_id bigint, other_id bigint, distance double"
 
 _log = logging.getLogger(__name__)
@@ -47,7 +56,8 @@ class Neighbours:
     """The ``rows`` of a search, the hash tables that it took, and its ``recall`` among the probes.
 
     The rest is what the rows were made from: the usable ``points``; their distinct ``vectors``, each with its lowest
-    k + 1 ``ids`` and the very lowest as ``vector_id``; and the ``pairs`` of each with its k nearest.
+    k + 1 ``ids`` and the very lowest as ``vector_id``; the ``pairs`` of each with its k nearest; and the
+    ``block_size`` of the last tables.
     """
 
     rows: DataFrame
@@ -56,6 +66,7 @@ class Neighbours:
     points: DataFrame
     vectors: DataFrame
     pairs: DataFrame
+    block_size: int
 
 
 def nearest_neighbours(
@@ -74,7 +85,7 @@ def nearest_neighbours(
     lowest = top_per_group(points, ["vector"], ["id"], k + 1)
     copies = F.min("id").alias("vector_id"), F.collect_list("id").alias("ids")
     vectors = materialize(lowest.groupBy("vector").agg(*copies))
-    pairs, n_tables, measured = _search(vectors.drop("ids"), k, recall, block_size, seed)
+    pairs, n_tables, block_size, measured = _search(vectors.drop("ids"), k, recall, block_size, seed)
 
     with_itself = pairs.union(vectors.selectExpr("vector_id", "vector_id", "0D"))
     members = vectors.selectExpr("vector_id AS other_id", "ids")
@@ -84,22 +95,24 @@ def nearest_neighbours(
     others = f"posexplode(slice(filter(nearest, one -> one.neighbour_id != id), 1, {k})) AS (place, other)"
     rows = salted_join(points, lists, ["vector"], ["id"]).selectExpr("id", others)
     ranked = rows.selectExpr("id", "place + 1 AS neighbour_rank", "other.neighbour_id", "other.distance")
-    return Neighbours(ranked, n_tables, measured, points, vectors, pairs)
+    return Neighbours(ranked, n_tables, measured, points, vectors, pairs, block_size)
 
 
 def links_within(
     vectors: DataFrame, radius: float, n_tables: int, block_size: int = BLOCK_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Edges ``(a, b)`` that connect every two distinct vectors within ``radius`` that share a block of any table.
+    """Edges ``(a, b)`` that connect the parts of every two vectors within ``radius`` that share a block of any table.
 
-    ``vectors`` is a stored table of ``vector_id`` and ``vector``. A block gives a spanning forest, never all its pairs.
+    ``vectors`` is a stored table of ``vector_id``, ``vector`` and ``part``, a number that vectors share if they are
+    already known to be connected. A block gives a spanning forest of its parts, never all its pairs.
     """
 
     def span(block: pa.Table) -> pa.Table:
-        ((ids, matrix),) = _by_width(block.sort_by("vector_id")).values()
-        roots = unite(np.arange(len(ids)), *np.nonzero(_within(matrix, radius)))
-        linked = roots != np.arange(len(ids))
-        return pa.table({"a": ids[roots[linked]], "b": ids[linked]})
+        ((_, matrix),) = _by_width(block).values()
+        parts, places = np.unique(block["part"].to_numpy(), return_inverse=True)
+        roots = _join_parts(matrix, places, radius)
+        linked = roots != np.arange(len(parts))
+        return pa.table({"a": parts[roots[linked]], "b": parts[linked]})
 
     widths, probes, passes = _widths(vectors), _probes(vectors, seed), []
     for first in range(0, n_tables, _TABLES_PER_PASS):
@@ -108,22 +121,33 @@ def links_within(
     return union_all(passes)
 
 
-def _search(vectors: DataFrame, k: int, recall: float, block_size: int, seed: int) -> tuple[DataFrame, int, float]:
-    """The ``k`` nearest found for each distinct vector, the number of tables used, and the measured recall."""
+def _search(
+    vectors: DataFrame, k: int, recall: float, block_size: int, seed: int
+) -> tuple[DataFrame, int, int, float]:
+    """The ``k`` nearest found for each distinct vector, the number of tables, the last block size, and the recall."""
     widths, probes = _widths(vectors), _probes(vectors, seed)
     truth = materialize(_true_radii(vectors, probes, k))
-    n_true = truth.agg(F.sum("n_true")).first()[0]
+    n_true, n_vectors = truth.agg(F.sum("n_true")).first()[0], widths.agg(F.max("n")).first()[0]
 
-    found, n_tables, measured = None, 0, 0.0
-    while measured < recall:
-        tables = range(n_tables, n_tables + _more_tables(n_tables, measured, recall))
+    found, tables = None, range(_FIRST_TABLES)
+    # The tables made and the recall reached before the blocks got their present size.
+    earlier_tables, earlier_recall = 0, 0.0
+    while True:
         pairs = _pairs_in_blocks(vectors, _blocks(vectors, widths, probes, tables, block_size, seed), k)
         pairs = (pairs if found is None else pairs.union(found)).dropDuplicates(["vector_id", "other_id"])
         found = materialize(top_per_group(pairs, ["vector_id"], ["distance", "other_id"], k).drop("list_rank"))
         hits = found.join(F.broadcast(truth), "vector_id").where("distance <= radius * (1 + 1e-12)").count()
         n_tables, measured = tables.stop, hits / n_true if n_true else 1.0
-        _log.info("%d hash tables find %.3f of the true neighbours.", n_tables, measured)
-    return found, n_tables, measured
+        _log.info("%d hash tables, in blocks of %d, find %.3f of the true neighbours.", n_tables, block_size, measured)
+        if measured >= recall:
+            return found, n_tables, block_size, measured
+
+        rate = _progress(earlier_recall, measured) / (n_tables - earlier_tables)
+        room = max(_PLANNED_TABLES - n_tables, _FIRST_TABLES)
+        n_more, size = _next_pass(rate, _progress(measured, recall), room, block_size, n_vectors)
+        if size > block_size:
+            earlier_tables, earlier_recall, block_size = n_tables, measured, size
+        tables = range(n_tables, n_tables + n_more)
 
 
 def _probes(vectors: DataFrame, seed: int) -> Broadcast:
@@ -137,11 +161,24 @@ def _widths(vectors: DataFrame) -> DataFrame:
     return materialize(counts.withColumn("before", F.sum("n").over(Window.orderBy("width")) - F.col("n")))
 
 
-def _more_tables(n_tables: int, measured: float, wanted: float) -> int:
-    """How many further tables reach the wanted recall, if each finds the same share of what is still missing."""
-    if not measured:
-        return _FIRST_TABLES
-    return min(math.ceil(n_tables * math.log1p(-wanted) / math.log1p(-measured)) - n_tables + 1, _TABLES_PER_PASS)
+def _progress(before: float, after: float) -> float:
+    """The way between two recalls, on a scale where tables add up if each finds the same share of what is missing."""
+    return math.log1p(-before) - math.log1p(-after)
+
+
+def _next_pass(rate: float, remaining: float, room: int, block_size: int, n_vectors: int) -> tuple[int, int]:
+    """At most ``room`` further tables, and the block size with which they should make the ``remaining`` progress.
+
+    A table with the present blocks makes ``rate``. Each hyperplane parts about the same share of the neighbours, so
+    the share that a table finds is a power of its number of blocks.
+    """
+    n_blocks = math.ceil(n_vectors / block_size)
+    needed = math.ceil(remaining / rate) + 1 if rate > 0 else math.inf
+    if needed <= room or n_blocks == 1:
+        return min(needed, room), block_size
+    share, wanted = max(-math.expm1(-rate), 1 / n_blocks), -math.expm1(-remaining / (room - 1))
+    fewer_blocks = math.floor(n_blocks ** (math.log(wanted) / math.log(share)))
+    return room, max(block_size, math.ceil(n_vectors / fewer_blocks))
 
 
 def _true_radii(vectors: DataFrame, probes: Broadcast, k: int) -> DataFrame:
@@ -178,7 +215,8 @@ def _blocks(
     codes = vectors.mapInArrow(hashed, "table bigint, width bigint, code bigint, height double, vector_id bigint")
     ordered = number_rows(materialize(codes), codes.columns, "place", start=0)
     in_width = F.col("place") % max(vectors.count(), 1) - F.col("before")
-    block = F.floor(in_width / F.col("n") * F.ceil(F.col("n") / block_size)).alias("block")
+    size = F.expr(f"least({block_size}, greatest({BLOCK_SIZE}, {_MAX_BLOCK_NUMBERS} DIV width))")
+    block = F.floor(in_width / F.col("n") * F.ceil(F.col("n") / size)).alias("block")
     return lookup_join(ordered, widths, ["width"]).select("vector_id", "table", "width", block)
 
 
@@ -201,33 +239,72 @@ def _pairs_in_blocks(vectors: DataFrame, blocks: DataFrame, k: int) -> DataFrame
 def _per_block(vectors: DataFrame, blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     key = ["table", "width", "block"]
     places = blocks.groupBy("vector_id").agg(F.collect_list(F.struct(*key)).alias("places"))
-    dealt = vectors.join(places, "vector_id").select("vector_id", "vector", F.inline("places"))
-    return dealt.repartition(parallelism(vectors.sparkSession), *key).groupBy(*key).applyInArrow(work, schema)
+    dealt = vectors.join(places, "vector_id").select(*vectors.columns, F.inline("places"))
+    return deal_by_key(dealt, key, blocks.count()).groupBy(*key).applyInArrow(work, schema)
 
 
 def _closest(ids: np.ndarray, asked: np.ndarray, other_ids: np.ndarray, offered: np.ndarray, k: int) -> pa.RecordBatch:
     """For each asked vector its ``k`` nearest others. Inner products choose them; differences give the distances."""
     centre = np.median(offered, axis=0)
     centred = offered - centre
-    remoteness = (asked - centre) @ (-2 * centred.T) + (centred**2).sum(axis=1)
-    remoteness[ids[:, None] == other_ids] = np.inf
-    chosen = np.argpartition(remoteness, min(k, len(offered)) - 1, axis=1)[:, :k]
+    weights = np.vstack([-2 * centred.T, (centred**2).sum(axis=1)])
+    padded = np.column_stack([asked - centre, np.ones(len(asked))])
+
+    def choose(strip: np.ndarray) -> np.ndarray:
+        remoteness = padded[strip] @ weights
+        suspects = np.flatnonzero(~((other_ids < ids[strip].min()) | (other_ids > ids[strip].max())))
+        rows, places = np.nonzero(ids[strip, None] == other_ids[suspects])
+        remoteness[rows, suspects[places]] = np.inf
+        return _lowest(remoteness, k)
+
+    chosen = np.vstack([choose(strip) for strip in _strips(np.arange(len(asked)), len(offered))])
     rows, places = np.nonzero(ids[:, None] != other_ids[chosen])
     columns = chosen[rows, places]
-    distance = np.linalg.norm(asked[rows] - offered[columns], axis=1)
+    distance = np.empty(len(rows))
+    for strip in _strips(np.arange(len(rows)), asked.shape[1]):
+        distance[strip] = np.linalg.norm(asked[rows[strip]] - offered[columns[strip]], axis=1)
     return pa.record_batch({"vector_id": ids[rows], "other_id": other_ids[columns], "distance": distance})
 
 
-def _within(matrix: np.ndarray, radius: float) -> np.ndarray:
-    """Which rows lie within ``radius`` of which. Where rounding leaves inner products in doubt, differences decide."""
-    centred = matrix - np.median(matrix, axis=0)
-    squares = (centred**2).sum(axis=1)
-    summed = squares[:, None] + squares
-    excess = summed - 2 * centred @ centred.T - radius * radius
-    near, in_doubt = excess <= 0, np.abs(excess) <= 1e-10 * summed
-    for row in np.flatnonzero(in_doubt.any(axis=1)):
-        near[row, in_doubt[row]] = np.linalg.norm(matrix[in_doubt[row]] - matrix[row], axis=1) <= radius
-    return near
+def _strips(rows: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
+    height = max(_STRIP_CELLS // n_columns, 1)
+    return (rows[first : first + height] for first in range(0, len(rows), height))
+
+
+def _lowest(values: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` lowest values.
+
+    A long row is first dealt into short lanes: those values all lie in the ``k`` lanes with the lowest minima.
+    """
+    n_rows, n_columns = values.shape
+    n_lanes = n_columns // _LANE_LENGTH
+    if n_columns <= BLOCK_SIZE or n_lanes <= k:
+        return np.argpartition(values, min(k, n_columns) - 1, axis=1)[:, :k].copy()
+    n_dealt = n_lanes * _LANE_LENGTH
+    lanes = _lowest(values[:, :n_dealt].reshape(n_rows, _LANE_LENGTH, n_lanes).min(axis=1), k)
+    in_lanes = (lanes[:, :, None] + n_lanes * np.arange(_LANE_LENGTH)).reshape(n_rows, -1)
+    columns = np.hstack([in_lanes, np.tile(np.arange(n_dealt, n_columns), (n_rows, 1))])
+    best = np.argpartition(np.take_along_axis(values, columns, axis=1), k - 1, axis=1)[:, :k]
+    return np.take_along_axis(columns, best, axis=1)
+
+
+def _join_parts(matrix: np.ndarray, parts: np.ndarray, radius: float) -> np.ndarray:
+    """For each part, numbered from 0, the lowest one that chains of rows within ``radius`` connect it with.
+
+    Every link between two parts has an end outside the largest, so only those rows are compared with all. Where
+    rounding leaves inner products in doubt, differences decide.
+    """
+    centred, sizes = matrix - np.median(matrix, axis=0), np.bincount(parts)
+    squares, roots = (centred**2).sum(axis=1), np.arange(len(sizes))
+    for strip in _strips(np.flatnonzero(parts != sizes.argmax()), len(matrix)):
+        summed = squares[strip, None] + squares
+        excess = summed - 2 * centred[strip] @ centred.T - radius * radius
+        near, in_doubt = excess <= 0, np.abs(excess) <= 1e-10 * summed
+        for row in np.flatnonzero(in_doubt.any(axis=1)):
+            near[row, in_doubt[row]] = np.linalg.norm(matrix[in_doubt[row]] - matrix[strip[row]], axis=1) <= radius
+        rows, columns = np.nonzero(near & (roots[parts[strip], None] != roots[parts]))
+        roots = unite(roots, parts[strip[rows]], parts[columns])
+    return roots
 
 
 def _by_width(rows: pa.Table) -> ByWidth:

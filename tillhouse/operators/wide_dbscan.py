@@ -2,7 +2,8 @@
 
 A point's nearest neighbours tell whether it is a core point, and if it isn't, they are all that its radius holds. They
 don't tell which core points belong together, as two tight clumps can lie close and yet be strangers in each other's
-lists. So the core points are hashed once more, by themselves, and linked within their blocks.
+lists. So the core points are hashed once more, by themselves, and the parts that the lists leave apart are linked
+within their blocks.
 """
 
 from dataclasses import dataclass
@@ -56,9 +57,11 @@ def wide_dbscan(
 
     to_core = lookup_join(near, cores.selectExpr("vector_id AS other_id"), ["other_id"])
     listed = to_core.join(cores, "vector_id", "semi").selectExpr("vector_id AS a", "other_id AS b")
-    components = connected_components(listed.union(links_within(cores, radius, found.n_tables, block_size, seed + 1)))
-    named = cores.join(components.toDF("vector_id", "component"), "vector_id", "left")
-    named = materialize(named.selectExpr("vector_id", "coalesce(component, vector_id) AS own"))
+    parts = cores.join(connected_components(listed).toDF("vector_id", "component"), "vector_id", "left")
+    parts = materialize(parts.selectExpr("vector_id", "vector", "coalesce(component, vector_id) AS part"))
+    components = connected_components(links_within(parts, radius, found.n_tables, found.block_size, seed + 1))
+    named = lookup_join(parts, components.toDF("part", "component"), ["part"], "left")
+    named = materialize(named.selectExpr("vector_id", "coalesce(component, part) AS own"))
 
     beside = lookup_join(near.join(named, "vector_id", "anti"), named.toDF("other_id", "reached"), ["other_id"])
     borders = beside.groupBy("vector_id").agg(F.min("reached").alias("reached"))
