@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import is_plausible_count, tuples
+from tillhouse.execution import parallelism
 from tillhouse.plans.runs.checkpoints import restore_checkpoint, unpack_newest_checkpoint
 from tillhouse.plans.runs.top_up import DENSITY_POINTS, PopulationModels, population_top_up, top_up_checkpoint
 from tillhouse.sources.checkpoints import CheckpointFolders
@@ -64,5 +65,12 @@ def test_a_population_from_nothing_follows_the_models_and_is_not_drawn_twice(spa
     assert complete.count() == 3 * models.n_categories()
 
 
+def test_old_and_new_records_are_dealt_evenly_over_the_files(spark, sample_dir, models, tmp_path):
+    folders = CheckpointFolders(spark, unpack_newest_checkpoint(spark, sample_dir, f"{tmp_path}/checkpoints"))
+    top_up_checkpoint(folders, models, TableStore(spark, f"{tmp_path}/counters"), 0, 100)
+    sizes = [count for _, count in folders.read(folders.newest()).groupBy("line_id.file_name").count().collect()]
+    assert len(sizes) == parallelism(spark) and max(sizes) < 1.5 * min(sizes)
+
+
 def test_without_models_nothing_is_added(spark, empty_dir):
     assert not population_top_up(spark, empty_dir).count()

@@ -158,7 +158,9 @@ def surviving_lines(lines: DataFrame) -> DataFrame:
     )
     line_key = [*_RECORD_KEY, "write_id", "history_part", "bad_line_id"]
     kept = identified.select(*line_key, "n_parts", "line_id", "record", "problem", "line_text")
-    kept = materialize(latest(kept, line_key, "line_id"))
+    # Parquet would shred a bare variant into hundreds of columns, which every reader has to put together again.
+    packed = latest(kept, line_key, "line_id").withColumn("record", F.array("record"))
+    kept = materialize(packed).withColumn("record", F.get("record", 0))
     valid = kept.where("problem IS NULL")
     if valid.where("write_id IS NOT NULL OR n_parts != 1 OR history_part != 0").isEmpty():
         return kept

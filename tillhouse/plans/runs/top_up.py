@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.execution import concurrently, local_frame, materialize, new_folder, union_all
+from tillhouse.execution import concurrently, local_frame, materialize, new_folder, spread, union_all
 from tillhouse.functions.chance import DEFAULT_SEED
 from tillhouse.operators.densities import Densities
 from tillhouse.operators.joins import lookup_join
@@ -149,7 +149,8 @@ def top_up_checkpoint(
 
     if added := concurrently(spark, [partial(new_lines, kind) for kind, count in missing.items() if count]):
         checkpoint, kept = _successor(previous), old.select(F.to_json("record").alias("line"))
-        folders.write(checkpoint, union_all([kept, *added]), checkpoint.resume_date)
+        # Readers share out gzipped files by size, and new records shrink far more than old ones: mix them evenly.
+        folders.write(checkpoint, spread(union_all([kept, *added])), checkpoint.resume_date)
     report = [(kind, *ids[:2], missing[kind], ids.next_free_id + missing[kind]) for kind, ids in before.items()]
     columns = "agent_type string, n_restored bigint, n_unused_ids bigint, n_added bigint, next_free_id bigint"
     counters.replace("id_ranges", local_frame(spark, report, columns))
