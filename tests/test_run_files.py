@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.odd_tables import RUNS, write_tables
-from tests.support import assert_same_table, run_sql, tuples
+from tests.support import assert_same_table, run_sql, shuffled_rows, tuples
 from tillhouse.execution import local_frame
 from tillhouse.operators.versions import earliest
 from tillhouse.plans.runs import sql
@@ -19,6 +19,7 @@ from tillhouse.plans.runs.checkpoints import (
     checkpoint_save,
     export_checkpoint,
     history_entries,
+    record_lines,
     restore_checkpoint,
     save_checkpoint,
 )
@@ -120,6 +121,34 @@ def test_checkpoint_gives_back_every_purchase_even_if_histories_span_lines(
     assert_same_table(entries, bought.withColumn("entry_no", place).select(*entries.columns))
 
 
+def test_short_histories_are_shuffled_once_on_their_way_into_lines(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    customers = spark.range(200).selectExpr("'Cust' || (id % 2 + 1) AS cust_type", "id AS unique_id")
+    bought = spark.range(6_000).selectExpr(
+        *("id", "'Cust' || (id % 2 + 1) AS cust_type", "id % 200 AS unique_id", "string(id % 7) AS category"),
+        *("id AS product_id", "1D AS unit_price", "1 AS quantity", "'20240101' AS date_purchased"),
+    )
+    checkpoint = Checkpoint("20250101", "a", dt.date(2024, 2, 1))
+    lines = record_lines(customers, bought, "id", spark.range(0).toDF("unique_id"), checkpoint)
+    assert shuffled_rows(lines) <= 6_000 + 200
+
+
+def test_repeated_and_incomplete_purchases_are_saved_as_first_delivered(spark, tmp_path):
+    first, later = ({"run_id": str(day), "run_at": dt.datetime(2024, 1, day), "unique_id": 1} for day in (1, 2))
+    sale = {"transaction_id": 1, "cust_type": "Cust1", "category": "kites", "unit_price": 2.5, "quantity": 2}
+    sales = [first | sale, first | sale, later | sale | {"quantity": 9}]
+    for number, unknown in enumerate(["unit_price", "category", "cust_type", "unique_id"], start=2):
+        sales += [first | sale | {"transaction_id": number, unknown: None}, later | sale | {"transaction_id": number}]
+    data_dir = write_tables(tmp_path, {"run_cust1": [first, first], "run_cust2": [first], "run_transactions": sales})
+    folders = CheckpointFolders(spark, f"{tmp_path}/saved")
+    lines = folders.read(save_checkpoint(read_runs(spark, data_dir), folders))
+    stamp = '"unique_id":1,"history_part":0,"n_parts":1,"write_id":"20240102/2"'
+    assert tuples(lines, "line_text") == [
+        ('{"type":"Cust1",' + stamp + ',"purchase_history":{"kites":[[null,2.5,2,null],[null,null,2,null]]}}',),
+        ('{"type":"Cust2",' + stamp + "}",),
+    ]
+
+
 def _write_checkpoint(root, run_ts, metadata, lines):
     folder = root / f"run_ts={run_ts}"
     folder.mkdir()

@@ -45,6 +45,7 @@ PURCHASES_PER_LINE = 20_000
 PRODUCT_FIELDS = {"product_id": "unique_id", "category": "product_category", "eoq": "EOQ"}
 
 _RECORD_KEY = ["agent_type", "unique_id"]
+_PURCHASE_FIELDS = ["product_id", "unit_price", "quantity", "date_purchased"]
 
 
 def save_checkpoint(
@@ -63,7 +64,9 @@ def save_checkpoint(
     run_day = dt.date.fromisoformat(newest.folder_day)
     checkpoint = Checkpoint(newest.folder_day, newest.run_id, last_day or run_day)
 
-    bought = materialize(purchases(runs["transactions"]).dropna(subset=[*CUSTOMER_KEY, "category"]))
+    list_key = [*CUSTOMER_KEY, "category"]
+    bought = purchases(runs["transactions"]).dropna(subset=list_key)
+    bought = materialize(bought.select("transaction_id", *list_key, *_PURCHASE_FIELDS))
     customers = current_customers(runs).drop("run_id", "run_at")
     products = current_products(runs["products"]).drop("run_id", "run_at").withColumnsRenamed(PRODUCT_FIELDS)
     lines = record_lines(customers, bought, "transaction_id", products, checkpoint, purchases_per_line)
@@ -87,26 +90,33 @@ def record_lines(
     n_parts = F.ceil(F.count("*") / purchases_per_line).alias("n_parts")
     long_histories = materialize(bought.groupBy(*CUSTOMER_KEY).agg(n_parts).where("n_parts > 1"))
     line_key = [*CUSTOMER_KEY, "history_part"]
-    histories = _nest(_in_parts(bought, long_histories, order, purchases_per_line), line_key, order)
+    parted = _in_parts(bought, long_histories, order, purchases_per_line)
+    history_key = [name for name in line_key if name in parted.columns]
+    histories = _nest(parted, history_key, order)
     sized = lookup_join(customers, long_histories, CUSTOMER_KEY, "left").fillna({"n_parts": 1})
     customer_lines = sized.withColumn("history_part", F.expr("explode(sequence(0, n_parts - 1))"))
     customer_lines = customer_lines.withColumn("write_id", F.lit(f"{checkpoint.run_ts}/{checkpoint.run_id}"))
+    customer_lines = customer_lines.select(*line_key, *customer_lines.drop(*line_key).columns)
     if "pending_restock_orders" in products.columns:
         pair = "array(replace(string(o.due_at), ' ', 'T')::variant, o.quantity::variant)"
         listed = F.expr(f"transform(pending_restock_orders, o -> {pair})")
         products = products.withColumn("pending_restock_orders", listed)
     records = [
-        customer_lines.join(histories, line_key, "left").withColumnRenamed("cust_type", "type"),
+        customer_lines.join(histories, history_key, "left").withColumnRenamed("cust_type", "type"),
         products.select(F.lit("Product").alias("type"), "*"),
     ]
     return union_all(kind.select(F.to_json(F.struct("*")).alias("line")) for kind in records)
 
 
 def _in_parts(bought: DataFrame, long_histories: DataFrame, order: str, purchases_per_line: int) -> DataFrame:
-    """Add each purchase's ``history_part``. Only the long histories are sorted, each over as many tasks as it needs."""
-    whole = bought.withColumn("history_part", F.lit(0).cast("bigint"))
+    """Add each purchase's ``history_part``, if any history is long. Only those are sorted, each over several tasks.
+
+    Otherwise the column is left out. Spark doesn't recognize a partitioning that has a constant among its keys, and
+    would shuffle the histories again for every grouping and join.
+    """
     if long_histories.isEmpty():
-        return whole
+        return bought
+    whole = bought.withColumn("history_part", F.lit(0).cast("bigint"))
     place = ["category", order]
     sized = salted_join(whole, long_histories, CUSTOMER_KEY, place, "left")
     numbered = number_rows(sized.where("n_parts IS NOT NULL"), [*CUSTOMER_KEY, *place], "_number")
@@ -121,7 +131,7 @@ def _nest(bought: DataFrame, line_key: list[str], order: str) -> DataFrame:
 
     A Spark array can't mix types, so a purchase is an array of variants.
     """
-    fields = (F.col(name).cast("variant") for name in ("product_id", "unit_price", "quantity", "date_purchased"))
+    fields = (F.col(name).cast("variant") for name in _PURCHASE_FIELDS)
     entry = F.when(F.col(order).isNotNull(), F.struct(order, F.to_json(F.array(*fields)).alias("text")))
     in_order = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list(entry))["text"], ","), F.lit("]"))
     lists = bought.repartition(*line_key).groupBy(*line_key, "category").agg(in_order.alias("entries"))
