@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.tables import SCHEMAS
@@ -102,5 +103,17 @@ def plan_metric(rows: DataFrame, name: str) -> int:
     return total
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises whenever one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def shuffled_rows(rows: DataFrame) -> int:
     return plan_metric(rows, "shuffleRecordsWritten")

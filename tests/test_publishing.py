@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import RUNS
-from tests.support import assert_same_table, executed_plan, run_sql, tuples
-from tillhouse.execution import materialize
+from tests.support import assert_same_table, counting_reads, executed_plan, run_sql, tuples
+from tillhouse.execution import local_frame, materialize
+from tillhouse.plans.reports import kpis
 from tillhouse.plans.runs.views import customer_segments
 from tillhouse.plans.warehouse import sql, star
 from tillhouse.plans.warehouse.daily_fact import DailyFact, fact_partitions_refresh
-from tillhouse.plans.warehouse.publishing import OBJECTS, verify_database, warehouse_catalog_publish
+from tillhouse.plans.warehouse.publishing import OBJECTS, publish_warehouse, verify_database, warehouse_catalog_publish
 from tillhouse.sources.database import Database
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_runs
@@ -93,6 +94,39 @@ def test_views_and_kpis_hold_what_the_loaded_tables_imply(odd_dir, published):
     assert_same_table(database["kpi_clv"], run_sql(lifetime_values, odd_dir))
 
 
+def test_publishing_finds_the_time_once_and_reads_the_fact_twice(spark, odd_dir, published, tmp_path):
+    fact_reads = []
+
+    class Watched(Database):
+        def __getitem__(self, name):
+            if name != "fct_order":
+                return super().__getitem__(name)
+            fact, n_read = counting_reads(super().__getitem__(name))
+            fact_reads.append(n_read)
+            return fact
+
+    delivered = read_runs(spark, odd_dir)["transactions"]
+    watched, n_read = counting_reads(delivered)
+    warehouse, database = TableStore(spark, f"{published[1]}/loads"), Watched(spark, "watched")
+    publish_warehouse(warehouse, database, str(tmp_path), watched.agg(F.max("run_at")).scalar())
+    assert n_read.value == delivered.count()
+    assert sum(reads.value for reads in fact_reads) == 2 * spark.table("watched.fct_order").count()
+    newest = delivered.agg(F.max("run_at").alias("record_loaded_at"))
+    assert_same_table(database["dim_customers"].select("record_loaded_at").distinct(), newest)
+
+
+def test_one_pass_keeps_unknown_categories_and_unknown_days_apart(spark):
+    day = dt.date(2024, 2, 29)
+    rows = [("kites", day, 2.0), ("kites", day, 2.0), ("kites", None, 5.0), (None, day, None), (None, None, 1.0)]
+    ordered = local_frame(spark, [*rows, ("", day, None)], "category string, day date, amount double")
+    by_category, by_day = kpis.category_and_day_totals(ordered)
+    assert tuples(by_category) == [(None, 1.0, 2, 0.5), ("", 0.0, 1, 0.0), ("kites", 9.0, 3, 3.0)]
+    assert tuples(by_day) == [(day, 4)]
+    assert_same_table(by_category, kpis.category_totals(ordered))
+    assert_same_table(by_day, kpis.orders_per_day(ordered))
+    assert all(table.isEmpty() for table in kpis.category_and_day_totals(ordered.limit(0)))
+
+
 def test_a_rerun_restores_its_own_names_and_leaves_others_alone(spark, odd_dir, published):
     database, location, report = published
     files = list(Path(location).rglob("*.parquet"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.execution import materialize
 from tillhouse.functions.money import cents, total
 from tillhouse.plans.runs.views import CUSTOMER_KEY, customer_segments, orders, purchases
 from tillhouse.sources.store import publish_table
@@ -31,16 +32,31 @@ def customer_totals(runs: Runs) -> DataFrame:
     return buyer_totals(purchases(runs["transactions"]), customer_segments(runs))
 
 
-def category_totals(ordered: DataFrame) -> DataFrame:
-    sums = ordered.groupBy("category").agg(total("amount").alias("total_spent"), F.count("*").alias("total_orders"))
+def category_totals(ordered: DataFrame, weight: str | None = None) -> DataFrame:
+    """Spend, orders and average order value per category. A row stands for one order, or for ``weight`` of them."""
+    n_orders = F.sum(weight) if weight else F.count("*")
+    sums = ordered.groupBy("category").agg(total("amount").alias("total_spent"), n_orders.alias("total_orders"))
     return sums.withColumn("avg_order_value", F.expr("total_spent / total_orders"))
 
 
-def orders_per_day(ordered: DataFrame) -> DataFrame:
-    per_day = ordered.groupBy("day").agg(F.count("day").alias("order_count"))
+def orders_per_day(ordered: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number of orders on each known day. A row stands for one order, or for ``weight`` of them."""
+    n_orders = F.sum(F.when(F.isnotnull("day"), F.col(weight))) if weight else F.count("day")
+    per_day = ordered.groupBy("day").agg(n_orders.alias("order_count"))
     return per_day.where("order_count > 0").withColumnRenamed("day", "order_date")
 
 
+def category_and_day_totals(ordered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``category_totals`` and ``orders_per_day`` from one pass over the orders."""
+    subtotals = materialize(
+        ordered.groupingSets([["category"], ["day"]], "category", "day").agg(
+            (F.grouping("day") == 0).alias("by_day"), F.sum("amount").alias("amount"), F.count("*").alias("n_orders")
+        )
+    )
+    by_category, by_day = subtotals.where("NOT by_day"), subtotals.where("by_day")
+    return category_totals(by_category, "n_orders"), orders_per_day(by_day, "n_orders")
+
+
 def ranked_segments(buyers: DataFrame) -> DataFrame:
     sums = F.sum("total_amount").alias("total_spent"), F.sum("total_orders").alias("total_orders")
     rank = F.rank().over(Window.orderBy(cents("total_spent").desc())).cast("bigint")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.execution import concurrently, local_frame, new_folder, parallelism, union_all
+from tillhouse.execution import concurrently, local_frame, materialize, new_folder, parallelism, union_all
 from tillhouse.functions.money import total
 from tillhouse.plans.reports import kpis
 from tillhouse.plans.warehouse.loading import PRODUCT_ATTRIBUTES, WAREHOUSE_KEYS, load_new_runs
@@ -62,16 +62,22 @@ def publish_warehouse(
     publish({table: warehouse[table] for table in WAREHOUSE_KEYS})
     for table, (columns, condition) in STAGING_VIEWS.items():
         database.replace_view(f"stg_{table}", f"SELECT {columns} FROM {database.qualified(table)} WHERE {condition}")
-    publish(star_models({table: database[table] for table in WAREHOUSE_KEYS}, now))
+    publish(star_models({table: database[table] for table in WAREHOUSE_KEYS}, _evaluated(spark, now)))
     publish(_kpi_tables(database["fct_order"], database["dim_customers"]))
 
 
+def _evaluated(spark: SparkSession, value: Column) -> Column:
+    """A single value, computed here. As a subquery it would run again for every table that uses it."""
+    one_row = spark.range(0, 1, 1, 1).select(value.alias("value"))
+    return spark.createDataFrame(one_row.toArrow(), one_row.schema).scalar()
+
+
 def _kpi_tables(fact: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     day = F.expr("make_date(int(date_key DIV 10000), int(date_key DIV 100 % 100), date_key % 100)")
     cust_type = F.initcap("source_system").alias("cust_type")
     orders = fact.select("unique_id", "category", cust_type, day.alias("day"), F.col("total_amount").alias("amount"))
-    buyers = kpis.buyer_totals(orders, customers.select(cust_type, "unique_id", "segment_id"))
-    by_order = kpis.category_totals(orders), kpis.orders_per_day(orders)
+    buyers = materialize(kpis.buyer_totals(orders, customers.select(cust_type, "unique_id", "segment_id")))
+    by_order = kpis.category_and_day_totals(orders)
     return dict(zip(KPI_TABLES, (buyers.drop("segment_id"), *by_order, kpis.ranked_segments(buyers)), strict=True))
 
 
