@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_same_table, shuffled_rows, tuples
+from tests.support import assert_same_table, plan_metric, shuffled_rows, tuples
 from tillhouse.execution import local_frame, materialize
 from tillhouse.operators import versions
 from tillhouse.plans.runs.metrics import metrics_feed_read, stockout_metrics_feed
 from tillhouse.plans.runs.views import with_buyers
-from tillhouse.plans.warehouse.loading import extend_lookup, screen_transactions
+from tillhouse.plans.warehouse import loading
+from tillhouse.plans.warehouse.loading import extend_lookup, load_new_runs, screen_transactions
 from tillhouse.sources.checkpoints import identify
+from tillhouse.sources.store import TableStore
+from tillhouse.sources.tables import read_runs
 
 
 def listing(spark, first, end, day):
@@ -57,6 +60,32 @@ def test_loads_divide_a_hot_customer_and_product_among_tasks(spark, customers, c
         assert sum(counts) == 20_000 and max(counts) < 12_000
 
 
+def test_a_new_run_is_read_without_the_runs_before_it(spark, tmp_path, monkeypatch):
+    store, batches = TableStore(spark), []
+    listing(spark, 0, 20_000, 1).write.parquet(f"{tmp_path}/archive")
+    load_new_runs(store, {"cust1": spark.read.parquet(f"{tmp_path}/archive")})
+    listing(spark, 0, 10, 2).write.parquet(f"{tmp_path}/archive", mode="append")
+    monkeypatch.setattr(loading, "_load", lambda _, batch, **__: batches.append(batch["cust1"]))
+    load_new_runs(store, {"cust1": spark.read.parquet(f"{tmp_path}/archive")})
+    assert batches[0].count() == 10 and plan_metric(batches[0], "numOutputRows") < 100
+
+
+@pytest.mark.parametrize("other_id", ["'b'", "''", "NULL", "string(X'FF')"])
+def test_every_row_of_a_run_time_is_loaded_whatever_its_run_id(spark, tmp_path, other_id):
+    # The id that is not UTF-8 is made up.
+    run = {"run_id": "a", "run_at": dt.datetime(2024, 1, 1), "unique_id": 1, "cust_type": "Cust1"}
+    sales = [run | {"transaction_id": number} for number in (1, 1, 2, 2)]
+    runs = read_runs(spark, write_tables(tmp_path, {"run_cust1": [run], "run_transactions": sales}))
+    # Runs are sorted by time and id, so one without an id needs a time of its own.
+    other = {"run_id": other_id, "run_at": f"run_at + make_dt_interval(int({other_id} IS NULL))"}
+    runs["transactions"] = runs["transactions"].withColumns(
+        {name: F.expr(f"if(transaction_id = 2, {value}, {name})") for name, value in other.items()}
+    )
+    store = TableStore(spark)
+    load_new_runs(store, runs)
+    assert tuples(store["transactions"], "transaction_id") == [(1,), (2,)]
+
+
 def test_both_feeds_stay_current_in_one_folder_after_a_second_run_that_day(spark, tmp_path):
     sales, product = [], {"product_id": 1, "eoq": 3.0, "lead_days": 9}
     for number, run_id in enumerate("ba", start=1):

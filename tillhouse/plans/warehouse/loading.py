@@ -179,17 +179,31 @@ def _load(store: TableStore, batch: Runs, in_run_order: bool, revisited: bool =
     store.publish(max_transaction_id=max(highest, store.notes.get("max_transaction_id", 0)), **notes)
 
 
+def _skip_other_runs(batch: Runs, run_ids: set[str | None]) -> Runs:
+    """The same rows, which all have one of the ``run_ids``, read without the rest of the archive.
+
+    Parquet can skip row groups and pages by ``run_id``, but Spark hands it no condition on ``run_at``, a timestamp
+    without time zone. An id that is null or wasn't valid UTF-8 would match nothing, so then nothing is skipped.
+    """
+    if any(run_id is None or "\N{REPLACEMENT CHARACTER}" in run_id for run_id in run_ids):
+        return batch
+    return {file: rows.where(F.col("run_id").isin(sorted(run_ids))) for file, rows in batch.items()}
+
+
 def load_new_runs(store: TableStore, runs: Runs) -> list[str]:
     """Load the run files that are new, or whose number of rows has changed; returns the times of their runs."""
-    loaded = set(store.notes.get("loaded_files", []))
-    offered = {f"{delivery.run_at} {delivery.file} {delivery.n_rows}": delivery for delivery in list_deliveries(runs)}
+    loaded, deliveries = set(store.notes.get("loaded_files", [])), list_deliveries(runs)
+    offered = {f"{delivery.run_at} {delivery.file} {delivery.n_rows}": delivery for delivery in deliveries}
     pending = [delivery for name, delivery in offered.items() if name not in loaded]
+    moments = {delivery.run_at for delivery in pending}
     if pending or "transactions" not in store:
         earlier = {name.rpartition(" ")[0] for name in loaded}
         revisited = any(f"{delivery.run_at} {delivery.file}" in earlier for delivery in pending)
         notes = {"loaded_files": sorted(loaded | set(offered))}
-        _load(store, select_deliveries(runs, pending), in_run_order=True, revisited=revisited, **notes)
-    return sorted({delivery.run_at for delivery in pending})
+        run_ids = {delivery.run_id for delivery in deliveries if delivery.run_at in moments}
+        batch = _skip_other_runs(select_deliveries(runs, pending), run_ids)
+        _load(store, batch, in_run_order=True, revisited=revisited, **notes)
+    return sorted(moments)
 
 
 def _loadable(rows: DataFrame, file: str) -> DataFrame:
