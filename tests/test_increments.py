@@ -86,6 +86,29 @@ def test_every_row_of_a_run_time_is_loaded_whatever_its_run_id(spark, tmp_path,
     assert tuples(store["transactions"], "transaction_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("loads", "highest"), [([[None, 900, 900, 4], [4, 7]], [900, 900]), ([[], [None], [-3]], [0, 0, 0])]
+)
+def test_the_highest_id_is_recorded_without_reading_the_stored_rows(spark, tmp_path, monkeypatch, loads, highest):
+    store, searched = TableStore(spark), []
+
+    def highest_key(rows, key):
+        searched.extend(rows.inputFiles() if key == "transaction_id" else [])
+        return versions.highest_key(rows, key)
+
+    monkeypatch.setattr(loading, "highest_key", highest_key)
+    for day, (ids, expected) in enumerate(zip(loads, highest, strict=True), start=1):
+        run = {"run_id": str(day), "run_at": dt.datetime(2024, 1, day), "unique_id": 1, "cust_type": "Cust1"}
+        rejected = run | {"transaction_id": 5_000, "cust_type": None}
+        sales = [rejected, *(run | {"transaction_id": number} for number in ids)]
+        (tmp_path / str(day)).mkdir()
+        tables = {"run_cust1": [run] if day == 1 else [], "run_transactions": sales}
+        load_new_runs(store, read_runs(spark, write_tables(tmp_path / str(day), tables)))
+        store = TableStore(spark, store.root)
+        assert store.notes["max_transaction_id"] == expected
+    assert not searched
+
+
 def test_both_feeds_stay_current_in_one_folder_after_a_second_run_that_day(spark, tmp_path):
     sales, product = [], {"product_id": 1, "eoq": 3.0, "lead_days": 9}
     for number, run_id in enumerate("ba", start=1):

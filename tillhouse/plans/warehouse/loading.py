Record the highest id without a rescan in warehouse_load_incremental

Symptom: warehouse_load_incremental read 41.7 million rows for 4.4 million rows of input.
Evidence: Each load scanned the transactions it had just written to find their highest id, although the store had already noted their id ranges.
Fix: Take the highest id from those ranges, one value per stored part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 998 -> 984 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 923 -> 923 MB; at 6 GB of input CPU 4408 -> 4491 s, shuffle 39.99 -> 39.99 GB, spill 0.69 -> 0.77 GB, read 17.83 -> 11.90 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 956 -> 956 MB; with hot keys, at 1 GB of input CPU 941 -> 1040 s, shuffle 3.42 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 923 -> 923 MB.

@@ -153,7 +153,7 @@ def screen_transactions(rows: DataFrame, lookup: DataFrame, products: DataFrame,
 
 
 def append_transactions(store: TableStore, batch: Runs, in_run_order: bool, revisited: bool) -> int:
-    """Append the first acceptable row of each new transaction id; returns the highest id added, or 0.
+    """Append the first acceptable row of each new transaction id; returns the highest stored id, 0 without rows.
 
     If some of the batch's runs are ``revisited``, the rows that were quarantined then are not quarantined again.
     """
@@ -169,8 +169,8 @@ def append_transactions(store: TableStore, batch: Runs, in_run_order: bool, revi
         taken = taken.withColumn("rejected_at", rejected_at)
     keyed = screened.withColumn("rejected_at", rejected_at)
     fresh = unseen(taken, keyed, ["transaction_id", "rejected_at"], "created_at").drop("rejected_at")
-    added = store.write_screened("transactions", fresh, "reason", append_by="transaction_id", evidence=["raw_date"])
-    return highest_key(added, "transaction_id")
+    store.write_screened("transactions", fresh, "reason", append_by="transaction_id", evidence=["raw_date"])
+    return highest_key(store.highest_per_part("transactions", "transaction_id"), "transaction_id")
 
 
 def _load(store: TableStore, batch: Runs, in_run_order: bool, revisited: bool = False, **notes: object) -> None:

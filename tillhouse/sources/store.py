@@ -74,6 +74,11 @@ class TableStore:
         suspects = batch.select(key).where(F.col(key) <= max(held[part][-1][1] for part in parts))
         return nearby.join(F.broadcast(suspects), key, "semi") if suspects.count() <= MAX_BROADCAST_IDS else nearby
 
+    def highest_per_part(self, name: str, key: str) -> DataFrame:
+        """The highest ``key`` of each part that was appended ``by`` it. These were noted then, so no file is read."""
+        noted = (self._indexed.get(part, {}).get(key) for part in self._tables[name]["parts"])
+        return local_frame(self.spark, [(ranges[-1][1],) for ranges in noted if ranges], f"{key} bigint")
+
     def start_over(self) -> None:
         """Leave all tables and notes out of the next publication."""
         self.notes, self._tables = {}, {}
